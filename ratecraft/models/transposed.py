@@ -1,0 +1,35 @@
+"""Scores as a program gives them that looks the item side up with user and item exchanged.
+
+That is a defect, and nobody should serve these scores. They let a team that migrates from such a
+program reconcile its old figures with the corrected ones.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ratecraft.functions.scores import NEUTRAL_RATING
+from ratecraft.models.collaborative import CollaborativeModel
+from ratecraft.operators.vectors import ITEM, USER
+
+
+def with_transposed_scores(model: CollaborativeModel, pairs: DataFrame) -> DataFrame:
+    """Add `user_score` and the transposed `item_score`. Both kinds of id must count alike.
+
+    For user `u` and item `i`, the item side answers for user number `i` and item number `u`. An
+    id without training ratings has mean 0. Where `u` lies beyond the last trained item, the
+    lookup has no answer and both scores are neutral.
+    """
+    model = replace(model, mean_rating=0.0)
+    last_item = model.entities[ITEM].agg(F.max("item_id")).first()[0]
+    exchange = {"user_id": F.col("item_id"), "item_id": F.col("user_id")}
+    scored = model.with_side_scores(pairs, [USER]).withColumns(exchange)
+    scored = model.with_side_scores(scored, [ITEM]).withColumns(exchange)
+    beyond = F.col("user_id") > F.lit(last_item)
+    return scored.withColumns(
+        {
+            name: F.when(beyond, NEUTRAL_RATING).otherwise(F.col(name))
+            for name in ("user_score", "item_score")
+        }
+    )

@@ -1,0 +1,97 @@
+"""Simple predictors that a personalised model has to beat."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ratecraft.operators.cleaning import PAIR
+from ratecraft.operators.joins import lookup
+from ratecraft.operators.ordering import number_rows, top_k
+from ratecraft.runtime import materialize
+
+MAX_STEPS = 500
+
+
+def popular_lists(users: DataFrame, catalog: DataFrame, train: DataFrame, size: int) -> DataFrame:
+    """For each distinct user, the `size` most rated catalogue items that they haven't rated.
+
+    A user's list lies among the first `size` places, or within `size` places after one of their
+    own ratings, so only those places are looked at.
+    """
+    counts = catalog.select("item_id").join(train.groupBy("item_id").count(), "item_id", "left")
+    chart, _ = number_rows(counts, [F.desc_nulls_last("count"), "item_id"])
+    chart = chart.drop("count")
+    own = lookup(train.select(*PAIR), chart, "item_id")
+    taken = (
+        lookup(own, train.groupBy("user_id").count(), "user_id")
+        .where(F.col("position") < F.col("count") + size)
+        .select("user_id", "position")
+    )
+    before_first = users.select("user_id", F.lit(-1).cast("bigint").alias("position"))
+    following = F.explode(F.sequence(F.col("position") + 1, F.col("position") + size))
+    free = (
+        lookup(taken, users, "user_id", "left_semi")
+        .unionByName(before_first)
+        .withColumn("position", following)
+        .distinct()
+        .join(taken, ["user_id", "position"], "left_anti")
+    )
+    lists = lookup(top_k(free, ["user_id"], ["position"], size), chart, "position")
+    return lists.select("user_id", "rank", "item_id")
+
+
+def fit_offsets(
+    ratings: DataFrame, damping: float = 10.0, tolerance: float = 1e-9
+) -> tuple[float | None, DataFrame, DataFrame]:
+    """Minimise `Σ(rating − mean − user offset − item offset)² + damping·Σoffset²`.
+
+    The best user offsets follow from the item offsets, which leaves a linear system in the
+    latter. Preconditioned conjugate gradients solve it in a fraction of the passes that
+    alternating means need. This form (Chronopoulos and Gear, 1989) takes one pass over the
+    ratings and one reduction per step.
+
+    Returns the mean, and the users and the items with `n_ratings` and `offset`.
+    """
+    mean = ratings.agg(F.avg("rating")).first()[0]
+    centered = ratings.select(*PAIR, (F.col("rating") - F.lit(mean)).alias("value"))
+
+    def damped_means(values: DataFrame) -> DataFrame:
+        offset = F.sum("value") / (F.count("*") + damping)
+        return values.groupBy("user_id").agg(F.count("*").alias("n_ratings"), offset.alias("offset"))
+
+    def unexplained(values: DataFrame) -> DataFrame:
+        """Per item, the part of `value` that its raters' offsets don't absorb."""
+        joined = lookup(values, damped_means(values).drop("n_ratings"), "user_id")
+        rest = F.sum(F.col("value") - F.col("offset"))
+        return joined.groupBy("item_id").agg(F.count("*").alias("n_ratings"), rest.alias("rest"))
+
+    scaled = F.col("residual") / (F.col("n_ratings") + damping)
+    response = F.col("rest") + damping * scaled
+    state = materialize(
+        unexplained(centered).selectExpr(
+            "item_id", "n_ratings", "0D AS offset", "rest AS residual", "0D AS path", "0D AS image"
+        )
+    )
+    last_size = last_step = None
+    for _ in range(MAX_STEPS):
+        probe = lookup(ratings.select(*PAIR), state.select("item_id", scaled.alias("value")), "item_id")
+        state = materialize(state.join(unexplained(probe).drop("n_ratings"), "item_id"))
+        size, curvature, largest = state.agg(
+            F.sum(scaled * F.col("residual")), F.sum(scaled * response), F.max(F.abs(scaled))
+        ).first()
+        if not size:
+            break
+        carry = size / last_size if last_size else 0.0
+        step = size / (curvature - carry * size / last_step if last_size else curvature)
+        path, image = scaled + carry * F.col("path"), response + carry * F.col("image")
+        moved = {"offset": F.col("offset") + step * path, "residual": F.col("residual") - step * image}
+        state = state.withColumns({**moved, "path": path, "image": image}).drop("rest")
+        if largest < tolerance:
+            break
+        last_size, last_step = size, step
+    else:
+        raise ArithmeticError(f"The offsets didn't settle within {MAX_STEPS} steps.")
+
+    items = state.select("item_id", "n_ratings", "offset")
+    left_over = lookup(centered, items.drop("n_ratings"), "item_id")
+    users = damped_means(left_over.selectExpr("user_id", "value - offset AS value"))
+    return mean, users, items
