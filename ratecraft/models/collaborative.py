@@ -17,7 +17,7 @@ from ratecraft.operators.neighbors import nearest_voters, votes
 from ratecraft.operators.ordering import top_k
 from ratecraft.operators.ranking import ScoreMatrix
 from ratecraft.operators.similarity import Profiles
-from ratecraft.operators.tile_votes import TileSupply, grid_shifts, nearest_in_tiles, pack_by_user
+from ratecraft.operators.tile_votes import TileSupply, grid_shifts, nearest_in_tiles, packed
 from ratecraft.operators.tiles import Tile, TileSize
 from ratecraft.operators.vectors import ITEM, OPPOSITE, SIDES, USER, SideShape
 from ratecraft.runtime import concurrently, materialize, materialize_all
@@ -78,17 +78,16 @@ class CollaborativeModel:
         tables = (vectors.entity_stats(ratings, s, shapes[OPPOSITE[s]].hubs) for s in SIDES)
         entities = dict(zip(SIDES, materialize_all(*tables)))
         cells = materialize(vectors.rating_cells(ratings, entities))
-        packs = pack_by_user(cells, ["user_weight", "item_weight", "item_residual"])
-        return cls(entities, cells, TileSupply(packs, packs, cells), shapes, *overall, k, alpha)
+        return cls(entities, cells, TileSupply.of(cells), shapes, *overall, k, alpha)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CollaborativeModel":
         store = Store.holding(spark, folder, KIND)
-        cells, packs = store.read("cells"), store.read("packs")
+        by_user = store.read("user_packs")
         return cls(
             entities={side: store.read(f"{side}s") for side in SIDES},
-            cells=cells,
-            supply=TileSupply(packs, packs, cells),
+            cells=store.read("cells"),
+            supply=TileSupply(by_user, by_user, store.read("item_packs")),
             shapes={side: SideShape(**shape) for side, shape in store.facts["shapes"].items()},
             id_maps={side: store.read(f"{side}_map") for side in store.facts["id_maps"]},
             **{name: store.facts[name] for name in PARAMETERS},
@@ -98,7 +97,8 @@ class CollaborativeModel:
         """Make this the model in `folder`. An earlier one stays in force until all is written."""
         tables = {
             "cells": self.cells,
-            "packs": self.supply.raters,
+            "user_packs": self.supply.raters,
+            "item_packs": self.supply.ballots,
             **{f"{side}s": table for side, table in self.entities.items()},
             **{f"{side}_map": table for side, table in self.id_maps.items()},
         }
@@ -123,7 +123,7 @@ class CollaborativeModel:
                 "hub_weights AS item_hub_weights",
             )
         )
-        supply = replace(self.supply, histories=pack_by_user(voters, ["item_residual"]))
+        supply = replace(self.supply, histories=packed(voters, USER, ["item_residual"]))
         return replace(self, alpha=0.0, voters=voters, supply=supply)
 
     def with_panels(self, size: int = 1000) -> "CollaborativeModel":
@@ -136,7 +136,7 @@ class CollaborativeModel:
         is_crowded = F.col("item_count") > size
         panels = top_k(self.cells.where(is_crowded), ["item_id"], strongest, size).drop("rank")
         voters = self.cells.where(~is_crowded).unionByName(materialize(panels))
-        supply = replace(self.supply, ballots=voters)
+        supply = replace(self.supply, ballots=TileSupply.of(voters).ballots)
         return replace(self, alpha=1.0, voters=voters, supply=supply)
 
     def profiles(self, side: str) -> Profiles:

@@ -69,7 +69,7 @@ def number_within(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
 def with_prior_max(rows: DataFrame, value: str, order: Order, name: str) -> DataFrame:
     """Add the greatest of the whole numbers in `value` over all earlier rows; null if none."""
     sliced = _sorted_slices(rows, order)
-    carried = accumulate(_per_slice(sliced, F.max(value)), _greater, initial=None)
+    carried = accumulate([None, *_per_slice(sliced, F.max(value))], _greater)
     earlier = (
         Window.partitionBy("_slice").orderBy("_offset").rowsBetween(Window.unboundedPreceding, -1)
     )

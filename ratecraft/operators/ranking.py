@@ -84,7 +84,8 @@ def rank_in_waves(
     start, stop = 0, first_wave
     while True:
         wave = numbered.where(F.col("position").between(start, stop - 1)).drop("position")
-        contenders = reduce(DataFrame.unionByName, carried, contenders_of(queries, wave))
+        newcomers = contenders_of(queries, wave).select(CONTENDER_COLUMNS)
+        contenders = reduce(DataFrame.unionByName, carried, newcomers)
         lists = materialize(merge_lists(contenders, decimals, max_size))
         if stop >= n_candidates:
             break

@@ -18,7 +18,7 @@ from ratecraft.functions.arrays import positions
 from ratecraft.functions.voting import Cells, Poll
 from ratecraft.operators.joins import lookup
 from ratecraft.operators.tiles import TILE, Tile, TileSize, Tiling, block_of
-from ratecraft.operators.vectors import ITEM, USER
+from ratecraft.operators.vectors import ITEM, OPPOSITE, USER
 from ratecraft.runtime import task_count
 
 RATINGS_PER_PACK = 4096
@@ -30,13 +30,19 @@ NEIGHBORS = (
 )
 
 
-def pack_by_user(cells: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Fold cells into arrays of `item_id` and `values`. A long history takes several rows."""
-    pack = block_of("item_id", F.ceil(F.col("user_count") / RATINGS_PER_PACK))
-    packed = cells.groupBy("user_id", pack.alias("pack")).agg(
-        F.collect_list(F.struct("item_id", *values)).alias("cells")
+def packed(cells: DataFrame, side: str, values: Sequence[str]) -> DataFrame:
+    """Fold each user's or item's cells into parallel arrays. A long vector takes several rows.
+
+    A pack's `load` counts the ratings that it brings into a tile: a user brings their own, and
+    an item all those of its raters.
+    """
+    columns = [f"{OPPOSITE[side]}_id", *values]
+    pack = block_of(columns[0], F.ceil(F.col(f"{side}_count") / RATINGS_PER_PACK))
+    packs = cells.groupBy(f"{side}_id", pack.alias("pack")).agg(
+        F.collect_list(F.struct(*columns)).alias("cells"),
+        (F.count("*") if side == USER else F.sum("user_count")).alias("load"),
     )
-    return packed.select("user_id", *(f"cells.{name}" for name in ["item_id", *values]))
+    return packs.select(f"{side}_id", "load", *(f"cells.{name}" for name in columns))
 
 
 @dataclass(frozen=True)
@@ -47,19 +53,22 @@ class TileSupply:
         histories: Packs of the users that predictions are for, with `user_weight` if the user
             side votes and `item_residual` if the item side does.
         raters: Packs of all training users, with `user_weight` and `item_weight`.
-        ballots: `user_id`, `item_id`, `user_residual`, `user_count`: who counts as an item's rater.
+        ballots: Packs of each item's voters, with their `user_residual`.
     """
 
     histories: DataFrame
     raters: DataFrame
     ballots: DataFrame
 
+    @classmethod
+    def of(cls, cells: DataFrame) -> "TileSupply":
+        by_user = packed(cells, USER, ["user_weight", "item_weight", "item_residual"])
+        return cls(by_user, by_user, packed(cells, ITEM, ["user_residual"]))
+
     def with_load(self, rows: DataFrame, side: str, name: str = "load") -> DataFrame:
         """Add how many ratings a user, or an item, brings into a tile."""
-        if side == USER:
-            loads = self.histories.groupBy("user_id").agg(F.sum(F.size("item_id")).alias(name))
-        else:
-            loads = self.ballots.groupBy("item_id").agg(F.sum("user_count").alias(name))
+        packs = self.histories if side == USER else self.ballots
+        loads = packs.groupBy(f"{side}_id").agg(F.sum("load").alias(name))
         return lookup(rows, loads, f"{side}_id", "left").fillna(0, [name])
 
     def stock(self, tiling: Tiling, users: str, items: str, sides: Sequence[str]) -> Tiling:
@@ -71,13 +80,11 @@ class TileSupply:
         own = [{USER: "user_weight", ITEM: "item_residual"}[side] for side in sides]
         histories = self.histories.select("user_id", "item_id", *own)
         raters = self.raters.select("user_id", "item_id", *(f"{side}_weight" for side in sides))
-        # An item with too many raters is never in a tile, so this join has no large groups.
-        ballots = present(tiling.tables[items], "item_id").join(
-            self.ballots.select("user_id", "item_id", "user_residual"), "item_id"
-        )
+        ballots = lookup(present(tiling.tables[items], "item_id"), self.ballots, "item_id")
+        voters = ballots.withColumn("user_id", F.explode("user_id"))
         tables = {
             "histories": lookup(present(tiling.tables[users], "user_id"), histories, "user_id"),
-            "raters": lookup(present(ballots, "user_id"), raters, "user_id"),
+            "raters": lookup(present(voters, "user_id"), raters, "user_id"),
         }
         return tiling.adding({**tables, "ballots": ballots} if USER in sides else tables)
 
@@ -137,21 +144,19 @@ def _nearest(tile: Tile, side: str, k: int) -> pa.RecordBatch:
 
 
 def _poll(tile: Tile, side: str, users: pa.Array, items: pa.Array) -> Poll:
-    if side == USER:
-        ballots = tile["ballots"]
-        residuals = ballots.field("user_residual").to_numpy()
-        return Poll(
-            users,
-            items,
-            own=_unpacked(tile["histories"], "user_weight", side),
-            peers=_unpacked(tile["raters"], "user_weight", side),
-            ballots=Cells(ballots.field("user_id"), ballots.field("item_id"), residuals),
+    def cells(table: str, value: str) -> Cells:
+        """The table's packs unfolded, as seen from `side`."""
+        values = tile[table].field(value)
+        owners = pc.list_parent_indices(values)
+        ids = (tile[table].field(f"{end}_id") for end in (side, OPPOSITE[side]))
+        entity, other = (
+            column.flatten() if pa.types.is_nested(column.type) else column.take(owners)
+            for column in ids
         )
-    vectors = _unpacked(tile["raters"], "item_weight", side)
-    return Poll(items, users, vectors, vectors, _unpacked(tile["histories"], "item_residual", side))
-
+        return Cells(entity, other, values.flatten().to_numpy())
 
-def _unpacked(packs: pa.StructArray, value: str, side: str) -> Cells:
-    item_lists = packs.field("item_id")
-    ids = [packs.field("user_id").take(pc.list_parent_indices(item_lists)), item_lists.flatten()]
-    return Cells(*(ids if side == USER else ids[::-1]), packs.field(value).flatten().to_numpy())
+    peers = cells("raters", f"{side}_weight")
+    if side == USER:
+        own, ballots = cells("histories", "user_weight"), cells("ballots", "user_residual")
+        return Poll(users, items, own, peers, ballots)
+    return Poll(items, users, peers, peers, cells("histories", "item_residual"))

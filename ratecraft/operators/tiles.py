@@ -61,16 +61,18 @@ class Tiling:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = pa.Table.from_batches(batches)
-            yield from kernel({name: rows[name].combine_chunks().drop_null() for name in names})
+            yield from kernel({name: rows[name].combine_chunks().flatten() for name in names})
 
         wrapped = (
-            rows.select(*TILE, F.struct(*rows.drop(*TILE).columns).alias(name))
+            rows.select(*TILE, F.array(F.struct(*rows.drop(*TILE).columns)).alias(name))
             for name, rows in self.tables.items()
         )
         # Consecutive tiles go to consecutive tasks; hashing would leave some tasks with several.
         task = (F.pmod(F.xxhash64("cell"), self.n_tasks) + F.col("tile")) % self.n_tasks
         return (
             reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
+            # Empty arrays, not nulls: a run of null arrays takes Arrow quadratic time to write.
+            .withColumns({name: F.coalesce(name, F.array()) for name in names})
             .withColumn("task", task.cast("int"))
             .repartitionById(self.n_tasks, "task")
             .groupBy("task", *TILE)

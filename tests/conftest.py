@@ -4,7 +4,10 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ratecraft.session import build_session
 from tests import brute_force, made_up
@@ -39,6 +42,32 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Build a DataFrame from a schema and plain tuples."""
+
+    def build(columns: str, rows):
+        schema = to_arrow_schema(StructType.fromDDL(columns))
+        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(records, schema), columns)
+
+    return build
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Plan as for big data: nothing is small enough to broadcast or to fit one partition."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def folder_of(tmp_path_factory):
     @cache
