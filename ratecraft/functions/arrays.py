@@ -1,4 +1,4 @@
-"""Moving Arrow columns into NumPy, and picking the best entries of a score matrix."""
+"""Moving Arrow columns into NumPy, sparse products, and picking the best entries."""
 
 from collections.abc import Iterator
 
@@ -6,6 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# A dense matrix product does this many multiplications in the time of one scattered addition.
+DENSE_SPEEDUP = 200
+
 
 def numbers(rows: pa.StructArray, name: str) -> np.ndarray:
     """One column as a NumPy array; null becomes NaN."""
@@ -17,12 +20,43 @@ def positions(ids: pa.Array, among: pa.Array) -> np.ndarray:
     return pc.index_in(ids, among).fill_null(-1).to_numpy()
 
 
+def unfolded(packs: pa.StructArray, *names: str) -> list[pa.Array]:
+    """Columns of rows that hold parallel arrays, with an entry per array element."""
+    columns = [packs.field(name) for name in names]
+    owners = pc.list_parent_indices(next(c for c in columns if pa.types.is_nested(c.type)))
+    return [c.flatten() if pa.types.is_nested(c.type) else c.take(owners) for c in columns]
+
+
 def runs(sorted_keys: np.ndarray) -> Iterator[tuple[int, int]]:
     """Start and end of each run of equal keys."""
     starts = np.flatnonzero(sorted_keys[1:] != sorted_keys[:-1]) + 1
     return zip([0, *starts], [*starts, len(sorted_keys)])
 
 
+class SparseRows:
+    """A sparse matrix by rows. Entries at a negative row or column are left out."""
+
+    def __init__(self, n_rows: int, row: np.ndarray, column: np.ndarray, value: np.ndarray):
+        kept = np.flatnonzero((row >= 0) & (column >= 0))
+        order = kept[np.argsort(row[kept].astype(np.int64) << 32 | column[kept])]
+        self.bounds = np.searchsorted(row[order], np.arange(n_rows + 1))
+        self.lengths = np.diff(self.bounds)
+        self.columns = column[order].astype(np.intp)
+        self.values = value[order]
+
+    def row(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """A row's columns, ascending, and its values."""
+        entries = slice(self.bounds[number], self.bounds[number + 1])
+        return self.columns[entries], self.values[entries]
+
+    def scaled(self, rows: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The columns and values of several rows, each row multiplied by its factor."""
+        lengths = self.lengths[rows]
+        entries = (self.bounds[rows + 1] - lengths.cumsum()).repeat(lengths)
+        entries += np.arange(len(entries))
+        return self.columns[entries], self.values[entries] * factors.repeat(lengths)
+
+
 def map_cells(vectors: pa.MapArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, key and value of every entry in a column of sparse vectors."""
     offsets = vectors.offsets.to_numpy()
@@ -32,14 +66,35 @@ def map_cells(vectors: pa.MapArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def dot_products(left: pa.MapArray, right: pa.MapArray) -> np.ndarray:
-    """Dot products of two blocks of sparse vectors, made dense on the keys they share."""
-    sides = [map_cells(left), map_cells(right)]
-    shared = np.intersect1d(sides[0][1], sides[1][1])
-    dense = [np.zeros((len(vectors), len(shared))) for vectors in (left, right)]
-    for matrix, (rows, keys, values) in zip(dense, sides):
-        kept = np.isin(keys, shared)
-        matrix[rows[kept], np.searchsorted(shared, keys[kept])] = values[kept]
-    return dense[0] @ dense[1].T
+    """Dot products of two blocks of sparse vectors.
+
+    Keys that many vectors on both sides have go through one dense product. The rare ones are
+    added only where they occur.
+    """
+    shape = len(left), len(right)
+    cells = [map_cells(left), map_cells(right)]
+    keys = np.union1d(cells[0][1], cells[1][1])
+    by_key = [SparseRows(len(keys), keys.searchsorted(key), row, value) for row, key, value in cells]
+    meetings = by_key[0].lengths * by_key[1].lengths
+    is_common = meetings * DENSE_SPEEDUP > shape[0] * shape[1]
+
+    dense = [np.zeros((is_common.sum(), size)) for size in shape]
+    for matrix, side in zip(dense, by_key):
+        for line, key in zip(matrix, np.flatnonzero(is_common)):
+            line.put(*side.row(key))
+    dots = dense[0].T @ dense[1]
+    for key in np.flatnonzero(~is_common & (meetings > 0)):
+        (rows, left_values), (columns, right_values) = (side.row(key) for side in by_key)
+        dots[rows[:, None], columns] += left_values[:, None] * right_values
+    return dots
+
+
+def best_places(values: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Where the `k` largest values stand, best first; ties go to the lower id."""
+    if len(values) <= 2 * k:
+        return np.lexsort((ids, -values))[:k]
+    rivals = np.flatnonzero(values >= np.partition(values, -k)[-k])
+    return rivals[np.lexsort((ids[rivals], -values[rivals]))[:k]]
 
 
 def best_mask(values: np.ndarray, k: int) -> np.ndarray:
@@ -54,3 +109,11 @@ def best_mask(values: np.ndarray, k: int) -> np.ndarray:
     from_right = np.cumsum(tied[:, ::-1], axis=1, dtype=np.int32)[:, ::-1]
     best[crowded] &= ~(tied & (from_right <= surplus[crowded, None]))
     return best
+
+
+def stacked(lists: list[tuple]) -> list[np.ndarray]:
+    """Turn (owner, *parallel arrays) tuples into flat columns: owner, rank from 1, *arrays."""
+    owners, *columns = zip(*lists)
+    lengths = np.array([len(entries) for entries in columns[0]])
+    ranks = np.arange(1, lengths.sum() + 1) - (lengths.cumsum() - lengths).repeat(lengths)
+    return [np.repeat(owners, lengths), ranks.astype(np.int32), *map(np.concatenate, columns)]

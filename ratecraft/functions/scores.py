@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 LOWEST_RATING = 1.0
 HIGHEST_RATING = 5.0
 NEUTRAL_RATING = 3.0
+SIMILARITY_DECIMALS = 9
 
 Value = Column | str
 
@@ -46,12 +47,14 @@ def blend(weight: Column | float, first: Value, second: Value) -> Column:
 
 def sparse_dot(left: Value, right: Value) -> Column:
     """Dot product of two sparse vectors held as maps from position to value."""
-    return F.aggregate(
-        F.map_entries(left),
-        F.lit(0.0),
-        lambda total, entry: total
-        + entry["value"] * F.coalesce(F.try_element_at(right, entry["key"]), F.lit(0.0)),
-    )
+
+    def walk(shorter: Value, longer: Value) -> Column:
+        def add(total: Column, entry: Column) -> Column:
+            return total + entry["value"] * F.zeroifnull(F.try_element_at(longer, entry["key"]))
+
+        return F.aggregate(F.map_entries(shorter), F.lit(0.0), add)
+
+    return F.when(F.size(left) <= F.size(right), walk(left, right)).otherwise(walk(right, left))
 
 
 def rmse(score: Value) -> Column:

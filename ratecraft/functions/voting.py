@@ -1,17 +1,17 @@
 """Neighbourhood votes within one tile of users and items, as array operations."""
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ratecraft.functions.arrays import best_mask, positions
+from ratecraft.functions.arrays import SparseRows, best_mask, best_places, positions, stacked
+from ratecraft.functions.scores import SIMILARITY_DECIMALS
 
-SIMILARITY_DECIMALS = 9
 SIMILARITY_UNITS = 10.0**SIMILARITY_DECIMALS
 MAX_SIMILARITIES_AT_ONCE = 16_000_000
+MIN_DENSE_GROUP = 1000
 
 
 class Cells(NamedTuple):
@@ -19,33 +19,16 @@ class Cells(NamedTuple):
 
     entity: pa.Array
     other: pa.Array
-    value: np.ndarray
+    value: pa.Array
 
+    def by_entity(self, entities: pa.Array, others: pa.Array) -> SparseRows:
+        """A row for each of `entities` and a column for each of `others`."""
+        rows, columns = positions(self.entity, entities), positions(self.other, others)
+        return SparseRows(len(entities), rows, columns, self.value.to_numpy())
 
-class SparseRows:
-    """A sparse matrix by rows. Entries at a negative row or column are left out."""
-
-    def __init__(self, n_rows: int, row: np.ndarray, column: np.ndarray, value: np.ndarray):
-        kept = np.flatnonzero((row >= 0) & (column >= 0))
-        order = kept[np.argsort(row[kept].astype(np.int64) << 32 | column[kept])]
-        self.bounds = np.searchsorted(row[order], np.arange(n_rows + 1))
-        self.columns = column[order].astype(np.intp)
-        self.values = value[order]
-
-    def filled_rows(self) -> np.ndarray:
-        return np.flatnonzero(np.diff(self.bounds))
-
-    def row(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """A row's columns, ascending, and its values."""
-        entries = slice(self.bounds[number], self.bounds[number + 1])
-        return self.columns[entries], self.values[entries]
-
-    def weighted_sum(self, rows: np.ndarray, weights: np.ndarray, width: int) -> np.ndarray:
-        starts = self.bounds[rows]
-        lengths = self.bounds[rows + 1] - starts
-        entries = np.repeat(starts + lengths - lengths.cumsum(), lengths) + np.arange(lengths.sum())
-        terms = self.values[entries] * np.repeat(weights, lengths)
-        return np.bincount(self.columns[entries], terms, width)
+    def by_other(self, others: pa.Array, entities: pa.Array) -> SparseRows:
+        """A row for each of `others` and a column for each of `entities`."""
+        return Cells(self.other, self.entity, self.value).by_entity(others, entities)
 
 
 class Poll:
@@ -57,28 +40,36 @@ class Poll:
         ballots: The voters' residuals for `others`.
     """
 
-    def __init__(self, entities: pa.Array, others: pa.Array, own: Cells, peers: Cells, ballots: Cells):
+    def __init__(
+        self, entities: pa.Array, others: pa.Array, own: Cells, peers: Cells, ballots: Cells
+    ):
         self.entities, self.others = entities, others
         # Voters stand in id order, so a tie that goes to the left goes to the lower id.
         self.voters = pc.unique(ballots.entity).sort()
         axes = pc.unique(own.other)
-        self._vectors = _by_rows(own.entity, entities, own.other, axes, own.value)
-        self._groups = _by_rows(peers.other, axes, peers.entity, self.voters, peers.value)
-        self._ballots = _by_rows(ballots.other, others, ballots.entity, self.voters, ballots.value)
-
-    def nearest(
-        self, entity_ids: pa.Array, other_ids: pa.Array, k: int
-    ) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each given pair, best first: its row number, voter, similarity and residual."""
-        rows = np.arange(len(entity_ids))
-        asked = _by_rows(entity_ids, self.entities, other_ids, self.others, rows)
-        for entity in asked.filled_rows():
+        self._vectors = own.by_entity(entities, axes)
+        self._groups = peers.by_other(axes, self.voters)
+        self._ballots = ballots.by_other(others, self.voters)
+        # What most voters have rated is cheaper to add as a dense vector.
+        self._is_dense = self._groups.lengths > max(len(self.voters) // 4, MIN_DENSE_GROUP)
+        self._dense = {
+            axis: np.bincount(*self._groups.row(axis), len(self.voters))
+            for axis in np.flatnonzero(self._is_dense)
+        }
+
+    def nearest(self, entity_ids: pa.Array, other_ids: pa.Array, k: int) -> list[np.ndarray]:
+        """The given pairs' `k` nearest voters: pair number, rank, voter, similarity, residual."""
+        pairs = Cells(entity_ids, other_ids, pa.array(np.arange(len(entity_ids))))
+        asked = pairs.by_entity(self.entities, self.others)
+        lists = []
+        for entity in np.flatnonzero(asked.lengths):
             dots = self._dots(entity)
-            for other, row in zip(*asked.row(entity)):
+            for other, pair in zip(*asked.row(entity)):
                 voting, residuals = self._ballots.row(other)
-                similarity = np.rint(dots[voting] * SIMILARITY_UNITS) / SIMILARITY_UNITS
-                best = np.argsort(-similarity, kind="stable")[:k]
-                yield np.full(len(best), row), voting[best], similarity[best], residuals[best]
+                units = np.rint(dots[voting])
+                best = best_places(units, voting, k)
+                lists.append((pair, voting[best], units[best] / SIMILARITY_UNITS, residuals[best]))
+        return stacked(lists)
 
     def all_shifts(self, k: int) -> np.ndarray:
         """How far the `k` nearest voters move the mean, per entity (row) and other (column)."""
@@ -86,34 +77,43 @@ class Poll:
         step = max(1, MAX_SIMILARITIES_AT_ONCE // max(len(self.voters), 1))
         for start in range(0, len(self.entities), step):
             batch = range(start, min(start + step, len(self.entities)))
-            # Rounded similarities are whole numbers of billionths, which fit 32 bits.
+            # Rounded similarities are whole numbers of units, which fit 32 bits.
             similarity = np.empty((len(batch), len(self.voters)), np.int32)
             for line, entity in zip(similarity, batch):
-                line[:] = np.rint(self._dots(entity) * SIMILARITY_UNITS)
+                line[:] = np.rint(self._dots(entity))
             by_voter = np.ascontiguousarray(similarity.T)
-            for other in self._ballots.filled_rows():
+            for other in np.flatnonzero(self._ballots.lengths):
                 voting, residuals = self._ballots.row(other)
                 shifts[other, batch.start : batch.stop] = _vote(by_voter[voting].T, residuals, k)
         return shifts.T
 
     def _dots(self, entity: int) -> np.ndarray:
-        return self._groups.weighted_sum(*self._vectors.row(entity), len(self.voters))
-
-
-def _by_rows(
-    row_ids: pa.Array, rows: pa.Array, column_ids: pa.Array, columns: pa.Array, values: np.ndarray
-) -> SparseRows:
-    return SparseRows(len(rows), positions(row_ids, rows), positions(column_ids, columns), values)
+        """An entity's unrounded similarity to every voter, in `SIMILARITY_UNITS`."""
+        axes, weights = self._vectors.row(entity)
+        weights, is_dense = weights * SIMILARITY_UNITS, self._is_dense[axes]
+        terms = self._groups.scaled(axes[~is_dense], weights[~is_dense])
+        dots = np.bincount(*terms, len(self.voters))
+        for axis, weight in zip(axes[is_dense], weights[is_dense]):
+            dots = dots + weight * self._dense[axis]
+        return dots
 
 
 def _vote(similarity: np.ndarray, residuals: np.ndarray, k: int) -> np.ndarray:
     """Average `residuals` by each row's `k` highest similarities."""
-    weights = similarity
-    if len(residuals) > k:
-        # In most rows zeros fill the last places, so exactly the positive similarities count.
-        weights = np.maximum(similarity, 0)
-        contested = ((similarity > 0).sum(axis=1) > k) | ((similarity >= 0).sum(axis=1) < k)
+    if len(residuals) <= k:
+        return _weighted_mean(similarity, residuals)
+    # In most rows zeros fill the last places, so exactly the positive similarities count.
+    means = _weighted_mean(np.maximum(similarity, 0), residuals)
+    n_positive = (similarity > 0).sum(axis=1, dtype=np.int32)
+    n_negative = (similarity < 0).sum(axis=1, dtype=np.int32)
+    contested = (n_positive > k) | (n_negative > len(residuals) - k)
+    if contested.any():
         rivals = np.ascontiguousarray(similarity[contested])
-        weights[contested] = rivals * best_mask(rivals, k)
-    weights = weights.astype(np.float64)
-    return weights @ residuals / np.maximum(np.abs(weights).sum(axis=1), 1)
+        means[contested] = _weighted_mean(rivals * best_mask(rivals, k), residuals)
+    return means
+
+
+def _weighted_mean(units: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    weights = units.astype(np.float64)
+    totals = weights @ residuals
+    return totals / np.maximum(np.abs(weights, out=weights) @ np.ones(len(residuals)), 1)

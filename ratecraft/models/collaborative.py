@@ -17,7 +17,7 @@ from ratecraft.operators.neighbors import nearest_voters, votes
 from ratecraft.operators.ordering import top_k
 from ratecraft.operators.ranking import ScoreMatrix
 from ratecraft.operators.similarity import Profiles
-from ratecraft.operators.tile_votes import TileSupply, grid_shifts, nearest_in_tiles, packed
+from ratecraft.operators.tile_votes import TileSupply, grid_shifts, nearest_in_tiles, packs_of
 from ratecraft.operators.tiles import Tile, TileSize
 from ratecraft.operators.vectors import ITEM, OPPOSITE, SIDES, USER, SideShape
 from ratecraft.runtime import concurrently, materialize, materialize_all
@@ -123,7 +123,7 @@ class CollaborativeModel:
                 "hub_weights AS item_hub_weights",
             )
         )
-        supply = replace(self.supply, histories=packed(voters, USER, ["item_residual"]))
+        supply = replace(self.supply, histories=packs_of(voters, USER, ["item_residual"]))
         return replace(self, alpha=0.0, voters=voters, supply=supply)
 
     def with_panels(self, size: int = 1000) -> "CollaborativeModel":
@@ -228,7 +228,7 @@ class CollaborativeModel:
         def of_side(side: str) -> DataFrame:
             names = {"entity": f"{side}_id", "other": f"{OPPOSITE[side]}_id"}
             targets = pairs.select(*names.values()).toDF(*names)
-            nearest = nearest_voters(self.profiles(side), targets, k)
+            nearest = nearest_voters(self.profiles(side), targets, k, self.tile_size)
             renamed = nearest.withColumnsRenamed({**names, "neighbor": "neighbor_id"})
             return renamed.withColumn("side", F.lit(side))
 

@@ -19,13 +19,14 @@ from ratecraft.models.collaborative import CollaborativeModel
 from ratecraft.models.content import ContentModel
 from ratecraft.operators import ranking
 from ratecraft.operators.joins import join_groups, with_group_sizes
-from ratecraft.operators.tiles import Tile, TileSize, Tiling, tile_grid
+from ratecraft.operators.tiles import Tile, Tiling, tile_grid
 from ratecraft.operators.vectors import ITEM, USER
 from ratecraft.runtime import concurrently, materialize, materialize_all, task_count
 
 DEFAULT_BETA = 0.5
 DEFAULT_LIST_SIZE = 5
 PAIRS_PER_TASK = 2_000_000
+PAIR_COLUMNS = [*ranking.CONTENDER_COLUMNS, "cell", "user_id", "item_id", "beta"]
 
 
 @dataclass(frozen=True)
@@ -140,13 +141,12 @@ class Recommender:
         if self.content:
             queries = self.content.with_user_model(queries).drop("kind")
             candidates = self.content.with_features(candidates)
-
-        def located(rows: DataFrame, side: str) -> DataFrame:
-            if model := self.collaborative:
-                rows = model.supply.with_load(model.with_known(model.with_mean(rows, side), side), side)
-            return _with_default(_with_default(rows, "cell", 0), "load", 0)
-
-        return materialize_all(located(queries, USER), located(candidates, ITEM))
+        if model := self.collaborative:
+            queries, candidates = (
+                model.supply.with_load(model.with_known(model.with_mean(rows, side), side), side)
+                for rows, side in ((queries, USER), (candidates, ITEM))
+            )
+        return materialize_all(queries, candidates)
 
     def _divided(
         self, queries: DataFrame, candidates: DataFrame, exclusions: DataFrame | None
@@ -157,7 +157,7 @@ class Recommender:
             exclusions = exclusions.selectExpr(*names).dropna().distinct()
         model = self.collaborative
         if not model:
-            return tile_grid(queries, candidates, exclusions, TileSize()), None
+            return tile_grid(queries, candidates, exclusions), None
         fits = F.col("load") <= model.tile_size.row_load
 
         def tiles() -> Tiling:
@@ -179,9 +179,8 @@ class Recommender:
             return None
 
         def meetings(asking: DataFrame, offered: DataFrame) -> DataFrame:
-            asking = _keeping(asking, ["cell", "query_id", "user_id", "size", "beta"])
-            offered = _keeping(offered, ["cell", "candidate_id", "item_id", "tie_order"])
-            sized = with_group_sizes(asking, offered, ["cell"])
+            sides = (_keeping(_with_default(rows, "cell", 0), PAIR_COLUMNS) for rows in (asking, offered))
+            sized = with_group_sizes(*materialize_all(*sides), ["cell"])
             n_tasks = task_count(spark, n_pairs, PAIRS_PER_TASK)
             return join_groups(*sized, ["cell"], ("query_id", "candidate_id"), n_tasks)
 

@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.operators.hub_search import by_similarity
 from ratecraft.operators.joins import lookup
 from ratecraft.operators.ordering import top_k
-from ratecraft.operators.similarity import PRODUCTS_PER_TASK, Profiles, as_neighbors, similarity_of
+from ratecraft.operators.similarity import (
+    PRODUCTS_PER_TASK,
+    Profiles,
+    as_neighbors,
+    by_similarity,
+    similarity_of,
+)
 from ratecraft.runtime import materialize, task_count
 
 CAMP = ["other", "is_above_mean"]

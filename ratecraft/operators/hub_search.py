@@ -1,9 +1,9 @@
 """Exact nearest neighbours in pools that are too large to compare with member by member.
 
 A pool is all raters of a hub, or simply everyone. A member matters to an entity in one of two
-ways. Either the two share a group outside the hubs, and the sparse join finds them. Or their
-similarity comes from the hubs alone; the best of those members lead the pool when it is sorted
-by a hub's weight, so only the head of each sorted list is read.
+ways. Either the two share a group outside the hubs, where they meet anyway. Or their similarity
+comes from the hubs alone; the best of those members lead the pool when it is sorted by a hub's
+weight, so only the head of each sorted list is read.
 
 Where the heads end bounds the similarity of everyone unseen. An entity whose k-th neighbour
 beats that bound is done, and the rest read deeper. This is the threshold algorithm of Fagin,
@@ -12,16 +12,17 @@ Lotem and Naor (2001), run for all entities at once.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.scores import rounded
 from ratecraft.operators.joins import lookup
 from ratecraft.operators.ordering import top_k
-from ratecraft.operators.similarity import Profiles, as_neighbors, cosine, products
+from ratecraft.operators.partners import ASK, best_partners
+from ratecraft.operators.similarity import Profiles, cosine
+from ratecraft.operators.tiles import TileSize
 from ratecraft.runtime import materialize, materialize_all
 
-ASK = ["entity", "pool"]
 LIST = ["pool", "hub", "direction"]
 FIRST_DEPTH_PER_NEIGHBOR = 4
 DEEPENING = 8
@@ -29,36 +30,43 @@ DEEPENING = 8
 LEVEL_DECIMALS = 13
 
 
-def by_similarity() -> list[Column]:
-    """Most similar first; ties go to the lower id."""
-    return [F.desc("similarity"), F.asc("neighbor")]
-
-
 def search_pools(
     profiles: Profiles,
     asks: DataFrame,
     members: DataFrame,
     k: int,
-    *,
+    size: TileSize,
     positive_others: bool = False,
 ) -> DataFrame:
     """For each ask, the `k` members of its pool that are most similar to its entity.
 
-    Args:
-        asks: Distinct `entity`, `pool`, with the entity's `hub_weights`.
-        members: `pool`, `entity`, `residual`, `hub_weights`.
-        positive_others: Leave out the entity itself and anyone without positive similarity.
-
-    Returns `entity`, `pool`, `neighbor`, `similarity`, `residual` and `rank`.
+    Asks and members are distinct pairs of `entity` and `pool`, with the entity's `hub_weights`.
+    With `positive_others`, the entity itself and members without positive similarity are left
+    out; profiles without hubs need that. Adds `rank`, `neighbor` and `similarity` to the asks.
     """
+
+    def cells_of(entities: DataFrame) -> DataFrame:
+        return lookup(profiles.sparse_cells, entities.select(*ASK), "entity")
+
+    def best_of(asking: DataFrame, offered: DataFrame) -> DataFrame:
+        return best_partners(profiles, asking, offered, k, positive_others, size)
+
+    member_cells = cells_of(members)
+    if not profiles.hubs:
+        return best_of(cells_of(asks), member_cells)
+
     lists = _sorted_lists(members)
     depth = FIRST_DEPTH_PER_NEIGHBOR * k
     settled = []
     while True:
-        heads = materialize(top_k(lists, LIST, [F.desc("level"), "neighbor"], depth))
-        best = _best_seen(profiles, asks, members, heads, k, positive_others)
-        bounds = _unseen_bounds(asks, lists, heads, depth)
-        best, bounds = materialize_all(best, bounds)
+        heads = materialize(top_k(lists, LIST, [F.desc("level"), "entity"], depth))
+        best, bounds = materialize_all(
+            best_of(
+                cells_of(asks).unionByName(_as_group(_probes(asks), depth)),
+                member_cells.unionByName(_as_group(heads, depth)),
+            ),
+            _unseen_bounds(asks, lists, heads, depth),
+        )
         unproven = _unproven(bounds, best, k, positive_others)
         if unproven.isEmpty():
             return reduce(DataFrame.unionByName, settled, best)
@@ -70,47 +78,31 @@ def search_pools(
 def _sorted_lists(members: DataFrame) -> DataFrame:
     """Every member's `level` in three lists per hub: highest weight, lowest weight, lowest id."""
     return (
-        as_neighbors(members)
-        .select("*", F.posexplode("neighbor_hub_weights").alias("hub", "hub_weight"))
+        members.select("*", F.posexplode("hub_weights").alias("hub", "hub_weight"))
         .withColumn("direction", F.explode(F.lit([-1, 0, 1])))
         .withColumn("level", rounded(F.col("direction") * F.col("hub_weight"), LEVEL_DECIMALS))
-        .drop("hub_weight")
     )
 
 
 def _probes(asks: DataFrame) -> DataFrame:
     """The list that each ask reads per hub: the one that agrees with its own weight's sign."""
-    return asks.select("*", F.posexplode("hub_weights").alias("hub", "own_weight")).withColumn(
-        "direction", F.signum("own_weight").cast("int")
+    return asks.select("*", F.posexplode("hub_weights").alias("hub", "hub_weight")).withColumn(
+        "direction", F.signum("hub_weight").cast("int")
     )
 
 
-def _best_seen(
-    profiles: Profiles,
-    asks: DataFrame,
-    members: DataFrame,
-    heads: DataFrame,
-    k: int,
-    positive_others: bool,
-) -> DataFrame:
-    cells = profiles.sparse_cells
-    overlapping = products(
-        lookup(cells, asks.select(*ASK), "entity"),
-        lookup(cells, members.select(*ASK, "residual"), "entity"),
-        profiles.tasks(),
-        ["pool", "other"],
-    )
-    probes = _probes(asks).repartition(profiles.tasks(), *ASK)
-    leading = lookup(probes, heads, LIST).withColumn("product", F.lit(0.0))
-    terms = [*ASK, "neighbor", "residual", "product", profiles.hub_dot.alias("hub_dot")]
-    seen = overlapping.select(terms).unionByName(leading.select(terms))
-    scored = seen.groupBy(*ASK, "neighbor").agg(
-        cosine(F.sum("product") + F.max("hub_dot")).alias("similarity"),
-        F.max("residual").alias("residual"),
+def _as_group(list_rows: DataFrame, depth: int) -> DataFrame:
+    """Make each list a group of cells with weight 0: asks meet its head there, and add nothing.
+
+    For the same reason it does no harm if the group's number is also a real id.
+    """
+    return list_rows.selectExpr(
+        *ASK,
+        "hub_weights",
+        "bigint(-3 * hub - direction - 2) AS other",
+        "0D AS weight",
+        f"{depth}L AS group_size",
     )
-    if positive_others:
-        scored = scored.where("similarity > 0 AND entity != neighbor")
-    return top_k(scored, ASK, by_similarity(), k)
 
 
 def _unseen_bounds(asks: DataFrame, lists: DataFrame, heads: DataFrame, depth: int) -> DataFrame:
@@ -119,16 +111,17 @@ def _unseen_bounds(asks: DataFrame, lists: DataFrame, heads: DataFrame, depth: i
     An unseen member is either level with the end of every head, and then has similarity `level`
     and an id above `last_id`, or lies lower in some list and reaches `below` at most.
     """
+    # Both broadcasts hold one row per list: three for each hub and pool, and pools are hubs.
     ends = heads.where(F.col("rank") == depth).selectExpr(
-        *LIST, "level AS end_level", "neighbor AS end_id"
+        *LIST, "level AS end_level", "entity AS end_id"
     )
     drop = F.when(F.col("level") < F.col("end_level"), F.col("end_level") - F.col("level"))
     steps = (
-        lists.join(F.broadcast(ends), LIST)  # one row per list
+        lists.join(F.broadcast(ends), LIST)
         .groupBy(*LIST, "end_level", "end_id")
         .agg(F.min(drop).alias("step"))
     )
-    strength = F.abs("own_weight")
+    strength = F.abs("hub_weight")
     reach = F.sum(strength * (F.col("end_level") + 10.0**-LEVEL_DECIMALS))
     return (
         _probes(asks)

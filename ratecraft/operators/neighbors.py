@@ -5,35 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.operators.hub_search import by_similarity, search_pools
+from ratecraft.operators.hub_search import search_pools
 from ratecraft.operators.joins import join_groups, lookup, with_group_sizes
 from ratecraft.operators.ordering import top_k
-from ratecraft.operators.similarity import (
-    Profiles,
-    as_neighbors,
-    both_ways,
-    cosine,
-    products,
-    similarity_table,
-)
+from ratecraft.operators.similarity import Profiles, as_neighbors, by_similarity, cosine, products
+from ratecraft.operators.tiles import TileSize
 from ratecraft.runtime import materialize
 
 TARGET = ["entity", "other"]
 
 
-def most_similar(profiles: Profiles, k: int) -> DataFrame:
+def most_similar(profiles: Profiles, k: int, size: TileSize = TileSize()) -> DataFrame:
     """Each entity's `k` others of highest positive `similarity`, as `neighbor` by `rank`."""
-    if profiles.hubs:
-        everyone = profiles.entities.select("entity", F.lit(0).alias("pool"), "hub_weights")
-        members = everyone.withColumn("residual", F.lit(0.0))
-        best = search_pools(profiles, everyone, members, k, positive_others=True)
-    else:
-        positive = similarity_table(profiles).where("similarity > 0")
-        best = top_k(both_ways(positive), ["entity"], by_similarity(), k)
-    return best.select("entity", "rank", "neighbor", "similarity")
+    everyone = materialize(profiles.entities.selectExpr("entity", "0L AS pool", "hub_weights"))
+    return search_pools(profiles, everyone, everyone, k, size, positive_others=True).drop("pool")
 
 
-def nearest_voters(profiles: Profiles, targets: DataFrame, k: int) -> DataFrame:
+def nearest_voters(profiles: Profiles, targets: DataFrame, k: int, size: TileSize) -> DataFrame:
     """For each distinct target (`entity`, `other`), the `k` voters of `other` most like `entity`.
 
     Similarity is signed, so voters who share nothing with the entity come before opposed ones,
@@ -42,16 +30,14 @@ def nearest_voters(profiles: Profiles, targets: DataFrame, k: int) -> DataFrame:
     """
     weights = profiles.entities.select("entity", "hub_weights")
     targets = materialize(lookup(targets, weights, "entity"))
-    candidates = voter_candidates(profiles, targets.where(~profiles.at_hub))
-    nearest = top_k(candidates, TARGET, by_similarity(), k)
-    if profiles.hubs:
-        asks, members = (
-            rows.where(profiles.at_hub).withColumnRenamed("other", "pool")
-            for rows in (targets, profiles.voters)
-        )
-        at_hubs = search_pools(profiles, asks, members, k)
-        nearest = nearest.unionByName(at_hubs.withColumnRenamed("pool", "other"))
-    return nearest.select(*TARGET, "rank", "neighbor", "similarity", "residual")
+    at_hubs = targets.where(profiles.at_hub)
+    if at_hubs.isEmpty():
+        return _nearest_of_all(profiles, targets, k)
+    nearest = _nearest_at_hubs(profiles, at_hubs, k, size)
+    elsewhere = targets.where(~profiles.at_hub)
+    if elsewhere.isEmpty():
+        return nearest
+    return nearest.unionByName(_nearest_of_all(profiles, elsewhere, k))
 
 
 def voter_candidates(profiles: Profiles, targets: DataFrame) -> DataFrame:
@@ -88,6 +74,17 @@ def votes(
     )
 
 
+def _nearest_of_all(profiles: Profiles, targets: DataFrame, k: int) -> DataFrame:
+    return top_k(voter_candidates(profiles, targets), TARGET, by_similarity(), k)
+
+
+def _nearest_at_hubs(profiles: Profiles, targets: DataFrame, k: int, size: TileSize) -> DataFrame:
+    voters = profiles.voters.where(profiles.at_hub)
+    asks, members = (rows.withColumnRenamed("other", "pool") for rows in (targets, voters))
+    best = search_pools(profiles, asks, members, k, size).withColumnRenamed("pool", "other")
+    return lookup(best, voters.selectExpr("entity AS neighbor", "other", "residual"), ["neighbor", "other"])
+
+
 def _unordered_pair() -> list[Column]:
     return [F.least("entity", "neighbor").alias("low"), F.greatest("entity", "neighbor").alias("high")]
 

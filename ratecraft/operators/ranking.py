@@ -33,7 +33,9 @@ def contenders_in_tiles(tiling: Tiling, score: ScoreMatrix, decimals: int) -> Da
     def kernel(tile: Tile) -> Iterator[pa.RecordBatch]:
         tile = {**tile, "candidates": tile["candidates"].sort(by="tie_order")}
         for queries, scores, allowed in _score_batches(tile, score):
-            levels = np.where(allowed, np.nan_to_num(np.rint(scores * 10.0**decimals)), -np.inf)
+            levels = np.rint(scores * 10.0**decimals)
+            levels[np.isnan(levels)] = np.finfo(float).min
+            levels[~allowed] = -np.inf
             sizes = numbers(queries, "size")
             for size in np.unique(sizes):
                 allowed[sizes == size] &= best_mask(levels[sizes == size], size)
@@ -79,7 +81,7 @@ def rank_in_waves(
     if n_candidates <= first_wave or max_size is None:
         return merge_lists(contenders_of(queries, candidates), decimals, max_size or 1)
 
-    numbered, _ = number_rows(candidates, ["tie_order", "cell"])
+    numbered, _ = number_rows(candidates, ["tie_order"])
     final, carried = [], []
     start, stop = 0, first_wave
     while True:

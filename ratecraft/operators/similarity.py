@@ -16,8 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.functions.scores import rounded
-from ratecraft.functions.voting import SIMILARITY_DECIMALS
+from ratecraft.functions.scores import SIMILARITY_DECIMALS, rounded
 from ratecraft.operators.joins import join_groups, lookup
 from ratecraft.runtime import task_count
 
@@ -73,6 +72,11 @@ def cosine(dot: Column) -> Column:
     return rounded(dot, SIMILARITY_DECIMALS)
 
 
+def by_similarity() -> list[Column]:
+    """Most similar first; ties go to the lower id."""
+    return [F.desc("similarity"), F.asc("neighbor")]
+
+
 def as_neighbors(rows: DataFrame) -> DataFrame:
     """Rename an entity's columns for the right side of a self-join."""
     return rows.withColumnsRenamed(

@@ -14,14 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.functions.arrays import positions
+from ratecraft.functions.arrays import positions, unfolded
 from ratecraft.functions.voting import Cells, Poll
 from ratecraft.operators.joins import lookup
-from ratecraft.operators.tiles import TILE, Tile, TileSize, Tiling, block_of
+from ratecraft.operators.tiles import Tile, TileSize, Tiling, block_of, packed
 from ratecraft.operators.vectors import ITEM, OPPOSITE, USER
 from ratecraft.runtime import task_count
 
-RATINGS_PER_PACK = 4096
 # Answering this many pairs of one item takes about as long as shipping that item's raters.
 PAIRS_PER_SHIPMENT = 256
 NEIGHBORS = (
@@ -30,19 +29,14 @@ NEIGHBORS = (
 )
 
 
-def packed(cells: DataFrame, side: str, values: Sequence[str]) -> DataFrame:
+def packs_of(cells: DataFrame, side: str, values: Sequence[str]) -> DataFrame:
     """Fold each user's or item's cells into parallel arrays. A long vector takes several rows.
 
     A pack's `load` counts the ratings that it brings into a tile: a user brings their own, and
     an item all those of its raters.
     """
-    columns = [f"{OPPOSITE[side]}_id", *values]
-    pack = block_of(columns[0], F.ceil(F.col(f"{side}_count") / RATINGS_PER_PACK))
-    packs = cells.groupBy(f"{side}_id", pack.alias("pack")).agg(
-        F.collect_list(F.struct(*columns)).alias("cells"),
-        (F.count("*") if side == USER else F.sum("user_count")).alias("load"),
-    )
-    return packs.select(f"{side}_id", "load", *(f"cells.{name}" for name in columns))
+    load = (F.count("*") if side == USER else F.sum("user_count")).alias("load")
+    return packed(cells, [f"{side}_id"], f"{side}_count", [f"{OPPOSITE[side]}_id", *values], load)
 
 
 @dataclass(frozen=True)
@@ -62,8 +56,8 @@ class TileSupply:
 
     @classmethod
     def of(cls, cells: DataFrame) -> "TileSupply":
-        by_user = packed(cells, USER, ["user_weight", "item_weight", "item_residual"])
-        return cls(by_user, by_user, packed(cells, ITEM, ["user_residual"]))
+        by_user = packs_of(cells, USER, ["user_weight", "item_weight", "item_residual"])
+        return cls(by_user, by_user, packs_of(cells, ITEM, ["user_residual"]))
 
     def with_load(self, rows: DataFrame, side: str, name: str = "load") -> DataFrame:
         """Add how many ratings a user, or an item, brings into a tile."""
@@ -74,17 +68,17 @@ class TileSupply:
     def stock(self, tiling: Tiling, users: str, items: str, sides: Sequence[str]) -> Tiling:
         """Add the ratings behind the `user_id` of table `users` and `item_id` of table `items`."""
 
-        def present(rows: DataFrame, key: str) -> DataFrame:
-            return rows.select(*TILE, key).repartition(tiling.n_tasks, *TILE, key).distinct()
+        def packs_for(rows: DataFrame, packs: DataFrame, key: str) -> DataFrame:
+            return tiling.distinct(rows, key).join(packs, key)
 
         own = [{USER: "user_weight", ITEM: "item_residual"}[side] for side in sides]
         histories = self.histories.select("user_id", "item_id", *own)
         raters = self.raters.select("user_id", "item_id", *(f"{side}_weight" for side in sides))
-        ballots = lookup(present(tiling.tables[items], "item_id"), self.ballots, "item_id")
+        ballots = packs_for(tiling.tables[items], self.ballots, "item_id")
         voters = ballots.withColumn("user_id", F.explode("user_id"))
         tables = {
-            "histories": lookup(present(tiling.tables[users], "user_id"), histories, "user_id"),
-            "raters": lookup(present(voters, "user_id"), raters, "user_id"),
+            "histories": packs_for(tiling.tables[users], histories, "user_id"),
+            "raters": packs_for(voters, raters, "user_id"),
         }
         return tiling.adding({**tables, "ballots": ballots} if USER in sides else tables)
 
@@ -127,9 +121,7 @@ def _nearest(tile: Tile, side: str, k: int) -> pa.RecordBatch:
     user_ids, item_ids = tile["pairs"].field("user_id"), tile["pairs"].field("item_id")
     poll = _poll(tile, side, pc.unique(user_ids), pc.unique(item_ids))
     asked = (user_ids, item_ids) if side == USER else (item_ids, user_ids)
-    lists = list(poll.nearest(*asked, k))
-    rows, voters, similarity, residual = map(np.concatenate, zip(*lists))
-    ranks = np.concatenate([np.arange(1, len(found[0]) + 1, dtype=np.int32) for found in lists])
+    rows, ranks, voters, similarity, residual = poll.nearest(*asked, k)
     return pa.record_batch(
         {
             "side": pa.repeat(side, len(rows)),
@@ -145,15 +137,7 @@ def _nearest(tile: Tile, side: str, k: int) -> pa.RecordBatch:
 
 def _poll(tile: Tile, side: str, users: pa.Array, items: pa.Array) -> Poll:
     def cells(table: str, value: str) -> Cells:
-        """The table's packs unfolded, as seen from `side`."""
-        values = tile[table].field(value)
-        owners = pc.list_parent_indices(values)
-        ids = (tile[table].field(f"{end}_id") for end in (side, OPPOSITE[side]))
-        entity, other = (
-            column.flatten() if pa.types.is_nested(column.type) else column.take(owners)
-            for column in ids
-        )
-        return Cells(entity, other, values.flatten().to_numpy())
+        return Cells(*unfolded(tile[table], f"{side}_id", f"{OPPOSITE[side]}_id", value))
 
     peers = cells("raters", f"{side}_weight")
     if side == USER:

@@ -4,29 +4,25 @@ Some scores are needed for far more pairs than anyone wants to see, as when a ca
 for every user. Spark then ships each side's vectors once per tile instead of once per pair, and
 only the scores that matter leave the task.
 
-A *query* asks for scores and a *candidate* receives them. The two meet only within the same
-`cell`, and a cell is cut into as many tiles as its size demands.
+A *query* asks for scores and a *candidate* receives them. If they have a `cell`, the two meet
+only within the same one. A cell is cut into as many tiles as its size demands.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-import ratecraft
 from ratecraft.operators.joins import lookup
-from ratecraft.runtime import task_count
-
-# Tasks receive this package's functions with their code, so executors need no installation.
-cloudpickle.register_pickle_by_value(ratecraft)
+from ratecraft.runtime import materialize, task_count
 
 TILE = ["cell", "tile"]
 TILES_PER_CORE = 3
-MIN_QUERIES_PER_TILE = 128
+MIN_QUERIES_PER_TILE = 256
+ROWS_PER_PACK = 4096
 
 Tile = Mapping[str, pa.StructArray]
 
@@ -55,6 +51,10 @@ class Tiling:
     def adding(self, tables: Mapping[str, DataFrame]) -> "Tiling":
         return replace(self, tables={**self.tables, **tables})
 
+    def distinct(self, rows: DataFrame, key: str) -> DataFrame:
+        """Each tile's values of `key`, spread widely enough to be joined with bulky rows."""
+        return rows.select(*TILE, key).distinct().repartition(self.n_tasks, *TILE, key)
+
     def map(self, kernel: Callable[[Tile], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
         """Call `kernel` once per tile with that tile's rows of every table."""
         names = list(self.tables)
@@ -64,16 +64,16 @@ class Tiling:
             yield from kernel({name: rows[name].combine_chunks().flatten() for name in names})
 
         wrapped = (
-            rows.select(*TILE, F.array(F.struct(*rows.drop(*TILE).columns)).alias(name))
+            rows.selectExpr(*TILE, f"array(struct(* EXCEPT (cell, tile))) AS {name}")
             for name, rows in self.tables.items()
         )
         # Consecutive tiles go to consecutive tasks; hashing would leave some tasks with several.
-        task = (F.pmod(F.xxhash64("cell"), self.n_tasks) + F.col("tile")) % self.n_tasks
+        task = f"int((pmod(xxhash64(cell), {self.n_tasks}) + tile) % {self.n_tasks}) AS task"
+        # Empty arrays, not nulls: a run of null arrays takes Arrow quadratic time to write.
+        payload = (f"coalesce({name}, array()) AS {name}" for name in names)
         return (
             reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
-            # Empty arrays, not nulls: a run of null arrays takes Arrow quadratic time to write.
-            .withColumns({name: F.coalesce(name, F.array()) for name in names})
-            .withColumn("task", task.cast("int"))
+            .selectExpr(task, *TILE, *payload)
             .repartitionById(self.n_tasks, "task")
             .groupBy("task", *TILE)
             .applyInArrow(run, schema)
@@ -82,65 +82,96 @@ class Tiling:
 
 def block_of(key: str, n_blocks: Column | str | int) -> Column:
     """The block, out of `n_blocks`, that an id falls into."""
-    return F.pmod(F.xxhash64(F.col(key).cast("bigint")), n_blocks)
+    return F.pmod(F.expr(f"xxhash64(bigint({key}))"), n_blocks)
+
+
+def packed(
+    rows: DataFrame, keys: Sequence[str], size: str, columns: Sequence[str], *extra: Column
+) -> DataFrame:
+    """Fold each group's `columns` into parallel arrays, with any `extra` aggregates per pack.
+
+    A group of more than `ROWS_PER_PACK` rows, as column `size` tells, is divided by the id in the
+    first of `columns` and takes several packs.
+    """
+    pack = block_of(columns[0], F.ceil(F.col(size) / ROWS_PER_PACK)).alias("_pack")
+    packs = rows.groupBy(*keys, pack).agg(F.collect_list(F.struct(*columns)).alias("_rows"), *extra)
+    return packs.selectExpr("* EXCEPT (_pack, _rows)", *(f"_rows.{name}" for name in columns))
 
 
 def tile_grid(
-    queries: DataFrame, candidates: DataFrame, exclusions: DataFrame | None, size: TileSize
+    queries: DataFrame,
+    candidates: DataFrame,
+    exclusions: DataFrame | None = None,
+    size: TileSize = TileSize(),
 ) -> Tiling:
     """Let every query meet every candidate of its cell in exactly one tile.
 
     Args:
-        queries: `query_id`, `cell`, `load` and whatever the kernel needs.
-        candidates: `candidate_id`, `cell`, `load` and whatever the kernel needs.
+        queries: `query_id`, perhaps `cell` and `load`, and whatever the kernel needs.
+        candidates: The same with `candidate_id`.
         exclusions: `query_id`, `candidate_id`; each row goes to the tile where the two meet.
     """
-    blocks, n_tasks = _blocks_per_cell(queries, candidates, size)
-    own_row, own_column = block_of("query_id", "n_rows"), block_of("candidate_id", "n_columns")
+    with_blocks, n_tasks = _plan_blocks(queries, candidates, size)
+    first_of_row = block_of("query_id", "n_rows") * F.col("n_columns")
+    column = block_of("candidate_id", "n_columns")
+    along_row = F.sequence(first_of_row, first_of_row + F.col("n_columns") - 1)
+    along_column = F.sequence(column, F.expr("n_rows * n_columns - 1"), "n_columns")
 
-    def placed(rows: DataFrame, tiles: Column) -> DataFrame:
-        return lookup(rows, blocks, "cell").select(*rows.columns, tiles.alias("tile"))
+    def placed(rows: DataFrame, tile: Column) -> DataFrame:
+        return with_blocks(rows).withColumn("tile", tile).drop("n_rows", "n_columns")
 
-    row_start = own_row * F.col("n_columns")
-    last = F.col("n_rows") * F.col("n_columns") - 1
     tables = {
-        "queries": placed(
-            queries, F.explode(F.sequence(row_start, row_start + F.col("n_columns") - 1))
-        ),
-        "candidates": placed(candidates, F.explode(F.sequence(own_column, last, "n_columns"))),
+        "queries": placed(queries, F.explode(along_row)),
+        "candidates": placed(candidates, F.explode(along_column)),
     }
     if exclusions is not None:
-        in_cells = lookup(exclusions, queries.select("query_id", "cell"), "query_id")
-        tables["exclusions"] = placed(in_cells, row_start + own_column)
+        in_cells = lookup(exclusions, _present(queries, "query_id", "cell"), "query_id")
+        tables["exclusions"] = placed(in_cells, first_of_row + column)
     return Tiling(tables, n_tasks)
 
 
-def _blocks_per_cell(
+def _present(rows: DataFrame, *names: str) -> DataFrame:
+    return rows.select(*(name for name in names if name in rows.columns))
+
+
+def _plan_blocks(
     queries: DataFrame, candidates: DataFrame, size: TileSize
-) -> tuple[DataFrame, int]:
-    """How many blocks of queries (`n_rows`) and of candidates (`n_columns`) each cell gets."""
+) -> tuple[Callable[[DataFrame], DataFrame], int]:
+    """Count the blocks of queries (`n_rows`) and of candidates (`n_columns`) in each cell.
 
-    def fill(side: str, limit: int) -> Column:
-        return F.greatest(F.count(side) / limit, F.sum(side) / size.load)
+    Returns a function that adds both to a table's rows, and the number of tasks.
+    """
+    keys = ["cell"] if "cell" in queries.columns else []
+
+    def loads(rows: DataFrame, name: str) -> DataFrame:
+        return rows.selectExpr(*keys, f"{'load' if 'load' in rows.columns else '0L'} AS {name}")
 
     cells = (
-        queries.selectExpr("cell", "load AS query")
-        .unionByName(candidates.selectExpr("cell", "load AS candidate"), allowMissingColumns=True)
-        .groupBy("cell")
+        loads(queries, "q")
+        .unionByName(loads(candidates, "c"), allowMissingColumns=True)
+        .groupBy(*keys)
         .agg(
-            F.count("query").alias("n_queries"),
-            fill("query", size.queries).alias("height"),
-            fill("candidate", size.candidates).alias("width"),
+            F.expr("count(q) AS n_queries"),
+            F.expr(f"greatest(count(q) / {size.queries}, sum(q) / {size.load}) AS height"),
+            F.expr(f"greatest(count(c) / {size.candidates}, sum(c) / {size.load}) AS width"),
         )
-        .where("height > 0 AND width > 0")
     )
-    area = F.col("height") * F.col("width")
-    full_tiles = cells.agg(F.sum(area)).first()[0] or 1
+    if keys:
+        cells = materialize(cells.where("height > 0 AND width > 0"))
+    whole = cells.selectExpr("sum(height * width)", "max(n_queries)", "max(height)", "max(width)")
+    full_tiles, *only_cell = whole.first()
     spark = queries.sparkSession
-    n_tasks = max(TILES_PER_CORE * task_count(spark), task_count(spark, full_tiles))
-    # While cores would idle, cut the queries finer than the size limits demand.
-    to_fill_tasks = F.least(
-        area / full_tiles * n_tasks / F.ceil("width"), F.col("n_queries") / MIN_QUERIES_PER_TILE
-    )
-    n_rows = F.ceil(F.greatest("height", to_fill_tasks))
-    return cells.select("cell", n_rows.alias("n_rows"), F.ceil("width").alias("n_columns")), n_tasks
+    n_tasks = max(TILES_PER_CORE * task_count(spark), task_count(spark, full_tiles or 0))
+
+    def blocks(n_queries: Column, height: Column, width: Column) -> dict[str, Column]:
+        n_columns = F.greatest(F.ceil(width), F.lit(1))
+        # While cores would idle, cut the queries finer than the size limits demand.
+        fair_share = height * width * (n_tasks / (full_tiles or 1)) / n_columns
+        finer = F.least(fair_share, n_queries / MIN_QUERIES_PER_TILE)
+        return {"n_rows": F.greatest(F.ceil(height), F.floor(finer + 0.5), F.lit(1)), "n_columns": n_columns}
+
+    if not keys:
+        constants = {"cell": F.lit(0), **blocks(*map(F.lit, only_cell))}
+        return lambda rows: rows.withColumns(constants), n_tasks
+    counted = cells.withColumns(blocks(*map(F.col, ("n_queries", "height", "width"))))
+    return lambda rows: lookup(rows, counted.select("cell", "n_rows", "n_columns"), "cell"), n_tasks

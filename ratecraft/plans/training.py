@@ -111,21 +111,13 @@ def content_ranking(model: ContentModel, test: DataFrame) -> DataFrame:
 def evaluate_content(model: ContentModel, split: DataFrame) -> dict[str, float | None]:
     """Errors on both sides of the split, and the ranking quality on its test side."""
     test = splits.train_and_test(split)[1]
-
-    def errors() -> dict[str, float | None]:
-        scores = {side: F.when(F.col("split") == side, F.col("content_score")) for side in ("train", "test")}
-        measures = (
-            measure(score).alias(f"{side}_{name}")
-            for name, measure in {"rmse": rmse, "accuracy": accuracy}.items()
-            for side, score in scores.items()
-        )
-        return model.predict(split).agg(*measures).first().asDict()
-
-    def ranking() -> dict[str, float | None]:
-        return metrics.ranking_summary(content_ranking(model, test)).drop("n_users").first().asDict()
-
-    of_errors, of_ranking = concurrently(split.sparkSession, errors, ranking)
-    return {**of_errors, **of_ranking}
+    measures = [*metrics.by_side(rmse, "content_score"), *metrics.by_side(accuracy, "content_score")]
+    errors, ranking = concurrently(
+        split.sparkSession,
+        lambda: model.predict(split).agg(*measures).first(),
+        lambda: metrics.ranking_summary(content_ranking(model, test)).drop("n_users").first(),
+    )
+    return errors.asDict() | ranking.asDict()
 
 
 def train_content_from_csv(

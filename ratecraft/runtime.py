@@ -10,12 +10,16 @@ from functools import cache, partial
 from typing import Any
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import ratecraft
 from ratecraft.sources.folders import ScratchFolder
 
+# Tasks receive this package's functions with their code, so executors need no installation.
+cloudpickle.register_pickle_by_value(ratecraft)
+
 MAX_TASKS = 200_000
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)

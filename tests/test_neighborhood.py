@@ -91,18 +91,19 @@ def test_every_route_finds_the_same_voters(hubbed, frame, load):
     assert_rows(found, "side user_id item_id rank neighbor_id similarity residual", expected)
 
 
-@pytest.mark.parametrize("side", [USER, ITEM])
-def test_most_similar_is_exact_with_hubs(hubbed, side):
+@pytest.mark.parametrize(("side", "load"), [(USER, 240), (ITEM, 400)])
+def test_most_similar_is_exact_with_hubs_and_oversized_entities(hubbed, side, load):
     exact = getattr(brute.Neighborhood(with_hubs()), f"{side}_side")
     expected = [(entity, *entry) for entity in exact.ids for entry in exact.most_similar(entity, 3)]
-    assert_rows(most_similar(hubbed.profiles(side), 3), "entity rank neighbor similarity", expected)
+    found = most_similar(hubbed.profiles(side), 3, TileSize(load=load))
+    assert_rows(found, "entity rank neighbor similarity", expected)
 
 
 def test_thousands_of_equal_users_are_settled_in_one_pass(frame, monkeypatch):
     rows = [(user, *cell) for user in range(1, 3001) for cell in [(0, 5.0), (user, 1.0 + user % 3)]]
     passes = []
-    best_seen = hub_search._best_seen
-    monkeypatch.setattr(hub_search, "_best_seen", lambda *a: passes.append(1) or best_seen(*a))
+    search = hub_search.best_partners
+    monkeypatch.setattr(hub_search, "best_partners", lambda *a: passes.append(1) or search(*a))
     found = most_similar(CollaborativeModel.fit(frame(RATINGS, rows)).profiles(USER), 2)
     expected = [
         (user, rank, neighbor, 0.5)
