@@ -159,8 +159,9 @@ class CollaborativeModel:
         k = k or self.k
         asked = pairs.select(*PAIR).dropna().distinct()
         for side in SIDES:
-            asked = self.supply.with_load(asked, side, f"{side}_load")
-        asked = materialize(asked.where("user_load > 0 AND item_load > 0"))
+            loads = self.supply.measures(side).selectExpr(f"{side}_id", f"load AS {side}_load")
+            asked = lookup(asked, loads, f"{side}_id")
+        asked = materialize(asked)
         fits = F.greatest("user_load", "item_load") <= self.tile_size.row_load
         in_tiles, by_joins = concurrently(
             pairs.sparkSession,
@@ -213,6 +214,18 @@ class CollaborativeModel:
             return rows.withColumn(f"{side}_known", F.lit(True))
         return with_flag(rows, self.id_maps[side], f"{side}_id", f"{side}_known")
 
+    def described(self, rows: DataFrame, side: str) -> DataFrame:
+        """Add what a tile must know of each user or item: mean, whether it is known, and `load`.
+
+        Also adds `{side}_potential`. No known pair scores above the sum of its two potentials.
+        """
+        rows = self.with_known(self.with_mean(rows, side), side)
+        own_weight = self.alpha if side == USER else 1 - self.alpha
+        potential = blend(own_weight, f"{side}_mean", F.zeroifnull("swing"))
+        return lookup(rows, self.supply.measures(side), f"{side}_id", "left").select(
+            *rows.columns, F.zeroifnull("load").alias("load"), potential.alias(f"{side}_potential")
+        )
+
     @property
     def blended_sides(self) -> tuple[str, ...]:
         """The sides that have any weight in the blend."""
@@ -220,7 +233,7 @@ class CollaborativeModel:
 
     @property
     def score_matrix(self) -> ScoreMatrix:
-        """`predict` for a stocked tile whose rows went through `with_mean` and `with_known`."""
+        """`predict` for a stocked tile whose rows went through `described`."""
         weights = {USER: self.alpha, ITEM: 1 - self.alpha}
         return partial(_tile_scores, {side: weights[side] for side in self.blended_sides}, self.k)
 

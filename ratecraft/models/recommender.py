@@ -21,6 +21,7 @@ from ratecraft.operators import ranking
 from ratecraft.operators.joins import join_groups, with_group_sizes
 from ratecraft.operators.tiles import Tile, Tiling, tile_grid
 from ratecraft.operators.vectors import ITEM, USER
+from ratecraft.operators.waves import FIRST_WAVE, rank_in_waves
 from ratecraft.runtime import concurrently, materialize, materialize_all, task_count
 
 DEFAULT_BETA = 0.5
@@ -46,7 +47,7 @@ class Recommender:
     content: ContentModel | None = None
     clip: bool = True
     decimals: int = 6
-    first_wave: int = ranking.FIRST_WAVE
+    first_wave: int = FIRST_WAVE
 
     @classmethod
     def load(cls, spark: SparkSession, cf_folder: str, content_folder: str) -> "Recommender":
@@ -89,10 +90,12 @@ class Recommender:
             in_tiles = ranking.contenders_in_tiles(tiling, self._score_matrix, self.decimals)
             return _with_rows_of(in_tiles, oversized)
 
-        lists = ranking.rank_in_waves(
-            queries.withColumn("ceiling", self._ceiling),
-            candidates,
+        potential = F.zeroifnull("item_potential") if self.collaborative else F.lit(0.0)
+        lists = rank_in_waves(
+            queries,
+            candidates.withColumn("potential", potential),
             contenders_of,
+            self._ceiling,
             self.decimals,
             self.first_wave,
         )
@@ -122,12 +125,16 @@ class Recommender:
 
     @property
     def _ceiling(self) -> Column:
-        """A score that none of a query's candidates exceeds."""
+        """A score that a query can't exceed with any candidate of the given `potential`."""
+        parts = []
         if self.collaborative:
-            return self._clipped(F.lit(float("inf")))
-        # The features of catalogue items lie from 0 to 1.
-        gains = F.expr("aggregate(map_values(weights), 0D, (total, w) -> total + greatest(w, 0D))")
-        return F.greatest(self._clipped(F.col("intercept") + gains), F.lit(NEUTRAL_RATING))
+            parts.append(F.expr(f"greatest(user_potential + potential, {NEUTRAL_RATING})"))
+        if self.content:
+            # The features of catalogue items lie from 0 to 1.
+            gains = "aggregate(map_values(weights), 0D, (total, w) -> total + greatest(w, 0D))"
+            parts.append(F.expr(f"intercept + {gains}"))
+        bound = F.when(F.col("beta").between(0, 1), blend(F.col("beta"), parts[0], parts[-1]))
+        return self._clipped(F.greatest(bound.otherwise(float("inf")), F.lit(NEUTRAL_RATING)))
 
     @property
     def _score_matrix(self) -> ranking.ScoreMatrix:
@@ -141,11 +148,9 @@ class Recommender:
         if self.content:
             queries = self.content.with_user_model(queries).drop("kind")
             candidates = self.content.with_features(candidates)
-        if model := self.collaborative:
-            queries, candidates = (
-                model.supply.with_load(model.with_known(model.with_mean(rows, side), side), side)
-                for rows, side in ((queries, USER), (candidates, ITEM))
-            )
+        if self.collaborative:
+            queries = self.collaborative.described(queries, USER)
+            candidates = self.collaborative.described(candidates, ITEM)
         return materialize_all(queries, candidates)
 
     def _divided(

@@ -33,10 +33,12 @@ def packs_of(cells: DataFrame, side: str, values: Sequence[str]) -> DataFrame:
     """Fold each user's or item's cells into parallel arrays. A long vector takes several rows.
 
     A pack's `load` counts the ratings that it brings into a tile: a user brings their own, and
-    an item all those of its raters.
+    an item all those of its raters. Its `swing` is the most that its votes can shift a mean.
     """
     load = (F.count("*") if side == USER else F.sum("user_count")).alias("load")
-    return packed(cells, [f"{side}_id"], f"{side}_count", [f"{OPPOSITE[side]}_id", *values], load)
+    swing = F.max(F.abs(f"{OPPOSITE[side]}_residual")).alias("swing")
+    columns = [f"{OPPOSITE[side]}_id", *values]
+    return packed(cells, [f"{side}_id"], f"{side}_count", columns, load, swing)
 
 
 @dataclass(frozen=True)
@@ -59,11 +61,12 @@ class TileSupply:
         by_user = packs_of(cells, USER, ["user_weight", "item_weight", "item_residual"])
         return cls(by_user, by_user, packs_of(cells, ITEM, ["user_residual"]))
 
-    def with_load(self, rows: DataFrame, side: str, name: str = "load") -> DataFrame:
-        """Add how many ratings a user, or an item, brings into a tile."""
+    def measures(self, side: str) -> DataFrame:
+        """The `load` and `swing` of each user or item."""
         packs = self.histories if side == USER else self.ballots
-        loads = packs.groupBy(f"{side}_id").agg(F.sum("load").alias(name))
-        return lookup(rows, loads, f"{side}_id", "left").fillna(0, [name])
+        return packs.groupBy(f"{side}_id").agg(
+            F.sum("load").alias("load"), F.max("swing").alias("swing")
+        )
 
     def stock(self, tiling: Tiling, users: str, items: str, sides: Sequence[str]) -> Tiling:
         """Add the ratings behind the `user_id` of table `users` and `item_id` of table `items`."""

@@ -174,4 +174,7 @@ def _plan_blocks(
         constants = {"cell": F.lit(0), **blocks(*map(F.lit, only_cell))}
         return lambda rows: rows.withColumns(constants), n_tasks
     counted = cells.withColumns(blocks(*map(F.col, ("n_queries", "height", "width"))))
-    return lambda rows: lookup(rows, counted.select("cell", "n_rows", "n_columns"), "cell"), n_tasks
+    per_cell = counted.select("cell", "n_rows", "n_columns")
+    # The tiles of different cells fall on tasks at random; spare tasks keep full ones apart.
+    spare_tasks = task_count(spark, TILES_PER_CORE * (full_tiles or 0))
+    return lambda rows: lookup(rows, per_cell, "cell"), max(n_tasks, spare_tasks)

@@ -1,17 +1,18 @@
 """Blending, fallbacks, and lists that come out the same however the work is divided."""
 
+from collections import Counter
 from dataclasses import replace
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ratecraft.models.collaborative import CollaborativeModel
 from ratecraft.models.recommender import Recommender, in_catalog_order
 from ratecraft.models.shortlists import recommend_from_shortlists
-from ratecraft.operators import ranking
 from ratecraft.operators.tiles import TileSize
+from ratecraft.operators.waves import rank_in_waves
 from ratecraft.queries import inputs
+from ratecraft.queries.preparation import SPLIT_RANDOM_SQL
 from ratecraft.sources.tables import read_table
 from tests import brute_force as brute
 from tests.comparison import assert_rows
@@ -70,20 +71,38 @@ def test_content_lists_survive_waves(recommender, users, shop):
     assert_rows(lists, LIST_COLUMNS, expected)
 
 
-def test_a_list_full_of_top_marks_skips_the_later_waves(spark, frame):
-    queries = frame("query_id bigint, size int, ceiling double, cell int", [(1, 2, 5, 0), (2, 2, 5, 0)])
-    candidates = spark.range(30).selectExpr("id AS candidate_id", "id AS tie_order", "0 AS cell")
-    asked = []
-
-    def contenders_of(open_queries, wave):
-        asked.append(open_queries.count())
-        score = F.expr("if(query_id = 1, 5D, candidate_id / 10)")
-        return open_queries.join(wave, "cell").withColumn("score", score)
-
-    lists = ranking.rank_in_waves(queries, candidates, contenders_of, 6, first_wave=4)
-    expected = [(1, 1, 0), (1, 2, 1), (2, 1, 29), (2, 2, 28)]
-    assert_rows(lists.select("query_id", "rank", "candidate_id"), "query_id rank candidate_id", expected)
-    assert asked == [2, 1]
+def test_later_waves_score_only_what_could_enter_a_list(spark, frame):
+    queries = frame("query_id bigint, size int, lift double, cell int", [(1, 2, 9, 0), (2, 2, 0, 0)])
+    candidates = spark.range(400).selectExpr(
+        "id AS candidate_id", "id AS tie_order", "0 AS cell", "id * 37 % 400 / 100 AS potential"
+    )
+    score = F.expr("least(lift + potential, 5D)")
+    n_scored = Counter()
+
+    def contenders_of(asking, offered):
+        pairs = asking.drop("potential").join(offered.drop("potential"), "cell")
+        n_scored.update(row.query_id for row in pairs.collect())
+        true = candidates.select("candidate_id", "potential")
+        return pairs.join(true, "candidate_id").withColumn("score", score)
+
+    lists = rank_in_waves(queries, candidates, contenders_of, score, 6, first_wave=25)
+    expected = [(1, 1, 0), (1, 2, 1), (2, 1, 227), (2, 2, 54)]
+    assert_rows(lists["query_id", "rank", "candidate_id"], "query_id rank candidate_id", expected)
+    assert n_scored[1] == 25 and n_scored[2] < 60
+
+
+@pytest.mark.parametrize("alpha", [0, 1])
+def test_bounds_of_the_votes_lose_no_candidate(recommender, users, shop, alpha):
+    model = replace(recommender.collaborative, alpha=alpha, id_maps={}, k=1)
+    ranker = Recommender(model, clip=False, first_wave=12)
+    lists = ranker.recommend_to_users(users, in_catalog_order(recommender.content.items), size=2)
+    exact = brute.Neighborhood(shop.sides(SPLIT_RANDOM_SQL)[0], k=1)
+    expected = [
+        (user, *entry)
+        for user in shop.seen
+        for entry in brute.best(shop.items, exact.scores(user, shop.items, alpha), 2)
+    ]
+    assert_rows(lists, LIST_COLUMNS, expected)
 
 
 def test_users_who_have_seen_their_shortlist_still_get_full_lists(recommender, users, seen, shop):
