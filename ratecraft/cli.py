@@ -33,9 +33,11 @@ def write_holdout(
     split_files.write_holdout(_verbatim_ratings(spark, ratings_tsv), output, start, stop, max_test)
 
 
-def benchmark(spark: SparkSession, base_tsv: str, test_tsv: str, k: int = 30) -> None:
+def benchmark(
+    spark: SparkSession, base_tsv: str, test_tsv: str, k: int = 30, transposed: bool = False
+) -> None:
     """Report the neighbourhood blend's error at every user/item weight."""
-    training.benchmark_files(spark, base_tsv, test_tsv, k)
+    training.benchmark_files(spark, base_tsv, test_tsv, k, transposed)
 
 
 def train_collaborative(spark: SparkSession, ratings_csv: str, model: str, k: int = 30) -> None:
@@ -126,14 +128,14 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
-            if parameter.default is parameter.empty:
+            option, default = "--" + parameter.name.replace("_", "-"), parameter.default
+            if default is parameter.empty:
                 command.add_argument(parameter.name, type=parameter.annotation)
+            elif default is False:
+                command.add_argument(option, action="store_true")
             else:
                 command.add_argument(
-                    "--" + parameter.name.replace("_", "-"),
-                    type=parameter.annotation,
-                    default=parameter.default,
-                    help=f"default: {parameter.default!r}",
+                    option, type=parameter.annotation, default=default, help=f"default: {default!r}"
                 )
     return parser
 

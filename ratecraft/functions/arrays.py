@@ -74,7 +74,9 @@ def dot_products(left: pa.MapArray, right: pa.MapArray) -> np.ndarray:
     shape = len(left), len(right)
     cells = [map_cells(left), map_cells(right)]
     keys = np.union1d(cells[0][1], cells[1][1])
-    by_key = [SparseRows(len(keys), keys.searchsorted(key), row, value) for row, key, value in cells]
+    by_key = [
+        SparseRows(len(keys), keys.searchsorted(key), row, value) for row, key, value in cells
+    ]
     meetings = by_key[0].lengths * by_key[1].lengths
     is_common = meetings * DENSE_SPEEDUP > shape[0] * shape[1]
 

@@ -28,7 +28,9 @@ class Sample(NamedTuple):
     @classmethod
     def of_rows(cls, design: np.ndarray, target: np.ndarray) -> "Sample":
         design_means, target_mean = design.mean(axis=0), target.mean()
-        return cls(len(target), design - design_means, target - target_mean, design_means, target_mean)
+        return cls(
+            len(target), design - design_means, target - target_mean, design_means, target_mean
+        )
 
     @classmethod
     def of_moments(cls, moments: np.ndarray) -> "Sample":

@@ -1,20 +1,20 @@
 """The neighbourhood model: user-based and item-based prediction, and their blend."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions.arrays import numbers
 from ratecraft.functions.scores import NEUTRAL_RATING, blend
 from ratecraft.operators import vectors
+from ratecraft.operators.approximate import roughly_nearest_voters
 from ratecraft.operators.cleaning import PAIR, project_ratings
 from ratecraft.operators.joins import lookup, with_flag
 from ratecraft.operators.neighbors import nearest_voters, votes
-from ratecraft.operators.ordering import top_k
 from ratecraft.operators.ranking import ScoreMatrix
 from ratecraft.operators.similarity import Profiles
 from ratecraft.operators.tile_votes import TileSupply, grid_shifts, nearest_in_tiles, packs_of
@@ -44,7 +44,8 @@ class CollaborativeModel:
         alpha: Weight of the user-based score; the item-based one gets the rest.
         id_maps: Per side, the ids that count as known. Pairs with another id score neutral.
             Without id maps every pair is scored.
-        voters: In a one-sided model, the ratings that vote in place of the training ratings.
+        voters: In an item-based model, the ratings that vote in place of the training ratings.
+        exact_up_to: If set, the voters of an item with a higher load are found approximately.
     """
 
     entities: Mapping[str, DataFrame]
@@ -57,6 +58,7 @@ class CollaborativeModel:
     alpha: float = 0.5
     id_maps: Mapping[str, DataFrame] = field(default_factory=dict)
     voters: DataFrame | None = None
+    exact_up_to: int | None = None
     tile_size: TileSize = TileSize()
 
     @classmethod
@@ -114,9 +116,9 @@ class CollaborativeModel:
         """An item-based model that keeps its means and similarities but votes with `ratings`."""
         ratings = project_ratings(ratings)
         counts = ratings.groupBy("user_id").agg(F.count("*").alias("user_count"))
-        of_trained_items = lookup(lookup(ratings, counts, "user_id"), self.entities[ITEM], "item_id")
+        with_items = lookup(lookup(ratings, counts, "user_id"), self.entities[ITEM], "item_id")
         voters = materialize(
-            of_trained_items.selectExpr(
+            with_items.selectExpr(
                 *PAIR,
                 "user_count",
                 "rating - mean_rating AS item_residual",
@@ -126,19 +128,6 @@ class CollaborativeModel:
         supply = replace(self.supply, histories=packs_of(voters, USER, ["item_residual"]))
         return replace(self, alpha=0.0, voters=voters, supply=supply)
 
-    def with_panels(self, size: int = 1000) -> "CollaborativeModel":
-        """An approximate user-based model in which at most `size` raters of an item can vote.
-
-        The panel is the raters in whose vector the item weighs most, since that weight is part
-        of their similarity to anyone else who rated it. Their similarities stay exact.
-        """
-        strongest = [F.abs("user_weight").desc(), "user_id"]
-        is_crowded = F.col("item_count") > size
-        panels = top_k(self.cells.where(is_crowded), ["item_id"], strongest, size).drop("rank")
-        voters = self.cells.where(~is_crowded).unionByName(materialize(panels))
-        supply = replace(self.supply, ballots=TileSupply.of(voters).ballots)
-        return replace(self, alpha=1.0, voters=voters, supply=supply)
-
     def profiles(self, side: str) -> Profiles:
         """The vectors of the users, or of the items."""
         other = OPPOSITE[side]
@@ -146,7 +135,9 @@ class CollaborativeModel:
         voters = self.cells if self.voters is None else self.voters
         return Profiles(
             entities=self.entities[side].withColumnRenamed(f"{side}_id", "entity"),
-            cells=self.cells.selectExpr(*ids, f"{side}_weight AS weight", f"{other}_count AS group_size"),
+            cells=self.cells.selectExpr(
+                *ids, f"{side}_weight AS weight", f"{other}_count AS group_size"
+            ),
             voters=voters.selectExpr(*ids, f"{side}_residual AS residual"),
             giants=self.shapes[side].hubs,
             **asdict(self.shapes[other]),
@@ -155,34 +146,42 @@ class CollaborativeModel:
     def neighbors(
         self, pairs: DataFrame, sides: Sequence[str] = SIDES, k: int | None = None
     ) -> DataFrame:
-        """Who votes on each distinct pair: `side`, `rank`, `neighbor_id`, `similarity`, `residual`."""
-        k = k or self.k
-        asked = pairs.select(*PAIR).dropna().distinct()
+        """Who votes on each distinct pair.
+
+        Adds `side`, `rank`, `neighbor_id`, `similarity` and the neighbour's `residual`.
+        """
+        k, size = k or self.k, self.tile_size
+        asked = pairs.select(*PAIR).distinct()
         for side in SIDES:
             loads = self.supply.measures(side).selectExpr(f"{side}_id", f"load AS {side}_load")
             asked = lookup(asked, loads, f"{side}_id")
         asked = materialize(asked)
-        fits = F.greatest("user_load", "item_load") <= self.tile_size.row_load
-        in_tiles, by_joins = concurrently(
-            pairs.sparkSession,
-            lambda: nearest_in_tiles(self.supply, asked.where(fits), sides, k, self.tile_size),
-            lambda: self._nearest_by_joins(asked.where(~fits), sides, k),
-        )
-        return reduce(DataFrame.unionByName, by_joins, in_tiles)
+
+        steps = []
+        if self.exact_up_to is not None:
+            crowded = F.col("item_load") > self.exact_up_to
+            roughly = partial(roughly_nearest_voters, k=k)
+            steps += [partial(self._search, roughly, asked.where(crowded), side) for side in sides]
+            asked = asked.where(~crowded)
+        fits = F.greatest("user_load", "item_load") <= size.row_load
+        by_joins = partial(nearest_voters, k=k, size=size)
+        steps += [partial(self._search, by_joins, asked.where(~fits), side) for side in sides]
+        in_tiles = partial(nearest_in_tiles, self.supply, asked.where(fits), sides, k, size)
+        found = concurrently(pairs.sparkSession, in_tiles, *steps)
+        return reduce(DataFrame.unionByName, (rows for rows in found if rows is not None))
 
     def with_scores_by_count(
         self, pairs: DataFrame, counts: Sequence[int], sides: Sequence[str] = SIDES
     ) -> DataFrame:
         """Add `user_scores` and `item_scores`: arrays with a score per number of neighbours."""
-        shifts = votes(self.neighbors(pairs, sides, max(counts)), PAIR, sides, counts)
-        scored = lookup(reduce(self.with_mean, sides, pairs), materialize(shifts), PAIR, "left")
-        scores = (
-            F.array(
-                *(F.expr(f"{side}_mean + coalesce({side}_shifts[{i}], 0D)") for i in range(len(counts)))
-            ).alias(f"{side}_scores")
-            for side in sides
-        )
-        return scored.select(*pairs.columns, *scores)
+
+        def scores(side: str) -> Column:
+            shifts = (F.zeroifnull(F.col(f"{side}_shifts")[i]) for i in range(len(counts)))
+            return F.array(*(F.col(f"{side}_mean") + shift for shift in shifts))
+
+        voted = materialize(votes(self.neighbors(pairs, sides, max(counts)), PAIR, sides, counts))
+        scored = lookup(reduce(self.with_mean, sides, pairs), voted, PAIR, "left")
+        return scored.select(*pairs.columns, *(scores(s).alias(f"{s}_scores") for s in sides))
 
     def with_side_scores(self, pairs: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:
         """Add the unclipped `user_score` and `item_score` to rows with a user and an item."""
@@ -237,17 +236,16 @@ class CollaborativeModel:
         weights = {USER: self.alpha, ITEM: 1 - self.alpha}
         return partial(_tile_scores, {side: weights[side] for side in self.blended_sides}, self.k)
 
-    def _nearest_by_joins(self, pairs: DataFrame, sides: Sequence[str], k: int) -> list[DataFrame]:
-        def of_side(side: str) -> DataFrame:
-            names = {"entity": f"{side}_id", "other": f"{OPPOSITE[side]}_id"}
-            targets = pairs.select(*names.values()).toDF(*names)
-            nearest = nearest_voters(self.profiles(side), targets, k, self.tile_size)
-            renamed = nearest.withColumnsRenamed({**names, "neighbor": "neighbor_id"})
-            return renamed.withColumn("side", F.lit(side))
-
+    def _search(
+        self, search: Callable[[Profiles, DataFrame], DataFrame], pairs: DataFrame, side: str
+    ) -> DataFrame | None:
+        """One side's voters as `search` finds them for targets, unless there are no pairs."""
         if pairs.isEmpty():
-            return []
-        return concurrently(pairs.sparkSession, *(partial(of_side, side) for side in sides))
+            return None
+        names = {"entity": f"{side}_id", "other": f"{OPPOSITE[side]}_id"}
+        nearest = search(self.profiles(side), pairs.select(*names.values()).toDF(*names))
+        renamed = nearest.withColumnsRenamed({**names, "neighbor": "neighbor_id"})
+        return renamed.withColumn("side", F.lit(side))
 
 
 def _tile_scores(weights: Mapping[str, float], k: int, tile: Tile) -> np.ndarray:

@@ -11,8 +11,10 @@ from ratecraft.functions.scores import sparse_dot
 from ratecraft.models.featurizer import Featurizer
 from ratecraft.operators.ids import with_catalog_index
 from ratecraft.operators.joins import lookup
+from ratecraft.operators.profiling import mean_rating
+from ratecraft.operators.score_moments import with_mean_score
 from ratecraft.operators.tiles import Tile
-from ratecraft.operators.user_models import FitSettings, fit_users, solve_users, with_mean_score
+from ratecraft.operators.user_models import FitSettings, fit_users, solve_users
 from ratecraft.runtime import concurrently, materialize
 from ratecraft.sources.store import Store, Tables
 
@@ -118,7 +120,7 @@ class ContentModel:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the unclipped `content_score` and its `source`: "model", "mean" or "none"."""
         joined = self.with_user_model(self.with_features(pairs))
-        source = F.expr("CASE WHEN NOT listed THEN 'none' WHEN kind = 'mean' THEN kind ELSE 'model' END")
+        source = F.expr("if(listed, if(kind = 'mean', 'mean', 'model'), 'none')")
         score = F.when(F.col("listed"), F.col("intercept") + sparse_dot("features", "weights"))
         return joined.select(*pairs.columns, source.alias("source"), score.alias("content_score"))
 
@@ -129,10 +131,7 @@ class ContentModel:
     @staticmethod
     def score_matrix(tile: Tile) -> np.ndarray:
         """`predict` for a tile whose rows went through `with_user_model` and `with_features`."""
-        scores = dot_products(tile["queries"].field("weights"), tile["candidates"].field("features"))
-        scores += numbers(tile["queries"], "intercept")[:, None]
+        users, items = tile["queries"], tile["candidates"]
+        scores = dot_products(users.field("weights"), items.field("features"))
+        scores += numbers(users, "intercept")[:, None]
         return scores
-
-
-def mean_rating(ratings: DataFrame) -> float | None:
-    return ratings.agg(F.avg("rating")).first()[0]

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions.scores import clip_rating
-from ratecraft.operators.baselines import fit_offsets
 from ratecraft.operators.cleaning import project_ratings
 from ratecraft.operators.joins import lookup
+from ratecraft.operators.offsets import fit_offsets
 from ratecraft.operators.ordering import number_rows
 from ratecraft.operators.vectors import SIDES
 from ratecraft.runtime import concurrently, materialize, task_count
@@ -55,11 +55,12 @@ class FactorModel:
             raise ValueError(f"Spark's ALS takes at most {MAX_IDS} users and as many items.")
         offsets = dict(zip(SIDES, (users, items)))
         if not n_ratings:
-            no_factors = F.array().cast("array<float>")
-            return cls(mean, {side: offsets[side].withColumn("factors", no_factors) for side in SIDES})
+            blank = F.array().cast("array<float>")
+            return cls(mean, {side: offsets[side].withColumn("factors", blank) for side in SIDES})
 
         for side, table in offsets.items():
-            ratings = lookup(ratings, table.toDF(f"{side}_id", f"{side}_offset", side), f"{side}_id")
+            indexed = table.withColumnsRenamed({"offset": f"{side}_offset", "id": side})
+            ratings = lookup(ratings, indexed, f"{side}_id")
         residual = F.col("rating") - mean - F.col("user_offset") - F.col("item_offset")
         n_blocks = task_count(spark, n_ratings, RATINGS_PER_BLOCK)
         learned = ALS(

@@ -107,7 +107,9 @@ class Featurizer:
 
     def drift(self, listings: DataFrame, stop_words: DataFrame) -> DataFrame:
         """Per listing, what the fitted state can't express: labels, numbers and terms."""
-        terms = with_flag(term_counts(listings, stop_words), self.weigher.vocabulary, "term", "known")
+        terms = with_flag(
+            term_counts(listings, stop_words), self.weigher.vocabulary, "term", "known"
+        )
         counts = terms.groupBy("item_id").agg(
             F.sum("n").alias("n_terms"),
             F.sum(F.when(~F.col("known"), F.col("n"))).alias("n_unknown_terms"),

@@ -51,7 +51,8 @@ class Recommender:
 
     @classmethod
     def load(cls, spark: SparkSession, cf_folder: str, content_folder: str) -> "Recommender":
-        return cls(CollaborativeModel.load(spark, cf_folder), ContentModel.load(spark, content_folder))
+        collaborative = CollaborativeModel.load(spark, cf_folder)
+        return cls(collaborative, ContentModel.load(spark, content_folder))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `score`, and `cf_score` and `content_score` for the models there are."""
@@ -99,7 +100,9 @@ class Recommender:
             self.decimals,
             self.first_wave,
         )
-        return lists.selectExpr("query_id AS request_id", "rank", "candidate_id AS item_id", "score")
+        return lists.selectExpr(
+            "query_id AS request_id", "rank", "candidate_id AS item_id", "score"
+        )
 
     def recommend_to_users(
         self,
@@ -113,9 +116,12 @@ class Recommender:
         lists = self.recommend(requests, candidates, _by_user(seen))
         return lists.withColumnRenamed("request_id", "user_id")
 
-    def score_all(self, users: DataFrame, items: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    def score_all(
+        self, users: DataFrame, items: DataFrame, seen: DataFrame | None = None
+    ) -> DataFrame:
         """`user_id`, `item_id` and `score` for all distinct users and items, outside `seen`."""
-        queries, candidates = self._described(users.withColumn("request_id", F.col("user_id")), items)
+        requests = users.withColumn("request_id", F.col("user_id"))
+        queries, candidates = self._described(requests, items)
         tiling, oversized = self._divided(queries, candidates, _by_user(seen))
         scores = _with_rows_of(ranking.scores_in_tiles(tiling, self._score_matrix), oversized)
         return scores.toDF("user_id", "item_id", "score")
@@ -143,7 +149,8 @@ class Recommender:
 
     def _described(self, requests: DataFrame, items: DataFrame) -> list[DataFrame]:
         """Queries and candidates with everything that a tile must know about each."""
-        queries = _with_default(requests.withColumnRenamed("request_id", "query_id"), "beta", DEFAULT_BETA)
+        requests = _with_default(requests, "beta", DEFAULT_BETA)
+        queries = requests.withColumnRenamed("request_id", "query_id")
         candidates = items.withColumn("candidate_id", F.col("item_id"))
         if self.content:
             queries = self.content.with_user_model(queries).drop("kind")
@@ -165,36 +172,20 @@ class Recommender:
             return tile_grid(queries, candidates, exclusions), None
         fits = F.col("load") <= model.tile_size.row_load
 
-        def tiles() -> Tiling:
-            grid = tile_grid(queries.where(fits), candidates.where(fits), exclusions, model.tile_size)
+        def in_tiles() -> Tiling:
+            ordinary = queries.where(fits), candidates.where(fits)
+            grid = tile_grid(*ordinary, exclusions, model.tile_size)
             return model.supply.stock(grid, "queries", "candidates", model.blended_sides)
 
-        oversized = partial(self._score_oversized, queries, candidates, exclusions, fits)
-        return concurrently(queries.sparkSession, tiles, oversized)
+        def pair_by_pair() -> DataFrame | None:
+            pairs = _oversized_pairs(queries, candidates, fits)
+            if pairs is None:
+                return None
+            if exclusions is not None:
+                pairs = pairs.join(exclusions, ["query_id", "candidate_id"], "left_anti")
+            return self.predict(materialize(pairs))
 
-    def _score_oversized(
-        self, queries: DataFrame, candidates: DataFrame, exclusions: DataFrame | None, fits: Column
-    ) -> DataFrame | None:
-        spark = queries.sparkSession
-        (n_queries, n_large_queries), (n_candidates, n_large_candidates) = concurrently(
-            spark, *(rows.agg(F.count("*"), F.count_if(~fits)).first for rows in (queries, candidates))
-        )
-        n_pairs = n_large_queries * n_candidates + n_queries * n_large_candidates
-        if not n_pairs:
-            return None
-
-        def meetings(asking: DataFrame, offered: DataFrame) -> DataFrame:
-            sides = (_keeping(_with_default(rows, "cell", 0), PAIR_COLUMNS) for rows in (asking, offered))
-            sized = with_group_sizes(*materialize_all(*sides), ["cell"])
-            n_tasks = task_count(spark, n_pairs, PAIRS_PER_TASK)
-            return join_groups(*sized, ["cell"], ("query_id", "candidate_id"), n_tasks)
-
-        pairs = meetings(queries.where(~fits), candidates).unionByName(
-            meetings(queries.where(fits), candidates.where(~fits))
-        )
-        if exclusions is not None:
-            pairs = pairs.join(exclusions, ["query_id", "candidate_id"], "left_anti")
-        return self.predict(materialize(pairs))
+        return concurrently(queries.sparkSession, in_tiles, pair_by_pair)
 
 
 def in_catalog_order(catalog: DataFrame) -> DataFrame:
@@ -226,12 +217,31 @@ def _tile_scores(
     return scores
 
 
-def _with_default(rows: DataFrame, name: str, value) -> DataFrame:
-    return rows if name in rows.columns else rows.withColumn(name, F.lit(value))
+def _oversized_pairs(queries: DataFrame, candidates: DataFrame, fits: Column) -> DataFrame | None:
+    """The pairs in which the query or the candidate fits no tile; None if there are none."""
+    spark = queries.sparkSession
+    counts = (rows.agg(F.count("*"), F.count_if(~fits)).first for rows in (queries, candidates))
+    (n_queries, n_large_queries), (n_candidates, n_large_candidates) = concurrently(spark, *counts)
+    n_pairs = n_large_queries * n_candidates + n_queries * n_large_candidates
+    if not n_pairs:
+        return None
+
+    def slim(rows: DataFrame) -> DataFrame:
+        rows = _with_default(rows, "cell", 0)
+        return rows.select(*(name for name in rows.columns if name in PAIR_COLUMNS))
+
+    def meetings(asking: DataFrame, offered: DataFrame) -> DataFrame:
+        sized = with_group_sizes(*materialize_all(slim(asking), slim(offered)), ["cell"])
+        n_tasks = task_count(spark, n_pairs, PAIRS_PER_TASK)
+        return join_groups(*sized, ["cell"], ("query_id", "candidate_id"), n_tasks)
 
+    return meetings(queries.where(~fits), candidates).unionByName(
+        meetings(queries.where(fits), candidates.where(~fits))
+    )
 
-def _keeping(rows: DataFrame, names: list[str]) -> DataFrame:
-    return rows.select(*(name for name in names if name in rows.columns))
+
+def _with_default(rows: DataFrame, name: str, value) -> DataFrame:
+    return rows if name in rows.columns else rows.withColumn(name, F.lit(value))
 
 
 def _with_rows_of(rows: DataFrame, more: DataFrame | None) -> DataFrame:

@@ -11,25 +11,53 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.scores import NEUTRAL_RATING
 from ratecraft.models.collaborative import CollaborativeModel
+from ratecraft.operators.ids import decode_ids, encode_ids
+from ratecraft.operators.joins import lookup
 from ratecraft.operators.vectors import ITEM, USER
+from ratecraft.runtime import concurrently
+
+NUMBERS = ["user_number", "item_number"]
 
 
 def with_transposed_scores(model: CollaborativeModel, pairs: DataFrame) -> DataFrame:
-    """Add `user_score` and the transposed `item_score`. Both kinds of id must count alike.
+    """Add `user_score` and the transposed `item_score`.
 
-    For user `u` and item `i`, the item side answers for user number `i` and item number `u`. An
-    id without training ratings has mean 0. Where `u` lies beyond the last trained item, the
-    lookup has no answer and both scores are neutral.
+    An id's number is its index in the model's id maps or, without maps, the id itself. For user
+    number `u` and item number `i`, the item side answers for user number `i` and item number `u`.
+    An id without training ratings has mean 0. Where `u` lies beyond the last trained user or
+    item, the lookup has no answer and both scores are neutral.
     """
     model = replace(model, mean_rating=0.0)
-    last_item = model.entities[ITEM].agg(F.max("item_id")).first()[0]
-    exchange = {"user_id": F.col("item_id"), "item_id": F.col("user_id")}
-    scored = model.with_side_scores(pairs, [USER]).withColumns(exchange)
-    scored = model.with_side_scores(scored, [ITEM]).withColumns(exchange)
-    beyond = F.col("user_id") > F.lit(last_item)
-    return scored.withColumns(
-        {
-            name: F.when(beyond, NEUTRAL_RATING).otherwise(F.col(name))
+
+    def numbered(rows: DataFrame, side: str) -> DataFrame:
+        if side in model.id_maps:
+            return encode_ids(rows, model.id_maps[side], f"{side}_id", f"{side}_number")
+        return rows.withColumn(f"{side}_number", F.col(f"{side}_id"))
+
+    def identified(rows: DataFrame, side: str, number: str) -> DataFrame:
+        if side in model.id_maps:
+            return decode_ids(rows, model.id_maps[side], f"{side}_id", number)
+        return rows.withColumn(f"{side}_id", F.col(number))
+
+    def last_trained(side: str) -> int | None:
+        return numbered(model.entities[side], side).agg(F.max(f"{side}_number")).first()[0]
+
+    asked = numbered(numbered(pairs, USER), ITEM)
+    mirrored = identified(asked.select(NUMBERS).distinct(), USER, "item_number")
+    of_users, of_items, last_user, last_item = concurrently(
+        pairs.sparkSession,
+        lambda: model.with_side_scores(asked, [USER]),
+        lambda: model.with_side_scores(identified(mirrored, ITEM, "user_number"), [ITEM]),
+        lambda: last_trained(USER),
+        lambda: last_trained(ITEM),
+    )
+    answered = F.col("user_number") <= F.least(F.lit(last_user), F.lit(last_item))
+    return lookup(of_users, of_items.select(*NUMBERS, "item_score"), NUMBERS, "left").select(
+        *pairs.columns,
+        *(
+            F.when(answered & F.isnotnull("item_number"), F.col(name))
+            .otherwise(NEUTRAL_RATING)
+            .alias(name)
             for name in ("user_score", "item_score")
-        }
+        ),
     )

@@ -1,10 +1,18 @@
-"""Similarity search that trades a little recall for a cost that no popular id can inflate."""
+"""Similarity search that trades a little recall for a cost that no popular id can inflate.
 
-from pyspark.sql import DataFrame
+High similarity needs large weights of equal sign. So a cell is matched only with the strongest
+like-minded cells of its group, and the pairs that look best by these partial sums are then
+measured exactly. Every similarity that comes out is the true one.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.operators.joins import lookup
 from ratecraft.operators.ordering import top_k
+from ratecraft.operators.partners import ASK, best_partners
 from ratecraft.operators.similarity import (
     PRODUCTS_PER_TASK,
     Profiles,
@@ -12,23 +20,36 @@ from ratecraft.operators.similarity import (
     by_similarity,
     similarity_of,
 )
+from ratecraft.operators.tiles import TileSize
 from ratecraft.runtime import materialize, task_count
 
-CAMP = ["other", "is_above_mean"]
+DEPTH = 64
+SHORTLIST_MARGIN = 15
 
 
-def roughly_most_similar(profiles: Profiles, k: int, depth: int = 48, shortlist: int = 60) -> DataFrame:
-    """About each entity's `k` most similar others, with their true positive `similarity`.
+def roughly_most_similar(profiles: Profiles, k: int, depth: int = DEPTH) -> DataFrame:
+    """About what `most_similar` returns, at `depth` products per rating."""
+    cells = _signed_cells(profiles).selectExpr("*", "0L AS pool")
+    best = _roughly_best(profiles, cells, cells, k, depth, others_only=True)
+    return best.select("entity", "rank", "neighbor", "similarity")
 
-    High similarity needs large weights of equal sign, so each cell is matched with only the
-    `depth` strongest like-minded cells of its group. The best `shortlist` partners by these
-    partial sums are then measured exactly.
+
+def roughly_nearest_voters(
+    profiles: Profiles, targets: DataFrame, k: int, depth: int = DEPTH
+) -> DataFrame:
+    """About what `nearest_voters` returns where there are many voters, however many they are.
+
+    Only voters with positive similarity are found; among many, the others carry no weight.
     """
-    sums = _partial_sums(profiles, _signed_cells(profiles), depth)
-    promising = top_k(sums, ["entity"], [F.desc("partial"), "neighbor"], max(shortlist, k))
-    measured = similarity_of(profiles, materialize(promising)).where("similarity > 0")
-    best = top_k(measured, ["entity"], by_similarity(), k)
-    return best.select("entity", "rank", "neighbor", "similarity")
+    targets = targets.selectExpr("entity", "other AS pool")
+    voters = profiles.voters.selectExpr("entity", "other AS pool", "residual")
+    voters = lookup(voters, targets.select("pool").distinct(), "pool", "left_semi")
+    asking, offered = (
+        lookup(_signed_cells(profiles), rows.select(*ASK), "entity") for rows in (targets, voters)
+    )
+    best = materialize(_roughly_best(profiles, asking, offered, k, depth, others_only=False))
+    voting = lookup(best, as_neighbors(voters), ["pool", "neighbor"])
+    return voting.withColumnRenamed("pool", "other")
 
 
 def strong_pairs(
@@ -39,36 +60,51 @@ def strong_pairs(
     Every vector keeps about `sample_size` cells, each with a chance in proportion to its squared
     weight. All vectors draw the same lot for the same group, so similar ones keep the same cells
     (threshold sampling; Daliri et al., 2024). Pairs whose samples suggest half the threshold are
-    then measured exactly.
+    measured.
     """
+
+    def chance(weight: str) -> Column:
+        return F.least(F.lit(1.0), sample_size * F.pow(weight, 2))
+
     lot = F.pmod(F.xxhash64("other"), 1 << 30) / (1 << 30)
-    chance = F.least(F.lit(1.0), sample_size * F.pow("weight", 2))
-    sampled = _signed_cells(profiles).where(lot < chance)
-    weaker = F.least(F.abs("weight"), F.abs("neighbor_weight"))
-    both_kept = F.least(F.lit(1.0), sample_size * weaker * weaker)
-    estimates = _partial_sums(profiles, sampled, depth, scale=1 / both_kept)
-    suspects = estimates.where(F.col("partial") >= threshold / 2).select(
-        F.least("entity", "neighbor").alias("entity"),
-        F.greatest("entity", "neighbor").alias("neighbor"),
+    sampled = _signed_cells(profiles).where(lot < chance("weight"))
+    n_tasks = task_count(sampled.sparkSession, sampled.count() * depth, PRODUCTS_PER_TASK)
+    strongest = as_neighbors(_strongest(sampled, ["other"], depth))
+    both_kept = F.least(chance("weight"), chance("neighbor_weight"))
+    suspects = (
+        lookup(sampled.repartition(n_tasks, "entity"), strongest, "other")
+        .where("entity != neighbor")
+        .groupBy("entity", "neighbor")
+        .agg(F.sum(F.col("weight") * F.col("neighbor_weight") / both_kept).alias("estimate"))
+        .where(F.col("estimate") >= threshold / 2)
+        .selectExpr("least(entity, neighbor) AS entity", "greatest(entity, neighbor) AS neighbor")
     )
     measured = similarity_of(profiles, materialize(suspects.distinct()))
     return measured.where(F.col("similarity") >= threshold)
 
 
 def _signed_cells(profiles: Profiles) -> DataFrame:
+    """The cells with each group divided into those above their mean and those below it."""
     cells = profiles.cells.where("weight != 0")
-    return cells.selectExpr("entity", "other", "weight", "weight > 0 AS is_above_mean")
+    return cells.selectExpr("entity", "xxhash64(other, weight > 0) AS other", "weight")
 
 
-def _partial_sums(profiles: Profiles, cells: DataFrame, depth: int, scale=1.0) -> DataFrame:
-    """Per pair, the sum of products with the `depth` strongest cells of each group and sign."""
-    strongest = materialize(top_k(cells, CAMP, [F.abs("weight").desc(), "entity"], depth).drop("rank"))
-    n_tasks = task_count(cells.sparkSession, profiles.cells.count() * depth, PRODUCTS_PER_TASK)
-    # A long vector is spread by group; a short one stays together, so its sums form early.
-    spread = cells.repartitionByRange(n_tasks, "entity", "other")
-    return (
-        lookup(spread, as_neighbors(strongest), CAMP)
-        .where("entity != neighbor")
-        .groupBy("entity", "neighbor")
-        .agg(F.sum(F.col("weight") * F.col("neighbor_weight") * scale).alias("partial"))
+def _strongest(cells: DataFrame, group: list[str], depth: int) -> DataFrame:
+    return materialize(top_k(cells, group, [F.abs("weight").desc(), "entity"], depth).drop("rank"))
+
+
+def _roughly_best(
+    profiles: Profiles, asking: DataFrame, offered: DataFrame, k: int, depth: int, others_only: bool
+) -> DataFrame:
+    # No group is larger than `depth` here, so none needs to be treated as a hub.
+    shape = {"group_size": F.lit(depth), "hub_weights": F.array().cast("array<double>")}
+    shortlists = best_partners(
+        replace(profiles, hubs=[]),
+        asking.withColumns(shape),
+        _strongest(offered, ["pool", "other"], depth).withColumns(shape),
+        k + SHORTLIST_MARGIN,
+        others_only,
+        TileSize(),
     )
+    measured = similarity_of(profiles, materialize(shortlists.select(*ASK, "neighbor")))
+    return top_k(measured.where("similarity > 0"), ASK, by_similarity(), k)

@@ -10,8 +10,10 @@ from ratecraft.runtime import materialize
 
 def mutual_links(nearest: DataFrame) -> DataFrame:
     """The pairs `entity > neighbor` that occur in both directions."""
-    ends = F.greatest("entity", "neighbor").alias("entity"), F.least("entity", "neighbor").alias("neighbor")
-    return nearest.groupBy(*ends).count().where("count = 2").drop("count")
+    undirected = nearest.selectExpr(
+        "greatest(entity, neighbor) AS entity", "least(entity, neighbor) AS neighbor"
+    )
+    return undirected.groupBy("entity", "neighbor").count().where("count = 2").drop("count")
 
 
 def connected_sets(entities: DataFrame, links: DataFrame) -> DataFrame:

@@ -82,11 +82,12 @@ def _nearest_at_hubs(profiles: Profiles, targets: DataFrame, k: int, size: TileS
     voters = profiles.voters.where(profiles.at_hub)
     asks, members = (rows.withColumnRenamed("other", "pool") for rows in (targets, voters))
     best = search_pools(profiles, asks, members, k, size).withColumnRenamed("pool", "other")
-    return lookup(best, voters.selectExpr("entity AS neighbor", "other", "residual"), ["neighbor", "other"])
+    residuals = voters.selectExpr("entity AS neighbor", "other", "residual")
+    return lookup(best, residuals, ["neighbor", "other"])
 
 
 def _unordered_pair() -> list[Column]:
-    return [F.least("entity", "neighbor").alias("low"), F.greatest("entity", "neighbor").alias("high")]
+    return [F.expr("least(entity, neighbor) AS low"), F.expr("greatest(entity, neighbor) AS high")]
 
 
 def _sparse_dots(profiles: Profiles, targets: DataFrame) -> DataFrame:

@@ -43,16 +43,11 @@ def best_partners(
     loads = asking.groupBy(*ASK).agg(F.sum("group_size").alias("load"))
     asking = materialize(lookup(asking, loads, ASK))
     fits = F.col("load") <= size.row_load
-    load, n_oversized = asking.agg(F.sum(F.when(fits, F.col("group_size"))), F.count_if(~fits)).first()
-
-    n_tiles = task_count(asking.sparkSession, load or 0, size.load)
-    placed = asking.where(fits).withColumns({"cell": F.col("pool"), "tile": block_of("entity", n_tiles)})
-    tiling = Tiling({"asking": placed.drop("load", "group_size")}, n_tiles)
-    groups = packed(offered, ["pool", "other"], "group_size", ["entity", "weight", "hub_weights"])
-    stocked = tiling.distinct(placed, "other").join(
-        groups.withColumnRenamed("pool", "cell"), ["cell", "other"]
-    )
-    best = tiling.adding({"groups": stocked}).map(partial(_in_tile, k, positive_others), PARTNERS)
+    ordinary_load = F.zeroifnull(F.sum(F.when(fits, F.col("group_size"))))
+    load, n_oversized = asking.agg(ordinary_load, F.count_if(~fits)).first()
+
+    tiling = _tiled(asking.where(fits), offered, task_count(asking.sparkSession, load, size.load))
+    best = tiling.map(partial(_in_tile, k, positive_others), PARTNERS)
     if not n_oversized:
         return best
 
@@ -65,6 +60,17 @@ def best_partners(
     return best.unionByName(top_k(scored, ASK, by_similarity(), k))
 
 
+def _tiled(asking: DataFrame, offered: DataFrame, n_tiles: int) -> Tiling:
+    """Tiles of whole entities, each with the packed groups that its cells lie in."""
+    place = {"cell": F.col("pool"), "tile": block_of("entity", n_tiles)}
+    cells = asking.withColumns(place).drop("load", "group_size")
+    tiling = Tiling({"asking": cells}, n_tiles)
+    members = offered.withColumnRenamed("pool", "cell")
+    groups = packed(members, ["cell", "other"], "group_size", ["entity", "weight", "hub_weights"])
+    touched = tiling.distinct(cells, "other").join(groups, ["cell", "other"])
+    return tiling.adding({"groups": touched})
+
+
 def _in_tile(k: int, positive_others: bool, tile: Tile) -> Iterator[pa.RecordBatch]:
     asking = tile["asking"]
     own = Cells(asking.field("entity"), asking.field("other"), asking.field("weight"))

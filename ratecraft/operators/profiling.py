@@ -13,6 +13,11 @@ LATE_AFTER_MICROS = 24 * 3600 * 1_000_000
 SKETCH_BITS = 14
 
 
+def mean_rating(ratings: DataFrame) -> float | None:
+    """The mean of all ratings; None if there are none."""
+    return ratings.agg(F.avg("rating")).first()[0]
+
+
 def entity_means(ratings: DataFrame, key: str) -> DataFrame:
     """`n_ratings` and `mean_rating` of every user or item."""
     return ratings.groupBy(key).agg(

@@ -120,19 +120,18 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def similarity_of(profiles: Profiles, pairs: DataFrame) -> DataFrame:
-    """The `similarity` of the given distinct pairs, where they share a group.
+    """Add the `similarity` to distinct rows whose `entity` and `neighbor` share a group.
 
     Each pair walks the shorter of its two vectors and looks the cells up in the longer one.
     """
     lengths = profiles.entities.select("entity", "n_ratings")
     measured = lookup(
-        lookup(pairs.select("entity", "neighbor"), lengths, "entity"),
+        lookup(pairs, lengths, "entity"),
         lengths.toDF("neighbor", "neighbor_n_ratings"),
         "neighbor",
     )
     ends = measured.selectExpr(
-        "entity",
-        "neighbor",
+        *pairs.columns,
         "if(n_ratings <= neighbor_n_ratings, entity, neighbor) AS shorter",
         "if(n_ratings <= neighbor_n_ratings, neighbor, entity) AS longer",
     ).repartition(profiles.tasks(), "entity", "neighbor")
@@ -140,6 +139,6 @@ def similarity_of(profiles: Profiles, pairs: DataFrame) -> DataFrame:
     walked = lookup(ends, cells.toDF("shorter", "other", "weight"), "shorter")
     return (
         lookup(walked, cells.toDF("longer", "other", "longer_weight"), ["longer", "other"])
-        .groupBy("entity", "neighbor")
+        .groupBy(*pairs.columns)
         .agg(cosine(F.sum(F.col("weight") * F.col("longer_weight"))).alias("similarity"))
     )

@@ -53,7 +53,7 @@ class Tiling:
 
     def distinct(self, rows: DataFrame, key: str) -> DataFrame:
         """Each tile's values of `key`, spread widely enough to be joined with bulky rows."""
-        return rows.select(*TILE, key).distinct().repartition(self.n_tasks, *TILE, key)
+        return rows.select(*TILE, key).repartition(self.n_tasks, "tile", key).distinct()
 
     def map(self, kernel: Callable[[Tile], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
         """Call `kernel` once per tile with that tile's rows of every table."""
@@ -111,7 +111,8 @@ def tile_grid(
         candidates: The same with `candidate_id`.
         exclusions: `query_id`, `candidate_id`; each row goes to the tile where the two meet.
     """
-    with_blocks, n_tasks = _plan_blocks(queries, candidates, size)
+    cells = _measure_cells(queries, candidates, size)
+    with_blocks, n_tasks = _plan_blocks(cells)
     first_of_row = block_of("query_id", "n_rows") * F.col("n_columns")
     column = block_of("candidate_id", "n_columns")
     along_row = F.sequence(first_of_row, first_of_row + F.col("n_columns") - 1)
@@ -125,56 +126,64 @@ def tile_grid(
         "candidates": placed(candidates, F.explode(along_column)),
     }
     if exclusions is not None:
-        in_cells = lookup(exclusions, _present(queries, "query_id", "cell"), "query_id")
-        tables["exclusions"] = placed(in_cells, first_of_row + column)
+        of_queries = lookup(exclusions, queries.select("query_id", *_cell_key(queries)), "query_id")
+        tables["exclusions"] = placed(of_queries, first_of_row + column)
     return Tiling(tables, n_tasks)
 
 
-def _present(rows: DataFrame, *names: str) -> DataFrame:
-    return rows.select(*(name for name in names if name in rows.columns))
+def _cell_key(rows: DataFrame) -> list[str]:
+    return ["cell"] if "cell" in rows.columns else []
 
 
-def _plan_blocks(
-    queries: DataFrame, candidates: DataFrame, size: TileSize
-) -> tuple[Callable[[DataFrame], DataFrame], int]:
-    """Count the blocks of queries (`n_rows`) and of candidates (`n_columns`) in each cell.
+def _measure_cells(queries: DataFrame, candidates: DataFrame, size: TileSize) -> DataFrame:
+    """Each cell's `n_queries`, and its `height` and `width` counted in full tiles."""
 
-    Returns a function that adds both to a table's rows, and the number of tasks.
-    """
-    keys = ["cell"] if "cell" in queries.columns else []
+    def loads(rows: DataFrame, side: str) -> DataFrame:
+        load = F.col("load") if "load" in rows.columns else F.lit(0)
+        return rows.select(*_cell_key(rows), load.alias(side))
 
-    def loads(rows: DataFrame, name: str) -> DataFrame:
-        return rows.selectExpr(*keys, f"{'load' if 'load' in rows.columns else '0L'} AS {name}")
+    def extent(side: str, limit: int) -> Column:
+        return F.greatest(F.count(side) / limit, F.sum(side) / size.load)
 
-    cells = (
-        loads(queries, "q")
-        .unionByName(loads(candidates, "c"), allowMissingColumns=True)
-        .groupBy(*keys)
+    return (
+        loads(queries, "query")
+        .unionByName(loads(candidates, "candidate"), allowMissingColumns=True)
+        .groupBy(*_cell_key(queries))
         .agg(
-            F.expr("count(q) AS n_queries"),
-            F.expr(f"greatest(count(q) / {size.queries}, sum(q) / {size.load}) AS height"),
-            F.expr(f"greatest(count(c) / {size.candidates}, sum(c) / {size.load}) AS width"),
+            F.count("query").alias("n_queries"),
+            extent("query", size.queries).alias("height"),
+            extent("candidate", size.candidates).alias("width"),
         )
     )
-    if keys:
-        cells = materialize(cells.where("height > 0 AND width > 0"))
-    whole = cells.selectExpr("sum(height * width)", "max(n_queries)", "max(height)", "max(width)")
-    full_tiles, *only_cell = whole.first()
-    spark = queries.sparkSession
-    n_tasks = max(TILES_PER_CORE * task_count(spark), task_count(spark, full_tiles or 0))
-
-    def blocks(n_queries: Column, height: Column, width: Column) -> dict[str, Column]:
-        n_columns = F.greatest(F.ceil(width), F.lit(1))
-        # While cores would idle, cut the queries finer than the size limits demand.
-        fair_share = height * width * (n_tasks / (full_tiles or 1)) / n_columns
-        finer = F.least(fair_share, n_queries / MIN_QUERIES_PER_TILE)
-        return {"n_rows": F.greatest(F.ceil(height), F.floor(finer + 0.5), F.lit(1)), "n_columns": n_columns}
-
-    if not keys:
-        constants = {"cell": F.lit(0), **blocks(*map(F.lit, only_cell))}
-        return lambda rows: rows.withColumns(constants), n_tasks
-    counted = cells.withColumns(blocks(*map(F.col, ("n_queries", "height", "width"))))
-    per_cell = counted.select("cell", "n_rows", "n_columns")
+
+
+def _plan_blocks(cells: DataFrame) -> tuple[Callable[[DataFrame], DataFrame], int]:
+    """A function that gives rows their `cell` and its `_block_counts`, and the number of tasks."""
+    spark = cells.sparkSession
+    min_tiles = TILES_PER_CORE * task_count(spark)
+
+    if not _cell_key(cells):
+        whole = cells.first()
+        area = whole.height * whole.width
+        counts = _block_counts(*map(F.lit, whole), min_tiles / (area or 1))
+        n_tasks = max(min_tiles, task_count(spark, area))
+        return lambda rows: rows.withColumns({"cell": F.lit(0), **counts}), n_tasks
+
+    cells = materialize(cells.where("height > 0 AND width > 0"))
+    area = cells.selectExpr("sum(height * width)").first()[0] or 1
+    counts = _block_counts(F.col("n_queries"), F.col("height"), F.col("width"), min_tiles / area)
+    per_cell = cells.withColumns(counts).select("cell", *counts)
     # The tiles of different cells fall on tasks at random; spare tasks keep full ones apart.
-    spare_tasks = task_count(spark, TILES_PER_CORE * (full_tiles or 0))
-    return lambda rows: lookup(rows, per_cell, "cell"), max(n_tasks, spare_tasks)
+    n_tasks = max(min_tiles, task_count(spark, TILES_PER_CORE * area))
+    return lambda rows: lookup(rows, per_cell, "cell"), n_tasks
+
+
+def _block_counts(
+    n_queries: Column, height: Column, width: Column, tiles_per_area: float
+) -> dict[str, Column]:
+    """How many blocks of queries (`n_rows`) and of candidates (`n_columns`) a cell gets."""
+    n_columns = F.greatest(F.ceil(width), F.lit(1))
+    # While cores would idle, the queries are cut finer than the size limits demand.
+    finer = F.least(height * width * tiles_per_area / n_columns, n_queries / MIN_QUERIES_PER_TILE)
+    n_rows = F.greatest(F.ceil(height), F.floor(finer + 0.5), F.lit(1))
+    return {"n_rows": n_rows, "n_columns": n_columns}

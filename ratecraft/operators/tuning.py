@@ -37,7 +37,9 @@ def sweep_weight(
 def mark_best(trials: DataFrame, error: str, setting: str) -> DataFrame:
     """Add `is_best` to a row per grid point: the lowest `error`, ties to the lower `setting`."""
     best = F.min(F.struct(F.isnull(error), error, setting))[setting]
-    gathered = trials.agg(F.collect_list(F.struct(*trials.columns)).alias("rows"), best.alias("best"))
+    gathered = trials.agg(
+        F.collect_list(F.struct(*trials.columns)).alias("rows"), best.alias("best")
+    )
     rows = gathered.select("best", F.inline("rows"))
     return rows.select(*trials.columns, (F.col(setting) == F.col("best")).alias("is_best"))
 

@@ -1,25 +1,19 @@
 """One regularised linear model per user, fitted on the features of the items they rated."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.functions.arrays import map_cells, runs
-from ratecraft.functions.regression import Penalty, Sample
-from ratecraft.operators.features import vector_cells
+from ratecraft.functions import user_fits
+from ratecraft.functions.regression import Penalty
 from ratecraft.operators.joins import lookup
+from ratecraft.operators.score_moments import feature_moments, with_spread
 from ratecraft.operators.tiles import block_of
-from ratecraft.runtime import materialize_all, task_count
+from ratecraft.runtime import concurrently, materialize, task_count
 
 RATINGS_PER_TASK = 100_000
-SOLUTIONS = "user_id bigint, problem int, n_train bigint, intercept double, weights map<int, double>"
-MOMENTS = "user_id bigint, row int, column int, total double"
-# In a table of moments, these positions stand for a constant 1 and for the rating.
-CONSTANT, RATING = -2, -1
 
 
 @dataclass(frozen=True)
@@ -67,68 +61,17 @@ def solve_users(
 ) -> DataFrame:
     """Solve every problem for every eligible user; `problem` is its index in `problems`."""
     users = eligible_users(train, settings.min_ratings)
-    n_rows, most = users.agg(F.sum("n_train"), F.max("n_train")).first()
-    rows = lookup(train.select("user_id", "item_id", "rating"), users, "user_id")
-    rows = lookup(rows, items.select("item_id", "features"), "item_id")
-    is_direct = F.col("n_train") <= settings.max_direct_ratings
-
-    n_tasks = task_count(train.sparkSession, n_rows or 0, RATINGS_PER_TASK)
-    solutions = (
-        rows.where(is_direct)
-        .withColumn("task", block_of("user_id", n_tasks).cast("int"))
-        .repartitionById(n_tasks, "task")
-        .groupBy("task")
-        .applyInArrow(lambda table: _solutions(_samples(table), problems), SOLUTIONS)
-    )
-    if (most or 0) <= settings.max_direct_ratings:
+    n_ratings, longest_history = users.agg(F.sum("n_train"), F.max("n_train")).first()
+    ratings = lookup(train.select("user_id", "item_id", "rating"), users, "user_id")
+    ratings = lookup(ratings, items.select("item_id", "features"), "item_id")
+
+    limit = settings.max_direct_ratings
+    n_tasks = task_count(train.sparkSession, n_ratings or 0, RATINGS_PER_TASK)
+    solutions = _solve_directly(ratings.where(F.col("n_train") <= limit), problems, n_tasks)
+    if (longest_history or 0) <= limit:
         return solutions
-
-    # The moments of a user's ratings grow with the number of features, not with their history.
-    piece = block_of("item_id", F.ceil(F.col("n_train") / settings.max_direct_ratings))
-    return solutions.unionByName(
-        rows.where(~is_direct)
-        .withColumn("piece", piece)
-        .groupBy("user_id", "piece")
-        .applyInArrow(_moments, MOMENTS)
-        .groupBy("user_id", "row", "column")
-        .agg(F.sum("total").alias("total"))
-        .groupBy("user_id")
-        .applyInArrow(lambda table: _solutions([_sample_of_moments(table)], problems), SOLUTIONS)
-    )
-
-
-def feature_products(items: DataFrame) -> DataFrame:
-    """Catalogue `mean` of the product of each two features that occur together, lower one first."""
-    spread_out = items.select("features").repartition(task_count(items.sparkSession))
-    totals = _entry_pairs(spread_out, "features").groupBy("first", "second")
-    return totals.agg((F.sum("product") / items.count()).alias("mean"))
-
-
-def with_mean_score(models: DataFrame, items: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each model's `mean_score` over the catalogue, from the means of the features."""
-    means = vector_cells(items, "features").groupBy("feature_idx")
-    means = means.agg((F.sum("value") / items.count()).alias("mean"))
-    cells = lookup(vector_cells(models.select(*keys, "weights"), "weights"), means, "feature_idx")
-    lifts = cells.groupBy(*keys).agg(F.sum(F.col("value") * F.col("mean")).alias("lift"))
-    mean_score = F.col("intercept") + F.coalesce("lift", F.lit(0.0))
-    return models.join(lifts, list(keys), "left").select(*models.columns, mean_score.alias("mean_score"))
-
-
-def with_spread(
-    models: DataFrame, items: DataFrame, products: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """Add `mean_score` and `spread`, the standard deviation of a model's catalogue scores.
-
-    Scores are linear in the features, so their moments follow from the features' moments and
-    no user has to be scored against the catalogue.
-    """
-    pairs = _entry_pairs(models.select(*keys, "weights"), "weights")
-    term = F.expr("if(first = second, 1, 2) * product * mean")
-    squares = lookup(pairs, products, ["first", "second"]).groupBy(*keys)
-    squares = squares.agg(F.sum(term).alias("mean_square"))
-    measured = with_mean_score(models, items, keys)
-    spread = F.expr("sqrt(greatest(mean_square - pow(mean_score - intercept, 2), 0D))")
-    return measured.join(squares, list(keys), "left").select(*measured.columns, spread.alias("spread"))
+    long_histories = ratings.where(F.col("n_train") > limit)
+    return solutions.unionByName(_solve_in_pieces(long_histories, problems, limit))
 
 
 def fit_users(
@@ -140,90 +83,46 @@ def fit_users(
     each of `penalties`, which default to the one in `settings`.
     """
     penalties = [float(penalty) for penalty in penalties or [settings.penalty]]
-    problems = [replace(settings, penalty=penalty).elastic_net for penalty in penalties]
-    solutions, products = materialize_all(
-        solve_users(train, items, [*problems, settings.ridge], settings), feature_products(items)
+    nets = [replace(settings, penalty=penalty).elastic_net for penalty in penalties]
+    solutions, moments = concurrently(
+        train.sparkSession,
+        lambda: materialize(solve_users(train, items, [*nets, settings.ridge], settings)),
+        lambda: materialize(feature_moments(items)),
     )
-    is_ridge = F.col("problem") == len(problems)
-    nets = with_spread(solutions.where(~is_ridge), items, products, ["user_id", "problem"])
 
-    def model(kind: str):
+    def model(kind: str) -> Column:
         return F.struct(F.lit(kind).alias("kind"), "intercept", "weights")
 
+    is_ridge = F.col("problem") == len(nets)
     ridges = solutions.where(is_ridge).select("user_id", model("ridge").alias("ridge"))
-    chosen = F.when(F.col("spread") < settings.flat_below, F.col("ridge"))
+    is_flat = F.col("spread") < settings.flat_below
     return (
-        nets.join(ridges, "user_id")
-        .withColumn("model", chosen.otherwise(model("elastic_net")))
-        .select("user_id", F.lit(penalties)[F.col("problem")].alias("penalty"), "n_train", "model.*")
+        with_spread(solutions.where(~is_ridge), moments, ["user_id", "problem"])
+        .join(ridges, "user_id")
+        .withColumn("penalty", F.lit(penalties)[F.col("problem")])
+        .withColumn("model", F.when(is_flat, F.col("ridge")).otherwise(model("elastic_net")))
+        .select("user_id", "penalty", "n_train", "model.*")
     )
 
 
-def _entry_pairs(rows: DataFrame, vector: str) -> DataFrame:
-    """The upper triangle of each sparse vector's outer product with itself."""
+def _solve_directly(ratings: DataFrame, problems: Sequence[Penalty], n_tasks: int) -> DataFrame:
+    """Many users share a task, because one fit takes less time than handing a group to Python."""
     return (
-        rows.select("*", F.explode(vector).alias("first", "first_value"))
-        .select("*", F.explode(vector).alias("second", "second_value"))
-        .where("first <= second")
-        .withColumn("product", F.col("first_value") * F.col("second_value"))
-        .drop(vector, "first_value", "second_value")
-    )
-
-
-def _design(features: pa.MapArray) -> tuple[np.ndarray, np.ndarray]:
-    """The features that occur in these vectors, and the vectors as a dense matrix over them."""
-    rows, keys, values = map_cells(features)
-    used, columns = np.unique(keys, return_inverse=True)
-    design = np.zeros((len(features), len(used)))
-    design[rows, columns] = values
-    return used, design
-
-
-def _samples(table: pa.Table) -> Iterable[tuple[int, np.ndarray, Sample]]:
-    table = table.sort_by([("user_id", "ascending"), ("item_id", "ascending")])
-    users, ratings = table["user_id"].to_numpy(), table["rating"].to_numpy()
-    features = table["features"].combine_chunks()
-    for start, stop in runs(users):
-        used, design = _design(features[start:stop])
-        yield users[start], used, Sample.of_rows(design, ratings[start:stop])
-
-
-def _moments(table: pa.Table) -> pa.Table:
-    used, design = _design(table["features"].combine_chunks())
-    names = np.concatenate([[CONSTANT, RATING], used]).astype(np.int32)
-    extended = np.column_stack([np.ones(len(design)), table["rating"].to_numpy(), design])
-    totals = extended.T @ extended
-    rows, columns = np.nonzero(totals)
-    user = pa.repeat(table["user_id"][0], len(rows))
-    return pa.table(
-        {"user_id": user, "row": names[rows], "column": names[columns], "total": totals[rows, columns]}
+        ratings.withColumn("task", block_of("user_id", n_tasks).cast("int"))
+        .repartitionById(n_tasks, "task")
+        .groupBy("task")
+        .applyInArrow(lambda rows: user_fits.solve_ratings(rows, problems), user_fits.SOLUTIONS)
     )
 
 
-def _sample_of_moments(table: pa.Table) -> tuple[int, np.ndarray, Sample]:
-    names, rows = np.unique(table["row"].to_numpy(), return_inverse=True)
-    totals = np.zeros((len(names), len(names)))
-    totals[rows, np.searchsorted(names, table["column"].to_numpy())] = table["total"].to_numpy()
-    return table["user_id"][0].as_py(), names[names >= 0], Sample.of_moments(totals)
-
-
-def _solutions(
-    samples: Iterable[tuple[int, np.ndarray, Sample]], problems: Sequence[Penalty]
-) -> pa.Table:
-    found = []
-    for user, used, sample in samples:
-        for problem, penalty in enumerate(problems):
-            intercept, weights = sample.solve(penalty)
-            kept = weights != 0
-            found.append((user, problem, sample.n_rows, intercept, used[kept], weights[kept]))
-    users, numbers, n_train, intercepts, keys, values = zip(*found)
-    offsets = np.cumsum([0, *map(len, keys)], dtype=np.int32)
-    return pa.table(
-        {
-            "user_id": np.array(users, np.int64),
-            "problem": np.array(numbers, np.int32),
-            "n_train": np.array(n_train, np.int64),
-            "intercept": np.array(intercepts),
-            "weights": pa.MapArray.from_arrays(offsets, np.concatenate(keys), np.concatenate(values)),
-        }
+def _solve_in_pieces(ratings: DataFrame, problems: Sequence[Penalty], size: int) -> DataFrame:
+    """Sum up moments, which grow with the number of features and not with a user's history."""
+    return (
+        ratings.withColumn("piece", block_of("item_id", F.ceil(F.col("n_train") / size)))
+        .groupBy("user_id", "piece")
+        .applyInArrow(user_fits.moments_of, user_fits.MOMENTS)
+        .groupBy("user_id", "row", "column")
+        .agg(F.sum("total").alias("total"))
+        .groupBy("user_id")
+        .applyInArrow(lambda rows: user_fits.solve_moments(rows, problems), user_fits.SOLUTIONS)
     )

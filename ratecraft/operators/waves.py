@@ -51,36 +51,45 @@ def rank_in_waves(
     def wave(start: int, stop: int) -> DataFrame:
         return numbered.where(F.col("position").between(start, stop - 1)).drop("position")
 
-    can_improve = F.isnull("last") | (F.col("last") < rounded(ceiling + BOUND_SLACK, decimals))
+    can_improve = F.isnull("last") | (
+        rounded("last", decimals) < rounded(ceiling + BOUND_SLACK, decimals)
+    )
     contenders = contenders_of(queries, wave(0, first_wave))
-    final = []
-    seen = first_wave
-    while seen < n_candidates:
+    finished = []
+    start = first_wave
+    while start < n_candidates:
         lists = materialize(merge_lists(contenders, decimals, max_size))
-        ends = lists.where("rank = size").select("query_id", rounded("score", decimals).alias("last"))
-        at_best = queries.drop("last").withColumn("potential", F.lit(highest))
-        queries = materialize(at_best.join(ends, "query_id", "left").where(can_improve))
+        at_best = _with_last_score(queries, lists).withColumn("potential", F.lit(highest))
+        queries = materialize(at_best.where(can_improve))
         if queries.isEmpty():
-            return reduce(DataFrame.unionByName, final, lists)
+            return reduce(DataFrame.unionByName, finished, lists)
+        finished.append(lists.join(queries, "query_id", "left_anti"))
+        unfinished = lists.join(queries, "query_id", "left_semi").drop("rank")
 
-        stop = min(seen * WAVE_GROWTH, n_candidates)
-        tops = F.lit(_band_tops(wave(seen, stop), (stop - seen) / (first_wave / 4), highest))
-        asking = queries.withColumn("potential", F.explode(tops)).where(can_improve)
+        stop = min(start * WAVE_GROWTH, n_candidates)
+        narrowest = first_wave / WAVE_GROWTH / (stop - start)
+        tops = F.lit(_band_tops(wave(start, stop), narrowest, highest))
         own_top = F.array_min(F.filter(tops, lambda top: top >= F.col("potential")))
-        offered = wave(seen, stop).withColumn("potential", own_top)
-        newcomers = contenders_of(_in_bands(asking), _in_bands(offered)).select(CONTENDER_COLUMNS)
-        contenders = newcomers.unionByName(lists.join(queries, "query_id", "left_semi").drop("rank"))
-        final.append(lists.join(queries, "query_id", "left_anti"))
-        seen = stop
-    return reduce(DataFrame.unionByName, final, merge_lists(contenders, decimals, max_size))
-
-
-def _band_tops(wave: DataFrame, n_smallest: float, highest: float) -> list[float]:
-    """Upper ends of ever narrower bands, down to one that the wave could fill `n_smallest` times."""
-    shares = []
-    while (above := BAND_SHRINK ** (len(shares) + 1)) * n_smallest >= 1:
-        shares.append(1 - above)
-    cuts = wave.approxQuantile("potential", shares, 1e-4) if shares else []
+        asking = queries.withColumn("potential", F.explode(tops)).where(can_improve)
+        offered = wave(start, stop).withColumn("potential", own_top)
+        newcomers = contenders_of(_in_bands(asking), _in_bands(offered))
+        contenders = unfinished.unionByName(newcomers.select(CONTENDER_COLUMNS))
+        start = stop
+    return reduce(DataFrame.unionByName, finished, merge_lists(contenders, decimals, max_size))
+
+
+def _with_last_score(queries: DataFrame, lists: DataFrame) -> DataFrame:
+    """Set `last`, the score that a newcomer has to beat; null while the list has room."""
+    ends = lists.where("rank = size").selectExpr("query_id", "score AS last")
+    return queries.drop("last").join(ends, "query_id", "left")
+
+
+def _band_tops(wave: DataFrame, narrowest: float, highest: float) -> list[float]:
+    """The upper ends of bands that narrow towards the top, down to that share of the wave."""
+    shares_below = []
+    while (share_above := BAND_SHRINK ** (len(shares_below) + 1)) >= narrowest:
+        shares_below.append(1 - share_above)
+    cuts = wave.approxQuantile("potential", shares_below, 1e-4) if shares_below else []
     return sorted({*cuts, float(highest)})
 
 

@@ -56,12 +56,9 @@ def merge_catalog(updates: DataFrame, folder: str) -> None:
         .when(~is_finite("price"), "no_price")
         .when(~is_finite("duration"), "no_duration")
     )
-    store.commit(
-        add={
-            "catalog": accepted_updates(store.read("catalog"), updates, ["item_id"]).drop("previous"),
-            "quarantine": updates.withColumn("reason", reason).dropna(subset=["reason"]).distinct(),
-        }
-    )
+    accepted = accepted_updates(store.read("catalog"), updates, ["item_id"])
+    rejected = updates.withColumn("reason", reason).where("reason IS NOT NULL").distinct()
+    store.commit(add={"catalog": accepted.drop("previous"), "quarantine": rejected})
 
 
 def merged_catalog(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.scores import is_rating
 from ratecraft.operators.cleaning import PAIR, ratings_of
+from ratecraft.operators.score_moments import with_mean_score
 from ratecraft.operators.updates import accepted_updates, as_stored, rating_change
-from ratecraft.operators.user_models import FitSettings, fit_users, with_mean_score
+from ratecraft.operators.user_models import FitSettings, fit_users
 from ratecraft.runtime import materialize
 from ratecraft.sources.store import Store
 

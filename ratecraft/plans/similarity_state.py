@@ -5,7 +5,7 @@ therefore holds sums of raw ratings per pair of items, which only change where a
 did, and means and norms per item. Centring happens when the similarities are read.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions.scores import is_rating
@@ -66,7 +66,8 @@ def stored_similarity(spark: SparkSession, folder: str) -> DataFrame:
     pairs = store.read("sums").where("n_common > 0")
     items = store.read("items").select("item_id", "mean_rating", "norm")
     for end in "ab":
-        pairs = lookup(pairs, items.toDF(f"item_{end}", f"mean_{end}", f"norm_{end}"), f"item_{end}")
+        of_end = items.toDF(f"item_{end}", f"mean_{end}", f"norm_{end}")
+        pairs = lookup(pairs, of_end, f"item_{end}")
     dot = F.expr("sum_ab - mean_b * sum_a - mean_a * (sum_b - n_common * mean_b)")
     similarity = F.coalesce(cosine(F.try_divide(dot, F.expr("norm_a * norm_b"))), F.lit(0.0))
     return pairs.select(*ITEM_PAIR, "n_common", similarity.alias("similarity"))
@@ -74,28 +75,33 @@ def stored_similarity(spark: SparkSession, folder: str) -> DataFrame:
 
 def _sum_changes(histories: DataFrame) -> DataFrame:
     """How the sums per item pair move, given whole user histories with `old` and `new` ratings."""
-    histories = histories.withColumn("changed", F.expr("old IS DISTINCT FROM new"))
-    per_user = histories.groupBy("user_id").agg((F.count_if("changed") * F.count("*")).alias("work"))
-    work = per_user.agg(F.sum("work")).first()[0] or 0
-
-    def end(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("user_id", F.struct("item_id", "old", "new", "changed").alias(name))
-
-    sides = with_group_sizes(end(histories.where("changed"), "x"), end(histories, "y"), ["user_id"])
-    n_tasks = task_count(histories.sparkSession, work, PRODUCTS_PER_TASK)
-    pairs = (
-        join_groups(*sides, ["user_id"], ("x.item_id", "y.item_id"), n_tasks)
-        .where("x.item_id < y.item_id OR NOT y.changed")
-        .selectExpr("if(x.item_id < y.item_id, x, y) AS a", "if(x.item_id < y.item_id, y, x) AS b")
+
+    def terms(time: str) -> dict[str, Column]:
+        """What a user adds to each sum at that time: nothing, unless they have rated both items."""
+        a, b = F.col(f"a.{time}"), F.col(f"b.{time}")
+        has_both = a.isNotNull() & b.isNotNull()
+        shares = {"n_common": F.lit(1), "sum_a": a, "sum_b": b, "sum_ab": a * b}
+        return {name: F.when(has_both, share).otherwise(0) for name, share in shares.items()}
+
+    old, new = terms("old"), terms("new")
+    return (
+        _pairs_with_a_change(histories)
+        .groupBy(F.col("a.item_id").alias("item_a"), F.col("b.item_id").alias("item_b"))
+        .agg(*(F.sum(new[name] - old[name]).alias(name) for name in new))
     )
 
-    def share(term: str, time: str) -> str:
-        return f"if(a.{time} + b.{time} IS NULL, 0, {term.format(a=f'a.{time}', b=f'b.{time}')})"
 
-    terms = {"n_common": "1", "sum_a": "{a}", "sum_b": "{b}", "sum_ab": "{a} * {b}"}
-    return pairs.groupBy(F.col("a.item_id").alias("item_a"), F.col("b.item_id").alias("item_b")).agg(
-        *(
-            F.expr(f"sum({share(term, 'new')} - {share(term, 'old')})").alias(name)
-            for name, term in terms.items()
-        )
+def _pairs_with_a_change(histories: DataFrame) -> DataFrame:
+    """Once each, two ratings of one user of which either has changed; `a` is the lower item's."""
+    rated = F.expr("struct(item_id, old, new, old IS DISTINCT FROM new AS changed)")
+    changes = histories.select("user_id", rated.alias("change")).where("change.changed")
+    partners = histories.select("user_id", rated.alias("partner"))
+    changes, partners = with_group_sizes(changes, partners, ["user_id"])
+    n_pairs = changes.agg(F.sum("right_size")).first()[0] or 0
+    n_tasks = task_count(histories.sparkSession, n_pairs, PRODUCTS_PER_TASK)
+    return (
+        join_groups(changes, partners, ["user_id"], ("change.item_id", "partner.item_id"), n_tasks)
+        .withColumn("in_order", F.col("change.item_id") < F.col("partner.item_id"))
+        .where("in_order OR NOT partner.changed")
+        .selectExpr("if(in_order, change, partner) AS a", "if(in_order, partner, change) AS b")
     )

@@ -22,7 +22,9 @@ def write_folds(ratings: DataFrame, folder: str, n_folds: int = 5) -> None:
     write_ratings_tsv(sets.sortWithinPartitions("fold", "split", *PAIR), folder, ["fold", "split"])
 
 
-def write_holdout(ratings: DataFrame, folder: str, start: int, stop: int, max_test: int = 0) -> None:
+def write_holdout(
+    ratings: DataFrame, folder: str, start: int, stop: int, max_test: int = 0
+) -> None:
     """Write each user's rows `start` to `stop` to `split=test` and the rest to `split=base`."""
     ranges = split_holdout(ratings, start, stop, max_test).repartitionByRange(*PAIR, "seq")
     write_ratings_tsv(ranges.sortWithinPartitions("split", *PAIR), folder, ["split"])

@@ -10,6 +10,7 @@ from ratecraft.functions.scores import accuracy, rmse
 from ratecraft.models.collaborative import CollaborativeModel
 from ratecraft.models.content import ContentModel, FeaturedCatalog
 from ratecraft.models.recommender import Recommender, in_id_order
+from ratecraft.models.transposed import with_transposed_scores
 from ratecraft.operators import cleaning, metrics, splits
 from ratecraft.operators.ids import dense_id_map
 from ratecraft.operators.tuning import sweep_weight
@@ -22,18 +23,23 @@ from ratecraft.sources.store import Store
 log = logging.getLogger(__name__)
 
 
-def sweep_alpha(model: CollaborativeModel, test: DataFrame) -> DataFrame:
+def sweep_alpha(model: CollaborativeModel, test: DataFrame, transposed: bool = False) -> DataFrame:
     """The error at each user/item weight `alpha`. The test rows are scored once for all of them."""
-    return sweep_weight(model.with_side_scores(test), "user_score", "item_score", "alpha")
+    scored = with_transposed_scores(model, test) if transposed else model.with_side_scores(test)
+    return sweep_weight(scored, "user_score", "item_score", "alpha")
 
 
-def benchmark_files(spark: SparkSession, base_path: str, test_path: str, k: int = 30) -> DataFrame:
-    """Fit the neighbourhood model on one tab-separated file and report its errors on another."""
+def benchmark_files(
+    spark: SparkSession, base_path: str, test_path: str, k: int = 30, transposed: bool = False
+) -> DataFrame:
+    """Fit the neighbourhood model on one tab-separated file and report its errors on another.
+
+    If the base file rates a pair twice, the later line counts.
+    """
     base = delimited.in_file_order(delimited.read_ratings_tsv(spark, base_path))
-    train, test = materialize_all(
-        cleaning.latest_ratings(base.drop("unix_time")), delimited.read_ratings_tsv(spark, test_path)
-    )
-    return _reported(sweep_alpha(CollaborativeModel.fit(train, k), test))[0]
+    test = delimited.read_ratings_tsv(spark, test_path)
+    train, test = materialize_all(cleaning.latest_ratings(base.drop("unix_time")), test)
+    return _reported(sweep_alpha(CollaborativeModel.fit(train, k), test, transposed))[0]
 
 
 def train_collaborative(
@@ -100,7 +106,8 @@ def fit_content(
 def content_lists(model: ContentModel, users: DataFrame, size: int = metrics.CUTOFF) -> DataFrame:
     """The best items of the whole catalogue by unclipped content score, rated ones included."""
     ranker = Recommender(content=model, clip=False)
-    return ranker.recommend_to_users(users.select("user_id").distinct(), in_id_order(model.items), size=size)
+    users = users.select("user_id").distinct()
+    return ranker.recommend_to_users(users, in_id_order(model.items), size=size)
 
 
 def content_ranking(model: ContentModel, test: DataFrame) -> DataFrame:
@@ -111,7 +118,9 @@ def content_ranking(model: ContentModel, test: DataFrame) -> DataFrame:
 def evaluate_content(model: ContentModel, split: DataFrame) -> dict[str, float | None]:
     """Errors on both sides of the split, and the ranking quality on its test side."""
     test = splits.train_and_test(split)[1]
-    measures = [*metrics.by_side(rmse, "content_score"), *metrics.by_side(accuracy, "content_score")]
+    measures = [
+        *metrics.by_side(rmse, "content_score"), *metrics.by_side(accuracy, "content_score")
+    ]
     errors, ranking = concurrently(
         split.sparkSession,
         lambda: model.predict(split).agg(*measures).first(),
@@ -154,5 +163,7 @@ def _reported(sweep: DataFrame) -> tuple[DataFrame, float]:
     sweep = materialize(sweep)
     trials = sorted(sweep.collect())
     for trial in trials:
-        log.info("alpha %.1f: RMSE %s%s", trial.alpha, trial.rmse, " (best)" if trial.is_best else "")
+        log.info(
+            "alpha %.1f: RMSE %s%s", trial.alpha, trial.rmse, " (best)" if trial.is_best else ""
+        )
     return sweep, next(trial.alpha for trial in trials if trial.is_best)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from ratecraft.models.factors import FactorModel
 from ratecraft.operators import metrics
-from ratecraft.operators.baselines import fit_offsets, popular_lists
 from ratecraft.operators.cleaning import PAIR, project_ratings
+from ratecraft.operators.offsets import fit_offsets
+from ratecraft.operators.popularity import popular_lists
 from ratecraft.operators.splits import train_and_test
 from ratecraft.queries import inputs
 from ratecraft.queries import sql_parts as sql
@@ -27,7 +28,8 @@ WITH {sql.RATINGS}, {sql.CATALOG}, {sql.TEMPORAL_SPLIT},
 chart AS (
     SELECT item_id, count(rating) AS n FROM catalog LEFT JOIN train USING (item_id) GROUP BY ALL),
 lists AS (
-    SELECT user_id, item_id, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, item_id) AS rank
+    SELECT user_id, item_id,
+           row_number() OVER (PARTITION BY user_id ORDER BY n DESC, item_id) AS rank
     FROM (FROM (SELECT DISTINCT user_id FROM test), chart) ANTI JOIN train USING (user_id, item_id)
     QUALIFY rank <= 10),
 {sql.RANKING_BY_USER}
@@ -38,7 +40,8 @@ FROM by_user"""
 
 def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's and activity's baseline rating, with both kinds of offset fitted together."""
-    mean, users, items = fit_offsets(materialize(project_ratings(inputs.shop_ratings(spark, data_dir))))
+    ratings = materialize(project_ratings(inputs.shop_ratings(spark, data_dir)))
+    mean, users, items = fit_offsets(ratings)
     baseline = (F.lit(mean) + F.col("offset")).alias("baseline")
     offsets = users_and_activities(users, items, "entity_id")
     return offsets.select("kind", "entity_id", "n_ratings", baseline)

@@ -50,7 +50,8 @@ def scan_ratings_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     return delimited.read_ratings_tsv(spark, path)
 
 
-SCAN_RATINGS_TSV_SQL = "SELECT user_id, item_id, rating::DOUBLE AS rating, unix_time FROM film_ratings"
+SCAN_RATINGS_TSV_SQL = """
+SELECT user_id, item_id, rating::DOUBLE AS rating, unix_time FROM film_ratings"""
 
 
 def scan_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ WITH {sql.CATALOG}, {sql.listings("incoming", "activity_updates")}
 SELECT item_id, seq, category, destination, price, duration, description, origin
 FROM (SELECT *, 'kept' AS origin FROM catalog ANTI JOIN activity_updates USING (item_id)
       UNION ALL
-      SELECT *, if(item_id IN (SELECT item_id FROM catalog), 'updated', 'inserted') FROM incoming)"""
+      SELECT *, if(item_id IN (SELECT item_id FROM catalog), 'updated', 'inserted')
+      FROM incoming)"""
 
 
 def update_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,7 +104,9 @@ def encode_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     (ratings, users, items), (catalog, _) = concurrently(
         spark,
         lambda: _indexed_ratings(spark, data_dir),
-        lambda: ids.with_catalog_index(inputs.shop_catalog(spark, data_dir).select("item_id", "seq")),
+        lambda: ids.with_catalog_index(
+            inputs.shop_catalog(spark, data_dir).select("item_id", "seq")
+        ),
     )
     encoded = ids.encode_ids(ratings, users, "user_id", "user_idx")
     encoded = ids.encode_ids(encoded, items, "item_id", "activity_idx")
@@ -159,7 +161,7 @@ SELECT user_id, item_id AS activity_id, rating, split FROM sides"""
 
 
 def split_holdout_capped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold out each user's raw rows 11 to 20 until a tenth of all rows is spent; write both sides."""
+    """Hold out each user's raw rows 11 to 20, up to a tenth of all rows, and write both sides."""
     raw = read_table(spark, data_dir, "activity_ratings")
     split = splits.split_holdout(raw, *inputs.SECOND_HOLDOUT, max_test=raw.count() // 10)
     base, test = splits.train_and_test(as_activities(split))

@@ -1,8 +1,10 @@
 """A folder of Parquet tables that change together or not at all."""
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
@@ -58,7 +60,7 @@ class Store:
         return name in self._head["tables"]
 
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
-        """A table as of the last commit. One that doesn't exist yet is empty, shaped `like` this."""
+        """A table as of the last commit. If it doesn't exist yet, no rows shaped `like` these."""
         if name not in self:
             if like is None:
                 raise FileNotFoundError(f"There is no table {name!r} in {self.folder}.")
@@ -108,9 +110,13 @@ class Store:
         return Location(self.spark, f"{self.folder}/commits/{version:010d}.json")
 
     def _last_version(self) -> int:
-        names = Location(self.spark, f"{self.folder}/commits").names()
-        numbers = [name.removesuffix(".json") for name in names if name.endswith(".json")]
-        return max(map(int, numbers), default=0)
+        """Commits are numbered without gaps, so a few probes find the last of any number."""
+
+        def is_missing(version: int) -> bool:
+            return not self._commit_file(version).exists()
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        return bisect_left(range(1, beyond), True, key=is_missing)
 
 
 def _overlay(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ratecraft.operators.ids import rebase_ids
 from ratecraft.runtime import task_count
 
+BYTE_ORDER_MARK = "\ufeff"
 # Possessive quantifiers keep matching linear and free of recursion, however long a field is.
 LINE = r"(?:[^\r\n]++|\r(?!\n))++"
 CSV_RECORD = r'(?:"[^"]*+"?+|[^"\r\n]++|\r(?!\n))++'
@@ -76,7 +77,7 @@ def parse_film_files(files: DataFrame) -> DataFrame:
     lines = _pieces(files.select("file_id", "file_text"), LINE).select(
         "file_id",
         (F.col("record_no") + 1).alias("record_no"),
-        *(fields[i].cast(data_type).alias(name) for i, (name, data_type) in enumerate(types.items())),
+        *(fields[place].cast(types[name]).alias(name) for place, name in enumerate(types)),
         "text",
         F.when(~is_good, "not_four_numbers").alias("reason"),
     )
@@ -85,7 +86,8 @@ def parse_film_files(files: DataFrame) -> DataFrame:
 
 def parse_csv_files(files: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """Records of RFC 4180 files, each read by its own header. Empty or absent fields are null."""
-    texts = files.select("file_id", F.regexp_replace("file_text", "\\A\ufeff", "").alias("file_text"))
+    without_mark = F.regexp_replace("file_text", rf"\A{BYTE_ORDER_MARK}", "")
+    texts = files.select("file_id", without_mark.alias("file_text"))
     headed = texts.withColumn("header", _fields(F.regexp_extract("file_text", CSV_RECORD, 0)))
     places = {f"{name}_place": _place(field.headers) for name, field in fields.items()}
     described = headed.withColumns({"n_fields": F.size("header"), **places}).drop("header")
@@ -100,7 +102,9 @@ def parse_csv_files(files: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
         *(F.when(text.isNotNull() & F.isnull(name), f"bad_{name}") for name, text in given.items()),
     )
     values = (F.when(F.isnull("reason"), F.col(name)).alias(name) for name in fields)
-    return records.withColumn("reason", reason).select("file_id", "record_no", *values, "text", "reason")
+    return records.withColumn("reason", reason).select(
+        "file_id", "record_no", *values, "text", "reason"
+    )
 
 
 def _pieces(files: DataFrame, pattern: str) -> DataFrame:

@@ -17,7 +17,9 @@ from ratecraft.streaming.feeds import commit_each_batch
 EXACT = "decimal(31, 16)"
 
 
-def start_item_means(ratings: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_item_means(
+    ratings: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep each item's count and sum of current ratings, in any order of arrival.
 
     A newer rating of a pair takes the older one back, and an invalid one clears the pair.
@@ -60,7 +62,9 @@ def start_holdout_routing(
     def step(batch: DataFrame, store: Store) -> Tables:
         of_users = batch.where("user_id IS NOT NULL")
         increments = of_users.groupBy("user_id").agg(F.count("*").alias("n_rows"))
-        counts = materialize(added_up(store.read("counts", like=increments), increments, ["user_id"]))
+        counts = materialize(
+            added_up(store.read("counts", like=increments), increments, ["user_id"])
+        )
         numbered = lookup(number_within(of_users, ["user_id"], ["seq"]), counts, "user_id")
         row_no = F.expr("n_rows - group_size + position + 1").alias("user_row_no")
         rows = numbered.select(*batch.columns, row_no).unionByName(

@@ -109,7 +109,8 @@ class Neighborhood:
         self.item_side = Side([(item, user, rating) for user, item, rating in triples], k)
 
     def scores(self, user, items, alpha=0.5):
-        of_users, of_items = self.user_side.scores([user], items), self.item_side.scores(items, [user])
+        of_users = self.user_side.scores([user], items)
+        of_items = self.item_side.scores(items, [user])
         return alpha * of_users[0] + (1 - alpha) * of_items[:, 0]
 
 
@@ -187,7 +188,8 @@ class Shop:
 
     def content(self, user, item=None, models=None):
         """A user's content score for one item, or for the whole catalogue."""
-        _, intercept, weights = (self.models if models is None else models).get(user, self.mean_model)
+        models = self.models if models is None else models
+        _, intercept, weights = models.get(user, self.mean_model)
         return intercept + (self.matrix if item is None else self.features[item]) @ weights
 
     @cached_property

@@ -22,7 +22,9 @@ USERS = [-7, 0, *range(1, 68), 2**40, 2**62 + 1]
 ITEMS = [-3, 0, *range(100, 144), 2**41, 2**62 + 3]
 CATEGORIES = ["tour", "tour", "tour", "food", "Tour", " food ", "", None, "\U0001f305", "\uff21"]
 DESTINATIONS = ["Huế", "Huế", "Huế", "Huê\u0301", 'the "bay"', None]
-WORDS = "river cruise market temple night beach the and of café CAFÉ 4x4 wi-fi a_b 夜市 озеро x".split()
+WORDS = (
+    "river cruise market temple night beach the and of café CAFÉ 4x4 wi-fi a_b 夜市 озеро x"
+).split()
 ODD_TEXTS = [
     None,
     "",
@@ -34,7 +36,10 @@ ODD_TEXTS = [
 
 # Deliberately corrupted uploads.
 UPLOADS = [
-    ("ratings", "\ufeffrating,user_id,activity_id\r\n4.5,1,2\r\n\r\nfive,1,2\r\n4,1\r\n,,\r\n.5,+1,-2"),
+    (
+        "ratings",
+        "\ufeffrating,user_id,activity_id\r\n4.5,1,2\r\n\r\nfive,1,2\r\n4,1\r\n,,\r\n.5,+1,-2",
+    ),
     (
         "ratings",
         '\n"note",user_id,item_id,rating,timestamp\n"a,""b""\n\nc",1,2,3,2024-03-31 02:30:00\n'
@@ -112,7 +117,9 @@ def _with_copies(rows):
 def _time(random):
     if random.random() < 0.03:
         return None
-    return datetime(2023, 3, 26, 2, 30) + timedelta(days=7 * int(random.integers(70)), microseconds=1)
+    return datetime(2023, 3, 26, 2, 30) + timedelta(
+        days=7 * int(random.integers(70)), microseconds=1
+    )
 
 
 def _stars(random):

@@ -19,7 +19,7 @@ def lines_in(folder):
 def test_ratings_are_read_by_name_in_line_order(spark, tmp_path):
     path = tmp_path / "ratings.csv"
     path.write_bytes(
-        "﻿rating,note,timestamp,activity_id,user_id\r\n"
+        "\ufeffrating,note,timestamp,activity_id,user_id\r\n"
         '4.5,"two\r\nlines",2024-03-01 10:00:00,7,1\r\n'
         "five,,86400,7.0,1\r\n"
         "3,,2024-03-02,,2\r\n".encode()

@@ -34,7 +34,9 @@ def test_lookup_spreads_a_key_with_half_of_the_rows(spark, skewed):
 def test_join_groups_cuts_a_large_group_into_squares(spark):
     left = spark.range(3000).selectExpr("id AS a", "if(id < 2900, 0, id) AS key")
     right = spark.range(3100).selectExpr("id AS b", "if(id < 2000, 0, id) AS key")
-    joined = joins.join_groups(*joins.with_group_sizes(left, right, ["key"]), ["key"], ("a", "b"), 16)
+    joined = joins.join_groups(
+        *joins.with_group_sizes(left, right, ["key"]), ["key"], ("a", "b"), 16
+    )
     digest = [F.count("*"), F.bit_xor(F.xxhash64("a", "b"))]
     assert joined.agg(*digest).first() == left.join(right, "key").agg(*digest).first()
     assert largest_share(joined) < 0.3

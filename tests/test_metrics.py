@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratecraft.functions.scores import clip_rating
-from ratecraft.operators import baselines, clusters, metrics, tuning
+from ratecraft.operators import clusters, metrics, popularity, tuning
 from tests.comparison import assert_rows
 
 RATINGS = "user_id bigint, item_id bigint, rating double"
@@ -12,7 +12,9 @@ RATINGS = "user_id bigint, item_id bigint, rating double"
 
 def test_errors_with_and_without_clipping(frame):
     scored = frame("score double, rating double", [(5.5, 3), (4, 5), (2, 4)])
-    report = metrics.errors_by_model(scored, {"raw": F.col("score"), "clipped": clip_rating("score")})
+    report = metrics.errors_by_model(
+        scored, {"raw": F.col("score"), "clipped": clip_rating("score")}
+    )
     expected = [("raw", 3, 1.936492, 33.333333), ("clipped", 3, 1.732051, 33.333333)]
     assert_rows(report, "model n_test rmse accuracy", expected)
 
@@ -43,7 +45,7 @@ def test_learned_weights_ignore_a_harmful_score_and_cope_with_twins(frame):
 def test_popular_lists_skip_long_runs_of_rated_items(frame):
     train = frame(RATINGS, [(1, item, 3) for item in range(40) if item != 17] + [(2, 39, 3)])
     catalog = frame("item_id bigint", [(item,) for item in range(41)])
-    lists = baselines.popular_lists(frame("user_id bigint", [(1,), (3,)]), catalog, train, 3)
+    lists = popularity.popular_lists(frame("user_id bigint", [(1,), (3,)]), catalog, train, 3)
     expected = [(1, 1, 17), (1, 2, 40), (3, 1, 39), (3, 2, 0), (3, 3, 1)]
     assert_rows(lists, "user_id rank item_id", expected)
 

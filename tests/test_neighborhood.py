@@ -17,7 +17,9 @@ from tests.comparison import assert_rows, assert_same_rows
 
 RATINGS = "user_id bigint, item_id bigint, rating double"
 PAIRS = "user_id bigint, item_id bigint"
-BY_HAND = {1: {1: 5, 2: 3}, 2: {1: 5, 2: 2, 3: 5}, 3: {1: 1, 2: 4, 3: 4}, 4: {3: 2, 4: 4}, 5: {4: 3, 5: 3}}
+BY_HAND = {
+    1: {1: 5, 2: 3}, 2: {1: 5, 2: 2, 3: 5}, 3: {1: 1, 2: 4, 3: 4}, 4: {3: 2, 4: 4}, 5: {4: 3, 5: 3}
+}
 
 
 def with_hubs():
@@ -61,7 +63,9 @@ def test_transposed_lookup_answers_for_the_mirrored_pair(small, frame):
     columns, overall = "user_id item_id user_score item_score", 41 / 12
     expected = [(1, 3, 4.0, 4.037235), (6, 1, overall, 11 / 3)]
     assert_rows(small.with_side_scores(pairs), columns, expected)
-    assert_rows(with_transposed_scores(small, pairs), columns, [(1, 3, 4.0, 1.914321), (6, 1, 3, 3)])
+    assert_rows(
+        with_transposed_scores(small, pairs), columns, [(1, 3, 4.0, 1.914321), (6, 1, 3, 3)]
+    )
 
 
 def test_a_saved_model_scores_alike_and_is_replaced_by_the_next(spark, small, frame, tmp_path):
@@ -76,7 +80,9 @@ def test_a_saved_model_scores_alike_and_is_replaced_by_the_next(spark, small, fr
 
 @pytest.mark.parametrize("load", [1, 400, 4000], ids=["joins", "both", "tiles"])
 def test_every_route_finds_the_same_voters(hubbed, frame, load):
-    pairs = [(user, item) for user in [*range(0, 120, 3), 200, 239, 999] for item in (0, 1, 2, 5, 9, 200)]
+    pairs = [
+        (user, item) for user in [*range(0, 120, 3), 200, 239, 999] for item in (0, 1, 2, 5, 9, 200)
+    ]
     exact = brute.Neighborhood(with_hubs(), k=5)
     expected = [
         (side, *pair, rank, *voter)
@@ -114,11 +120,12 @@ def test_thousands_of_equal_users_are_settled_in_one_pass(frame, monkeypatch):
     assert len(passes) == 1
 
 
-def test_panels_bound_the_voters_but_keep_true_similarities(hubbed, frame):
-    exact = brute.Side(with_hubs())
-    pairs = frame(PAIRS, [(user, 1) for user in range(120)])
-    voters = hubbed.with_panels(20).neighbors(pairs, [USER]).collect()
-    assert len(voters) == 120 * 5 and len({row.neighbor_id for row in voters}) <= 20
-    for row in voters:
-        true = exact.similarity[exact.rows[row.user_id], exact.rows[row.neighbor_id]]
-        assert row.similarity == pytest.approx(true)
+def test_approximate_voters_are_true_ones_and_predict_alike(hubbed, frame):
+    exact = brute.Side(with_hubs(), k=999)
+    pairs = frame(PAIRS, [(user, item) for user in range(120) for item in (0, 1, 9)])
+    rough = replace(hubbed, exact_up_to=300)
+    for row in rough.neighbors(pairs, [USER]).collect():
+        voters = {voter: rest for voter, *rest in exact.nearest(row.user_id, row.item_id)}
+        assert [row.similarity, row.residual] == pytest.approx(voters[row.neighbor_id])
+    found, wanted = (sorted(m.with_side_scores(pairs, [USER]).collect()) for m in (rough, hubbed))
+    assert brute.rmse(a.user_score - b.user_score for a, b in zip(found, wanted, strict=True)) < 0.1

@@ -67,12 +67,16 @@ def test_small_tiles_score_every_pair_once(cramped, users, shop):
 def test_content_lists_survive_waves(recommender, users, shop):
     ranker = Recommender(content=recommender.content, clip=False, first_wave=4)
     lists = ranker.recommend_to_users(users, in_catalog_order(ranker.content.items), size=3)
-    expected = [(u, *entry) for u in shop.seen for entry in brute.best(shop.items, shop.content(u), 3)]
+    expected = [
+        (u, *entry) for u in shop.seen for entry in brute.best(shop.items, shop.content(u), 3)
+    ]
     assert_rows(lists, LIST_COLUMNS, expected)
 
 
 def test_later_waves_score_only_what_could_enter_a_list(spark, frame):
-    queries = frame("query_id bigint, size int, lift double, cell int", [(1, 2, 9, 0), (2, 2, 0, 0)])
+    queries = frame(
+        "query_id bigint, size int, lift double, cell int", [(1, 2, 9, 0), (2, 2, 0, 0)]
+    )
     candidates = spark.range(400).selectExpr(
         "id AS candidate_id", "id AS tie_order", "0 AS cell", "id * 37 % 400 / 100 AS potential"
     )
@@ -141,7 +145,9 @@ def test_clipping_comes_after_blending(recommender, frame):
 
 
 def test_the_feature_mean_can_stand_in_for_the_rating_mean(recommender, shop):
-    assert recommender.content.with_feature_mean_fallback().fallback == pytest.approx(shop.matrix.mean())
+    assert recommender.content.with_feature_mean_fallback().fallback == pytest.approx(
+        shop.matrix.mean()
+    )
 
 
 def test_a_missing_model_is_named(spark, tmp_path):

@@ -29,11 +29,15 @@ def test_folds_follow_the_input_order(frame):
     assert_rows(folded, "seq fold", [(n * n, n // 2 + 1) for n in range(10)])
 
 
-@pytest.mark.parametrize(("max_test", "held"), [(0, {3, 4, 5, 6}), (3, {3, 4, 5}), (9, {3, 4, 5, 6})])
+@pytest.mark.parametrize(
+    ("max_test", "held"), [(0, {3, 4, 5, 6}), (3, {3, 4, 5}), (9, {3, 4, 5, 6})]
+)
 def test_holdout_stops_when_the_budget_is_spent(frame, max_test, held):
     rows = list(enumerate([1, 2, 1, 1, 2, 2, 1, None, None], 1))
     split = splits.split_holdout(frame("seq int, user_id int", rows), 2, 3, max_test)
-    assert_rows(split, "seq user_id split", [(*r, "test" if r[0] in held else "base") for r in rows])
+    assert_rows(
+        split, "seq user_id split", [(*r, "test" if r[0] in held else "base") for r in rows]
+    )
 
 
 def test_senseless_parameters_are_refused(frame):

@@ -46,7 +46,9 @@ def test_best_mask_equals_a_stable_sort(values, k):
 @pytest.mark.parametrize("max_direct_ratings", [2, 4096], ids=["from moments", "direct"])
 def test_a_flat_elastic_net_gives_way_to_ridge(frame, max_direct_ratings):
     vectors = [{}, {0: 0.05}, {0: 0.1}, {0: 0.5}, {0: 1.0}]
-    ratings = [(1, 0, 1), (1, 3, 3), (1, 4, 5), (2, 0, 3), (2, 1, 3), (2, 2, 4), (3, 0, 2), (3, 4, 2)]
+    ratings = [
+        (1, 0, 1), (1, 3, 3), (1, 4, 5), (2, 0, 3), (2, 1, 3), (2, 2, 4), (3, 0, 2), (3, 4, 2)
+    ]
     models = fit_users(
         frame("user_id bigint, item_id bigint, rating double", ratings),
         frame("item_id bigint, features map<int, double>", enumerate(vectors)),
