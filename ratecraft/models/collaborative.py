@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from ratecraft.functions.scores import NEUTRAL_RATING, blend
 from ratecraft.operators import vectors
 from ratecraft.operators.approximate import roughly_nearest_voters
 from ratecraft.operators.cleaning import PAIR, project_ratings
-from ratecraft.operators.joins import lookup, with_flag
+from ratecraft.operators.joins import lookup, lookup_all
 from ratecraft.operators.neighbors import nearest_voters, votes
 from ratecraft.operators.ranking import ScoreMatrix
 from ratecraft.operators.similarity import Profiles
@@ -38,7 +38,7 @@ class CollaborativeModel:
     Attributes:
         entities: Per side, each trained id with `n_ratings`, `mean_rating` and `hub_weights`.
         cells: One row per training rating, as `vectors.rating_cells` describes it.
-        supply: The same ratings in the form that tiles are stocked from.
+        supply: Gives the same ratings in the form that tiles are stocked from, packed on demand.
         mean_rating: Stands in for the mean of an id without training ratings.
         k: How many neighbours vote.
         alpha: Weight of the user-based score; the item-based one gets the rest.
@@ -50,7 +50,7 @@ class CollaborativeModel:
 
     entities: Mapping[str, DataFrame]
     cells: DataFrame
-    supply: TileSupply
+    supply: Callable[[], TileSupply]
     shapes: Mapping[str, SideShape]
     mean_rating: float | None
     n_ratings: int
@@ -71,25 +71,31 @@ class CollaborativeModel:
     ) -> "CollaborativeModel":
         """Fit on ratings that are one per pair. They are read several times, so store them."""
         ratings = project_ratings(ratings)
+        per_id = (ratings.groupBy(f"{side}_id").agg(*vectors.rating_moments()) for side in SIDES)
+        moments = dict(zip(SIDES, materialize_all(*per_id)))
         *shapes, overall = concurrently(
             ratings.sparkSession,
-            *(partial(vectors.side_shape, ratings, side, min_hub_size) for side in SIDES),
+            *(partial(vectors.side_shape, moments[side], side, min_hub_size) for side in SIDES),
             ratings.agg(F.avg("rating"), F.count("*")).first,
         )
         shapes = dict(zip(SIDES, shapes))
-        tables = (vectors.entity_stats(ratings, s, shapes[OPPOSITE[s]].hubs) for s in SIDES)
-        entities = dict(zip(SIDES, materialize_all(*tables)))
+        entities = {
+            side: vectors.with_hub_weights(moments[side], ratings, side, shapes[other].hubs)
+            for side, other in OPPOSITE.items()
+        }
         cells = materialize(vectors.rating_cells(ratings, entities))
-        return cls(entities, cells, TileSupply.of(cells), shapes, *overall, k, alpha)
+        supply = cache(partial(TileSupply.of, cells))
+        return cls(entities, cells, supply, shapes, *overall, k, alpha)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CollaborativeModel":
         store = Store.holding(spark, folder, KIND)
         by_user = store.read("user_packs")
+        supply = TileSupply(by_user, by_user, store.read("item_packs"))
         return cls(
             entities={side: store.read(f"{side}s") for side in SIDES},
             cells=store.read("cells"),
-            supply=TileSupply(by_user, by_user, store.read("item_packs")),
+            supply=lambda: supply,
             shapes={side: SideShape(**shape) for side, shape in store.facts["shapes"].items()},
             id_maps={side: store.read(f"{side}_map") for side in store.facts["id_maps"]},
             **{name: store.facts[name] for name in PARAMETERS},
@@ -99,8 +105,8 @@ class CollaborativeModel:
         """Make this the model in `folder`. An earlier one stays in force until all is written."""
         tables = {
             "cells": self.cells,
-            "user_packs": self.supply.raters,
-            "item_packs": self.supply.ballots,
+            "user_packs": self.supply().raters,
+            "item_packs": self.supply().ballots,
             **{f"{side}s": table for side, table in self.entities.items()},
             **{f"{side}_map": table for side, table in self.id_maps.items()},
         }
@@ -116,7 +122,7 @@ class CollaborativeModel:
         """An item-based model that keeps its means and similarities but votes with `ratings`."""
         ratings = project_ratings(ratings)
         counts = ratings.groupBy("user_id").agg(F.count("*").alias("user_count"))
-        with_items = lookup(lookup(ratings, counts, "user_id"), self.entities[ITEM], "item_id")
+        with_items = lookup_all(ratings, [(counts, "user_id"), (self.entities[ITEM], "item_id")])
         voters = materialize(
             with_items.selectExpr(
                 *PAIR,
@@ -125,8 +131,8 @@ class CollaborativeModel:
                 "hub_weights AS item_hub_weights",
             )
         )
-        supply = replace(self.supply, histories=packs_of(voters, USER, ["item_residual"]))
-        return replace(self, alpha=0.0, voters=voters, supply=supply)
+        supply = replace(self.supply(), histories=packs_of(voters, USER, ["item_residual"]))
+        return replace(self, alpha=0.0, voters=voters, supply=lambda: supply)
 
     def profiles(self, side: str) -> Profiles:
         """The vectors of the users, or of the items."""
@@ -150,12 +156,12 @@ class CollaborativeModel:
 
         Adds `side`, `rank`, `neighbor_id`, `similarity` and the neighbour's `residual`.
         """
-        k, size = k or self.k, self.tile_size
-        asked = pairs.select(*PAIR).distinct()
-        for side in SIDES:
-            loads = self.supply.measures(side).selectExpr(f"{side}_id", f"load AS {side}_load")
-            asked = lookup(asked, loads, f"{side}_id")
-        asked = materialize(asked)
+        k, size, supply = k or self.k, self.tile_size, self.supply()
+        loads = (
+            (supply.measures(side).selectExpr(f"{side}_id", f"load AS {side}_load"), f"{side}_id")
+            for side in SIDES
+        )
+        asked = materialize(lookup_all(pairs.select(*PAIR), loads).distinct())
 
         steps = []
         if self.exact_up_to is not None:
@@ -166,7 +172,7 @@ class CollaborativeModel:
         fits = F.greatest("user_load", "item_load") <= size.row_load
         by_joins = partial(nearest_voters, k=k, size=size)
         steps += [partial(self._search, by_joins, asked.where(~fits), side) for side in sides]
-        in_tiles = partial(nearest_in_tiles, self.supply, asked.where(fits), sides, k, size)
+        in_tiles = partial(nearest_in_tiles, supply, asked.where(fits), sides, k, size)
         found = concurrently(pairs.sparkSession, in_tiles, *steps)
         return reduce(DataFrame.unionByName, (rows for rows in found if rows is not None))
 
@@ -174,55 +180,42 @@ class CollaborativeModel:
         self, pairs: DataFrame, counts: Sequence[int], sides: Sequence[str] = SIDES
     ) -> DataFrame:
         """Add `user_scores` and `item_scores`: arrays with a score per number of neighbours."""
-
-        def scores(side: str) -> Column:
-            shifts = (F.zeroifnull(F.col(f"{side}_shifts")[i]) for i in range(len(counts)))
-            return F.array(*(F.col(f"{side}_mean") + shift for shift in shifts))
-
-        voted = materialize(votes(self.neighbors(pairs, sides, max(counts)), PAIR, sides, counts))
-        scored = lookup(reduce(self.with_mean, sides, pairs), voted, PAIR, "left")
-        return scored.select(*pairs.columns, *(scores(s).alias(f"{s}_scores") for s in sides))
+        scores = (
+            F.array(*(_side_score(side, i) for i in range(len(counts)))).alias(f"{side}_scores")
+            for side in sides
+        )
+        return self._with_votes(pairs, counts, sides).select(*pairs.columns, *scores)
 
     def with_side_scores(self, pairs: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:
         """Add the unclipped `user_score` and `item_score` to rows with a user and an item."""
-        scored = self.with_scores_by_count(pairs, [self.k], sides)
-        scores = (F.col(f"{side}_scores")[0].alias(f"{side}_score") for side in sides)
-        return scored.select(*pairs.columns, *scores)
+        scores = (_side_score(side).alias(f"{side}_score") for side in sides)
+        return self._with_votes(pairs, [self.k], sides).select(*pairs.columns, *scores)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `known` and `cf_score`: the unclipped blend, or neutral if an id isn't known."""
         sides = self.blended_sides
-        scored = reduce(self.with_known, SIDES, self.with_side_scores(pairs, sides))
         known = F.col("user_known") & F.col("item_known")
-        score = blend(self.alpha, f"{sides[0]}_score", f"{sides[-1]}_score")
-        return scored.select(
+        score = blend(self.alpha, _side_score(sides[0]), _side_score(sides[-1]))
+        return self._with_votes(pairs, [self.k], sides).select(
             *pairs.columns,
             known.alias("known"),
             F.when(known, score).otherwise(NEUTRAL_RATING).alias("cf_score"),
         )
 
-    def with_mean(self, rows: DataFrame, side: str) -> DataFrame:
-        """Add `{side}_mean`, the baseline that neighbours shift."""
-        means = self.entities[side].select(f"{side}_id", F.col("mean_rating").alias("_mean"))
-        mean = F.coalesce("_mean", F.lit(self.mean_rating)).alias(f"{side}_mean")
-        return lookup(rows, means, f"{side}_id", "left").select(*rows.columns, mean)
-
-    def with_known(self, rows: DataFrame, side: str) -> DataFrame:
-        """Add `{side}_known`: whether the side's id map, if there is one, has the id."""
-        if side not in self.id_maps:
-            return rows.withColumn(f"{side}_known", F.lit(True))
-        return with_flag(rows, self.id_maps[side], f"{side}_id", f"{side}_known")
-
     def described(self, rows: DataFrame, side: str) -> DataFrame:
-        """Add what a tile must know of each user or item: mean, whether it is known, and `load`.
+        """Add what a tile needs of each user or item: `{side}_mean`, `{side}_known` and `load`.
 
         Also adds `{side}_potential`. No known pair scores above the sum of its two potentials.
         """
-        rows = self.with_known(self.with_mean(rows, side), side)
+        table = self._standing(side).join(self.supply().measures(side), f"{side}_id", "full")
         own_weight = self.alpha if side == USER else 1 - self.alpha
         potential = blend(own_weight, f"{side}_mean", F.zeroifnull("swing"))
-        return lookup(rows, self.supply.measures(side), f"{side}_id", "left").select(
-            *rows.columns, F.zeroifnull("load").alias("load"), potential.alias(f"{side}_potential")
+        return self._with_defaults(lookup(rows, table, f"{side}_id", "left"), side).select(
+            *rows.columns,
+            f"{side}_mean",
+            f"{side}_known",
+            F.zeroifnull("load").alias("load"),
+            potential.alias(f"{side}_potential"),
         )
 
     @property
@@ -236,6 +229,27 @@ class CollaborativeModel:
         weights = {USER: self.alpha, ITEM: 1 - self.alpha}
         return partial(_tile_scores, {side: weights[side] for side in self.blended_sides}, self.k)
 
+    def _standing(self, side: str) -> DataFrame:
+        """`{side}_mean` and `{side}_known` of each id that the model has met."""
+        means = self.entities[side].selectExpr(f"{side}_id", f"mean_rating AS {side}_mean")
+        if side in self.id_maps:
+            means = self.id_maps[side].select(f"{side}_id").join(means, f"{side}_id", "left")
+        return means.withColumn(f"{side}_known", F.lit(True))
+
+    def _with_defaults(self, rows: DataFrame, side: str) -> DataFrame:
+        """Fill in what `_standing` has no value for."""
+        defaults = {f"{side}_mean": self.mean_rating, f"{side}_known": side not in self.id_maps}
+        return rows.withColumns({c: F.coalesce(c, F.lit(value)) for c, value in defaults.items()})
+
+    def _with_votes(
+        self, pairs: DataFrame, counts: Sequence[int], sides: Sequence[str]
+    ) -> DataFrame:
+        """The pairs, stored, with the `_standing` of both ids and the shifts of their `votes`."""
+        voted = votes(self.neighbors(pairs, sides, max(counts)), PAIR, sides, counts)
+        standings = ((self._standing(side), f"{side}_id") for side in SIDES)
+        joined = lookup_all(pairs, [(materialize(voted), PAIR), *standings], "left")
+        return reduce(self._with_defaults, SIDES, materialize(joined))
+
     def _search(
         self, search: Callable[[Profiles, DataFrame], DataFrame], pairs: DataFrame, side: str
     ) -> DataFrame | None:
@@ -248,6 +262,10 @@ class CollaborativeModel:
         return renamed.withColumn("side", F.lit(side))
 
 
+def _side_score(side: str, count_number: int = 0) -> Column:
+    return F.expr(f"{side}_mean + zeroifnull({side}_shifts[{count_number}])")
+
+
 def _tile_scores(weights: Mapping[str, float], k: int, tile: Tile) -> np.ndarray:
     queries, candidates = tile["queries"], tile["candidates"]
     means = {USER: numbers(queries, "user_mean")[:, None], ITEM: numbers(candidates, "item_mean")}

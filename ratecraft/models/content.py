@@ -10,7 +10,7 @@ from ratecraft.functions.arrays import dot_products, numbers
 from ratecraft.functions.scores import sparse_dot
 from ratecraft.models.featurizer import Featurizer
 from ratecraft.operators.ids import with_catalog_index
-from ratecraft.operators.joins import lookup
+from ratecraft.operators.joins import lookup, lookup_all
 from ratecraft.operators.profiling import mean_rating
 from ratecraft.operators.score_moments import with_mean_score
 from ratecraft.operators.tiles import Tile
@@ -19,7 +19,7 @@ from ratecraft.runtime import concurrently, materialize
 from ratecraft.sources.store import Store, Tables
 
 KIND = "content model"
-NO_WEIGHTS = "CAST(map() AS map<int, double>)"
+ZERO_VECTOR = "CAST(map() AS map<int, double>)"
 
 
 @dataclass(frozen=True)
@@ -102,24 +102,17 @@ class ContentModel:
 
     def with_user_model(self, rows: DataFrame) -> DataFrame:
         """Add `kind`, `intercept` and `weights`; kind "mean" stands in for a missing model."""
-        return lookup(rows, self.users.drop("n_train"), "user_id", "left").select(
-            *rows.columns,
-            F.coalesce("kind", F.lit("mean")).alias("kind"),
-            F.coalesce("intercept", F.lit(self.fallback)).alias("intercept"),
-            F.coalesce("weights", F.expr(NO_WEIGHTS)).alias("weights"),
-        )
+        return self._with_default_model(lookup(rows, self.users.drop("n_train"), "user_id", "left"))
 
     def with_features(self, rows: DataFrame) -> DataFrame:
-        """Add `listed`, whether the catalogue has the item, and its `features`."""
-        return lookup(rows, self.items.select("item_id", "features"), "item_id", "left").select(
-            *rows.columns,
-            F.isnotnull("features").alias("listed"),
-            F.coalesce("features", F.expr(NO_WEIGHTS)).alias("features"),
-        )
+        """Add an item's `features`, and `listed`, whether the catalogue has it."""
+        return _with_listed(lookup(rows, self.items["item_id", "features"], "item_id", "left"))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the unclipped `content_score` and its `source`: "model", "mean" or "none"."""
-        joined = self.with_user_model(self.with_features(pairs))
+        items, users = self.items["item_id", "features"], self.users.drop("n_train")
+        joined = lookup_all(pairs, [(users, "user_id"), (items, "item_id")], "left")
+        joined = self._with_default_model(_with_listed(joined))
         source = F.expr("if(listed, if(kind = 'mean', 'mean', 'model'), 'none')")
         score = F.when(F.col("listed"), F.col("intercept") + sparse_dot("features", "weights"))
         return joined.select(*pairs.columns, source.alias("source"), score.alias("content_score"))
@@ -135,3 +128,18 @@ class ContentModel:
         scores = dot_products(users.field("weights"), items.field("features"))
         scores += numbers(users, "intercept")[:, None]
         return scores
+
+    def _with_default_model(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(
+            {
+                "kind": F.coalesce("kind", F.lit("mean")),
+                "intercept": F.coalesce("intercept", F.lit(self.fallback)),
+                "weights": F.coalesce("weights", F.expr(ZERO_VECTOR)),
+            }
+        )
+
+
+def _with_listed(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {"listed": F.isnotnull("features"), "features": F.coalesce("features", F.expr(ZERO_VECTOR))}
+    )

@@ -2,34 +2,40 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions.scores import clip_rating
 from ratecraft.operators.cleaning import project_ratings
-from ratecraft.operators.joins import lookup
+from ratecraft.operators.joins import lookup_all
 from ratecraft.operators.offsets import fit_offsets
 from ratecraft.operators.ordering import number_rows
-from ratecraft.operators.vectors import SIDES
+from ratecraft.operators.vectors import ITEM, SIDES, USER
 from ratecraft.runtime import concurrently, materialize, task_count
 from ratecraft.sources.store import Store
 
 KIND = "factor model"
 RATINGS_PER_BLOCK = 5_000_000
 MAX_IDS = 2**31
+# One in this many training ratings is held back to measure how far the factors can be trusted.
+CHECK_EVERY = 10
 
 
 @dataclass(frozen=True)
 class FactorModel:
-    """Scores a pair as `mean + user offset + item offset + user factors·item factors`.
+    """Scores a pair as `mean + user offset + item offset + trust·(user factors·item factors)`.
 
-    `sides` holds, for "user" and "item", each trained id with its `offset` and `factors`.
+    Attributes:
+        sides: For "user" and "item", each trained id with its `offset` and `factors`.
+        trust: From 0 to 1. It is low where the factors have fitted noise, so that they do no harm.
     """
 
     mean_rating: float | None
     sides: Mapping[str, DataFrame]
+    trust: float
 
     @classmethod
     def fit(
@@ -44,63 +50,66 @@ class FactorModel:
         """Fit the offsets, then factorise what they leave with alternating least squares."""
         spark = ratings.sparkSession
         ratings = project_ratings(ratings)
-        mean, users, items = fit_offsets(ratings, damping, tolerance=0.05)
-        (users, n_users), (items, n_items), n_ratings = concurrently(
-            spark,
-            lambda: number_rows(users.select("user_id", "offset"), ["user_id"], "id"),
-            lambda: number_rows(items.select("item_id", "offset"), ["item_id"], "id"),
-            ratings.count,
+        mean, *offsets = fit_offsets(ratings, damping, tolerance=0.05)
+        numbering = (partial(_indexed, *pair) for pair in zip(offsets, SIDES))
+        indexed = dict(zip(SIDES, concurrently(spark, *numbering)))
+        residual = F.col("rating") - F.lit(mean) - F.col("user.offset") - F.col("item.offset")
+        residuals = materialize(
+            _with_sides(ratings, indexed).select(
+                *(F.col(f"{side}.id").alias(side) for side in SIDES), residual.alias("rating")
+            )
         )
-        if max(n_users, n_items) > MAX_IDS:
-            raise ValueError(f"Spark's ALS takes at most {MAX_IDS} users and as many items.")
-        offsets = dict(zip(SIDES, (users, items)))
-        if not n_ratings:
-            blank = F.array().cast("array<float>")
-            return cls(mean, {side: offsets[side].withColumn("factors", blank) for side in SIDES})
-
-        for side, table in offsets.items():
-            indexed = table.withColumnsRenamed({"offset": f"{side}_offset", "id": side})
-            ratings = lookup(ratings, indexed, f"{side}_id")
-        residual = F.col("rating") - mean - F.col("user_offset") - F.col("item_offset")
-        n_blocks = task_count(spark, n_ratings, RATINGS_PER_BLOCK)
-        learned = ALS(
-            rank=rank,
-            regParam=penalty,
-            maxIter=iterations,
-            seed=seed,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
-            checkpointInterval=5,
-        ).fit(materialize(ratings.select(*SIDES, residual.alias("rating"))))
-        sides = {
-            side: offsets[side].join(factors.toDF("id", "factors"), "id").drop("id")
-            for side, factors in zip(SIDES, (learned.userFactors, learned.itemFactors))
-        }
-        return cls(mean, sides)
+
+        is_check = F.pmod(F.xxhash64(*SIDES), CHECK_EVERY) == 0
+        n_learned = residuals.where(~is_check).count()
+        if not n_learned:
+            none = F.lit(None).cast("array<float>")
+            return cls(mean, {s: indexed[s].withColumn("factors", none) for s in SIDES}, 0.0)
+        als = ALS(rank=rank, regParam=penalty, maxIter=iterations, seed=seed, checkpointInterval=5)
+        als.setNumBlocks(task_count(spark, n_learned, RATINGS_PER_BLOCK))
+        learned = als.setColdStartStrategy("drop").fit(residuals.where(~is_check))
+        factors = {USER: learned.userFactors, ITEM: learned.itemFactors}
+        sides = {s: indexed[s].join(factors[s].toDF("id", "factors"), "id", "left") for s in SIDES}
+        return cls(mean, sides, _trust(learned, residuals.where(is_check)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FactorModel":
         store = Store.holding(spark, folder, KIND)
-        return cls(store.facts["mean_rating"], {side: store.read(f"{side}s") for side in SIDES})
+        sides = {side: store.read(f"{side}s") for side in SIDES}
+        return cls(store.facts["mean_rating"], sides, store.facts["trust"])
 
     def save(self, folder: str) -> None:
         tables = {f"{side}s": table for side, table in self.sides.items()}
-        store = Store(tables["users"].sparkSession, folder)
-        store.commit(tables, facts={"kind": KIND, "mean_rating": self.mean_rating})
+        facts = {"kind": KIND, "mean_rating": self.mean_rating, "trust": self.trust}
+        Store(self.sides[USER].sparkSession, folder).commit(tables, facts=facts)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the clipped `score`. An untrained item is `cold` and scores the mean rating."""
-        joined = pairs
-        for side, table in self.sides.items():
-            learned = table.select(f"{side}_id", F.struct("offset", "factors").alias(side))
-            joined = lookup(joined, learned, f"{side}_id", "left")
-        personal = F.expr(
-            "aggregate(zip_with(user.factors, item.factors, (a, b) -> a * b), user.offset,"
-            " (total, product) -> total + product)"
-        )
-        lift = F.coalesce(F.col("item.offset") + F.coalesce(personal, F.lit(0.0)), F.lit(0.0))
-        return joined.select(
+        products = "zip_with(user.factors, item.factors, (a, b) -> a * b)"
+        affinity = F.expr(f"zeroifnull(aggregate({products}, 0D, (total, p) -> total + p))")
+        lift = F.col("item.offset") + F.zeroifnull("user.offset") + self.trust * affinity
+        return _with_sides(pairs, self.sides).select(
             *pairs.columns,
-            F.isnull("item").alias("cold"),
-            clip_rating(F.lit(self.mean_rating) + lift).alias("score"),
+            F.isnull(ITEM).alias("cold"),
+            clip_rating(F.lit(self.mean_rating) + F.zeroifnull(lift)).alias("score"),
         )
+
+
+def _indexed(offsets: DataFrame, side: str) -> DataFrame:
+    """Add the dense `id` that ALS needs."""
+    indexed, n_ids = number_rows(offsets.select(f"{side}_id", "offset"), [f"{side}_id"], "id")
+    if n_ids > MAX_IDS:
+        raise ValueError(f"Spark's ALS takes at most {MAX_IDS} {side}s, not {n_ids}.")
+    return indexed
+
+
+def _with_sides(pairs: DataFrame, sides: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the structs `user` and `item`; null for an id that wasn't trained."""
+    tables = ((sides[s].select(f"{s}_id", F.struct("*").alias(s)), f"{s}_id") for s in SIDES)
+    return lookup_all(pairs, tables, "left")
+
+
+def _trust(learned: ALSModel, held_back: DataFrame) -> float:
+    """The multiple of the factors' predictions that fits ratings they haven't seen best."""
+    slope = "try_divide(sum(rating * prediction), sum(prediction * prediction))"
+    return min(max(learned.transform(held_back).selectExpr(slope).first()[0] or 0.0, 0.0), 1.0)

@@ -14,7 +14,7 @@ from ratecraft.operators.features import (
     term_counts,
     vector_cells,
 )
-from ratecraft.operators.joins import with_flag
+from ratecraft.operators.joins import with_flags
 from ratecraft.runtime import concurrently
 from ratecraft.sources.store import Store
 
@@ -107,8 +107,8 @@ class Featurizer:
 
     def drift(self, listings: DataFrame, stop_words: DataFrame) -> DataFrame:
         """Per listing, what the fitted state can't express: labels, numbers and terms."""
-        terms = with_flag(
-            term_counts(listings, stop_words), self.weigher.vocabulary, "term", "known"
+        terms = with_flags(
+            term_counts(listings, stop_words), known=(self.weigher.vocabulary, "term")
         )
         counts = terms.groupBy("item_id").agg(
             F.sum("n").alias("n_terms"),

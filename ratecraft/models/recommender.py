@@ -175,7 +175,7 @@ class Recommender:
         def in_tiles() -> Tiling:
             ordinary = queries.where(fits), candidates.where(fits)
             grid = tile_grid(*ordinary, exclusions, model.tile_size)
-            return model.supply.stock(grid, "queries", "candidates", model.blended_sides)
+            return model.supply().stock(grid, "queries", "candidates", model.blended_sides)
 
         def pair_by_pair() -> DataFrame | None:
             pairs = _oversized_pairs(queries, candidates, fits)

@@ -31,7 +31,7 @@ def with_transposed_scores(model: CollaborativeModel, pairs: DataFrame) -> DataF
 
     def numbered(rows: DataFrame, side: str) -> DataFrame:
         if side in model.id_maps:
-            return encode_ids(rows, model.id_maps[side], f"{side}_id", f"{side}_number")
+            return encode_ids(rows, **{f"{side}_number": (model.id_maps[side], f"{side}_id")})
         return rows.withColumn(f"{side}_number", F.col(f"{side}_id"))
 
     def identified(rows: DataFrame, side: str, number: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.operators.joins import lookup
+from ratecraft.operators.joins import lookup, lookup_all
 from ratecraft.operators.ordering import number_rows
 
 
@@ -17,9 +17,10 @@ def with_catalog_index(catalog: DataFrame) -> tuple[DataFrame, int]:
     return number_rows(catalog, ["seq"], "item_idx")
 
 
-def encode_ids(rows: DataFrame, id_map: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the index of `key` as column `name`; null for an id that the map lacks."""
-    return lookup(rows, id_map.select(key, F.col("idx").alias(name)), key, "left")
+def encode_ids(rows: DataFrame, **indexes: tuple[DataFrame, str]) -> DataFrame:
+    """Add a column for each `name=(id_map, key)`: the key's index, or null if the map lacks it."""
+    maps = ((ids.selectExpr(key, f"idx AS {name}"), key) for name, (ids, key) in indexes.items())
+    return lookup_all(rows, maps, "left")
 
 
 def decode_ids(rows: DataFrame, id_map: DataFrame, key: str, name: str) -> DataFrame:

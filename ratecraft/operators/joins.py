@@ -1,10 +1,11 @@
 """Joins that split their hot keys over many tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import IntegralType, StringType
 
 from ratecraft.runtime import materialize, task_count
 
@@ -12,29 +13,45 @@ MAX_HOT_KEYS = 1000
 MIN_HOT_ROWS = 5000
 GROUP_SLICE = 512
 
+Keys = str | Sequence[str]
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
+
+def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join `rows`, in which a key may be very frequent, to a `table` with few rows per key.
 
     A small table is joined as it is, and Spark broadcasts it once it has checked its size.
     Otherwise the rows of each hot key are salted, and the table's rows for those keys alone are
-    repeated per salt.
-    `how` is "inner", "left", "left_semi" or "left_anti". The columns of `rows` stay in front.
+    repeated per salt. `how` is "inner", "left", "left_semi" or "left_anti". The columns of `rows`
+    stay in front.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if _is_small(table) or (hot := _hot_keys(rows, keys)).isEmpty():
-        joined = rows.join(table, keys, how)
-    else:
-        joined = _salted_join(rows, table, keys, how, hot)
-    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+    return lookup_all(rows, [(table, on)], how)
 
 
-def with_flag(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
-    """Add column `name`: whether `table`, in which `key` is unique, has the row's `key`."""
-    marks = table.select(key, F.lit(True).alias(name))
-    return lookup(rows, marks, key, "left").select(*rows.columns, F.isnotnull(name).alias(name))
+def lookup_all(
+    rows: DataFrame, tables: Iterable[tuple[DataFrame, Keys]], how: str = "inner"
+) -> DataFrame:
+    """`lookup` in several tables. Hot keys are counted on `rows`, so no join runs twice."""
+    hot_keys = cache(partial(_hot_keys, rows))
+    joined = rows
+    for table, on in tables:
+        keys, columns = [on] if isinstance(on, str) else list(on), joined.columns
+        if _is_small(table) or (hot := hot_keys(tuple(keys))) is None:
+            joined = joined.join(table, keys, how)
+        else:
+            joined = _salted_join(joined, table, keys, how, hot)
+        joined = joined.select(*dict.fromkeys([*columns, *joined.columns]))
+    return joined
+
+
+def with_flags(rows: DataFrame, **flags: tuple[DataFrame, str]) -> DataFrame:
+    """Add a column for each `name=(table, key)`: whether the table has the row's key.
+
+    The key must be unique in its table.
+    """
+    marks = (
+        (table.select(key, F.lit(True).alias(name)), key) for name, (table, key) in flags.items()
+    )
+    return lookup_all(rows, marks, "left").fillna(False, list(flags))
 
 
 def with_group_sizes(
@@ -84,9 +101,9 @@ def _salted_join(
         return marked.select(*side.columns, salt.alias("_salt"))
 
     salts = F.coalesce("_salts", F.lit(1))
-    # The salt depends on a row's values alone, so a retried task salts its rows the same way.
-    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    scattered = salted(rows, _own_slice(plain, salts))
+    # The salt comes from a row's ids and text, so a retried task salts its rows the same way.
+    exact = [f.name for f in rows.schema if isinstance(f.dataType, (IntegralType, StringType))]
+    scattered = salted(rows, _own_slice(exact, salts))
     return scattered.join(salted(table, _every_slice(salts)), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -111,10 +128,10 @@ def _estimated_bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At most `MAX_HOT_KEYS` of the most frequent keys, with the number of salts for each."""
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """At most `MAX_HOT_KEYS` frequent keys, with the number of salts for each; None if none."""
     salts = F.least(F.ceil(F.col("count") / MIN_HOT_ROWS), F.lit(4 * task_count(rows.sparkSession)))
-    return materialize(
+    hot = materialize(
         rows.groupBy(*keys)
         .count()
         .where(F.col("count") > MIN_HOT_ROWS)
@@ -122,3 +139,4 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .limit(MAX_HOT_KEYS)
         .select(F.struct(*keys).alias("_key"), salts.alias("_salts"))
     )
+    return None if hot.isEmpty() else hot

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.scores import is_rating
-from ratecraft.operators.cleaning import PAIR, ratings_of
-from ratecraft.operators.joins import lookup
+from ratecraft.operators.cleaning import PAIR
+from ratecraft.operators.joins import lookup_all, with_flags
 from ratecraft.operators.ordering import with_prior_max
 
 LATE_AFTER_MICROS = 24 * 3600 * 1_000_000
@@ -25,20 +25,28 @@ def entity_means(ratings: DataFrame, key: str) -> DataFrame:
     )
 
 
-def center(ratings: DataFrame, means: DataFrame, key: str, name: str) -> DataFrame:
-    """Add column `name`: each rating minus the mean of its user or item."""
-    joined = lookup(ratings, means.select(key, "mean_rating"), key)
-    return joined.select(*ratings.columns, (F.col("rating") - F.col("mean_rating")).alias(name))
+def with_residuals(ratings: DataFrame) -> DataFrame:
+    """Add `user_residual` and `item_residual`: each stored rating minus the mean of that side."""
+    means = (
+        (entity_means(ratings, key).selectExpr(key, f"mean_rating AS {key}_mean"), key)
+        for key in PAIR
+    )
+    return lookup_all(ratings, means).selectExpr(
+        *ratings.columns,
+        "rating - user_id_mean AS user_residual",
+        "rating - item_id_mean AS item_residual",
+    )
 
 
 def histories(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """One row per user with their `item_ids` and `ratings` in the order they were given.
 
-    Ratings must be one per pair, so no array is longer than the number of items.
+    Ratings must be one per pair, so no array is longer than the number of items. Pass only those
+    of `users`, as `ratings_of` selects them.
     """
     users = users.select("user_id").dropna().distinct()
     entries = F.sort_array(F.collect_list(F.struct("seq", "item_id", "rating")))
-    lists = ratings_of(ratings, users, "user_id").groupBy("user_id").agg(entries.alias("entries"))
+    lists = ratings.groupBy("user_id").agg(entries.alias("entries"))
     entries = F.coalesce("entries", F.array())
     return users.join(lists, "user_id", "left").select(
         "user_id",
@@ -97,33 +105,30 @@ def monthly_estimates(raw: DataFrame) -> DataFrame:
 def audit(raw: DataFrame, listings: DataFrame) -> DataFrame:
     """How many raw rows have each `problem`, and their `share`. A row may have several."""
     timed = raw.select(*PAIR, "seq", "rating", _wall_clock_micros("rated_at").alias("micros"))
-    rows = with_prior_max(timed, "micros", ["seq"], "newest")
+    flagged = with_flags(timed, listed=(listings.select("item_id").distinct(), "item_id"))
+    rows = with_prior_max(flagged, "micros", ["seq"], "newest")
+    has_user, has_item = F.col("user_id").isNotNull(), F.col("item_id").isNotNull()
     no_rating = F.col("rating").isNull() | F.isnan("rating")
     of_rows = {
         "no_time": F.col("micros").isNull(),
         "no_rating": no_rating,
         "out_of_range": ~no_rating & ~is_rating("rating"),
         "late": F.col("newest") - F.col("micros") > LATE_AFTER_MICROS,
+        "no_user": ~has_user,
+        "no_activity": ~has_item,
+        "unknown_activity": has_item & ~F.col("listed"),
     }
     pairs = rows.groupBy(*PAIR).agg(
         F.count("*").alias("n"), *(F.count_if(flag).alias(name) for name, flag in of_rows.items())
     )
-    listed = listings.select("item_id", F.lit(True).alias("listed")).distinct()
-    has_user, has_item = F.col("user_id").isNotNull(), F.col("item_id").isNotNull()
-    counts = {
-        "no_user": F.when(~has_user, F.col("n")),
-        "no_activity": F.when(~has_item, F.col("n")),
-        "unknown_activity": F.when(has_item & F.col("listed").isNull(), F.col("n")),
-        "superseded": F.when(has_user & has_item, F.col("n") - 1),
-        **{name: F.col(name) for name in of_rows},
-    }
+    counts = {name: F.col(name) for name in of_rows}
+    counts["superseded"] = F.when(has_user & has_item, F.col("n") - 1)
     problems = [
         F.struct(F.lit(name).alias("problem"), F.coalesce(F.sum(count), F.lit(0)).alias("n_rows"))
         for name, count in counts.items()
     ]
     return (
-        lookup(pairs, listed, "item_id", "left")
-        .agg(F.sum("n").alias("total"), F.array(*problems).alias("problems"))
+        pairs.agg(F.sum("n").alias("total"), F.array(*problems).alias("problems"))
         .select("total", F.inline("problems"))
         .select("problem", "n_rows", F.try_divide("n_rows", "total").alias("share"))
     )

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.scores import SIMILARITY_DECIMALS, rounded
-from ratecraft.operators.joins import join_groups, lookup
+from ratecraft.operators.joins import join_groups, lookup, lookup_all
 from ratecraft.runtime import task_count
 
 PRODUCTS_PER_TASK = 2_000_000
@@ -125,11 +125,8 @@ def similarity_of(profiles: Profiles, pairs: DataFrame) -> DataFrame:
     Each pair walks the shorter of its two vectors and looks the cells up in the longer one.
     """
     lengths = profiles.entities.select("entity", "n_ratings")
-    measured = lookup(
-        lookup(pairs, lengths, "entity"),
-        lengths.toDF("neighbor", "neighbor_n_ratings"),
-        "neighbor",
-    )
+    of_neighbors = lengths.toDF("neighbor", "neighbor_n_ratings")
+    measured = lookup_all(pairs, [(lengths, "entity"), (of_neighbors, "neighbor")])
     ends = measured.selectExpr(
         *pairs.columns,
         "if(n_ratings <= neighbor_n_ratings, entity, neighbor) AS shorter",

@@ -19,7 +19,7 @@ from ratecraft.functions.voting import Cells, Poll
 from ratecraft.operators.joins import lookup
 from ratecraft.operators.tiles import Tile, TileSize, Tiling, block_of, packed
 from ratecraft.operators.vectors import ITEM, OPPOSITE, USER
-from ratecraft.runtime import task_count
+from ratecraft.runtime import materialize_all, task_count
 
 # Answering this many pairs of one item takes about as long as shipping that item's raters.
 PAIRS_PER_SHIPMENT = 256
@@ -58,8 +58,11 @@ class TileSupply:
 
     @classmethod
     def of(cls, cells: DataFrame) -> "TileSupply":
-        by_user = packs_of(cells, USER, ["user_weight", "item_weight", "item_residual"])
-        return cls(by_user, by_user, packs_of(cells, ITEM, ["user_residual"]))
+        by_user, by_item = materialize_all(
+            packs_of(cells, USER, ["user_weight", "item_weight", "item_residual"]),
+            packs_of(cells, ITEM, ["user_residual"]),
+        )
+        return cls(by_user, by_user, by_item)
 
     def measures(self, side: str) -> DataFrame:
         """The `load` and `swing` of each user or item."""

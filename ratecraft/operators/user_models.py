@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions import user_fits
 from ratecraft.functions.regression import Penalty
-from ratecraft.operators.joins import lookup
+from ratecraft.operators.joins import lookup_all
 from ratecraft.operators.score_moments import feature_moments, with_spread
 from ratecraft.operators.tiles import block_of
 from ratecraft.runtime import concurrently, materialize, task_count
@@ -62,8 +62,10 @@ def solve_users(
     """Solve every problem for every eligible user; `problem` is its index in `problems`."""
     users = eligible_users(train, settings.min_ratings)
     n_ratings, longest_history = users.agg(F.sum("n_train"), F.max("n_train")).first()
-    ratings = lookup(train.select("user_id", "item_id", "rating"), users, "user_id")
-    ratings = lookup(ratings, items.select("item_id", "features"), "item_id")
+    ratings = lookup_all(
+        train.select("user_id", "item_id", "rating"),
+        [(users, "user_id"), (items.select("item_id", "features"), "item_id")],
+    )
 
     limit = settings.max_direct_ratings
     n_tasks = task_count(train.sparkSession, n_ratings or 0, RATINGS_PER_TASK)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.operators.joins import lookup
+from ratecraft.operators.joins import lookup_all
 from ratecraft.runtime import concurrently
 
 USER, ITEM = SIDES = ("user", "item")
@@ -31,18 +31,6 @@ class SideShape:
     n_hub_products: float
 
 
-def side_shape(ratings: DataFrame, side: str, min_hub_size: int = MIN_HUB_SIZE) -> SideShape:
-    sizes = ratings.groupBy(F.col(f"{side}_id").alias("id")).count()
-    largest = sizes.where(F.col("count") >= min_hub_size).orderBy(F.desc("count"), "id")
-    hubs, (n_products,) = concurrently(
-        ratings.sparkSession,
-        largest.limit(MAX_HUBS).collect,
-        sizes.agg(F.sum(F.pow("count", 2))).first,
-    )
-    n_hub_products = sum(float(size) ** 2 for _, size in hubs)
-    return SideShape([hub for hub, _ in hubs], (n_products or 0) - n_hub_products, n_hub_products)
-
-
 def rating_moments() -> list[Column]:
     """Aggregates: `n_ratings`, `mean_rating`, and `norm`, the length of the residual vector.
 
@@ -56,34 +44,54 @@ def rating_moments() -> list[Column]:
     ]
 
 
-def entity_stats(ratings: DataFrame, side: str, hubs: Sequence[int]) -> DataFrame:
-    """Each id's `rating_moments`, and in `hub_weights` its weights for the opposite side's hubs."""
-    other = F.col(f"{OPPOSITE[side]}_id")
-    hub_ratings = F.array(*(F.max(F.when(other == hub, F.col("rating"))) for hub in hubs))
-    return (
-        ratings.groupBy(f"{side}_id")
-        .agg(*rating_moments(), hub_ratings.cast("array<double>").alias("hub_weights"))
-        .withColumn("hub_weights", F.transform("hub_weights", _unit_weight))
+def side_shape(moments: DataFrame, side: str, min_hub_size: int = MIN_HUB_SIZE) -> SideShape:
+    """The shape of a side, from the `rating_moments` of its ids."""
+    sizes = moments.select(f"{side}_id", "n_ratings")
+    large = sizes.where(F.col("n_ratings") >= min_hub_size)
+    hubs, (n_products,) = concurrently(
+        moments.sparkSession,
+        large.orderBy(F.desc("n_ratings"), f"{side}_id").limit(MAX_HUBS).collect,
+        sizes.agg(F.sum(F.pow("n_ratings", 2))).first,
     )
+    n_hub_products = sum(float(size) ** 2 for _, size in hubs)
+    return SideShape([hub for hub, _ in hubs], (n_products or 0) - n_hub_products, n_hub_products)
+
+
+def with_hub_weights(
+    moments: DataFrame, ratings: DataFrame, side: str, hubs: Sequence[int]
+) -> DataFrame:
+    """Add `hub_weights`: each id's weights for the hubs of the opposite side, in their order."""
+    if not hubs:
+        return moments.withColumn("hub_weights", F.array().cast("array<double>"))
+    other = F.col(f"{OPPOSITE[side]}_id")
+    in_order = F.array(*(F.max(F.when(other == hub, F.col("rating"))) for hub in hubs))
+    of_hubs = ratings.where(other.isin(*hubs)).groupBy(f"{side}_id").agg(in_order.alias("of_hubs"))
+    residuals = (F.col("of_hubs")[place] - F.col("mean_rating") for place in range(len(hubs)))
+    weights = F.array(*(_unit_weight(residual, F.col("norm")) for residual in residuals))
+    joined = moments.join(of_hubs, f"{side}_id", "left")
+    return joined.select(*moments.columns, weights.alias("hub_weights"))
 
 
-def rating_cells(ratings: DataFrame, stats: Mapping[str, DataFrame]) -> DataFrame:
+def rating_cells(ratings: DataFrame, entities: Mapping[str, DataFrame]) -> DataFrame:
     """Each rating as a cell of its user's vector and of its item's vector.
 
     Per side it gets its `residual`, its `weight` in the unit vector, and that vector's `count`
     of ratings and `hub_weights`.
     """
-    cells = ratings
-    for side in SIDES:
-        cells = lookup(cells, stats[side], f"{side}_id").select(
-            *cells.columns,
-            (F.col("rating") - F.col("mean_rating")).alias(f"{side}_residual"),
-            _unit_weight(F.col("rating")).alias(f"{side}_weight"),
-            F.col("n_ratings").alias(f"{side}_count"),
-            F.col("hub_weights").alias(f"{side}_hub_weights"),
-        )
-    return cells
-
-
-def _unit_weight(rating: Column) -> Column:
-    return F.coalesce(F.try_divide(rating - F.col("mean_rating"), F.col("norm")), F.lit(0.0))
+
+    def cell(side: str) -> list[Column]:
+        owner = F.col(side)
+        residual = F.col("rating") - owner["mean_rating"]
+        return [
+            residual.alias(f"{side}_residual"),
+            _unit_weight(residual, owner["norm"]).alias(f"{side}_weight"),
+            owner["n_ratings"].alias(f"{side}_count"),
+            owner["hub_weights"].alias(f"{side}_hub_weights"),
+        ]
+
+    owners = [(entities[s].select(f"{s}_id", F.struct("*").alias(s)), f"{s}_id") for s in SIDES]
+    return lookup_all(ratings, owners).select(*ratings.columns, *cell(USER), *cell(ITEM))
+
+
+def _unit_weight(residual: Column, norm: Column) -> Column:
+    return F.coalesce(F.try_divide(residual, norm), F.lit(0.0))

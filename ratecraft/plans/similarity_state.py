@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.scores import is_rating
 from ratecraft.operators.cleaning import PAIR, ratings_of
-from ratecraft.operators.joins import join_groups, lookup, with_group_sizes
+from ratecraft.operators.joins import join_groups, lookup_all, with_group_sizes
 from ratecraft.operators.similarity import PRODUCTS_PER_TASK, cosine
 from ratecraft.operators.updates import accepted_updates, added_up, as_stored, rating_change
 from ratecraft.operators.vectors import rating_moments
@@ -63,11 +63,9 @@ def apply_updates(updates: DataFrame, folder: str) -> None:
 def stored_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """`n_common` and `similarity` of every pair `item_a < item_b` with a common rater."""
     store = _open(spark, folder)
-    pairs = store.read("sums").where("n_common > 0")
     items = store.read("items").select("item_id", "mean_rating", "norm")
-    for end in "ab":
-        of_end = items.toDF(f"item_{end}", f"mean_{end}", f"norm_{end}")
-        pairs = lookup(pairs, of_end, f"item_{end}")
+    ends = ((items.toDF(f"item_{e}", f"mean_{e}", f"norm_{e}"), f"item_{e}") for e in "ab")
+    pairs = lookup_all(store.read("sums").where("n_common > 0"), ends)
     dot = F.expr("sum_ab - mean_b * sum_a - mean_a * (sum_b - n_common * mean_b)")
     similarity = F.coalesce(cosine(F.try_divide(dot, F.expr("norm_a * norm_b"))), F.lit(0.0))
     return pairs.select(*ITEM_PAIR, "n_common", similarity.alias("similarity"))

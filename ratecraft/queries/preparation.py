@@ -108,10 +108,13 @@ def encode_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
             inputs.shop_catalog(spark, data_dir).select("item_id", "seq")
         ),
     )
-    encoded = ids.encode_ids(ratings, users, "user_id", "user_idx")
-    encoded = ids.encode_ids(encoded, items, "item_id", "activity_idx")
-    positions = catalog.withColumnRenamed("item_idx", "idx")
-    return as_activities(ids.encode_ids(encoded, positions, "item_id", "item_idx"))
+    encoded = ids.encode_ids(
+        ratings,
+        user_idx=(users, "user_id"),
+        activity_idx=(items, "item_id"),
+        item_idx=(catalog.withColumnRenamed("item_idx", "idx"), "item_id"),
+    )
+    return as_activities(encoded)
 
 
 ENCODE_RATINGS_SQL = f"""
@@ -127,7 +130,8 @@ LEFT JOIN (SELECT item_id, row_number() OVER (ORDER BY seq) - 1 AS item_idx FROM
 def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated activities and ratings of everyone who asks for a list."""
     askers = read_table(spark, data_dir, "list_requests")
-    histories = profiling.histories(inputs.shop_ratings(spark, data_dir), askers)
+    theirs = cleaning.ratings_of(read_table(spark, data_dir, "activity_ratings"), askers, "user_id")
+    histories = profiling.histories(cleaning.current_ratings(theirs), askers)
     return histories.withColumnRenamed("item_ids", "activity_ids")
 
 
@@ -199,10 +203,9 @@ GROUP BY ALL"""
 
 def centered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating minus its user's mean, and minus its activity's mean."""
-    centered = ratings = inputs.shop_ratings(spark, data_dir)
-    for key, name in {"user_id": "user_residual", "item_id": "activity_residual"}.items():
-        centered = profiling.center(centered, profiling.entity_means(ratings, key), key, name)
-    return as_activities(centered.select(*cleaning.PAIR, "user_residual", "activity_residual"))
+    ratings = materialize(cleaning.project_ratings(inputs.shop_ratings(spark, data_dir)))
+    centered = profiling.with_residuals(ratings).drop("rating")
+    return as_activities(centered.withColumnRenamed("item_residual", "activity_residual"))
 
 
 CENTERED_RATINGS_SQL = f"""

@@ -9,11 +9,16 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ratecraft.operators import joins, tiles
 from ratecraft.session import build_session
 from tests import brute_force, made_up
 
 DEFAULT_TABLES = ["made-up", "sf0.001"]
 QUERIES_AT_ONCE = 6
+LARGE_DATA_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def pytest_addoption(parser):
@@ -22,6 +27,11 @@ def pytest_addoption(parser):
         action="append",
         help="data for the query tests: 'made-up', 'empty' or a folder under TEST_DATA_DIR",
     )
+    parser.addoption(
+        "--as-if-large",
+        action="store_true",
+        help="run the query tests without broadcasts and with hot keys, packs and slices tiny",
+    )
 
 
 def pytest_generate_tests(metafunc):
@@ -57,14 +67,10 @@ def frame(spark):
 @pytest.fixture
 def as_if_large(spark):
     """Plan as for big data: nothing is small enough to broadcast or to fit one partition."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
+    for name, value in LARGE_DATA_SETTINGS.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in LARGE_DATA_SETTINGS:
         spark.conf.unset(name)
 
 
@@ -101,9 +107,20 @@ def running_queries(request, spark, folder_of):
         for item in request.session.items
         if "result" in item.fixturenames
     ]
-    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
-    yield {case: pool.submit(run, case[0], folder_of(case[1])) for case in dict.fromkeys(selected)}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        if request.config.getoption("--as-if-large"):
+            spark = spark.newSession()
+            for name, value in LARGE_DATA_SETTINGS.items():
+                spark.conf.set(name, value)
+            patch.setattr(joins, "MIN_HOT_ROWS", 8)
+            patch.setattr(joins, "GROUP_SLICE", 16)
+            patch.setattr(tiles, "ROWS_PER_PACK", 16)
+        pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+        yield {
+            (query, tables): pool.submit(run, query, folder_of(tables))
+            for query, tables in dict.fromkeys(selected)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

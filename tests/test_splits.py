@@ -51,7 +51,7 @@ def test_senseless_parameters_are_refused(frame):
 def test_text_ids_survive_encoding_and_decoding(frame):
     rows = frame("user_id string", [("b",), ("a",), ("b",), ("é",)])
     id_map, size = ids.dense_id_map(rows, "user_id")
-    encoded = ids.encode_ids(rows, id_map, "user_id", "user_idx")
+    encoded = ids.encode_ids(rows, user_idx=(id_map, "user_id"))
     assert size == 3
     assert_rows(encoded, "user_id user_idx", [("a", 0), ("b", 1), ("b", 1), ("é", 2)])
     decoded = ids.decode_ids(encoded.drop("user_id"), id_map, "user_id", "user_idx")
