@@ -40,9 +40,11 @@ def benchmark(
     training.benchmark_files(spark, base_tsv, test_tsv, k, transposed)
 
 
-def train_collaborative(spark: SparkSession, ratings_csv: str, model: str, k: int = 30) -> None:
+def train_collaborative(
+    spark: SparkSession, ratings_csv: str, model: str, k: int = 30, id_type: str = "bigint"
+) -> None:
     """Tune the neighbourhood model on a random split and save it."""
-    training.train_collaborative_from_csv(spark, ratings_csv, model, k)
+    training.train_collaborative_from_csv(spark, ratings_csv, model, k, id_type)
 
 
 def train_content(
@@ -54,11 +56,14 @@ def train_content(
     penalty: float = FitSettings.penalty,
     l1_ratio: float = FitSettings.l1_ratio,
     min_ratings: int = FitSettings.min_ratings,
+    id_type: str = "bigint",
 ) -> None:
     """Fit a content model per user on a split by time, evaluate it and save it."""
     settings = FitSettings(penalty, l1_ratio, min_ratings=min_ratings)
     words = _stop_words(spark, stop_words)
-    training.train_content_from_csv(spark, catalog_csv, ratings_csv, model, words, settings)
+    training.train_content_from_csv(
+        spark, catalog_csv, ratings_csv, model, words, settings, id_type
+    )
 
 
 def export_scores(
@@ -83,11 +88,12 @@ def refresh_lists(
     run: str,
     stop_words: str = "",
     size: int = DEFAULT_LIST_SIZE,
+    id_type: str = "bigint",
 ) -> None:
     """Train both models and publish every user's list. The same RUN resumes after a stop."""
     ratings, listings = materialize_all(
-        delimited.read_ratings_csv(spark, ratings_csv, needs_time=True),
-        delimited.read_catalog_csv(spark, catalog_csv),
+        delimited.read_ratings_csv(spark, ratings_csv, id_type, needs_time=True),
+        delimited.read_catalog_csv(spark, catalog_csv, id_type),
     )
     refresh.refresh(ratings, listings, _stop_words(spark, stop_words), folder, run, size)
 

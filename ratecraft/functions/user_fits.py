@@ -9,23 +9,23 @@ import pyarrow as pa
 from ratecraft.functions.arrays import map_cells, runs
 from ratecraft.functions.regression import Penalty, Sample
 
-SOLUTIONS = (
-    "user_id bigint, problem int, n_train bigint, intercept double, weights map<int, double>"
-)
-MOMENTS = "user_id bigint, row int, column int, total double"
+# The columns that follow `user_id` in the two kinds of result.
+SOLUTIONS = "problem int, n_train bigint, intercept double, weights map<int, double>"
+MOMENTS = "row int, column int, total double"
 # In a table of moments, these positions stand for a constant 1 and for the rating.
 CONSTANT, RATING = -2, -1
 
 
 class _UserSample(NamedTuple):
-    user_id: int
+    first_row: int
     features: np.ndarray
     sample: Sample
 
 
 def solve_ratings(ratings: pa.Table, problems: Sequence[Penalty]) -> pa.Table:
     """`SOLUTIONS` for every user, from all their rows of `item_id`, `rating` and `features`."""
-    return _solved(_samples(ratings), problems)
+    ratings = ratings.sort_by([("user_id", "ascending"), ("item_id", "ascending")])
+    return _solved(ratings, _samples(ratings), problems)
 
 
 def moments_of(ratings: pa.Table) -> pa.Table:
@@ -50,8 +50,8 @@ def solve_moments(moments: pa.Table, problems: Sequence[Penalty]) -> pa.Table:
     names, rows = np.unique(moments["row"].to_numpy(), return_inverse=True)
     totals = np.zeros((len(names), len(names)))
     totals[rows, names.searchsorted(moments["column"].to_numpy())] = moments["total"].to_numpy()
-    user = _UserSample(moments["user_id"][0].as_py(), names[names >= 0], Sample.of_moments(totals))
-    return _solved([user], problems)
+    user = _UserSample(0, names[names >= 0], Sample.of_moments(totals))
+    return _solved(moments, [user], problems)
 
 
 def _design(vectors: pa.MapArray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,27 +64,28 @@ def _design(vectors: pa.MapArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _samples(ratings: pa.Table) -> Iterator[_UserSample]:
-    ratings = ratings.sort_by([("user_id", "ascending"), ("item_id", "ascending")])
     users, targets = ratings["user_id"].to_numpy(), ratings["rating"].to_numpy()
     vectors = ratings["features"].combine_chunks()
     for start, stop in runs(users):
         features, design = _design(vectors[start:stop])
-        yield _UserSample(users[start], features, Sample.of_rows(design, targets[start:stop]))
+        yield _UserSample(start, features, Sample.of_rows(design, targets[start:stop]))
 
 
-def _solved(users: Iterable[_UserSample], problems: Sequence[Penalty]) -> pa.Table:
+def _solved(
+    source: pa.Table, users: Iterable[_UserSample], problems: Sequence[Penalty]
+) -> pa.Table:
     rows = []
-    for user_id, features, sample in users:
+    for row, features, sample in users:
         for number, penalty in enumerate(problems):
             intercept, weights = sample.solve(penalty)
             used = weights != 0
-            rows.append((user_id, number, sample.n_rows, intercept, features[used], weights[used]))
-    user_ids, numbers, n_train, intercepts, keys, values = zip(*rows)
+            rows.append((row, number, sample.n_rows, intercept, features[used], weights[used]))
+    first_rows, numbers, n_train, intercepts, keys, values = zip(*rows)
     offsets = np.cumsum([0, *map(len, keys)], dtype=np.int32)
     weights = pa.MapArray.from_arrays(offsets, np.concatenate(keys), np.concatenate(values))
     return pa.table(
         {
-            "user_id": np.array(user_ids, np.int64),
+            "user_id": source["user_id"].take(np.array(first_rows)),
             "problem": np.array(numbers, np.int32),
             "n_train": np.array(n_train, np.int64),
             "intercept": np.array(intercepts),

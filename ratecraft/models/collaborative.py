@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import cache, partial, reduce
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +17,16 @@ from ratecraft.operators.joins import lookup, lookup_all
 from ratecraft.operators.neighbors import nearest_voters, votes
 from ratecraft.operators.ranking import ScoreMatrix
 from ratecraft.operators.similarity import Profiles
-from ratecraft.operators.tile_votes import TileSupply, grid_shifts, nearest_in_tiles, packs_of
+from ratecraft.operators.tile_votes import (
+    TileSupply,
+    grid_shifts,
+    nearest_in_tiles,
+    neighbor_type,
+    packs_of,
+)
 from ratecraft.operators.tiles import Tile, TileSize
 from ratecraft.operators.vectors import ITEM, OPPOSITE, SIDES, USER, SideShape
-from ratecraft.runtime import concurrently, materialize, materialize_all
+from ratecraft.runtime import concurrently, materialize, materialize_all, on_demand
 from ratecraft.sources.store import Store
 
 KIND = "neighbourhood model"
@@ -84,7 +90,7 @@ class CollaborativeModel:
             for side, other in OPPOSITE.items()
         }
         cells = materialize(vectors.rating_cells(ratings, entities))
-        supply = cache(partial(TileSupply.of, cells))
+        supply = on_demand(partial(TileSupply.of, cells))
         return cls(entities, cells, supply, shapes, *overall, k, alpha)
 
     @classmethod
@@ -174,7 +180,9 @@ class CollaborativeModel:
         steps += [partial(self._search, by_joins, asked.where(~fits), side) for side in sides]
         in_tiles = partial(nearest_in_tiles, supply, asked.where(fits), sides, k, size)
         found = concurrently(pairs.sparkSession, in_tiles, *steps)
-        return reduce(DataFrame.unionByName, (rows for rows in found if rows is not None))
+        neighbor_id = F.col("neighbor_id").cast(neighbor_type(asked, sides))
+        parts = (rows.withColumn("neighbor_id", neighbor_id) for rows in found if rows is not None)
+        return reduce(DataFrame.unionByName, parts)
 
     def with_scores_by_count(
         self, pairs: DataFrame, counts: Sequence[int], sides: Sequence[str] = SIDES

@@ -21,7 +21,7 @@ from ratecraft.operators.ordering import top_k
 from ratecraft.operators.partners import ASK, best_partners
 from ratecraft.operators.similarity import Profiles, cosine
 from ratecraft.operators.tiles import TileSize
-from ratecraft.runtime import materialize, materialize_all
+from ratecraft.runtime import materialize, materialize_all, type_of
 
 LIST = ["pool", "hub", "direction"]
 FIRST_DEPTH_PER_NEIGHBOR = 4
@@ -55,15 +55,15 @@ def search_pools(
     if not profiles.hubs:
         return best_of(cells_of(asks), member_cells)
 
-    lists = _sorted_lists(members)
+    lists, id_type = _sorted_lists(members), type_of(profiles.cells, "other")
     depth = FIRST_DEPTH_PER_NEIGHBOR * k
     settled = []
     while True:
         heads = materialize(top_k(lists, LIST, [F.desc("level"), "entity"], depth))
         best, bounds = materialize_all(
             best_of(
-                cells_of(asks).unionByName(_as_group(_probes(asks), depth)),
-                member_cells.unionByName(_as_group(heads, depth)),
+                cells_of(asks).unionByName(_as_group(_probes(asks), depth, id_type)),
+                member_cells.unionByName(_as_group(heads, depth, id_type)),
             ),
             _unseen_bounds(asks, lists, heads, depth),
         )
@@ -91,7 +91,7 @@ def _probes(asks: DataFrame) -> DataFrame:
     )
 
 
-def _as_group(list_rows: DataFrame, depth: int) -> DataFrame:
+def _as_group(list_rows: DataFrame, depth: int, id_type: str) -> DataFrame:
     """Make each list a group of cells with weight 0: asks meet its head there, and add nothing.
 
     For the same reason it does no harm if the group's number is also a real id.
@@ -99,7 +99,7 @@ def _as_group(list_rows: DataFrame, depth: int) -> DataFrame:
     return list_rows.selectExpr(
         *ASK,
         "hub_weights",
-        "bigint(-3 * hub - direction - 2) AS other",
+        f"CAST(-3 * hub - direction - 2 AS {id_type}) AS other",
         "0D AS weight",
         f"{depth}L AS group_size",
     )

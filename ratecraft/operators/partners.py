@@ -20,10 +20,9 @@ from ratecraft.operators.joins import lookup
 from ratecraft.operators.ordering import top_k
 from ratecraft.operators.similarity import Profiles, by_similarity, cosine, products
 from ratecraft.operators.tiles import Tile, TileSize, Tiling, block_of, packed
-from ratecraft.runtime import materialize, task_count
+from ratecraft.runtime import materialize, schema_of, task_count, type_of
 
 ASK = ["entity", "pool"]
-PARTNERS = "entity bigint, pool bigint, rank int, neighbor bigint, similarity double"
 
 
 def best_partners(
@@ -47,7 +46,8 @@ def best_partners(
     load, n_oversized = asking.agg(ordinary_load, F.count_if(~fits)).first()
 
     tiling = _tiled(asking.where(fits), offered, task_count(asking.sparkSession, load, size.load))
-    best = tiling.map(partial(_in_tile, k, positive_others), PARTNERS)
+    ranked = f"rank int, neighbor {type_of(offered, 'entity')}, similarity double"
+    best = tiling.map(partial(_in_tile, k, positive_others), f"{schema_of(asking, *ASK)}, {ranked}")
     if not n_oversized:
         return best
 
@@ -76,7 +76,9 @@ def _in_tile(k: int, positive_others: bool, tile: Tile) -> Iterator[pa.RecordBat
     own = Cells(asking.field("entity"), asking.field("other"), asking.field("weight"))
     *peers, peer_hubs = unfolded(tile["groups"], "entity", "other", "weight", "hub_weights")
     peers = Cells(*peers)
-    entities, axes, partners = (pc.unique(ids) for ids in (own.entity, own.other, peers.entity))
+    entities, axes = pc.unique(own.entity), pc.unique(own.other)
+    # Partners stand in id order, so a tie that goes to the lower place goes to the lower id.
+    partners = pc.unique(peers.entity).sort()
     vectors, groups = own.by_entity(entities, axes), peers.by_other(axes, partners)
 
     def hub_matrix(weights: pa.ListArray, owners: pa.Array, rows: pa.Array) -> np.ndarray:
@@ -87,24 +89,30 @@ def _in_tile(k: int, positive_others: bool, tile: Tile) -> Iterator[pa.RecordBat
 
     own_hubs = hub_matrix(asking.field("hub_weights"), own.entity, entities)
     partner_hubs = hub_matrix(peer_hubs, peers.entity, partners)
-    partner_ids = partners.to_numpy()
     slots = np.empty(len(partners), np.intp)
     lists = []
-    for row, entity in enumerate(entities.to_numpy()):
+    for row, own_place in enumerate(positions(entities, partners)):
         met, terms = groups.scaled(*vectors.row(row))
         # One term of each partner becomes the slot in which all of that partner's terms add up.
-        slots[met] = places = np.arange(len(met))
+        slots[met] = term_numbers = np.arange(len(met))
         slot_of = slots[met]
-        is_slot = slot_of == places
+        is_slot = slot_of == term_numbers
         met = met[is_slot]
-        dots = np.bincount(slot_of, terms, len(places))[is_slot] + partner_hubs[met] @ own_hubs[row]
-        ids, similarity = partner_ids[met], np.rint(dots * SIMILARITY_UNITS) / SIMILARITY_UNITS
+        dots = np.bincount(slot_of, terms, len(terms))[is_slot] + partner_hubs[met] @ own_hubs[row]
+        similarity = np.rint(dots * SIMILARITY_UNITS) / SIMILARITY_UNITS
         if positive_others:
-            wanted = (similarity > 0) & (ids != entity)
-            ids, similarity = ids[wanted], similarity[wanted]
-        best = best_places(similarity, ids, k)
-        lists.append((entity, ids[best], similarity[best] + 0.0))
-
-    entity, *ranked = stacked(lists)
-    pool = pa.repeat(asking.field("pool")[0], len(entity))
-    yield pa.record_batch([entity, pool, *ranked], [*ASK, "rank", "neighbor", "similarity"])
+            wanted = (similarity > 0) & (met != own_place)
+            met, similarity = met[wanted], similarity[wanted]
+        best = best_places(similarity, met, k)
+        lists.append((row, met[best], similarity[best]))
+
+    rows, ranks, places, similarity = stacked(lists)
+    yield pa.record_batch(
+        {
+            "entity": entities.take(rows),
+            "pool": pa.repeat(asking.field("pool")[0], len(rows)),
+            "rank": ranks,
+            "neighbor": partners.take(places),
+            "similarity": similarity + 0.0,
+        }
+    )

@@ -10,9 +10,11 @@ from ratecraft.functions.arrays import best_mask, numbers, positions
 from ratecraft.functions.scores import rounded
 from ratecraft.operators.ordering import top_k
 from ratecraft.operators.tiles import Tile, Tiling
+from ratecraft.runtime import schema_of
 
-CONTENDERS = "query_id bigint, size int, candidate_id bigint, tie_order bigint, score double"
-CONTENDER_COLUMNS = ["query_id", "size", "candidate_id", "tie_order", "score"]
+OF_QUERIES = ["query_id", "size"]
+OF_CANDIDATES = ["candidate_id", "tie_order"]
+CONTENDER_COLUMNS = [*OF_QUERIES, *OF_CANDIDATES, "score"]
 QUERIES_PER_BATCH = 256
 
 ScoreMatrix = Callable[[Tile], np.ndarray]
@@ -25,29 +27,20 @@ def contenders_in_tiles(tiling: Tiling, score: ScoreMatrix, decimals: int) -> Da
     whose scores agree to `decimals` places go by lower `tie_order`.
     """
 
-    def kernel(tile: Tile) -> Iterator[pa.RecordBatch]:
-        tile = {**tile, "candidates": tile["candidates"].sort(by="tie_order")}
-        for queries, scores, allowed in _score_batches(tile, score):
-            levels = np.rint(scores * 10.0**decimals)
-            levels[np.isnan(levels)] = np.finfo(float).min
-            levels[~allowed] = -np.inf
-            sizes = numbers(queries, "size")
-            for size in np.unique(sizes):
-                allowed[sizes == size] &= best_mask(levels[sizes == size], size)
-            yield _picked(queries, tile["candidates"], scores, allowed, CONTENDER_COLUMNS)
+    def keep_best(queries: pa.StructArray, scores: np.ndarray, allowed: np.ndarray) -> None:
+        levels = np.rint(scores * 10.0**decimals)
+        levels[np.isnan(levels)] = np.finfo(float).min
+        levels[~allowed] = -np.inf
+        sizes = numbers(queries, "size")
+        for size in np.unique(sizes):
+            allowed[sizes == size] &= best_mask(levels[sizes == size], size)
 
-    return tiling.map(kernel, CONTENDERS)
+    return _scored_pairs(tiling, score, OF_QUERIES, OF_CANDIDATES, keep_best)
 
 
 def scores_in_tiles(tiling: Tiling, score: ScoreMatrix) -> DataFrame:
     """`query_id`, `candidate_id` and `score` of every pair that isn't excluded."""
-    columns = ["query_id", "candidate_id", "score"]
-
-    def kernel(tile: Tile) -> Iterator[pa.RecordBatch]:
-        for queries, scores, allowed in _score_batches(tile, score):
-            yield _picked(queries, tile["candidates"], scores, allowed, columns)
-
-    return tiling.map(kernel, "query_id bigint, candidate_id bigint, score double")
+    return _scored_pairs(tiling, score, ["query_id"], ["candidate_id"])
 
 
 def merge_lists(contenders: DataFrame, decimals: int, max_size: int) -> DataFrame:
@@ -57,41 +50,54 @@ def merge_lists(contenders: DataFrame, decimals: int, max_size: int) -> DataFram
     return ranked.where("rank <= size")
 
 
-def _score_batches(
-    tile: Tile, score: ScoreMatrix
-) -> Iterator[tuple[pa.StructArray, np.ndarray, np.ndarray]]:
-    """A few queries at a time, with their scores and the mask of pairs that aren't excluded."""
-    queries, candidates = tile["queries"], tile["candidates"]
-    if not (len(queries) and len(candidates)):
-        return
-    scores = score(tile)
-    allowed = np.ones(scores.shape, bool)
+def _scored_pairs(
+    tiling: Tiling,
+    score: ScoreMatrix,
+    of_queries: list[str],
+    of_candidates: list[str],
+    narrow: Callable[[pa.StructArray, np.ndarray, np.ndarray], None] | None = None,
+) -> DataFrame:
+    """The given columns and the `score` of each allowed pair; `narrow` may allow fewer.
+
+    Within a tile, candidates stand in the order of the last of their columns.
+    """
+
+    def kernel(tile: Tile) -> Iterator[pa.RecordBatch]:
+        candidates = tile["candidates"].sort(by=of_candidates[-1])
+        tile = {**tile, "candidates": candidates}
+        if not (len(tile["queries"]) and len(candidates)):
+            return
+        all_scores, all_allowed = score(tile), _allowed(tile)
+        for start in range(0, len(all_scores), QUERIES_PER_BATCH):
+            batch = slice(start, start + QUERIES_PER_BATCH)
+            queries, scores, allowed = tile["queries"][batch], all_scores[batch], all_allowed[batch]
+            if narrow:
+                narrow(queries, scores, allowed)
+            rows, columns = np.nonzero(allowed)
+            yield pa.record_batch(
+                {
+                    **{name: queries.field(name).take(rows) for name in of_queries},
+                    **{name: candidates.field(name).take(columns) for name in of_candidates},
+                    "score": pa.array(scores[allowed], from_pandas=True),
+                }
+            )
+
+    schema = [
+        schema_of(tiling.tables["queries"], *of_queries),
+        schema_of(tiling.tables["candidates"], *of_candidates),
+        "score double",
+    ]
+    return tiling.map(kernel, ", ".join(schema))
+
+
+def _allowed(tile: Tile) -> np.ndarray:
+    """The mask of the tile's pairs that aren't excluded."""
+    allowed = np.ones((len(tile["queries"]), len(tile["candidates"])), bool)
     if "exclusions" in tile:
-        rows = positions(tile["exclusions"].field("query_id"), queries.field("query_id"))
-        columns = positions(
-            tile["exclusions"].field("candidate_id"), candidates.field("candidate_id")
+        rows, columns = (
+            positions(tile["exclusions"].field(key), tile[table].field(key))
+            for table, key in [("queries", "query_id"), ("candidates", "candidate_id")]
         )
         here = (rows >= 0) & (columns >= 0)
         allowed[rows[here], columns[here]] = False
-    for start in range(0, len(queries), QUERIES_PER_BATCH):
-        batch = slice(start, start + QUERIES_PER_BATCH)
-        yield queries[batch], np.ascontiguousarray(scores[batch]), allowed[batch]
-
-
-def _picked(
-    queries: pa.StructArray,
-    candidates: pa.StructArray,
-    scores: np.ndarray,
-    mask: np.ndarray,
-    names: list[str],
-) -> pa.RecordBatch:
-    rows, columns = np.nonzero(mask)
-
-    def values(name: str) -> pa.Array:
-        if name == "score":
-            return pa.array(scores[mask], from_pandas=True)
-        if name in ("query_id", "size"):
-            return queries.field(name).take(rows)
-        return candidates.field(name).take(columns)
-
-    return pa.record_batch([values(name) for name in names], names)
+    return allowed

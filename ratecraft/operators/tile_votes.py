@@ -19,14 +19,10 @@ from ratecraft.functions.voting import Cells, Poll
 from ratecraft.operators.joins import lookup
 from ratecraft.operators.tiles import Tile, TileSize, Tiling, block_of, packed
 from ratecraft.operators.vectors import ITEM, OPPOSITE, USER
-from ratecraft.runtime import materialize_all, task_count
+from ratecraft.runtime import materialize_all, schema_of, task_count, type_of
 
 # Answering this many pairs of one item takes about as long as shipping that item's raters.
 PAIRS_PER_SHIPMENT = 256
-NEIGHBORS = (
-    "side string, user_id bigint, item_id bigint, "
-    "rank int, neighbor_id bigint, similarity double, residual double"
-)
 
 
 def packs_of(cells: DataFrame, side: str, values: Sequence[str]) -> DataFrame:
@@ -108,11 +104,22 @@ def nearest_in_tiles(
         "user_id", "item_id", F.lit(0).alias("cell"), tile.alias("tile")
     )
 
+    id_type = neighbor_type(pairs, sides)
+
     def kernel(tile: Tile) -> Iterator[pa.RecordBatch]:
-        return (_nearest(tile, side, k) for side in sides)
+        return (_nearest(tile, side, k, id_type == "string") for side in sides)
+
+    return supply.stock(Tiling({"pairs": placed}, n_blocks), "pairs", "pairs", sides).map(
+        kernel,
+        f"side string, {schema_of(pairs, 'user_id', 'item_id')}, "
+        f"rank int, neighbor_id {id_type}, similarity double, residual double",
+    )
+
 
-    tiling = supply.stock(Tiling({"pairs": placed}, n_blocks), "pairs", "pairs", sides)
-    return tiling.map(kernel, NEIGHBORS)
+def neighbor_type(pairs: DataFrame, sides: Sequence[str]) -> str:
+    """A type for the ids of all `sides`: their own if they share one, else text."""
+    types = {type_of(pairs, f"{side}_id") for side in sides}
+    return types.pop() if len(types) == 1 else "string"
 
 
 def grid_shifts(tile: Tile, side: str, k: int) -> np.ndarray:
@@ -123,7 +130,7 @@ def grid_shifts(tile: Tile, side: str, k: int) -> np.ndarray:
     return (shifts if side == USER else shifts.T)[positions(user_ids, users)]
 
 
-def _nearest(tile: Tile, side: str, k: int) -> pa.RecordBatch:
+def _nearest(tile: Tile, side: str, k: int, as_text: bool) -> pa.RecordBatch:
     user_ids, item_ids = tile["pairs"].field("user_id"), tile["pairs"].field("item_id")
     poll = _poll(tile, side, pc.unique(user_ids), pc.unique(item_ids))
     asked = (user_ids, item_ids) if side == USER else (item_ids, user_ids)
@@ -134,7 +141,7 @@ def _nearest(tile: Tile, side: str, k: int) -> pa.RecordBatch:
             "user_id": user_ids.take(rows),
             "item_id": item_ids.take(rows),
             "rank": ranks,
-            "neighbor_id": poll.voters.take(voters),
+            "neighbor_id": poll.voters.cast(pa.string() if as_text else asked[0].type).take(voters),
             "similarity": similarity + 0.0,
             "residual": residual,
         }

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.operators.joins import lookup
-from ratecraft.runtime import materialize, task_count
+from ratecraft.runtime import materialize, task_count, type_of
 
 TILE = ["cell", "tile"]
 TILES_PER_CORE = 3
@@ -82,7 +82,7 @@ class Tiling:
 
 def block_of(key: str, n_blocks: Column | str | int) -> Column:
     """The block, out of `n_blocks`, that an id falls into."""
-    return F.pmod(F.expr(f"xxhash64(bigint({key}))"), n_blocks)
+    return F.pmod(F.xxhash64(key), n_blocks)
 
 
 def packed(
@@ -126,6 +126,11 @@ def tile_grid(
         "candidates": placed(candidates, F.explode(along_column)),
     }
     if exclusions is not None:
+        # An id hashes to the same block only if it has the same type.
+        exclusions = exclusions.select(
+            F.col("query_id").cast(type_of(queries, "query_id")),
+            F.col("candidate_id").cast(type_of(candidates, "candidate_id")),
+        )
         of_queries = lookup(exclusions, queries.select("query_id", *_cell_key(queries)), "query_id")
         tables["exclusions"] = placed(of_queries, first_of_row + column)
     return Tiling(tables, n_tasks)

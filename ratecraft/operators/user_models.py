@@ -11,7 +11,7 @@ from ratecraft.functions.regression import Penalty
 from ratecraft.operators.joins import lookup_all
 from ratecraft.operators.score_moments import feature_moments, with_spread
 from ratecraft.operators.tiles import block_of
-from ratecraft.runtime import concurrently, materialize, task_count
+from ratecraft.runtime import concurrently, materialize, schema_of, task_count
 
 RATINGS_PER_TASK = 100_000
 
@@ -109,22 +109,25 @@ def fit_users(
 
 def _solve_directly(ratings: DataFrame, problems: Sequence[Penalty], n_tasks: int) -> DataFrame:
     """Many users share a task, because one fit takes less time than handing a group to Python."""
+    solutions = f"{schema_of(ratings, 'user_id')}, {user_fits.SOLUTIONS}"
     return (
         ratings.withColumn("task", block_of("user_id", n_tasks).cast("int"))
         .repartitionById(n_tasks, "task")
         .groupBy("task")
-        .applyInArrow(lambda rows: user_fits.solve_ratings(rows, problems), user_fits.SOLUTIONS)
+        .applyInArrow(lambda rows: user_fits.solve_ratings(rows, problems), solutions)
     )
 
 
 def _solve_in_pieces(ratings: DataFrame, problems: Sequence[Penalty], size: int) -> DataFrame:
     """Sum up moments, which grow with the number of features and not with a user's history."""
+    user = schema_of(ratings, "user_id")
+    moments, solutions = f"{user}, {user_fits.MOMENTS}", f"{user}, {user_fits.SOLUTIONS}"
     return (
         ratings.withColumn("piece", block_of("item_id", F.ceil(F.col("n_train") / size)))
         .groupBy("user_id", "piece")
-        .applyInArrow(user_fits.moments_of, user_fits.MOMENTS)
+        .applyInArrow(user_fits.moments_of, moments)
         .groupBy("user_id", "row", "column")
         .agg(F.sum("total").alias("total"))
         .groupBy("user_id")
-        .applyInArrow(lambda rows: user_fits.solve_moments(rows, problems), user_fits.SOLUTIONS)
+        .applyInArrow(lambda rows: user_fits.solve_moments(rows, problems), solutions)
     )

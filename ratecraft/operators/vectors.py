@@ -26,7 +26,7 @@ class SideShape:
         n_hub_products: The same sum over the hubs.
     """
 
-    hubs: list[int]
+    hubs: list
     n_products: float
     n_hub_products: float
 
@@ -58,7 +58,7 @@ def side_shape(moments: DataFrame, side: str, min_hub_size: int = MIN_HUB_SIZE)
 
 
 def with_hub_weights(
-    moments: DataFrame, ratings: DataFrame, side: str, hubs: Sequence[int]
+    moments: DataFrame, ratings: DataFrame, side: str, hubs: Sequence
 ) -> DataFrame:
     """Add `hub_weights`: each id's weights for the hubs of the opposite side, in their order."""
     if not hubs:

@@ -74,10 +74,11 @@ def train_collaborative(
 
 
 def train_collaborative_from_csv(
-    spark: SparkSession, ratings_path: str, model_folder: str, k: int = 30
+    spark: SparkSession, ratings_path: str, model_folder: str, k: int = 30, id_type: str = "bigint"
 ) -> DataFrame:
     """`train_collaborative` on a ratings CSV with a header."""
-    return train_collaborative(delimited.read_ratings_csv(spark, ratings_path), model_folder, k)
+    ratings = delimited.read_ratings_csv(spark, ratings_path, id_type)
+    return train_collaborative(ratings, model_folder, k)
 
 
 def content_inputs(
@@ -136,6 +137,7 @@ def train_content_from_csv(
     model_folder: str,
     stop_words: DataFrame,
     settings: FitSettings = FitSettings(),
+    id_type: str = "bigint",
 ) -> DataFrame:
     """Fit, evaluate and save the content model. Returns one row of metrics and model sizes.
 
@@ -143,8 +145,8 @@ def train_content_from_csv(
     """
     listings, ratings = concurrently(
         spark,
-        lambda: materialize(delimited.read_catalog_csv(spark, catalog_path)),
-        lambda: delimited.read_ratings_csv(spark, ratings_path, needs_time=True),
+        lambda: materialize(delimited.read_catalog_csv(spark, catalog_path, id_type)),
+        lambda: delimited.read_ratings_csv(spark, ratings_path, id_type, needs_time=True),
     )
     model, split = fit_content(ratings, listings, stop_words, settings)
     set_aside = {"set_aside": cleaning.rejected_listings(listings)}

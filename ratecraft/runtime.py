@@ -63,6 +63,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+def on_demand(compute: Callable[[], Any]) -> Callable[[], Any]:
+    """Compute once, at first use, in the scratch scope of now rather than that of the use."""
+    context = copy_context()
+    return cache(lambda: context.copy().run(compute))
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back, in `spark` if given.
 
@@ -80,6 +86,16 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return concurrently(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
 
 
+def type_of(rows: DataFrame, name: str) -> str:
+    """A column's type as it is written in a schema."""
+    return rows.schema[name].dataType.simpleString()
+
+
+def schema_of(rows: DataFrame, *names: str) -> str:
+    """The schema of some columns, so that a task's output keeps the caller's id types."""
+    return ", ".join(f"{name} {type_of(rows, name)}" for name in names)
+
+
 def one_row(spark: SparkSession, figures: Mapping[str, int | float | None]) -> DataFrame:
     """A report of named figures: counts as bigint, everything else as double."""
     columns = (

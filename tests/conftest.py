@@ -14,6 +14,8 @@ from ratecraft.session import build_session
 from tests import brute_force, made_up
 
 DEFAULT_TABLES = ["made-up", "sf0.001"]
+# Unless other tables are asked for, only these run on given data as well as on the made-up.
+WHOLE_JOBS = ("benchmark_cf", "train_", "export_", "refresh_", "write_", "read_")
 QUERIES_AT_ONCE = 6
 LARGE_DATA_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -39,6 +41,17 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("tables", metafunc.config.getoption("--tables") or DEFAULT_TABLES)
 
 
+def pytest_collection_modifyitems(config, items):
+    def is_wanted(item) -> bool:
+        case = item.callspec.params
+        return case["tables"] == "made-up" or case["query"].__name__.startswith(WHOLE_JOBS)
+
+    # Queries run in the background, so they wait until no test changes settings or code any more.
+    of_queries = [item for item in items if "result" in item.fixturenames]
+    items[:] = [item for item in items if item not in of_queries]
+    items += of_queries if config.getoption("--tables") else filter(is_wanted, of_queries)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {

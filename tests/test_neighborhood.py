@@ -2,7 +2,6 @@
 
 from dataclasses import replace
 
-import numpy as np
 import pytest
 
 from ratecraft.models.collaborative import CollaborativeModel
@@ -14,6 +13,7 @@ from ratecraft.operators.tiles import TileSize
 from ratecraft.operators.vectors import ITEM, USER
 from tests import brute_force as brute
 from tests.comparison import assert_rows, assert_same_rows
+from tests.made_up import ratings_with_hubs
 
 RATINGS = "user_id bigint, item_id bigint, rating double"
 PAIRS = "user_id bigint, item_id bigint"
@@ -22,17 +22,6 @@ BY_HAND = {
 }
 
 
-def with_hubs():
-    """Three items that most users rate, a user who rates everything, and 40 identical users."""
-    random = np.random.default_rng(3)
-    rated = {(0, item) for item in range(60)}
-    for user in range(1, 120):
-        rated |= {(user, hub) for hub in range(3) if random.random() < 0.7}
-        rated |= {(user, int(item)) for item in random.integers(3, 60, random.integers(1, 5))}
-    ratings = [(*pair, float(random.integers(2, 11)) / 2) for pair in sorted(rated)]
-    return ratings + [(user, *cell) for user in range(200, 240) for cell in [(0, 5.0), (user, 2.0)]]
-
-
 @pytest.fixture(scope="module")
 def small(frame):
     rows = [(user, *cell) for user, rated in BY_HAND.items() for cell in rated.items()]
@@ -41,7 +30,7 @@ def small(frame):
 
 @pytest.fixture(scope="module")
 def hubbed(frame):
-    model = CollaborativeModel.fit(frame(RATINGS, with_hubs()), k=5, min_hub_size=50)
+    model = CollaborativeModel.fit(frame(RATINGS, ratings_with_hubs()), k=5, min_hub_size=50)
     assert (model.shapes[USER].hubs, sorted(model.shapes[ITEM].hubs)) == ([0], [0, 1, 2])
     return model
 
@@ -83,7 +72,7 @@ def test_every_route_finds_the_same_voters(hubbed, frame, load):
     pairs = [
         (user, item) for user in [*range(0, 120, 3), 200, 239, 999] for item in (0, 1, 2, 5, 9, 200)
     ]
-    exact = brute.Neighborhood(with_hubs(), k=5)
+    exact = brute.Neighborhood(ratings_with_hubs(), k=5)
     expected = [
         (side, *pair, rank, *voter)
         for pair in pairs
@@ -99,7 +88,7 @@ def test_every_route_finds_the_same_voters(hubbed, frame, load):
 
 @pytest.mark.parametrize(("side", "load"), [(USER, 240), (ITEM, 400)])
 def test_most_similar_is_exact_with_hubs_and_oversized_entities(hubbed, side, load):
-    exact = getattr(brute.Neighborhood(with_hubs()), f"{side}_side")
+    exact = getattr(brute.Neighborhood(ratings_with_hubs()), f"{side}_side")
     expected = [(entity, *entry) for entity in exact.ids for entry in exact.most_similar(entity, 3)]
     found = most_similar(hubbed.profiles(side), 3, TileSize(load=load))
     assert_rows(found, "entity rank neighbor similarity", expected)
@@ -121,7 +110,7 @@ def test_thousands_of_equal_users_are_settled_in_one_pass(frame, monkeypatch):
 
 
 def test_approximate_voters_are_true_ones_and_predict_alike(hubbed, frame):
-    exact = brute.Side(with_hubs(), k=999)
+    exact = brute.Side(ratings_with_hubs(), k=999)
     pairs = frame(PAIRS, [(user, item) for user in range(120) for item in (0, 1, 9)])
     rough = replace(hubbed, exact_up_to=300)
     for row in rough.neighbors(pairs, [USER]).collect():
