@@ -89,7 +89,7 @@ class Featurizer:
         def entry(position: Column, value: Column) -> Column:
             return F.struct(position.alias("key"), value.alias("value"))
 
-        label_columns = [f"{field}_idx" for field in self.encoder.fields]
+        label_columns = self.encoder.columns
         labels = (entry(F.col(name), F.lit(1.0)) for name in label_columns)
         numbers = (
             entry(F.lit(position), self.scaler.scaled(field))

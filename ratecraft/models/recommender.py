@@ -49,6 +49,10 @@ class Recommender:
     decimals: int = 6
     first_wave: int = FIRST_WAVE
 
+    def __post_init__(self):
+        if not (self.collaborative or self.content):
+            raise ValueError("A recommender needs at least one model.")
+
     @classmethod
     def load(cls, spark: SparkSession, cf_folder: str, content_folder: str) -> "Recommender":
         collaborative = CollaborativeModel.load(spark, cf_folder)

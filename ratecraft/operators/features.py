@@ -54,6 +54,11 @@ class LabelEncoder:
         field = F.lit(list(fields))[F.col("number")].alias("field")
         return cls(numbered.select(field, "value", F.col("position").cast("int")), width, fields)
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that `transform` adds."""
+        return [f"{field}_idx" for field in self.fields]
+
     def transform(self, listings: DataFrame) -> DataFrame:
         """Add `{field}_idx` for each field; null for a value that the catalogue didn't have."""
         for field in self.fields:
