@@ -76,17 +76,20 @@ class Poll:
         shifts = np.zeros((len(self.others), len(self.entities)))
         step = max(1, MAX_SIMILARITIES_AT_ONCE // max(len(self.voters), 1))
         for start in range(0, len(self.entities), step):
-            batch = range(start, min(start + step, len(self.entities)))
-            # Rounded similarities are whole numbers of units, which fit 32 bits.
-            similarity = np.empty((len(batch), len(self.voters)), np.int32)
-            for line, entity in zip(similarity, batch):
-                line[:] = np.rint(self._dots(entity))
-            by_voter = np.ascontiguousarray(similarity.T)
+            batch = slice(start, start + step)
+            by_voter = np.ascontiguousarray(self._similarities(range(len(self.entities))[batch]).T)
             for other in np.flatnonzero(self._ballots.lengths):
                 voting, residuals = self._ballots.row(other)
-                shifts[other, batch.start : batch.stop] = _vote(by_voter[voting].T, residuals, k)
+                shifts[other, batch] = _vote(by_voter[voting].T, residuals, k)
         return shifts.T
 
+    def _similarities(self, entities: range) -> np.ndarray:
+        """Rounded similarities to every voter, as whole numbers of units, which fit 32 bits."""
+        similarity = np.empty((len(entities), len(self.voters)), np.int32)
+        for line, entity in zip(similarity, entities):
+            line[:] = np.rint(self._dots(entity))
+        return similarity
+
     def _dots(self, entity: int) -> np.ndarray:
         """An entity's unrounded similarity to every voter, in `SIMILARITY_UNITS`."""
         axes, weights = self._vectors.row(entity)

@@ -143,14 +143,17 @@ class CollaborativeModel:
     def profiles(self, side: str) -> Profiles:
         """The vectors of the users, or of the items."""
         other = OPPOSITE[side]
-        ids = [f"{side}_id AS entity", f"{other}_id AS other", f"{side}_hub_weights AS hub_weights"]
+        shared = [
+            f"{side}_id AS entity",
+            f"{other}_id AS other",
+            f"{other}_count AS group_size",
+            f"{side}_hub_weights AS hub_weights",
+        ]
         voters = self.cells if self.voters is None else self.voters
         return Profiles(
             entities=self.entities[side].withColumnRenamed(f"{side}_id", "entity"),
-            cells=self.cells.selectExpr(
-                *ids, f"{side}_weight AS weight", f"{other}_count AS group_size"
-            ),
-            voters=voters.selectExpr(*ids, f"{side}_residual AS residual"),
+            cells=self.cells.selectExpr(*shared, f"{side}_weight AS weight"),
+            voters=voters.selectExpr(*shared, f"{side}_residual AS residual"),
             giants=self.shapes[side].hubs,
             **asdict(self.shapes[other]),
         )

@@ -1,9 +1,9 @@
 """Exact nearest neighbours in pools that are too large to compare with member by member.
 
-A pool is all raters of a hub, or simply everyone. A member matters to an entity in one of two
-ways. Either the two share a group outside the hubs, where they meet anyway. Or their similarity
-comes from the hubs alone; the best of those members lead the pool when it is sorted by a hub's
-weight, so only the head of each sorted list is read.
+A pool is all raters of a popular item, or simply everyone. A member matters to an entity in one
+of two ways. Either the two share a group outside the hubs, where they meet anyway. Or their
+similarity comes from the hubs alone; the best of those members lead the pool when it is sorted by
+a hub's weight, so only the head of each sorted list is read.
 
 Where the heads end bounds the similarity of everyone unseen. An entity whose k-th neighbour
 beats that bound is done, and the rest read deeper. This is the threshold algorithm of Fagin,
@@ -42,7 +42,7 @@ def search_pools(
 
     Asks and members are distinct pairs of `entity` and `pool`, with the entity's `hub_weights`.
     With `positive_others`, the entity itself and members without positive similarity are left
-    out; profiles without hubs need that. Adds `rank`, `neighbor` and `similarity` to the asks.
+    out. Adds `rank`, `neighbor` and `similarity` to the asks.
     """
 
     def cells_of(entities: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def search_pools(
         return best_partners(profiles, asking, offered, k, positive_others, size)
 
     member_cells = cells_of(members)
-    if not profiles.hubs:
+    if positive_others and not profiles.hubs:
         return best_of(cells_of(asks), member_cells)
 
     lists, id_type = _sorted_lists(members), type_of(profiles.cells, "other")
@@ -75,10 +75,16 @@ def search_pools(
         depth *= DEEPENING
 
 
+def _per_hub(entities: DataFrame) -> DataFrame:
+    """A row per `hub` and its `hub_weight`. Without hubs, one that nobody has rated stands in."""
+    each = F.posexplode_outer("hub_weights").alias("hub", "hub_weight")
+    return entities.select("*", each).fillna(0, ["hub", "hub_weight"])
+
+
 def _sorted_lists(members: DataFrame) -> DataFrame:
     """Every member's `level` in three lists per hub: highest weight, lowest weight, lowest id."""
     return (
-        members.select("*", F.posexplode("hub_weights").alias("hub", "hub_weight"))
+        _per_hub(members)
         .withColumn("direction", F.explode(F.lit([-1, 0, 1])))
         .withColumn("level", rounded(F.col("direction") * F.col("hub_weight"), LEVEL_DECIMALS))
     )
@@ -86,9 +92,7 @@ def _sorted_lists(members: DataFrame) -> DataFrame:
 
 def _probes(asks: DataFrame) -> DataFrame:
     """The list that each ask reads per hub: the one that agrees with its own weight's sign."""
-    return asks.select("*", F.posexplode("hub_weights").alias("hub", "hub_weight")).withColumn(
-        "direction", F.signum("hub_weight").cast("int")
-    )
+    return _per_hub(asks).withColumn("direction", F.signum("hub_weight").cast("int"))
 
 
 def _as_group(list_rows: DataFrame, depth: int, id_type: str) -> DataFrame:
@@ -111,21 +115,19 @@ def _unseen_bounds(asks: DataFrame, lists: DataFrame, heads: DataFrame, depth: i
     An unseen member is either level with the end of every head, and then has similarity `level`
     and an id above `last_id`, or lies lower in some list and reaches `below` at most.
     """
-    # Both broadcasts hold one row per list: three for each hub and pool, and pools are hubs.
     ends = heads.where(F.col("rank") == depth).selectExpr(
         *LIST, "level AS end_level", "entity AS end_id"
     )
     drop = F.when(F.col("level") < F.col("end_level"), F.col("end_level") - F.col("level"))
     steps = (
-        lists.join(F.broadcast(ends), LIST)
+        lookup(lists, ends, LIST)
         .groupBy(*LIST, "end_level", "end_id")
         .agg(F.min(drop).alias("step"))
     )
     strength = F.abs("hub_weight")
     reach = F.sum(strength * (F.col("end_level") + 10.0**-LEVEL_DECIMALS))
     return (
-        _probes(asks)
-        .join(F.broadcast(steps), LIST)
+        lookup(_probes(asks), steps, LIST)
         .groupBy(*ASK)
         .agg(
             cosine(reach).alias("level"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.operators.hub_search import search_pools
-from ratecraft.operators.joins import join_groups, lookup, with_group_sizes
+from ratecraft.operators.joins import join_groups, lookup, with_flags, with_group_sizes
 from ratecraft.operators.ordering import top_k
 from ratecraft.operators.similarity import Profiles, as_neighbors, by_similarity, cosine, products
 from ratecraft.operators.tiles import TileSize
@@ -29,15 +29,15 @@ def nearest_voters(profiles: Profiles, targets: DataFrame, k: int, size: TileSiz
     `neighbor`, `similarity` and the neighbour's `residual`. Unknown ids get no rows.
     """
     weights = profiles.entities.select("entity", "hub_weights")
-    targets = materialize(lookup(targets, weights, "entity"))
-    at_hubs = targets.where(profiles.at_hub)
-    if at_hubs.isEmpty():
-        return _nearest_of_all(profiles, targets, k)
-    nearest = _nearest_at_hubs(profiles, at_hubs, k, size)
-    elsewhere = targets.where(~profiles.at_hub)
-    if elsewhere.isEmpty():
-        return nearest
-    return nearest.unionByName(_nearest_of_all(profiles, elsewhere, k))
+    in_large_group = profiles.at_hub | (F.col("group_size") > size.candidates)
+    crowds = profiles.voters.where(in_large_group).select("other").distinct()
+    flagged = with_flags(targets, crowded=(crowds, "other"))
+    targets = materialize(lookup(flagged, weights, "entity"))
+    crowded, rest = (targets.where(rows).drop("crowded") for rows in ("crowded", "NOT crowded"))
+    if crowded.isEmpty():
+        return _nearest_of_all(profiles, rest, k)
+    nearest = _nearest_in_crowds(profiles, crowded, k, size)
+    return nearest if rest.isEmpty() else nearest.unionByName(_nearest_of_all(profiles, rest, k))
 
 
 def voter_candidates(profiles: Profiles, targets: DataFrame) -> DataFrame:
@@ -78,8 +78,10 @@ def _nearest_of_all(profiles: Profiles, targets: DataFrame, k: int) -> DataFrame
     return top_k(voter_candidates(profiles, targets), TARGET, by_similarity(), k)
 
 
-def _nearest_at_hubs(profiles: Profiles, targets: DataFrame, k: int, size: TileSize) -> DataFrame:
-    voters = profiles.voters.where(profiles.at_hub)
+def _nearest_in_crowds(profiles: Profiles, targets: DataFrame, k: int, size: TileSize) -> DataFrame:
+    """Where there are many voters, most of them are never looked at."""
+    asked = targets.select("other").distinct()
+    voters = materialize(lookup(profiles.voters, asked, "other", "left_semi").drop("group_size"))
     asks, members = (rows.withColumnRenamed("other", "pool") for rows in (targets, voters))
     best = search_pools(profiles, asks, members, k, size).withColumnRenamed("pool", "other")
     residuals = voters.selectExpr("entity AS neighbor", "other", "residual")

@@ -31,7 +31,7 @@ class Profiles:
         entities: `entity`, `n_ratings`, `mean_rating`, `hub_weights`.
         cells: `entity`, `other`, `weight` (the residual in a vector of unit length),
             `group_size`, `hub_weights`.
-        voters: `entity`, `other`, `residual`, `hub_weights`: the ratings that predictions draw on.
+        voters: The ratings that predictions draw on; like `cells`, with `residual` for `weight`.
         hubs: The values of `other` that `hub_weights` stands for, in its order.
         giants: The entities with the longest vectors; the hubs of the opposite side.
         n_products: The sum of squared group sizes outside the hubs.

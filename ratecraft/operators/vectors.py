@@ -14,6 +14,8 @@ OPPOSITE = {USER: ITEM, ITEM: USER}
 
 MAX_HUBS = 8
 MIN_HUB_SIZE = 2000
+# A hub must account for this share of all products, to be worth a weight in every row.
+MIN_HUB_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -48,13 +50,13 @@ def side_shape(moments: DataFrame, side: str, min_hub_size: int = MIN_HUB_SIZE)
     """The shape of a side, from the `rating_moments` of its ids."""
     sizes = moments.select(f"{side}_id", "n_ratings")
     large = sizes.where(F.col("n_ratings") >= min_hub_size)
-    hubs, (n_products,) = concurrently(
+    largest, (n_products,) = concurrently(
         moments.sparkSession,
         large.orderBy(F.desc("n_ratings"), f"{side}_id").limit(MAX_HUBS).collect,
-        sizes.agg(F.sum(F.pow("n_ratings", 2))).first,
+        sizes.agg(F.zeroifnull(F.sum(F.pow("n_ratings", 2)))).first,
     )
-    n_hub_products = sum(float(size) ** 2 for _, size in hubs)
-    return SideShape([hub for hub, _ in hubs], (n_products or 0) - n_hub_products, n_hub_products)
+    hubs = {hub: size**2 for hub, size in largest if size**2 >= MIN_HUB_SHARE * n_products}
+    return SideShape(list(hubs), n_products - sum(hubs.values()), sum(hubs.values()))
 
 
 def with_hub_weights(

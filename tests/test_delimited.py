@@ -6,7 +6,8 @@ import pytest
 
 from ratecraft.plans import split_files
 from ratecraft.sources import delimited, uploads
-from tests.comparison import assert_rows
+from ratecraft.sources.tables import LISTINGS
+from tests.comparison import assert_rows, assert_same_rows
 
 FILM = "seq bigint, user_id bigint, item_id bigint, rating int, unix_time bigint"
 
@@ -78,3 +79,18 @@ def test_bad_records_say_why(frame):
     records = uploads.parse_rating_files(frame("file_id bigint, file_text string", [(1, text)]))
     reasons = [None, "field_count", "bad_user_id", "bad_rating", "broken_quoting", "broken_quoting"]
     assert_rows(records.select("record_no", "reason"), "record_no reason", enumerate(reasons, 1))
+
+
+@pytest.mark.parametrize(
+    "texts",
+    [
+        [None, "", " ", "\t", '"', '""', "#note", "\\", '\\"', "\\N", "null", "\ufeffa", "a,b"],
+        [None, "", "\r", "a\rb"],
+        [None, "", "\n", "\r\n", "a\n\n b\n", '"\n"', "\u2028"],
+    ],
+    ids=["one line", "carriage returns", "line feeds"],
+)
+def test_awkward_text_survives_a_round_trip(spark, frame, tmp_path, texts):
+    listings = frame(LISTINGS, [(n, n, text, "x", 0.1, 1e-9, text) for n, text in enumerate(texts)])
+    delimited.write_csv(listings, str(tmp_path))
+    assert_same_rows(delimited.read_catalog_csv(spark, str(tmp_path)), listings, tolerance=0)

@@ -35,6 +35,11 @@ def hubbed(frame):
     return model
 
 
+@pytest.fixture(scope="module")
+def hubless(frame):
+    return CollaborativeModel.fit(frame(RATINGS, ratings_with_hubs()), k=5)
+
+
 def test_lengths_cover_whole_vectors(small):
     of_first = similarity_table(small.profiles(USER)).where("entity = 1")
     expected = [(1, 2, 2, 0.866025), (1, 3, 2, -0.866025)]
@@ -67,8 +72,17 @@ def test_a_saved_model_scores_alike_and_is_replaced_by_the_next(spark, small, fr
     assert [row.cf_score for row in reloaded.where("NOT known").collect()] == [3.0] * 3
 
 
-@pytest.mark.parametrize("load", [1, 400, 4000], ids=["joins", "both", "tiles"])
-def test_every_route_finds_the_same_voters(hubbed, frame, load):
+@pytest.mark.parametrize(
+    ("model", "size"),
+    [
+        ("hubbed", TileSize(load=1)),
+        ("hubbed", TileSize(load=400, candidates=6)),
+        ("hubbed", TileSize(load=4000)),
+        ("hubless", TileSize(load=400, candidates=50)),
+    ],
+    ids=["joins", "mixed", "tiles", "crowds that are no hubs"],
+)
+def test_every_route_finds_the_same_voters(request, frame, model, size):
     pairs = [
         (user, item) for user in [*range(0, 120, 3), 200, 239, 999] for item in (0, 1, 2, 5, 9, 200)
     ]
@@ -82,7 +96,7 @@ def test_every_route_finds_the_same_voters(hubbed, frame, load):
         ]
         for rank, voter in enumerate(voters, 1)
     ]
-    found = replace(hubbed, tile_size=TileSize(load=load)).neighbors(frame(PAIRS, pairs))
+    found = replace(request.getfixturevalue(model), tile_size=size).neighbors(frame(PAIRS, pairs))
     assert_rows(found, "side user_id item_id rank neighbor_id similarity residual", expected)
 
 

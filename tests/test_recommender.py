@@ -3,12 +3,13 @@
 from collections import Counter
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratecraft.models import shortlists
 from ratecraft.models.collaborative import CollaborativeModel
 from ratecraft.models.recommender import Recommender, in_catalog_order
-from ratecraft.models.shortlists import recommend_from_shortlists
 from ratecraft.operators.tiles import TileSize
 from ratecraft.operators.waves import rank_in_waves
 from ratecraft.queries import inputs
@@ -110,7 +111,7 @@ def test_bounds_of_the_votes_lose_no_candidate(recommender, users, shop, alpha):
 
 
 def test_users_who_have_seen_their_shortlist_still_get_full_lists(recommender, users, seen, shop):
-    lists = recommend_from_shortlists(recommender, users, seen, n_overall=6, n_per_taste=2)
+    lists = shortlists.recommend_from_shortlists(recommender, users, seen, length=9)
     found = brute.by_user(lists.select("user_id", "item_id", "score").collect())
     for user, rated in shop.seen.items():
         true = {item: s for item, s in zip(shop.items, shop.hybrid(user)) if item not in rated}
@@ -118,6 +119,15 @@ def test_users_who_have_seen_their_shortlist_still_get_full_lists(recommender, u
         assert found[user] == pytest.approx({item: true[item] for item in found[user]})
 
 
+def test_shortlists_grow_until_they_lose_little(recommender, users, seen, shop, monkeypatch):
+    monkeypatch.setattr(shortlists, "TRUSTED_SHARE", 1)
+    lists = shortlists.recommend_from_shortlists(
+        recommender, users, seen.limit(0), length=9, max_loss=0.05
+    )
+    best = [np.sort(shop.hybrid(user))[-5:] for user in shop.seen]
+    assert lists.agg(F.avg("score")).first()[0] >= np.mean(best) - 0.05
+
+
 def test_clipping_comes_after_blending(recommender, frame):
     ratings = frame("user_id bigint, item_id bigint, rating double", [(1, 10, 4), (2, 10, 4)])
     fitted = CollaborativeModel.fit(ratings)
