@@ -23,13 +23,16 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def create_text(self, text: str) -> None:
         """Create this file in one step, so that readers see all of it or nothing."""
         draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")
