@@ -67,6 +67,16 @@ def rejected_listings(raw: DataFrame) -> DataFrame:
     return _rejected(raw, latest_listings(raw), reason)
 
 
+def unusable_updates(updates: DataFrame) -> DataFrame:
+    """The distinct rows of a listing feed that lack an id or a number, with their `reason`."""
+    reason = (
+        F.when(F.isnull("item_id"), "missing_id")
+        .when(~is_finite("price"), "no_price")
+        .when(~is_finite("duration"), "no_duration")
+    )
+    return updates.withColumn("reason", reason).where("reason IS NOT NULL").distinct()
+
+
 def ratings_of(ratings: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The ratings of the users or items whose `key` occurs in `wanted`."""
     return lookup(ratings, wanted.select(key).distinct(), key, "left_semi")

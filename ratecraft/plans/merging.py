@@ -7,8 +7,8 @@ delivering batches out of order, leads to the same tables.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.functions.scores import is_finite, is_rating
-from ratecraft.operators.cleaning import PAIR, usable_listings
+from ratecraft.functions.scores import is_rating
+from ratecraft.operators.cleaning import PAIR, unusable_updates, usable_listings
 from ratecraft.operators.updates import accepted_updates, as_stored
 from ratecraft.sources.store import Store
 
@@ -26,9 +26,10 @@ def merge_ratings(updates: DataFrame, folder: str) -> None:
     """Insert, replace or clear each pair in the batch. Updates without ids go to "quarantine"."""
     store = _open(updates.sparkSession, folder)
     rejected = updates.where("user_id IS NULL OR item_id IS NULL").distinct()
+    accepted = accepted_updates(store.read("ratings", near=updates), updates, PAIR)
     store.commit(
         add={
-            "ratings": accepted_updates(store.read("ratings"), updates, PAIR).drop("previous"),
+            "ratings": accepted.drop("previous"),
             "quarantine": rejected.withColumn("reason", F.lit("missing_id")),
         }
     )
@@ -51,13 +52,8 @@ def merge_catalog(updates: DataFrame, folder: str) -> None:
     latest, the item leaves the catalogue, just as it would in a rebuild.
     """
     store = _open(updates.sparkSession, folder)
-    reason = (
-        F.when(F.isnull("item_id"), "missing_id")
-        .when(~is_finite("price"), "no_price")
-        .when(~is_finite("duration"), "no_duration")
-    )
-    accepted = accepted_updates(store.read("catalog"), updates, ["item_id"])
-    rejected = updates.withColumn("reason", reason).where("reason IS NOT NULL").distinct()
+    accepted = accepted_updates(store.read("catalog", near=updates), updates, ["item_id"])
+    rejected = unusable_updates(updates)
     store.commit(add={"catalog": accepted.drop("previous"), "quarantine": rejected})
 
 

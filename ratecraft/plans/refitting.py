@@ -33,7 +33,7 @@ def start_user_models(
 def refit_from_updates(updates: DataFrame, folder: str) -> None:
     """Merge a batch of updates and refit the users for whom it changes any rating."""
     store = _open(updates.sparkSession, folder)
-    stored, items = store.read("ratings"), store.read("items")
+    stored, items = store.read("ratings", near=updates), store.read("items")
     accepted = materialize(accepted_updates(stored, ratings_of(updates, items, "item_id"), PAIR))
     changes = accepted.select("user_id", *rating_change()).where("old IS DISTINCT FROM new")
     changed_users = changes.select("user_id").distinct()

@@ -55,7 +55,7 @@ def apply_updates(updates: DataFrame, folder: str) -> None:
         add={
             "ratings": accepted.drop("previous"),
             "items": items.agg(*rating_moments()),
-            "sums": added_up(store.read("sums"), increments, ITEM_PAIR),
+            "sums": added_up(store.read("sums", near=increments), increments, ITEM_PAIR),
         }
     )
 

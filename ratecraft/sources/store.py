@@ -1,14 +1,13 @@
 """A folder of Parquet tables that change together or not at all."""
 
 import json
-from bisect import bisect_left
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
-from itertools import count
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,9 +15,12 @@ from ratecraft.operators.ordering import latest_rows
 from ratecraft.runtime import concurrently
 from ratecraft.sources.folders import Location
 
-MAX_UPSERT_PARTS = 16
+MAX_PARTS = 16
+BUCKET_BYTES = 256 << 20
+MAX_BUCKETS = 1 << 14
 
 Tables = Mapping[str, DataFrame]
+Entry = dict[str, Any]
 
 
 class Store:
@@ -29,7 +31,9 @@ class Store:
     commit readable, and DataFrames read earlier stay valid. One job may write at a time.
 
     Tables named in `keys` take upserts: a commit writes only the changed rows, and a key's row
-    is the one from the latest commit. All other tables only grow or are replaced.
+    is the one from the latest commit. All other tables only grow or are replaced. Now and then a
+    commit merges a table's recent folders. An older, larger one is left alone until they have
+    grown as large, and is divided into buckets by the first key.
     """
 
     def __init__(
@@ -38,10 +42,8 @@ class Store:
         self.spark = spark
         self.folder = folder
         self.keys = keys or {}
-        self.version = self._last_version()
-        self._head = {"tables": {}, "facts": {}}
-        if self.version:
-            self._head = json.loads(self._commit_file(self.version).read_text())
+        self.version = max(self._versions(), default=0)
+        self._head = self._commit(self.version) if self.version else {"tables": {}, "facts": {}}
 
     @classmethod
     def holding(cls, spark: SparkSession, folder: str, kind: str) -> "Store":
@@ -59,19 +61,18 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._head["tables"]
 
-    def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
-        """A table as of the last commit. If it doesn't exist yet, no rows shaped `like` these."""
+    def read(
+        self, name: str, like: DataFrame | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
+        """A table as of the last commit. If it doesn't exist yet, no rows shaped `like` these.
+
+        With `near`, only the buckets are read that hold those rows' values of the first key.
+        """
         if name not in self:
             if like is None:
                 raise FileNotFoundError(f"There is no table {name!r} in {self.folder}.")
             return like.limit(0)
-        table = self._head["tables"][name]
-        schema = StructType.fromJson(table["schema"])
-        paths = [f"{self.folder}/{name}/{part}" for part in table["parts"]]
-        if not table["keys"]:
-            return self.spark.read.schema(schema).parquet(*paths)
-        parts = [self.spark.read.schema(schema).parquet(path) for path in paths]
-        return _overlay(parts, table["keys"])
+        return self._read(name, self._head["tables"][name]["parts"], near)
 
     def commit(
         self,
@@ -80,15 +81,9 @@ class Store:
         facts: Mapping[str, Any] | None = None,
     ) -> None:
         """Replace some tables, append or upsert rows to others, and record `facts`."""
-        writes = {name: (rows, []) for name, rows in (replace or {}).items()}
-        for name, rows in (add or {}).items():
-            earlier = self._head["tables"][name]["parts"] if name in self else []
-            if name in self.keys and len(earlier) >= MAX_UPSERT_PARTS:
-                rows, earlier = _overlay([self.read(name), rows], self.keys[name]), []
-            writes[name] = (rows, earlier)
-        written = concurrently(
-            self.spark, *(partial(self._write, name, *write) for name, write in writes.items())
-        )
+        writes = {name: partial(self._write, name, rows) for name, rows in (replace or {}).items()}
+        writes |= {name: partial(self._add, name, rows) for name, rows in (add or {}).items()}
+        written = concurrently(self.spark, *writes.values())
         head = {
             "tables": {**self._head["tables"], **dict(zip(writes, written))},
             "facts": {**self.facts, **(facts or {})},
@@ -97,26 +92,94 @@ class Store:
         self._head = head
         self.version += 1
 
-    def _write(self, name: str, rows: DataFrame, earlier: list[str]) -> dict[str, Any]:
-        part = uuid4().hex
-        rows.write.parquet(f"{self.folder}/{name}/{part}")
-        return {
-            "schema": rows.schema.jsonValue(),
-            "keys": list(self.keys.get(name, ())),
-            "parts": [*earlier, part],
-        }
+    def obsolete_paths(self, keep: int = 1) -> list[str]:
+        """What only the commits before the last `keep` need, for a retention job to remove.
+
+        The store itself removes nothing. Folders come before the commits that name them, so a
+        retention job that stops halfway finds the rest next time.
+        """
+        if keep < 1:
+            raise ValueError("The last commit must be kept.")
+
+        def folders(versions: list[int]) -> set[str]:
+            tables = (item for v in versions for item in self._commit(v)["tables"].items())
+            return {self._path(name, part) for name, table in tables for part in table["parts"]}
+
+        versions = self._versions()
+        old, kept = versions[:-keep], versions[-keep:]
+        return [*sorted(folders(old) - folders(kept)), *(self._commit_file(v).path for v in old)]
+
+    def _read(self, name: str, parts: list[Entry], near: DataFrame | None = None) -> DataFrame:
+        table = self._head["tables"][name]
+        schema, keys = StructType.fromJson(table["schema"]), table["keys"]
+        if not keys:
+            return self.spark.read.schema(schema).parquet(*(self._path(name, p) for p in parts))
+
+        def rows_of(part: Entry) -> DataFrame:
+            rows = self.spark.read.schema(schema).parquet(self._path(name, part))
+            if near is not None and part["n_buckets"] > 1:
+                key = F.col(keys[0]).cast(schema[keys[0]].dataType)
+                buckets = near.select(_bucket(key, part["n_buckets"])).distinct().collect()
+                rows = rows.where(F.col("_bucket").isin([bucket for (bucket,) in buckets]))
+            return rows.drop("_bucket")
+
+        return _overlay([rows_of(part) for part in parts], keys)
+
+    def _add(self, name: str, rows: DataFrame) -> Entry:
+        parts, keys = self._head["tables"].get(name, {}).get("parts", []), self.keys.get(name)
+        n_kept = _parts_to_keep(parts, bool(keys))
+        if not (merged := parts[n_kept:]):
+            return self._write(name, rows, parts)
+        earlier = self._read(name, merged)
+        if not keys:
+            return self._write(name, earlier.unionByName(rows).hint("rebalance"), parts[:n_kept])
+        n_buckets = min(math.ceil(_size(merged) / BUCKET_BYTES), MAX_BUCKETS)
+        return self._write(name, _overlay([earlier, rows], keys), parts[:n_kept], n_buckets)
+
+    def _write(
+        self, name: str, rows: DataFrame, earlier: Sequence[Entry] = (), n_buckets: int = 1
+    ) -> Entry:
+        part, keys = {"folder": uuid4().hex, "n_buckets": n_buckets}, self.keys.get(name, ())
+        writer = rows.write
+        if n_buckets > 1:
+            dealt = rows.withColumn("_bucket", _bucket(F.col(keys[0]), n_buckets))
+            writer = dealt.hint("rebalance", "_bucket").write.partitionBy("_bucket")
+        writer.parquet(self._path(name, part))
+        part["bytes"] = Location(self.spark, self._path(name, part)).size()
+        return {"schema": rows.schema.jsonValue(), "keys": list(keys), "parts": [*earlier, part]}
+
+    def _path(self, name: str, part: Entry) -> str:
+        return f"{self.folder}/{name}/{part['folder']}"
 
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.folder}/commits/{version:010d}.json")
 
-    def _last_version(self) -> int:
-        """Commits are numbered without gaps, so a few probes find the last of any number."""
+    def _commit(self, version: int) -> Entry:
+        return json.loads(self._commit_file(version).read_text())
+
+    def _versions(self) -> list[int]:
+        names = Location(self.spark, f"{self.folder}/commits").names()
+        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+
+
+def _parts_to_keep(parts: list[Entry], is_keyed: bool) -> int:
+    """How many of a table's oldest parts the next commit leaves as they are."""
+    if is_keyed and parts and parts[-1]["n_buckets"] == 1 and _size(parts[-1:]) > BUCKET_BYTES:
+        return len(parts) - 1
+    if len(parts) < MAX_PARTS:
+        return len(parts)
+    n_kept = len(parts) - 2
+    while n_kept and parts[n_kept - 1]["bytes"] <= _size(parts[n_kept:]):
+        n_kept -= 1
+    return n_kept
+
+
+def _size(parts: list[Entry]) -> int:
+    return sum(part["bytes"] for part in parts)
 
-        def is_missing(version: int) -> bool:
-            return not self._commit_file(version).exists()
 
-        beyond = next(2**power for power in count() if is_missing(2**power))
-        return bisect_left(range(1, beyond), True, key=is_missing)
+def _bucket(key: Column, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
 
 
 def _overlay(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -26,7 +26,7 @@ def start_item_means(
     """
 
     def step(batch: DataFrame, store: Store) -> Tables:
-        stored = store.read("ratings", like=as_stored(batch))
+        stored = store.read("ratings", like=as_stored(batch), near=batch)
         accepted = materialize(accepted_updates(stored, batch, PAIR))
         increments = (
             accepted.select("item_id", *rating_change())
@@ -38,7 +38,8 @@ def start_item_means(
                 ).alias("total"),
             )
         )
-        totals = added_up(store.read("totals", like=increments), increments, ["item_id"])
+        before = store.read("totals", like=increments, near=accepted)
+        totals = added_up(before, increments, ["item_id"])
         return {"ratings": accepted.drop("previous"), "totals": totals}
 
     keys = {"ratings": PAIR, "totals": ["item_id"]}
@@ -63,7 +64,7 @@ def start_holdout_routing(
         of_users = batch.where("user_id IS NOT NULL")
         increments = of_users.groupBy("user_id").agg(F.count("*").alias("n_rows"))
         counts = materialize(
-            added_up(store.read("counts", like=increments), increments, ["user_id"])
+            added_up(store.read("counts", like=increments, near=batch), increments, ["user_id"])
         )
         numbered = lookup(number_within(of_users, ["user_id"], ["seq"]), counts, "user_id")
         row_no = F.expr("n_rows - group_size + position + 1").alias("user_row_no")

@@ -1,5 +1,8 @@
 """Running SQL over a data folder, and comparing tables whatever their row order."""
 
+import shutil
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -14,6 +17,12 @@ def checks(*queries):
     return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
 
 
+def prune(store, keep: int = 1) -> None:
+    """Do to a test's own store what a retention job would."""
+    for path in map(Path, store.obsolete_paths(keep)):
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

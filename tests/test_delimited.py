@@ -6,6 +6,7 @@ import pytest
 
 from ratecraft.plans import split_files
 from ratecraft.sources import delimited, uploads
+from ratecraft.sources.delimited import CsvOptions
 from ratecraft.sources.tables import LISTINGS
 from tests.comparison import assert_rows, assert_same_rows
 
@@ -22,11 +23,11 @@ def test_ratings_are_read_by_name_in_line_order(spark, tmp_path):
     path.write_bytes(
         "\ufeffrating,note,timestamp,activity_id,user_id\r\n"
         '4.5,"two\r\nlines",2024-03-01 10:00:00,7,1\r\n'
-        "five,,86400,7.0,1\r\n"
+        ",,86400,7.0,1\r\n"
         "3,,2024-03-02,,2\r\n".encode()
     )
     assert_rows(
-        delimited.read_ratings_csv(spark, str(path)),
+        delimited.read_ratings_csv(spark, str(path), CsvOptions(multiline=True)),
         "seq user_id item_id rating rated_at",
         [
             (0, 1, 7, 4.5, datetime(2024, 3, 1, 10)),
@@ -36,6 +37,60 @@ def test_ratings_are_read_by_name_in_line_order(spark, tmp_path):
     )
 
 
+def noted_ratings(path, notes, header="user_id,item_id,rating,note"):
+    """A thousand ratings, some with deliberately awkward notes that are made up for the tests."""
+    lines = (f"{n},1,4,{notes.get(n, 'fine')}" for n in range(1000))
+    path.write_text("\n".join([header, *lines]))
+    return str(path)
+
+
+def test_stray_quotes_lose_no_rows_and_files_still_split(spark, tmp_path, monkeypatch):
+    path = noted_ratings(tmp_path / "r.csv", {10: '"great', 500: '5" screen'})
+    session, n_splits, numbered = spark.newSession(), [], delimited.in_file_order
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+
+    def counted(rows):
+        n_splits.append(rows.select("_metadata.file_block_start").distinct().count())
+        return numbered(rows)
+
+    monkeypatch.setattr(delimited, "in_file_order", counted)
+    ratings = delimited.read_ratings_csv(session, path)
+    assert_rows(ratings["seq", "user_id"], "seq user_id", [(n, n) for n in range(1000)])
+    assert n_splits[0] > 5
+
+
+@pytest.mark.parametrize(
+    ("notes", "error"),
+    [({10: '"great'}, "neither closed"), ({10: '"great', 20: '"nice'}, "[Uu]nescaped quote")],
+)
+def test_an_open_quote_cannot_swallow_records(spark, tmp_path, notes, error):
+    path = noted_ratings(tmp_path / "r.csv", notes)
+    with pytest.raises(Exception, match=error):
+        delimited.read_ratings_csv(spark, path, CsvOptions(multiline=True))
+
+
+def test_unreadable_records_fail_or_are_quarantined(spark, tmp_path):
+    # Deliberately corrupted lines, made up for this test.
+    lines = ["1,x,2,3,", "1,x,2,five,", "ann,x,2,3,", "1,x,2", '1,"open,2,3,', "1,x,2,3,soon"]
+    path, folder = tmp_path / "r.csv", str(tmp_path / "quarantine")
+    path.write_text("\n".join(["user_id,note,item_id,rating,timestamp", *lines, "1,x,2,3,,more"]))
+    with pytest.raises(ValueError, match="has 6 unreadable records"):
+        delimited.read_ratings_csv(spark, str(path))
+    assert delimited.read_ratings_csv(spark, str(path), CsvOptions(quarantine=folder)).count() == 1
+    reasons = sorted(row.reason for row in spark.read.parquet(folder).collect())
+    assert reasons == ["bad_rating", "bad_timestamp", "bad_user_id", *["field_count"] * 3]
+
+
+@pytest.mark.parametrize(
+    ("header", "reason"),
+    [("user_id,item_id,rating,seq", "bad_seq"), ("note,item_id,rating,user_id", "bad_user_id")],
+)
+def test_a_file_that_parses_to_nothing_is_always_an_error(spark, tmp_path, header, reason):
+    path = noted_ratings(tmp_path / "r.csv", {}, header)
+    with pytest.raises(ValueError, match=f"1000 unreadable records.*{reason}"):
+        delimited.read_ratings_csv(spark, path, CsvOptions(quarantine=str(tmp_path / "q")))
+
+
 def test_missing_columns_are_named(spark, tmp_path):
     (tmp_path / "ratings.csv").write_text("user_id,item_id,rating\n1,2,3\n")
     assert delimited.read_ratings_csv(spark, str(tmp_path)).first().rated_at is None

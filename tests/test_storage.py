@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratecraft import runtime
 from ratecraft.sources import store as store_module
 from ratecraft.sources.store import Store
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, prune
 
 TABLE = "key int, value string"
 
@@ -28,7 +28,7 @@ def test_a_failed_commit_changes_no_table(spark, frame, tmp_path):
 
 
 def test_upserts_win_in_order_also_across_compaction(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_PARTS", 3)
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
     store = Store(spark, str(tmp_path), {"keyed": ["key"]})
     for number in range(1, 6):
         rows = frame(TABLE, [(0, f"v{number}"), (number, None)])
@@ -36,6 +36,34 @@ def test_upserts_win_in_order_also_across_compaction(spark, frame, tmp_path, mon
     reader = Store(spark, str(tmp_path))
     assert_rows(reader.read("keyed"), "key value", [(0, "v5"), *((n, None) for n in range(1, 6))])
     assert reader.read("log").count() == 10
+    assert len({Path(file).parent for file in reader.read("log").inputFiles()}) <= 3
+
+
+def test_a_pruned_store_keeps_its_head_and_takes_more_commits(spark, frame, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for number in range(1, 6):
+        rows = frame(TABLE, [(number, None)])
+        store.commit({"model": rows}, add={"log": rows}, facts={"run": number})
+    prune(store, keep=2)
+    assert [len([*(tmp_path / name).glob("[!.]*")]) for name in ("commits", "model")] == [2, 2]
+    pruned = Store(spark, str(tmp_path))
+    assert (pruned.version, pruned.facts, pruned.read("model").first().key) == (5, {"run": 5}, 5)
+    pruned.commit(add={"log": rows})
+    assert Store(spark, str(tmp_path)).read("log").count() == 6
+
+
+def test_small_batches_neither_read_nor_rewrite_a_large_table(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 60_000)
+    store = Store(spark, str(tmp_path), {"keyed": ["key"]})
+    store.commit({"keyed": spark.range(20_000).selectExpr("int(id) key", "md5(string(id)) value")})
+    batch, bucket_files = frame("key bigint", [(7,)]), []
+    for number in range(5):
+        store.commit(add={"keyed": frame(TABLE, [(7, f"v{number}")])})
+        bucket_files.append({file for file in store.read("keyed").inputFiles() if "bucket=" in file})
+    assert bucket_files[0] and all(files == bucket_files[0] for files in bucket_files)
+    near = dict(store.read("keyed", near=batch).collect())
+    assert near[7] == "v4" and len(near) < 2500 and store.read("keyed").count() == 20_000
 
 
 def test_a_second_writer_is_turned_away(spark, tmp_path):
