@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 from ratecraft.functions.arrays import numbers
 from ratecraft.functions.scores import NEUTRAL_RATING, blend
 from ratecraft.operators import vectors
-from ratecraft.operators.approximate import roughly_nearest_voters
 from ratecraft.operators.cleaning import PAIR, project_ratings
 from ratecraft.operators.joins import lookup, lookup_all
 from ratecraft.operators.neighbors import nearest_voters, votes
 from ratecraft.operators.ranking import ScoreMatrix
-from ratecraft.operators.similarity import Profiles
+from ratecraft.operators.similarity import Profiles, both_ways, similarity_table
 from ratecraft.operators.tile_votes import (
     TileSupply,
     grid_shifts,
     nearest_in_tiles,
     neighbor_type,
     packs_of,
+    similarity_packs,
 )
 from ratecraft.operators.tiles import Tile, TileSize
 from ratecraft.operators.vectors import ITEM, OPPOSITE, SIDES, USER, SideShape
@@ -51,7 +51,7 @@ class CollaborativeModel:
         id_maps: Per side, the ids that count as known. Pairs with another id score neutral.
             Without id maps every pair is scored.
         voters: In an item-based model, the ratings that vote in place of the training ratings.
-        exact_up_to: If set, the voters of an item with a higher load are found approximately.
+        crowd_size: If set, an item with more raters is searched by bounds rather than tiled.
     """
 
     entities: Mapping[str, DataFrame]
@@ -64,7 +64,7 @@ class CollaborativeModel:
     alpha: float = 0.5
     id_maps: Mapping[str, DataFrame] = field(default_factory=dict)
     voters: DataFrame | None = None
-    exact_up_to: int | None = None
+    crowd_size: int | None = None
     tile_size: TileSize = TileSize()
 
     @classmethod
@@ -109,6 +109,9 @@ class CollaborativeModel:
 
     def save(self, folder: str, **extra_facts) -> None:
         """Make this the model in `folder`. An earlier one stays in force until all is written."""
+        store = Store(self.cells.sparkSession, folder)
+        if store.facts.get("n_ratings") and not self.n_ratings:
+            raise ValueError(f"A model without ratings must not replace the one in {folder}.")
         tables = {
             "cells": self.cells,
             "user_packs": self.supply().raters,
@@ -122,10 +125,18 @@ class CollaborativeModel:
             "id_maps": list(self.id_maps),
             **{name: getattr(self, name) for name in PARAMETERS},
         }
-        Store(self.cells.sparkSession, folder).commit(tables, facts={**extra_facts, **facts})
+        store.commit(tables, facts={**extra_facts, **facts})
 
-    def with_histories(self, ratings: DataFrame) -> "CollaborativeModel":
-        """An item-based model that keeps its means and similarities but votes with `ratings`."""
+    def item_similarities(self) -> DataFrame:
+        """`item_id`, `neighbor_id` and every `similarity` that isn't 0, in both directions."""
+        pairs = similarity_table(self.profiles(ITEM)).where("similarity != 0").drop("n_common")
+        return both_ways(pairs).toDF("item_id", "neighbor_id", "similarity")
+
+    def with_histories(self, ratings: DataFrame, similarities: DataFrame) -> "CollaborativeModel":
+        """An item-based model that keeps its means but votes with `ratings` on unrated items.
+
+        Of the stored `item_similarities`, tiles receive only those to items in `ratings`.
+        """
         ratings = project_ratings(ratings)
         counts = ratings.groupBy("user_id").agg(F.count("*").alias("user_count"))
         with_items = lookup_all(ratings, [(counts, "user_id"), (self.entities[ITEM], "item_id")])
@@ -137,7 +148,10 @@ class CollaborativeModel:
                 "hub_weights AS item_hub_weights",
             )
         )
-        supply = replace(self.supply(), histories=packs_of(voters, USER, ["item_residual"]))
+        rated = voters.selectExpr("item_id AS neighbor_id").distinct()
+        needed = similarity_packs(similarities.join(rated, "neighbor_id", "left_semi"))
+        histories = packs_of(voters, USER, ["item_residual"])
+        supply = replace(self.supply(), histories=histories, similarities=materialize(needed))
         return replace(self, alpha=0.0, voters=voters, supply=lambda: supply)
 
     def profiles(self, side: str) -> Profiles:
@@ -159,29 +173,27 @@ class CollaborativeModel:
         )
 
     def neighbors(
-        self, pairs: DataFrame, sides: Sequence[str] = SIDES, k: int | None = None
+        self, pairs: DataFrame, sides: Sequence[str] = SIDES, counts: Sequence[int] = ()
     ) -> DataFrame:
         """Who votes on each distinct pair.
 
-        Adds `side`, `rank`, `neighbor_id`, `similarity` and the neighbour's `residual`.
+        Adds `side`, `rank`, `neighbor_id`, `similarity` and the neighbour's `residual`. Given
+        `counts` in place of `k`, the voters from one count to the next may come as a single row
+        that votes as they do together.
         """
-        k, size, supply = k or self.k, self.tile_size, self.supply()
-        loads = (
-            (supply.measures(side).selectExpr(f"{side}_id", f"load AS {side}_load"), f"{side}_id")
-            for side in SIDES
-        )
-        asked = materialize(lookup_all(pairs.select(*PAIR), loads).distinct())
-
-        steps = []
-        if self.exact_up_to is not None:
-            crowded = F.col("item_load") > self.exact_up_to
-            roughly = partial(roughly_nearest_voters, k=k)
-            steps += [partial(self._search, roughly, asked.where(crowded), side) for side in sides]
-            asked = asked.where(~crowded)
+        k, size, supply = max(counts, default=self.k), self.tile_size, self.supply()
+        loads = [
+            (supply.measures(USER).selectExpr("user_id", "load AS user_load"), "user_id"),
+            (supply.measures(ITEM).selectExpr("item_id", "load AS item_load", "length"), "item_id"),
+        ]
+        asked = materialize(lookup_all(pairs.select(*PAIR).distinct(), loads))
+
         fits = F.greatest("user_load", "item_load") <= size.row_load
+        if self.crowd_size is not None:
+            fits &= F.col("length") <= self.crowd_size
         by_joins = partial(nearest_voters, k=k, size=size)
-        steps += [partial(self._search, by_joins, asked.where(~fits), side) for side in sides]
-        in_tiles = partial(nearest_in_tiles, supply, asked.where(fits), sides, k, size)
+        steps = [partial(self._search, by_joins, asked.where(~fits), side) for side in sides]
+        in_tiles = partial(nearest_in_tiles, supply, asked.where(fits), sides, k, size, counts)
         found = concurrently(pairs.sparkSession, in_tiles, *steps)
         neighbor_id = F.col("neighbor_id").cast(neighbor_type(asked, sides))
         parts = (rows.withColumn("neighbor_id", neighbor_id) for rows in found if rows is not None)
@@ -218,7 +230,8 @@ class CollaborativeModel:
 
         Also adds `{side}_potential`. No known pair scores above the sum of its two potentials.
         """
-        table = self._standing(side).join(self.supply().measures(side), f"{side}_id", "full")
+        measures = self.supply().measures(side).drop("length")
+        table = self._standing(side).join(measures, f"{side}_id", "full")
         own_weight = self.alpha if side == USER else 1 - self.alpha
         potential = blend(own_weight, f"{side}_mean", F.zeroifnull("swing"))
         return self._with_defaults(lookup(rows, table, f"{side}_id", "left"), side).select(
@@ -256,7 +269,7 @@ class CollaborativeModel:
         self, pairs: DataFrame, counts: Sequence[int], sides: Sequence[str]
     ) -> DataFrame:
         """The pairs, stored, with the `_standing` of both ids and the shifts of their `votes`."""
-        voted = votes(self.neighbors(pairs, sides, max(counts)), PAIR, sides, counts)
+        voted = votes(self.neighbors(pairs, sides, counts), PAIR, sides, counts)
         standings = ((self._standing(side), f"{side}_id") for side in SIDES)
         joined = lookup_all(pairs, [(materialize(voted), PAIR), *standings], "left")
         return reduce(self._with_defaults, SIDES, materialize(joined))

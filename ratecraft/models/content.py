@@ -1,20 +1,24 @@
 """The content model: item features, and a linear model of each user's taste for them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions.arrays import dot_products, numbers
 from ratecraft.functions.scores import sparse_dot
 from ratecraft.models.featurizer import Featurizer
+from ratecraft.operators.features import vector_cells
 from ratecraft.operators.ids import with_catalog_index
 from ratecraft.operators.joins import lookup, lookup_all
 from ratecraft.operators.profiling import mean_rating
 from ratecraft.operators.score_moments import with_mean_score
 from ratecraft.operators.tiles import Tile
 from ratecraft.operators.user_models import FitSettings, fit_users, solve_users
+from ratecraft.operators.waves import EVERYTHING, Shelves
 from ratecraft.runtime import concurrently, materialize
 from ratecraft.sources.store import Store, Tables
 
@@ -82,14 +86,17 @@ class ContentModel:
     def save(self, folder: str, extra_tables: Tables | None = None, **extra_facts) -> None:
         """Make this the model in `folder`. An earlier one stays in force until all is written."""
         spark = self.items.sparkSession
+        store = Store(spark, folder)
+        if store.facts.get("fallback") is not None and self.fallback is None:
+            raise ValueError(f"A model without ratings must not replace the one in {folder}.")
         (item_map, n_items), n_models = concurrently(
             spark, lambda: with_catalog_index(self.items.select("item_id", "seq")), self.users.count
         )
         tables = {"items": self.items, "item_map": item_map, "users": self.users}
         facts = {"kind": KIND, "fallback": self.fallback, "n_items": n_items, "n_models": n_models}
-        Store(spark, folder).commit(
+        store.commit(
             {**(extra_tables or {}), **self.featurizer.tables, **tables},
-            facts={**extra_facts, **self.featurizer.facts, **facts},
+            facts={**extra_facts, **self.featurizer.facts, **facts, "n_feeds": 0},
         )
 
     def with_feature_mean_fallback(self) -> "ContentModel":
@@ -121,6 +128,52 @@ class ContentModel:
         """Add `kind`, `intercept` and `mean_score` over the catalogue to distinct users."""
         return with_mean_score(self.with_user_model(users), self.items, ["user_id"]).drop("weights")
 
+    def shelves(self, items: DataFrame) -> Shelves:
+        """The most that a user's model can score for these `items`, by the labels it favours.
+
+        An item has one label per field, numbers and terms within the ranges that `items` show, and
+        terms of unit length. It counts for the shelf of its label with the highest weight.
+        """
+        encoder = self.featurizer.encoder
+        first_term = encoder.width + self.featurizer.scaler.width
+        others = vector_cells(items, "features").where(F.col("feature_idx") >= encoder.width)
+        field_starts, ranges = concurrently(
+            items.sparkSession,
+            encoder.values.groupBy("field").min("position").collect,
+            others.groupBy("feature_idx").agg(F.min("value"), F.max("value")).collect,
+        )
+        listed = ", ".join(f"{idx}, array({low!r}D, {high!r}D)" for idx, low, high in ranges)
+        range_of = F.expr(f"CAST(map({listed}) AS map<int, array<double>>)")
+        weights, zero = F.map_entries("weights"), F.lit(0.0)
+
+        def total(start: int, stop: int, term: Callable[[Column, Column], Column]) -> Column:
+            inside = F.filter(weights, lambda w: w["key"].between(start, stop - 1))
+            return F.aggregate(inside, zero, lambda sum, w: sum + term(w["key"], w["value"]))
+
+        def at_best(feature: Column, weight: Column) -> Column:
+            return F.greatest(weight * range_of[feature][0], weight * range_of[feature][1], zero)
+
+        def shelf(label: Column) -> Column:
+            def best_in(start: int, stop: int) -> Column:
+                of_field = F.filter(liked, lambda w: w["key"].between(start, stop - 1))["value"]
+                return F.zeroifnull(F.array_max(F.filter(of_field, lambda w: w <= label["value"])))
+
+            bounds = sorted([encoder.width, *(start for _, start in field_starts)])
+            reach = sum((best_in(*field) for field in pairwise(bounds)), unlabelled)
+            return F.struct(label["key"].alias("shelf"), reach.alias("reach"))
+
+        terms = first_term, self.featurizer.width
+        length = F.sqrt(total(*terms, lambda _, weight: F.pow(F.greatest(weight, zero), 2)))
+        of_text = F.least(total(*terms, at_best), length)
+        unlabelled = F.col("intercept") + total(encoder.width, first_term, at_best) + of_text
+        liked = F.filter(weights, lambda w: (w["key"] < encoder.width) & (w["value"] > 0))
+        anywhere = F.struct(F.lit(EVERYTHING).alias("shelf"), unlabelled.alias("reach"))
+        labels = F.filter(F.map_keys("features"), lambda feature: feature < encoder.width)
+        return Shelves(
+            F.concat(F.array(anywhere), F.transform(liked, shelf)),
+            F.array_prepend(labels, EVERYTHING),
+        )
+
     @staticmethod
     def score_matrix(tile: Tile) -> np.ndarray:
         """`predict` for a tile whose rows went through `with_user_model` and `with_features`."""

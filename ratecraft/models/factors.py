@@ -46,11 +46,15 @@ class FactorModel:
         damping: float = 4.0,
         iterations: int = 8,
         seed: int = 42,
+        tolerance: float = 1e-3,
     ) -> "FactorModel":
-        """Fit the offsets, then factorise what they leave with alternating least squares."""
+        """Fit the offsets to `tolerance`, then factorise the rest by alternating least squares.
+
+        A trial that holds some ratings back measures the trust. The factors learn from all.
+        """
         spark = ratings.sparkSession
         ratings = project_ratings(ratings)
-        mean, *offsets = fit_offsets(ratings, damping, tolerance=0.05)
+        mean, *offsets = fit_offsets(ratings, damping, tolerance)
         numbering = (partial(_indexed, *pair) for pair in zip(offsets, SIDES))
         indexed = dict(zip(SIDES, concurrently(spark, *numbering)))
         residual = F.col("rating") - F.lit(mean) - F.col("user.offset") - F.col("item.offset")
@@ -61,16 +65,24 @@ class FactorModel:
         )
 
         is_check = F.pmod(F.xxhash64(*SIDES), CHECK_EVERY) == 0
-        n_learned = residuals.where(~is_check).count()
-        if not n_learned:
+        n_ratings, n_checks = residuals.agg(F.count("*"), F.count_if(is_check)).first()
+        if n_checks == n_ratings:
             none = F.lit(None).cast("array<float>")
             return cls(mean, {s: indexed[s].withColumn("factors", none) for s in SIDES}, 0.0)
-        als = ALS(rank=rank, regParam=penalty, maxIter=iterations, seed=seed, checkpointInterval=5)
-        als.setNumBlocks(task_count(spark, n_learned, RATINGS_PER_BLOCK))
-        learned = als.setColdStartStrategy("drop").fit(residuals.where(~is_check))
+
+        def factorized(rows: DataFrame) -> ALSModel:
+            als = ALS(rank=rank, regParam=penalty, maxIter=iterations, seed=seed)
+            als.setNumBlocks(task_count(spark, n_ratings, RATINGS_PER_BLOCK))
+            return als.setCheckpointInterval(5).setColdStartStrategy("drop").fit(rows)
+
+        learned, trust = concurrently(
+            spark,
+            lambda: factorized(residuals),
+            lambda: _trust(factorized(residuals.where(~is_check)), residuals.where(is_check)),
+        )
         factors = {USER: learned.userFactors, ITEM: learned.itemFactors}
         sides = {s: indexed[s].join(factors[s].toDF("id", "factors"), "id", "left") for s in SIDES}
-        return cls(mean, sides, _trust(learned, residuals.where(is_check)))
+        return cls(mean, sides, trust)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FactorModel":

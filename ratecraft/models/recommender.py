@@ -21,7 +21,7 @@ from ratecraft.operators import ranking
 from ratecraft.operators.joins import join_groups, with_group_sizes
 from ratecraft.operators.tiles import Tile, Tiling, tile_grid
 from ratecraft.operators.vectors import ITEM, USER
-from ratecraft.operators.waves import FIRST_WAVE, rank_in_waves
+from ratecraft.operators.waves import FIRST_WAVE, rank_in_waves, single_shelf
 from ratecraft.runtime import concurrently, materialize, materialize_all, task_count
 
 DEFAULT_BETA = 0.5
@@ -103,6 +103,7 @@ class Recommender:
             self._ceiling,
             self.decimals,
             self.first_wave,
+            partial(self.content.shelves, candidates) if self.content else single_shelf,
         )
         return lists.selectExpr(
             "query_id AS request_id", "rank", "candidate_id AS item_id", "score"
@@ -135,14 +136,12 @@ class Recommender:
 
     @property
     def _ceiling(self) -> Column:
-        """A score that a query can't exceed with any candidate of the given `potential`."""
+        """A score that a query can't exceed on a shelf of the given `reach` and `potential`."""
         parts = []
         if self.collaborative:
             parts.append(F.expr(f"greatest(user_potential + potential, {NEUTRAL_RATING})"))
         if self.content:
-            # The features of catalogue items lie from 0 to 1.
-            gains = "aggregate(map_values(weights), 0D, (total, w) -> total + greatest(w, 0D))"
-            parts.append(F.expr(f"intercept + {gains}"))
+            parts.append(F.col("reach"))
         bound = F.when(F.col("beta").between(0, 1), blend(F.col("beta"), parts[0], parts[-1]))
         return self._clipped(F.greatest(bound.otherwise(float("inf")), F.lit(NEUTRAL_RATING)))
 

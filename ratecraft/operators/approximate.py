@@ -2,7 +2,8 @@
 
 High similarity needs large weights of equal sign. So a cell is matched only with the strongest
 like-minded cells of its group, and the pairs that look best by these partial sums are then
-measured exactly. Every similarity that comes out is the true one.
+measured exactly. Every similarity that comes out is the true one. How deep the groups must be read
+depends on the data, so both searches measure their recall and widen until it is met.
 """
 
 from dataclasses import replace
@@ -10,6 +11,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecraft.operators.hub_search import search_pools
 from ratecraft.operators.joins import lookup
 from ratecraft.operators.ordering import top_k
 from ratecraft.operators.partners import ASK, best_partners
@@ -18,69 +20,110 @@ from ratecraft.operators.similarity import (
     Profiles,
     as_neighbors,
     by_similarity,
+    cosine,
+    products,
     similarity_of,
 )
 from ratecraft.operators.tiles import TileSize
+from ratecraft.operators.widening import probes_of, widened
 from ratecraft.runtime import materialize, task_count
 
-DEPTH = 64
 SHORTLIST_MARGIN = 15
+UNORDERED = ["least(entity, neighbor) AS entity", "greatest(entity, neighbor) AS neighbor"]
 
 
-def roughly_most_similar(profiles: Profiles, k: int, depth: int = DEPTH) -> DataFrame:
-    """About what `most_similar` returns, at `depth` products per rating."""
-    cells = _signed_cells(profiles).selectExpr("*", "0L AS pool")
-    best = _roughly_best(profiles, cells, cells, k, depth, others_only=True)
-    return best.select("entity", "rank", "neighbor", "similarity")
-
-
-def roughly_nearest_voters(
-    profiles: Profiles, targets: DataFrame, k: int, depth: int = DEPTH
+def roughly_most_similar(
+    profiles: Profiles, k: int, depth: int = 64, recall: float = 0.94, coverage: float = 0.98
 ) -> DataFrame:
-    """About what `nearest_voters` returns where there are many voters, however many they are.
+    """About what `most_similar` returns, starting at `depth` products per rating.
 
-    Only voters with positive similarity are found; among many, the others carry no weight.
+    The probes get `recall` of their true similarities, and `coverage` of those with a neighbour
+    get one.
     """
-    targets = targets.selectExpr("entity", "other AS pool")
-    voters = profiles.voters.selectExpr("entity", "other AS pool", "residual")
-    voters = lookup(voters, targets.select("pool").distinct(), "pool", "left_semi")
-    asking, offered = (
-        lookup(_signed_cells(profiles), rows.select(*ASK), "entity") for rows in (targets, voters)
-    )
-    best = materialize(_roughly_best(profiles, asking, offered, k, depth, others_only=False))
-    voting = lookup(best, as_neighbors(voters), ["pool", "neighbor"])
-    return voting.withColumnRenamed("pool", "other")
+    everyone = materialize(profiles.entities.selectExpr("entity", "0L AS pool", "hub_weights"))
+    probes = probes_of(everyone, "entity")
+    cells = _signed_cells(profiles).selectExpr("*", "0L AS pool")
+
+    def totals(lists: DataFrame) -> tuple[float, int]:
+        of_probes = lists.join(probes, "entity", "left_semi")
+        return of_probes.selectExpr("zeroifnull(sum(similarity))", "count_if(rank = 1)").first()
+
+    def search(effort: int) -> DataFrame:
+        # No group is larger than the depth here, so none needs to be treated as a hub.
+        shape = {"group_size": F.lit(depth * effort), "hub_weights": F.array().cast("array<double>")}
+        shortlists = best_partners(
+            replace(profiles, hubs=[]),
+            cells.withColumns(shape),
+            _strongest(cells, depth * effort).withColumns(shape),
+            k + SHORTLIST_MARGIN * effort,
+            positive_others=True,
+            size=TileSize(),
+        )
+        measured = similarity_of(profiles, materialize(shortlists.select(*ASK, "neighbor")))
+        return top_k(measured.where("similarity > 0"), ASK, by_similarity(), k)
+
+    def is_good(found: DataFrame) -> bool:
+        similarity, n_served = totals(found)
+        return similarity >= recall * best and n_served >= coverage * n_servable
+
+    best, n_servable = totals(search_pools(profiles, probes, everyone, k, TileSize(), True))
+    found = widened(search, is_good, everyone.count() / min(depth, SHORTLIST_MARGIN))
+    return found.select("entity", "rank", "neighbor", "similarity")
 
 
 def strong_pairs(
-    profiles: Profiles, threshold: float, sample_size: int = 32, depth: int = 256
+    profiles: Profiles,
+    threshold: float,
+    sample_size: int = 32,
+    depth: int = 256,
+    recall: float = 0.95,
 ) -> DataFrame:
     """Most pairs `entity < neighbor` whose `similarity` reaches `threshold`, and no others.
 
     Every vector keeps about `sample_size` cells, each with a chance in proportion to its squared
     weight. All vectors draw the same lot for the same group, so similar ones keep the same cells
     (threshold sampling; Daliri et al., 2024). Pairs whose samples suggest half the threshold are
-    measured.
+    measured. Samples and `depth` grow until `recall` of the probes' pairs are found.
     """
+    of_probes = lookup(profiles.cells, probes_of(profiles.entities, "entity"), "entity", "left_semi")
+    truth = materialize(
+        products(of_probes, profiles.cells, profiles.tasks())
+        .groupBy("entity", "neighbor")
+        .agg(cosine(F.sum("product")).alias("similarity"))
+        .where((F.col("similarity") >= threshold) & (F.col("entity") != F.col("neighbor")))
+        .selectExpr(*UNORDERED)
+    )
 
+    def search(effort: int) -> DataFrame:
+        suspects = _suspects(profiles, threshold / 2, sample_size * effort, depth * effort)
+        return similarity_of(profiles, suspects).where(F.col("similarity") >= threshold)
+
+    def is_good(found: DataFrame) -> bool:
+        n_found = truth.join(found, ["entity", "neighbor"], "left_semi").count()
+        return n_found >= recall * truth.count()
+
+    return widened(search, is_good, profiles.cells.count())
+
+
+def _suspects(profiles: Profiles, least: float, sample_size: int, depth: int) -> DataFrame:
     def chance(weight: str) -> Column:
         return F.least(F.lit(1.0), sample_size * F.pow(weight, 2))
 
     lot = F.pmod(F.xxhash64("other"), 1 << 30) / (1 << 30)
     sampled = _signed_cells(profiles).where(lot < chance("weight"))
-    n_tasks = task_count(sampled.sparkSession, sampled.count() * depth, PRODUCTS_PER_TASK)
-    strongest = as_neighbors(_strongest(sampled, ["other"], depth))
+    n_products = min(sampled.count() * depth, profiles.n_products + profiles.n_hub_products)
+    n_tasks = task_count(sampled.sparkSession, n_products, PRODUCTS_PER_TASK)
+    strongest = as_neighbors(_strongest(sampled, depth))
     both_kept = F.least(chance("weight"), chance("neighbor_weight"))
-    suspects = (
+    return materialize(
         lookup(sampled.repartition(n_tasks, "entity"), strongest, "other")
         .where("entity != neighbor")
         .groupBy("entity", "neighbor")
         .agg(F.sum(F.col("weight") * F.col("neighbor_weight") / both_kept).alias("estimate"))
-        .where(F.col("estimate") >= threshold / 2)
-        .selectExpr("least(entity, neighbor) AS entity", "greatest(entity, neighbor) AS neighbor")
+        .where(F.col("estimate") >= least)
+        .selectExpr(*UNORDERED)
+        .distinct()
     )
-    measured = similarity_of(profiles, materialize(suspects.distinct()))
-    return measured.where(F.col("similarity") >= threshold)
 
 
 def _signed_cells(profiles: Profiles) -> DataFrame:
@@ -89,22 +132,6 @@ def _signed_cells(profiles: Profiles) -> DataFrame:
     return cells.selectExpr("entity", "xxhash64(other, weight > 0) AS other", "weight")
 
 
-def _strongest(cells: DataFrame, group: list[str], depth: int) -> DataFrame:
-    return materialize(top_k(cells, group, [F.abs("weight").desc(), "entity"], depth).drop("rank"))
-
-
-def _roughly_best(
-    profiles: Profiles, asking: DataFrame, offered: DataFrame, k: int, depth: int, others_only: bool
-) -> DataFrame:
-    # No group is larger than `depth` here, so none needs to be treated as a hub.
-    shape = {"group_size": F.lit(depth), "hub_weights": F.array().cast("array<double>")}
-    shortlists = best_partners(
-        replace(profiles, hubs=[]),
-        asking.withColumns(shape),
-        _strongest(offered, ["pool", "other"], depth).withColumns(shape),
-        k + SHORTLIST_MARGIN,
-        others_only,
-        TileSize(),
-    )
-    measured = similarity_of(profiles, materialize(shortlists.select(*ASK, "neighbor")))
-    return top_k(measured.where("similarity > 0"), ASK, by_similarity(), k)
+def _strongest(cells: DataFrame, depth: int) -> DataFrame:
+    strongest = top_k(cells, ["other"], [F.abs("weight").desc(), "entity"], depth)
+    return materialize(strongest.drop("rank"))

@@ -35,7 +35,7 @@ def lookup_all(
     joined = rows
     for table, on in tables:
         keys, columns = [on] if isinstance(on, str) else list(on), joined.columns
-        if _is_small(table) or (hot := hot_keys(tuple(keys))) is None:
+        if is_small(table) or (hot := hot_keys(tuple(keys))) is None:
             joined = joined.join(table, keys, how)
         else:
             joined = _salted_join(joined, table, keys, how, hot)
@@ -115,7 +115,7 @@ def _every_slice(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count.cast("int") - 1))
 
 
-def _is_small(table: DataFrame) -> bool:
+def is_small(table: DataFrame) -> bool:
     """Whether the table, or all that it is derived from, is under the broadcast threshold."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     planning = table._jdf.queryExecution()

@@ -67,8 +67,7 @@ def _tiled(asking: DataFrame, offered: DataFrame, n_tiles: int) -> Tiling:
     tiling = Tiling({"asking": cells}, n_tiles)
     members = offered.withColumnRenamed("pool", "cell")
     groups = packed(members, ["cell", "other"], "group_size", ["entity", "weight", "hub_weights"])
-    touched = tiling.distinct(cells, "other").join(groups, ["cell", "other"])
-    return tiling.adding({"groups": touched})
+    return tiling.adding({"groups": tiling.packs_for(cells, groups, "cell", "other")})
 
 
 def _in_tile(k: int, positive_others: bool, tile: Tile) -> Iterator[pa.RecordBatch]:

@@ -37,6 +37,13 @@ def packs_of(cells: DataFrame, side: str, values: Sequence[str]) -> DataFrame:
     return packed(cells, [f"{side}_id"], f"{side}_count", columns, load, swing)
 
 
+def similarity_packs(similarities: DataFrame) -> DataFrame:
+    """Fold each item's `neighbor_id` and `similarity` into packs that can stand in for ballots."""
+    sized = lookup(similarities, similarities.groupBy("item_id").count(), "item_id")
+    measures = F.count("*").alias("load"), F.lit(0.0).alias("swing")
+    return packed(sized, ["item_id"], "count", ["neighbor_id", "similarity"], *measures)
+
+
 @dataclass(frozen=True)
 class TileSupply:
     """The ratings that tiles are stocked from.
@@ -46,11 +53,13 @@ class TileSupply:
             side votes and `item_residual` if the item side does.
         raters: Packs of all training users, with `user_weight` and `item_weight`.
         ballots: Packs of each item's voters, with their `user_residual`.
+        similarities: If the item side alone votes, `similarity_packs` that replace the raters.
     """
 
     histories: DataFrame
     raters: DataFrame
     ballots: DataFrame
+    similarities: DataFrame | None = None
 
     @classmethod
     def of(cls, cells: DataFrame) -> "TileSupply":
@@ -61,37 +70,44 @@ class TileSupply:
         return cls(by_user, by_user, by_item)
 
     def measures(self, side: str) -> DataFrame:
-        """The `load` and `swing` of each user or item."""
-        packs = self.histories if side == USER else self.ballots
+        """The `load` and `swing` of each user or item, and the `length` of its packs."""
+        packs, members = (self.histories, "item_id") if side == USER else (self.ballots, "user_id")
+        if side == ITEM and self.similarities is not None:
+            packs, members = self.similarities, "neighbor_id"
         return packs.groupBy(f"{side}_id").agg(
-            F.sum("load").alias("load"), F.max("swing").alias("swing")
+            F.sum("load").alias("load"),
+            F.max("swing").alias("swing"),
+            F.sum(F.size(members)).alias("length"),
         )
 
     def stock(self, tiling: Tiling, users: str, items: str, sides: Sequence[str]) -> Tiling:
         """Add the ratings behind the `user_id` of table `users` and `item_id` of table `items`."""
-
-        def packs_for(rows: DataFrame, packs: DataFrame, key: str) -> DataFrame:
-            return tiling.distinct(rows, key).join(packs, key)
-
         own = [{USER: "user_weight", ITEM: "item_residual"}[side] for side in sides]
         histories = self.histories.select("user_id", "item_id", *own)
+        tables = {"histories": tiling.packs_for(tiling.tables[users], histories, "user_id")}
+        if self.similarities is not None:
+            similarities = tiling.packs_for(tiling.tables[items], self.similarities, "item_id")
+            return tiling.adding({**tables, "similarities": similarities})
         raters = self.raters.select("user_id", "item_id", *(f"{side}_weight" for side in sides))
-        ballots = packs_for(tiling.tables[items], self.ballots, "item_id")
+        ballots = tiling.packs_for(tiling.tables[items], self.ballots, "item_id")
         voters = ballots.withColumn("user_id", F.explode("user_id"))
-        tables = {
-            "histories": packs_for(tiling.tables[users], histories, "user_id"),
-            "raters": packs_for(voters, raters, "user_id"),
-        }
+        tables["raters"] = tiling.packs_for(voters, raters, "user_id")
         return tiling.adding({**tables, "ballots": ballots} if USER in sides else tables)
 
 
 def nearest_in_tiles(
-    supply: TileSupply, pairs: DataFrame, sides: Sequence[str], k: int, size: TileSize
+    supply: TileSupply,
+    pairs: DataFrame,
+    sides: Sequence[str],
+    k: int,
+    size: TileSize,
+    counts: Sequence[int] = (),
 ) -> DataFrame:
     """The `k` nearest voters on each side of distinct pairs with `user_load` and `item_load`.
 
     Pairs are tiled by item, so each item's raters travel once. A block of items that is asked
-    about very often is split further by user.
+    about very often is split further by user. With `counts`, the voters from one count to the next
+    leave the tile as one row.
     """
     item_loads = pairs.select("item_id", "item_load").distinct()
     total_load = item_loads.agg(F.sum("item_load")).first()[0] or 0
@@ -107,7 +123,7 @@ def nearest_in_tiles(
     id_type = neighbor_type(pairs, sides)
 
     def kernel(tile: Tile) -> Iterator[pa.RecordBatch]:
-        return (_nearest(tile, side, k, id_type == "string") for side in sides)
+        return (_nearest(tile, side, k, counts, id_type == "string") for side in sides)
 
     return supply.stock(Tiling({"pairs": placed}, n_blocks), "pairs", "pairs", sides).map(
         kernel,
@@ -130,11 +146,17 @@ def grid_shifts(tile: Tile, side: str, k: int) -> np.ndarray:
     return (shifts if side == USER else shifts.T)[positions(user_ids, users)]
 
 
-def _nearest(tile: Tile, side: str, k: int, as_text: bool) -> pa.RecordBatch:
+def _nearest(tile: Tile, side: str, k: int, counts: Sequence[int], as_text: bool) -> pa.RecordBatch:
     user_ids, item_ids = tile["pairs"].field("user_id"), tile["pairs"].field("item_id")
     poll = _poll(tile, side, pc.unique(user_ids), pc.unique(item_ids))
     asked = (user_ids, item_ids) if side == USER else (item_ids, user_ids)
     rows, ranks, voters, similarity, residual = poll.nearest(*asked, k)
+    if counts:
+        firsts = np.flatnonzero(np.isin(ranks - 1, [0, *counts]))
+        totals = np.add.reduceat(similarity * residual, firsts)
+        similarity = np.add.reduceat(np.abs(similarity), firsts)
+        residual = totals / np.where(similarity > 0, similarity, 1)
+        rows, ranks, voters = rows[firsts], ranks[firsts], voters[firsts]
     return pa.record_batch(
         {
             "side": pa.repeat(side, len(rows)),
@@ -152,6 +174,12 @@ def _poll(tile: Tile, side: str, users: pa.Array, items: pa.Array) -> Poll:
     def cells(table: str, value: str) -> Cells:
         return Cells(*unfolded(tile[table], f"{side}_id", f"{OPPOSITE[side]}_id", value))
 
+    if "similarities" in tile:
+        # Against unit vectors with a single entry, the dot products are the given similarities.
+        given = Cells(*unfolded(tile["similarities"], "item_id", "neighbor_id", "similarity"))
+        rated = pc.unique(given.other)
+        units = Cells(rated, rated, pa.repeat(1.0, len(rated)))
+        return Poll(items, users, given, units, cells("histories", "item_residual"))
     peers = cells("raters", f"{side}_weight")
     if side == USER:
         own, ballots = cells("histories", "user_weight"), cells("ballots", "user_residual")

@@ -8,6 +8,7 @@ A *query* asks for scores and a *candidate* receives them. If they have a `cell`
 only within the same one. A cell is cut into as many tiles as its size demands.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -16,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.operators.joins import lookup
+from ratecraft.operators.joins import is_small, lookup
 from ratecraft.runtime import materialize, task_count, type_of
 
 TILE = ["cell", "tile"]
 TILES_PER_CORE = 3
 MIN_QUERIES_PER_TILE = 256
 ROWS_PER_PACK = 4096
+MAX_LANES = 64
 
 Tile = Mapping[str, pa.StructArray]
 
@@ -51,9 +53,21 @@ class Tiling:
     def adding(self, tables: Mapping[str, DataFrame]) -> "Tiling":
         return replace(self, tables={**self.tables, **tables})
 
-    def distinct(self, rows: DataFrame, key: str) -> DataFrame:
-        """Each tile's values of `key`, spread widely enough to be joined with bulky rows."""
-        return rows.select(*TILE, key).repartition(self.n_tasks, "tile", key).distinct()
+    def packs_for(self, rows: DataFrame, packs: DataFrame, *keys: str) -> DataFrame:
+        """For each tile, the `packs` whose `keys` occur in its `rows`.
+
+        A long vector is wanted by many tiles. Its packs go through several lanes, each of which
+        serves some of the tiles, so that no single task copies them for all.
+        """
+        wanted = rows.select(*TILE, keys[-1]).repartition(self.n_tasks, "tile", keys[-1]).distinct()
+        if is_small(packs):
+            return wanted.join(packs, list(keys))
+        members = next(name for name, kind in packs.dtypes if kind.startswith("array"))
+        is_long = F.size(members) > ROWS_PER_PACK // 4
+        n_lanes = min(math.isqrt(self.n_tasks) + 1, MAX_LANES)
+        lanes = packs.where(is_long).withColumn("lane", F.explode(F.lit(list(range(n_lanes)))))
+        served = wanted.withColumn("lane", F.col("tile") % n_lanes).join(lanes, [*keys, "lane"])
+        return wanted.join(packs.where(~is_long), list(keys)).unionByName(served.drop("lane"))
 
     def map(self, kernel: Callable[[Tile], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
         """Call `kernel` once per tile with that tile's rows of every table."""

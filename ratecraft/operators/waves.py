@@ -5,10 +5,14 @@ outright. Each wave is cut into bands by `potential`, the candidate's part in an
 its scores, and a query meets only the bands that could beat its list. The longer the catalogue,
 the better the lists become and the smaller the share of each wave that is scored. A list that is
 full of top marks is final.
+
+Candidates may also stand on *shelves*, such as those of their labels. A query whose list no other
+candidate could enter then meets only the shelves that it favours.
 """
 
 from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +27,23 @@ WAVE_GROWTH = 4
 # The share of a band and all higher ones that the higher ones hold.
 BAND_SHRINK = 2 / 3
 BOUND_SLACK = 1e-12
+EVERYTHING = -1
+
+
+class Shelves(NamedTuple):
+    """Two arrays that both start with the shelf `EVERYTHING`.
+
+    A candidate lists each `shelf` that it stands on. A query lists structs of `shelf` and `reach`,
+    so that every candidate stands on one whose reach gives a valid ceiling for it.
+    """
+
+    of_query: Column
+    of_candidate: Column
+
+
+def single_shelf() -> Shelves:
+    shelf = F.lit(EVERYTHING).alias("shelf")
+    return Shelves(F.array(F.struct(shelf, F.lit(0.0).alias("reach"))), F.array(shelf))
 
 
 def rank_in_waves(
@@ -32,11 +53,12 @@ def rank_in_waves(
     ceiling: Column,
     decimals: int,
     first_wave: int = FIRST_WAVE,
+    make_shelves: Callable[[], Shelves] = single_shelf,
 ) -> DataFrame:
     """The result of `merge_lists` on `contenders_of(queries, candidates)`, with less scoring.
 
-    `ceiling` is a score that no pair exceeds. It is an expression over a query's columns and a
-    candidate's `potential`, and doesn't fall as the potential rises.
+    `ceiling` is a score that no pair exceeds. It is an expression over a query's columns, a
+    shelf's `reach` and a candidate's `potential`, and doesn't fall as either of those rises.
     """
     (n_candidates, highest), (max_size,) = concurrently(
         queries.sparkSession,
@@ -46,6 +68,7 @@ def rank_in_waves(
     if n_candidates <= first_wave or max_size is None:
         return merge_lists(contenders_of(queries, candidates), decimals, max_size or 1)
 
+    shelves = make_shelves()
     numbered, _ = number_rows(candidates, ["tie_order"])
 
     def wave(start: int, stop: int) -> DataFrame:
@@ -55,25 +78,34 @@ def rank_in_waves(
         rounded("last", decimals) < rounded(ceiling + BOUND_SLACK, decimals)
     )
     contenders = contenders_of(queries, wave(0, first_wave))
+    stakes = queries.withColumn("shelves", shelves.of_query).selectExpr(
+        "* EXCEPT (shelves)", "shelves[0].reach AS general_reach", "inline(shelves)"
+    )
     finished = []
     start = first_wave
     while start < n_candidates:
         lists = materialize(merge_lists(contenders, decimals, max_size))
-        at_best = _with_last_score(queries, lists).withColumn("potential", F.lit(highest))
-        queries = materialize(at_best.where(can_improve))
-        if queries.isEmpty():
+        at_best = _with_last_score(stakes, lists).withColumn("potential", F.lit(highest))
+        stakes = materialize(at_best.where(can_improve))
+        if stakes.isEmpty():
             return reduce(DataFrame.unionByName, finished, lists)
-        finished.append(lists.join(queries, "query_id", "left_anti"))
-        unfinished = lists.join(queries, "query_id", "left_semi").drop("rank")
+        finished.append(lists.join(stakes, "query_id", "left_anti"))
+        unfinished = lists.join(stakes, "query_id", "left_semi").drop("rank")
 
         stop = min(start * WAVE_GROWTH, n_candidates)
         narrowest = first_wave / WAVE_GROWTH / (stop - start)
         tops = F.lit(_band_tops(wave(start, stop), narrowest, highest))
         own_top = F.array_min(F.filter(tops, lambda top: top >= F.col("potential")))
-        asking = queries.withColumn("potential", F.explode(tops)).where(can_improve)
-        offered = wave(start, stop).withColumn("potential", own_top)
-        newcomers = contenders_of(_in_bands(asking), _in_bands(offered))
-        contenders = unfinished.unionByName(newcomers.select(CONTENDER_COLUMNS))
+        asking = (
+            stakes.withColumn("potential", F.explode(tops))
+            .where(can_improve)
+            .withColumn("reach", F.col("general_reach"))
+            .where((F.col("shelf") == EVERYTHING) | ~can_improve)
+        )
+        offered = wave(start, stop).withColumn("shelf", F.explode(shelves.of_candidate))
+        met = contenders_of(_in_bands(asking), _in_bands(offered.withColumn("potential", own_top)))
+        newcomers = met.select(CONTENDER_COLUMNS).dropDuplicates(["query_id", "candidate_id"])
+        contenders = unfinished.unionByName(newcomers)
         start = stop
     return reduce(DataFrame.unionByName, finished, merge_lists(contenders, decimals, max_size))
 
@@ -94,6 +126,6 @@ def _band_tops(wave: DataFrame, narrowest: float, highest: float) -> list[float]
 
 
 def _in_bands(rows: DataFrame) -> DataFrame:
-    """Let rows meet only those of the same band, within their cell if they have one."""
-    keys = [name for name in ("cell", "potential") if name in rows.columns]
+    """Let rows meet only those of the same band and shelf, within their cell if they have one."""
+    keys = [name for name in ("cell", "potential", "shelf") if name in rows.columns]
     return rows.withColumn("cell", F.xxhash64(*keys))

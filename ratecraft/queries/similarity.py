@@ -92,7 +92,7 @@ FROM reached GROUP BY ALL"""
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the best 30 neighbours of every user, at a fixed cost per rating."""
+    """Nearly the best 30 neighbours of every user, from the strongest raters of each activity."""
     profiles = inputs.shop_model(spark, data_dir).profiles(USER)
     nearest = approximate.roughly_most_similar(profiles, LIKE_MINDED_USERS)
     return nearest.toDF("user_id", "rank", "neighbor_id", "similarity")
