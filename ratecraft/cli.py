@@ -1,24 +1,32 @@
 """The command line: one sub-command for each whole job.
 
 Each job below is a function whose parameters become its arguments. Those without a default are
-positional, and the others are options.
+positional, and the others are options. A parameter `csv` stands for the options of the CSV readers.
 """
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratecraft.models.recommender import DEFAULT_LIST_SIZE
+from ratecraft.models.legacy import Defects, legacy_scores
+from ratecraft.models.recommender import DEFAULT_BETA, DEFAULT_LIST_SIZE
+from ratecraft.operators.cleaning import current_ratings
 from ratecraft.operators.features import english_stop_words
+from ratecraft.operators.metrics import CUTOFF, RELEVANT_FROM
 from ratecraft.operators.user_models import FitSettings
-from ratecraft.plans import export, ingest, refresh, split_files, training
-from ratecraft.runtime import materialize_all
+from ratecraft.plans import export, ingest, onboarding, promotion, refresh, split_files, training
+from ratecraft.runtime import scratch_scope
 from ratecraft.session import build_session
 from ratecraft.sources import delimited
-from ratecraft.sources.tables import SCHEMAS
+from ratecraft.sources.delimited import CsvOptions
+from ratecraft.sources.store import Store
+from ratecraft.sources.tables import SCHEMAS, as_items
+
+log = logging.getLogger(__name__)
 
 
 def write_folds(spark: SparkSession, ratings_tsv: str, output: str, folds: int = 5) -> None:
@@ -41,10 +49,18 @@ def benchmark(
 
 
 def train_collaborative(
-    spark: SparkSession, ratings_csv: str, model: str, k: int = 30, id_type: str = "bigint"
+    spark: SparkSession, ratings_csv: str, model: str, csv: CsvOptions, k: int = 30
 ) -> None:
     """Tune the neighbourhood model on a random split and save it."""
-    training.train_collaborative_from_csv(spark, ratings_csv, model, k, id_type)
+    training.train_collaborative_from_csv(spark, ratings_csv, model, k, csv)
+
+
+def promote(
+    spark: SparkSession, model: str, ratings_csv: str, feed_csv: str, csv: CsvOptions
+) -> None:
+    """Retrain the neighbourhood model after a feed, and keep whichever predicts it better."""
+    tables = (delimited.read_ratings_csv(spark, path, csv) for path in (ratings_csv, feed_csv))
+    promotion.promote(model, *tables)
 
 
 def train_content(
@@ -52,20 +68,73 @@ def train_content(
     catalog_csv: str,
     ratings_csv: str,
     model: str,
+    csv: CsvOptions,
     stop_words: str = "",
     penalty: float = FitSettings.penalty,
     l1_ratio: float = FitSettings.l1_ratio,
     min_ratings: int = FitSettings.min_ratings,
-    id_type: str = "bigint",
+    cutoff: int = CUTOFF,
+    threshold: float = RELEVANT_FROM,
 ) -> None:
     """Fit a content model per user on a split by time, evaluate it and save it."""
     settings = FitSettings(penalty, l1_ratio, min_ratings=min_ratings)
     words = _stop_words(spark, stop_words)
     training.train_content_from_csv(
-        spark, catalog_csv, ratings_csv, model, words, settings, id_type
+        spark, catalog_csv, ratings_csv, model, words, settings, csv, cutoff, threshold
     )
 
 
+def evaluate_content(
+    spark: SparkSession,
+    model: str,
+    held_out_csv: str,
+    csv: CsvOptions,
+    cutoffs: Sequence[int] = (CUTOFF,),
+    thresholds: Sequence[float] = (RELEVANT_FROM,),
+) -> None:
+    """Report a saved content model's precision, recall and NDCG on held-out ratings."""
+    test = current_ratings(delimited.read_ratings_csv(spark, held_out_csv, csv))
+    for row in training.evaluate_saved_content(model, test, cutoffs, thresholds).collect():
+        log.info("%s", row.asDict())
+
+
+def onboard(spark: SparkSession, model: str, feed_csv: str, csv: CsvOptions) -> None:
+    """Bring new, revised and dropped listings into a saved content model."""
+    onboarding.onboard(model, delimited.read_catalog_csv(spark, feed_csv, csv))
+
+
+def recommend(
+    spark: SparkSession,
+    collaborative_model: str,
+    content_model: str,
+    ratings_csv: str,
+    output: str,
+    csv: CsvOptions,
+    size: int = DEFAULT_LIST_SIZE,
+    beta: float = DEFAULT_BETA,
+) -> None:
+    """Publish every user's best unrated items from the saved models."""
+    ratings = delimited.read_ratings_csv(spark, ratings_csv, csv)
+    refresh.publish_lists(collaborative_model, content_model, ratings, output, size, beta)
+
+
+def score_requests(
+    spark: SparkSession,
+    collaborative_model: str,
+    content_model: str,
+    requests_parquet: str,
+    output: str,
+    transposed: bool = False,
+    feature_mean: bool = False,
+    cold_zero: bool = False,
+) -> None:
+    """Score pairs with the saved models, as CSV. Each option restores an older program's defect."""
+    requests = as_items(spark.read.parquet(requests_parquet))
+    defects = Defects(transposed, feature_mean, cold_zero)
+    scored = legacy_scores(collaborative_model, content_model, requests, score=defects)
+    delimited.write_csv(scored, output)
+
+
 def export_scores(
     spark: SparkSession,
     collaborative_model: str,
@@ -73,11 +142,12 @@ def export_scores(
     ratings_csv: str,
     catalog_csv: str,
     output: str,
+    csv: CsvOptions,
     beta: float = export.EXPORT_BETA,
 ) -> None:
     """Predict every unrated pair with both saved models and write the predictions as CSV."""
     models = collaborative_model, content_model
-    export.export_scores(spark, *models, ratings_csv, catalog_csv, output, beta)
+    export.export_scores(spark, *models, ratings_csv, catalog_csv, output, beta, csv)
 
 
 def refresh_lists(
@@ -86,16 +156,21 @@ def refresh_lists(
     catalog_csv: str,
     folder: str,
     run: str,
+    csv: CsvOptions,
     stop_words: str = "",
     size: int = DEFAULT_LIST_SIZE,
-    id_type: str = "bigint",
+    beta: float = DEFAULT_BETA,
 ) -> None:
     """Train both models and publish every user's list. The same RUN resumes after a stop."""
-    ratings, listings = materialize_all(
-        delimited.read_ratings_csv(spark, ratings_csv, id_type, needs_time=True),
-        delimited.read_catalog_csv(spark, catalog_csv, id_type),
-    )
-    refresh.refresh(ratings, listings, _stop_words(spark, stop_words), folder, run, size)
+    ratings = delimited.read_ratings_csv(spark, ratings_csv, csv, needs_time=True)
+    listings = delimited.read_catalog_csv(spark, catalog_csv, csv)
+    refresh.refresh(ratings, listings, _stop_words(spark, stop_words), folder, run, size, beta)
+
+
+def list_obsolete(spark: SparkSession, folder: str, keep: int = 2) -> None:
+    """Print the paths of a store that its last commits don't need, for a retention job."""
+    for path in Store(spark, folder).obsolete_paths(keep):
+        print(path)
 
 
 def load_uploads(spark: SparkSession, uploads_parquet: str, folder: str) -> None:
@@ -110,9 +185,15 @@ JOBS = (
     write_holdout,
     benchmark,
     train_collaborative,
+    promote,
     train_content,
+    evaluate_content,
+    onboard,
+    recommend,
+    score_requests,
     export_scores,
     refresh_lists,
+    list_obsolete,
     load_uploads,
 )
 
@@ -121,8 +202,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("ratecraft").setLevel(logging.INFO)
-    job = arguments.pop("job")
-    job(build_session(), **arguments)
+    job, spark = arguments.pop("job"), build_session()
+    if "id_type" in arguments:
+        arguments["csv"] = CsvOptions(*(arguments.pop(field.name) for field in fields(CsvOptions)))
+    with scratch_scope(spark):
+        job(spark, **arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -134,18 +218,29 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
-            option, default = "--" + parameter.name.replace("_", "-"), parameter.default
-            if default is parameter.empty:
-                command.add_argument(parameter.name, type=parameter.annotation)
-            elif default is False:
-                command.add_argument(option, action="store_true")
-            else:
-                command.add_argument(
-                    option, type=parameter.annotation, default=default, help=f"default: {default!r}"
-                )
+            _add_argument(command, parameter)
     return parser
 
 
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    option, default = "--" + parameter.name.replace("_", "-"), parameter.default
+    shown = {"default": default, "help": f"default: {default!r}"}
+    if parameter.annotation is CsvOptions:
+        command.add_argument("--id-type", choices=["bigint", "string"], default="bigint")
+        command.add_argument(
+            "--multiline", action=argparse.BooleanOptionalAction, help="let fields span lines"
+        )
+        command.add_argument("--quarantine", help="a folder for unreadable records")
+    elif default is parameter.empty:
+        command.add_argument(parameter.name, type=parameter.annotation)
+    elif default is False:
+        command.add_argument(option, action="store_true")
+    elif isinstance(default, tuple):
+        command.add_argument(option, type=type(default[0]), nargs="+", **shown)
+    else:
+        command.add_argument(option, type=parameter.annotation, **shown)
+
+
 def _verbatim_ratings(spark: SparkSession, path: str) -> DataFrame:
     return delimited.in_file_order(delimited.read_ratings_tsv(spark, path, rating_type="string"))
 

@@ -1,6 +1,7 @@
 """Training, tuning, evaluating and saving the two models."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,16 @@ from pyspark.sql import functions as F
 from ratecraft.functions.scores import accuracy, rmse
 from ratecraft.models.collaborative import CollaborativeModel
 from ratecraft.models.content import ContentModel, FeaturedCatalog
+from ratecraft.models.legacy import with_transposed_scores
 from ratecraft.models.recommender import Recommender, in_id_order
-from ratecraft.models.transposed import with_transposed_scores
 from ratecraft.operators import cleaning, metrics, splits
 from ratecraft.operators.ids import dense_id_map
 from ratecraft.operators.tuning import sweep_weight
 from ratecraft.operators.user_models import FitSettings
 from ratecraft.operators.vectors import ITEM, USER
-from ratecraft.runtime import concurrently, materialize, materialize_all, one_row
+from ratecraft.runtime import concurrently, materialize, materialize_all, one_row, scratch_scope
 from ratecraft.sources import delimited
+from ratecraft.sources.delimited import CsvOptions
 from ratecraft.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -74,10 +76,14 @@ def train_collaborative(
 
 
 def train_collaborative_from_csv(
-    spark: SparkSession, ratings_path: str, model_folder: str, k: int = 30, id_type: str = "bigint"
+    spark: SparkSession,
+    ratings_path: str,
+    model_folder: str,
+    k: int = 30,
+    options: CsvOptions = CsvOptions(),
 ) -> DataFrame:
     """`train_collaborative` on a ratings CSV with a header."""
-    ratings = delimited.read_ratings_csv(spark, ratings_path, id_type)
+    ratings = delimited.read_ratings_csv(spark, ratings_path, options)
     return train_collaborative(ratings, model_folder, k)
 
 
@@ -116,7 +122,30 @@ def content_ranking(model: ContentModel, test: DataFrame) -> DataFrame:
     return metrics.ranking_by_user(content_lists(model, metrics.relevant_items(test)), test)
 
 
-def evaluate_content(model: ContentModel, split: DataFrame) -> dict[str, float | None]:
+def content_ranking_grid(
+    model: ContentModel, test: DataFrame, cutoffs: Sequence[int], thresholds: Sequence[float]
+) -> DataFrame:
+    """Mean precision, recall and NDCG of `content_lists` per cut-off and relevance threshold."""
+    if not thresholds or min(cutoffs, default=0) < 1:
+        raise ValueError("Give at least one threshold, and cut-offs of 1 or more.")
+    lists = content_lists(model, metrics.relevant_items(test, min(thresholds)), max(cutoffs))
+    return metrics.ranking_grid(lists, test, cutoffs, thresholds)
+
+
+def evaluate_saved_content(
+    model_folder: str,
+    test: DataFrame,
+    cutoffs: Sequence[int] = (metrics.CUTOFF,),
+    thresholds: Sequence[float] = (metrics.RELEVANT_FROM,),
+) -> DataFrame:
+    """`content_ranking_grid` of a saved model on clean held-out ratings, without refitting."""
+    model = ContentModel.load(test.sparkSession, model_folder)
+    return content_ranking_grid(model, materialize(test), cutoffs, thresholds)
+
+
+def evaluate_content(
+    model: ContentModel, split: DataFrame, cutoff: int, threshold: float
+) -> dict[str, float | None]:
     """Errors on both sides of the split, and the ranking quality on its test side."""
     test = splits.train_and_test(split)[1]
     measures = [
@@ -125,9 +154,9 @@ def evaluate_content(model: ContentModel, split: DataFrame) -> dict[str, float |
     errors, ranking = concurrently(
         split.sparkSession,
         lambda: model.predict(split).agg(*measures).first(),
-        lambda: metrics.ranking_summary(content_ranking(model, test)).drop("n_users").first(),
+        lambda: content_ranking_grid(model, test, [cutoff], [threshold]).first(),
     )
-    return errors.asDict() | ranking.asDict()
+    return errors.asDict() | {name: ranking[name] for name in ("precision", "recall", "ndcg")}
 
 
 def train_content_from_csv(
@@ -137,22 +166,26 @@ def train_content_from_csv(
     model_folder: str,
     stop_words: DataFrame,
     settings: FitSettings = FitSettings(),
-    id_type: str = "bigint",
+    options: CsvOptions = CsvOptions(),
+    cutoff: int = metrics.CUTOFF,
+    threshold: float = metrics.RELEVANT_FROM,
 ) -> DataFrame:
     """Fit, evaluate and save the content model. Returns one row of metrics and model sizes.
 
     Listings that can't be used are saved with the model as table "set_aside", with the reason.
     """
-    listings, ratings = concurrently(
-        spark,
-        lambda: materialize(delimited.read_catalog_csv(spark, catalog_path, id_type)),
-        lambda: delimited.read_ratings_csv(spark, ratings_path, id_type, needs_time=True),
-    )
-    model, split = fit_content(ratings, listings, stop_words, settings)
-    set_aside = {"set_aside": cleaning.rejected_listings(listings)}
-    quality, _ = concurrently(
-        spark, lambda: evaluate_content(model, split), lambda: model.save(model_folder, set_aside)
-    )
+    with scratch_scope(spark):
+        listings, ratings = concurrently(
+            spark,
+            lambda: delimited.read_catalog_csv(spark, catalog_path, options),
+            lambda: delimited.read_ratings_csv(spark, ratings_path, options, needs_time=True),
+        )
+        model, split = fit_content(ratings, listings, stop_words, settings)
+        quality, _ = concurrently(
+            spark,
+            lambda: evaluate_content(model, split, cutoff, threshold),
+            lambda: model.save(model_folder, {"set_aside": cleaning.rejected_listings(listings)}),
+        )
     saved = Store(spark, model_folder)
     sizes = {name: saved.facts[name] for name in ("n_models", "n_items", "n_features")}
     reasons = dict(saved.read("set_aside").groupBy("reason").count().collect())
