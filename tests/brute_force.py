@@ -1,15 +1,19 @@
 """The models computed the slow, obvious way, with dense matrices and no Spark."""
 
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
+from datetime import datetime
 from functools import cache, cached_property
+from hashlib import md5
+from math import ceil, isfinite, log
 
 import numpy as np
+import pyarrow.parquet as pq
 
-from ratecraft.queries import features, preparation
-from ratecraft.queries.collaborative import TRAIN_CF_MODEL_SQL
-from ratecraft.queries.sql_parts import RATINGS
 from tests.comparison import rows_of, run_sql
 
+ALPHAS = np.arange(11) / 10
+
 
 def mean(values):
     values = list(values)
@@ -35,6 +39,33 @@ def by_user(triples):
     return grouped
 
 
+def latest(rows, n_keys):
+    """Of rows that start with `seq` and their key, the last one for each key without a null."""
+    in_order = sorted(rows, key=lambda row: row[0])
+    return {row[1 : 1 + n_keys]: row for row in in_order if None not in row[1 : 1 + n_keys]}
+
+
+def is_rating(row):
+    return row[3] is not None and 1 <= row[3] <= 5
+
+
+def is_usable(listing):
+    return all(number is not None and isfinite(number) for number in listing[4:6])
+
+
+def current(rows, n_keys, is_valid):
+    return sorted(filter(is_valid, latest(rows, n_keys).values()), key=lambda row: row[0])
+
+
+def merged(stored, feed, n_keys, is_valid):
+    """The rows after a feed, each with its origin at the end."""
+    before = latest(stored, n_keys)
+    after = {key: (*row, "kept") for key, row in before.items()}
+    for key, row in latest(feed, n_keys).items():
+        after[key] = (*row, "updated" if key in before else "inserted")
+    return list(filter(is_valid, after.values()))
+
+
 def best(ids, scores, size, decimals=6, without=()):
     """(rank, id, score) of the best `size`; ties keep the order of `ids`."""
     order = np.argsort(-np.round(scores, decimals), kind="stable")[: max(size, 0) + len(without)]
@@ -42,16 +73,16 @@ def best(ids, scores, size, decimals=6, without=()):
     return [(rank, ids[place], scores[place]) for rank, place in enumerate(kept, 1)]
 
 
-def ranking_metrics(listed, tested):
-    """Hits, precision, recall and NDCG at 10 of one user's list against their test ratings."""
+def ranking_metrics(listed, tested, k=10, threshold=4):
+    """Hits, precision, recall and NDCG at `k` of one user's list against their test ratings."""
 
     def gain(ratings):
-        return sum(rating / np.log2(rank + 1) for rank, rating in enumerate(ratings[:10], 1))
+        return sum(rating / np.log2(rank + 1) for rank, rating in enumerate(ratings[:k], 1))
 
-    relevant = {item for item, rating in tested.items() if rating >= 4}
+    relevant = {item for item, rating in tested.items() if rating >= threshold}
     hits = len(relevant.intersection(listed))
     ndcg = gain([tested.get(item, 0) for item in listed]) / gain(sorted(tested.values())[::-1])
-    return hits, hits / 10, hits / len(relevant), ndcg
+    return hits, hits / k, hits / len(relevant), ndcg
 
 
 class Side:
@@ -113,6 +144,9 @@ class Neighborhood:
         of_items = self.item_side.scores(items, [user])
         return alpha * of_users[0] + (1 - alpha) * of_items[:, 0]
 
+    def errors(self, triples, alpha=0.5):
+        return [clip(self.scores(user, [item], alpha)[0]) - rating for user, item, rating in triples]
+
 
 def elastic_net(design, target, l1, l2):
     """Intercept and weights, by proximal gradient descent until nothing moves."""
@@ -134,36 +168,72 @@ def ridge(design, target, penalty=0.01):
 
 
 class Shop:
-    """Both models of a data folder. Cleaning, splits and features come from their SQL."""
+    """A data folder's clean tables, splits, features and both models, from its raw rows alone."""
 
     def __init__(self, data_dir):
         self.data_dir = data_dir
-        self.ratings = self.rows(f"WITH {RATINGS} SELECT user_id, item_id, rating FROM ratings")
-        listed = f"SELECT item_id FROM ({preparation.CLEAN_CATALOG_SQL}) ORDER BY item_idx"
-        self.items = [item for (item,) in self.rows(listed)]
-        self.width = max(row[2] for row in self.rows(features.FEATURE_MATRIX_PROFILE_SQL))
-        self.matrix = self.vectors(self.items, features.ITEM_FEATURES_SQL)
+        self.raw = self.table("activity_ratings")
+        self.clean = current(self.raw, 2, is_rating)
+        self.ratings = [row[1:4] for row in self.clean]
+        self.catalog = current(self.table("activities"), 1, is_usable)
+        self.incoming = current(self.table("activity_updates"), 1, is_usable)
+        self.items = [listing[1] for listing in self.catalog]
+        self.stop_words = {word for (word,) in self.table("stop_words")}
+        self.matrix = self.vectors(self.catalog)
+        self.width = self.matrix.shape[1]
         self.features = dict(zip(self.items, self.matrix))
-        self.train, self.test = self.sides(preparation.SPLIT_TEMPORAL_SQL)
+        self.train, self.test = self._split_by_time()
         self.mean_model = "mean", mean(rating for *_, rating in self.train), np.zeros(self.width)
-        self.seen = by_user(self.rows("SELECT user_id, activity_id, 1 FROM activity_ratings"))
-        self.seen.pop(None, None)
-        self.requests = self.rows("SELECT DISTINCT * EXCLUDE requested_at FROM score_requests")
+        self.seen = by_user((*row[1:3], 1) for row in self.raw if row[1] is not None)
+        self.requests = {row[:3] for row in self.table("score_requests")}
+
+    def table(self, name):
+        return rows_of(pq.read_table(f"{self.data_dir}/{name}.parquet"))
 
     def rows(self, statement):
         return rows_of(run_sql(self.data_dir, statement))
 
-    def sides(self, statement):
-        rows = self.rows(statement)
-        return [[row[:3] for row in rows if row[3] == side] for side in ("train", "test")]
+    def terms(self, listing):
+        found = re.findall(r"\w{2,}", (listing[6] or "").lower())
+        return [term for term in found if term not in self.stop_words]
+
+    @cached_property
+    def vocabulary(self):
+        counts = Counter(term for listing in self.catalog for term in self.terms(listing))
+        return sorted(sorted(counts, key=lambda term: (-counts[term], term))[:300])
+
+    def vectors(self, listings):
+        """Listings as the preprocessors of the catalogue see them."""
+        columns = []
+        for field in (2, 3):
+            for label in sorted({row[field] for row in self.catalog}, key=lambda v: (v is None, v)):
+                columns.append([row[field] == label for row in listings])
+        for field in (4, 5):
+            known = [row[field] for row in self.catalog] or [0]
+            columns.append([(row[field] - min(known)) / (np.ptp(known) or 1) for row in listings])
+        in_catalog = Counter(term for listing in self.catalog for term in set(self.terms(listing)))
+        idf = {t: log((1 + len(self.catalog)) / (1 + in_catalog[t])) + 1 for t in self.vocabulary}
+        counts = [Counter(self.terms(listing)) for listing in listings]
+        text = np.reshape([[n[t] * idf[t] for n in counts] for t in idf], (len(idf), len(counts)))
+        return np.vstack([columns, text / np.maximum(np.linalg.norm(text, axis=0), 1e-12)]).T
+
+    @cached_property
+    def random_split(self):
+        order = sorted(self.ratings, key=lambda r: md5(f"42:{r[0]}:{r[1]}".encode()).hexdigest())
+        return order[ceil(len(order) / 5) :], order[: ceil(len(order) / 5)]
+
+    def _split_by_time(self):
+        train, test = [], []
+        for rows in by_user((*key, row) for key, row in latest(self.raw, 2).items()).values():
+            history = sorted(rows.values(), key=lambda row: (row[4] or datetime.max, row[2]))
+            for place, row in enumerate(history):
+                if row[4] and is_rating(row) and row[2] in self.features:
+                    (train if place < 4 * len(history) // 5 else test).append(row[1:4])
+        return train, test
 
-    def vectors(self, items, statement):
-        places = {item: place for place, item in enumerate(items)}
-        matrix = np.zeros((len(items), self.width))
-        for item, feature, value in self.rows(statement):
-            if item in places:
-                matrix[places[item], feature] = value
-        return matrix
+    @cached_property
+    def after_feed(self):
+        return merged(self.clean, self.table("rating_updates"), 2, is_rating)
 
     def samples(self, triples):
         """Design and target of each user with enough ratings."""
@@ -197,16 +267,23 @@ class Shop:
         return Neighborhood(self.train)
 
     @cached_property
-    def _tuned(self):
-        train, test = self.sides(preparation.SPLIT_RANDOM_SQL)
-        ((alpha,),) = self.rows(f"SELECT alpha FROM ({TRAIN_CF_MODEL_SQL}) WHERE is_best")
-        users, items = ({row[place] for row in train + test} for place in (0, 1))
-        return Neighborhood(train), alpha, users, np.array([item in items for item in self.items])
-
-    def collaborative(self, user):
-        """The tuned blend's score of a user for the whole catalogue."""
-        model, alpha, users, is_known = self._tuned
-        return np.where(is_known & (user in users), model.scores(user, self.items, alpha), 3.0)
+    def neighborhood(self):
+        return Neighborhood(self.ratings)
+
+    @cached_property
+    def tuned(self):
+        """The model of the random split, its best alpha, and the sorted ids that it knows."""
+        train, test = self.random_split
+        model = Neighborhood(train)
+        alpha = min(ALPHAS, key=lambda alpha: rmse(model.errors(test, alpha)))
+        return model, alpha, *(sorted({row[place] for row in self.ratings}) for place in (0, 1))
+
+    def collaborative(self, user, items=None):
+        """The tuned blend's score of a user for some items, or for the whole catalogue."""
+        model, alpha, users, rated = self.tuned
+        items = self.items if items is None else items
+        is_known = np.isin(items, rated) & (user in users)
+        return np.where(is_known, model.scores(user, items, alpha), 3.0)
 
     def hybrid(self, user, beta=0.5):
         return clip(beta * self.collaborative(user) + (1 - beta) * self.content(user))

@@ -2,7 +2,7 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from functools import cache, partial
 
 import pyarrow as pa
 import pytest
@@ -16,6 +16,14 @@ from tests import brute_force, made_up
 DEFAULT_TABLES = ["made-up", "sf0.001"]
 # Unless other tables are asked for, only these run on given data as well as on the made-up.
 WHOLE_JOBS = ("benchmark_cf", "train_", "export_", "refresh_", "write_", "read_")
+# Tables on which an approximate query has to work for its accuracy, and that query.
+HARD_TABLES = {
+    "loyal": ("approx_recommendations", made_up.loyal_travellers),
+    "scattered": ("approx_similar_by_content", made_up.scattered_labels),
+    "scattered-long": ("approx_similar_by_content", partial(made_up.scattered_labels, n_items=2400)),
+    "popular": ("approx_similar_users", made_up.popular_everything),
+    "heavy": ("approx_user_knn", made_up.one_heavy_rater),
+}
 QUERIES_AT_ONCE = 6
 LARGE_DATA_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -38,12 +46,15 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
-        metafunc.parametrize("tables", metafunc.config.getoption("--tables") or DEFAULT_TABLES)
+        chosen = metafunc.config.getoption("--tables")
+        metafunc.parametrize("tables", chosen or [*HARD_TABLES, *DEFAULT_TABLES])
 
 
 def pytest_collection_modifyitems(config, items):
     def is_wanted(item) -> bool:
         case = item.callspec.params
+        if case["tables"] in HARD_TABLES:
+            return case["query"].__name__ == HARD_TABLES[case["tables"]][0]
         return case["tables"] == "made-up" or case["query"].__name__.startswith(WHOLE_JOBS)
 
     # Queries run in the background, so they wait until no test changes settings or code any more.
@@ -93,6 +104,8 @@ def folder_of(tmp_path_factory):
     def find(tables: str) -> str:
         if tables in ("made-up", "empty"):
             return made_up.write_tables(tmp_path_factory.mktemp(tables), empty=tables == "empty")
+        if tables in HARD_TABLES:
+            return HARD_TABLES[tables][1](tmp_path_factory.mktemp(tables))
         return os.path.join(os.environ["TEST_DATA_DIR"], tables)
 
     return find

@@ -89,10 +89,16 @@ def write_tables(folder: Path, empty: bool = False) -> str:
         ],
         "source_files": [(number, *upload) for number, upload in enumerate(UPLOADS)],
     }
-    for name, rows in tables.items():
+    return write_rows(folder, **{name: [] if empty else rows for name, rows in tables.items()})
+
+
+def write_rows(folder: Path, **tables: list[tuple]) -> str:
+    """Write all tables in a shuffled order; those that aren't given are empty."""
+    random = np.random.default_rng(0)
+    for name, rows in (dict.fromkeys(SCHEMAS, ()) | tables).items():
         columns = [column.split() for column in SCHEMAS[name].split(", ")]
         schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in columns)
-        shuffled = [] if empty else [rows[place] for place in random.permutation(len(rows))]
+        shuffled = [rows[place] for place in random.permutation(len(rows))]
         records = [dict(zip(schema.names, row, strict=True)) for row in shuffled]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
     return str(folder)
@@ -109,6 +115,56 @@ def ratings_with_hubs():
     return ratings + [(user, *cell) for user in range(200, 240) for cell in [(0, 5.0), (user, 2.0)]]
 
 
+def loyal_travellers(folder: Path) -> str:
+    """1,000 users who each love one of 100 destinations, and 2,000 activities."""
+    random, ratings = np.random.default_rng(1), []
+    for user in range(1000):
+        rated = {int(item): float(random.integers(2, 4)) for item in random.choice(2000, 12)}
+        rated |= dict.fromkeys(_some(random, range(user % 100, 2000, 100), 5), 5.0)
+        ratings += [(user, *cell) for cell in rated.items()]
+    listings = [(n, n, "tour", f"place {n % 100}", 9.0, 2.0, "") for n in range(2000)]
+    return write_rows(folder, activity_ratings=_submitted(random, ratings), activities=listings)
+
+
+def scattered_labels(folder: Path, n_items: int = 600) -> str:
+    """Activities of 200 categories and 200 destinations, so that few have a label in common."""
+    random = np.random.default_rng(2)
+    listings = [
+        (n, n, *(f"label {label}" for label in random.integers(200, size=2)), *random.random(2))
+        + (" ".join(f"word{word}" for word in random.integers(150, size=14)),)
+        for n in range(n_items)
+    ]
+    return write_rows(folder, activities=listings)
+
+
+def popular_everything(folder: Path) -> str:
+    """6,000 users who each rate 15 of 100 activities, by tastes of rank 5 and some noise."""
+    random = np.random.default_rng(3)
+    tastes = random.normal(size=(6000, 5)) @ random.normal(size=(5, 100)) / 5**0.5
+    stars = np.clip(np.rint(3 + tastes + 0.5 * random.normal(size=tastes.shape)), 1, 5)
+    ratings = [
+        (user, item, stars[user, item])
+        for user in range(6000)
+        for item in _some(random, range(100), 15)
+    ]
+    return write_rows(folder, activity_ratings=_submitted(random, ratings))
+
+
+def one_heavy_rater(folder: Path) -> str:
+    """A user with 50,001 ratings that cover every activity, and an activity that everyone rates."""
+    random = np.random.default_rng(4)
+    pairs = [(0, item) for item in range(50_001)]
+    pairs += [(u, item) for u in range(1, 2200) for item in [0, *_some(random, range(1, 200), 5)]]
+    ratings = [(*pair, float(random.integers(1, 6))) for pair in pairs]
+    requests = [(n, 3 * n, _pick(random, [0, int(random.integers(220))]), None) for n in range(740)]
+    return write_rows(folder, activity_ratings=_submitted(random, ratings), score_requests=requests)
+
+
+def _submitted(random, ratings):
+    times = (datetime(2024, 1, 1) + timedelta(minutes=int(n)) for n in random.permutation(10**5))
+    return [(seq, *row, time) for seq, (row, time) in enumerate(zip(ratings, times))]
+
+
 def _pick(random, choices):
     return choices[random.integers(len(choices))]
 

@@ -3,13 +3,15 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratecraft.models.collaborative import CollaborativeModel
-from ratecraft.models.transposed import with_transposed_scores
+from ratecraft.models.legacy import with_transposed_scores
 from ratecraft.operators import hub_search
+from ratecraft.operators.approximate import strong_pairs
 from ratecraft.operators.neighbors import most_similar
 from ratecraft.operators.similarity import similarity_table
-from ratecraft.operators.tiles import TileSize
+from ratecraft.operators.tiles import TileSize, Tiling, packed
 from ratecraft.operators.vectors import ITEM, USER
 from tests import brute_force as brute
 from tests.comparison import assert_rows, assert_same_rows
@@ -123,12 +125,29 @@ def test_thousands_of_equal_users_are_settled_in_one_pass(frame, monkeypatch):
     assert len(passes) == 1
 
 
-def test_approximate_voters_are_true_ones_and_predict_alike(hubbed, frame):
+def test_crowds_that_are_searched_by_bounds_predict_alike(hubbed, frame):
     exact = brute.Side(ratings_with_hubs(), k=999)
     pairs = frame(PAIRS, [(user, item) for user in range(120) for item in (0, 1, 9)])
-    rough = replace(hubbed, exact_up_to=300)
+    rough = replace(hubbed, crowd_size=30)
     for row in rough.neighbors(pairs, [USER]).collect():
         voters = {voter: rest for voter, *rest in exact.nearest(row.user_id, row.item_id)}
         assert [row.similarity, row.residual] == pytest.approx(voters[row.neighbor_id])
     found, wanted = (sorted(m.with_side_scores(pairs, [USER]).collect()) for m in (rough, hubbed))
-    assert brute.rmse(a.user_score - b.user_score for a, b in zip(found, wanted, strict=True)) < 0.1
+    assert brute.rmse(a.user_score - b.user_score for a, b in zip(found, wanted, strict=True)) < 1e-9
+
+
+def test_too_small_samples_grow_until_they_find_the_strong_pairs(hubless):
+    exact = brute.Neighborhood(ratings_with_hubs()).item_side.similarity
+    n_strong = ((exact >= 0.3).sum() - (exact.diagonal() >= 0.3).sum()) / 2
+    assert strong_pairs(hubless.profiles(ITEM), 0.3, sample_size=2, depth=4).count() >= 0.95 * n_strong
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_no_task_copies_a_heavy_raters_packs_for_most_tiles(spark):
+    cells = spark.range(10_000).selectExpr("if(id < 9000, 0, id % 10 + 1) AS user_id", "id AS item_id")
+    packs = packed(cells.withColumn("n", F.expr("if(user_id = 0, 9000, 100)")), ["user_id"], "n", ["item_id"])
+    wanted = spark.range(11 * 48).selectExpr("0 AS cell", "id DIV 11 AS tile", "id % 11 AS user_id")
+    shipped = Tiling({}, 48).packs_for(wanted, packs, "user_id")
+    by_task = shipped.groupBy(F.spark_partition_id()).agg(F.sum(F.size("item_id"))).collect()
+    loads = [load for _, load in by_task]
+    assert sum(loads) == 48 * 10_000 and max(loads) < 0.5 * sum(loads)

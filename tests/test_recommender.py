@@ -7,14 +7,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratecraft.models import recommender as recommender_module
 from ratecraft.models import shortlists
 from ratecraft.models.collaborative import CollaborativeModel
+from ratecraft.models.content import ContentModel, FeaturedCatalog
 from ratecraft.models.recommender import Recommender, in_catalog_order
-from ratecraft.operators.tiles import TileSize
+from ratecraft.operators.content_search import best_audience
+from ratecraft.operators.tiles import TileSize, tile_grid
 from ratecraft.operators.waves import rank_in_waves
 from ratecraft.queries import inputs
-from ratecraft.queries.preparation import SPLIT_RANDOM_SQL
-from ratecraft.sources.tables import read_table
+from ratecraft.sources.tables import LISTINGS, read_table
 from tests import brute_force as brute
 from tests.comparison import assert_rows
 
@@ -74,6 +76,51 @@ def test_content_lists_survive_waves(recommender, users, shop):
     assert_rows(lists, LIST_COLUMNS, expected)
 
 
+def test_audiences_survive_waves(recommender, shop):
+    model, users = recommender.content, sorted(shop.models)
+    reach = F.array_max(model.shelves(model.items).of_query["reach"])
+    expected = [
+        (item, *entry)
+        for item in shop.items
+        for entry in brute.best(users, np.array([shop.content(user, item) for user in users]), 3)
+    ]
+    found = best_audience(model.items, model.users, 3, reach, first_wave=14)
+    assert_rows(found, "item_id rank user_id score", expected)
+
+
+def test_the_share_of_scored_pairs_falls_as_the_catalogue_grows(frame, monkeypatch):
+    random, n_items, n_users = np.random.default_rng(5), 3200, 100
+    kinds, places, prices = random.integers(0, [[6], [60], [4]], (3, n_items)).tolist()
+    listings = [(n, n, f"{kinds[n]}", f"{places[n]:02}", prices[n], 1, "") for n in range(n_items)]
+    catalog = FeaturedCatalog.fit(frame(LISTINGS, listings), frame("word string", []))
+    tastes = [
+        {int(random.integers(6)): 0.3, 6 + int(random.integers(60)): 0.8, 66: random.normal() / 5}
+        for _ in range(n_users)
+    ]
+    users = frame(
+        "user_id bigint, kind string, intercept double, weights map<int, double>",
+        [(user, "elastic_net", 3.5, weights) for user, weights in enumerate(tastes)],
+    )
+    shares = []
+
+    def counted(queries, candidates, exclusions):
+        cell = ["cell"] if "cell" in queries.columns else None
+        n_offered = candidates.select("candidate_id").distinct().count()
+        shares.append(queries.join(candidates, cell).count() / (n_users * n_offered))
+        return tile_grid(queries, candidates, exclusions)
+
+    monkeypatch.setattr(recommender_module, "tile_grid", counted)
+    model = ContentModel(catalog.featurizer, catalog.items, users, 3.0)
+    ranker = Recommender(content=model, clip=False, first_wave=200)
+    lists = ranker.recommend_to_users(users.select("user_id"), in_catalog_order(catalog.items))
+    expected = []
+    for user, w in enumerate(tastes):
+        lifts = [w.get(k, 0) + w.get(6 + p, 0) + w[66] * c / 3 for k, p, c in zip(kinds, places, prices)]
+        expected += [(user, *entry) for entry in brute.best(range(n_items), np.add(lifts, 3.5), 5)]
+    assert_rows(lists, LIST_COLUMNS, expected)
+    assert shares[0] == 1 and shares[1] < 0.25 and shares[2] < 0.03
+
+
 def test_later_waves_score_only_what_could_enter_a_list(spark, frame):
     queries = frame(
         "query_id bigint, size int, lift double, cell int", [(1, 2, 9, 0), (2, 2, 0, 0)]
@@ -101,7 +148,7 @@ def test_bounds_of_the_votes_lose_no_candidate(recommender, users, shop, alpha):
     model = replace(recommender.collaborative, alpha=alpha, id_maps={}, k=1)
     ranker = Recommender(model, clip=False, first_wave=12)
     lists = ranker.recommend_to_users(users, in_catalog_order(recommender.content.items), size=2)
-    exact = brute.Neighborhood(shop.sides(SPLIT_RANDOM_SQL)[0], k=1)
+    exact = brute.Neighborhood(shop.random_split[0], k=1)
     expected = [
         (user, *entry)
         for user in shop.seen
@@ -119,8 +166,7 @@ def test_users_who_have_seen_their_shortlist_still_get_full_lists(recommender, u
         assert found[user] == pytest.approx({item: true[item] for item in found[user]})
 
 
-def test_shortlists_grow_until_they_lose_little(recommender, users, seen, shop, monkeypatch):
-    monkeypatch.setattr(shortlists, "TRUSTED_SHARE", 1)
+def test_shortlists_grow_until_they_lose_little(recommender, users, seen, shop):
     lists = shortlists.recommend_from_shortlists(
         recommender, users, seen.limit(0), length=9, max_loss=0.05
     )
