@@ -95,7 +95,9 @@ class Page(HTMLParser):
         self._block = 0
         # Marked sections are comments to a browser, but can be errors to the parser.
         self.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
-        self.close()
+        # What is left unparsed is text, unless the page was cut off inside a tag or a comment.
+        if not self.rawdata.startswith("<"):
+            self.close()
         lasts = list(range(len(self.parents)))
         for node in reversed(range(len(lasts))):
             lasts[self.parents[node]] = max(lasts[self.parents[node]], lasts[node])
