@@ -137,7 +137,7 @@ class JaccardJoin:
     def _home_tiles(self) -> DataFrame:
         """Each node's best cell, in slices that all get the cell's typical node as well."""
         guests = self.members.where("is_home AND node != cell")
-        cells = materialize(guests.groupBy("cell").agg(_slices(F.sum("weight")).alias("slices")))
+        cells = materialize(guests.groupBy("cell").agg(_slices(_total_weight()).alias("slices")))
         seats = guests.join(cells, "cell").select("cell", "node", _own("slices").alias("tile"))
         hosts = cells.select("cell", F.col("cell").alias("node"), F.explode(_every("slices")))
         roles = dict.fromkeys(["is_stray", "asks", "listed"], F.lit(True))
@@ -152,7 +152,7 @@ class JaccardJoin:
         members = materialize(members)
         cells = materialize(
             members.groupBy("cell", "group")
-            .agg(F.sum("weight").alias("weight"))
+            .agg(_total_weight().alias("weight"))
             .groupBy("cell")
             .agg(
                 F.max_by("group", "weight").alias("largest"),
@@ -310,6 +310,11 @@ def _of_sets(derive: Callable[[np.ndarray], object], width: int, returns: pa.Dat
     return map_texts(F.col("text"), compute, returns)
 
 
+def _total_weight() -> Column:
+    """A set cannot be cut, so even the longest counts as one slice."""
+    return F.sum(F.least("weight", F.lit(SLICE_WEIGHT)))
+
+
 def _slices(weight: Column) -> Column:
     return F.ceil(weight / SLICE_WEIGHT)
 
