@@ -50,7 +50,8 @@ def roughly_most_similar(
 
     def search(effort: int) -> DataFrame:
         # No group is larger than the depth here, so none needs to be treated as a hub.
-        shape = {"group_size": F.lit(depth * effort), "hub_weights": F.array().cast("array<double>")}
+        no_hubs = F.array().cast("array<double>")
+        shape = {"group_size": F.lit(depth * effort), "hub_weights": no_hubs}
         shortlists = best_partners(
             replace(profiles, hubs=[]),
             cells.withColumns(shape),
@@ -85,7 +86,8 @@ def strong_pairs(
     (threshold sampling; Daliri et al., 2024). Pairs whose samples suggest half the threshold are
     measured. Samples and `depth` grow until `recall` of the probes' pairs are found.
     """
-    of_probes = lookup(profiles.cells, probes_of(profiles.entities, "entity"), "entity", "left_semi")
+    probes = probes_of(profiles.entities, "entity")
+    of_probes = lookup(profiles.cells, probes, "entity", "left_semi")
     truth = materialize(
         products(of_probes, profiles.cells, profiles.tasks())
         .groupBy("entity", "neighbor")

@@ -145,7 +145,7 @@ class Neighborhood:
         return alpha * of_users[0] + (1 - alpha) * of_items[:, 0]
 
     def errors(self, triples, alpha=0.5):
-        return [clip(self.scores(user, [item], alpha)[0]) - rating for user, item, rating in triples]
+        return [clip(self.scores(u, [i], alpha)[0]) - rating for u, i, rating in triples]
 
 
 def elastic_net(design, target, l1, l2):

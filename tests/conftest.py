@@ -20,7 +20,7 @@ WHOLE_JOBS = ("benchmark_cf", "train_", "export_", "refresh_", "write_", "read_"
 HARD_TABLES = {
     "loyal": ("approx_recommendations", made_up.loyal_travellers),
     "scattered": ("approx_similar_by_content", made_up.scattered_labels),
-    "scattered-long": ("approx_similar_by_content", partial(made_up.scattered_labels, n_items=2400)),
+    "divided": ("approx_similar_by_content", partial(made_up.scattered_labels, n_items=2400)),
     "popular": ("approx_similar_users", made_up.popular_everything),
     "heavy": ("approx_user_knn", made_up.one_heavy_rater),
 }

@@ -132,20 +132,22 @@ def test_crowds_that_are_searched_by_bounds_predict_alike(hubbed, frame):
     for row in rough.neighbors(pairs, [USER]).collect():
         voters = {voter: rest for voter, *rest in exact.nearest(row.user_id, row.item_id)}
         assert [row.similarity, row.residual] == pytest.approx(voters[row.neighbor_id])
-    found, wanted = (sorted(m.with_side_scores(pairs, [USER]).collect()) for m in (rough, hubbed))
-    assert brute.rmse(a.user_score - b.user_score for a, b in zip(found, wanted, strict=True)) < 1e-9
+    assert_same_rows(*(model.with_side_scores(pairs, [USER]) for model in (rough, hubbed)))
 
 
 def test_too_small_samples_grow_until_they_find_the_strong_pairs(hubless):
     exact = brute.Neighborhood(ratings_with_hubs()).item_side.similarity
     n_strong = ((exact >= 0.3).sum() - (exact.diagonal() >= 0.3).sum()) / 2
-    assert strong_pairs(hubless.profiles(ITEM), 0.3, sample_size=2, depth=4).count() >= 0.95 * n_strong
+    found = strong_pairs(hubless.profiles(ITEM), 0.3, sample_size=2, depth=4)
+    assert found.count() >= 0.95 * n_strong
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_no_task_copies_a_heavy_raters_packs_for_most_tiles(spark):
-    cells = spark.range(10_000).selectExpr("if(id < 9000, 0, id % 10 + 1) AS user_id", "id AS item_id")
-    packs = packed(cells.withColumn("n", F.expr("if(user_id = 0, 9000, 100)")), ["user_id"], "n", ["item_id"])
+    cells = spark.range(10_000).selectExpr(
+        "if(id < 9000, 0, id % 10 + 1) AS user_id", "if(id < 9000, 9000, 100) AS n", "id AS item_id"
+    )
+    packs = packed(cells, ["user_id"], "n", ["item_id"])
     wanted = spark.range(11 * 48).selectExpr("0 AS cell", "id DIV 11 AS tile", "id % 11 AS user_id")
     shipped = Tiling({}, 48).packs_for(wanted, packs, "user_id")
     by_task = shipped.groupBy(F.spark_partition_id()).agg(F.sum(F.size("item_id"))).collect()

@@ -113,9 +113,9 @@ def test_the_share_of_scored_pairs_falls_as_the_catalogue_grows(frame, monkeypat
     model = ContentModel(catalog.featurizer, catalog.items, users, 3.0)
     ranker = Recommender(content=model, clip=False, first_wave=200)
     lists = ranker.recommend_to_users(users.select("user_id"), in_catalog_order(catalog.items))
-    expected = []
+    expected, items = [], list(zip(kinds, places, prices))
     for user, w in enumerate(tastes):
-        lifts = [w.get(k, 0) + w.get(6 + p, 0) + w[66] * c / 3 for k, p, c in zip(kinds, places, prices)]
+        lifts = [w.get(kind, 0) + w.get(6 + at, 0) + w[66] * price / 3 for kind, at, price in items]
         expected += [(user, *entry) for entry in brute.best(range(n_items), np.add(lifts, 3.5), 5)]
     assert_rows(lists, LIST_COLUMNS, expected)
     assert shares[0] == 1 and shares[1] < 0.25 and shares[2] < 0.03

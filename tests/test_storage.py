@@ -60,7 +60,7 @@ def test_small_batches_neither_read_nor_rewrite_a_large_table(spark, frame, tmp_
     batch, bucket_files = frame("key bigint", [(7,)]), []
     for number in range(5):
         store.commit(add={"keyed": frame(TABLE, [(7, f"v{number}")])})
-        bucket_files.append({file for file in store.read("keyed").inputFiles() if "bucket=" in file})
+        bucket_files.append({f for f in store.read("keyed").inputFiles() if "bucket=" in f})
     assert bucket_files[0] and all(files == bucket_files[0] for files in bucket_files)
     near = dict(store.read("keyed", near=batch).collect())
     assert near[7] == "v4" and len(near) < 2500 and store.read("keyed").count() == 20_000
