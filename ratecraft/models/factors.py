@@ -65,8 +65,8 @@ class FactorModel:
         )
 
         is_check = F.pmod(F.xxhash64(*SIDES), CHECK_EVERY) == 0
-        n_ratings, n_checks = residuals.agg(F.count("*"), F.count_if(is_check)).first()
-        if n_checks == n_ratings:
+        n_ratings, n_held_back = residuals.agg(F.count("*"), F.count_if(is_check)).first()
+        if n_held_back == n_ratings:
             none = F.lit(None).cast("array<float>")
             return cls(mean, {s: indexed[s].withColumn("factors", none) for s in SIDES}, 0.0)
 
