@@ -54,6 +54,7 @@ class PieceTokenizer:
         model = PieceModel.parse(serialized)
         self._serialized, self._threads = serialized, threads
         self._encoder, self._decoder = model.encoder(), model.decoder()
+        self._spellings = pa.array(model.spellings(), pa.large_binary())
         self._added_prefix = " " if model.adds_marker else ""
         self._may_cut = model.encodes_words_alone()
         original = SentencePieceProcessor(model_proto=serialized)
@@ -71,21 +72,23 @@ class PieceTokenizer:
 
         `round_trip` says for every row whether its ids decode to its text. They don't if the model
         normalises it, or if it contains the model's own space marker. `parity` says whether the
-        `sentencepiece` library gives the same ids. That doubles the work, so it is done for one
-        text in `parity_every`, picked by checksum, and null for the rest.
+        `sentencepiece` library encodes and decodes it alike. That doubles the work, so it is done
+        for one text in `parity_every`, picked by checksum, and null for the rest.
 
         Null and empty texts have no ids. Control pieces such as "<s>" are ordinary text. Every row
         is encoded on its own, repeated or not, and columns of the same name are replaced.
         """
         original = SentencePieceProcessor(model_proto=self._serialized)
 
+        def agrees(text: str, ids: list[int]) -> bool:
+            return ids == original.encode(text) and self._decode([ids]) == original.decode([ids])
+
         def compute(raw: list[bytes]) -> Iterator[tuple]:
             texts = [text.decode(errors="replace") for text in raw]
-            encoded = self._encode(texts)
-            for data, text, ids, decoded in zip(raw, texts, encoded, self._decode(encoded)):
-                is_checked = zlib.crc32(data) % parity_every == 0
-                parity = ids == original.encode(text) if is_checked else None
-                yield np.fromiter(ids, np.int32, len(ids)), len(ids), decoded == text, parity
+            for data, text, ids in zip(raw, texts, self._encode(texts)):
+                parity = agrees(text, ids) if zlib.crc32(data) % parity_every == 0 else None
+                packed = np.fromiter(ids, np.int32, len(ids))
+                yield packed, len(ids), self._spelled(packed) == data, parity
 
         return with_fields(docs, map_texts(F.col("text"), compute, ENCODED))
 
@@ -120,6 +123,11 @@ class PieceTokenizer:
         texts = self._decoder.decode_batch(encoded, skip_special_tokens=False)
         return [text.removeprefix(self._added_prefix) for text in texts]
 
+    def _spelled(self, ids: np.ndarray) -> bytes:
+        """The decoded text as bytes, gathered in one step from the spellings of valid ids."""
+        spelled = self._spellings.take(ids).buffers()[2].to_pybytes()
+        return spelled.removeprefix(self._added_prefix.encode())
+
     def _segments(self, text: str) -> Iterator[str]:
         """Cut a long text where that changes no id, so that threads share it in little memory."""
         start = 0
