@@ -60,6 +60,7 @@ TAG_BITS, NAME_BITS = (
 )
 FURNITURE = BIT["furniture"] | BIT["named_furniture"] | BIT["hidden"]
 
+ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -93,8 +94,9 @@ class Page(HTMLParser):
         self._chars, self._link_chars = [0], [0]
         self._open, self._open_tags = [_Open("", 0, False, False)], Counter()
         self._block = 0
-        # Marked sections are comments to a browser, but can be errors to the parser.
-        self.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
+        # Marked sections and endless numbers are harmless to a browser, but errors to the parser.
+        html = ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).replace("<![", "<!-[")
+        self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
         # What is left unparsed is text, unless the page was cut off inside a tag or a comment.
         if not self.rawdata.startswith("<"):
             self.close()

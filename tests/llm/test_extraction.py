@@ -53,6 +53,7 @@ PAGES = {
         MAIN_TEXT + "\n\nAgain." * 20_000,
     ),
     "broken markup": (f"</b></div><![if x]><article>{ARTICLE}</span></p><p", MAIN_TEXT),
+    "an endless reference": (f"<nav>&#{'1' * 5000};</nav><article>{ARTICLE}", MAIN_TEXT),
     "only furniture": (f"<nav>{MENU}</nav><footer>All rights reserved.</footer>", ""),
     "empty": ("", ""),
     "null": (None, ""),
