@@ -10,6 +10,9 @@ by 64-bit hash. The join narrows the corpus down in steps, none of which can los
    list of such a shingle joins the *cell* of its most typical node.
 3. Cells are cut into *tiles* of bounded size, where DivideSkip finds the sets that reach the
    required overlap.
+
+A table with a row per cell or per group is stored before it is joined to the members. Adaptive
+execution can then split the members of a large one, which it cannot next to an aggregation.
 """
 
 from collections.abc import Callable, Iterator
