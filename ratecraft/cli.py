@@ -128,11 +128,11 @@ def score_requests(
     feature_mean: bool = False,
     cold_zero: bool = False,
 ) -> None:
-    """Score pairs with the saved models, as CSV. Each option restores an older program's defect."""
+    """Score pairs into a new Parquet folder. Each option restores an older program's defect."""
     requests = as_items(spark.read.parquet(requests_parquet))
     defects = Defects(transposed, feature_mean, cold_zero)
     scored = legacy_scores(collaborative_model, content_model, requests, score=defects)
-    delimited.write_csv(scored, output)
+    scored.write.parquet(output)
 
 
 def export_scores(
