@@ -153,26 +153,32 @@ class ContentModel:
         def at_best(feature: Column, weight: Column) -> Column:
             return F.greatest(weight * range_of[feature][0], weight * range_of[feature][1], zero)
 
-        def shelf(label: Column) -> Column:
+        def of_labels(best: Column) -> Column:
+            """The most that an item's labels add if none of them weighs more than `best`."""
+
             def best_in(start: int, stop: int) -> Column:
                 of_field = F.filter(liked, lambda w: w["key"].between(start, stop - 1))["value"]
-                return F.zeroifnull(F.array_max(F.filter(of_field, lambda w: w <= label["value"])))
+                return F.zeroifnull(F.array_max(F.filter(of_field, lambda w: w <= best)))
 
             bounds = sorted([encoder.width, *(start for _, start in field_starts)])
-            reach = sum((best_in(*field) for field in pairwise(bounds)), unlabelled)
-            return F.struct(label["key"].alias("shelf"), reach.alias("reach"))
+            return sum((best_in(*field) for field in pairwise(bounds)), zero)
+
+        def shelves_above(unlabelled: Column) -> Column:
+            def shelf(label: Column, lift: Column) -> Column:
+                return F.struct(label.alias("shelf"), (unlabelled + lift).alias("reach"))
+
+            favoured = F.transform(liked, lambda w: shelf(w["key"], of_labels(w["value"])))
+            return F.array_prepend(favoured, shelf(F.lit(EVERYTHING), zero))
 
+        liked = F.filter(weights, lambda w: (w["key"] < encoder.width) & (w["value"] > 0))
         terms = first_term, self.featurizer.width
         length = F.sqrt(total(*terms, lambda _, weight: F.pow(F.greatest(weight, zero), 2)))
         of_text = F.least(total(*terms, at_best), length)
         unlabelled = F.col("intercept") + total(encoder.width, first_term, at_best) + of_text
-        liked = F.filter(weights, lambda w: (w["key"] < encoder.width) & (w["value"] > 0))
-        anywhere = F.struct(F.lit(EVERYTHING).alias("shelf"), unlabelled.alias("reach"))
         labels = F.filter(F.map_keys("features"), lambda feature: feature < encoder.width)
-        return Shelves(
-            F.concat(F.array(anywhere), F.transform(liked, shelf)),
-            F.array_prepend(labels, EVERYTHING),
-        )
+        # Passed in an array of one, the part without labels is computed once for all shelves.
+        of_query = F.transform(F.array(unlabelled), shelves_above)[0]
+        return Shelves(of_query, F.array_prepend(labels, EVERYTHING))
 
     @staticmethod
     def score_matrix(tile: Tile) -> np.ndarray:
