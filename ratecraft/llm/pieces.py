@@ -1,10 +1,9 @@
 """Encoding and decoding a corpus with a SentencePiece model, on the `tokenizers` library."""
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain, islice, pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +14,11 @@ from sentencepiece import SentencePieceProcessor
 from ratecraft.llm.batches import map_texts
 from ratecraft.llm.columns import with_fields
 from ratecraft.llm.piece_model import PieceModel
+from ratecraft.llm.word_encoder import WordEncoder
 from ratecraft.sources.folders import Location
 
 MAX_MODEL_BYTES = 64 << 20
-SEGMENT_CHARS = 1024
 ROWS_PER_DECODE = 256
-LONE_SPACE = re.compile(r"(?<=\w) (?=\w)")
 ENCODED = pa.struct(
     {
         "ids": pa.list_(pa.int32()),
@@ -53,13 +51,12 @@ class PieceTokenizer:
             raise ValueError(f"A model may have at most {MAX_MODEL_BYTES} bytes.")
         model = PieceModel.parse(serialized)
         self._serialized, self._threads = serialized, threads
-        self._encoder, self._decoder = model.encoder(), model.decoder()
+        self._encoder, self._decoder = WordEncoder(model), model.decoder()
         self._spellings = pa.array(model.spellings(), pa.large_binary())
         self._added_prefix = " " if model.adds_marker else ""
-        self._may_cut = model.encodes_words_alone()
         original = SentencePieceProcessor(model_proto=serialized)
-        for text in PROBES:
-            if self._encoder.encode(text).ids != original.encode(text):
+        for text, ids in zip(PROBES, self._encoder.encode(PROBES)):
+            if ids.tolist() != original.encode(text):
                 raise ValueError(f"The rebuilt model and SentencePiece disagree on {text!r}.")
 
     @classmethod
@@ -84,11 +81,12 @@ class PieceTokenizer:
             return ids == original.encode(text) and self._decode([ids]) == original.decode([ids])
 
         def compute(raw: list[bytes]) -> Iterator[tuple]:
+            self._size_thread_pool()
             texts = [text.decode(errors="replace") for text in raw]
-            for data, text, ids in zip(raw, texts, self._encode(texts)):
-                parity = agrees(text, ids) if zlib.crc32(data) % parity_every == 0 else None
-                packed = np.fromiter(ids, np.int32, len(ids))
-                yield packed, len(ids), self._spelled(packed) == data, parity
+            for data, text, ids in zip(raw, texts, self._encoder.encode(texts)):
+                is_checked = zlib.crc32(data) % parity_every == 0
+                parity = agrees(text, ids.tolist()) if is_checked else None
+                yield ids, len(ids), self._spelled(ids) == data, parity
 
         return with_fields(docs, map_texts(F.col("text"), compute, ENCODED))
 
@@ -107,17 +105,6 @@ class PieceTokenizer:
         ids = F.filter(F.coalesce(F.col("ids").cast("array<int>"), F.array()), lambda id: id >= 0)
         return rows.withColumn("text", F.arrow_udf(run, "string")(ids))
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        self._size_thread_pool()
-        segments = [list(self._segments(text)) for text in texts]
-        batch = list(chain.from_iterable(segments))
-        encodings = iter(self._encoder.encode_batch_fast(batch, add_special_tokens=False))
-        encoded = [[] for _ in texts]
-        for ids, parts in zip(encoded, segments):
-            for encoding in islice(encodings, len(parts)):
-                ids += encoding.ids
-        return encoded
-
     def _decode(self, encoded: list[list[int]]) -> list[str]:
         self._size_thread_pool()
         texts = self._decoder.decode_batch(encoded, skip_special_tokens=False)
@@ -128,14 +115,6 @@ class PieceTokenizer:
         spelled = self._spellings.take(ids).buffers()[2].to_pybytes()
         return spelled.removeprefix(self._added_prefix.encode())
 
-    def _segments(self, text: str) -> Iterator[str]:
-        """Cut a long text where that changes no id, so that threads share it in little memory."""
-        start = 0
-        while self._may_cut and (space := LONE_SPACE.search(text, start + SEGMENT_CHARS)):
-            yield text[start : space.start()]
-            start = space.end()
-        yield text[start:]
-
     def _size_thread_pool(self) -> None:
         """The library reads both settings when a process handles its first batch."""
         os.environ.setdefault("RAYON_NUM_THREADS", str(self._threads))

@@ -12,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from ratecraft.llm.inputs import PIECE_MODEL
 from ratecraft.llm.piece_model import BPE, UNIGRAM, Kind, PieceModel
 from ratecraft.llm.pieces import PieceTokenizer
+from ratecraft.llm.word_encoder import WordEncoder
 from tests.llm.made_up import DOCUMENTS, in_order, odd_documents, with_clashing_columns
 
 
@@ -35,6 +36,14 @@ def encoder(model_path):
     return PieceModel.parse(model_path.read_bytes()).encoder()
 
 
+@pytest.fixture(scope="module", params=["published", UNIGRAM, BPE])
+def forgetful_and_original(request, model_path):
+    is_published = request.param == "published"
+    serialized = model_path.read_bytes() if is_published else hand_made_model(request.param, True)
+    forgetful = WordEncoder(PieceModel.parse(serialized), max_chars=200)
+    return forgetful, SentencePieceProcessor(model_proto=serialized)
+
+
 def field(number, value):
     """One field of a protocol buffer."""
 
@@ -66,6 +75,14 @@ def test_any_text_gets_the_original_ids(encoder, original, parts):
     assert encoder.encode("".join(parts)).ids == original.encode("".join(parts))
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text("ab ab ▁é.漢\n\N{NO-BREAK SPACE}") | st.text(), max_size=6))
+def test_remembering_and_forgetting_words_changes_no_id(forgetful_and_original, texts):
+    forgetful, library = forgetful_and_original
+    expected = [library.encode(text) for text in texts]
+    assert [ids.tolist() for ids in forgetful.encode(texts)] == expected
+
+
 @pytest.mark.parametrize("byte_fallback", [False, True])
 @pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])
 def test_both_algorithms_are_rebuilt(algorithm, byte_fallback):
