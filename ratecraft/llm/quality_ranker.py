@@ -26,6 +26,8 @@ from ratecraft.llm.fitting import bounded_sample, known_labels, minimize, sigmoi
 from ratecraft.operators.ordering import number_rows
 
 MERIT_STEP = 1 / 1024
+# Any long text repeats words and short phrases, so those count only within spans of this many.
+WORD_SPAN, PHRASE_SPAN = 128, 1024
 
 CHARACTER_CLASSES = {
     "capitals": string.ascii_uppercase,
@@ -39,13 +41,15 @@ CHARACTER_CLASSES = {
     "brackets": "<>{}[]",
 }
 CLASS_COUNTS = byte_classes(*(members.encode() for members in CHARACTER_CLASSES.values()))
-FEATURES = [*CHARACTER_CLASSES, "repeated_words", "doubled_words", "repeated_phrases", "brevity"]
+REPEATS = ["repeated_words", "doubled_words", "repeated_phrases", "repeated_passages"]
+FEATURES = [*CHARACTER_CLASSES, *REPEATS, "brevity"]
 
 
 def with_features(docs: DataFrame) -> DataFrame:
     """Add or replace `features`: shares of each whole `text` that hold in any spaced language.
 
-    They lie between 0 and 1, in the order of `FEATURES`. A null text is an empty one.
+    They lie between 0 and 1, in the order of `FEATURES`. A null text is an empty one, and a very
+    long text gets about the shares of its parts unless it repeats whole passages.
     """
     return docs.withColumn("features", map_texts(F.col("text"), _features, pa.list_(pa.float64())))
 
@@ -129,10 +133,11 @@ class QualityRanker:
         if not (bad.any() and good.any()):
             return 0.0
         errors = np.concatenate([[0], np.cumsum(good - bad)])
-        best = _lines_between(merits)[errors == errors.min()]
-        # Of equally good lines, the middle one is farthest from the labelled documents.
-        line = best[np.abs(best - (best[0] + best[-1]) / 2).argmin()]
-        return float(counts[merits < line].sum() / counts.sum())
+        best = np.flatnonzero(errors == errors.min())
+        # Of equally good cuts, take the one halfway between the labelled documents around them.
+        middle = merits.take([best[0] - 1, best[-1]], mode="clip").mean()
+        cut = best[np.abs(best - np.searchsorted(merits, middle)).argmin()]
+        return float(counts[:cut].sum() / counts.sum())
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace `score` and `predicted`, row by row.
@@ -167,13 +172,19 @@ def _lines_between(merits: np.ndarray) -> np.ndarray:
 
 def _features(texts: list[bytes]) -> Iterator[np.ndarray]:
     for text, words in zip(texts, word_hashes(texts)):
-        phrases = window_hashes(words, 3)
         repeats = [
-            len(words) - len(distinct(words)),
+            _repeats_within(words, WORD_SPAN),
             np.count_nonzero(words[1:] == words[:-1]),
-            len(phrases) - len(distinct(phrases)),
+            _repeats_within(window_hashes(words, 3), PHRASE_SPAN),
+            _repeats_within(window_hashes(words, 8), len(words)),
             1,
         ]
         characters = CLASS_COUNTS @ byte_counts(text) / (len(text) + 1)
         # Roots spread out the small shares, where prose and junk already differ.
         yield np.sqrt(np.concatenate([characters, np.divide(repeats, len(words) + 1)]))
+
+
+def _repeats_within(hashes: np.ndarray, span: int) -> int:
+    """How many hashes equal an earlier one of their own `span`, over all spans of a text."""
+    span_numbers = np.arange(len(hashes), dtype=np.uint64) // span
+    return len(hashes) - len(distinct(hashes + span_numbers))

@@ -60,6 +60,10 @@ def test_junk_goes_and_then_copies(outputs):
     assert max(Counter(row.text for row in outputs[2] if row.text).values()) == 1
 
 
+def test_clean_prose_stays_however_much_longer_it_is_than_the_labelled_texts(outputs):
+    assert 2**62 in {row.doc_id for row in outputs[1]}
+
+
 def test_only_the_personal_data_changes(outputs):
     (changed,) = set(outputs[3]) - set(outputs[2])
     assert changed.doc_id == 104 and CARD not in changed.text

@@ -75,3 +75,9 @@ def test_without_both_labels_everything_ties_and_stays(frame, docs, labels):
 def test_no_documents_give_no_scores(frame):
     docs = with_features(frame(DOCUMENTS, []))
     assert fit_to_labels(docs, frame(LABELS, [(1, 1), (2, 0)])).score(docs).collect() == []
+
+
+def test_the_cut_lies_halfway_between_the_labelled_documents(frame):
+    merits = [-4.5, -1.5, -1.4, -1.3, -1.2]
+    docs = frame("doc_id bigint, features array<double>", [(n, [m]) for n, m in enumerate(merits)])
+    assert QualityRanker((1.0,)).best_quantile(docs, frame(LABELS, [(0, 0), (4, 1)])) == 0.2
