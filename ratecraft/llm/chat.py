@@ -11,7 +11,6 @@ from ratecraft.llm.joins import attach
 SYSTEM = "system"
 UNKNOWN_NAME = "unknown"
 TURNS_PER_PART = 1024
-MAX_TIED_TURNS = 16
 
 
 @dataclass(frozen=True)
@@ -44,8 +43,8 @@ def rotate_perspectives(
 
     So that no task holds an endless channel, a `part` covers `turns_per_part` turn numbers, and is
     rendered for those who speak in it. Texts are never cut. Turns with equal numbers are ordered by
-    speaker and text, and repeated rows count once. If more than `MAX_TIED_TURNS` rows share a
-    number, their order means nothing and they are dealt into shards of their own; `shard` is null
+    speaker and text, and repeated rows count once. If more distinct rows share a number than a part
+    holds, their order means nothing and they are dealt into shards of their own; `shard` is null
     everywhere else.
 
     A null text is empty. A null turn comes last in part 0. A null speaker is the user "unknown" and
@@ -56,7 +55,7 @@ def rotate_perspectives(
         F.col("turn").cast("bigint"),
         F.col(speaker).cast("string").alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
-    )
+    ).distinct()
     spoken = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "speaker", "text")
     dialogues = (
         _with_shards(rows, turns_per_part)
@@ -72,7 +71,7 @@ def rotate_perspectives(
 
 def _with_shards(rows: DataFrame, rows_per_shard: int) -> DataFrame:
     rows = rows.withColumn("place", digest(F.to_json(F.struct("conv_id", "turn"))))
-    crowded = rows.groupBy("place").count().where(F.col("count") > MAX_TIED_TURNS)
+    crowded = rows.groupBy("place").count().where(F.col("count") > rows_per_shard)
     number = F.pmod(F.xxhash64("speaker", "text"), F.ceil(F.col("count") / rows_per_shard))
     shard = F.when(F.isnotnull("count"), F.concat_ws(".", "turn", number))
     return attach(rows, crowded, "place", "left").withColumn("shard", shard)

@@ -1,6 +1,7 @@
 """Every participant gets the dialogue and a mask of their own. The chats are made up."""
 
-from ratecraft.llm import chat
+import pytest
+
 from ratecraft.llm.chat import ChatTemplate, rotate_perspectives
 from tests.llm.made_up import in_order, runs_no_python, with_clashing_columns
 
@@ -64,12 +65,30 @@ def test_nulls_ties_and_repeats(frame):
 
 def test_endless_and_unordered_channels_are_split_but_lose_no_turn(frame):
     turns = [(1, turn, f"p{turn % 3}", f"t{turn}") for turn in range(100)]
-    turns += [(2, None, "q", f"u{number}") for number in range(10 * chat.MAX_TIED_TURNS)]
+    turns += [(2, None, "q", f"u{number}") for number in range(160)]
     views = rotate_perspectives(frame(TURNS, turns), template=SHORT, turns_per_part=10).collect()
     assert max(view.n_turns for view in views) <= 25
     said = [(view.speaker, span) for view in views for span in trained(view)]
     assert sorted(said) == sorted((speaker, f"{text}]") for _, _, speaker, text in turns)
 
 
+@pytest.mark.parametrize("copies", [1, 17, 1000])
+def test_copies_of_a_conversation_change_nothing(frame, copies):
+    # A chat made up for the test.
+    turns = [(1, 0, "system", "S"), (1, 1, "a", "Q"), (1, 2, "b", "A")]
+    views = rotate_perspectives(frame(TURNS, turns * copies), template=SHORT).collect()
+    assert sorted((view.speaker, view.text, trained(view)) for view in views) == [
+        ("a", "[system\nS]\n[assistant\nQ]\n[user:b\nA]\n", ["Q]"]),
+        ("b", "[system\nS]\n[user:a\nQ]\n[assistant\nA]\n", ["A]"]),
+    ]
+
+
+def test_tied_turns_stay_in_their_dialogue(frame):
+    # A chat made up for the test.
+    turns = [(1, 0, "system", "S"), *((1, 1, "a", f"Q{n}") for n in range(40)), (1, 2, "b", "A")]
+    views = rotate_perspectives(frame(TURNS, turns)).collect()
+    assert sorted((view.speaker, view.n_turns) for view in views) == [("a", 42), ("b", 42)]
+
+
 def test_no_turns_give_no_examples(frame):
     assert rotate_perspectives(frame(TURNS, [])).count() == 0
