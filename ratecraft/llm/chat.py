@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.llm.columns import digest, let, with_fields
-from ratecraft.llm.joins import attach
+from ratecraft.llm.columns import let, with_fields
+from ratecraft.operators.ordering import number_within
 
 SYSTEM = "system"
 UNKNOWN_NAME = "unknown"
@@ -32,23 +32,25 @@ def rotate_perspectives(
 
     `turns` has `conv_id`, a whole number `turn`, `text` and the column that `speaker` names; other
     columns are ignored. Everyone else appears as a user under their own name, and the speaker
-    "system" keeps that role. The result has `conv_id`, `part`, `shard`, `speaker`, `n_turns` and:
+    "system" keeps that role. The result has `conv_id`, `part`, `speaker`, `n_turns` and:
 
     - `text`: the rendered dialogue;
     - `mask`: the spans `(start, end)` to train on, in code points from 0 with the end excluded.
       They cover what the participant said, and the end marker after it;
     - `n_trained_chars`: the length of those spans;
+    - `n_context_chars`: the length of the start of `text` that repeats turns of earlier parts;
     - `quotes_markers`: whether someone typed a marker of the template, which a tokenizer should
       then not treat as one.
 
-    So that no task holds an endless channel, a `part` covers `turns_per_part` turn numbers, and is
-    rendered for those who speak in it. Texts are never cut. Turns with equal numbers are ordered by
-    speaker and text, and repeated rows count once. If more distinct rows share a number than a part
-    holds, their order means nothing and they are dealt into shards of their own; `shard` is null
-    everywhere else.
+    Repeated rows count once, and turns with equal numbers are ordered by speaker and text. A
+    conversation of up to `turns_per_part` turns stays whole, however they are numbered. So that no
+    task holds an endless channel, a longer one is split into parts of that many turns. Each later
+    `part` opens with untrained context: all earlier system turns and the whole part before it.
+    Every participant gets every part, with an empty mask where they are silent, so their texts
+    less the context add up to the whole dialogue. Texts are never cut.
 
-    A null text is empty. A null turn comes last in part 0. A null speaker is the user "unknown" and
-    gets no example. Rows without `conv_id` form one conversation. No participants give no rows.
+    A null text is empty. A null turn comes last. A null speaker is the user "unknown" and gets no
+    example. Rows without `conv_id` form one conversation. No participants give no rows.
     """
     rows = turns.select(
         "conv_id",
@@ -56,25 +58,38 @@ def rotate_perspectives(
         F.col(speaker).cast("string").alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
     ).distinct()
-    spoken = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "speaker", "text")
-    dialogues = (
-        _with_shards(rows, turns_per_part)
-        .withColumn("part", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)))
-        .groupBy("conv_id", "part", "shard")
-        .agg(F.sort_array(F.collect_set(spoken)).alias("turns"))
+    numbered = number_within(rows, ["conv_id"], [F.asc_nulls_last("turn"), "speaker", "text"])
+    placed = numbered.withColumns(
+        {
+            "own_part": F.floor(F.col("position") / turns_per_part),
+            "last_part": F.floor((F.col("group_size") - 1) / turns_per_part),
+        }
     )
-    participants = F.filter(F.array_distinct("turns.speaker"), lambda name: name != SYSTEM)
-    views = dialogues.withColumn("speaker", F.explode(participants))
+    views = _dialogues(placed).join(_participants(placed), "key")
     messages = F.transform("turns", lambda turn: _message(turn, F.col("speaker"), template))
-    return with_fields(views, let(messages, _render)).drop("turns")
+    rendered = with_fields(views.select("key.*", "speaker", "turns"), let(messages, _render))
+    return rendered.drop("turns")
 
 
-def _with_shards(rows: DataFrame, rows_per_shard: int) -> DataFrame:
-    rows = rows.withColumn("place", digest(F.to_json(F.struct("conv_id", "turn"))))
-    crowded = rows.groupBy("place").count().where(F.col("count") > rows_per_shard)
-    number = F.pmod(F.xxhash64("speaker", "text"), F.ceil(F.col("count") / rows_per_shard))
-    shard = F.when(F.isnotnull("count"), F.concat_ws(".", "turn", number))
-    return attach(rows, crowded, "place", "left").withColumn("shard", shard)
+def _dialogues(placed: DataFrame) -> DataFrame:
+    """The `turns` of each part in order, its context included."""
+    next_part = F.least(F.col("own_part") + 1, "last_part")
+    reach = F.when(F.col("speaker") == SYSTEM, F.col("last_part")).otherwise(next_part)
+    is_context = (F.col("key.part") > F.col("own_part")).alias("is_context")
+    turns = F.sort_array(F.collect_list(F.struct("position", "speaker", "text", is_context)))
+    return _in_parts(placed, F.col("own_part"), reach).groupBy("key").agg(turns.alias("turns"))
+
+
+def _participants(placed: DataFrame) -> DataFrame:
+    """Every `speaker` of a conversation, once for each of its parts."""
+    speakers = placed.where(F.col("speaker") != SYSTEM).select("conv_id", "speaker", "last_part")
+    return _in_parts(speakers.distinct(), F.lit(0), F.col("last_part")).select("key", "speaker")
+
+
+def _in_parts(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Repeat each row for a range of parts. The `key` is a struct, so that null ids join too."""
+    repeated = rows.withColumn("part", F.explode(F.sequence(first, last)))
+    return repeated.withColumn("key", F.struct("conv_id", "part"))
 
 
 def _message(turn: Column, assistant: Column, template: ChatTemplate) -> Column:
@@ -87,7 +102,8 @@ def _message(turn: Column, assistant: Column, template: ChatTemplate) -> Column:
     )
     typed = F.concat(name, F.lit("\n"), turn["text"])
     return F.struct(
-        own.alias("own"),
+        (own & ~turn["is_context"]).alias("trained"),
+        turn["is_context"].alias("is_context"),
         F.concat(F.lit(template.start), role, F.lit("\n")).alias("head"),
         F.concat(turn["text"], F.lit(template.end)).alias("body"),
         (typed.contains(template.start) | typed.contains(template.end)).alias("quotes_markers"),
@@ -99,11 +115,15 @@ def _render(messages: Column) -> Column:
         start = state["position"] + F.length(message["head"])
         end = start + F.length(message["body"])
         longer = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(message["own"], longer).otherwise(state["spans"])
+        spans = F.when(message["trained"], longer).otherwise(state["spans"])
         return F.struct((end + 1).alias("position"), spans.alias("spans"))
 
     def add_trained(total: Column, message: Column) -> Column:
-        return total + F.when(message["own"], F.length(message["body"])).otherwise(0)
+        return total + F.when(message["trained"], F.length(message["body"])).otherwise(0)
+
+    def add_context(total: Column, message: Column) -> Column:
+        length = F.length(message["head"]) + F.length(message["body"]) + 1
+        return total + F.when(message["is_context"], length).otherwise(0)
 
     zero = F.lit(0).cast("bigint")
     no_spans = F.array().cast("array<struct<start: bigint, end: bigint>>")
@@ -114,5 +134,6 @@ def _render(messages: Column) -> Column:
         F.array_join(lines, "").alias("text"),
         F.aggregate(messages, beginning, advance)["spans"].alias("mask"),
         F.aggregate(messages, zero, add_trained).alias("n_trained_chars"),
+        F.aggregate(messages, zero, add_context).alias("n_context_chars"),
         F.exists(messages, lambda each: each["quotes_markers"]).alias("quotes_markers"),
     )

@@ -90,5 +90,31 @@ def test_tied_turns_stay_in_their_dialogue(frame):
     assert sorted((view.speaker, view.n_turns) for view in views) == [("a", 42), ("b", 42)]
 
 
+def test_short_chats_stay_whole_however_they_are_numbered(frame):
+    # Chats made up for the test.
+    turns = [(1, 1023, "a", "Q"), (1, 1024, "b", "A")]
+    turns += [(2, -1, "system", "S"), (2, 5000, "a", "Q"), (2, 2**62, "b", "A")]
+    views = rotate_perspectives(frame(TURNS, turns)).select("conv_id", "part", "n_turns")
+    assert sorted(views.collect()) == [(1, 0, 2)] * 2 + [(2, 0, 3)] * 2
+
+
+def test_later_parts_have_context_and_add_up_to_the_dialogue(frame):
+    # A chat made up for the test, in which "c" speaks only once.
+    speakers = ["system", "c", *"ab", "system", *"abababab"]
+    turns = frame(TURNS, [(None, 7 * n, name, f"é{n}") for n, name in enumerate(speakers)])
+    wholes = rotate_perspectives(turns, template=SHORT).collect()
+    split = rotate_perspectives(turns, template=SHORT, turns_per_part=3).collect()
+    views = {(view.speaker, view.part): view for view in split}
+    assert (len(wholes), len(split)) == (3, 15)
+    assert views["b", 4].text == (
+        "[system\né0]\n[system\né4]\n[user:a\né9]\n[assistant\né10]\n[user:a\né11]\n"
+        "[assistant\né12]\n"
+    )
+    for whole in wholes:
+        parts = [views[whole.speaker, part] for part in range(5)]
+        assert "".join(part.text[part.n_context_chars :] for part in parts) == whole.text
+        assert [span for part in parts for span in trained(part)] == trained(whole)
+
+
 def test_no_turns_give_no_examples(frame):
     assert rotate_perspectives(frame(TURNS, [])).count() == 0
