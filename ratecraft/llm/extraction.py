@@ -1,5 +1,6 @@
 """Extracting the main text of web pages with a graphical model over their DOM trees."""
 
+import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -11,30 +12,36 @@ from pyspark.sql import functions as F
 from ratecraft.llm.batches import map_texts
 from ratecraft.llm.columns import with_fields
 from ratecraft.llm.dom import BIT, FURNITURE, Page, blocks
-from ratecraft.llm.fitting import bounded_sample
+from ratecraft.llm.fitting import DRAWS, bounded_sample
 from ratecraft.llm.page_layouts import starter_pages
 from ratecraft.llm.tree_model import CLUTTER, CONTENT, FRAME, Forest, TreeModel
+from ratecraft.runtime import materialize
 
+log = logging.getLogger(__name__)
+
+MAX_PAGE_BYTES = 200_000
+ARTICLE_TAG = r"<(?i:article|main)"
 EXTRACTED = pa.struct({"text": pa.string(), "n_chars": pa.int64(), "confidence": pa.float64()})
 
 
 @dataclass(frozen=True)
 class MainTextExtractor:
     model: TreeModel
+    n_labelled_pages: int = 0
 
     @classmethod
     def fit(
         cls,
         labelled: DataFrame,
         max_pages: int = 300,
-        max_page_bytes: int = 200_000,
+        max_page_bytes: int = MAX_PAGE_BYTES,
         n_starter_pages: int = 400,
     ) -> "MainTextExtractor":
         """Learn from pages whose `html` comes with its main `text`, in blocks as `extract` gives.
 
         At most `max_pages` pages of at most `max_page_bytes` each, picked by hash, are brought
         together for that; rows with a null are ignored. The built-in starter pages are added, so
-        an empty table gives a working model too.
+        an empty table gives a working model too. `n_labelled_pages` counts the table's pages used.
         """
         small = F.greatest(F.octet_length("html"), F.octet_length("text")) <= max_page_bytes
         usable = labelled.select("html", "text").dropna().where(small)
@@ -43,7 +50,8 @@ class MainTextExtractor:
         if not examples:
             raise ValueError("There are no pages to learn from.")
         states = np.concatenate([_states(page, text) for page, text in examples])
-        return cls(TreeModel.fit(_forest([page for page, _ in examples]), states))
+        log.info("Learning from %d labelled and %d starter pages", len(chosen), n_starter_pages)
+        return cls(TreeModel.fit(_forest([page for page, _ in examples]), states), len(chosen))
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """Add or replace the main `text` of every whole `html`, its `n_chars` and a `confidence`.
@@ -81,6 +89,25 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     return pages.withColumn("text", map_texts(F.col("html"), compute, pa.string()))
 
 
+def labelled_sample(
+    pages: DataFrame, size: int, *keys: str, max_page_bytes: int = MAX_PAGE_BYTES
+) -> DataFrame:
+    """`size` of the pages that `label_by_markup` labels and `fit` accepts, or all if fewer exist.
+
+    They are picked by a hash of `keys`. Parsing is costly, so the range of hashes that is labelled
+    starts narrow and widens until it holds enough pages or covers the table.
+    """
+    draw = F.pmod(F.xxhash64(*keys), F.lit(DRAWS))
+    is_usable = F.greatest(F.octet_length("html"), F.octet_length("text")) <= max_page_bytes
+    share = 2 * size / max(pages.count(), 1)
+    while True:
+        drawn = pages.where((draw < share * DRAWS) & F.col("html").rlike(ARTICLE_TAG))
+        labelled = materialize(label_by_markup(drawn).where(F.isnotnull("text") & is_usable))
+        if share >= 1 or labelled.count() >= size:
+            return materialize(labelled.orderBy(draw, *keys, "html").limit(size))
+        share *= 8
+
+
 def _declared_text(page: Page) -> str | None:
     traits = np.array(page.traits)
     is_furniture = page.below(traits & FURNITURE > 0)

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from ratecraft.llm import inputs, quality_ranker, rule_ledger
 from ratecraft.llm.chat import rotate_perspectives
 from ratecraft.llm.columns import word_count
-from ratecraft.llm.extraction import MainTextExtractor, label_by_markup
-from ratecraft.llm.fitting import bounded_sample
+from ratecraft.llm.extraction import MainTextExtractor, labelled_sample
 from ratecraft.llm.inputs import read_table
 from ratecraft.llm.jaccard_join import JaccardJoin
 from ratecraft.llm.mixing import Mixture
@@ -65,8 +64,8 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's main text. Pages that declare their article serve as the labelled ones."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
-    labelled = label_by_markup(bounded_sample(pages, N_TRAINING_PAGES, "page_id", "url"))
-    extracted = MainTextExtractor.fit(materialize(labelled)).extract(pages)
+    labelled = labelled_sample(pages, N_TRAINING_PAGES, "page_id", "url")
+    extracted = MainTextExtractor.fit(labelled).extract(pages)
     return extracted.select("page_id", "url", "text", "n_chars", "confidence")
 
 

@@ -1,10 +1,14 @@
 """Message passing is exact, and the trained model finds the article. The pages are made up."""
 
 from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from ratecraft.llm import queries
 from ratecraft.llm.extraction import MainTextExtractor, label_by_markup
 from ratecraft.llm.page_layouts import starter_pages
 from ratecraft.llm.tree_model import FRAME, Forest, sum_product
@@ -108,6 +112,25 @@ def test_only_pages_with_one_article_label_themselves(frame):
     assert dict(labelled.collect()) == dict(zip(pages, [MAIN_TEXT, MAIN_TEXT, None, None, None]))
 
 
+@pytest.mark.parametrize(("n_declaring", "n_used"), [(150, 100), (7, 7)])
+def test_rare_labelled_pages_reach_the_fit(spark, tmp_path, monkeypatch, n_declaring, n_used):
+    # A crawl made up for the test, in which most pages declare no article or two.
+    html = [f"<MAIN><p>Story {n}</p></MAIN>" for n in range(n_declaring)]
+    html += ["<p>Plain</p>", "<article>One</article><article>Two</article>"] * 1500
+    pages = pa.table({"page_id": range(len(html)), "url": ["/"] * len(html), "html": html})
+    pq.write_table(pages, tmp_path / "pages.parquet")
+    fit, counts = MainTextExtractor.fit, []
+
+    def counted_fit(labelled):
+        assert labelled.where("text IS NOT NULL").count() == n_used
+        counts.append((fitted := fit(labelled, n_starter_pages=0)).n_labelled_pages)
+        return fitted
+
+    monkeypatch.setattr(queries, "MainTextExtractor", SimpleNamespace(fit=counted_fit))
+    queries.page_texts(spark, str(tmp_path))
+    assert counts == [n_used]
+
+
 def test_messages_give_the_marginals_of_full_enumeration():
     parents, depths = np.array([0, 0, 1, 1, 0, 5, 5]), np.array([0, 1, 2, 2, 1, 0, 1])
     potentials = np.random.default_rng(0).normal(size=(3, 3, 7))
