@@ -96,16 +96,6 @@ class PieceModel:
         tokenizer.decoder = decoders.ByteFallback()
         return tokenizer
 
-    def spellings(self) -> list[bytes]:
-        """The UTF-8 bytes that each id decodes to."""
-        fixed = {Kind.UNKNOWN: self.unknown_text, Kind.CONTROL: ""}
-        return [
-            bytes.fromhex(text[3:-1])
-            if kind == Kind.BYTE
-            else fixed.get(kind, text.replace(MARKER, " ")).encode()
-            for text, _, kind in self.pieces
-        ]
-
     def encodes_words_alone(self) -> bool:
         """Whether "a b" always gets the ids of "a" followed by those of "b"."""
         spans_words = any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)

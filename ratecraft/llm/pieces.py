@@ -5,7 +5,6 @@ import zlib
 from collections.abc import Iterator
 from itertools import islice, pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +51,6 @@ class PieceTokenizer:
         model = PieceModel.parse(serialized)
         self._serialized, self._threads = serialized, threads
         self._encoder, self._decoder = WordEncoder(model), model.decoder()
-        self._spellings = pa.array(model.spellings(), pa.large_binary())
         self._added_prefix = " " if model.adds_marker else ""
         original = SentencePieceProcessor(model_proto=serialized)
         for text, ids in zip(PROBES, self._encoder.encode(PROBES)):
@@ -64,29 +62,30 @@ class PieceTokenizer:
         """Read a model file from any file system that the session reaches."""
         return cls(Location(spark, path).read_bytes(), threads)
 
-    def encode(self, docs: DataFrame, parity_every: int = 50) -> DataFrame:
+    def encode(self, docs: DataFrame, parity_every: int = 1) -> DataFrame:
         """Add the `ids` of every whole `text`, their number `n_tokens`, and two checks.
 
-        `round_trip` says for every row whether its ids decode to its text. They don't if the model
-        normalises it, or if it contains the model's own space marker. `parity` says whether the
-        `sentencepiece` library encodes and decodes it alike. That doubles the work, so it is done
-        for one text in `parity_every`, picked by checksum, and null for the rest.
+        `round_trip` says for every row whether `decode` gives its text back. It doesn't if the
+        model normalises it, or if it contains the model's own space marker. `parity` says whether
+        the `sentencepiece` library encodes and decodes it alike, by default for every row. A larger
+        `parity_every` checks one text in that many, picked by checksum, and leaves the rest null.
 
         Null and empty texts have no ids. Control pieces such as "<s>" are ordinary text. Every row
         is encoded on its own, repeated or not, and columns of the same name are replaced.
         """
         original = SentencePieceProcessor(model_proto=self._serialized)
 
-        def agrees(text: str, ids: list[int]) -> bool:
-            return ids == original.encode(text) and self._decode([ids]) == original.decode([ids])
+        def agrees(text: str, ids: list[int], decoded: str) -> bool:
+            return ids == original.encode(text) and decoded == original.decode(ids)
 
         def compute(raw: list[bytes]) -> Iterator[tuple]:
             self._size_thread_pool()
             texts = [text.decode(errors="replace") for text in raw]
-            for data, text, ids in zip(raw, texts, self._encoder.encode(texts)):
+            encoded = [ids.tolist() for ids in self._encoder.encode(texts)]
+            for data, text, ids, decoded in zip(raw, texts, encoded, self._decode(encoded)):
                 is_checked = zlib.crc32(data) % parity_every == 0
-                parity = agrees(text, ids.tolist()) if is_checked else None
-                yield ids, len(ids), self._spelled(ids) == data, parity
+                parity = agrees(text, ids, decoded) if is_checked else None
+                yield ids, len(ids), decoded.encode() == data, parity
 
         return with_fields(docs, map_texts(F.col("text"), compute, ENCODED))
 
@@ -110,11 +109,6 @@ class PieceTokenizer:
         texts = self._decoder.decode_batch(encoded, skip_special_tokens=False)
         return [text.removeprefix(self._added_prefix) for text in texts]
 
-    def _spelled(self, ids: np.ndarray) -> bytes:
-        """The decoded text as bytes, gathered in one step from the spellings of valid ids."""
-        spelled = self._spellings.take(ids).buffers()[2].to_pybytes()
-        return spelled.removeprefix(self._added_prefix.encode())
-
     def _size_thread_pool(self) -> None:
         """The library reads both settings when a process handles its first batch."""
         os.environ.setdefault("RAYON_NUM_THREADS", str(self._threads))

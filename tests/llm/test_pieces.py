@@ -104,6 +104,15 @@ def test_odd_documents_make_the_round_trip(frame, tokenizer, original):
     assert in_order(decoded.collect()) == in_order((number, text or "") for number, text in docs)
 
 
+def test_every_row_is_checked_with_the_real_decoder(frame, tokenizer, model_path):
+    docs = frame(DOCUMENTS, [(number, f"text {number}") for number in range(20)]).coalesce(1)
+    checks = "round_trip", "parity"
+    assert tokenizer.encode(docs).select(*checks).collect() == [(True, True)] * 20
+    faulty = PieceTokenizer(model_path.read_bytes())
+    faulty._decoder = PieceModel.parse(hand_made_model(BPE, False)).decoder()
+    assert faulty.encode(docs).select(*checks).collect() == [(False, False)] * 20
+
+
 def test_a_typed_space_marker_is_reported(frame, tokenizer):
     assert not tokenizer.encode(frame(DOCUMENTS, [(1, "a▁b")])).first().round_trip
 
