@@ -36,10 +36,15 @@ def map_texts(
 
 def slices(texts: pa.Array) -> Iterator[list[bytes]]:
     """The texts of an Arrow batch, in lists that end once they hold `SLICE_BYTES`."""
+    for some in array_slices(texts):
+        yield [text or b"" for text in some.cast(pa.large_binary()).to_pylist()]
+
+
+def array_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Parts of an Arrow batch that end once they hold `n_bytes`."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    starts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // SLICE_BYTES, prepend=-1))
-    for start, stop in pairwise([*starts, len(texts)]):
-        yield [text or b"" for text in texts[start:stop].cast(pa.large_binary()).to_pylist()]
+    starts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // n_bytes, prepend=-1))
+    return (texts[start:stop] for start, stop in pairwise([*starts, len(texts)]))
 
 
 def word_hashes(texts: list[bytes]) -> list[np.ndarray]:

@@ -1,18 +1,27 @@
 """The corpus tables of a data folder, and the settings that the ready-made jobs share."""
 
+import logging
 import os
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm.pieces import PieceTokenizer
 from ratecraft.operators.ordering import number_rows
 
+# The tokenizer libraries are imported on use, so that all other jobs run without them.
+if TYPE_CHECKING:
+    from ratecraft.llm.pieces import PieceTokenizer
+    from ratecraft.llm.token_ids import TextEncoder
+
+log = logging.getLogger(__name__)
+
 # Per kind of label: the number of folds, and the fold that no model learns from.
 HELD_OUT_FOLDS = {"quality": (3, 1), "toxic": (4, 2)}
 SOURCE_WEIGHTS = (5, 2, 1)
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
 SECRET_SETTING = "spark.ratecraft.pseudonym.secret"
 DEMO_SECRET = "public, for trying things out"
 
@@ -49,9 +58,25 @@ def plainness(text: Column) -> Column:
 
 def pseudonym_secret(spark: SparkSession) -> str:
     """The session's secret. Without the setting, anyone can undo the pseudonyms."""
-    return spark.conf.get(SECRET_SETTING, DEMO_SECRET)
+    secret = spark.conf.get(SECRET_SETTING, DEMO_SECRET)
+    if secret == DEMO_SECRET:
+        log.warning("%s is not set, so anyone can undo these pseudonyms.", SECRET_SETTING)
+    return secret
 
 
-def piece_tokenizer(folder: str | None = None) -> PieceTokenizer:
+def piece_tokenizer(folder: str | None = None) -> "PieceTokenizer":
     """The SentencePiece model in a local `folder`, by default the one in `TOKENIZER_DIR`."""
-    return PieceTokenizer(Path(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL).read_bytes())
+    from ratecraft.llm.pieces import PieceTokenizer
+
+    return PieceTokenizer(_tokenizer_file(folder, PIECE_MODEL))
+
+
+def word_tokenizer(folder: str | None = None) -> "TextEncoder":
+    """The BPE with word ends in a local `folder`, by default the one in `TOKENIZER_DIR`."""
+    from ratecraft.llm.token_ids import TextEncoder
+
+    return TextEncoder(_tokenizer_file(folder, WORD_TOKENIZER).decode())
+
+
+def _tokenizer_file(folder: str | None, name: str) -> bytes:
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()

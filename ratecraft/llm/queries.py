@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm import inputs, quality_ranker, rule_ledger
+from ratecraft.llm import inputs, quality_ranker, resampling, rule_ledger
 from ratecraft.llm.chat import rotate_perspectives
 from ratecraft.llm.columns import word_count
 from ratecraft.llm.extraction import MainTextExtractor, labelled_sample
 from ratecraft.llm.inputs import read_table
 from ratecraft.llm.jaccard_join import JaccardJoin
 from ratecraft.llm.mixing import Mixture
+from ratecraft.llm.packing import SequencePacker
 from ratecraft.llm.pseudonyms import pseudonymize
 from ratecraft.llm.toxicity import ToxicityClassifier
 from ratecraft.runtime import materialize
 
 TOXIC_FROM = 0.3
 N_TRAINING_PAGES = 100
+END_OF_DOCUMENT_ID = 1
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +96,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.score(docs, TOXIC_FROM).select("doc_id", held_out, "score", "predicted")
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's pieces in training sequences of 4,096 tokens."""
+    packer, ids = SequencePacker(), inputs.word_tokenizer().ids(F.col("text"))
+    pieces = packer.cut(read_table(spark, data_dir, "documents"), ids, END_OF_DOCUMENT_ID)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packer.pack(pieces.select("doc_id", "piece", "start", "length", checksum))
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the ranks of a draw of 5% by it."""
+    docs = read_table(spark, data_dir, "documents")
+    model = resampling.ImportanceModel.fit(docs, read_table(spark, data_dir, "benchmark"))
+    scored = model.score(docs).select("doc_id", "n_words", "n_features", "weight", "score")
+    return resampling.draw(scored).drop("n_words")
+
+
 NEAR_DUPLICATE_GROUPS_SQL = r"""
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all(
