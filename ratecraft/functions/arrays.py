@@ -1,6 +1,7 @@
 """Moving Arrow columns into NumPy, sparse products, and picking the best entries."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,20 @@ def runs(sorted_keys: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip([0, *starts], [*starts, len(sorted_keys)])
 
 
+def ranks_within(sorted_keys: np.ndarray) -> np.ndarray:
+    """Each entry's position, from 0, in its run of equal keys."""
+    places = np.arange(len(sorted_keys))
+    is_first = np.ones(len(places), bool)
+    is_first[1:] = sorted_keys[1:] != sorted_keys[:-1]
+    return places - np.maximum.accumulate(places * is_first)
+
+
+def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive stretches that end once their `sizes` add up to about `limit`."""
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
+    return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(sizes)]))
+
+
 class SparseRows:
     """A sparse matrix by rows. Entries at a negative row or column are left out."""
 
@@ -49,13 +64,25 @@ class SparseRows:
         entries = slice(self.bounds[number], self.bounds[number + 1])
         return self.columns[entries], self.values[entries]
 
-    def scaled(self, rows: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The columns and values of several rows, each row multiplied by its factor."""
+    def entries(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the entries of several rows stand, row after row, and how many each has."""
         lengths = self.lengths[rows]
         entries = (self.bounds[rows + 1] - lengths.cumsum()).repeat(lengths)
         entries += np.arange(len(entries))
+        return entries, lengths
+
+    def scaled(self, rows: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The columns and values of several rows, each row multiplied by its factor."""
+        entries, lengths = self.entries(rows)
         return self.columns[entries], self.values[entries] * factors.repeat(lengths)
 
+    def dense(self, rows: np.ndarray, n_columns: int) -> np.ndarray:
+        """A few rows with their zeros written out."""
+        matrix = np.zeros((len(rows), n_columns))
+        for line, row in zip(matrix, rows):
+            line.put(*self.row(row))
+        return matrix
+
 
 def map_cells(vectors: pa.MapArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, key and value of every entry in a column of sparse vectors."""
@@ -80,10 +107,7 @@ def dot_products(left: pa.MapArray, right: pa.MapArray) -> np.ndarray:
     meetings = by_key[0].lengths * by_key[1].lengths
     is_common = meetings * DENSE_SPEEDUP > shape[0] * shape[1]
 
-    dense = [np.zeros((is_common.sum(), size)) for size in shape]
-    for matrix, side in zip(dense, by_key):
-        for line, key in zip(matrix, np.flatnonzero(is_common)):
-            line.put(*side.row(key))
+    dense = [side.dense(np.flatnonzero(is_common), size) for side, size in zip(by_key, shape)]
     dots = dense[0].T @ dense[1]
     for key in np.flatnonzero(~is_common & (meetings > 0)):
         (rows, left_values), (columns, right_values) = (side.row(key) for side in by_key)

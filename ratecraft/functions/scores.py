@@ -7,6 +7,8 @@ LOWEST_RATING = 1.0
 HIGHEST_RATING = 5.0
 NEUTRAL_RATING = 3.0
 SIMILARITY_DECIMALS = 9
+# Summed in another order, a score may exceed its upper bound by this much.
+BOUND_SLACK = 1e-12
 
 Value = Column | str
 

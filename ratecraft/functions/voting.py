@@ -10,7 +10,6 @@ from ratecraft.functions.arrays import SparseRows, best_mask, best_places, posit
 from ratecraft.functions.scores import SIMILARITY_DECIMALS
 
 SIMILARITY_UNITS = 10.0**SIMILARITY_DECIMALS
-MAX_SIMILARITIES_AT_ONCE = 16_000_000
 MIN_DENSE_GROUP = 1000
 
 
@@ -71,25 +70,6 @@ class Poll:
                 lists.append((pair, voting[best], units[best] / SIMILARITY_UNITS, residuals[best]))
         return stacked(lists)
 
-    def all_shifts(self, k: int) -> np.ndarray:
-        """How far the `k` nearest voters move the mean, per entity (row) and other (column)."""
-        shifts = np.zeros((len(self.others), len(self.entities)))
-        step = max(1, MAX_SIMILARITIES_AT_ONCE // max(len(self.voters), 1))
-        for start in range(0, len(self.entities), step):
-            batch = slice(start, start + step)
-            by_voter = np.ascontiguousarray(self._similarities(range(len(self.entities))[batch]).T)
-            for other in np.flatnonzero(self._ballots.lengths):
-                voting, residuals = self._ballots.row(other)
-                shifts[other, batch] = _vote(by_voter[voting].T, residuals, k)
-        return shifts.T
-
-    def _similarities(self, entities: range) -> np.ndarray:
-        """Rounded similarities to every voter, as whole numbers of units, which fit 32 bits."""
-        similarity = np.empty((len(entities), len(self.voters)), np.int32)
-        for line, entity in zip(similarity, entities):
-            line[:] = np.rint(self._dots(entity))
-        return similarity
-
     def _dots(self, entity: int) -> np.ndarray:
         """An entity's unrounded similarity to every voter, in `SIMILARITY_UNITS`."""
         axes, weights = self._vectors.row(entity)
@@ -101,7 +81,7 @@ class Poll:
         return dots
 
 
-def _vote(similarity: np.ndarray, residuals: np.ndarray, k: int) -> np.ndarray:
+def vote(similarity: np.ndarray, residuals: np.ndarray, k: int) -> np.ndarray:
     """Average `residuals` by each row's `k` highest similarities."""
     if len(residuals) <= k:
         return _weighted_mean(similarity, residuals)

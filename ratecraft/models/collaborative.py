@@ -4,27 +4,23 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.functions.arrays import numbers
 from ratecraft.functions.scores import NEUTRAL_RATING, blend
 from ratecraft.operators import vectors
 from ratecraft.operators.cleaning import PAIR, project_ratings
 from ratecraft.operators.joins import lookup, lookup_all
 from ratecraft.operators.neighbors import nearest_voters, votes
-from ratecraft.operators.ranking import ScoreMatrix
 from ratecraft.operators.similarity import Profiles, both_ways, similarity_table
 from ratecraft.operators.tile_votes import (
     TileSupply,
-    grid_shifts,
     nearest_in_tiles,
     neighbor_type,
     packs_of,
     similarity_packs,
 )
-from ratecraft.operators.tiles import Tile, TileSize
+from ratecraft.operators.tiles import TileSize
 from ratecraft.operators.vectors import ITEM, OPPOSITE, SIDES, USER, SideShape
 from ratecraft.runtime import concurrently, materialize, materialize_all, on_demand
 from ratecraft.sources.store import Store
@@ -228,7 +224,8 @@ class CollaborativeModel:
     def described(self, rows: DataFrame, side: str) -> DataFrame:
         """Add what a tile needs of each user or item: `{side}_mean`, `{side}_known` and `load`.
 
-        Also adds `{side}_potential`. No known pair scores above the sum of its two potentials.
+        Also adds `{side}_swing`, the most that its ratings shift a mean when they vote, and
+        `{side}_potential`. No known pair scores above the sum of its two potentials.
         """
         measures = self.supply().measures(side).drop("length")
         table = self._standing(side).join(measures, f"{side}_id", "full")
@@ -239,6 +236,7 @@ class CollaborativeModel:
             f"{side}_mean",
             f"{side}_known",
             F.zeroifnull("load").alias("load"),
+            F.zeroifnull("swing").alias(f"{side}_swing"),
             potential.alias(f"{side}_potential"),
         )
 
@@ -248,10 +246,16 @@ class CollaborativeModel:
         return {1: (USER,), 0: (ITEM,)}.get(self.alpha, SIDES)
 
     @property
-    def score_matrix(self) -> ScoreMatrix:
-        """`predict` for a stocked tile whose rows went through `described`."""
-        weights = {USER: self.alpha, ITEM: 1 - self.alpha}
-        return partial(_tile_scores, {side: weights[side] for side in self.blended_sides}, self.k)
+    def hubs(self) -> list:
+        """The few items that so many users rate that they are kept out of joins."""
+        return self.shapes[ITEM].hubs
+
+    @property
+    def histories(self) -> DataFrame:
+        """The ratings of the users that predictions are for, with what each side needs of them."""
+        if self.voters is None:
+            return self.cells
+        return self.voters.withColumn("user_weight", F.lit(0.0))
 
     def _standing(self, side: str) -> DataFrame:
         """`{side}_mean` and `{side}_known` of each id that the model has met."""
@@ -288,14 +292,3 @@ class CollaborativeModel:
 
 def _side_score(side: str, count_number: int = 0) -> Column:
     return F.expr(f"{side}_mean + zeroifnull({side}_shifts[{count_number}])")
-
-
-def _tile_scores(weights: Mapping[str, float], k: int, tile: Tile) -> np.ndarray:
-    queries, candidates = tile["queries"], tile["candidates"]
-    means = {USER: numbers(queries, "user_mean")[:, None], ITEM: numbers(candidates, "item_mean")}
-    scores = np.zeros((len(queries), len(candidates)))
-    for side, weight in weights.items():
-        scores += (grid_shifts(tile, side, k) + means[side]) * weight
-    scores[~numbers(queries, "user_known")] = NEUTRAL_RATING
-    scores[:, ~numbers(candidates, "item_known")] = NEUTRAL_RATING
-    return scores

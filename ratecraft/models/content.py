@@ -4,21 +4,18 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.functions.arrays import dot_products, numbers
 from ratecraft.functions.scores import sparse_dot
 from ratecraft.models.featurizer import Featurizer
 from ratecraft.operators.features import vector_cells
 from ratecraft.operators.ids import with_catalog_index
 from ratecraft.operators.joins import lookup, lookup_all
 from ratecraft.operators.profiling import mean_rating
+from ratecraft.operators.routing import EVERYTHING, Shelves
 from ratecraft.operators.score_moments import with_mean_score
-from ratecraft.operators.tiles import Tile
 from ratecraft.operators.user_models import FitSettings, fit_users, solve_users
-from ratecraft.operators.waves import EVERYTHING, Shelves
 from ratecraft.runtime import concurrently, materialize
 from ratecraft.sources.store import Store, Tables
 
@@ -134,8 +131,7 @@ class ContentModel:
         An item has one label per field, numbers and terms within the ranges that `items` show, and
         terms of unit length. It counts for the shelf of its label with the highest weight.
         """
-        encoder = self.featurizer.encoder
-        first_term = encoder.width + self.featurizer.scaler.width
+        encoder, first_term = self.featurizer.encoder, self.featurizer.first_term
         others = vector_cells(items, "features").where(F.col("feature_idx") >= encoder.width)
         field_starts, ranges = concurrently(
             items.sparkSession,
@@ -180,14 +176,6 @@ class ContentModel:
         of_query = F.transform(F.array(unlabelled), shelves_above)[0]
         return Shelves(of_query, F.array_prepend(labels, EVERYTHING))
 
-    @staticmethod
-    def score_matrix(tile: Tile) -> np.ndarray:
-        """`predict` for a tile whose rows went through `with_user_model` and `with_features`."""
-        users, items = tile["queries"], tile["candidates"]
-        scores = dot_products(users.field("weights"), items.field("features"))
-        scores += numbers(users, "intercept")[:, None]
-        return scores
-
     def _with_default_model(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(
             {

@@ -83,6 +83,10 @@ class Featurizer:
     def width(self) -> int:
         return self.encoder.width + self.scaler.width + self.weigher.width
 
+    @property
+    def first_term(self) -> int:
+        return self.encoder.width + self.scaler.width
+
     def transform(self, listings: DataFrame) -> DataFrame:
         """`item_id`, `seq`, the `{field}_idx` of each label, and the sparse vector `features`."""
 
@@ -95,7 +99,7 @@ class Featurizer:
             entry(F.lit(position), self.scaler.scaled(field))
             for position, field in enumerate(self.scaler.ranges, self.encoder.width)
         )
-        first_term = self.encoder.width + self.scaler.width
+        first_term = self.first_term
         terms = F.transform("terms", lambda t: entry(t["term_idx"] + first_term, t["weight"]))
         entries = F.concat(F.array(*labels, *numbers), F.coalesce(terms, F.array()))
         nonzero = F.filter(entries, lambda e: e["key"].isNotNull() & (e["value"] != 0))

@@ -1,33 +1,27 @@
 """The final score of a pair, and recommendation lists drawn from a whole catalogue."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.functions.arrays import numbers
-from ratecraft.functions.scores import (
-    HIGHEST_RATING,
-    LOWEST_RATING,
-    NEUTRAL_RATING,
-    blend,
-    clip_rating,
-)
+from ratecraft.functions.scores import NEUTRAL_RATING, blend, clip_rating, rounded
+from ratecraft.models.catalog_search import CatalogSearch, Effort
 from ratecraft.models.collaborative import CollaborativeModel
 from ratecraft.models.content import ContentModel
-from ratecraft.operators import ranking
-from ratecraft.operators.joins import join_groups, with_group_sizes
-from ratecraft.operators.tiles import Tile, Tiling, tile_grid
+from ratecraft.operators.joins import join_groups, lookup, with_group_sizes
+from ratecraft.operators.panels import PanelSize
+from ratecraft.operators.ranking import CONTENDER_COLUMNS, merge_lists
+from ratecraft.operators.routing import with_histories
 from ratecraft.operators.vectors import ITEM, USER
-from ratecraft.operators.waves import FIRST_WAVE, rank_in_waves, single_shelf
-from ratecraft.runtime import concurrently, materialize, materialize_all, task_count
+from ratecraft.operators.waves import FIRST_WAVE
+from ratecraft.runtime import concurrently, materialize, materialize_all, task_count, type_of
 
 DEFAULT_BETA = 0.5
 DEFAULT_LIST_SIZE = 5
 PAIRS_PER_TASK = 2_000_000
-PAIR_COLUMNS = [*ranking.CONTENDER_COLUMNS, "cell", "user_id", "item_id", "beta"]
+PAIR_COLUMNS = [*CONTENDER_COLUMNS, "user_id", "item_id", "beta"]
 
 
 @dataclass(frozen=True)
@@ -40,14 +34,18 @@ class Recommender:
     Attributes:
         clip: Clamp the score to the rating scale, once, after blending.
         decimals: In lists, scores that agree to this many places count as tied.
-        first_wave: How many candidates every list is compared with before any can be final.
+        first_wave: How many candidates every list is searched in before any is routed. By
+            default a few thousand, or one panel if there are no ratings to ship with them.
+        effort: If given, counts the work of finding lists.
     """
 
     collaborative: CollaborativeModel | None = None
     content: ContentModel | None = None
     clip: bool = True
     decimals: int = 6
-    first_wave: int = FIRST_WAVE
+    first_wave: int | None = None
+    panel_size: PanelSize = PanelSize()
+    effort: Effort | None = None
 
     def __post_init__(self):
         if not (self.collaborative or self.content):
@@ -85,26 +83,18 @@ class Recommender:
             requests: Distinct `request_id`, with `user_id`, `size` and perhaps `beta`.
             candidates: Distinct `item_id`, with a unique `tie_order`; lower goes first.
             exclusions: `request_id`, `item_id`: what must stay out of a list.
-
-        If requests and candidates have a `cell` column, they only meet within the same cell.
         """
-        queries, candidates = self._described(requests.where("size > 0"), candidates)
-
-        def contenders_of(queries: DataFrame, candidates: DataFrame) -> DataFrame:
-            tiling, oversized = self._divided(queries, candidates, exclusions)
-            in_tiles = ranking.contenders_in_tiles(tiling, self._score_matrix, self.decimals)
-            return _with_rows_of(in_tiles, oversized)
-
-        potential = F.zeroifnull("item_potential") if self.collaborative else F.lit(0.0)
-        lists = rank_in_waves(
-            queries,
-            candidates.withColumn("potential", potential),
-            contenders_of,
-            self._ceiling,
-            self.decimals,
-            self.first_wave,
-            partial(self.content.shelves, candidates) if self.content else single_shelf,
-        )
+        first_wave = self.first_wave or (FIRST_WAVE if self.collaborative else self.panel_size.items)
+
+        def search_lists(search: CatalogSearch, queries: DataFrame, items: DataFrame) -> DataFrame:
+            return search.lists(queries, items, self.decimals, first_wave, self.effort)
+
+        requests = requests.where("size > 0")
+        lists, oversized = self._divided(requests, candidates, exclusions, search_lists)
+        if oversized is not None:
+            (max_size,) = requests.agg(F.max("size")).first()
+            contenders = _with_rows_of(lists.drop("rank"), oversized)
+            lists = merge_lists(contenders, self.decimals, max_size)
         return lists.selectExpr(
             "query_id AS request_id", "rank", "candidate_id AS item_id", "score"
         )
@@ -126,69 +116,93 @@ class Recommender:
     ) -> DataFrame:
         """`user_id`, `item_id` and `score` for all distinct users and items, outside `seen`."""
         requests = users.withColumn("request_id", F.col("user_id"))
-        queries, candidates = self._described(requests, items)
-        tiling, oversized = self._divided(queries, candidates, _by_user(seen))
-        scores = _with_rows_of(ranking.scores_in_tiles(tiling, self._score_matrix), oversized)
-        return scores.toDF("user_id", "item_id", "score")
+        parts = self._divided(requests, items, _by_user(seen), CatalogSearch.scores)
+        return _with_rows_of(*parts).toDF("user_id", "item_id", "score")
 
-    def _clipped(self, score: Column) -> Column:
-        return clip_rating(score) if self.clip else score
+    def summarize_all(
+        self, users: DataFrame, items: DataFrame, seen: DataFrame, beta: float, decimals: int
+    ) -> DataFrame:
+        """The `score_summary` of `score_all`, rounded, without a row for any ordinary pair.
 
-    @property
-    def _ceiling(self) -> Column:
-        """A score that a query can't exceed on a shelf of the given `reach` and `potential`."""
-        parts = []
-        if self.collaborative:
-            parts.append(F.expr(f"greatest(user_potential + potential, {NEUTRAL_RATING})"))
-        if self.content:
-            parts.append(F.col("reach"))
-        bound = F.when(F.col("beta").between(0, 1), blend(F.col("beta"), parts[0], parts[-1]))
-        return self._clipped(F.greatest(bound.otherwise(float("inf")), F.lit(NEUTRAL_RATING)))
+        Users that neither model has met all score alike, so one of them is scored for all.
+        """
+
+        def search_totals(search: CatalogSearch, queries: DataFrame, items: DataFrame) -> DataFrame:
+            strangers = queries.where("is_stranger")
+            n_strangers, first = strangers.agg(F.count("*"), F.min("query_id")).first()
+            theirs = lookup(search.exclusions, strangers.select("query_id"), "query_id", "left_semi")
+            n_excluded = theirs.distinct().groupBy("candidate_id").count()
+            weighted = items.join(n_excluded, "candidate_id", "left").select(
+                *items.columns, (n_strangers - F.zeroifnull("count")).alias("n_stood_in")
+            )
+            marked = queries.withColumn("stands_in", F.col("query_id").eqNullSafe(first))
+            return search.totals(marked.where("stands_in OR NOT is_stranger"), weighted, decimals)
+
+        requests = users.withColumns({"request_id": F.col("user_id"), "beta": F.lit(float(beta))})
+        totals, oversized = self._divided(requests, items, _by_user(seen), search_totals)
+        if oversized is not None:
+            score = rounded("score", decimals)
+            figures = F.count("*"), F.count(score), F.sum(score), F.min(score), F.max(score)
+            totals = totals.union(oversized.agg(*figures))
+        return totals.selectExpr(
+            "zeroifnull(sum(n)) AS n_predictions",
+            "try_divide(sum(total), sum(n_scored)) AS mean_rating",
+            "min(low) FILTER (WHERE n_scored > 0) AS min_rating",
+            "max(high) FILTER (WHERE n_scored > 0) AS max_rating",
+        )
 
-    @property
-    def _score_matrix(self) -> ranking.ScoreMatrix:
-        parts = (model and model.score_matrix for model in (self.collaborative, self.content))
-        return partial(_tile_scores, *parts, self.clip)
+    def _clipped(self, score: Column) -> Column:
+        return clip_rating(score) if self.clip else score
 
     def _described(self, requests: DataFrame, items: DataFrame) -> list[DataFrame]:
-        """Queries and candidates with everything that a tile must know about each."""
+        """Queries and candidates with everything that a panel must know about each."""
         requests = _with_default(requests, "beta", DEFAULT_BETA)
         queries = requests.withColumnRenamed("request_id", "query_id")
         candidates = items.withColumn("candidate_id", F.col("item_id"))
+        is_stranger = F.lit(True)
         if self.content:
-            queries = self.content.with_user_model(queries).drop("kind")
+            queries = self.content.with_user_model(queries)
             candidates = self.content.with_features(candidates)
-        if self.collaborative:
-            queries = self.collaborative.described(queries, USER)
-            candidates = self.collaborative.described(candidates, ITEM)
-        return materialize_all(queries, candidates)
+            is_stranger &= F.col("kind") == "mean"
+        if model := self.collaborative:
+            queries, candidates = model.described(queries, USER), model.described(candidates, ITEM)
+            short = model.histories.where(F.col("user_count") <= model.tile_size.row_load)
+            queries = with_histories(queries, requests, short, model.hubs)
+            is_stranger &= (F.col("load") == 0) & (F.col("user_known") == (not model.id_maps))
+            is_stranger &= F.col("user_mean").eqNullSafe(model.mean_rating)
+        queries = queries.withColumn("is_stranger", is_stranger).drop("kind")
+        return materialize_all(*(_with_default(rows, "load", 0) for rows in (queries, candidates)))
 
     def _divided(
-        self, queries: DataFrame, candidates: DataFrame, exclusions: DataFrame | None
-    ) -> tuple[Tiling, DataFrame | None]:
-        """Tiles for the ordinary pairs, and the scores of those too large for any tile."""
-        if exclusions is not None:
-            names = ["request_id AS query_id", "item_id AS candidate_id"]
-            exclusions = exclusions.selectExpr(*names).dropna().distinct()
+        self,
+        requests: DataFrame,
+        items: DataFrame,
+        exclusions: DataFrame | None,
+        in_panels: Callable[[CatalogSearch, DataFrame, DataFrame], DataFrame],
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """What `in_panels` makes of the ordinary pairs, and the scores of those too large for it."""
+        queries, candidates = self._described(requests, items)
+        if exclusions is None:
+            exclusions = requests.selectExpr("request_id", "NULL AS item_id").limit(0)
+        exclusions = exclusions.select(
+            F.col("request_id").cast(type_of(queries, "query_id")).alias("query_id"),
+            F.col("item_id").cast(type_of(candidates, "candidate_id")).alias("candidate_id"),
+        ).dropna()
         model = self.collaborative
+        search = CatalogSearch(model, self.content, self.clip, exclusions, self.panel_size)
         if not model:
-            return tile_grid(queries, candidates, exclusions), None
+            return in_panels(search, queries, candidates), None
         fits = F.col("load") <= model.tile_size.row_load
 
-        def in_tiles() -> Tiling:
-            ordinary = queries.where(fits), candidates.where(fits)
-            grid = tile_grid(*ordinary, exclusions, model.tile_size)
-            return model.supply().stock(grid, "queries", "candidates", model.blended_sides)
-
         def pair_by_pair() -> DataFrame | None:
             pairs = _oversized_pairs(queries, candidates, fits)
             if pairs is None:
                 return None
-            if exclusions is not None:
-                pairs = pairs.join(exclusions, ["query_id", "candidate_id"], "left_anti")
-            return self.predict(materialize(pairs))
+            allowed = pairs.join(exclusions.distinct(), exclusions.columns, "left_anti")
+            return self.predict(materialize(allowed))
 
-        return concurrently(queries.sparkSession, in_tiles, pair_by_pair)
+        ordinary = queries.where(fits), candidates.where(fits)
+        return concurrently(items.sparkSession, lambda: in_panels(search, *ordinary), pair_by_pair)
 
 
 def in_catalog_order(catalog: DataFrame) -> DataFrame:
@@ -201,27 +215,8 @@ def in_id_order(items: DataFrame) -> DataFrame:
     return items.select("item_id", F.col("item_id").alias("tie_order"))
 
 
-def _tile_scores(
-    collaborative: ranking.ScoreMatrix | None,
-    content: ranking.ScoreMatrix | None,
-    clip: bool,
-    tile: Tile,
-) -> np.ndarray:
-    scores = (collaborative or content)(tile)
-    if collaborative and content:
-        content_scores = content(tile)
-        scores -= content_scores
-        scores *= numbers(tile["queries"], "beta")[:, None]
-        scores += content_scores
-    if clip:
-        scores.clip(LOWEST_RATING, HIGHEST_RATING, out=scores)
-    if content:
-        scores[:, ~numbers(tile["candidates"], "listed")] = NEUTRAL_RATING
-    return scores
-
-
 def _oversized_pairs(queries: DataFrame, candidates: DataFrame, fits: Column) -> DataFrame | None:
-    """The pairs in which the query or the candidate fits no tile; None if there are none."""
+    """The pairs in which the query or the candidate fits no panel; None if there are none."""
     spark = queries.sparkSession
     counts = (rows.agg(F.count("*"), F.count_if(~fits)).first for rows in (queries, candidates))
     (n_queries, n_large_queries), (n_candidates, n_large_candidates) = concurrently(spark, *counts)
@@ -230,8 +225,8 @@ def _oversized_pairs(queries: DataFrame, candidates: DataFrame, fits: Column) ->
         return None
 
     def slim(rows: DataFrame) -> DataFrame:
-        rows = _with_default(rows, "cell", 0)
-        return rows.select(*(name for name in rows.columns if name in PAIR_COLUMNS))
+        kept = (name for name in rows.columns if name in PAIR_COLUMNS)
+        return rows.select(*kept, F.lit(0).alias("cell"))
 
     def meetings(asking: DataFrame, offered: DataFrame) -> DataFrame:
         sized = with_group_sizes(*materialize_all(slim(asking), slim(offered)), ["cell"])

@@ -77,6 +77,18 @@ def with_prior_max(rows: DataFrame, value: str, order: Order, name: str) -> Data
     return sliced.select(*rows.columns, prior.alias(name))
 
 
+def with_prior_sum(rows: DataFrame, value: str, order: Order, name: str) -> tuple[DataFrame, int]:
+    """Add the sum of the whole numbers in `value` over all earlier rows.
+
+    Returns the rows, stored, and the total.
+    """
+    sliced = _sorted_slices(rows, order)
+    *carried, total = accumulate((n or 0 for n in _per_slice(sliced, F.sum(value))), initial=0)
+    through = F.sum(value).over(Window.partitionBy("_slice").orderBy("_offset"))
+    prior = _of_slice(carried) + through - F.col(value)
+    return materialize(sliced.select(*rows.columns, prior.alias(name))), total
+
+
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Sort into range partitions and pin every row to its `_slice` and its `_offset` there."""
     # The low 33 bits of a monotonically increasing id count the rows of a partition.

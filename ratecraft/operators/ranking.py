@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ratecraft.functions.arrays import best_mask, numbers, positions
+from ratecraft.functions.arrays import best_mask, numbers
 from ratecraft.functions.scores import rounded
 from ratecraft.operators.ordering import top_k
 from ratecraft.operators.tiles import Tile, Tiling
@@ -27,77 +27,42 @@ def contenders_in_tiles(tiling: Tiling, score: ScoreMatrix, decimals: int) -> Da
     whose scores agree to `decimals` places go by lower `tie_order`.
     """
 
-    def keep_best(queries: pa.StructArray, scores: np.ndarray, allowed: np.ndarray) -> None:
-        levels = np.rint(scores * 10.0**decimals)
-        levels[np.isnan(levels)] = np.finfo(float).min
-        levels[~allowed] = -np.inf
-        sizes = numbers(queries, "size")
-        for size in np.unique(sizes):
-            allowed[sizes == size] &= best_mask(levels[sizes == size], size)
-
-    return _scored_pairs(tiling, score, OF_QUERIES, OF_CANDIDATES, keep_best)
-
-
-def scores_in_tiles(tiling: Tiling, score: ScoreMatrix) -> DataFrame:
-    """`query_id`, `candidate_id` and `score` of every pair that isn't excluded."""
-    return _scored_pairs(tiling, score, ["query_id"], ["candidate_id"])
-
-
-def merge_lists(contenders: DataFrame, decimals: int, max_size: int) -> DataFrame:
-    """Give each query's contenders a `rank` and keep the first `size`, at most `max_size`."""
-    order = [rounded("score", decimals).desc(), "tie_order"]
-    ranked = top_k(contenders.select(CONTENDER_COLUMNS), ["query_id"], order, max_size)
-    return ranked.where("rank <= size")
-
-
-def _scored_pairs(
-    tiling: Tiling,
-    score: ScoreMatrix,
-    of_queries: list[str],
-    of_candidates: list[str],
-    narrow: Callable[[pa.StructArray, np.ndarray, np.ndarray], None] | None = None,
-) -> DataFrame:
-    """The given columns and the `score` of each allowed pair; `narrow` may allow fewer.
-
-    Within a tile, candidates stand in the order of the last of their columns.
-    """
-
     def kernel(tile: Tile) -> Iterator[pa.RecordBatch]:
-        candidates = tile["candidates"].sort(by=of_candidates[-1])
-        tile = {**tile, "candidates": candidates}
+        candidates = tile["candidates"].sort(by="tie_order")
         if not (len(tile["queries"]) and len(candidates)):
             return
-        all_scores, all_allowed = score(tile), _allowed(tile)
+        all_scores = score({**tile, "candidates": candidates})
         for start in range(0, len(all_scores), QUERIES_PER_BATCH):
             batch = slice(start, start + QUERIES_PER_BATCH)
-            queries, scores, allowed = tile["queries"][batch], all_scores[batch], all_allowed[batch]
-            if narrow:
-                narrow(queries, scores, allowed)
-            rows, columns = np.nonzero(allowed)
+            queries, scores = tile["queries"][batch], all_scores[batch]
+            rows, columns = np.nonzero(_best_of_rows(scores, numbers(queries, "size"), decimals))
             yield pa.record_batch(
                 {
-                    **{name: queries.field(name).take(rows) for name in of_queries},
-                    **{name: candidates.field(name).take(columns) for name in of_candidates},
-                    "score": pa.array(scores[allowed], from_pandas=True),
+                    **{name: queries.field(name).take(rows) for name in OF_QUERIES},
+                    **{name: candidates.field(name).take(columns) for name in OF_CANDIDATES},
+                    "score": pa.array(scores[rows, columns], from_pandas=True),
                 }
             )
 
     schema = [
-        schema_of(tiling.tables["queries"], *of_queries),
-        schema_of(tiling.tables["candidates"], *of_candidates),
+        schema_of(tiling.tables["queries"], *OF_QUERIES),
+        schema_of(tiling.tables["candidates"], *OF_CANDIDATES),
         "score double",
     ]
     return tiling.map(kernel, ", ".join(schema))
 
 
-def _allowed(tile: Tile) -> np.ndarray:
-    """The mask of the tile's pairs that aren't excluded."""
-    allowed = np.ones((len(tile["queries"]), len(tile["candidates"])), bool)
-    if "exclusions" in tile:
-        rows, columns = (
-            positions(tile["exclusions"].field(key), tile[table].field(key))
-            for table, key in [("queries", "query_id"), ("candidates", "candidate_id")]
-        )
-        here = (rows >= 0) & (columns >= 0)
-        allowed[rows[here], columns[here]] = False
-    return allowed
+def merge_lists(contenders: DataFrame, decimals: int, max_size: int) -> DataFrame:
+    """Give each query's contenders a `rank` and keep the first `size`, at most `max_size`."""
+    order = [rounded("score", decimals).desc(), "tie_order"]
+    ranked = top_k(contenders.select(CONTENDER_COLUMNS), ["query_id"], order, max_size)
+    return ranked.where("rank <= size")
+
+
+def _best_of_rows(scores: np.ndarray, sizes: np.ndarray, decimals: int) -> np.ndarray:
+    levels = np.rint(scores * 10.0**decimals)
+    levels[np.isnan(levels)] = -np.inf
+    best = np.empty(scores.shape, bool)
+    for size in np.unique(sizes):
+        best[sizes == size] = best_mask(levels[sizes == size], size)
+    return best

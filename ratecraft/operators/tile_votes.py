@@ -85,13 +85,17 @@ class TileSupply:
         own = [{USER: "user_weight", ITEM: "item_residual"}[side] for side in sides]
         histories = self.histories.select("user_id", "item_id", *own)
         tables = {"histories": tiling.packs_for(tiling.tables[users], histories, "user_id")}
+        return self.stock_items(tiling.adding(tables), items, sides)
+
+    def stock_items(self, tiling: Tiling, items: str, sides: Sequence[str]) -> Tiling:
+        """Add only the ratings behind the `item_id` of table `items`."""
         if self.similarities is not None:
             similarities = tiling.packs_for(tiling.tables[items], self.similarities, "item_id")
-            return tiling.adding({**tables, "similarities": similarities})
+            return tiling.adding({"similarities": similarities})
         raters = self.raters.select("user_id", "item_id", *(f"{side}_weight" for side in sides))
         ballots = tiling.packs_for(tiling.tables[items], self.ballots, "item_id")
         voters = ballots.withColumn("user_id", F.explode("user_id"))
-        tables["raters"] = tiling.packs_for(voters, raters, "user_id")
+        tables = {"raters": tiling.packs_for(voters, raters, "user_id")}
         return tiling.adding({**tables, "ballots": ballots} if USER in sides else tables)
 
 
@@ -138,14 +142,6 @@ def neighbor_type(pairs: DataFrame, sides: Sequence[str]) -> str:
     return types.pop() if len(types) == 1 else "string"
 
 
-def grid_shifts(tile: Tile, side: str, k: int) -> np.ndarray:
-    """One side's shift of the mean for every query (row) and candidate (column) of a tile."""
-    user_ids = tile["queries"].field("user_id")
-    users = pc.unique(user_ids)
-    shifts = _poll(tile, side, users, tile["candidates"].field("item_id")).all_shifts(k)
-    return (shifts if side == USER else shifts.T)[positions(user_ids, users)]
-
-
 def _nearest(tile: Tile, side: str, k: int, counts: Sequence[int], as_text: bool) -> pa.RecordBatch:
     user_ids, item_ids = tile["pairs"].field("user_id"), tile["pairs"].field("item_id")
     poll = _poll(tile, side, pc.unique(user_ids), pc.unique(item_ids))

@@ -12,13 +12,15 @@ import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecraft.functions.arrays import runs
 from ratecraft.operators.joins import is_small, lookup
-from ratecraft.runtime import materialize, task_count, type_of
+from ratecraft.runtime import materialize, task_count
 
 TILE = ["cell", "tile"]
 TILES_PER_CORE = 3
@@ -27,6 +29,7 @@ ROWS_PER_PACK = 4096
 MAX_LANES = 64
 
 Tile = Mapping[str, pa.StructArray]
+StreamKernel = Callable[[Tile, Iterator[pa.StructArray]], Iterator[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
@@ -77,6 +80,37 @@ class Tiling:
             rows = pa.Table.from_batches(batches)
             yield from kernel({name: rows[name].combine_chunks().flatten() for name in names})
 
+        return self._dealt().groupBy("task", *TILE).applyInArrow(run, schema)
+
+    def stream(self, visitors: DataFrame, kernel: StreamKernel, schema: str) -> DataFrame:
+        """Like `map` for tiles of one cell, whose `visitors` arrive in batches and are never held.
+
+        A tile without visitors is skipped.
+        """
+        names = list(self.tables)
+
+        def serve(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = []
+            for piece in pieces:
+                held.append(piece)
+                if len(piece["visitors"].flatten()):
+                    stock = {n: pa.concat_arrays([p[n].flatten() for p in held]) for n in names}
+                    held.clear()
+                    arrivals = (each["visitors"].flatten() for each in chain([piece], pieces))
+                    yield from kernel(stock, arrivals)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pieces = (b[start:stop] for b in batches for start, stop in runs(b["tile"].to_numpy()))
+            for _, of_tile in groupby(filter(len, pieces), lambda piece: piece["tile"][0]):
+                yield from serve(of_tile)
+
+        dealt = self.adding({"visitors": visitors})._dealt()
+        in_turn = dealt.sortWithinPartitions(2 * F.col("tile") + F.size("visitors"))
+        return in_turn.mapInArrow(run, schema)
+
+    def _dealt(self) -> DataFrame:
+        """All rows in the tasks of their tiles, each in an array named after its table."""
+        names = list(self.tables)
         wrapped = (
             rows.selectExpr(*TILE, f"array(struct(* EXCEPT (cell, tile))) AS {name}")
             for name, rows in self.tables.items()
@@ -89,8 +123,6 @@ class Tiling:
             reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
             .selectExpr(task, *TILE, *payload)
             .repartitionById(self.n_tasks, "task")
-            .groupBy("task", *TILE)
-            .applyInArrow(run, schema)
         )
 
 
@@ -112,18 +144,12 @@ def packed(
     return packs.selectExpr("* EXCEPT (_pack, _rows)", *(f"_rows.{name}" for name in columns))
 
 
-def tile_grid(
-    queries: DataFrame,
-    candidates: DataFrame,
-    exclusions: DataFrame | None = None,
-    size: TileSize = TileSize(),
-) -> Tiling:
+def tile_grid(queries: DataFrame, candidates: DataFrame, size: TileSize = TileSize()) -> Tiling:
     """Let every query meet every candidate of its cell in exactly one tile.
 
     Args:
         queries: `query_id`, perhaps `cell` and `load`, and whatever the kernel needs.
         candidates: The same with `candidate_id`.
-        exclusions: `query_id`, `candidate_id`; each row goes to the tile where the two meet.
     """
     cells = _measure_cells(queries, candidates, size)
     with_blocks, n_tasks = _plan_blocks(cells)
@@ -139,14 +165,6 @@ def tile_grid(
         "queries": placed(queries, F.explode(along_row)),
         "candidates": placed(candidates, F.explode(along_column)),
     }
-    if exclusions is not None:
-        # An id hashes to the same block only if it has the same type.
-        exclusions = exclusions.select(
-            F.col("query_id").cast(type_of(queries, "query_id")),
-            F.col("candidate_id").cast(type_of(candidates, "candidate_id")),
-        )
-        of_queries = lookup(exclusions, queries.select("query_id", *_cell_key(queries)), "query_id")
-        tables["exclusions"] = placed(of_queries, first_of_row + column)
     return Tiling(tables, n_tasks)
 
 

@@ -5,19 +5,14 @@ outright. Each wave is cut into bands by `potential`, the candidate's part in an
 its scores, and a query meets only the bands that could beat its list. The longer the catalogue,
 the better the lists become and the smaller the share of each wave that is scored. A list that is
 full of top marks is final.
-
-Candidates may also stand on *shelves*, such as those of their labels. A query whose list no other
-candidate could enter then meets only the shelves that it favours.
 """
 
 from collections.abc import Callable
-from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.functions.scores import rounded
+from ratecraft.functions.scores import BOUND_SLACK, rounded
 from ratecraft.operators.ordering import number_rows
 from ratecraft.operators.ranking import CONTENDER_COLUMNS, merge_lists
 from ratecraft.runtime import concurrently, materialize
@@ -26,106 +21,92 @@ FIRST_WAVE = 4096
 WAVE_GROWTH = 4
 # The share of a band and all higher ones that the higher ones hold.
 BAND_SHRINK = 2 / 3
-BOUND_SLACK = 1e-12
-EVERYTHING = -1
+
+Search = Callable[[DataFrame, DataFrame], DataFrame | None]
 
 
-class Shelves(NamedTuple):
-    """Two arrays that both start with the shelf `EVERYTHING`.
+def lists_in_waves(
+    queries: DataFrame,
+    candidates: DataFrame,
+    search_first: Search,
+    search_later: Search,
+    decimals: int,
+    first_wave: int,
+) -> DataFrame:
+    """`merge_lists` of the contenders that the searches find for the queries in each wave.
 
-    A candidate lists each `shelf` that it stands on. A query lists structs of `shelf` and `reach`,
-    so that every candidate stands on one whose reach gives a valid ceiling for it.
+    In later waves the queries have `last`, the score that a newcomer has to beat, which is null
+    while a list has room. Their search returns None if it has nothing to do.
     """
+    n_candidates, (max_size,) = concurrently(
+        queries.sparkSession, candidates.count, queries.agg(F.max("size")).first
+    )
+    if n_candidates <= first_wave or max_size is None:
+        return merge_lists(search_first(queries, candidates), decimals, max_size or 1)
 
-    of_query: Column
-    of_candidate: Column
+    numbered, _ = number_rows(candidates, ["tie_order"])
 
+    def wave(start: int, stop: int) -> DataFrame:
+        return numbered.where(F.col("position").between(start, stop - 1)).drop("position")
 
-def single_shelf() -> Shelves:
-    shelf = F.lit(EVERYTHING).alias("shelf")
-    return Shelves(F.array(F.struct(shelf, F.lit(0.0).alias("reach"))), F.array(shelf))
+    lists = materialize(merge_lists(search_first(queries, wave(0, first_wave)), decimals, max_size))
+    start = first_wave
+    while start < n_candidates:
+        # A short last wave isn't worth its own routing.
+        stop = start * WAVE_GROWTH if 2 * start * WAVE_GROWTH < n_candidates else n_candidates
+        ends = lists.where("rank = size").selectExpr("query_id", "score AS last")
+        newcomers = search_later(queries.join(ends, "query_id", "left"), wave(start, stop))
+        if newcomers is not None:
+            contenders = lists.drop("rank").unionByName(newcomers.select(CONTENDER_COLUMNS))
+            lists = materialize(merge_lists(contenders, decimals, max_size))
+        start = stop
+    return lists
 
 
 def rank_in_waves(
     queries: DataFrame,
     candidates: DataFrame,
-    contenders_of: Callable[[DataFrame, DataFrame], DataFrame],
+    contenders_of: Search,
     ceiling: Column,
     decimals: int,
     first_wave: int = FIRST_WAVE,
-    make_shelves: Callable[[], Shelves] = single_shelf,
 ) -> DataFrame:
     """The result of `merge_lists` on `contenders_of(queries, candidates)`, with less scoring.
 
-    `ceiling` is a score that no pair exceeds. It is an expression over a query's columns, a
-    shelf's `reach` and a candidate's `potential`, and doesn't fall as either of those rises.
+    `ceiling` is a score that no pair exceeds. It is an expression over a query's columns and a
+    candidate's `potential`, and doesn't fall as that rises. Each band is a `cell` of its own.
     """
-    (n_candidates, highest), (max_size,) = concurrently(
-        queries.sparkSession,
-        candidates.agg(F.count("*"), F.max("potential")).first,
-        queries.agg(F.max("size")).first,
-    )
-    if n_candidates <= first_wave or max_size is None:
-        return merge_lists(contenders_of(queries, candidates), decimals, max_size or 1)
 
-    shelves = make_shelves()
-    numbered, _ = number_rows(candidates, ["tie_order"])
+    def in_cells(rows: DataFrame) -> DataFrame:
+        keys = [name for name in ("cell", "potential") if name in rows.columns]
+        return rows.withColumn("cell", F.xxhash64(*keys))
 
-    def wave(start: int, stop: int) -> DataFrame:
-        return numbered.where(F.col("position").between(start, stop - 1)).drop("position")
+    def search_bands(queries: DataFrame, wave: DataFrame) -> DataFrame | None:
+        tops = band_tops(wave, first_wave / WAVE_GROWTH)
+        asking = queries.withColumn("potential", F.explode(tops))
+        asking = materialize(asking.where(can_improve(ceiling, decimals)))
+        if asking.isEmpty():
+            return None
+        return contenders_of(in_cells(asking), in_cells(wave.withColumn("potential", band_of(tops))))
 
-    can_improve = F.isnull("last") | (
-        rounded("last", decimals) < rounded(ceiling + BOUND_SLACK, decimals)
-    )
-    contenders = contenders_of(queries, wave(0, first_wave))
-    stakes = queries.withColumn("shelves", shelves.of_query).selectExpr(
-        "* EXCEPT (shelves)", "shelves[0].reach AS general_reach", "inline(shelves)"
-    )
-    finished = []
-    start = first_wave
-    while start < n_candidates:
-        lists = materialize(merge_lists(contenders, decimals, max_size))
-        at_best = _with_last_score(stakes, lists).withColumn("potential", F.lit(highest))
-        stakes = materialize(at_best.where(can_improve))
-        if stakes.isEmpty():
-            return reduce(DataFrame.unionByName, finished, lists)
-        finished.append(lists.join(stakes, "query_id", "left_anti"))
-        unfinished = lists.join(stakes, "query_id", "left_semi").drop("rank")
-
-        stop = min(start * WAVE_GROWTH, n_candidates)
-        narrowest = first_wave / WAVE_GROWTH / (stop - start)
-        tops = F.lit(_band_tops(wave(start, stop), narrowest, highest))
-        own_top = F.array_min(F.filter(tops, lambda top: top >= F.col("potential")))
-        asking = (
-            stakes.withColumn("potential", F.explode(tops))
-            .where(can_improve)
-            .withColumn("reach", F.col("general_reach"))
-            .where((F.col("shelf") == EVERYTHING) | ~can_improve)
-        )
-        offered = wave(start, stop).withColumn("shelf", F.explode(shelves.of_candidate))
-        met = contenders_of(_in_bands(asking), _in_bands(offered.withColumn("potential", own_top)))
-        newcomers = met.select(CONTENDER_COLUMNS).dropDuplicates(["query_id", "candidate_id"])
-        contenders = unfinished.unionByName(newcomers)
-        start = stop
-    return reduce(DataFrame.unionByName, finished, merge_lists(contenders, decimals, max_size))
+    return lists_in_waves(queries, candidates, contenders_of, search_bands, decimals, first_wave)
 
 
-def _with_last_score(queries: DataFrame, lists: DataFrame) -> DataFrame:
-    """Set `last`, the score that a newcomer has to beat; null while the list has room."""
-    ends = lists.where("rank = size").selectExpr("query_id", "score AS last")
-    return queries.drop("last").join(ends, "query_id", "left")
+def can_improve(ceiling: Column, decimals: int) -> Column:
+    """Whether a newcomer that scores `ceiling` would enter the list that ends with `last`."""
+    return F.isnull("last") | (rounded("last", decimals) < rounded(ceiling + BOUND_SLACK, decimals))
 
 
-def _band_tops(wave: DataFrame, narrowest: float, highest: float) -> list[float]:
-    """The upper ends of bands that narrow towards the top, down to that share of the wave."""
+def band_tops(wave: DataFrame, narrowest: float) -> Column:
+    """The upper ends of bands of `potential` that narrow towards the top, to that many rows."""
+    n_rows, highest = wave.agg(F.count("potential"), F.max("potential")).first()
     shares_below = []
-    while (share_above := BAND_SHRINK ** (len(shares_below) + 1)) >= narrowest:
+    while (share_above := BAND_SHRINK ** (len(shares_below) + 1)) * n_rows >= narrowest:
         shares_below.append(1 - share_above)
     cuts = wave.approxQuantile("potential", shares_below, 1e-4) if shares_below else []
-    return sorted({*cuts, float(highest)})
+    return F.lit(sorted({*cuts, float(highest or 0)}))
 
 
-def _in_bands(rows: DataFrame) -> DataFrame:
-    """Let rows meet only those of the same band and shelf, within their cell if they have one."""
-    keys = [name for name in ("cell", "potential", "shelf") if name in rows.columns]
-    return rows.withColumn("cell", F.xxhash64(*keys))
+def band_of(tops: Column) -> Column:
+    """The top of the band that a row's `potential` lies in."""
+    return F.array_min(F.filter(tops, lambda top: top >= F.col("potential")))

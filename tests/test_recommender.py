@@ -7,13 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratecraft.models import recommender as recommender_module
 from ratecraft.models import shortlists
+from ratecraft.models.catalog_search import Effort
 from ratecraft.models.collaborative import CollaborativeModel
 from ratecraft.models.content import ContentModel, FeaturedCatalog
 from ratecraft.models.recommender import Recommender, in_catalog_order
 from ratecraft.operators.content_search import best_audience
-from ratecraft.operators.tiles import TileSize, tile_grid
+from ratecraft.operators.tiles import TileSize
 from ratecraft.operators.waves import rank_in_waves
 from ratecraft.queries import inputs
 from ratecraft.sources.tables import LISTINGS, read_table
@@ -88,7 +88,7 @@ def test_audiences_survive_waves(recommender, shop):
     assert_rows(found, "item_id rank user_id score", expected)
 
 
-def test_the_share_of_scored_pairs_falls_as_the_catalogue_grows(frame, monkeypatch):
+def test_the_share_of_scored_pairs_falls_as_the_catalogue_grows(frame):
     random, n_items, n_users = np.random.default_rng(5), 3200, 100
     kinds, places, prices = random.integers(0, [[6], [60], [4]], (3, n_items)).tolist()
     listings = [(n, n, f"{kinds[n]}", f"{places[n]:02}", prices[n], 1, "") for n in range(n_items)]
@@ -101,24 +101,20 @@ def test_the_share_of_scored_pairs_falls_as_the_catalogue_grows(frame, monkeypat
         "user_id bigint, kind string, intercept double, weights map<int, double>",
         [(user, "elastic_net", 3.5, weights) for user, weights in enumerate(tastes)],
     )
-    shares = []
-
-    def counted(queries, candidates, exclusions):
-        cell = ["cell"] if "cell" in queries.columns else None
-        n_offered = candidates.select("candidate_id").distinct().count()
-        shares.append(queries.join(candidates, cell).count() / (n_users * n_offered))
-        return tile_grid(queries, candidates, exclusions)
-
-    monkeypatch.setattr(recommender_module, "tile_grid", counted)
     model = ContentModel(catalog.featurizer, catalog.items, users, 3.0)
-    ranker = Recommender(content=model, clip=False, first_wave=200)
-    lists = ranker.recommend_to_users(users.select("user_id"), in_catalog_order(catalog.items))
+    shares = []
+    for length in (200, 800, n_items):
+        effort = Effort.start(users.sparkSession)
+        ranker = Recommender(content=model, clip=False, first_wave=200, effort=effort)
+        candidates = in_catalog_order(catalog.items.where(F.col("seq") < length))
+        lists = ranker.recommend_to_users(users.select("user_id"), candidates).toArrow()
+        shares.append(effort.counts["scored"] / (n_users * length))
     expected, items = [], list(zip(kinds, places, prices))
     for user, w in enumerate(tastes):
         lifts = [w.get(kind, 0) + w.get(6 + at, 0) + w[66] * price / 3 for kind, at, price in items]
         expected += [(user, *entry) for entry in brute.best(range(n_items), np.add(lifts, 3.5), 5)]
     assert_rows(lists, LIST_COLUMNS, expected)
-    assert shares[0] == 1 and shares[1] < 0.25 and shares[2] < 0.03
+    assert shares[0] > shares[1] > shares[2] and shares[1] < 0.1 and shares[2] < 0.03
 
 
 def test_later_waves_score_only_what_could_enter_a_list(spark, frame):
