@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.operators import cleaning
 from ratecraft.operators.ids import with_catalog_index
-from ratecraft.runtime import materialize
-from ratecraft.sources import uploads
+from ratecraft.runtime import concurrently, materialize, scratch_scope
+from ratecraft.sources import delimited, uploads
+from ratecraft.sources.delimited import CsvOptions
 from ratecraft.sources.store import Store
 
 PARSERS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -53,3 +54,34 @@ def store_clean_catalog(raw: DataFrame, folder: str) -> Store:
     catalog, _ = with_catalog_index(cleaning.current_catalog(raw))
     store.commit({"catalog": catalog, "quarantine": cleaning.rejected_listings(raw)})
     return store
+
+
+def import_files(
+    spark: SparkSession, catalog_path: str, ratings_path: str, folder: str, id_type: str = "bigint"
+) -> Store:
+    """Turn the shop's two CSV exports into the clean tables "catalog" and "ratings", in one commit.
+
+    `seq` is a record's number in its file, from 1, and the later of two records counts. Every other
+    record goes to "catalog_quarantine" or "ratings_quarantine" with its number and `reason`, and if
+    it was unreadable with its text as `record`.
+    """
+    store, options = Store(spark, folder), CsvOptions(id_type)
+
+    def sorted_out(name: str, records: DataFrame, keep: Callable, reject: Callable) -> dict:
+        numbered = records.withColumn("seq", F.col("seq") + 1)
+        sound = numbered.where("problem IS NULL").drop("problem")
+        unreadable = numbered.where("problem IS NOT NULL").select(*sound.columns, "problem.*")
+        quarantine = unreadable.unionByName(reject(sound), allowMissingColumns=True)
+        return {name: keep(sound), f"{name}_quarantine": quarantine}
+
+    with scratch_scope(spark):
+        listings, ratings = concurrently(
+            spark,
+            lambda: delimited.catalog_records(spark, catalog_path, options, by_position=True),
+            lambda: delimited.rating_records(spark, ratings_path, options, by_position=True),
+        )
+        store.commit(
+            sorted_out("catalog", listings, cleaning.current_catalog, cleaning.rejected_listings)
+            | sorted_out("ratings", ratings, cleaning.current_ratings, cleaning.rejected_ratings)
+        )
+    return store

@@ -41,9 +41,10 @@ class Store:
     ):
         self.spark = spark
         self.folder = folder
-        self.keys = keys or {}
         self.version = max(self._versions(), default=0)
         self._head = self._commit(self.version) if self.version else {"tables": {}, "facts": {}}
+        recorded = {name: table["keys"] for name, table in self._head["tables"].items()}
+        self.keys = {**recorded, **(keys or {})}
 
     @classmethod
     def holding(cls, spark: SparkSession, folder: str, kind: str) -> "Store":
@@ -58,6 +59,10 @@ class Store:
         """Parameters, counts and progress marks that were committed with the tables."""
         return self._head["facts"]
 
+    @property
+    def names(self) -> list[str]:
+        return list(self._head["tables"])
+
     def __contains__(self, name: str) -> bool:
         return name in self._head["tables"]
 
@@ -92,11 +97,15 @@ class Store:
         self._head = head
         self.version += 1
 
+    def new_folder(self, label: str) -> str:
+        """An unused path within the store, for files that a commit's facts will point to."""
+        return f"{label}-{self.version + 1}-{uuid4().hex}"
+
     def obsolete_paths(self, keep: int = 1) -> list[str]:
         """What only the commits before the last `keep` need, for a retention job to remove.
 
-        The store itself removes nothing. Folders come before the commits that name them, so a
-        retention job that stops halfway finds the rest next time.
+        The store itself removes nothing. What a stopped writer left of its tables is listed too, so
+        don't ask while a job is writing.
         """
         if keep < 1:
             raise ValueError("The last commit must be kept.")
@@ -107,7 +116,9 @@ class Store:
 
         versions = self._versions()
         old, kept = versions[:-keep], versions[-keep:]
-        return [*sorted(folders(old) - folders(kept)), *(self._commit_file(v).path for v in old)]
+        parents = (Location(self.spark, f"{self.folder}/{name}") for name in self.names)
+        written = {f"{parent.path}/{part}" for parent in parents for part in parent.names()}
+        return [*sorted(written - folders(kept)), *(self._commit_file(v).path for v in old)]
 
     def _read(self, name: str, parts: list[Entry], near: DataFrame | None = None) -> DataFrame:
         table = self._head["tables"][name]

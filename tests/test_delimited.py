@@ -1,12 +1,14 @@
 """Text files as other tools write and read them."""
 
 from datetime import datetime
+from random import Random
 
 import pytest
 
-from ratecraft.plans import split_files
+from ratecraft.plans import ingest, split_files
 from ratecraft.sources import delimited, uploads
 from ratecraft.sources.delimited import CsvOptions
+from ratecraft.sources.records import CsvRecords
 from ratecraft.sources.tables import LISTINGS
 from tests.comparison import assert_rows, assert_same_rows
 
@@ -44,19 +46,67 @@ def noted_ratings(path, notes, header="user_id,item_id,rating,note"):
     return str(path)
 
 
-def test_stray_quotes_lose_no_rows_and_files_still_split(spark, tmp_path, monkeypatch):
-    path = noted_ratings(tmp_path / "r.csv", {10: '"great', 500: '5" screen'})
-    session, n_splits, numbered = spark.newSession(), [], delimited.in_file_order
-    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+def with_splits_of(spark, n_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(n_bytes))
+    return session
 
-    def counted(rows):
-        n_splits.append(rows.select("_metadata.file_block_start").distinct().count())
-        return numbered(rows)
 
-    monkeypatch.setattr(delimited, "in_file_order", counted)
+def test_stray_quotes_lose_no_rows_and_files_still_split(spark, tmp_path):
+    notes = {10: '"great', 500: '5" screen', 600: '"nice', 700: '"a\n1,2,3,4"', 900: '"last'}
+    path, session = noted_ratings(tmp_path / "r.csv", notes), with_splits_of(spark, 2000)
     ratings = delimited.read_ratings_csv(session, path)
     assert_rows(ratings["seq", "user_id"], "seq user_id", [(n, n) for n in range(1000)])
-    assert n_splits[0] > 5
+    assert CsvRecords.read(session, path).rows.select("place.split").distinct().count() > 5
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, ending):
+    # Descriptions made up of whatever could be mistaken for the end of a field or a record.
+    random, pieces = Random(4), ['"', '""', ",", "\n", "\r\n", '",', ',"', "7,a,b,1,2,", "x", "é"]
+    texts = ["".join(random.choices(pieces, k=random.randint(1, 9))) for _ in range(400)]
+    texts += ['a 5" screen', "a field that spans\nmany splits " * 200, "end"]
+
+    def written(text):
+        needs_quotes = text.startswith('"') or set(text) & set(",\r\n")
+        return '"' + text.replace('"', '""') + '"' if needs_quotes else text
+
+    records = [f"{n},{written(texts[-n])},x,1,2,{written(text)}" for n, text in enumerate(texts)]
+    path, session = tmp_path / "items.csv", with_splits_of(spark, 700)
+    header = "item_id,category,destination,price,duration,description"
+    path.write_bytes(ending.join([header, *records]).encode())
+    expected = [(n, n, texts[-n], text) for n, text in enumerate(texts)]
+    listings = delimited.read_catalog_csv(session, str(path), CsvOptions(multiline=True))
+    columns = "seq item_id category description"
+    assert_rows(listings.select(columns.split()), columns, expected)
+    assert CsvRecords.read(session, str(path)).rows.select("place.split").distinct().count() > 20
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("user_id,item_id,rating\n1,2,3\n")
+    (tmp_path / "b.csv").write_text("item_id,user_id,rating\n1,2,3\n")
+    with pytest.raises(ValueError, match="differ in their headers"):
+        delimited.read_ratings_csv(spark, str(tmp_path))
+
+
+def test_an_import_accounts_for_every_record(spark, tmp_path):
+    # Deliberately corrupted records, made up for this test.
+    catalog, ratings = tmp_path / "items.csv", tmp_path / "ratings.csv"
+    catalog.write_text(
+        "seq,item_id,category,destination,price,duration,description\n"
+        '9,1,a,b,1,2,old\n8,2,a,b,,2,\n\n7,1,a,,3,4,"two\nlines"\n6,3,a,b,dear,2,5" screen\n'
+    )
+    ratings.write_text('user_id,activity_id,rating,note\n1,1,5,5" tv\n1,2,9,"a\n1,2,3,"\n2,1\n')
+    store = ingest.import_files(spark, str(catalog), str(ratings), str(tmp_path / "shop"))
+    kept = store.read("catalog").select("seq", "destination", "description")
+    assert_rows(kept, "seq destination description", [(3, None, "two\nlines")])
+    assert_rows(store.read("ratings")["seq", "rating"], "seq rating", [(1, 5.0)])
+    reasons = {
+        "catalog": [(1, "superseded"), (2, "no_price"), (4, "bad_price")],
+        "ratings": [(2, "out_of_range"), (3, "field_count")],
+    }
+    for name, expected in reasons.items():
+        assert_rows(store.read(f"{name}_quarantine")["seq", "reason"], "seq reason", expected)
 
 
 @pytest.mark.parametrize(
