@@ -7,9 +7,10 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.functions.scores import NEUTRAL_RATING, blend
+from ratecraft.functions.scores import NEUTRAL_RATING, blend, rounded
 from ratecraft.operators import vectors
 from ratecraft.operators.cleaning import PAIR, project_ratings
+from ratecraft.operators.crowd_votes import rough_voters
 from ratecraft.operators.joins import lookup, lookup_all
 from ratecraft.operators.neighbors import nearest_voters, votes
 from ratecraft.operators.similarity import Profiles, both_ways, similarity_table
@@ -27,6 +28,7 @@ from ratecraft.sources.store import Store
 
 KIND = "neighbourhood model"
 PARAMETERS = ("mean_rating", "n_ratings", "k", "alpha")
+PULL_DECIMALS = 6
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,7 @@ class CollaborativeModel:
             Without id maps every pair is scored.
         voters: In an item-based model, the ratings that vote in place of the training ratings.
         crowd_size: If set, an item with more raters is searched by bounds rather than tiled.
+        vote_error: If set, such a search stops once its vote has no larger a standard error.
     """
 
     entities: Mapping[str, DataFrame]
@@ -61,6 +64,7 @@ class CollaborativeModel:
     id_maps: Mapping[str, DataFrame] = field(default_factory=dict)
     voters: DataFrame | None = None
     crowd_size: int | None = None
+    vote_error: float | None = None
     tile_size: TileSize = TileSize()
 
     @classmethod
@@ -103,10 +107,10 @@ class CollaborativeModel:
             **{name: store.facts[name] for name in PARAMETERS},
         )
 
-    def save(self, folder: str, **extra_facts) -> None:
+    def save(self, folder: str, even_if_empty: bool = False, **extra_facts) -> None:
         """Make this the model in `folder`. An earlier one stays in force until all is written."""
         store = Store(self.cells.sparkSession, folder)
-        if store.facts.get("n_ratings") and not self.n_ratings:
+        if store.facts.get("n_ratings") and not (self.n_ratings or even_if_empty):
             raise ValueError(f"A model without ratings must not replace the one in {folder}.")
         tables = {
             "cells": self.cells,
@@ -187,7 +191,7 @@ class CollaborativeModel:
         fits = F.greatest("user_load", "item_load") <= size.row_load
         if self.crowd_size is not None:
             fits &= F.col("length") <= self.crowd_size
-        by_joins = partial(nearest_voters, k=k, size=size)
+        by_joins = partial(self._outside_tiles, k)
         steps = [partial(self._search, by_joins, asked.where(~fits), side) for side in sides]
         in_tiles = partial(nearest_in_tiles, supply, asked.where(fits), sides, k, size, counts)
         found = concurrently(pairs.sparkSession, in_tiles, *steps)
@@ -213,12 +217,28 @@ class CollaborativeModel:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `known` and `cf_score`: the unclipped blend, or neutral if an id isn't known."""
         sides = self.blended_sides
-        known = F.col("user_known") & F.col("item_known")
-        score = blend(self.alpha, _side_score(sides[0]), _side_score(sides[-1]))
-        return self._with_votes(pairs, [self.k], sides).select(
-            *pairs.columns,
-            known.alias("known"),
-            F.when(known, score).otherwise(NEUTRAL_RATING).alias("cf_score"),
+        scored = self._blended(self._with_votes(pairs, [self.k], sides), sides)
+        return scored.select(*pairs.columns, "known", "cf_score")
+
+    def explain(self, pairs: DataFrame) -> DataFrame:
+        """Add `cf_score`, and as `user_shift` and `item_shift` how far each side's vote moved it.
+
+        Also adds `because_id`: the other item whose rating by the user pulls the item side up most.
+        A pair that isn't known has shifts of 0 and no such item.
+        """
+        nearest = materialize(self.neighbors(pairs))
+        neighbor = F.col("neighbor_id").try_cast(pairs.schema["item_id"].dataType)
+        pull = rounded(F.col("similarity") * F.col("residual"), PULL_DECIMALS)
+        speaks_for = (F.col("side") == ITEM) & (F.col("similarity") > 0) & (pull > 0)
+        reasons = (
+            nearest.where(speaks_for & (neighbor != F.col("item_id")))
+            .groupBy(*PAIR)
+            .agg(F.min_by(neighbor, F.struct(-pull, neighbor)).alias("because_id"))
+        )
+        voted = votes(nearest, PAIR, SIDES, [self.k]).join(reasons, PAIR, "left")
+        shifts = (f"if(known, zeroifnull({side}_shifts[0]), 0) AS {side}_shift" for side in SIDES)
+        return self._blended(self._with_standings(pairs, voted), SIDES).selectExpr(
+            *pairs.columns, "cf_score", *shifts, "if(known, because_id, NULL) AS because_id"
         )
 
     def described(self, rows: DataFrame, side: str) -> DataFrame:
@@ -274,10 +294,27 @@ class CollaborativeModel:
     ) -> DataFrame:
         """The pairs, stored, with the `_standing` of both ids and the shifts of their `votes`."""
         voted = votes(self.neighbors(pairs, sides, counts), PAIR, sides, counts)
+        return self._with_standings(pairs, voted)
+
+    def _with_standings(self, pairs: DataFrame, voted: DataFrame) -> DataFrame:
         standings = ((self._standing(side), f"{side}_id") for side in SIDES)
         joined = lookup_all(pairs, [(materialize(voted), PAIR), *standings], "left")
         return reduce(self._with_defaults, SIDES, materialize(joined))
 
+    def _blended(self, voted: DataFrame, sides: Sequence[str]) -> DataFrame:
+        known = F.col("user_known") & F.col("item_known")
+        score = blend(self.alpha, _side_score(sides[0]), _side_score(sides[-1]))
+        cf_score = F.when(known, score).otherwise(NEUTRAL_RATING)
+        return voted.withColumns({"known": known, "cf_score": cf_score})
+
+    def _outside_tiles(self, k: int, profiles: Profiles, targets: DataFrame) -> DataFrame:
+        if self.vote_error is None:
+            return nearest_voters(profiles, targets, k, self.tile_size)
+        rough = rough_voters(profiles, targets, k, self.tile_size, self.vote_error)
+        if rough.unanswered.isEmpty():
+            return rough.voters
+        return rough.voters.unionByName(nearest_voters(profiles, rough.unanswered, k, self.tile_size))
+
     def _search(
         self, search: Callable[[Profiles, DataFrame], DataFrame], pairs: DataFrame, side: str
     ) -> DataFrame | None:

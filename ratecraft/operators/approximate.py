@@ -6,15 +6,16 @@ measured exactly. Every similarity that comes out is the true one. How deep the
 depends on the data, so both searches measure their recall and widen until it is met.
 """
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.operators.hub_search import search_pools
 from ratecraft.operators.joins import lookup
 from ratecraft.operators.ordering import top_k
 from ratecraft.operators.partners import ASK, best_partners
+from ratecraft.operators.prefix_search import search_by_prefixes
 from ratecraft.operators.similarity import (
     PRODUCTS_PER_TASK,
     Profiles,
@@ -25,10 +26,13 @@ from ratecraft.operators.similarity import (
     similarity_of,
 )
 from ratecraft.operators.tiles import TileSize
-from ratecraft.operators.widening import probes_of, widened
+from ratecraft.operators.widening import GROWTH, N_PROBES, least_effort, probes_of, widened
 from ratecraft.runtime import materialize, task_count
 
+log = logging.getLogger(__name__)
+
 SHORTLIST_MARGIN = 15
+MIN_TRUE_PAIRS = 200
 UNORDERED = ["least(entity, neighbor) AS entity", "greatest(entity, neighbor) AS neighbor"]
 
 
@@ -40,21 +44,20 @@ def roughly_most_similar(
     The probes get `recall` of their true similarities, and `coverage` of those with a neighbour
     get one.
     """
-    everyone = materialize(profiles.entities.selectExpr("entity", "0L AS pool", "hub_weights"))
+    everyone = profiles.entities.selectExpr("entity", "0L AS pool")
     probes = probes_of(everyone, "entity")
     cells = _signed_cells(profiles).selectExpr("*", "0L AS pool")
 
     def totals(lists: DataFrame) -> tuple[float, int]:
-        of_probes = lists.join(probes, "entity", "left_semi")
-        return of_probes.selectExpr("zeroifnull(sum(similarity))", "count_if(rank = 1)").first()
+        return lists.selectExpr("zeroifnull(sum(similarity))", "count_if(rank = 1)").first()
 
-    def search(effort: int) -> DataFrame:
+    def search(asking: DataFrame, effort: int) -> DataFrame:
         # No group is larger than the depth here, so none needs to be treated as a hub.
         no_hubs = F.array().cast("array<double>")
         shape = {"group_size": F.lit(depth * effort), "hub_weights": no_hubs}
         shortlists = best_partners(
             replace(profiles, hubs=[]),
-            cells.withColumns(shape),
+            asking.withColumns(shape),
             _strongest(cells, depth * effort).withColumns(shape),
             k + SHORTLIST_MARGIN * effort,
             positive_others=True,
@@ -63,12 +66,13 @@ def roughly_most_similar(
         measured = similarity_of(profiles, materialize(shortlists.select(*ASK, "neighbor")))
         return top_k(measured.where("similarity > 0"), ASK, by_similarity(), k)
 
-    def is_good(found: DataFrame) -> bool:
-        similarity, n_served = totals(found)
-        return similarity >= recall * best and n_served >= coverage * n_servable
+    def loss(effort: int) -> float:
+        similarity, n_served = totals(search(lookup(cells, probes, "entity", "left_semi"), effort))
+        return (best - similarity) / (best or 1) if n_served >= coverage * n_servable else 1.0
 
-    best, n_servable = totals(search_pools(profiles, probes, everyone, k, TileSize(), True))
-    found = widened(search, is_good, everyone.count() / min(depth, SHORTLIST_MARGIN))
+    best, n_servable = totals(search_by_prefixes(profiles, k, asks=probes).neighbors)
+    exhaustive = everyone.count() / min(depth, SHORTLIST_MARGIN)
+    found = search(cells, least_effort(loss, 1 - recall, exhaustive))
     return found.select("entity", "rank", "neighbor", "similarity")
 
 
@@ -86,15 +90,7 @@ def strong_pairs(
     (threshold sampling; Daliri et al., 2024). Pairs whose samples suggest half the threshold are
     measured. Samples and `depth` grow until `recall` of the probes' pairs are found.
     """
-    probes = probes_of(profiles.entities, "entity")
-    of_probes = lookup(profiles.cells, probes, "entity", "left_semi")
-    truth = materialize(
-        products(of_probes, profiles.cells, profiles.tasks())
-        .groupBy("entity", "neighbor")
-        .agg(cosine(F.sum("product")).alias("similarity"))
-        .where((F.col("similarity") >= threshold) & (F.col("entity") != F.col("neighbor")))
-        .selectExpr(*UNORDERED)
-    )
+    truth = _probed_pairs(profiles, threshold)
 
     def search(effort: int) -> DataFrame:
         suspects = _suspects(profiles, threshold / 2, sample_size * effort, depth * effort)
@@ -102,11 +98,29 @@ def strong_pairs(
 
     def is_good(found: DataFrame) -> bool:
         n_found = truth.join(found, ["entity", "neighbor"], "left_semi").count()
-        return n_found >= recall * truth.count()
+        log.info("Found %d of the probes' %d strong pairs.", n_found, n_true := truth.count())
+        return n_found >= recall * n_true
 
     return widened(search, is_good, profiles.cells.count())
 
 
+def _probed_pairs(profiles: Profiles, threshold: float) -> DataFrame:
+    """All strong pairs of ever more probes, until they are enough to measure recall or all there is."""
+    share = N_PROBES / max(profiles.entities.count(), 1)
+    while True:
+        of_probes = profiles.cells.where(F.pmod(F.xxhash64("entity"), 1 << 30) < share * (1 << 30))
+        pairs = materialize(
+            products(of_probes, profiles.cells, profiles.tasks())
+            .groupBy("entity", "neighbor")
+            .agg(cosine(F.sum("product")).alias("similarity"))
+            .where((F.col("similarity") >= threshold) & (F.col("entity") != F.col("neighbor")))
+            .selectExpr(*UNORDERED)
+        )
+        if share >= 1 or pairs.count() >= MIN_TRUE_PAIRS:
+            return pairs
+        share *= GROWTH
+
+
 def _suspects(profiles: Profiles, least: float, sample_size: int, depth: int) -> DataFrame:
     def chance(weight: str) -> Column:
         return F.least(F.lit(1.0), sample_size * F.pow(weight, 2))

@@ -1,6 +1,6 @@
 """Exact nearest neighbours in pools that are too large to compare with member by member.
 
-A pool is all raters of a popular item, or simply everyone. A member matters to an entity in one
+A pool is all raters of a popular item, opposed ones included. A member matters to an entity in one
 of two ways. Either the two share a group outside the hubs, where they meet anyway. Or their
 similarity comes from the hubs alone; the best of those members lead the pool when it is sorted by
 a hub's weight, so only the head of each sorted list is read.
@@ -31,30 +31,21 @@ LEVEL_DECIMALS = 13
 
 
 def search_pools(
-    profiles: Profiles,
-    asks: DataFrame,
-    members: DataFrame,
-    k: int,
-    size: TileSize,
-    positive_others: bool = False,
+    profiles: Profiles, asks: DataFrame, members: DataFrame, k: int, size: TileSize
 ) -> DataFrame:
     """For each ask, the `k` members of its pool that are most similar to its entity.
 
     Asks and members are distinct pairs of `entity` and `pool`, with the entity's `hub_weights`.
-    With `positive_others`, the entity itself and members without positive similarity are left
-    out. Adds `rank`, `neighbor` and `similarity` to the asks.
+    Adds `rank`, `neighbor` and `similarity` to the asks.
     """
 
     def cells_of(entities: DataFrame) -> DataFrame:
         return lookup(profiles.sparse_cells, entities.select(*ASK), "entity")
 
     def best_of(asking: DataFrame, offered: DataFrame) -> DataFrame:
-        return best_partners(profiles, asking, offered, k, positive_others, size)
+        return best_partners(profiles, asking, offered, k, positive_others=False, size=size)
 
     member_cells = cells_of(members)
-    if positive_others and not profiles.hubs:
-        return best_of(cells_of(asks), member_cells)
-
     lists, id_type = _sorted_lists(members), type_of(profiles.cells, "other")
     depth = FIRST_DEPTH_PER_NEIGHBOR * k
     settled = []
@@ -67,7 +58,7 @@ def search_pools(
             ),
             _unseen_bounds(asks, lists, heads, depth),
         )
-        unproven = _unproven(bounds, best, k, positive_others)
+        unproven = _unproven(bounds, best, k)
         if unproven.isEmpty():
             return reduce(DataFrame.unionByName, settled, best)
         asks = materialize(asks.join(unproven, ASK, "left_semi"))
@@ -137,10 +128,8 @@ def _unseen_bounds(asks: DataFrame, lists: DataFrame, heads: DataFrame, depth: i
     )
 
 
-def _unproven(bounds: DataFrame, best: DataFrame, k: int, positive_others: bool) -> DataFrame:
+def _unproven(bounds: DataFrame, best: DataFrame, k: int) -> DataFrame:
     """The asks for which an unseen member might still displace the k-th neighbour."""
-    if positive_others:
-        bounds = bounds.where("level > 0")
     proven = F.expr(
         "similarity > level OR "
         "(similarity = level AND neighbor <= last_id AND (below IS NULL OR similarity > below))"

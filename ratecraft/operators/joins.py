@@ -93,6 +93,24 @@ def join_groups(
     return left.join(right, square).drop(*square[-2:])
 
 
+def join_within_groups(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], ids: tuple[str, str], n_tasks: int
+) -> DataFrame:
+    """Every two rows of a group once, in either order, as a triangle of bounded squares.
+
+    Both sides are the same rows, with their `group_size` and otherwise under different names.
+    """
+    n_slices = F.ceil(F.col("group_size") / GROUP_SLICE).cast("int")
+    square = [*keys, "_low", "_high"]
+    left = left.withColumn("_low", _own_slice([ids[0]], n_slices))
+    left = left.withColumn("_high", F.explode(F.sequence("_low", n_slices - 1)))
+    right = right.withColumn("_high", _own_slice([ids[1]], n_slices))
+    right = right.withColumn("_low", F.explode(F.sequence(F.lit(0), "_high")))
+    left, right = (side.drop("group_size").repartition(n_tasks, *square) for side in (left, right))
+    once = F.expr(f"_low < _high OR {ids[0]} < {ids[1]}")
+    return left.join(right, square).where(once).drop("_low", "_high")
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: DataFrame
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratecraft.operators.hub_search import search_pools
 from ratecraft.operators.joins import join_groups, lookup, with_flags, with_group_sizes
 from ratecraft.operators.ordering import top_k
+from ratecraft.operators.prefix_search import search_by_prefixes
 from ratecraft.operators.similarity import Profiles, as_neighbors, by_similarity, cosine, products
 from ratecraft.operators.tiles import TileSize
 from ratecraft.runtime import materialize
@@ -17,8 +18,7 @@ TARGET = ["entity", "other"]
 
 def most_similar(profiles: Profiles, k: int, size: TileSize = TileSize()) -> DataFrame:
     """Each entity's `k` others of highest positive `similarity`, as `neighbor` by `rank`."""
-    everyone = materialize(profiles.entities.selectExpr("entity", "0L AS pool", "hub_weights"))
-    return search_pools(profiles, everyone, everyone, k, size, positive_others=True).drop("pool")
+    return search_by_prefixes(profiles, k, size).neighbors.drop("pool")
 
 
 def nearest_voters(profiles: Profiles, targets: DataFrame, k: int, size: TileSize) -> DataFrame:

@@ -5,7 +5,8 @@ list. So groups are packed into arrays and sent once to each tile of entities th
 and only the best partners leave the task. An entity too large for a tile takes salted joins.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -18,13 +19,28 @@ from ratecraft.functions.arrays import best_places, positions, stacked, unfolded
 from ratecraft.functions.voting import SIMILARITY_UNITS, Cells
 from ratecraft.operators.joins import lookup
 from ratecraft.operators.ordering import top_k
-from ratecraft.operators.similarity import Profiles, by_similarity, cosine, products
-from ratecraft.operators.tiles import Tile, TileSize, Tiling, block_of, packed
+from ratecraft.operators.similarity import Profiles, as_neighbors, by_similarity, cosine, products
+from ratecraft.operators.tiles import TILE, Tile, TileSize, Tiling, block_of, packed
 from ratecraft.runtime import materialize, schema_of, task_count, type_of
 
 ASK = ["entity", "pool"]
 
 
+@dataclass(frozen=True)
+class Tails:
+    """The cells that bring nobody together, but count between those who meet, as `packs`."""
+
+    packs: DataFrame
+    mean_length: float
+
+    @classmethod
+    def of(cls, cells: DataFrame) -> "Tails | None":
+        """From stored cells with their entity's `tail_length`; None if there are none."""
+        (mean_length,) = cells.selectExpr("try_divide(count(*), sum(1 / tail_length))").first()
+        packs = packed(cells, ["entity"], "tail_length", ["other", "weight"])
+        return None if mean_length is None else cls(packs, mean_length)
+
+
 def best_partners(
     profiles: Profiles,
     asking: DataFrame,
@@ -32,6 +48,7 @@ def best_partners(
     k: int,
     positive_others: bool,
     size: TileSize,
+    tails: Tails | None = None,
 ) -> DataFrame:
     """For each `entity` and `pool` of `asking`, the `k` most similar that it meets in `offered`.
 
@@ -45,29 +62,73 @@ def best_partners(
     ordinary_load = F.zeroifnull(F.sum(F.when(fits, F.col("group_size"))))
     load, n_oversized = asking.agg(ordinary_load, F.count_if(~fits)).first()
 
-    tiling = _tiled(asking.where(fits), offered, task_count(asking.sparkSession, load, size.load))
+    n_tiles = task_count(asking.sparkSession, load * (tails.mean_length if tails else 1), size.load)
+    tiling = _tiled(asking.where(fits), offered, n_tiles, tails)
     ranked = f"rank int, neighbor {type_of(offered, 'entity')}, similarity double"
     best = tiling.map(partial(_in_tile, k, positive_others), f"{schema_of(asking, *ASK)}, {ranked}")
     if not n_oversized:
         return best
 
-    scored = (
+    dots = (
         products(asking.where(~fits), offered, profiles.tasks(), ["pool", "other"])
         .groupBy(*ASK, "neighbor")
-        .agg(cosine(F.sum("product") + F.max(profiles.hub_dot)).alias("similarity"))
-        .where("similarity > 0 AND entity != neighbor" if positive_others else "true")
+        .agg((F.sum("product") + F.max(profiles.hub_dot)).alias("dot"))
     )
+    if tails:
+        dots = _with_tail_dots(materialize(dots), tails)
+    scored = dots.select(*ASK, "neighbor", cosine(F.col("dot")).alias("similarity"))
+    if positive_others:
+        scored = scored.where("similarity > 0 AND entity != neighbor")
     return best.unionByName(top_k(scored, ASK, by_similarity(), k))
 
 
-def _tiled(asking: DataFrame, offered: DataFrame, n_tiles: int) -> Tiling:
+def _with_tail_dots(dots: DataFrame, tails: Tails) -> DataFrame:
+    """Walk each neighbour's tail and look its cells up in the oversized entity's."""
+    cells = materialize(tails.packs.select("entity", F.inline(F.arrays_zip("other", "weight"))))
+    walked = lookup(dots.drop("dot"), as_neighbors(cells), "neighbor")
+    terms = lookup(walked, cells, ["entity", "other"]).selectExpr(
+        *ASK, "neighbor", "weight * neighbor_weight AS dot"
+    )
+    return dots.union(terms).groupBy(*ASK, "neighbor").agg(F.sum("dot").alias("dot"))
+
+
+def _tiled(asking: DataFrame, offered: DataFrame, n_tiles: int, tails: Tails | None) -> Tiling:
     """Tiles of whole entities, each with the packed groups that its cells lie in."""
     place = {"cell": F.col("pool"), "tile": block_of("entity", n_tiles)}
     cells = asking.withColumns(place).drop("load", "group_size")
     tiling = Tiling({"asking": cells}, n_tiles)
     members = offered.withColumnRenamed("pool", "cell")
     groups = packed(members, ["cell", "other"], "group_size", ["entity", "weight", "hub_weights"])
-    return tiling.adding({"groups": tiling.packs_for(cells, groups, "cell", "other")})
+    tables = {"groups": tiling.packs_for(cells, groups, "cell", "other")}
+    if tails:
+        partners = tables["groups"].select(*TILE, F.explode("entity").alias("entity"))
+        present = partners.union(cells.select(partners.columns))
+        tables["tails"] = tiling.packs_for(present, tails.packs, "entity")
+    return tiling.adding(tables)
+
+
+def _tail_dots(
+    tile: Tile, entities: pa.Array, partners: pa.Array
+) -> Callable[[int, np.ndarray], np.ndarray | float]:
+    """A function that gives the tails' part of one entity's dot products with some partners."""
+    if not len(tile.get("tails", ())):
+        return lambda row, met: 0.0
+    cells = Cells(*unfolded(tile["tails"], "entity", "other", "weight"))
+    axes = pc.unique(cells.other)
+    own, theirs = cells.by_entity(entities, axes), cells.by_entity(partners, axes)
+    spread = np.zeros(len(axes))
+
+    def dots(row: int, met: np.ndarray) -> np.ndarray | float:
+        if not own.lengths[row]:
+            return 0.0
+        own_axes, weights = own.row(row)
+        entries, lengths = theirs.entries(met)
+        spread[own_axes] = weights
+        terms = spread[theirs.columns[entries]] * theirs.values[entries]
+        spread[own_axes] = 0
+        return np.bincount(np.arange(len(met)).repeat(lengths), terms, len(met))
+
+    return dots
 
 
 def _in_tile(k: int, positive_others: bool, tile: Tile) -> Iterator[pa.RecordBatch]:
@@ -88,6 +149,7 @@ def _in_tile(k: int, positive_others: bool, tile: Tile) -> Iterator[pa.RecordBat
 
     own_hubs = hub_matrix(asking.field("hub_weights"), own.entity, entities)
     partner_hubs = hub_matrix(peer_hubs, peers.entity, partners)
+    tail_dots = _tail_dots(tile, entities, partners)
     slots = np.empty(len(partners), np.intp)
     lists = []
     for row, own_place in enumerate(positions(entities, partners)):
@@ -98,7 +160,7 @@ def _in_tile(k: int, positive_others: bool, tile: Tile) -> Iterator[pa.RecordBat
         is_slot = slot_of == term_numbers
         met = met[is_slot]
         dots = np.bincount(slot_of, terms, len(terms))[is_slot] + partner_hubs[met] @ own_hubs[row]
-        similarity = np.rint(dots * SIMILARITY_UNITS) / SIMILARITY_UNITS
+        similarity = np.rint((dots + tail_dots(row, met)) * SIMILARITY_UNITS) / SIMILARITY_UNITS
         if positive_others:
             wanted = (similarity > 0) & (met != own_place)
             met, similarity = met[wanted], similarity[wanted]

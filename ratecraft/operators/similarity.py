@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.scores import SIMILARITY_DECIMALS, rounded
-from ratecraft.operators.joins import join_groups, lookup, lookup_all
+from ratecraft.operators.joins import join_groups, join_within_groups, lookup, lookup_all
 from ratecraft.runtime import task_count
 
 PRODUCTS_PER_TASK = 2_000_000
@@ -101,11 +101,12 @@ def products(
 
 def similarity_table(profiles: Profiles) -> DataFrame:
     """`n_common` and `similarity` of every pair `entity < neighbor` that shares a group."""
-    return (
-        products(profiles.cells, profiles.cells, profiles.tasks(with_hubs=True))
-        .where("entity < neighbor")
-        .groupBy("entity", "neighbor")
-        .agg(F.count("*").alias("n_common"), cosine(F.sum("product")).alias("similarity"))
+    cells = profiles.cells.select("entity", "other", "weight", "group_size")
+    ids, n_tasks = ("entity", "neighbor"), profiles.tasks(with_hubs=True)
+    matched = join_within_groups(cells, as_neighbors(cells), ["other"], ids, n_tasks)
+    dot = F.sum(F.col("weight") * F.col("neighbor_weight"))
+    return matched.groupBy(F.least(*ids).alias("entity"), F.greatest(*ids).alias("neighbor")).agg(
+        F.count("*").alias("n_common"), cosine(dot).alias("similarity")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.models.collaborative import CollaborativeModel
 from ratecraft.models.legacy import with_transposed_scores
-from ratecraft.operators import hub_search
+from ratecraft.operators import prefix_search
 from ratecraft.operators.approximate import strong_pairs
 from ratecraft.operators.neighbors import most_similar
 from ratecraft.operators.similarity import similarity_table
@@ -113,8 +113,8 @@ def test_most_similar_is_exact_with_hubs_and_oversized_entities(hubbed, side, lo
 def test_thousands_of_equal_users_are_settled_in_one_pass(frame, monkeypatch):
     rows = [(user, *cell) for user in range(1, 3001) for cell in [(0, 5.0), (user, 1.0 + user % 3)]]
     passes = []
-    search = hub_search.best_partners
-    monkeypatch.setattr(hub_search, "best_partners", lambda *a: passes.append(1) or search(*a))
+    search = prefix_search.best_partners
+    monkeypatch.setattr(prefix_search, "best_partners", lambda *a: passes.append(1) or search(*a))
     found = most_similar(CollaborativeModel.fit(frame(RATINGS, rows)).profiles(USER), 2)
     expected = [
         (user, rank, neighbor, 0.5)
