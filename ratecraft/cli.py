@@ -18,7 +18,18 @@ from ratecraft.operators.cleaning import current_ratings
 from ratecraft.operators.features import english_stop_words
 from ratecraft.operators.metrics import CUTOFF, RELEVANT_FROM
 from ratecraft.operators.user_models import FitSettings
-from ratecraft.plans import export, ingest, onboarding, promotion, refresh, split_files, training
+from ratecraft.plans import (
+    erasure,
+    explanation,
+    export,
+    ingest,
+    onboarding,
+    promotion,
+    refresh,
+    split_files,
+    study,
+    training,
+)
 from ratecraft.runtime import scratch_scope
 from ratecraft.session import build_session
 from ratecraft.sources import delimited
@@ -29,6 +40,26 @@ from ratecraft.sources.tables import SCHEMAS, as_items
 log = logging.getLogger(__name__)
 
 
+def import_files(
+    spark: SparkSession, catalog_csv: str, ratings_csv: str, folder: str, text_ids: bool = False
+) -> None:
+    """Turn the two CSV exports into clean tables, with a quarantine for every other record."""
+    ingest.import_files(spark, catalog_csv, ratings_csv, folder, "string" if text_ids else "bigint")
+
+
+def publish_study(
+    spark: SparkSession,
+    ratings_csv: str,
+    folder: str,
+    csv: CsvOptions,
+    min_ratings: int = study.MIN_RATINGS,
+    seed: int = 42,
+) -> None:
+    """Publish ratings as a shuffled, renumbered benchmark set, and print where its data lies."""
+    ratings = delimited.read_ratings_csv(spark, ratings_csv, csv, needs_time=True)
+    print(study.publish_study(ratings, folder, min_ratings, seed))
+
+
 def write_folds(spark: SparkSession, ratings_tsv: str, output: str, folds: int = 5) -> None:
     """Cut ratings into cross-validation folds by line order and write sorted sets."""
     split_files.write_folds(_verbatim_ratings(spark, ratings_tsv), output, folds)
@@ -135,6 +166,33 @@ def score_requests(
     scored.write.parquet(output)
 
 
+def explain(
+    spark: SparkSession,
+    collaborative_model: str,
+    content_model: str,
+    requests_parquet: str,
+    output: str,
+    beta: float = DEFAULT_BETA,
+) -> None:
+    """Write the parts of each pair's score into a new Parquet folder."""
+    requests = as_items(spark.read.parquet(requests_parquet))
+    explanation.write_explanations(collaborative_model, content_model, requests, output, beta)
+
+
+def erase_users(
+    spark: SparkSession,
+    ratings_folder: str,
+    collaborative_model: str,
+    content_model: str,
+    users_parquet: str,
+) -> None:
+    """Take users out of the stored ratings and both models, and print the old versions to remove."""
+    users = spark.read.parquet(users_parquet)
+    erased = erasure.erase_users(ratings_folder, collaborative_model, content_model, users)
+    for path in erased.old_versions:
+        print(path)
+
+
 def export_scores(
     spark: SparkSession,
     collaborative_model: str,
@@ -169,7 +227,7 @@ def refresh_lists(
 
 def list_obsolete(spark: SparkSession, folder: str, keep: int = 2) -> None:
     """Print the paths of a store that its last commits don't need, for a retention job."""
-    for path in Store(spark, folder).obsolete_paths(keep):
+    for path in [*export.obsolete_ranges(spark, folder), *Store(spark, folder).obsolete_paths(keep)]:
         print(path)
 
 
@@ -181,6 +239,8 @@ def load_uploads(spark: SparkSession, uploads_parquet: str, folder: str) -> None
 
 
 JOBS = (
+    import_files,
+    publish_study,
     write_folds,
     write_holdout,
     benchmark,
@@ -191,6 +251,8 @@ JOBS = (
     onboard,
     recommend,
     score_requests,
+    explain,
+    erase_users,
     export_scores,
     refresh_lists,
     list_obsolete,
@@ -228,7 +290,9 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     if parameter.annotation is CsvOptions:
         command.add_argument("--id-type", choices=["bigint", "string"], default="bigint")
         command.add_argument(
-            "--multiline", action=argparse.BooleanOptionalAction, help="let fields span lines"
+            "--multiline",
+            action=argparse.BooleanOptionalAction,
+            help="insist that quoted fields are closed, or end every field with its line",
         )
         command.add_argument("--quarantine", help="a folder for unreadable records")
     elif default is parameter.empty:

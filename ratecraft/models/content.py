@@ -46,12 +46,15 @@ class ContentModel:
         items: `item_id`, `seq`, label positions and the sparse vector `features`.
         users: `user_id`, `n_train`, `kind`, `intercept` and sparse `weights` of users with a model.
         fallback: What everyone else scores for every item: the mean training rating.
+        rating_totals: Each training `user_id` with `n_ratings` and their `total`, from which the
+            fallback can be computed again without some users.
     """
 
     featurizer: Featurizer
     items: DataFrame
     users: DataFrame
     fallback: float | None
+    rating_totals: DataFrame | None = None
 
     @classmethod
     def fit(
@@ -63,7 +66,10 @@ class ContentModel:
             lambda: materialize(fit_users(train, catalog.items, settings).drop("penalty")),
             lambda: mean_rating(train),
         )
-        return cls(catalog.featurizer, catalog.items, users, fallback)
+        totals = train.groupBy("user_id").agg(
+            F.count("rating").alias("n_ratings"), F.sum("rating").alias("total")
+        )
+        return cls(catalog.featurizer, catalog.items, users, fallback, totals)
 
     @classmethod
     def fit_ridge(
@@ -78,7 +84,8 @@ class ContentModel:
     def load(cls, spark: SparkSession, folder: str) -> "ContentModel":
         store = Store.holding(spark, folder, KIND)
         tables = store.read("items"), store.read("users")
-        return cls(Featurizer.from_store(store), *tables, store.facts["fallback"])
+        totals = store.read("rating_totals") if store.facts.get("has_totals") else None
+        return cls(Featurizer.from_store(store), *tables, store.facts["fallback"], totals)
 
     def save(self, folder: str, extra_tables: Tables | None = None, **extra_facts) -> None:
         """Make this the model in `folder`. An earlier one stays in force until all is written."""
@@ -91,6 +98,9 @@ class ContentModel:
         )
         tables = {"items": self.items, "item_map": item_map, "users": self.users}
         facts = {"kind": KIND, "fallback": self.fallback, "n_items": n_items, "n_models": n_models}
+        facts["has_totals"] = self.rating_totals is not None
+        if facts["has_totals"]:
+            tables["rating_totals"] = self.rating_totals
         store.commit(
             {**(extra_tables or {}), **self.featurizer.tables, **tables},
             facts={**extra_facts, **self.featurizer.facts, **facts, "n_feeds": 0},
@@ -114,12 +124,19 @@ class ContentModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the unclipped `content_score` and its `source`: "model", "mean" or "none"."""
-        items, users = self.items["item_id", "features"], self.users.drop("n_train")
-        joined = lookup_all(pairs, [(users, "user_id"), (items, "item_id")], "left")
-        joined = self._with_default_model(_with_listed(joined))
         source = F.expr("if(listed, if(kind = 'mean', 'mean', 'model'), 'none')")
-        score = F.when(F.col("listed"), F.col("intercept") + sparse_dot("features", "weights"))
-        return joined.select(*pairs.columns, source.alias("source"), score.alias("content_score"))
+        return self._scored(pairs).select(*pairs.columns, source.alias("source"), "content_score")
+
+    def explain(self, pairs: DataFrame) -> DataFrame:
+        """Add `content_score`, and in the struct `blocks` what each kind of feature adds to it."""
+
+        def part(block: range) -> Column:
+            inside = F.map_filter("features", lambda key, _: key.between(block.start, block.stop - 1))
+            return sparse_dot(inside, "weights")
+
+        parts = (part(block).alias(name) for name, block in self.featurizer.blocks().items())
+        blocks = F.struct(*parts).alias("blocks")
+        return self._scored(pairs).select(*pairs.columns, "content_score", blocks)
 
     def describe(self, users: DataFrame) -> DataFrame:
         """Add `kind`, `intercept` and `mean_score` over the catalogue to distinct users."""
@@ -176,6 +193,12 @@ class ContentModel:
         of_query = F.transform(F.array(unlabelled), shelves_above)[0]
         return Shelves(of_query, F.array_prepend(labels, EVERYTHING))
 
+    def _scored(self, pairs: DataFrame) -> DataFrame:
+        items, users = self.items["item_id", "features"], self.users.drop("n_train")
+        joined = lookup_all(pairs, [(users, "user_id"), (items, "item_id")], "left")
+        score = F.when(F.col("listed"), F.col("intercept") + sparse_dot("features", "weights"))
+        return self._with_default_model(_with_listed(joined)).withColumn("content_score", score)
+
     def _with_default_model(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(
             {

@@ -1,7 +1,7 @@
 """The three fitted preprocessors that together turn a listing into a feature vector."""
 
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -125,14 +125,20 @@ class Featurizer:
         )
         return flags.join(counts, "item_id", "left").fillna(0, ["n_terms", "n_unknown_terms"])
 
-    def profile(self, items: DataFrame) -> DataFrame:
-        """Shape, fill and mean cell of a feature matrix, per `block` of columns and for "all"."""
+    def blocks(self) -> dict[str, range]:
+        """The positions of each label field, of "number" and of "text"."""
         label_counts = dict(self.encoder.values.groupBy("field").count().collect())
         widths = {field: label_counts.get(field, 0) for field in self.encoder.fields}
         widths |= {"number": self.scaler.width, "text": self.weigher.width}
+        bounds = pairwise(accumulate(widths.values(), initial=0))
+        return {name: range(*ends) for name, ends in zip(widths, bounds)}
+
+    def profile(self, items: DataFrame) -> DataFrame:
+        """Shape, fill and mean cell of a feature matrix, per `block` of columns and for "all"."""
         n_items = items.count()
 
-        def block(name: str, first: int, width: int) -> Column:
+        def block(name: str, positions: range) -> Column:
+            first, width = positions.start, len(positions)
             value = F.when(F.col("feature_idx").between(first, first + width - 1), F.col("value"))
             total = F.coalesce(F.sum(value), F.lit(0.0))
             return F.struct(
@@ -143,7 +149,6 @@ class Featurizer:
                 F.try_divide(total, F.lit(n_items * width)).alias("cell_mean"),
             )
 
-        firsts = accumulate(widths.values(), initial=0)
-        blocks = [*map(block, widths, firsts, widths.values()), block("all", 0, self.width)]
+        blocks = [block(*each) for each in {**self.blocks(), "all": range(self.width)}.items()]
         summary = vector_cells(items, "features").agg(F.array(*blocks).alias("blocks"))
         return summary.select(F.inline("blocks"))

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.plans import ingest, split_files
+from ratecraft.plans import ingest, split_files, study
 from ratecraft.queries import inputs
 from ratecraft.queries import sql_parts as sql
 from ratecraft.runtime import concurrently, scratch_path
@@ -107,6 +107,13 @@ SELECT user_id, item_id, rating, unix_time,
 FROM film_ratings WINDOW viewer AS (PARTITION BY user_id ORDER BY seq)"""
 
 
+def publish_study_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the shop's ratings in the film study's form. Returns the written lines, with raw ids."""
+    folder = scratch_path(spark, "study")
+    study.publish_study(read_table(spark, data_dir, "activity_ratings"), folder)
+    return as_activities(study.read_study(spark, folder))
+
+
 def _loaded_records(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     files = read_table(spark, data_dir, "source_files")
     store = ingest.load_uploads(files, kind, scratch_path(spark, f"{kind}-uploads"))

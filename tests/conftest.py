@@ -15,7 +15,7 @@ from tests import brute_force, made_up
 
 DEFAULT_TABLES = ["made-up", "sf0.001"]
 # Unless other tables are asked for, only these run on given data as well as on the made-up.
-WHOLE_JOBS = ("benchmark_cf", "train_", "export_", "refresh_", "write_", "read_")
+WHOLE_JOBS = ("benchmark_cf", "train_", "export_", "refresh_", "write_", "read_", "publish_study")
 # Tables on which an approximate query has to work for its accuracy, and that query.
 HARD_TABLES = {
     "loyal": ("approx_recommendations", made_up.loyal_travellers),
