@@ -85,6 +85,7 @@ class ContentScores:
         self.intercepts = numbers(users, "intercept")
         self._index, self._reads_text = index, self.text_weights.any(axis=1)
 
+    @cached_property
     def block_bounds(self) -> np.ndarray:
         """What no item of a block exceeds. Only the postings of a user's own features are read."""
         index, shape = self._index, self._text_bounds.shape
@@ -96,6 +97,10 @@ class ContentScores:
         plain = np.bincount(cells, lifts, self._text_bounds.size).reshape(shape)
         return self.intercepts[:, None] + plain + self._text_bounds
 
+    def bounds_within(self, rows: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """A line for each of these blocks, with one bound for all its items."""
+        return self.block_bounds[rows, blocks, None]
+
     def bounds(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         of_text = self._text_bounds.take(rows * self._index.n_blocks + columns // BLOCK)
         return self._plain(rows, columns) + of_text

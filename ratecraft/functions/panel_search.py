@@ -1,8 +1,8 @@
 """Blended scores within one panel of items: all of them, or only those that can enter a list.
 
-The search is a threshold algorithm over two sources. Pairs that are linked by ratings have bounds
-of their own. All others are bounded a block at a time. Both are taken best bound first, and scored
-only while the bound beats the last entry of the list so far.
+The search is a threshold algorithm. Blocks of items are taken best bound first, and so are the pairs
+within them. A pair's bound is tightened step by step, and its votes are counted only while that
+bound beats the last entry of the list so far.
 """
 
 from collections.abc import Iterator
@@ -16,8 +16,9 @@ from ratecraft.functions.feature_index import BLOCK, FeatureIndex, block_maxima
 from ratecraft.functions.scores import BOUND_SLACK, HIGHEST_RATING, LOWEST_RATING, NEUTRAL_RATING
 from ratecraft.functions.vote_index import NUMBERS_AT_ONCE, VoteIndex
 
-MAX_USERS_AT_ONCE = 512
+MAX_USERS_AT_ONCE = 256
 HIGHEST_LEVEL = 1 << 42
+FIRST_BLOCKS = 6
 FIRST_PAIRS_PER_PLACE = 3
 DEEPENING = 3
 
@@ -76,7 +77,7 @@ class Panel:
         votes: VoteIndex | None,
         clip: bool,
     ):
-        self.items, self._has_votes, self._clip = items, bool(votes), clip
+        self.items, self._clip = items, clip
         self._indexes = [index for index in (content, votes) if index]
         self._listed = numbers(items, "listed") if content else np.ones(len(items), bool)
 
@@ -102,20 +103,19 @@ class Panel:
 
     def _search(self, users: pa.StructArray, lists: Lists) -> None:
         parts, betas = [index.meet(users) for index in self._indexes], numbers(users, "beta")
-        is_done = self._excluded(users)
-        if self._has_votes:
-            self._try_pairs(parts, betas, lists, *np.nonzero(parts[-1].linked & ~is_done))
-            is_done |= parts[-1].linked
-
-        bounds = self._ceiling([part.block_bounds() for part in parts], betas[:, None])
-        bounds = np.fmax(bounds, block_maxima(np.where(self._listed, np.nan, NEUTRAL_RATING)))
-        merits = lists.merits(bounds, block_maxima(lists.precedence))
-        of_rows, blocks = np.nonzero(merits > lists.bars[:, None])
-        for chosen in lists.best_first(of_rows, merits[of_rows, blocks], lists.sizes // BLOCK + 2):
-            rows = of_rows[chosen].repeat(BLOCK)
-            columns = (blocks[chosen, None] * BLOCK + np.arange(BLOCK)).ravel()
-            rows, columns = rows[columns < len(self.items)], columns[columns < len(self.items)]
-            is_new = ~is_done[rows, columns]
+        is_open, precedence = ~self._excluded(users), block_maxima(lists.precedence)
+        unlisted = block_maxima(np.where(self._listed, np.nan, NEUTRAL_RATING))
+        bounds = self._ceiling([part.block_bounds for part in parts], betas[:, None])
+        merits = lists.merits(np.fmax(bounds, unlisted), precedence)
+        hopeful = np.nonzero(merits > lists.bars[:, None])
+        for chosen in lists.best_first(hopeful[0], merits[hopeful], lists.sizes // BLOCK + FIRST_BLOCKS):
+            rows, blocks = (side[chosen] for side in hopeful)
+            bounds = self._ceiling([p.bounds_within(rows, blocks) for p in parts], betas[rows, None])
+            within = lists.merits(np.fmax(bounds, unlisted[blocks, None]), precedence[blocks, None])
+            columns = blocks[:, None] * BLOCK + np.arange(BLOCK)
+            may_enter = (within > lists.bars[rows, None]) & (columns < len(self.items))
+            rows, columns = rows.repeat(may_enter.sum(axis=1)), columns[may_enter]
+            is_new = is_open[rows, columns]
             self._try_pairs(parts, betas, lists, rows[is_new], columns[is_new])
 
     def _try_pairs(

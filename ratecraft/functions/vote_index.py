@@ -5,6 +5,7 @@ is no hub. Without a link, only the hubs can make either side's similarities dif
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -19,12 +20,13 @@ from ratecraft.functions.arrays import (
     ranks_within,
     unfolded,
 )
-from ratecraft.functions.feature_index import block_maxima
+from ratecraft.functions.feature_index import BLOCK
 from ratecraft.functions.scores import NEUTRAL_RATING
+from ratecraft.functions.vote_bounds import Paths, ShiftBounds
 from ratecraft.functions.voting import SIMILARITY_UNITS, Cells, vote
 
 NUMBERS_AT_ONCE = 4_000_000
-BALLOTS_AT_ONCE = 1 << 16
+BALLOTS_AT_ONCE = 1 << 14
 WIDTH_GROWTH = 1.4
 
 
@@ -48,7 +50,7 @@ class VoteIndex:
         else:
             raters = Cells(*unfolded(stock["raters"], "user_id", "item_id", "item_weight"))
             self.axes = pc.unique(raters.other).sort()
-            self.links = _item_similarities(raters, self.axes, ids)
+            self.links, link_of_path = _item_similarities(raters, self.axes, ids)
         self.links.values = np.rint(self.links.values * SIMILARITY_UNITS)
 
         self.is_hub = np.asarray(pc.is_in(self.axes, pa.array(hubs, self.axes.type)))
@@ -56,8 +58,9 @@ class VoteIndex:
         self.hub_links = self.links.dense(self.hub_axes, len(items))
         self.voters = Voters(stock, self) if alpha else None
         self.breadth = max(len(items), self.voters.width // 3 if self.voters else 0)
-        potentials = alpha * self.lifts + (1 - alpha) * self.means
-        self.block_potentials = block_maxima(np.where(self.known, potentials, np.nan))
+        if voters := self.voters:
+            paths = _paths(stock, link_of_path)
+            self.shift_bounds = ShiftBounds(paths, voters.ballots, voters.hub_groups, k)
 
     def demands(self, users: pa.StructArray) -> np.ndarray:
         """How many numbers it takes at most to `meet` each user."""
@@ -109,25 +112,26 @@ class NeighborScores:
     """The neighbourhood scores of some users (rows) for the items (columns) of an index.
 
     The item side is summed along the links at once. The user side costs far more, so `bounds`
-    put the item's lift in its place, and `values` compute it only for the pairs asked.
+    put an upper bound in its place, and `values` compute it only for the pairs asked.
     """
 
     def __init__(self, index: VoteIndex, users: pa.StructArray):
         self._index, self._history = index, History.of(users, index)
-        self._known, self._hub_swings = numbers(users, "user_known"), numbers(users, "hub_swing")
+        self._known = numbers(users, "user_known")
         self._own_parts = index.alpha * numbers(users, "user_mean")
         self._stances = np.minimum(numbers(users, "stance"), len(index.lifts) - 1)
 
         # All ratings of a short history vote, so its hubs can be added to single pairs later.
-        lengths, row, axis, _, residual = self._history
+        lengths, row, axis, weight, residual = self._history
         is_late = index.is_hub[axis] & (lengths <= index.k)[row]
         self._hub_counts = self._history.at_hubs(is_late, index.hub_axes)
         self._hub_residuals = self._history.at_hubs(is_late * residual, index.hub_axes)
-        row, axis, residual = row[~is_late], axis[~is_late], residual[~is_late]
+        row, axis, weight, residual = (each[~is_late] for each in (row, axis, weight, residual))
 
         entries, counts = index.links.entries(axis)
         pairs = (row * index.n_items).repeat(counts) + index.links.columns[entries]
         units = index.links.values[entries]
+        self._walk = pairs, entries, (weight * ~index.is_hub[axis]).repeat(counts)
         self.linked = np.zeros((len(users), index.n_items), bool)
         if lengths.max() <= index.k:
             self.linked.ravel()[pairs] = True
@@ -137,24 +141,23 @@ class NeighborScores:
         self._totals = np.bincount(pairs, units * residual.repeat(counts), self.linked.size)
         self._weights = np.bincount(pairs, np.abs(units), self.linked.size)
 
+    @property
     def block_bounds(self) -> np.ndarray:
-        """What no item of a block exceeds, unless it is linked with the user."""
-        index = self._index
-        own = self._own_parts + (1 - index.alpha) * self._hub_swings
-        bounds = own[:, None] + index.block_potentials[self._stances]
-        bounds = np.fmax(bounds, block_maxima(np.where(index.known, np.nan, NEUTRAL_RATING)))
-        bounds[~self._known] = NEUTRAL_RATING
-        return bounds
+        """What no item of a block exceeds."""
+        return np.fmax.reduce(self._ceilings, axis=2)
+
+    def bounds_within(self, rows: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """A line for each of these blocks, with a bound for each of its items."""
+        return self._ceilings[rows, blocks]
 
     def bounds(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        n_items = self._index.n_items
-        stances = np.where(self.linked.take(rows * n_items + columns), 1, self._stances[rows])
-        return self._scores(rows, columns, self._index.lifts.take(stances * n_items + columns))
+        return self._ceilings.take(rows * self._ceilings[0].size + columns)
 
     def values(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        voters = self._index.voters
-        shifts = voters.shifts(self._history, rows, columns) if voters else 0.0
-        return self._scores(rows, columns, shifts)
+        index, scores = self._index, self._without_users[rows, columns]
+        if index.voters:
+            scores += index.alpha * index.voters.shifts(self._history, rows, columns)
+        return np.where(self._known[rows] & index.known[columns], scores, NEUTRAL_RATING)
 
     def all_item_shifts(self) -> np.ndarray:
         shape, hub_links = self.linked.shape, self._index.hub_links
@@ -162,15 +165,25 @@ class NeighborScores:
         weights = self._weights.reshape(shape) + self._hub_counts.T @ np.abs(hub_links)
         return totals / np.maximum(weights, 1)
 
-    def _scores(self, rows: np.ndarray, columns: np.ndarray, user_shifts) -> np.ndarray:
-        index, pairs = self._index, rows * self._index.n_items + columns
-        totals, weights = self._totals[pairs], self._weights[pairs]
-        for links, residuals, counts in zip(index.hub_links, self._hub_residuals, self._hub_counts):
-            units = links[columns]
-            totals, weights = totals + units * residuals[rows], weights + abs(units) * counts[rows]
-        of_items = index.means[columns] + totals / np.maximum(weights, 1)
-        scores = self._own_parts[rows] + index.alpha * user_shifts + (1 - index.alpha) * of_items
-        return np.where(self._known[rows] & index.known[columns], scores, NEUTRAL_RATING)
+    @cached_property
+    def _without_users(self) -> np.ndarray:
+        """All of a known pair's score but the user side's shift."""
+        index = self._index
+        return self._own_parts[:, None] + (1 - index.alpha) * (index.means + self.all_item_shifts())
+
+    @cached_property
+    def _ceilings(self) -> np.ndarray:
+        """Bounds by user, block and item; NaN fills the last block."""
+        index, n_users = self._index, len(self._known)
+        ceilings = np.full((n_users, -(-index.n_items // BLOCK) * BLOCK), np.nan)
+        scores = ceilings[:, : index.n_items]
+        scores[:] = self._without_users
+        if index.voters:
+            lifts = np.where(self.linked, index.lifts[1], index.lifts[self._stances])
+            hub_weights = self._history.at_hubs(self._history.weight, index.hub_axes)
+            scores += index.alpha * np.fmin(lifts, index.shift_bounds.of_users(hub_weights, *self._walk))
+        scores[~self._known] = scores[:, ~index.known] = NEUTRAL_RATING
+        return ceilings.reshape(n_users, -1, BLOCK)
 
 
 class Voters:
@@ -186,11 +199,11 @@ class Voters:
         self._is_hub, self._hub_axes = index.is_hub, index.hub_axes
         self._groups = peers.by_other(index.axes, ids)
         self._groups.values *= SIMILARITY_UNITS
-        self._hub_groups = self._groups.dense(index.hub_axes, self.width)
-        self._ballots = ballots.by_other(stock["candidates"].field("item_id"), ids)
-        self._dots = np.zeros((0, self.width))
+        self.hub_groups = self._groups.dense(index.hub_axes, self.width)
+        self.ballots = ballots.by_other(stock["candidates"].field("item_id"), ids)
+        self._dots, self._dots_of, self._filled = np.zeros((0, self.width)), None, []
 
-        lengths = np.maximum(self._ballots.lengths, 1)
+        lengths = np.maximum(self.ballots.lengths, 1)
         steps = np.ceil(np.log(lengths / self._k) / np.log(WIDTH_GROWTH)).clip(min=-1)
         self._widths = np.maximum(self._k * WIDTH_GROWTH**steps, lengths).astype(np.intp)
         self._lines = np.zeros(index.n_items, np.intp)
@@ -198,13 +211,8 @@ class Voters:
 
     def shifts(self, history: History, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """How far the nearest voters move the user's mean, for each pair."""
-        if len(self._dots) < len(history.lengths):
-            self._dots = np.zeros((len(history.lengths), self.width))
-            self._dots[:, -1] = -2 * SIMILARITY_UNITS
-        is_asked = np.bincount(rows, minlength=len(history.lengths)) > 0
-        places, products = self._products(history, is_asked[history.row])
+        self._fill_dots(history)
         own_hubs, shifts = history.at_hubs(history.weight, self._hub_axes), np.empty(len(rows))
-        np.add.at(self._dots.ravel(), places, products)
         widths = self._widths[columns]
         for width, (all_voters, all_residuals) in self._sheets.items():
             alike, step = np.flatnonzero(widths == width), max(BALLOTS_AT_ONCE // width, 1)
@@ -212,10 +220,9 @@ class Voters:
                 row, lines = rows[pairs, None], self._lines[columns[pairs]]
                 voters = all_voters[lines]
                 units = self._dots.take(row * self.width + voters)
-                for own, group in zip(own_hubs, self._hub_groups):
+                for own, group in zip(own_hubs, self.hub_groups):
                     units += own[row] * group.take(voters)
                 shifts[pairs] = self._vote_by_row(np.rint(units, out=units), all_residuals[lines])
-        self._dots.ravel()[places] = 0
         return shifts
 
     def all_shifts(self, history: History) -> np.ndarray:
@@ -226,16 +233,28 @@ class Voters:
         for some in portions(np.full(n_users, self.width), NUMBERS_AT_ONCE // 8):
             is_inside = (history.row >= some.start) & (history.row < some.stop)
             places, products = self._products(history, is_inside)
-            dots = own_hubs[:, some].T @ self._hub_groups
+            dots = own_hubs[:, some].T @ self.hub_groups
             np.add.at(dots.ravel(), places - some.start * self.width, products)
             by_voter[:, some] = np.rint(dots, out=dots).T
-        shifts = np.zeros((len(self._ballots.lengths), n_users))
-        for item in np.flatnonzero(self._ballots.lengths):
-            voters, residuals = self._ballots.row(item)
+        shifts = np.zeros((len(self.ballots.lengths), n_users))
+        for item in np.flatnonzero(self.ballots.lengths):
+            voters, residuals = self.ballots.row(item)
             shifts[item] = vote(by_voter[voters].T, residuals, self._k)
         return shifts.T
 
-    def _products(self, history: History, is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _fill_dots(self, history: History) -> None:
+        """Hold these users' dot products outside the hubs. Only the last ones' places are wiped."""
+        if history is self._dots_of:
+            return
+        self._dots.ravel()[self._filled] = 0
+        if len(self._dots) < len(history.lengths):
+            self._dots = np.zeros((len(history.lengths), self.width))
+            self._dots[:, -1] = -2 * SIMILARITY_UNITS
+        self._filled, products = self._products(history, True)
+        np.add.at(self._dots.ravel(), self._filled, products)
+        self._dots_of = history
+
+    def _products(self, history: History, is_wanted: np.ndarray | bool) -> tuple[np.ndarray, ...]:
         """The terms of similarities outside the hubs, and their places among users × voters."""
         cells = np.flatnonzero(is_wanted & ~self._is_hub[history.axis])
         axes = history.axis[cells]
@@ -247,11 +266,11 @@ class Voters:
         """The voters and residuals of the items of one width, a padded line for each."""
         items = np.flatnonzero(self._widths == width)
         self._lines[items] = np.arange(len(items))
-        entries, counts = self._ballots.entries(items)
+        entries, counts = self.ballots.entries(items)
         voters = np.full((len(items), width), self.width - (1 if width > self._k else 2))
         residuals, is_real = np.zeros(voters.shape), np.arange(width) < counts[:, None]
-        voters[is_real] = self._ballots.columns[entries]
-        residuals[is_real] = self._ballots.values[entries]
+        voters[is_real] = self.ballots.columns[entries]
+        residuals[is_real] = self.ballots.values[entries]
         return voters, residuals
 
     def _vote_by_row(self, units: np.ndarray, residuals: np.ndarray) -> np.ndarray:
@@ -262,14 +281,29 @@ class Voters:
         return np.einsum("ij,ij->i", units, residuals) / np.maximum(np.abs(units).sum(axis=1), 1)
 
 
-def _item_similarities(raters: Cells, axes: pa.Array, items: pa.Array) -> SparseRows:
-    """A row per axis, with its similarity to each of the `items` that it shares a rater with."""
+def _item_similarities(
+    raters: Cells, axes: pa.Array, items: pa.Array
+) -> tuple[SparseRows, np.ndarray]:
+    """A row per axis, with its similarity to each of the `items` that it shares a rater with.
+
+    Also returns which of these links each path lies on: each rating, with each of its rater's items.
+    """
     users = pc.unique(raters.entity)
     own, rater = raters.by_entity(users, items), positions(raters.entity, users)
     columns, products = own.scaled(rater, raters.value.to_numpy())
     starts = positions(raters.other, axes).astype(np.int64) * len(items)
     links, link = np.unique(starts.repeat(own.lengths[rater]) + columns, return_inverse=True)
-    return SparseRows(len(axes), *np.divmod(links, len(items)), np.bincount(link, products) + 0.0)
+    similarities = np.bincount(link, products) + 0.0
+    return SparseRows(len(axes), *np.divmod(links, len(items)), similarities), link
+
+
+def _paths(stock: Mapping[str, pa.StructArray], link: np.ndarray) -> Paths:
+    """The user side's view of the paths of `_item_similarities`, in the same order."""
+    raters, weights = unfolded(stock["raters"], "user_id", "user_weight")
+    users, ballots = pc.unique(raters), unfolded(stock["ballots"], "user_id", "item_id", "user_residual")
+    own = Cells(*ballots).by_entity(users, stock["candidates"].field("item_id"))
+    entries, counts = own.entries(positions(raters, users))
+    return Paths(link, weights.to_numpy().repeat(counts), own.values[entries])
 
 
 def _among_nearest(pairs: np.ndarray, units: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
