@@ -3,13 +3,14 @@
 A value must have the shape of its kind and pass that kind's check. Its pseudonym has the same
 length and punctuation and passes the same check. Equal values get equal pseudonyms in every
 document, different values get different ones, and whoever has the secret can undo them.
+
+Every start of a token is tried, so candidates may overlap, and one that fails its check hides
+nothing. Of valid ones that overlap, the longer is replaced, or else the earlier.
 """
 
 import hashlib
 import hmac
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -17,172 +18,20 @@ from pyspark.sql import functions as F
 
 from ratecraft.llm.columns import let, with_fields
 from ratecraft.llm.feistel import Feistel
-
-# The days of the years 1901 to 2099, as a product.
-FIRST_DAY = date(1901, 1, 1)
-DAY_RADICES = (108, 673)
-MAX_WALK = 64
-
-YEAR = r"(?!1900)(?:19|20)\d\d"
-MONTH = r"(?:0[1-9]|1[0-2])"
-OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-END = r"(?![A-Za-z0-9])"
-
-
-@dataclass(frozen=True)
-class Format:
-    """A way to write one kind of value. `replace` gives null if a value fails its check."""
-
-    kind: str
-    pattern: str
-    replace: Callable[[Column, Feistel], Column]
-
-
-def _splice(text: Column, pattern: str, replacements: Column) -> Column:
-    """Put the `replacements` where `pattern` matches, in order."""
-    gaps = F.split(text, pattern)
-    parts = F.zip_with(gaps, replacements, lambda gap, new: F.concat_ws("", gap, new))
-    return F.array_join(parts, "")
-
-
-def _permute_ranges(numbers: Column, lows: Column, highs: Column, cipher: Feistel) -> Column:
-    """Permute `numbers` together while each stays between its low and its high."""
-    digits = F.zip_with(numbers, lows, lambda number, low: number - low)
-    radices = F.zip_with(highs, lows, lambda high, low: high - low + 1)
-    return F.zip_with(cipher.permute(digits, radices), lows, lambda digit, low: digit + low)
-
-
-def _characters(value: Column, cipher: Feistel, places: str, n_letters: int = 26) -> Column:
-    """Permute the characters that `places` matches; digits stay digits and letters keep case."""
-
-    def low(code: Column) -> Column:
-        letter = F.when(code >= ord("a"), ord("a")).when(code >= ord("A"), ord("A"))
-        return letter.otherwise(ord("0"))
-
-    def high(code: Column) -> Column:
-        return F.when(code >= ord("A"), low(code) + n_letters - 1).otherwise(ord("9"))
-
-    def permuted(codes: Column) -> Column:
-        return _permute_ranges(codes, F.transform(codes, low), F.transform(codes, high), cipher)
-
-    codes = F.transform(F.regexp_extract_all(value, F.lit(places), 0), lambda c: F.ascii(c))
-    return _splice(value, places, F.transform(let(codes, permuted), lambda code: F.char(code)))
-
-
-def _numbers(value: Column) -> Column:
-    return F.regexp_extract_all(value, F.lit(r"\d+"), 0).cast("array<bigint>")
-
-
-def _with_luhn_digit(card: Column) -> Column:
-    def weighed(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 1, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
-
-    body = F.left(card, F.length(card) - 1)
-    digits = F.regexp_extract_all(F.reverse(body), F.lit(r"\d"), 0).cast("array<int>")
-    total = F.aggregate(F.transform(digits, weighed), F.lit(0), lambda a, b: a + b)
-    return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
-
-
-def _card(value: Column, cipher: Feistel) -> Column:
-    """The first digit, which names the card network, stays."""
-    permuted = _characters(value, cipher, r"(?<!^)\d(?!$)")
-    return F.when(_with_luhn_digit(value) == value, let(permuted, _with_luhn_digit))
-
-
-def _with_iban_digits(iban: Column) -> Column:
-    def add(rest: Column, character: Column) -> Column:
-        number = F.conv(character, 36, 10).cast("int")
-        return (rest * F.when(number < 10, 10).otherwise(100) + number) % 97
-
-    country, account = F.substring(iban, 1, 2), F.substr(iban, F.lit(5))
-    rotated = F.regexp_extract_all(F.concat(account, country, F.lit("00")), F.lit(r"\w"), 0)
-    check = 98 - F.aggregate(rotated, F.lit(0), add)
-    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
-
-
-def _iban(value: Column, cipher: Feistel) -> Column:
-    permuted = _characters(value, cipher, r"(?<=.{4})\w")
-    return F.when(_with_iban_digits(value) == value, let(permuted, _with_iban_digits))
-
-
-def _social_security(value: Column, cipher: Feistel) -> Column:
-    numbers = _permute_ranges(_numbers(value), F.lit([1, 1, 1]), F.lit([899, 99, 9999]), cipher)
-    return let(numbers, lambda new: F.format_string("%03d-%02d-%04d", new[0], new[1], new[2]))
-
-
-def _address(value: Column, cipher: Feistel) -> Column:
-    """Each octet keeps its number of digits."""
-    octets = _numbers(value)
-    lows = F.transform(octets, lambda n: F.when(n < 10, 0).when(n < 100, 10).otherwise(100))
-    highs = F.transform(octets, lambda n: F.when(n < 10, 9).when(n < 100, 99).otherwise(255))
-    return F.array_join(_permute_ranges(octets, lows, highs, cipher).cast("array<string>"), ".")
-
-
-def _date(value: Column, cipher: Feistel, layout: str, least_day: int = 1) -> Column:
-    """Permute a day, and again until its day of the month is `least_day` or later."""
-    width = DAY_RADICES[1]
-
-    def step(day: Column, number: Column) -> Column:
-        offset = F.datediff(day, F.lit(FIRST_DAY))
-        digits = F.array(F.floor(offset / width), offset % width)
-        moved = let(cipher.permute(digits, F.lit(list(DAY_RADICES))), lambda d: d[0] * width + d[1])
-        is_done = (number > 1) & (F.dayofmonth(day) >= least_day)
-        return F.when(is_done, day).otherwise(F.date_add(F.lit(FIRST_DAY), moved.cast("int")))
-
-    day = F.try_to_date(value, layout)
-    walked = F.aggregate(F.sequence(F.lit(1), F.lit(MAX_WALK if least_day > 1 else 1)), day, step)
-    return F.when(day.isNotNull(), F.date_format(walked, layout))
-
-
-FORMATS = (
-    Format(
-        "email",
-        r"(?<![\p{L}_.%+-])[\p{L}\d_.%+-]{1,256}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
-        partial(_characters, places=r"[A-Za-z0-9](?=.*\.)"),
-    ),
-    Format(
-        "access_token",
-        r"""(?i:token|secret|key|password)["']? ?[=:] ?["']?\p{XDigit}{20,256}""" + END,
-        partial(_characters, places=r"\p{XDigit}(?=\p{XDigit}*$)", n_letters=6),
-    ),
-    Format("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?" + END, _iban),
-    Format(
-        "card",
-        r"(?=[2-6])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})" + END,
-        _card,
-    ),
-    Format("ip_address", rf"(?<!\d\.)(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)", _address),
-    Format(
-        "social_security",
-        r"(?!000|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?!-?\d)",
-        _social_security,
-    ),
-    Format(
-        "phone",
-        r"(?:(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
-        r"|\+1(?:[ .-]?\d){10}|\+[2-9](?:[ .-]?\d){7,14})(?!\d)",
-        partial(_characters, places=r"(?<!\+)\d(?=(?:\D*\d){0,9}$)"),
-    ),
-    Format("date", rf"{YEAR}-{MONTH}-\d\d(?!\d)", partial(_date, layout="yyyy-MM-dd")),
-    Format("date", rf"\d\d\.{MONTH}\.{YEAR}(?!\d)", partial(_date, layout="dd.MM.yyyy")),
-    Format("date", rf"{MONTH}/\d\d/{YEAR}(?!\d)", partial(_date, layout="MM/dd/yyyy")),
-    # The day comes first only where it cannot be a month, and its pseudonym must show that too.
-    Format(
-        "date", rf"\d\d/{MONTH}/{YEAR}(?!\d)", partial(_date, layout="dd/MM/yyyy", least_day=13)
-    ),
-)
-KINDS = tuple(dict.fromkeys(each.kind for each in FORMATS))
+from ratecraft.llm.personal_data import FORMATS, KINDS, Format
 
 
 def pseudonymize(docs: DataFrame, secret: str, kinds: Collection[str] = KINDS) -> DataFrame:
     """Replace the personal data in every whole `text`, and list the `pseudonyms` put in.
 
     `pseudonyms` holds each one's `kind` and `value` in text order, and replaces a column of that
-    name. A null text stays null and, like a text without personal data, lists none. Every row is
-    handled on its own, repeated or not, and nothing is shuffled.
+    name. A null text stays null and, like a text without personal data, lists none. Texts, addresses
+    and tokens may have any length. Every row is handled on its own, repeated or not, and nothing is
+    shuffled.
 
-    A value keeps its pseudonym across spacing and case, and a day across the first three layouts.
-    Keys derived from `secret` appear in query plans, so guard plans and event logs like the secret.
+    A value keeps its pseudonym across spacing and the case of A to Z, and a day across the layouts
+    that fit any day. Keys derived from `secret` appear in query plans, so guard plans and event
+    logs like the secret.
     """
     return with_fields(docs, _permuted(F.col("text"), secret, kinds, inverse=False))
 
@@ -193,7 +42,11 @@ def pseudonymized(text: Column, secret: str, kinds: Collection[str] = KINDS) ->
 
 
 def restored(text: Column, secret: str, kinds: Collection[str] = KINDS) -> Column:
-    """The original of a pseudonymised text, given the same `secret` and `kinds`."""
+    """The original of a pseudonymised text, given the same `secret` and `kinds`.
+
+    Where a pseudonym and the digits next to it happen to pass a check together, the wrong span is
+    restored. A value from the list of `pseudonyms` is always restored exactly.
+    """
     return _permuted(text, secret, kinds, inverse=True)["text"]
 
 
@@ -201,27 +54,81 @@ def _permuted(text: Column, secret: str, kinds: Collection[str], inverse: bool)
     if not secret or not kinds or not set(kinds) <= set(KINDS):
         raise ValueError(f"Give a secret and some of these kinds: {', '.join(KINDS)}.")
     formats = [each for each in FORMATS if each.kind in kinds]
-    anything = rf"(?<![A-Za-z0-9])(?:{'|'.join(each.pattern for each in formats)})"
+    start = rf"(?<![A-Za-z0-9])(?=({'|'.join(each.pattern for each in formats)}))"
     text = text.cast("string")
 
-    def replaced(value: Column) -> Column:
+    def pseudonym(piece: Column) -> Column:
         choices = []
-        for each in formats:
+        for number, each in enumerate(formats):
             key = hmac.new(secret.encode(), each.kind.encode(), hashlib.sha256).hexdigest()
-            new = each.replace(value, Feistel(key, inverse))
-            pseudonym = F.struct(F.lit(each.kind).alias("kind"), new.alias("value"))
-            choices.append(F.when(value.rlike(f"^(?:{each.pattern})$"), pseudonym))
+            new = each.replace(piece["value"], Feistel(key, inverse))
+            named = F.struct(F.lit(each.kind).alias("kind"), new.alias("value"))
+            choices.append(F.when(piece["format"] == number, named))
         return F.coalesce(*choices)
 
-    def rewritten(values: Column, pseudonyms: Column) -> Column:
-        written = F.zip_with(pseudonyms, values, lambda new, old: F.coalesce(new["value"], old))
-        new_text = F.when(F.size(values) > 0, _splice(text, anything, written)).otherwise(text)
-        valid = F.filter(pseudonyms, lambda new: new["value"].isNotNull())
-        return F.struct(new_text.alias("text"), valid.alias("pseudonyms"))
+    def rewritten(piece: Column, overhang: Column) -> Column:
+        is_taken = (overhang <= 0) & piece["value"].isNotNull()
+        n_replaced = F.when(is_taken, F.length(piece["value"])).otherwise(overhang)
+        rest = F.substr(piece["text"], F.greatest(n_replaced, F.lit(0)) + 1)
+        return F.struct(F.when(is_taken, pseudonym(piece)).alias("new"), rest.alias("rest"))
+
+    def outcome(parts: Column) -> Column:
+        joined = F.transform(parts, lambda part: F.concat_ws("", part["new"]["value"], part["rest"]))
+        new_text = F.when(F.size(parts) > 0, F.substr(F.array_join(joined, ""), F.lit(2)))
+        listed = F.filter(parts["new"], lambda new: new.isNotNull())
+        return F.struct(new_text.otherwise(text).alias("text"), listed.alias("pseudonyms"))
+
+    def parts(matches: Column) -> Column:
+        # With the space in front, there is a first piece even if a candidate opens the text.
+        cuts = F.split(F.concat(F.lit(" "), text), start)
+        pieces = F.transform(cuts, lambda cut, n: _piece(formats, cut, F.get(matches, n - 1)))
+        contenders = let(pieces, _without_outdone)
+        done = let(contenders, lambda each: F.zip_with(each, _overhangs(each), rewritten))
+        return F.when(F.size(matches) > 0, done).otherwise(F.array())
+
+    # Every format has one of these characters. Much prose has none, and that is far cheaper to see.
+    found = F.when(text.rlike("[0-9@=:]"), F.regexp_extract_all(text, F.lit(start), 1))
+    return let(let(found.otherwise(F.array()), parts), outcome)
+
+
+def _piece(formats: Sequence[Format], text: Column, match: Column) -> Column:
+    """The `text` from one candidate to the next, and the `format` and valid `value` of the first."""
+
+    def read_as(number: int, each: Format) -> Column:
+        value = each.check(match) if each.check else match
+        reading = F.struct(F.lit(number).alias("format"), value.alias("value"))
+        return F.when(match.rlike(f"^(?:{each.pattern})$"), reading)
+
+    def with_text(reading: Column) -> Column:
+        return F.struct(text.alias("text"), *(reading[n].alias(n) for n in ("format", "value")))
+
+    return let(F.coalesce(*(read_as(*each) for each in enumerate(formats))), with_text)
+
+
+def _without_outdone(pieces: Column) -> Column:
+    """Take the value from each piece if a longer one starts within its first few tokens."""
+
+    def is_outdone_by(piece: Column, place: Column, distance: int) -> Column:
+        between = (F.length(F.get(pieces, place + n)["text"]) for n in range(distance))
+        length, rival = F.length(piece["value"]), F.get(pieces, place + distance)["value"]
+        return (F.length(rival) > length) & (sum(between) < length)
+
+    def checked(piece: Column, place: Column) -> Column:
+        rivals = F.array(*map(partial(is_outdone_by, piece, place), (1, 2, 3)))
+        return piece.withField("value", F.when(~F.array_max(rivals).eqNullSafe(True), piece["value"]))
+
+    return F.transform(pieces, checked)
+
+
+def _overhangs(pieces: Column) -> Column:
+    """How far the last value that is replaced before each piece reaches into it."""
 
-    def outcome(values: Column) -> Column:
-        return let(F.transform(values, replaced), partial(rewritten, values))
+    def advance(state: Column, piece: Column) -> Column:
+        own = F.when(state["overhang"] <= 0, F.zeroifnull(F.length(piece["value"])))
+        overhang = own.otherwise(state["overhang"]) - F.length(piece["text"])
+        # Appending to a string copies bytes; appending to an array would copy entry by entry.
+        so_far = F.concat_ws(",", state["so_far"], state["overhang"])
+        return F.struct(overhang.alias("overhang"), so_far.alias("so_far"))
 
-    # Much prose has neither a digit nor an at sign, and looking for those is far cheaper.
-    found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(anything), 0))
-    return let(found.otherwise(F.array()), outcome)
+    start = F.struct(F.lit(0).alias("overhang"), F.lit(None).cast("string").alias("so_far"))
+    return F.split(F.aggregate(pieces, start, advance)["so_far"], ",").cast("array<int>")

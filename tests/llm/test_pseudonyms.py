@@ -4,6 +4,7 @@ import re
 from datetime import date, datetime, timedelta
 from ipaddress import IPv4Address
 from itertools import product
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,20 +12,33 @@ from pyspark.sql import functions as F
 from ratecraft.llm.feistel import Feistel
 from ratecraft.llm.pseudonyms import pseudonymize, pseudonymized, restored
 from ratecraft.runtime import materialize
-from tests.llm import made_up
+from tests.llm import made_up, plain_cipher
 from tests.llm.made_up import DOCUMENTS, in_order
 
 SECRET = "made up for the tests"
 VALUES = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
     "iban": ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"],
-    "phone": ["+1 (202) 555-0143", "202-555-0143", "+44 20 7946 0958"],
+    "phone": ["+1 (202) 555-0143", "202-555-0143", "+44 20 7946 0958", "202 555 0143"],
     "ip_address": ["192.0.2.17", "203.0.113.255"],
     "social_security": ["123-45-6789"],
     "date": ["2024-02-29", "29.02.2024", "02/29/2024", "25/12/1990", "1901-01-01", "2099-12-31"],
     "email": ["jo.doe42@mail.example.com", "JO.DOE42@MAIL.EXAMPLE.COM", "zoë@example.org"],
     "access_token": ['token = "00a1b2c3d4e5f60718293a4b5c6d7e8f'],
 }
+VALUES["date"] += ["1985/03/04", "3/4/1985", "25/3/1985", "March 3, 1985", "May 3, 1985", "9 Jan 1985"]
+VALUES["email"] += ["иван.петров@почта.рф", "王伟@example.cn", f"{'long.' * 100}name@example.org"]
+VALUES["access_token"] += [f"secret={'0a' * 2000}", f"key: {'abcdef' * 5}"]
+# Each has one value, in brackets here, with neighbours that could be taken for a part of it.
+CROWDED = [
+    "paid in 2024 [4111 1111 1111 1111] ok",
+    "order 5521 [4111-1111-1111-1111]",
+    "room 202 555 [4111 1111 1111 1111] 123",
+    "IBAN [ES91 2100 0418 4502 0005 1332] BIC CAIXESBB",
+    "[BE68 5390 0754 7034] EUR 20",
+    "from [2001:db8:85a3::8a2e:370:7334].",
+    "via [2001:0db8:0000:0000:0000:ff00:0042:8329] at 12:30:45",
+]
 HARMLESS = (
     "4111111111111112, DE88 3704 0044 0532 0130 00, 256.1.1.1, 1.2.3.4.5, 000-12-3456, 2023-02-29, "
     "2024-13-01, 31/04/2001, version 3.14, 12345, a@b, x4111111111111111, 1,000,000 and 12:30"
@@ -32,6 +46,7 @@ HARMLESS = (
 
 
 def shape(text):
+    text = re.sub("[а-џ]", "я", re.sub("[一-龥]", "字", re.sub("[ß-ö]", "é", text)))
     return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "0", text)))
 
 
@@ -45,6 +60,7 @@ def rows():
     days = (str(date(1999, 1, 1) + timedelta(days)) for days in range(800))
     texts = [f"See ({value})." for value in values]
     texts += [", ".join(values), HARMLESS, " ".join(days), "word " * 200_000 + values[0]]
+    texts += [re.sub(r"[][]", "", text) for text in CROWDED]
     return [*enumerate(texts, 100), *made_up.odd_documents()]
 
 
@@ -95,6 +111,39 @@ def test_equal_values_stay_linked_across_documents_and_spellings(hidden, pseudon
     assert hidden.where(F.col("text") == together).count() == 1
 
 
+def test_neighboring_tokens_hide_no_value(hidden):
+    found = {row.before: row for row in hidden.where("length(text) < 99").collect()}
+    for text in CROWDED:
+        before, value, after = re.split(r"[][]", text)
+        row = found[before + value + after]
+        (new,) = row.pseudonyms
+        assert row.text == before + new.value + after and new.value != value
+
+
+def test_names_change_in_every_script(pseudonyms):
+    for value in ("иван.петров@почта.рф", "王伟@example.cn"):
+        assert not set(re.split("[.@]", value)[:-1]) & set(re.split("[.@]", pseudonyms[value].value))
+
+
+def test_a_plain_scanner_and_cipher_agree_beside_random_tokens(frame):
+    random = Random(7)
+
+    def number(n_digits):
+        return "".join(random.choices("0123456789", k=n_digits))
+
+    def token():
+        card = plain_cipher.with_luhn_digit(random.choice(["41", "55"]) + number(13))
+        iban = plain_cipher.with_check_digits("DE", number(random.choice([12, 16, 18])))
+        card, iban = (re.findall(".{1,4}", value) for value in (card, iban))
+        planted = [random.choice(["", " ", "-"]).join(card), random.choice(["", " "]).join(iban)]
+        return random.choice([*planted, number(3), number(4), number(4), "EUR", "PAID", "and"])
+
+    texts = [" ".join(token() for _ in range(12)) for _ in range(100)]
+    docs = frame("text string", [(text,) for text in texts])
+    found = docs.select("text", pseudonymized(F.col("text"), SECRET, ["card", "iban"]))
+    assert dict(found.collect()) == {t: plain_cipher.pseudonymized(SECRET, t) for t in texts}
+
+
 def test_other_texts_are_left_alone(hidden):
     unchanged = hidden.where("text <=> before AND size(pseudonyms) = 0").select("text")
     expected = [[HARMLESS], *([text] for _, text in made_up.odd_documents())]
