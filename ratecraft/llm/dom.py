@@ -29,10 +29,12 @@ ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# What markup says about a node: by its tag, and by the words in its class, id and role.
+# What the HTML standard says about a node by its tag.
 TAG_TRAITS = {
     "article": "article main",
-    "furniture": "nav aside footer form menu dialog search button label fieldset",
+    "furniture": "nav aside footer menu dialog search button label fieldset",
+    "form": "form",
+    "section": "section",
     "header": "header",
     "title": "h1",
     "heading": "h2 h3 h4 h5 h6 hgroup",
@@ -40,25 +42,13 @@ TAG_TRAITS = {
     "list": "ul ol dl table figure",
     "item": "li dd dt tr td th tbody thead tfoot caption figcaption",
 }
-NAME_TRAITS = {
-    "named_content": "article content entry main post story text body prose",
-    "named_furniture": (
-        "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner "
-        "nav navbar navigation menu breadcrumb breadcrumbs pager pagination toolbar topbar "
-        "masthead sidebar side aside rail widget complementary related recommended popular "
-        "trending footer foot contentinfo copyright legal cookie cookies consent gdpr notice alert "
-        "dialog popup modal disclaimer newsletter subscribe signup login search form share sharing "
-        "social tags comment comments reply replies respond discussion"
-    ),
-    "header": "header head top",
-}
-TRAITS = list(dict.fromkeys(["text", "hidden", *TAG_TRAITS, *NAME_TRAITS]))
+TRAITS = ["text", "hidden", "inline", "main", *TAG_TRAITS]
 BIT = {trait: 1 << place for place, trait in enumerate(TRAITS)}
-TAG_BITS, NAME_BITS = (
-    {word: BIT[trait] for trait, listed in table.items() for word in listed.split()}
-    for table in (TAG_TRAITS, NAME_TRAITS)
-)
-FURNITURE = BIT["furniture"] | BIT["named_furniture"] | BIT["hidden"]
+TAG_BITS = {tag: BIT[trait] for trait, tags in TAG_TRAITS.items() for tag in tags.split()}
+TAG_BITS["main"] |= BIT["main"]
+FURNITURE = BIT["furniture"] | BIT["form"] | BIT["hidden"]
+HEADLINE = BIT["title"] | BIT["heading"]
+RUNNING_TEXT = HEADLINE | BIT["paragraph"] | BIT["item"]
 
 ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -83,14 +73,16 @@ class _Open(NamedTuple):
 class Page(HTMLParser):
     """Parses any string. Node 0 is the root, and every node is followed by those inside it.
 
-    Blocks become nodes, and so do inline elements that look like furniture. End tags may be
-    missing or stray. Text that a browser would not show as part of the page is left out.
+    Blocks become nodes, and so do controls and named elements that stand between blocks. A node's
+    `names` are the words in its class, id and role. End tags may be missing or stray. Text that a
+    browser would not show as part of the page is left out.
     """
 
     def __init__(self, html: str):
         super().__init__()
         self.parents, self.traits, self.depths = [0], [0], [0]
         self.runs: list[Run] = []
+        self.names: dict[int, set[str]] = {}
         self._chars, self._link_chars = [0], [0]
         self._open, self._open_tags = [_Open("", 0, False, False)], Counter()
         self._block = 0
@@ -116,11 +108,13 @@ class Page(HTMLParser):
         if tag in VOID:
             return
         _, node, in_link, unshown = self._open[-1]
-        traits = TAG_BITS.get(tag, 0)
+        traits, names = TAG_BITS.get(tag, 0), set()
         if attrs and tag not in ("html", "body"):
-            traits |= _attribute_traits(attrs)
-        if tag in BLOCKS or traits & FURNITURE:
-            node = self._add(node, traits)
+            traits, names = traits | BIT["hidden"] * _is_hidden(attrs), _names(attrs)
+        if tag in BLOCKS or traits & FURNITURE or names and not self._is_in_text(node):
+            node = self._add(node, traits | BIT["inline"] * (tag not in BLOCKS))
+            if names:
+                self.names[node] = names
         self._open.append(_Open(tag, node, in_link or tag == "a", unshown or tag in UNSHOWN))
         self._open_tags[tag] += 1
 
@@ -143,43 +137,60 @@ class Page(HTMLParser):
         self._chars[run.node] += n_chars
         self._link_chars[run.node] += n_chars * in_link
 
-    def features(self) -> tuple[np.ndarray, np.ndarray]:
-        """A row of features per node, and the share of the page's text that is the node's own."""
+    def shapes(self) -> np.ndarray:
+        """A row per node that tells what it holds and where it stands, whatever it is called."""
         traits, parents = np.array(self.traits), np.array(self.parents)
-        own_chars, own_links = np.array(self._chars), np.array(self._link_chars)
-        chars, link_chars = self.totals(own_chars), self.totals(own_links)
+        own_chars = np.array(self._chars)
+        own_prose = own_chars - self._link_chars
+        chars, prose = self.totals(own_chars), self.totals(own_prose)
+        density, whole = self._density(own_prose), max(prose[0], 1)
         is_title, is_article = traits & BIT["title"] > 0, traits & BIT["article"] > 0
-
-        # Some sites wrap everything in a form, or in a class such as "with-sidebar".
-        holds_most = self.above(is_title) & (2 * chars > chars[0])
-        wraps_all = holds_most & self.above(is_article) | (chars == chars[0]) & (chars > 200)
-        is_furniture = (traits & FURNITURE > 0) & ~wraps_all
-        is_plain = ~self.below(is_furniture)
-
-        # A container's prose is the unlinked text of its own runs, or else of its children's.
-        plain_chars = (own_chars - own_links) * is_plain
-        own_prose = np.bincount(parents[1:], plain_chars[1:], len(parents))
-        prose = np.maximum(own_prose, np.bincount(parents[1:], own_prose[1:], len(parents)))
-        prose = prose / max(prose.max(), 1)
-        is_declared = (is_article | (traits & BIT["named_content"] > 0)) & is_plain
-        has_title, has_declared = self.above(is_title & is_plain), self.above(is_declared)
+        in_paragraphs = np.bincount(parents, prose * (traits & RUNNING_TEXT > 0), len(parents))
+        is_headline = traits & HEADLINE > 0
         columns = [
             np.ones(len(parents)),
             np.log1p(np.minimum(chars, 2000)) / 8,
-            link_chars / np.maximum(chars, 1),
-            self.totals(plain_chars) / max(plain_chars.sum(), 1),
-            prose,
-            self.above(prose == 1) & ~has_declared[0],
-            is_furniture,
+            1 - prose / np.maximum(chars, 1),
+            prose / whole,
+            (np.cumsum(own_prose) - own_prose) / whole,
+            in_paragraphs / np.maximum(chars, 1),
+            density,
+            self.above(density == 1),
+            self.above(is_title),
+            self.above(is_headline & (np.cumsum(is_headline) == 1)),
+            self.above(is_article & (np.cumsum(is_article) == 1)),
+            self.totals(is_article) > is_article,
+        ]
+        return np.vstack([traits >> np.arange(len(TRAITS))[:, None] & 1, columns]).T
+
+    def standings(self, suspicions: np.ndarray) -> np.ndarray:
+        """A row per node that compares it with the others, given how much each looks like clutter.
+
+        Suspicion discounts what a node holds but never rules it out, so some text always leads.
+        """
+        traits = np.array(self.traits)
+        trust = np.exp(self._inherited(np.log(1.001 - suspicions)))
+        trusted_prose = (np.array(self._chars) - self._link_chars) * trust
+        density, is_plain = self._density(trusted_prose), trust > 0.5
+        is_declared = (traits & BIT["article"] > 0) & is_plain
+        has_title = self.above((traits & BIT["title"] > 0) & is_plain)
+        has_declared = self.above(is_declared)
+        columns = [
+            suspicions,
+            self.totals(trusted_prose) / max(trusted_prose.sum(), 1),
+            density,
+            self.above(density == 1) & ~has_declared[0],
             has_title,
             has_declared,
-            self.totals(is_article & is_plain) > is_article,
+            self.totals(is_declared) > is_declared,
             is_declared & has_title,
             is_declared & ~has_title[0],
-            has_title & (link_chars > 0),
         ]
-        flags = (traits & ~FURNITURE) >> np.arange(len(TRAITS))[:, None] & 1
-        return np.vstack([flags, columns]).T, own_chars / max(chars[0], 1)
+        return np.transpose(columns)
+
+    def masses(self) -> np.ndarray:
+        """The share of the page's text that is each node's own."""
+        return np.array(self._chars) / max(sum(self._chars), 1)
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """Per node, the sum of `values` over it and everything inside it."""
@@ -194,6 +205,20 @@ class Page(HTMLParser):
         """The `marked` nodes and everything inside them."""
         return np.maximum.accumulate(np.where(marked, self._lasts, -1)) >= np.arange(len(marked))
 
+    def _inherited(self, values: np.ndarray) -> np.ndarray:
+        """Per node, the sum of `values` over it and everything around it."""
+        return np.cumsum(values - np.bincount(self._lasts + 1, values, len(values) + 1)[:-1])
+
+    def _density(self, own_prose: np.ndarray) -> np.ndarray:
+        """The prose in a container's own runs, or else in its children's, against the page's best."""
+        direct = np.bincount(self.parents, own_prose, len(own_prose))
+        near = np.maximum(direct, np.bincount(self.parents, np.append(0, direct[1:]), len(direct)))
+        return near / max(near.max(), 1)
+
+    def _is_in_text(self, node: int) -> bool:
+        has_begun = bool(self.runs) and self.runs[-1].block == self._block
+        return has_begun or self.traits[node] & RUNNING_TEXT > 0
+
     def _add(self, parent: int, traits: int) -> int:
         self.parents.append(parent)
         self.traits.append(traits)
@@ -227,16 +252,15 @@ def blocks(runs: Iterable[Run]) -> Iterator[tuple[int, str]]:
             yield number, text
 
 
-def _attribute_traits(attrs: list[tuple[str, str | None]]) -> int:
-    traits = 0
-    for name, value in attrs:
-        if name in ("class", "id", "role", "itemprop"):
-            for word in NAME_WORD.findall(value or ""):
-                traits |= NAME_BITS.get(word.lower(), 0)
-        elif (
-            name == "hidden"
-            or (name, value) == ("aria-hidden", "true")
-            or (name == "style" and HIDING_STYLE.search(value or ""))
-        ):
-            traits |= BIT["hidden"]
-    return traits
+def _names(attrs: list[tuple[str, str | None]]) -> set[str]:
+    values = (value or "" for name, value in attrs if name in ("class", "id", "role", "itemprop"))
+    return {word.lower() for value in values for word in NAME_WORD.findall(value)}
+
+
+def _is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
+    return any(
+        name == "hidden"
+        or (name, value) == ("aria-hidden", "true")
+        or (name == "style" and HIDING_STYLE.search(value or ""))
+        for name, value in attrs
+    )

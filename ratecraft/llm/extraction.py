@@ -1,7 +1,7 @@
 """Extracting the main text of web pages with a graphical model over their DOM trees."""
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from ratecraft.llm.batches import map_texts
 from ratecraft.llm.columns import with_fields
-from ratecraft.llm.dom import BIT, FURNITURE, Page, blocks
+from ratecraft.llm.dom import BIT, FURNITURE, HEADLINE, Page, blocks
 from ratecraft.llm.fitting import DRAWS, bounded_sample
+from ratecraft.llm.node_names import NameModel
 from ratecraft.llm.page_layouts import starter_pages
 from ratecraft.llm.tree_model import CLUTTER, CONTENT, FRAME, Forest, TreeModel
 from ratecraft.runtime import materialize
@@ -27,6 +28,7 @@ EXTRACTED = pa.struct({"text": pa.string(), "n_chars": pa.int64(), "confidence":
 @dataclass(frozen=True)
 class MainTextExtractor:
     model: TreeModel
+    names: NameModel
     n_labelled_pages: int = 0
 
     @classmethod
@@ -35,7 +37,7 @@ class MainTextExtractor:
         labelled: DataFrame,
         max_pages: int = 300,
         max_page_bytes: int = MAX_PAGE_BYTES,
-        n_starter_pages: int = 400,
+        n_starter_pages: int = 800,
     ) -> "MainTextExtractor":
         """Learn from pages whose `html` comes with its main `text`, in blocks as `extract` gives.
 
@@ -49,9 +51,10 @@ class MainTextExtractor:
         examples = [(Page(html), text) for html, text in [*chosen, *starter_pages(n_starter_pages)]]
         if not examples:
             raise ValueError("There are no pages to learn from.")
-        states = np.concatenate([_states(page, text) for page, text in examples])
         log.info("Learning from %d labelled and %d starter pages", len(chosen), n_starter_pages)
-        return cls(TreeModel.fit(_forest([page for page, _ in examples]), states), len(chosen))
+        pages, states = zip(*((page, _states(page, text)) for page, text in examples))
+        names = NameModel.fit(pages, [each == CLUTTER for each in states])
+        return cls(TreeModel.fit(_forest(pages, names), np.concatenate(states)), names, len(chosen))
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """Add or replace the main `text` of every whole `html`, its `n_chars` and a `confidence`.
@@ -67,7 +70,7 @@ class MainTextExtractor:
 
     def _extract_all(self, documents: list[bytes]) -> Iterator[tuple[str, int, float]]:
         pages = [Page(html.decode(errors="replace")) for html in documents]
-        forest = _forest(pages)
+        forest = _forest(pages, self.names)
         chances = self.model.marginals(forest)[CONTENT]
         roots = np.flatnonzero(forest.depths == 0)
         doubts = np.add.reduceat(np.minimum(chances, 1 - chances) * forest.masses, roots)
@@ -79,8 +82,10 @@ class MainTextExtractor:
 def label_by_markup(pages: DataFrame) -> DataFrame:
     """Add or replace `text` with the main text that a page's `html` declares, as a training label.
 
-    That is what its one innermost `article` or `main` element holds, less the furniture in it. The
-    text is null for every other page.
+    That is what its one `article` element holds, or else its one `main`, less what the HTML standard
+    sets apart: navigation, asides, forms, and nested articles, which are comments. What parts are
+    called plays no role, so that names can be learned from these labels. The text is null for every
+    other page, and where a minor part has a name, since that could be a chapter or an advert.
     """
 
     def compute(documents: list[bytes]) -> Iterable[str | None]:
@@ -110,10 +115,19 @@ def labelled_sample(
 
 def _declared_text(page: Page) -> str | None:
     traits = np.array(page.traits)
-    is_furniture = page.below(traits & FURNITURE > 0)
-    articles = (traits & BIT["article"] > 0) & ~is_furniture
-    innermost = articles & (page.totals(articles) == 1)
-    return _text_of(page, page.below(innermost) & ~is_furniture) if innermost.sum() == 1 else None
+    is_shown = ~page.below(traits & FURNITURE > 0)
+    declared = (traits & BIT["article"] > 0) & is_shown
+    articles = declared & (traits & BIT["main"] == 0)
+    declared = articles if articles.any() else declared
+    first = declared & (np.cumsum(declared) == 1)
+    inside = page.below(first)
+    if not first.any() or (declared & ~inside).any():
+        return None
+    is_content = inside & is_shown & ~page.below(page.above(declared & ~first) & inside & ~first)
+    masses = page.totals(page.masses() * is_content)
+    if any(0 < 2 * masses[node] < masses[0] for node in page.names if not traits[node] & HEADLINE):
+        return None
+    return _text_of(page, is_content)
 
 
 def _text_of(page: Page, is_content: np.ndarray) -> str:
@@ -136,12 +150,15 @@ def _states(page: Page, main_text: str) -> np.ndarray:
     return states
 
 
-def _forest(pages: list[Page]) -> Forest:
+def _forest(pages: Sequence[Page], names: NameModel) -> Forest:
+    def features(page: Page) -> np.ndarray:
+        shapes = page.shapes()
+        return np.hstack([shapes, page.standings(names.suspicions(page, shapes))])
+
     firsts = np.cumsum([0, *(len(page.parents) for page in pages)])
-    features, masses = zip(*(page.features() for page in pages))
     return Forest(
         np.concatenate([np.add(page.parents, first) for page, first in zip(pages, firsts)]),
         np.concatenate([page.depths for page in pages]),
-        np.concatenate(features),
-        np.concatenate(masses),
+        np.concatenate([features(page) for page in pages]),
+        np.concatenate([page.masses() for page in pages]),
     )

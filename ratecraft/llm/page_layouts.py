@@ -1,13 +1,26 @@
 """A starter set of labelled pages: filler text in the layouts that web sites commonly use.
 
 A crawl's own labels tend to come from a few templates. These pages teach the extractor the rest,
-such as comments inside an article or a page without any telling tag.
+such as comments inside an article, a page without any telling tag, or names that mislead.
 """
 
 from collections.abc import Callable, Iterator
 from random import Random
+from string import ascii_lowercase
 
 FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor".split()
+# What sites commonly call each part of a page.
+NAMES = {
+    "masthead": "header masthead topbar banner",
+    "menu": "menu nav navbar navigation breadcrumb breadcrumbs pagination share sharing social tags",
+    "sidebar": "sidebar aside rail widget related recommended popular trending complementary",
+    "comments": "comments comment replies respond discussion disqus_thread",
+    "notice": "ad ads advert advertisement sponsored promo cookie consent notice popup newsletter",
+    "footer": "footer copyright legal contentinfo",
+    "article": "post entry story content article",
+    "layout": "site page wrapper container box area inner block left top",
+}
+CLUTTER_KINDS = ["menu", "sidebar", "comments", "notice", "footer"]
 
 
 def starter_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
@@ -30,24 +43,48 @@ class _Layout:
         before = self._some(self._masthead, self._menu, self._notice)
         middle = [self._article() + self._some(self._comments), self._some(self._sidebar)]
         self.random.shuffle(middle)
-        middle = self._maybe_wrapped("".join(middle), "div", "main", 'div id="content"')
-        page = before + middle + self._some(self._notice, self._form, self._footer)
-        page = self._maybe_wrapped(page, "div", "div", "form", 'div class="page with-sidebar"')
+        middle = self._maybe_wrapped("".join(middle), "div", "main", *self._frames())
+        page = self._maybe_wrapped(before + middle, "div", "form", *self._frames(), chance=0.25)
+        page += self._some(self._notice, self._form, self._footer)
+        page = self._maybe_wrapped(page, "div", "form", *self._frames(), chance=0.3)
         return f"<html><body>{page}</body></html>"
 
     def _article(self) -> str:
-        title = _wrapped("h1", self._main(3, 10)) if self._chance(0.85) else ""
-        parts = [_wrapped("p", self._main(*self.random.choice([(3, 12), (20, 150)])))]
-        parts += [self._passage() for _ in range(self.random.choice([0, 0, 1, 2, 4, 8]))]
+        headline = self.random.choice(["h1", "h1", "h1", "h2"])
+        title = _wrapped(headline, self._main(2, 10)) if self._chance(0.85) else ""
+        parts = [_wrapped("p", self._main(*self.random.choice([(3, 20), (20, 150)])))]
+        parts += [self._passage() for _ in range(self.random.choice([0, 1, 1, 2, 4, 8]))]
         if self.style == "bare":
-            return _wrapped("div", title + "".join(parts) + _wrapped("p", self._main(60, 150)))
-        body = self._maybe_wrapped("".join(parts), "div", "section", 'div class="entry-content"')
-        title = self._maybe_wrapped(title, "header", 'div class="post-header"')
+            return _wrapped("div", title + "".join(parts) + _wrapped("p", self._main(40, 150)))
+        body = self._maybe_wrapped("".join(parts), "div", "section", self._named("div", "article"))
+        title = self._maybe_wrapped(title, "header", 'div class="post-header"', chance=0.3)
         tail = self._some(self._comments, self._footer, self._form, chance=0.2)
-        return self._part("article", "post", title + body + tail)
+        tag = "article" if self.style == "tags" else "div"
+        labelled = f'{tag} class="{self._word("article")} {self._misnomer()}"'
+        opening = self.random.choice([self._part("article", "article"), labelled])
+        return self._maybe_wrapped(_wrapped(opening, title + body + tail), *self._frames(), chance=0.2)
+
+    def _frames(self) -> list[str]:
+        """Containers around the article, which are often called after what stands beside it."""
+        return [self._named("div", "article"), f'div class="{self._misnomer()}"']
+
+    def _misnomer(self) -> str:
+        clutter = self._word(self.random.choice(CLUTTER_KINDS))
+        return f"{self.random.choice(['has', 'with', 'no', 'category', self._coinage()])}-{clutter}"
+
+    def _chapter(self) -> str:
+        """A part of the article that is called after its topic, whatever that is."""
+        topic = self.random.choice([self._word(self.random.choice(CLUTTER_KINDS)), self._coinage()])
+        heading = _wrapped("h2", self._main(1, 5)) if self._chance(0.5) else ""
+        texts = (_wrapped("p", self._main(10, 90)) for _ in range(self.random.randint(1, 3)))
+        tag = self.random.choice(["section", "section", "div"])
+        return _wrapped(f'{tag} id="{topic}-{self._coinage()}"', heading + "".join(texts))
 
     def _passage(self) -> str:
-        kind = self.random.choice([*["p"] * 5, "h2", "ul", "table", "quote", "section", "inset"])
+        kinds = "p p p p p h2 ul table quote section inset inset chapter chapter"
+        kind = self.random.choice(kinds.split())
+        if kind == "chapter":
+            return self._chapter()
         if kind == "inset" and self.style != "bare":
             return self.random.choice([self._notice, self._menu, self._sidebar, self._hidden])()
         if kind == "ul":
@@ -62,39 +99,49 @@ class _Layout:
             return _wrapped("h2", self._main(1, 8))
         text = self._main(*self.random.choice([(1, 5), (5, 120)]))
         linked = text[: int(len(text) * self.random.choice([0, 0, 0, 0.1, 0.3, 0.7]))]
-        return _wrapped("p", _wrapped("a", linked) + text[len(linked) :])
+        opening = f'p class="{self._coinage()}"' if self._chance(0.2) else "p"
+        if self._chance(0.1):
+            return _wrapped("div", _wrapped(f'span class="{self._coinage()}"', text[:9]) + text[9:])
+        return _wrapped(opening, _wrapped("a", linked) + text[len(linked) :])
 
     def _masthead(self) -> str:
         name = self._maybe_wrapped(self._words(1, 4), "a")
         name = _wrapped(self.random.choice(["h1", "div", "div", "p"]), name)
-        return self._part("header", "site-header", name + self._some(self._menu, self._blurb))
+        return _wrapped(self._part("header", "masthead"), name + self._some(self._menu, self._blurb))
 
     def _menu(self) -> str:
         links = [_wrapped("a", self._words(1, 6)) for _ in range(self.random.randint(2, 5))]
         listed = _wrapped("ul", "".join(_wrapped("li", link) for link in links))
-        return self._part("nav", "menu", self.random.choice([listed, " | ".join(links)]))
+        return _wrapped(self._part("nav", "menu"), self.random.choice([listed, " | ".join(links)]))
 
     def _sidebar(self) -> str:
         teaser = self._maybe_wrapped(self._blurb(), "article" if self.style == "tags" else "div")
         inner = _wrapped("h3", self._words(1, 3)) + teaser + self._some(self._menu)
-        return self._part("aside", "sidebar", inner)
+        return _wrapped(self._part("aside", "sidebar"), inner)
 
     def _comments(self) -> str:
         if self.style == "bare":
             return ""
-        tag = self.random.choice(["article", "div", 'div class="comment"', 'div class="text"'])
-        texts = [self._words(3, 200) for _ in range(self.random.randint(1, 4))]
-        comments = "".join(_wrapped(tag, _wrapped("p", text)) for text in texts)
-        return _wrapped('section id="comments"', _wrapped("h2", self._words(1, 2)) + comments)
+        texts = [_wrapped("p", self._words(3, 150)) for _ in range(self.random.choice([1, 1, 2, 5]))]
+        tag = self.random.choice(["article", "div", "div"])
+        if self._chance(0.25):
+            return "".join(_wrapped(f'{tag} class="comment"', text) for text in texts)
+        opening = self.random.choice([tag, f'{tag} class="comment"', 'div class="text"', None])
+        comments = "".join(_wrapped(opening, text) if opening else text for text in texts)
+        heading = self._some(lambda: _wrapped("h2", self._words(1, 2)))
+        outer = self._named(self.random.choice(["section", "div", "div"]), "comments", coined=0)
+        return _wrapped(outer, heading + comments)
 
     def _notice(self) -> str:
-        return self._part('div class="ad"', "cookie-notice", self._blurb())
+        named = self._named(self.random.choice(["div", "div", "div", "p"]), "notice")
+        opening = "div" if self.style == "bare" else named
+        return _wrapped(opening, self._words(3, 30) if opening[0] == "p" else self._blurb())
 
     def _form(self) -> str:
         return _wrapped("form", self._some(self._blurb) + _wrapped("button", self._words(1, 2)))
 
     def _footer(self) -> str:
-        return self._part("footer", "footer", self._blurb() + self._some(self._menu))
+        return _wrapped(self._part("footer", "footer"), self._blurb() + self._some(self._menu))
 
     def _hidden(self) -> str:
         return _wrapped(self.random.choice(["p hidden", 'p class="ad"']), self._words(3, 40))
@@ -102,9 +149,20 @@ class _Layout:
     def _blurb(self) -> str:
         return self._maybe_wrapped(self._words(3, 25 if self.style == "bare" else 70), "p")
 
-    def _part(self, tag: str, name: str, inner: str) -> str:
-        openings = {"tags": tag, "names": f'div class="{name}"', "bare": "div"}
-        return _wrapped(openings[self.style], inner)
+    def _part(self, tag: str, kind: str) -> str:
+        return {"tags": tag, "names": self._named("div", kind), "bare": "div"}[self.style]
+
+    def _named(self, tag: str, kind: str, coined: float = 0.1) -> str:
+        endings = ["", f"-{self._word('layout')}", f"-{self._word(kind)}", f"-{self._coinage()}"]
+        (ending,) = self.random.choices(endings, [0.6, 0.2, 0.1, coined])
+        return f'{tag} class="{self._word(kind)}{ending}"'
+
+    def _word(self, kind: str) -> str:
+        return self.random.choice(NAMES[kind].split())
+
+    def _coinage(self) -> str:
+        """A word that no other page uses."""
+        return "".join(self.random.choices(ascii_lowercase, k=7))
 
     def _main(self, least: int, most: int) -> str:
         """Words of the main text. The full stop keeps them from equalling any other block."""
@@ -117,8 +175,8 @@ class _Layout:
     def _some(self, *parts: Callable[[], str], chance: float = 0.6) -> str:
         return "".join(part() for part in parts if self._chance(chance))
 
-    def _maybe_wrapped(self, inner: str, *openings: str) -> str:
-        return _wrapped(self.random.choice(openings), inner) if self._chance(0.5) else inner
+    def _maybe_wrapped(self, inner: str, *openings: str, chance: float = 0.5) -> str:
+        return _wrapped(self.random.choice(openings), inner) if self._chance(chance) else inner
 
     def _chance(self, chance: float) -> bool:
         return self.random.random() < chance
