@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.llm.columns import digest, let, words
+from ratecraft.llm.successors import with_successors
 from ratecraft.operators.joins import lookup
 from ratecraft.runtime import materialize
 
 LARGEST_HASH = (1 << 63) - 1
+# At this scale, all but one in a thousand texts of 14 words keep a hash.
+SHORT_TEXT_SCALE = 2
 
 
 @dataclass(frozen=True)
@@ -66,6 +69,14 @@ class ScaledSketcher:
         sketched = docs.withColumn(f"{prefix}sketch", self.sketch(whole))
         return sketched.withColumn(f"{prefix}fingerprint", printed)
 
+    def compare_with_next(self, docs: DataFrame) -> DataFrame:
+        """`fingerprint` every `doc_id` and `text`, and add `near_next`, its `likeness` to the next.
+
+        Rows follow each other as `with_successors` says. `next_text` is there too.
+        """
+        paired = with_successors(docs, self.fingerprint, "text", "sketch", "fingerprint")
+        return paired.withColumn("near_next", likeness("next_"))
+
     def merge_all(self, docs: DataFrame) -> DataFrame:
         """The sketch of all texts together, as one row per `hash`, since it has no size limit."""
         return docs.select(F.explode(self.sketch(F.col("text"))).alias("hash")).distinct()
@@ -95,6 +106,15 @@ def containment(part: Column, whole: Column) -> Column:
     return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
 
 
+def likeness(prefix: str) -> Column:
+    """How much of a fingerprinted text is in the one whose columns have that `prefix`.
+
+    Equal fingerprints give 1. Otherwise a text without hashes gives 0.
+    """
+    estimate = F.coalesce(containment(F.col("sketch"), F.col(f"{prefix}sketch")), F.lit(0.0))
+    return F.when(F.col("fingerprint") == F.col(f"{prefix}fingerprint"), 1.0).otherwise(estimate)
+
+
 def resemblance(first: Column, second: Column) -> Column:
     """The estimated Jaccard similarity; null if both sketches are empty."""
     shared = F.size(F.array_intersect(first, second))

@@ -5,6 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from ratecraft.llm import successors
 from ratecraft.llm.sketches import ScaledSketcher, containment, merge, resemblance
 from tests.llm import made_up
 from tests.llm.made_up import DOCUMENTS
@@ -62,3 +63,22 @@ def test_odd_documents_are_told_apart(frame):
     assert len(pairs) == len(dict(pairs)) == len({mark for _, mark in pairs})
     assert made_up.runs_no_python(marked)
     assert SKETCHER.fingerprint(docs.limit(0)).collect() == []
+
+
+def test_every_document_is_compared_with_the_next_across_blocks(frame, monkeypatch):
+    monkeypatch.setattr(successors, "ROWS_PER_BLOCK", 4)
+    rows = [(None if n % 3 else n + 10, passage(7 * n, 7 * n + 40)) for n in range(45)]
+    rows += made_up.odd_documents()
+    ordered = sorted((-(2**63) if n is None else n, (text or "").encode()) for n, text in rows)
+    texts = [text.decode() for _, text in ordered]
+
+    def share(text, other):
+        return float(text == other) or len(shingles(text) & shingles(other)) / len(shingles(text) or " ")
+
+    expected = [(*pair, share(*pair)) for pair in zip(texts, texts[1:] + texts[:1])]
+    docs = made_up.with_clashing_columns(frame(DOCUMENTS, rows))
+    compared = EVERYTHING.compare_with_next(docs).select("text", "next_text", "near_next")
+    assert made_up.in_order(compared.collect()) == made_up.in_order(expected)
+    assert made_up.runs_no_python(compared)
+    assert max(n for _, n in compared.groupBy(F.spark_partition_id()).count().collect()) <= 5
+    assert EVERYTHING.compare_with_next(docs.limit(0)).collect() == []
