@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.llm.columns import digest
 from ratecraft.llm.joins import attach
+from ratecraft.operators.ordering import number_within
 from ratecraft.runtime import materialize
 
 LEAST_QUALITY, MOST_QUALITY = 1e-12, 1e12
@@ -22,7 +23,7 @@ DRAWS = 1 << 52
 class Mixture:
     """What to take from each source. It is applied row by row, so texts need no sorting."""
 
-    sources: DataFrame  # source_id, source_size, target, epochs, last_key, takes_last
+    sources: DataFrame  # source_id, source_size, target, epochs, last_key, n_last, n_last_taken
     ticket: Column  # source_id, size, key
 
     @classmethod
@@ -35,6 +36,7 @@ class Mixture:
         budget: int | None = None,
         max_epochs: int = 3,
         seed: int = 0,
+        content: Column | None = None,
     ) -> "Mixture":
         """Share a `budget` of tokens, by default all there are, by the `weight` of each `source`.
 
@@ -44,10 +46,11 @@ class Mixture:
 
         The null source is a source like any other. A source without a positive weight, or without
         tokens, gives nothing; repeated weights add up. A null or negative size is 0, and a quality
-        that is null or not positive comes last in line. Rows of a source with equal `doc_id`, size
-        and quality draw the same key and are taken or left together. No rows give no rows.
+        that is null or not positive comes last in line. A key is drawn from `doc_id`, size and, if
+        given, a digest of the `content`. Rows that share the last key taken are counted off one by
+        one, so copies and null ids don't overshoot the target. No rows give no rows.
         """
-        ticket = _ticket(size, quality, seed)
+        ticket = _ticket(size, quality, F.lit(seed), F.lit(None) if content is None else content)
         tickets = materialize(docs.select(F.inline(ticket)))
         sizes = tickets.groupBy("source_id").agg(
             F.sum("size").alias("source_size"), F.count("*").alias("n_docs")
@@ -58,7 +61,7 @@ class Mixture:
         epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
         sources = _with_targets(sources, budget, max_epochs).withColumn("epochs", epochs)
         planned = sources.join(_last_keys(tickets, sources), "source_id", "left")
-        return cls(planned.drop("n_docs", "weight"), ticket)
+        return cls(materialize(planned.drop("n_docs", "weight")), ticket)
 
     def allocate(self, docs: DataFrame) -> DataFrame:
         """Add or replace `size`, `source_size`, `target`, `n_copies` and the tokens `taken`."""
@@ -76,17 +79,24 @@ class Mixture:
     def _with_copies(self, docs: DataFrame) -> DataFrame:
         rows = docs.select(F.struct("*").alias("row"), "doc_id", self.ticket.alias("ticket"))
         rows = rows.select("row", "doc_id", F.inline_outer("ticket"))
-        is_drawn = F.expr("key < last_key OR key = last_key AND takes_last")
+        rows = attach(rows, self.sources, "source_id", "left").withColumn("copy", F.lit(0))
+        is_divided = F.expr("0 < n_last_taken AND n_last_taken < n_last")
+        if not self.sources.where(is_divided).isEmpty():
+            is_tied = (is_divided & F.expr("key = last_key")).eqNullSafe(True)
+            tied = number_within(rows.where(is_tied), ["source_id"], [F.xxhash64(F.to_json("row"))])
+            numbered = tied.withColumn("copy", F.col("position")).select(rows.columns)
+            rows = rows.where(~is_tied).union(numbered)
+        is_drawn = F.expr("key < last_key OR key = last_key AND copy < n_last_taken")
         n_copies = F.coalesce("epochs", F.lit(0)) + F.when(is_drawn, 1).otherwise(0)
-        return attach(rows, self.sources, "source_id", "left").withColumn("n_copies", n_copies)
+        return rows.withColumn("n_copies", n_copies)
 
 
-def _ticket(size: Column, quality: Column, seed: int) -> Column:
+def _ticket(size: Column, quality: Column, seed: Column, content: Column) -> Column:
     """A row's `source_id`, `size` and `key`, in an array of one, so that they are computed once."""
 
     def with_key(measured: Column) -> Column:
         size, quality = measured["size"], measured["quality"]
-        uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", size), F.lit(DRAWS)) + 0.5) / DRAWS
+        uniform = (F.pmod(F.xxhash64(seed, "doc_id", size, content), F.lit(DRAWS)) + 0.5) / DRAWS
         bounded = F.least(F.greatest(quality, F.lit(LEAST_QUALITY)), F.lit(MOST_QUALITY))
         return F.struct(_source_id(), size.alias("size"), (-F.log(uniform) / bounded).alias("key"))
 
@@ -139,12 +149,13 @@ def _last_keys(tickets: DataFrame, sources: DataFrame) -> DataFrame:
     last_bands = _crossing(banded, "band").selectExpr("source_id", "band AS last_band", "rest")
     inside = attach(banded.drop("rest"), last_bands, "source_id").where("band = last_band")
     return _crossing(inside, "key").selectExpr(
-        "source_id", "key AS last_key", "2 * rest >= size AS takes_last"
+        "source_id", "key AS last_key", "n AS n_last", "floor(n * rest / size + 0.5D) AS n_last_taken"
     )
 
 
 def _crossing(rows: DataFrame, order: str) -> DataFrame:
-    """Per source, the value of `order` that uses up `rest`, and the `rest` left just before it."""
-    steps = rows.groupBy("source_id", "rest", order).agg(F.sum("size").alias("size"))
+    """Per source, the value of `order` whose `n` rows use up `rest`, and the `rest` before them."""
+    totals = F.sum("size").alias("size"), F.count("*").alias("n")
+    steps = rows.groupBy("source_id", "rest", order).agg(*totals)
     before = F.sum("size").over(Window.partitionBy("source_id").orderBy(order)) - F.col("size")
     return steps.withColumn("rest", F.col("rest") - before).where("0 < rest AND rest <= size")

@@ -50,8 +50,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.col("text")
     measures = word_count(text).alias("size"), inputs.plainness(text).alias("quality")
     docs = read_table(spark, data_dir, "documents")
-    docs = materialize(docs.select("doc_id", "source", *measures))
-    mixture = Mixture.plan(docs, inputs.source_weights(docs), F.col("size"), F.col("quality"))
+    docs = materialize(docs.select("doc_id", "source", *measures, F.xxhash64(text).alias("digest")))
+    weights = inputs.source_weights(docs)
+    mixture = Mixture.plan(docs, weights, F.col("size"), F.col("quality"), content=F.col("digest"))
     return mixture.allocate(docs).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "n_copies"
     )
@@ -88,6 +89,11 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents each rule rejects, and how many the policy keeps with and without it."""
+    return rule_ledger.ablate(rule_ledger.build_ledger(read_table(spark, data_dir, "documents")))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learned from the labelled documents outside a held-out quarter."""
     docs = read_table(spark, data_dir, "documents")

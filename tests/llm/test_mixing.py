@@ -89,3 +89,13 @@ def test_default_weights_repeat_in_code_point_order(frame):
     names = ["B", "a", "src10", "src2", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "\N{SUNRISE}", None]
     weights = source_weights(frame("source string", [(name,) for name in names[::-1] * 2]))
     assert dict(weights.collect()) == dict(zip(names, [5, 2, 1, 5, 2, 1, 5]))
+
+
+@pytest.mark.parametrize("tied_id", [None, 7])
+def test_a_thousand_tied_rows_come_within_one_of_the_target(frame, tied_id):
+    rows = [(n, "a", 10, 1.0, n) for n in range(1000)]
+    rows += [(tied_id, "b", 10, 1.0, n // 2) for n in range(1000)]
+    docs, weights = frame(f"{DOCUMENTS}, note int", rows), frame(WEIGHTS, [("a", 5), ("b", 2)])
+    mixed, again = (planned(each, weights).sample(each) for each in (docs, docs.repartition(5)))
+    assert dict(mixed.groupBy("source").sum("tokens").collect()) == {"a": 14_290, "b": 5710}
+    assert in_order(mixed.collect()) == in_order(again.collect()) and runs_no_python(mixed)

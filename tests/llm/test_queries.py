@@ -1,7 +1,9 @@
 """The ready-made corpus jobs on the given tables."""
 
 import os
+import re
 import zlib
+from html import unescape
 
 import duckdb
 import pyarrow as pa
@@ -79,3 +81,19 @@ def test_every_speaker_gets_a_perspective(spark, folder):
     speakers = {(turn["conv_id"], turn["role"]) for turn in turns if turn["role"] != "system"}
     views = queries.chat_perspectives(spark, folder).select("conv_id", "speaker")
     assert sorted(views.collect()) == sorted(speakers)
+
+
+def test_ablations_agree_with_the_verdicts(spark, folder):
+    n_kept = queries.rule_verdicts(spark, folder).where("kept").count()
+    rules = queries.rule_ablations(spark, folder).where("in_policy").collect()
+    assert rules and all(rule.n_kept_with == n_kept <= rule.n_kept_without for rule in rules)
+
+
+def test_page_texts_are_the_whole_articles(spark, folder):
+    def article(page):
+        inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<br>", " ")
+        blocks = (unescape(re.sub("<[^>]*>", "", b)) for b in re.split("</?(?:p|h1)>", inner))
+        return "\n\n".join(filter(None, (b" ".join(b.encode().split()).decode() for b in blocks)))
+
+    expected = {row["page_id"]: article(row["html"]) for row in table(folder, "pages").to_pylist()}
+    assert dict(queries.page_texts(spark, folder).select("page_id", "text").collect()) == expected
