@@ -1,7 +1,7 @@
 """From raw documents to training tokens: filter, deduplicate, pseudonymise, mix and encode.
 
 Each stage takes the documents that the one before kept. All but the last return their columns,
-whatever those are called, and no rows give no rows.
+whatever those are called. Texts of any length are read whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,10 +38,13 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop whole rows until the sources, null among them, have their shares of words."""
-    text = F.col("text")
-    weights = inputs.source_weights(docs)
-    return Mixture.plan(docs, weights, word_count(text), inputs.plainness(text)).sample(docs)
+    """Repeat or drop whole rows until the sources, null among them, have their shares of words.
+
+    Repeated rows and rows without an id are drawn one by one, and a null text has no words.
+    """
+    text, weights = F.col("text"), inputs.source_weights(docs)
+    size, quality = word_count(text), inputs.plainness(text)
+    return Mixture.plan(docs, weights, size, quality, content=F.xxhash64(text)).sample(docs)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
