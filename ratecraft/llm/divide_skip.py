@@ -12,6 +12,28 @@ import numpy as np
 
 # The paper's coefficient that balances merging short lists against probing long ones.
 MU = 0.0085
+BITS_PER_SHINGLE = 6
+
+
+class ParityBitmaps:
+    """Every set as a bitmap in which each of its shingles flips one bit.
+
+    Two bitmaps differ in no more bits than their sets in shingles (Sandes et al., "Bitmap filter:
+    speeding up exact set similarity joins with bitwise operations", 2020).
+    """
+
+    def __init__(self, shingles: np.ndarray, offsets: np.ndarray):
+        self._sizes = np.diff(offsets)
+        n_words = math.ceil(BITS_PER_SHINGLE * self._sizes.mean() / 64)
+        words, bits = np.divmod(shingles.view(np.uint64) >> 16, 64)
+        self._words = np.zeros((len(self._sizes), n_words), np.uint64)
+        owners = np.repeat(np.arange(len(self._sizes)), self._sizes)
+        np.bitwise_xor.at(self._words, (owners, (words % n_words).astype(np.intp)), 1 << bits)
+
+    def most_shared(self, query: int, others: np.ndarray) -> np.ndarray:
+        """An upper bound of the overlap of set `query` with each of the `others`."""
+        n_different = np.bitwise_count(self._words[others] ^ self._words[query]).sum(1, np.int64)
+        return (self._sizes[query] + self._sizes[others] - n_different) // 2
 
 
 class InvertedLists:

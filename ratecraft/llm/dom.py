@@ -210,7 +210,7 @@ class Page(HTMLParser):
         return np.cumsum(values - np.bincount(self._lasts + 1, values, len(values) + 1)[:-1])
 
     def _density(self, own_prose: np.ndarray) -> np.ndarray:
-        """The prose in a container's own runs, or else in its children's, against the page's best."""
+        """The prose in a container's own runs, or in its children's, against the page's best."""
         direct = np.bincount(self.parents, own_prose, len(own_prose))
         near = np.maximum(direct, np.bincount(self.parents, np.append(0, direct[1:]), len(direct)))
         return near / max(near.max(), 1)

@@ -82,7 +82,7 @@ class MainTextExtractor:
 def label_by_markup(pages: DataFrame) -> DataFrame:
     """Add or replace `text` with the main text that a page's `html` declares, as a training label.
 
-    That is what its one `article` element holds, or else its one `main`, less what the HTML standard
+    That is what its one `article` element holds, or else its `main`, less what the HTML standard
     sets apart: navigation, asides, forms, and nested articles, which are comments. What parts are
     called plays no role, so that names can be learned from these labels. The text is null for every
     other page, and where a minor part has a name, since that could be a chapter or an advert.

@@ -9,7 +9,8 @@ by 64-bit hash. The join narrows the corpus down in steps, none of which can los
    (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). The inverted
    list of such a shingle joins the *cell* of its most typical node.
 3. Cells are cut into *tiles* of bounded size, where DivideSkip finds the sets that reach the
-   required overlap.
+   required overlap. Texts from one template fill large cells and yet rarely link, so a bitmap
+   of each set first rules out those that differ too much.
 
 A table with a row per cell or per group is stored before it is joined to the members. Adaptive
 execution can then split the members of a large one, which it cannot next to an aggregation.
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.llm.batches import distinct, map_texts, window_hashes, word_hashes
 from ratecraft.llm.columns import digest
-from ratecraft.llm.divide_skip import InvertedLists
+from ratecraft.llm.divide_skip import InvertedLists, ParityBitmaps
 from ratecraft.llm.joins import attach, join_counted
 from ratecraft.operators.clusters import connected_sets
 from ratecraft.runtime import materialize
@@ -201,12 +202,14 @@ def _links_in_tile(tile: pa.Table, percent: int, every_link: bool) -> list[tuple
     shared = tile["shared"].combine_chunks()
     offsets = shared.offsets.to_numpy()
     lists = InvertedLists(shared.values.to_numpy(), offsets, listed)
+    bitmaps = ParityBitmaps(shared.values.to_numpy(), offsets)
     most_overlap = np.diff(offsets) * listed
     _, firsts, numbers = np.unique(groups, return_index=True, return_inverse=True)
     roots, links = firsts[numbers], []
     for query in np.flatnonzero(asks):
         needed = -(-percent * (sizes[query] + sizes[:query]) // (100 + percent))
         wanted = np.flatnonzero((needed <= most_overlap[:query]) & (roots[:query] != roots[query]))
+        wanted = wanted[bitmaps.most_shared(query, wanted) >= needed[wanted]]
         if every_link:
             links += [(query, found) for found in lists.search(query, wanted, needed)]
             continue

@@ -149,7 +149,10 @@ def _last_keys(tickets: DataFrame, sources: DataFrame) -> DataFrame:
     last_bands = _crossing(banded, "band").selectExpr("source_id", "band AS last_band", "rest")
     inside = attach(banded.drop("rest"), last_bands, "source_id").where("band = last_band")
     return _crossing(inside, "key").selectExpr(
-        "source_id", "key AS last_key", "n AS n_last", "floor(n * rest / size + 0.5D) AS n_last_taken"
+        "source_id",
+        "key AS last_key",
+        "n AS n_last",
+        "floor(n * rest / size + 0.5D) AS n_last_taken",
     )
 
 

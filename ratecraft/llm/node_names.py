@@ -64,7 +64,8 @@ class NameModel:
             value = (np.logaddexp(0, margins) - labels * margins).sum()
             return value + penalty * (point @ point) / 2, slopes + penalty * point
 
-        start = np.random.default_rng(0).normal(0, 0.1, (len(words) + shapes.shape[1] + 2) * N_HIDDEN)
+        n_weights = (len(words) + shapes.shape[1] + 2) * N_HIDDEN
+        start = np.random.default_rng(0).normal(0, 0.1, n_weights)
         return unpacked(minimize(loss, start))
 
     def suspicions(self, page: Page, shapes: np.ndarray) -> np.ndarray:

@@ -12,7 +12,9 @@ FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod
 # What sites commonly call each part of a page.
 NAMES = {
     "masthead": "header masthead topbar banner",
-    "menu": "menu nav navbar navigation breadcrumb breadcrumbs pagination share sharing social tags",
+    "menu": (
+        "menu nav navbar navigation breadcrumb breadcrumbs pagination share sharing social tags"
+    ),
     "sidebar": "sidebar aside rail widget related recommended popular trending complementary",
     "comments": "comments comment replies respond discussion disqus_thread",
     "notice": "ad ads advert advertisement sponsored promo cookie consent notice popup newsletter",
@@ -62,7 +64,8 @@ class _Layout:
         tag = "article" if self.style == "tags" else "div"
         labelled = f'{tag} class="{self._word("article")} {self._misnomer()}"'
         opening = self.random.choice([self._part("article", "article"), labelled])
-        return self._maybe_wrapped(_wrapped(opening, title + body + tail), *self._frames(), chance=0.2)
+        article = _wrapped(opening, title + body + tail)
+        return self._maybe_wrapped(article, *self._frames(), chance=0.2)
 
     def _frames(self) -> list[str]:
         """Containers around the article, which are often called after what stands beside it."""
@@ -107,7 +110,8 @@ class _Layout:
     def _masthead(self) -> str:
         name = self._maybe_wrapped(self._words(1, 4), "a")
         name = _wrapped(self.random.choice(["h1", "div", "div", "p"]), name)
-        return _wrapped(self._part("header", "masthead"), name + self._some(self._menu, self._blurb))
+        opening = self._part("header", "masthead")
+        return _wrapped(opening, name + self._some(self._menu, self._blurb))
 
     def _menu(self) -> str:
         links = [_wrapped("a", self._words(1, 6)) for _ in range(self.random.randint(2, 5))]
@@ -122,7 +126,8 @@ class _Layout:
     def _comments(self) -> str:
         if self.style == "bare":
             return ""
-        texts = [_wrapped("p", self._words(3, 150)) for _ in range(self.random.choice([1, 1, 2, 5]))]
+        count = self.random.choice([1, 1, 2, 5])
+        texts = [_wrapped("p", self._words(3, 150)) for _ in range(count)]
         tag = self.random.choice(["article", "div", "div"])
         if self._chance(0.25):
             return "".join(_wrapped(f'{tag} class="comment"', text) for text in texts)

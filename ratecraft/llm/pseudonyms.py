@@ -25,7 +25,7 @@ def pseudonymize(docs: DataFrame, secret: str, kinds: Collection[str] = KINDS) -
     """Replace the personal data in every whole `text`, and list the `pseudonyms` put in.
 
     `pseudonyms` holds each one's `kind` and `value` in text order, and replaces a column of that
-    name. A null text stays null and, like a text without personal data, lists none. Texts, addresses
+    name. A null text stays null and, like one without personal data, lists none. Texts, addresses
     and tokens may have any length. Every row is handled on its own, repeated or not, and nothing is
     shuffled.
 
@@ -73,7 +73,7 @@ def _permuted(text: Column, secret: str, kinds: Collection[str], inverse: bool)
         return F.struct(F.when(is_taken, pseudonym(piece)).alias("new"), rest.alias("rest"))
 
     def outcome(parts: Column) -> Column:
-        joined = F.transform(parts, lambda part: F.concat_ws("", part["new"]["value"], part["rest"]))
+        joined = F.transform(parts, lambda one: F.concat_ws("", one["new"]["value"], one["rest"]))
         new_text = F.when(F.size(parts) > 0, F.substr(F.array_join(joined, ""), F.lit(2)))
         listed = F.filter(parts["new"], lambda new: new.isNotNull())
         return F.struct(new_text.otherwise(text).alias("text"), listed.alias("pseudonyms"))
@@ -92,7 +92,7 @@ def _permuted(text: Column, secret: str, kinds: Collection[str], inverse: bool)
 
 
 def _piece(formats: Sequence[Format], text: Column, match: Column) -> Column:
-    """The `text` from one candidate to the next, and the `format` and valid `value` of the first."""
+    """The `text` from a candidate up to the next, with its `format` and its valid `value`."""
 
     def read_as(number: int, each: Format) -> Column:
         value = each.check(match) if each.check else match
@@ -115,7 +115,8 @@ def _without_outdone(pieces: Column) -> Column:
 
     def checked(piece: Column, place: Column) -> Column:
         rivals = F.array(*map(partial(is_outdone_by, piece, place), (1, 2, 3)))
-        return piece.withField("value", F.when(~F.array_max(rivals).eqNullSafe(True), piece["value"]))
+        is_outdone = F.array_max(rivals).eqNullSafe(True)
+        return piece.withField("value", F.when(~is_outdone, piece["value"]))
 
     return F.transform(pieces, checked)
 

@@ -33,7 +33,7 @@ def with_successors(
 
 
 def _in_blocks(docs: DataFrame) -> DataFrame:
-    """Deal equal ranges of keys to tasks. The first row of each is also a guest of the one before."""
+    """Deal equal ranges of keys to tasks. Each one's first row is a guest of the one before."""
     keys, n_rows = number_rows(docs.select("key"), ["key"])
     spacing = max(math.ceil(n_rows / task_count(docs.sparkSession, n_rows, ROWS_PER_BLOCK)), 1)
     cuts = keys.where(F.col("position") % spacing == 0).select("key").collect()

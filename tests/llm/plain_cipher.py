@@ -53,7 +53,9 @@ def pseudonym(secret, kind, value):
     for place, low, digit in zip(places, lows, permuted):
         characters[place] = chr(low + digit)
     body = "".join(characters)
-    return with_luhn_digit(value[:2] + body) if kind == "card" else with_check_digits(value[:2], body)
+    if kind == "card":
+        return with_luhn_digit(value[:2] + body)
+    return with_check_digits(value[:2], body)
 
 
 def pseudonymized(secret, text):

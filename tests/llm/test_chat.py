@@ -1,5 +1,7 @@
 """Every participant gets the dialogue and a mask of their own. The chats are made up."""
 
+from random import Random
+
 import pytest
 
 from ratecraft.llm.chat import ChatTemplate, rotate_perspectives
@@ -118,3 +120,25 @@ def test_later_parts_have_context_and_add_up_to_the_dialogue(frame):
 
 def test_no_turns_give_no_examples(frame):
     assert rotate_perspectives(frame(TURNS, [])).count() == 0
+
+
+def test_random_chats_equal_a_plain_rendering(frame):
+    random, names = Random(1), ["system", "ann", "bo b", "cy", None]
+    turns = [
+        tuple(map(random.choice, (range(20), range(6), names, ["", "é\n\N{SUNRISE}"])))
+        for _ in range(200)
+    ]
+
+    def view(conversation, assistant):
+        text, mask = "", []
+        own = {turn[1:] for turn in turns if turn[0] == conversation}
+        for _, name, said in sorted(own, key=lambda turn: (turn[0], turn[1] or "", turn[2])):
+            user = f"user:{(name or 'unknown').replace(' ', '_')}"
+            text += "[" + {assistant: "assistant", "system": "system"}.get(name, user) + "\n"
+            mask += [(len(text), len(text) + len(said) + 1)] * (name == assistant)
+            text += f"{said}]\n"
+        return text, mask
+
+    seats = {(turn[0], turn[2]) for turn in turns if turn[2] not in ("system", None)}
+    views = rotate_perspectives(frame(TURNS, turns), template=SHORT).collect()
+    assert {(v.conv_id, v.speaker): (v.text, v.mask) for v in views} == {s: view(*s) for s in seats}

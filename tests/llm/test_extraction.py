@@ -63,11 +63,11 @@ PAGES = {
     "null": (None, ""),
 }
 
-READERS = "".join(f'<div class="comment"><p>Reader {n} says: {MORE * 2}</p></div>' for n in range(5))
+READERS = "".join(f'<div class="comment"><p>Reader {n}: {MORE * 2}</p></div>' for n in range(5))
 # What stands between a menu and a footer on pages whose names suggest clutter where there is none.
 MISLEADING = [
     f'<article class="post category-social">{ARTICLE}</article>{READERS}',
-    f'<div class="has-sidebar"><article>{ARTICLE}</article></div><div id="comments">{READERS}</div>',
+    f'<div class="has-sidebar"><article>{ARTICLE}</article></div><div id=comments>{READERS}</div>',
     f'<div class="content has-sidebar">{ARTICLE}</div>',
     f'<div class="with-sidebar"><article>{ARTICLE.replace("h1", "h2")}</article></div>',
     f"<form>{MENU}<div>{ARTICLE}</div></form>",
@@ -76,7 +76,8 @@ MISLEADING = [
     f'<article>{ARTICLE}<div id="disqus_thread"><p>First! {STORY}</p></div></article>',
     f'<div class="theme-footer-sticky"><div class="topic-cookie-recipes">{ARTICLE}</div></div>',
     f'<main class="ads-enabled"><article class="comments-open">{ARTICLE}</article>{READERS}</main>',
-    f'<article><h1>Ferry news</h1><section id="legal-history"><p>{STORY}</section><p>{MORE}</article>',
+    f"<article><h1>Ferry news</h1><section id=legal-history><p>{STORY}</section>"
+    f"<p>{MORE}</article>",
     f'<div class="sidebar">{ARTICLE}</div>',
 ]
 
@@ -101,7 +102,7 @@ def test_hand_written_pages(extracted, name):
 
 
 def test_no_name_vetoes_an_article(spark, tmp_path):
-    html = [f"<nav>{MENU}</nav>{middle}<footer>All rights reserved.</footer>" for middle in MISLEADING]
+    html = [f"<nav>{MENU}</nav>{each}<footer>All rights reserved.</footer>" for each in MISLEADING]
     pages = pa.table({"page_id": range(len(html)), "url": MISLEADING, "html": html})
     pq.write_table(pages, tmp_path / "pages.parquet")
     found = queries.page_texts(spark, str(tmp_path)).select("url", "text")

@@ -3,9 +3,12 @@
 from itertools import combinations
 from random import Random
 
+import numpy as np
 import pytest
 
 from ratecraft.llm import jaccard_join, joins
+from ratecraft.llm.batches import distinct, window_hashes, word_hashes
+from ratecraft.llm.divide_skip import ParityBitmaps
 from ratecraft.llm.jaccard_join import JaccardJoin
 from tests.llm import made_up
 from tests.llm.made_up import DOCUMENTS, in_order
@@ -114,3 +117,20 @@ def test_another_threshold_on_sets_that_all_overlap(frame):
 
 def test_no_rows_give_no_rows(frame):
     assert JaccardJoin.index(frame(DOCUMENTS, [])).components().collect() == []
+
+
+def test_of_texts_from_one_template_little_but_the_links_passes_the_bitmaps():
+    random = Random(6)
+    template = [f"word{place}" for place in range(200)]
+    forms = [[w + random.choice("abcd") * w.endswith("5") for w in template] for _ in range(300)]
+    forms += [[*form[:-40], *random.choice(forms)[-40:]] for form in forms[:20]]
+    rows = list(enumerate(map(" ".join, forms)))
+    sets = [distinct(window_hashes(each, 5)) for each in word_hashes([t.encode() for _, t in rows])]
+    bitmaps = ParityBitmaps(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    passed = {
+        (other, query)
+        for query in range(len(sets))
+        for other in np.flatnonzero(7 * bitmaps.most_shared(query, np.arange(query)) >= 6 * 196)
+    }
+    links = set(brute_force(rows)[1])
+    assert len(links) >= 20 and links <= passed and len(passed) < len(links) + 10

@@ -26,7 +26,8 @@ VALUES = {
     "email": ["jo.doe42@mail.example.com", "JO.DOE42@MAIL.EXAMPLE.COM", "zoë@example.org"],
     "access_token": ['token = "00a1b2c3d4e5f60718293a4b5c6d7e8f'],
 }
-VALUES["date"] += ["1985/03/04", "3/4/1985", "25/3/1985", "March 3, 1985", "May 3, 1985", "9 Jan 1985"]
+VALUES["date"] += ["1985/03/04", "3/4/1985", "25/3/1985"]
+VALUES["date"] += ["March 3, 1985", "May 3, 1985", "9 Jan 1985"]
 VALUES["email"] += ["иван.петров@почта.рф", "王伟@example.cn", f"{'long.' * 100}name@example.org"]
 VALUES["access_token"] += [f"secret={'0a' * 2000}", f"key: {'abcdef' * 5}"]
 # Each has one value, in brackets here, with neighbours that could be taken for a part of it.
@@ -122,7 +123,8 @@ def test_neighboring_tokens_hide_no_value(hidden):
 
 def test_names_change_in_every_script(pseudonyms):
     for value in ("иван.петров@почта.рф", "王伟@example.cn"):
-        assert not set(re.split("[.@]", value)[:-1]) & set(re.split("[.@]", pseudonyms[value].value))
+        old, new = (re.split("[.@]", address)[:-1] for address in (value, pseudonyms[value].value))
+        assert not set(old) & set(new)
 
 
 def test_a_plain_scanner_and_cipher_agree_beside_random_tokens(frame):

@@ -2,6 +2,7 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +82,18 @@ def test_the_cut_lies_halfway_between_the_labelled_documents(frame):
     merits = [-4.5, -1.5, -1.4, -1.3, -1.2]
     docs = frame("doc_id bigint, features array<double>", [(n, [m]) for n, m in enumerate(merits)])
     assert QualityRanker((1.0,)).best_quantile(docs, frame(LABELS, [(0, 0), (4, 1)])) == 0.2
+
+
+def test_loss_and_scores_equal_those_of_newtons_method(frame, docs):
+    pairs, penalty = [(n + 1, n) for n in range(0, 200, 4)] + [(8, 3), (16, 7)], 0.01
+    ranker = QualityRanker.fit(docs, frame(PREFERENCES, pairs), penalty=penalty)
+    features = {row.doc_id: np.array(row.features) for row in docs.collect()}
+    margins = np.array([features[winner] - features[loser] for winner, loser in pairs])
+    weights, ridge = np.zeros(margins.shape[1]), penalty * len(pairs) * np.eye(margins.shape[1])
+    for _ in range(30):
+        upsets = 1 / (1 + np.exp(margins @ weights))
+        curvature = margins.T * (upsets * (1 - upsets)) @ margins + ridge
+        weights += np.linalg.solve(curvature, upsets @ margins - ridge @ weights)
+    expected = {number: 1 / (1 + np.exp(-own @ weights)) for number, own in features.items()}
+    found = dict(ranker.score(docs).select("doc_id", "score").collect())
+    assert found == pytest.approx(expected, abs=2e-3)

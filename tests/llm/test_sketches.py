@@ -73,7 +73,8 @@ def test_every_document_is_compared_with_the_next_across_blocks(frame, monkeypat
     texts = [text.decode() for _, text in ordered]
 
     def share(text, other):
-        return float(text == other) or len(shingles(text) & shingles(other)) / len(shingles(text) or " ")
+        own = shingles(text)
+        return float(text == other) or len(own & shingles(other)) / max(len(own), 1)
 
     expected = [(*pair, share(*pair)) for pair in zip(texts, texts[1:] + texts[:1])]
     docs = made_up.with_clashing_columns(frame(DOCUMENTS, rows))

@@ -1,10 +1,13 @@
 """The classifier finds insults it has seen, in new forms and texts. The insults are made up."""
 
+import re
+from math import exp
 from random import Random
 
 import pytest
 
-from ratecraft.llm.toxicity import ToxicityClassifier
+from ratecraft.llm.batches import GOLDEN
+from ratecraft.llm.toxicity import BUCKET_BITS, ToxicityClassifier
 from tests.llm import made_up
 from tests.llm.made_up import DOCUMENTS, LABELS
 
@@ -74,3 +77,18 @@ def test_no_rows_and_no_ngrams(frame, labels):
     scored = ToxicityClassifier.fit(blank, labels).score(blank).collect()
     assert [row.score for row in scored] == pytest.approx([0.5, 0.5], abs=0.01)
     assert ToxicityClassifier.fit(blank.limit(0), labels).score(blank.limit(0)).collect() == []
+
+
+def test_scores_equal_a_plain_sum_over_distinct_ngrams(classifier, docs):
+    def bucket(ngram):
+        value = 0
+        for character in ngram:
+            value = (value + ord(character)) * int(GOLDEN) % 2**64
+        return value >> 64 - BUCKET_BITS
+
+    effects = dict(zip(classifier.buckets, classifier.effects))
+    for row in classifier.score(docs.where("doc_id > 570")).collect():
+        plain = re.sub(r"[^0-9A-Za-z\x80-\uffff]", " ", f" {row.text or ''} ").casefold()
+        ngrams = (plain[at : at + n] for n in (4, 5, 6) for at in range(len(plain) - n + 1))
+        margin = classifier.bias + sum(effects.get(each, 0) for each in set(map(bucket, ngrams)))
+        assert row.score == pytest.approx(1 / (1 + exp(-margin)))
