@@ -186,7 +186,7 @@ def erase_users(
     content_model: str,
     users_parquet: str,
 ) -> None:
-    """Take users out of the stored ratings and both models, and print the old versions to remove."""
+    """Take users out of the stored ratings and both models; print the old versions to remove."""
     users = spark.read.parquet(users_parquet)
     erased = erasure.erase_users(ratings_folder, collaborative_model, content_model, users)
     for path in erased.old_versions:
@@ -227,7 +227,7 @@ def refresh_lists(
 
 def list_obsolete(spark: SparkSession, folder: str, keep: int = 2) -> None:
     """Print the paths of a store that its last commits don't need, for a retention job."""
-    for path in [*export.obsolete_ranges(spark, folder), *Store(spark, folder).obsolete_paths(keep)]:
+    for path in export.obsolete_ranges(spark, folder) + Store(spark, folder).obsolete_paths(keep):
         print(path)
 
 

@@ -1,6 +1,6 @@
 """Blended scores within one panel of items: all of them, or only those that can enter a list.
 
-The search is a threshold algorithm. Blocks of items are taken best bound first, and so are the pairs
+The search is a threshold algorithm. Blocks of items are taken best bound first, as are the pairs
 within them. A pair's bound is tightened step by step, and its votes are counted only while that
 bound beats the last entry of the list so far.
 """
@@ -30,7 +30,8 @@ class Lists:
     """
 
     def __init__(self, users: pa.StructArray, precedence: np.ndarray, decimals: int):
-        self.sizes, self.precedence, self._scale = numbers(users, "size"), precedence, 10.0**decimals
+        self.sizes, self.precedence = numbers(users, "size"), precedence
+        self._scale = 10.0**decimals
         self.rows = self.columns = np.zeros(0, np.intp)
         self.scores = np.zeros(0)
         self.n_bounded = self.n_scored = 0
@@ -44,7 +45,7 @@ class Lists:
     def best_first(
         self, rows: np.ndarray, merits: np.ndarray, depths: np.ndarray
     ) -> Iterator[np.ndarray]:
-        """The entries that beat their row's bar, in ever larger rounds; the bars may rise between."""
+        """The entries that beat their row's bar, in ever larger rounds; bars may rise between."""
         left = np.flatnonzero(merits > self.bars[rows])
         left = left[np.argsort((rows[left] << 53) - merits[left].clip(-1 << 51, 1 << 51))]
         ranks = ranks_within(rows[left])
@@ -108,9 +109,11 @@ class Panel:
         bounds = self._ceiling([part.block_bounds for part in parts], betas[:, None])
         merits = lists.merits(np.fmax(bounds, unlisted), precedence)
         hopeful = np.nonzero(merits > lists.bars[:, None])
-        for chosen in lists.best_first(hopeful[0], merits[hopeful], lists.sizes // BLOCK + FIRST_BLOCKS):
+        depths = lists.sizes // BLOCK + FIRST_BLOCKS
+        for chosen in lists.best_first(hopeful[0], merits[hopeful], depths):
             rows, blocks = (side[chosen] for side in hopeful)
-            bounds = self._ceiling([p.bounds_within(rows, blocks) for p in parts], betas[rows, None])
+            of_parts = [part.bounds_within(rows, blocks) for part in parts]
+            bounds = self._ceiling(of_parts, betas[rows, None])
             within = lists.merits(np.fmax(bounds, unlisted[blocks, None]), precedence[blocks, None])
             columns = blocks[:, None] * BLOCK + np.arange(BLOCK)
             may_enter = (within > lists.bars[rows, None]) & (columns < len(self.items))

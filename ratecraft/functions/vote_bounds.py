@@ -19,7 +19,7 @@ SINGLE_SLACK = 1 + 1e-6
 
 
 class Paths(NamedTuple):
-    """Per rater of two items: their `link`, the `weight` for one and the `residual` for the other."""
+    """Per rater of two items: their `link`, the `weight` for one, the `residual` for the other."""
 
     link: np.ndarray
     weight: np.ndarray

@@ -181,7 +181,8 @@ class NeighborScores:
         if index.voters:
             lifts = np.where(self.linked, index.lifts[1], index.lifts[self._stances])
             hub_weights = self._history.at_hubs(self._history.weight, index.hub_axes)
-            scores += index.alpha * np.fmin(lifts, index.shift_bounds.of_users(hub_weights, *self._walk))
+            along_links = index.shift_bounds.of_users(hub_weights, *self._walk)
+            scores += index.alpha * np.fmin(lifts, along_links)
         scores[~self._known] = scores[:, ~index.known] = NEUTRAL_RATING
         return ceilings.reshape(n_users, -1, BLOCK)
 
@@ -286,7 +287,7 @@ def _item_similarities(
 ) -> tuple[SparseRows, np.ndarray]:
     """A row per axis, with its similarity to each of the `items` that it shares a rater with.
 
-    Also returns which of these links each path lies on: each rating, with each of its rater's items.
+    Also returns the link of each path, which is a rating together with one of its rater's items.
     """
     users = pc.unique(raters.entity)
     own, rater = raters.by_entity(users, items), positions(raters.entity, users)
@@ -300,7 +301,8 @@ def _item_similarities(
 def _paths(stock: Mapping[str, pa.StructArray], link: np.ndarray) -> Paths:
     """The user side's view of the paths of `_item_similarities`, in the same order."""
     raters, weights = unfolded(stock["raters"], "user_id", "user_weight")
-    users, ballots = pc.unique(raters), unfolded(stock["ballots"], "user_id", "item_id", "user_residual")
+    users = pc.unique(raters)
+    ballots = unfolded(stock["ballots"], "user_id", "item_id", "user_residual")
     own = Cells(*ballots).by_entity(users, stock["candidates"].field("item_id"))
     entries, counts = own.entries(positions(raters, users))
     return Paths(link, weights.to_numpy().repeat(counts), own.values[entries])
@@ -312,7 +314,8 @@ def _among_nearest(pairs: np.ndarray, units: np.ndarray, sizes: np.ndarray, k: i
     A pair's voters are listed in id order. Those not listed have similarity 0.
     """
     is_positive, is_negative = units > 0, units < 0
-    n_positive, n_negative = (np.bincount(pairs, side)[pairs] for side in (is_positive, is_negative))
+    n_positive = np.bincount(pairs, is_positive)[pairs]
+    n_negative = np.bincount(pairs, is_negative)[pairs]
     # Either the positive voters compete for all places, or the negative ones for those left over.
     places = np.where(is_positive, k, k - sizes + n_negative)
     counts = np.where(is_positive, n_positive, n_negative) <= places

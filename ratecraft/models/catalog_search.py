@@ -22,7 +22,7 @@ from ratecraft.operators.panels import Panels, PanelSize
 from ratecraft.operators.ranking import OF_CANDIDATES, OF_QUERIES
 from ratecraft.operators.tiles import Tile, TileSize, Tiling
 from ratecraft.operators.vectors import ITEM, SIDES
-from ratecraft.runtime import concurrently, materialize, materialize_all, schema_of
+from ratecraft.runtime import concurrently, materialize_all, schema_of
 
 # A panel holds its items' terms as one dense matrix.
 MAX_TERM_CELLS = 10_000_000
@@ -148,7 +148,8 @@ class CatalogSearch:
     @property
     def _indexer(self) -> Callable[[Tile], Panel]:
         model, first_term = self.collaborative, self.content and self.content.featurizer.first_term
-        return partial(_indexed, model and (model.alpha, model.k, model.hubs), first_term, self.clip)
+        votes = model and (model.alpha, model.k, model.hubs)
+        return partial(_indexed, votes, first_term, self.clip)
 
     def _with_lifts(self, items: DataFrame, by_hub: bool) -> DataFrame:
         if not (model := self.collaborative):
@@ -162,7 +163,8 @@ class CatalogSearch:
         if model := self.collaborative:
             lift = F.array_max(F.filter("lifts", lambda _, stance: stance != routing.ANY_HUBS))
             known = F.col("item_known")
-            items = items.withColumn("potential", F.when(known, blend(model.alpha, lift, "item_mean")))
+            potential = blend(model.alpha, lift, "item_mean")
+            items = items.withColumn("potential", F.when(known, potential))
             top = F.zeroifnull(waves.band_of(waves.band_tops(items, narrowest)))
         listed = F.col("listed") if self.content else F.lit(True)
         band = F.struct(listed.alias("listed"), known.alias("known"), top.alias("potential"))
@@ -193,7 +195,8 @@ class CatalogSearch:
         """A ceiling of the score, from ceilings of its parts."""
         ceiling = of_votes if self.collaborative else of_content
         if self.collaborative and self.content:
-            between = F.when(F.col("beta").between(0, 1), blend(F.col("beta"), of_votes, of_content))
+            beta = F.col("beta")
+            between = F.when(beta.between(0, 1), blend(beta, of_votes, of_content))
             ceiling = between.otherwise(float("inf"))
         return clip_rating(ceiling) if self.clip else ceiling
 

@@ -313,7 +313,8 @@ class CollaborativeModel:
         rough = rough_voters(profiles, targets, k, self.tile_size, self.vote_error)
         if rough.unanswered.isEmpty():
             return rough.voters
-        return rough.voters.unionByName(nearest_voters(profiles, rough.unanswered, k, self.tile_size))
+        exact = nearest_voters(profiles, rough.unanswered, k, self.tile_size)
+        return rough.voters.unionByName(exact)
 
     def _search(
         self, search: Callable[[Profiles, DataFrame], DataFrame], pairs: DataFrame, side: str

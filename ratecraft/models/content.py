@@ -131,7 +131,8 @@ class ContentModel:
         """Add `content_score`, and in the struct `blocks` what each kind of feature adds to it."""
 
         def part(block: range) -> Column:
-            inside = F.map_filter("features", lambda key, _: key.between(block.start, block.stop - 1))
+            first, last = block.start, block.stop - 1
+            inside = F.map_filter("features", lambda key, _: key.between(first, last))
             return sparse_dot(inside, "weights")
 
         parts = (part(block).alias(name) for name, block in self.featurizer.blocks().items())

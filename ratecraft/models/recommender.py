@@ -84,7 +84,8 @@ class Recommender:
             candidates: Distinct `item_id`, with a unique `tie_order`; lower goes first.
             exclusions: `request_id`, `item_id`: what must stay out of a list.
         """
-        first_wave = self.first_wave or (FIRST_WAVE if self.collaborative else self.panel_size.items)
+        usual = FIRST_WAVE if self.collaborative else self.panel_size.items
+        first_wave = self.first_wave or usual
 
         def search_lists(search: CatalogSearch, queries: DataFrame, items: DataFrame) -> DataFrame:
             return search.lists(queries, items, self.decimals, first_wave, self.effort)
@@ -130,7 +131,7 @@ class Recommender:
         def search_totals(search: CatalogSearch, queries: DataFrame, items: DataFrame) -> DataFrame:
             strangers = queries.where("is_stranger")
             n_strangers, first = strangers.agg(F.count("*"), F.min("query_id")).first()
-            theirs = lookup(search.exclusions, strangers.select("query_id"), "query_id", "left_semi")
+            theirs = lookup(search.exclusions, strangers[["query_id"]], "query_id", "left_semi")
             n_excluded = theirs.distinct().groupBy("candidate_id").count()
             weighted = items.join(n_excluded, "candidate_id", "left").select(
                 *items.columns, (n_strangers - F.zeroifnull("count")).alias("n_stood_in")
@@ -180,7 +181,7 @@ class Recommender:
         exclusions: DataFrame | None,
         in_panels: Callable[[CatalogSearch, DataFrame, DataFrame], DataFrame],
     ) -> tuple[DataFrame, DataFrame | None]:
-        """What `in_panels` makes of the ordinary pairs, and the scores of those too large for it."""
+        """What `in_panels` makes of the ordinary pairs, and the scores of those too large."""
         queries, candidates = self._described(requests, items)
         if exclusions is None:
             exclusions = requests.selectExpr("request_id", "NULL AS item_id").limit(0)

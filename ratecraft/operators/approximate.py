@@ -105,7 +105,7 @@ def strong_pairs(
 
 
 def _probed_pairs(profiles: Profiles, threshold: float) -> DataFrame:
-    """All strong pairs of ever more probes, until they are enough to measure recall or all there is."""
+    """All strong pairs of ever more probes, until they can measure recall or are all there is."""
     share = N_PROBES / max(profiles.entities.count(), 1)
     while True:
         of_probes = profiles.cells.where(F.pmod(F.xxhash64("entity"), 1 << 30) < share * (1 << 30))

@@ -63,7 +63,9 @@ def _error_left(k: int) -> Column:
     return F.try_divide(F.col("spread") * F.sqrt(2 * n_uncertain) * bound, weight)
 
 
-def _possibly_outvoted(profiles: Profiles, asks: DataFrame, members: DataFrame, k: int) -> DataFrame:
+def _possibly_outvoted(
+    profiles: Profiles, asks: DataFrame, members: DataFrame, k: int
+) -> DataFrame:
     """The asks that disagree, over all their groups, with all but fewer than `k` of the crowd."""
     signs = profiles.cells.where("weight != 0").selectExpr("entity", "other", "weight > 0 AS likes")
     camp = ["pool", "other", "likes"]

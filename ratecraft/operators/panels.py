@@ -91,7 +91,8 @@ class Panels:
         stocked = stock(Tiling({"candidates": candidates}, task_count(spark, self.count)))
         lanes = F.expr(f"explode(sequence(tile * {n_lanes}, (tile + 1) * {n_lanes} - 1))")
         tables = {name: rows.withColumn("tile", lanes) for name, rows in stocked.tables.items()}
-        return Tiling(tables, task_count(spark, self.count * n_lanes)).stream(visitors, kernel, schema)
+        tiling = Tiling(tables, task_count(spark, self.count * n_lanes))
+        return tiling.stream(visitors, kernel, schema)
 
     def _lane_count(self, n_visitors: int, n_cores: int) -> int:
         """While cores would idle, panels get more lanes than their visitors demand."""

@@ -35,7 +35,7 @@ class Tails:
 
     @classmethod
     def of(cls, cells: DataFrame) -> "Tails | None":
-        """From stored cells with their entity's `tail_length`; None if there are none."""
+        """From stored cells with a bound of their entity's `tail_length`; None without cells."""
         (mean_length,) = cells.selectExpr("try_divide(count(*), sum(1 / tail_length))").first()
         packs = packed(cells, ["entity"], "tail_length", ["other", "weight"])
         return None if mean_length is None else cls(packs, mean_length)

@@ -12,7 +12,7 @@ bound could displace its k-th neighbour.
 """
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,15 +56,15 @@ def search_by_prefixes(
 
     Args:
         asks: Distinct pairs of `entity` and `pool`; by default everyone asks about pool 0.
-        members: The same for those who may be found. By default pool 0 holds everyone but the asker.
+        members: The same for those who may be found; by default everyone but the asker.
         is_close_enough: Lets an ask stop before its neighbours are proven. It reads the ask's
             columns, the `similarities` found so far, and the `bound` of a list's unread members.
     """
     is_crowded = profiles.at_hub | (F.col("group_size") > size.candidates)
-    no_hubs = F.array().cast("array<double>")
-    cells = profiles.cells.where("weight != 0").withColumn("hub_weights", no_hubs)
+    cells = profiles.cells.where("weight != 0")
     prefixes, crowded = cells.where(~is_crowded), materialize(_with_reach(cells.where(is_crowded)))
-    tails = Tails.of(crowded)
+    # The hubs' part of a tail travels with every cell anyway.
+    tails = Tails.of(crowded.where(~profiles.at_hub))
 
     def in_pools(rows: DataFrame, owners: DataFrame | None) -> DataFrame:
         if owners is None:
@@ -72,14 +72,13 @@ def search_by_prefixes(
         return lookup(rows, owners, "entity")
 
     def meet(asks: DataFrame | None, *lists: DataFrame) -> DataFrame:
-        sides = [in_pools(prefixes, each).select(*cells.columns, "pool") for each in (asks, members)]
+        sides = [in_pools(prefixes, each)[[*cells.columns, "pool"]] for each in (asks, members)]
         if lists:
             sides = [side.unionByName(more) for side, more in zip(sides, lists)]
-        plain = replace(profiles, hubs=[])
-        best = best_partners(plain, *sides, k, members is None, size, tails)
+        best = best_partners(profiles, *sides, k, members is None, size, tails)
         return best.where("similarity > 0")
 
-    if tails is None:
+    if crowded.isEmpty():
         return Found(meet(asks), 0)
 
     probes, lists = in_pools(crowded, asks), in_pools(crowded, members)
@@ -138,7 +137,8 @@ def _as_groups(list_rows: DataFrame, length: int, id_type: str) -> DataFrame:
 def _merged(earlier: DataFrame | None, later: DataFrame, k: int) -> DataFrame:
     if earlier is None:
         return later
-    both = earlier.union(later).groupBy(*ASK, "neighbor").agg(F.max("similarity").alias("similarity"))
+    similarity = F.max("similarity").alias("similarity")
+    both = earlier.union(later).groupBy(*ASK, "neighbor").agg(similarity)
     return top_k(both, ASK, by_similarity(), k).select(later.columns)
 
 

@@ -55,7 +55,8 @@ def with_histories(
     """
     slot = F.array_position(F.lit(list(hubs)), F.col("item_id")) if hubs else F.lit(0)
     strength = F.when(slot > 0, F.abs("user_weight")).otherwise(0.0)
-    lone = F.max(F.when(strength >= CLEAR_WEIGHT, 2 * slot + (F.col("user_weight") < 0).cast("int")))
+    own_stance = 2 * slot + (F.col("user_weight") < 0).cast("int")
+    lone = F.max(F.when(strength >= CLEAR_WEIGHT, own_stance))
     n_hubs = F.count_if(strength > NO_WEIGHT)
     stance = F.when(n_hubs == 0, NO_HUB).when(n_hubs == 1, lone)
     in_order = F.sort_array(F.collect_list(F.struct("item_id", "user_weight", "item_residual")))

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.functions.arrays import positions, unfolded
+from ratecraft.functions.arrays import unfolded
 from ratecraft.functions.voting import Cells, Poll
 from ratecraft.operators.joins import lookup
 from ratecraft.operators.tiles import Tile, TileSize, Tiling, block_of, packed

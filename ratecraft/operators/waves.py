@@ -87,7 +87,8 @@ def rank_in_waves(
         asking = materialize(asking.where(can_improve(ceiling, decimals)))
         if asking.isEmpty():
             return None
-        return contenders_of(in_cells(asking), in_cells(wave.withColumn("potential", band_of(tops))))
+        banded = wave.withColumn("potential", band_of(tops))
+        return contenders_of(in_cells(asking), in_cells(banded))
 
     return lists_in_waves(queries, candidates, contenders_of, search_bands, decimals, first_wave)
 

@@ -1,4 +1,4 @@
-"""The reasons for hybrid scores: what neighbours and features add, and the rating that says most."""
+"""The reasons for hybrid scores: what neighbours and features add, and which rating says most."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

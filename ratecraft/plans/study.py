@@ -35,7 +35,10 @@ def publish_study(
         active = dated.groupBy("user_id").count().where(F.col("count") >= min_ratings)
         kept = materialize(ratings_of(dated, active, "user_id"))
         (users, n_users), (items, n_items), n_ratings = concurrently(
-            spark, lambda: _numbered(kept, "user_id"), lambda: _numbered(kept, "item_id"), kept.count
+            spark,
+            lambda: _numbered(kept, "user_id"),
+            lambda: _numbered(kept, "item_id"),
+            kept.count,
         )
         rows = lookup_all(kept, [(users, "user_id"), (items, "item_id")]).selectExpr(
             *(f"{number} AS {name}" for name, number in NUMBERS.items()),

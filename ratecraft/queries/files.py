@@ -108,7 +108,7 @@ FROM film_ratings WINDOW viewer AS (PARTITION BY user_id ORDER BY seq)"""
 
 
 def publish_study_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the shop's ratings in the film study's form. Returns the written lines, with raw ids."""
+    """Publish the shop's ratings in the film study's form. Returns the lines with their raw ids."""
     folder = scratch_path(spark, "study")
     study.publish_study(read_table(spark, data_dir, "activity_ratings"), folder)
     return as_activities(study.read_study(spark, folder))

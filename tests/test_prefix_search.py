@@ -20,7 +20,7 @@ SIZE = TileSize(candidates=30)
 
 
 def ratings_with(n_users, n_popular, per_user):
-    """Everyone rates `per_user` of the popular items, and five of the eight of their own village."""
+    """Everyone rates `per_user` popular items, and five of the eight of their own village."""
     random = np.random.default_rng(n_users)
     return [
         (user, int(item), float(random.integers(2, 11) / 2))
@@ -60,7 +60,8 @@ def test_rough_votes_keep_within_their_error(frame, max_error):
     pairs = [(user, item) for user in [*range(0, 600, 9), 999, -1] for item in (0, 1, 50, 1000, -1)]
     model = CollaborativeModel.fit(frame(RATINGS, rows), k=10, alpha=1)
     model = replace(model, crowd_size=30, vote_error=max_error, tile_size=SIZE)
-    scored, exact = model.predict(frame("user_id bigint, item_id bigint", pairs)), brute.Side(rows, 10)
+    scored = model.predict(frame("user_id bigint, item_id bigint", pairs))
+    exact = brute.Side(rows, 10)
     errors = {
         (row.user_id, row.item_id): row.cf_score - exact.scores([row.user_id], [row.item_id])[0, 0]
         for row in scored.collect()

@@ -11,7 +11,7 @@ from ratecraft.models import shortlists
 from ratecraft.models.catalog_search import Effort
 from ratecraft.models.collaborative import CollaborativeModel
 from ratecraft.models.content import ContentModel, FeaturedCatalog
-from ratecraft.models.recommender import Recommender, in_catalog_order
+from ratecraft.models.recommender import Recommender, in_catalog_order, in_id_order
 from ratecraft.operators.content_search import best_audience
 from ratecraft.operators.tiles import TileSize
 from ratecraft.operators.waves import rank_in_waves
@@ -117,6 +117,40 @@ def test_the_share_of_scored_pairs_falls_as_the_catalogue_grows(frame):
     assert shares[0] > shares[1] > shares[2] and shares[1] < 0.1 and shares[2] < 0.03
 
 
+def test_users_with_many_text_weights_also_score_a_falling_share(recommender, frame):
+    random, featurizer = np.random.default_rng(6), recommender.content.featurizer
+    terms = np.arange(featurizer.first_term, featurizer.width)
+
+    def vector(n_labels, n_terms, draw):
+        labels = random.choice(featurizer.encoder.width, n_labels, replace=False)
+        keys = [*labels.tolist(), *random.choice(terms, n_terms, replace=False).tolist()]
+        return dict(zip(keys, draw))
+
+    items = [vector(1, 3, [1, *np.sqrt(random.dirichlet([1] * 3))]) for _ in range(4000)]
+    tastes = [vector(3, len(terms), random.normal(0, 0.2, featurizer.width)) for _ in range(40)]
+    model = replace(
+        recommender.content,
+        items=frame("item_id bigint, features map<int, double>", enumerate(items)),
+        users=frame(
+            "user_id bigint, kind string, intercept double, weights map<int, double>",
+            [(user, "ridge", 3.0, weights) for user, weights in enumerate(tastes)],
+        ),
+    )
+    shares = []
+    for length in (400, 4000):
+        effort = Effort.start(model.users.sparkSession)
+        candidates = in_id_order(model.items.where(F.col("item_id") < length))
+        ranker = Recommender(content=model, clip=False, effort=effort)
+        lists = ranker.recommend_to_users(model.users.select("user_id"), candidates).toArrow()
+        shares.append(effort.counts["scored"] / (len(tastes) * length))
+    expected = []
+    for user, weights in enumerate(tastes):
+        scores = [3 + sum(weights.get(key, 0) * item[key] for key in item) for item in items]
+        expected += [(user, *entry) for entry in brute.best(range(4000), np.array(scores), 5)]
+    assert_rows(lists, LIST_COLUMNS, expected)
+    assert shares[1] < shares[0]
+
+
 def test_later_waves_score_only_what_could_enter_a_list(spark, frame):
     queries = frame(
         "query_id bigint, size int, lift double, cell int", [(1, 2, 9, 0), (2, 2, 0, 0)]
