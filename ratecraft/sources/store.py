@@ -89,13 +89,13 @@ class Store:
         writes = {name: partial(self._write, name, rows) for name, rows in (replace or {}).items()}
         writes |= {name: partial(self._add, name, rows) for name, rows in (add or {}).items()}
         written = concurrently(self.spark, *writes.values())
-        head = {
-            "tables": {**self._head["tables"], **dict(zip(writes, written))},
-            "facts": {**self.facts, **(facts or {})},
-        }
-        self._commit_file(self.version + 1).create_text(json.dumps(head))
-        self._head = head
-        self.version += 1
+        self._record(dict(zip(writes, written)), facts or {})
+
+    def divide(self, name: str) -> None:
+        """Rewrite a keyed table into buckets if it is too large to be read whole for a few keys."""
+        parts = self._head["tables"][name]["parts"]
+        if any(part["n_buckets"] == 1 and part["bytes"] > BUCKET_BYTES for part in parts):
+            self._record({name: self._write(name, self.read(name), (), _bucket_count(parts))}, {})
 
     def new_folder(self, label: str) -> str:
         """An unused path within the store, for files that a commit's facts will point to."""
@@ -120,6 +120,12 @@ class Store:
         written = {f"{parent.path}/{part}" for parent in parents for part in parent.names()}
         return [*sorted(written - folders(kept)), *(self._commit_file(v).path for v in old)]
 
+    def _record(self, tables: Mapping[str, Entry], facts: Mapping[str, Any]) -> None:
+        head = {"tables": {**self._head["tables"], **tables}, "facts": {**self.facts, **facts}}
+        self._commit_file(self.version + 1).create_text(json.dumps(head))
+        self._head = head
+        self.version += 1
+
     def _read(self, name: str, parts: list[Entry], near: DataFrame | None = None) -> DataFrame:
         table = self._head["tables"][name]
         schema, keys = StructType.fromJson(table["schema"]), table["keys"]
@@ -144,7 +150,7 @@ class Store:
         earlier = self._read(name, merged)
         if not keys:
             return self._write(name, earlier.unionByName(rows).hint("rebalance"), parts[:n_kept])
-        n_buckets = min(math.ceil(_size(merged) / BUCKET_BYTES), MAX_BUCKETS)
+        n_buckets = _bucket_count(merged)
         return self._write(name, _overlay([earlier, rows], keys), parts[:n_kept], n_buckets)
 
     def _write(
@@ -189,6 +195,10 @@ def _size(parts: list[Entry]) -> int:
     return sum(part["bytes"] for part in parts)
 
 
+def _bucket_count(parts: list[Entry]) -> int:
+    return min(math.ceil(_size(parts) / BUCKET_BYTES), MAX_BUCKETS)
+
+
 def _bucket(key: Column, n_buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
 

@@ -66,6 +66,22 @@ def test_small_batches_neither_read_nor_rewrite_a_large_table(spark, frame, tmp_
     assert near[7] == "v4" and len(near) < 2500 and store.read("keyed").count() == 20_000
 
 
+def test_a_fixed_table_is_divided_once_and_only_if_large(spark, frame, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path), {"pairs": ["key", "value"]})
+    rows = spark.range(20_000).selectExpr("int(id % 1000) key", "md5(string(id)) value")
+    store.commit({"pairs": rows}, facts={"run": 1})
+    store.divide("pairs")
+    assert store.version == 1
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 60_000)
+    for _ in range(2):
+        store.divide("pairs")
+    reopened = Store(spark, str(tmp_path))
+    assert (reopened.version, reopened.facts) == (2, {"run": 1})
+    assert_rows(reopened.read("pairs"), "key value", rows.collect())
+    near = [row.key for row in reopened.read("pairs", near=frame("key int", [(7,)])).collect()]
+    assert near.count(7) == 20 and len(near) < 3000
+
+
 def test_a_second_writer_is_turned_away(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     first.commit(facts={"by": "first"})
