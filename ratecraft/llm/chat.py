@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.llm.columns import let, with_fields
-from ratecraft.operators.ordering import number_within
+from ratecraft.llm.joins import attach
+from ratecraft.operators.joins import lookup
+from ratecraft.operators.ordering import Order, with_prior_sum
+from ratecraft.runtime import materialize
 
 SYSTEM = "system"
 UNKNOWN_NAME = "unknown"
 TURNS_PER_PART = 1024
+BYTES_PER_PART = 1 << 20
+TURN_ORDER = ["unnumbered", "turn", "speaker", "text"]
 
 
 @dataclass(frozen=True)
@@ -27,6 +32,8 @@ def rotate_perspectives(
     speaker: str = "role",
     template: ChatTemplate = ChatTemplate(),
     turns_per_part: int = TURNS_PER_PART,
+    bytes_per_part: int = BYTES_PER_PART,
+    with_context: bool = False,
 ) -> DataFrame:
     """Render each conversation once per participant, with that participant as the assistant.
 
@@ -34,7 +41,8 @@ def rotate_perspectives(
     columns are ignored. Everyone else appears as a user under their own name, and the speaker
     "system" keeps that role. The result has `conv_id`, `part`, `speaker`, `n_turns` and:
 
-    - `text`: the rendered dialogue;
+    - `text`: the rendered dialogue, or one part of it;
+    - `offset`: where the part's own turns begin in the whole rendering, in code points;
     - `mask`: the spans `(start, end)` to train on, in code points from 0 with the end excluded.
       They cover what the participant said, and the end marker after it;
     - `n_trained_chars`: the length of those spans;
@@ -42,58 +50,114 @@ def rotate_perspectives(
     - `quotes_markers`: whether someone typed a marker of the template, which a tokenizer should
       then not treat as one.
 
-    Repeated rows count once, and turns with equal numbers are ordered by speaker and text. A
-    conversation of up to `turns_per_part` turns stays whole, however they are numbered. So that no
-    task holds an endless channel, a longer one is split into parts of that many turns. Each later
-    `part` opens with untrained context: all earlier system turns and the whole part before it.
-    Every participant gets every part, with an empty mask where they are silent, so their texts
-    less the context add up to the whole dialogue. Texts are never cut.
+    Repeated rows count once, and turns with equal numbers are ordered by speaker and text. So that
+    no task holds an endless channel, a long conversation comes in parts. A turn fills its bytes'
+    share of `bytes_per_part`, but at least one of `turns_per_part` places, and a part ends with the
+    turn that fills it; even a very long text is never cut. Every participant gets every part, with
+    an empty mask where they are silent, and their parts add up to the whole dialogue.
+
+    `with_context` opens each later part with untrained context: the conversation's earliest system
+    turns, as many as fill a part, and the whole part before it.
 
     A null text is empty. A null turn comes last. A null speaker is the user "unknown" and gets no
     example. Rows without `conv_id` form one conversation. No participants give no rows.
     """
+    if min(turns_per_part, bytes_per_part) < 1:
+        raise ValueError("A part must have room for at least one turn and one byte.")
+    room = turns_per_part * bytes_per_part
+    by_bytes = F.octet_length("text").cast("bigint") * turns_per_part
+    # The `chat` is a struct, so that null ids join too.
     rows = turns.select(
-        "conv_id",
+        F.struct("conv_id").alias("chat"),
+        F.isnull("turn").alias("unnumbered"),
         F.col("turn").cast("bigint"),
         F.col(speaker).cast("string").alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
-    ).distinct()
-    numbered = number_within(rows, ["conv_id"], [F.asc_nulls_last("turn"), "speaker", "text"])
-    placed = numbered.withColumns(
-        {
-            "own_part": F.floor(F.col("position") / turns_per_part),
-            "last_part": F.floor((F.col("group_size") - 1) / turns_per_part),
-        }
-    )
-    views = _dialogues(placed).join(_participants(placed), "key")
+    ).withColumn("weight", F.least(F.greatest(by_bytes, F.lit(bytes_per_part)), F.lit(room)))
+
+    weights = rows.groupBy("chat").agg(F.sum("weight").alias("weight"))
+    long_chats = materialize(weights.where(F.col("weight") > room).select("chat"))
+    if long_chats.isEmpty():
+        views = _whole_views(rows)
+    else:
+        placed = _in_parts(attach(rows, long_chats, "chat", "left_semi"), room)
+        dialogues = _dialogues(placed, room, with_context)
+        views = _whole_views(attach(rows, long_chats, "chat", "left_anti")).unionByName(
+            lookup(_seats(placed, template), dialogues, ["chat", "part"])
+        )
     messages = F.transform("turns", lambda turn: _message(turn, F.col("speaker"), template))
-    rendered = with_fields(views.select("key.*", "speaker", "turns"), let(messages, _render))
-    return rendered.drop("turns")
+    views = views.select("chat.conv_id", "part", "speaker", "offset", "turns")
+    return with_fields(views, let(messages, _render)).drop("turns")
+
+
+def _whole_views(rows: DataFrame) -> DataFrame:
+    """The `turns` of conversations that fit one part, per `speaker`. A text is shuffled once."""
+    speakers = F.filter(F.array_distinct("turns.speaker"), lambda name: name != SYSTEM)
+    dialogues = rows.groupBy("chat").agg(_ordered_turns(F.lit(False)))
+    zeros = dict.fromkeys(["part", "offset"], F.lit(0).cast("bigint"))
+    return dialogues.withColumn("speaker", F.explode(speakers)).withColumns(zeros)
 
 
-def _dialogues(placed: DataFrame) -> DataFrame:
-    """The `turns` of each part in order, its context included."""
-    next_part = F.least(F.col("own_part") + 1, "last_part")
-    reach = F.when(F.col("speaker") == SYSTEM, F.col("last_part")).otherwise(next_part)
-    is_context = (F.col("key.part") > F.col("own_part")).alias("is_context")
-    turns = F.sort_array(F.collect_list(F.struct("position", "speaker", "text", is_context)))
-    return _in_parts(placed, F.col("own_part"), reach).groupBy("key").agg(turns.alias("turns"))
+def _ordered_turns(is_context: Column) -> Column:
+    turn = F.struct(*TURN_ORDER, is_context.alias("is_context"))
+    return F.sort_array(F.collect_set(turn)).alias("turns")
 
 
-def _participants(placed: DataFrame) -> DataFrame:
-    """Every `speaker` of a conversation, once for each of its parts."""
-    speakers = placed.where(F.col("speaker") != SYSTEM).select("conv_id", "speaker", "last_part")
-    return _in_parts(speakers.distinct(), F.lit(0), F.col("last_part")).select("key", "speaker")
+def _in_parts(rows: DataFrame, room: int) -> DataFrame:
+    """The distinct turns, each with its `own_part` and its conversation's `last_part`."""
+    summed = _with_weight_before(rows.distinct(), ["chat"], TURN_ORDER)
+    parts = f"before DIV {room} AS own_part", f"before_last DIV {room} AS last_part"
+    return summed.selectExpr(*rows.columns, *parts)
 
 
-def _in_parts(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-    """Repeat each row for a range of parts. The `key` is a struct, so that null ids join too."""
-    repeated = rows.withColumn("part", F.explode(F.sequence(first, last)))
-    return repeated.withColumn("key", F.struct("conv_id", "part"))
+def _dialogues(placed: DataFrame, room: int, with_context: bool) -> DataFrame:
+    """The `turns` of each `part` in order."""
+    shown = placed.withColumn("part", F.col("own_part"))
+    if with_context:
+        system = _with_weight_before(placed.where(F.col("speaker") == SYSTEM), ["chat"], TURN_ORDER)
+        standing = system.where(f"before < {room} AND own_part + 1 < last_part")[placed.columns]
+        later = F.explode(F.sequence(F.col("own_part") + 2, "last_part"))
+        previous = placed.where("own_part < last_part").withColumn("part", F.col("own_part") + 1)
+        shown = shown.union(previous).union(standing.withColumn("part", later))
+    return shown.groupBy("chat", "part").agg(_ordered_turns(F.col("part") > F.col("own_part")))
+
+
+def _seats(placed: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Every `speaker` of a conversation for each `part`, with its `offset` in their rendering."""
+
+    def length(assistant: Column) -> Column:
+        turn = F.struct("speaker", "text", F.lit(False).alias("is_context"))
+        return F.sum(_length(_message(turn, assistant, template)))
+
+    said = materialize(
+        placed.groupBy("chat", F.col("own_part").alias("part"), "speaker", "last_part").agg(
+            length(F.lit(None)).alias("to_others"), length(F.col("speaker")).alias("to_self")
+        )
+    )
+    speakers = said.where(F.col("speaker") != SYSTEM).select("chat", "speaker", "last_part")
+    seats = speakers.distinct().withColumn("part", F.explode(F.sequence(F.lit(0), "last_part")))
+    totals = said.groupBy("chat", "part").agg(F.sum("to_others").alias("to_silent"))
+    keys = ["chat", "speaker", "part"]
+    measured = (
+        lookup(seats, totals, ["chat", "part"])
+        .join(said.drop("last_part"), keys, "left")
+        .selectExpr(*keys, "to_silent + zeroifnull(to_self - to_others) AS weight")
+    )
+    return _with_weight_before(measured, keys[:2], ["part"]).selectExpr(*keys, "before AS offset")
+
+
+def _with_weight_before(rows: DataFrame, keys: list[str], order: Order) -> DataFrame:
+    """Add the `weight` of a group's rows `before` each one, and `before_last` of them."""
+    grouped = rows.withColumn("group", F.struct(*keys))
+    summed, _ = with_prior_sum(grouped, "weight", ["group", *order], "total")
+    ends = summed.groupBy("group").agg(F.min("total").alias("low"), F.max("total").alias("high"))
+    return lookup(summed, materialize(ends), "group").selectExpr(
+        *rows.columns, "total - low AS before", "high - low AS before_last"
+    )
 
 
 def _message(turn: Column, assistant: Column, template: ChatTemplate) -> Column:
-    own = turn["speaker"].eqNullSafe(assistant)
+    own = F.coalesce(turn["speaker"] == assistant, F.lit(False))
     name = F.coalesce(F.regexp_replace(turn["speaker"], r"\s+", "_"), F.lit(UNKNOWN_NAME))
     role = (
         F.when(own, "assistant")
@@ -110,6 +174,10 @@ def _message(turn: Column, assistant: Column, template: ChatTemplate) -> Column:
     )
 
 
+def _length(message: Column) -> Column:
+    return F.length(message["head"]) + F.length(message["body"]) + 1
+
+
 def _render(messages: Column) -> Column:
     def advance(state: Column, message: Column) -> Column:
         start = state["position"] + F.length(message["head"])
@@ -122,8 +190,7 @@ def _render(messages: Column) -> Column:
         return total + F.when(message["trained"], F.length(message["body"])).otherwise(0)
 
     def add_context(total: Column, message: Column) -> Column:
-        length = F.length(message["head"]) + F.length(message["body"]) + 1
-        return total + F.when(message["is_context"], length).otherwise(0)
+        return total + F.when(message["is_context"], _length(message)).otherwise(0)
 
     zero = F.lit(0).cast("bigint")
     no_spans = F.array().cast("array<struct<start: bigint, end: bigint>>")

@@ -105,7 +105,7 @@ def test_later_parts_have_context_and_add_up_to_the_dialogue(frame):
     speakers = ["system", "c", *"ab", "system", *"abababab"]
     turns = frame(TURNS, [(None, 7 * n, name, f"é{n}") for n, name in enumerate(speakers)])
     wholes = rotate_perspectives(turns, template=SHORT).collect()
-    split = rotate_perspectives(turns, template=SHORT, turns_per_part=3).collect()
+    split = rotate_perspectives(turns, "role", SHORT, turns_per_part=3, with_context=True).collect()
     views = {(view.speaker, view.part): view for view in split}
     assert (len(wholes), len(split)) == (3, 15)
     assert views["b", 4].text == (
@@ -118,6 +118,32 @@ def test_later_parts_have_context_and_add_up_to_the_dialogue(frame):
         assert [span for part in parts for span in trained(part)] == trained(whole)
 
 
+@pytest.mark.parametrize("with_context", [False, True])
+def test_parts_are_bounded_in_bytes_and_lie_at_their_offsets(frame, with_context):
+    # Chats made up for the test: one with many system turns and one huge turn, and a short one.
+    random, names = Random(2), ["system", "system", "ann", "bo b", "", None]
+    turns = [(1, n // 2, random.choice(names), "é" * random.randrange(150)) for n in range(1500)]
+    turns += [(1, 70, "once", "x" * 9000), (2, 0, "ann", "Hi"), *turns[:50]]
+    turns, sizes = frame(TURNS, turns), {"turns_per_part": 20, "bytes_per_part": 2000}
+    wholes = rotate_perspectives(turns, "role", SHORT, 10_000, 10**7).collect()
+    split = rotate_perspectives(turns, "role", SHORT, with_context=with_context, **sizes)
+    views = sorted(split.collect(), key=lambda view: view.part)
+    assert runs_no_python(split) and len(wholes) == 5
+    n_shown = 3 if with_context else 1
+    assert max(view.n_turns for view in views) <= n_shown * 20
+    assert max(2 * view.text.count("é") for view in views) < n_shown * (2000 + 300)
+    for whole in wholes:
+        parts = [v for v in views if (v.conv_id, v.speaker) == (whole.conv_id, whole.speaker)]
+        text, mask = "", []
+        for number, part in enumerate(parts):
+            assert (part.part, part.offset) == (number, len(text))
+            assert bool(part.n_context_chars) == (with_context and number > 0)
+            shift = part.offset - part.n_context_chars
+            mask += [(start + shift, end + shift) for start, end in part.mask]
+            text += part.text[part.n_context_chars :]
+        assert (text, mask) == (whole.text, whole.mask)
+
+
 def test_no_turns_give_no_examples(frame):
     assert rotate_perspectives(frame(TURNS, [])).count() == 0
 
