@@ -4,8 +4,9 @@ After Wang and Manning, "Baselines and bigrams", 2012. An n-gram counts once how
 occurs, so one insult weighs the same in a long text as in a short one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import chain
 
 import numpy as np
@@ -16,11 +17,15 @@ from pyspark.sql import functions as F
 from ratecraft.llm.batches import GOLDEN, distinct, map_texts, slices
 from ratecraft.llm.fitting import bounded_sample, known_labels, minimize, sigmoid
 from ratecraft.llm.joins import attach
-from ratecraft.runtime import materialize
+from ratecraft.runtime import concurrently, materialize
 
 LENGTHS = range(4, 7)
 BUCKET_BITS = 22
 SMOOTHING = 1.0
+# An n-gram joins the fit once its pull on the loss exceeds the penalty by this share.
+TOLERANCE = 0.1
+
+Chances = Callable[[list[bytes]], np.ndarray]
 PUNCTUATION_TO_SPACE = bytes(
     code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256)
 )
@@ -33,6 +38,7 @@ class ToxicityClassifier:
     buckets: np.ndarray
     effects: np.ndarray
     bias: float
+    lengths: range = LENGTHS
 
     @classmethod
     def fit(
@@ -40,32 +46,59 @@ class ToxicityClassifier:
         docs: DataFrame,
         labels: DataFrame,
         max_examples: int = 40_000,
-        max_features: int = 20_000,
         max_entries: int = 5_000_000,
         penalty: float = 0.5,
+        lengths: range = LENGTHS,
+        features_per_round: int = 20_000,
     ) -> "ToxicityClassifier":
         """Learn from the whole `text` of the `docs` whose `doc_id` has a `label` of 0 or 1.
 
-        Three bounds keep the fit small. Ratios are counted on at most `max_examples` labelled ids,
-        picked by hash. The `max_features` most telling n-grams become features. The logistic
-        regression then sees as many of the examples as hold about `max_entries` features in all.
-        Its lasso `penalty` leaves few weights, so long clean texts don't gather noise.
+        The model is a logistic regression on all n-grams of the given `lengths`. Its lasso
+        `penalty` leaves few weights, so long clean texts don't gather noise, and it can be solved
+        on a working set. That starts with the most telling n-grams. After each fit, Spark computes
+        the gradient for all others and adds up to `features_per_round` that would get a weight,
+        until none would.
+
+        Only the labelled rows are bounded. Ratios are counted on at most `max_examples` ids, picked
+        by hash. The regression sees as many of them as hold about `max_entries` working features.
 
         Equal texts with equal labels count once, and a null text is empty. Without both labels,
         every text gets the same score: the smoothed share of toxic examples.
         """
         chosen = bounded_sample(known_labels(labels), max_examples, "doc_id")
         labelled = attach(docs.select("doc_id", "text"), chosen, "doc_id")
-        examples = materialize(labelled.selectExpr("CAST(text AS string)", "label").distinct())
+        examples = labelled.selectExpr("CAST(text AS string)", "label").distinct()
+        examples = materialize(examples.withColumn("key", F.xxhash64("text", "label")))
         n_examples, n_toxic = examples.selectExpr("count(*)", "count_if(label = 1)").first()
         prior = float(np.log((n_toxic + 0.1) / (n_examples - n_toxic + 0.9)))
         if n_toxic in (0, n_examples):
-            return cls(np.zeros(0, np.int64), np.zeros(0), prior)
-        buckets, ratios = _log_count_ratios(examples, max_features)
-        features, toxic = _feature_lists(examples, buckets, max_entries)
-        effects, bias = _fit_effects(features, toxic, ratios, prior, penalty)
-        matters = np.abs(effects) > 1e-3
-        return cls(buckets[matters], effects[matters], bias)
+            return cls(np.zeros(0, np.int64), np.zeros(0), prior, lengths)
+        ratios = _log_count_ratios(examples, lengths)
+        working = materialize(_leading(ratios, "evidence", features_per_round))
+        while True:
+            table = working.toArrow().sort_by("bucket")
+            buckets = table["bucket"].to_numpy()
+            examples, features, toxic = _affordable(examples, buckets, lengths, max_entries)
+            effects, bias = _fit_effects(features, toxic, table["ratio"].to_numpy(), prior, penalty)
+            matters = np.abs(effects) > 1e-3
+            model = cls(buckets[matters], effects[matters], bias, lengths)
+            outside = attach(ratios, working.select("bucket"), "bucket", "left_anti")
+            pulling = _pulling(model, examples, len(toxic), outside, penalty)
+            added = materialize(_leading(pulling, "pull", features_per_round))
+            if added.isEmpty():
+                return model
+            working = working.union(added)
+
+    @property
+    def chances(self) -> Chances:
+        """The model as a plain function of texts, which tasks can receive."""
+        buckets, effects, bias, lengths = self.buckets, self.effects, self.bias, self.lengths
+
+        def compute(texts: list[bytes]) -> np.ndarray:
+            margins = [bias + effects[found].sum() for found in _features(texts, buckets, lengths)]
+            return sigmoid(np.array(margins))
+
+        return compute
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add or replace `score`, the chance that the whole `text` is toxic, and `predicted`.
@@ -73,52 +106,74 @@ class ToxicityClassifier:
         `predicted` is 1 from a score of `threshold` on. Null and empty texts have no n-grams and
         get the score of the bias alone. Every row is scored on its own, repeated or not.
         """
-        buckets, effects, bias = self.buckets, self.effects, self.bias
+        scored = docs.withColumn("score", map_texts(F.col("text"), self.chances, pa.float64()))
+        return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
-        def compute(texts: list[bytes]) -> np.ndarray:
-            margins = [bias + effects[found].sum() for found in _features(texts, buckets)]
-            return sigmoid(np.array(margins))
 
-        scored = docs.withColumn("score", map_texts(F.col("text"), compute, pa.float64()))
-        return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+def cross_validate(
+    docs: DataFrame, labels: DataFrame, n_folds: int = 3, threshold: float = 0.5, **settings
+) -> DataFrame:
+    """How a fit with the given `settings` does on labelled documents that it hasn't seen.
+
+    Returns one row: `n_documents`, `n_toxic`, `n_found`, `n_false_alarms` and `log_loss`. Folds go
+    by text, so no document is judged by a model that has learned from its copy.
+    """
+    labelled = attach(docs.select("doc_id", "text"), known_labels(labels), "doc_id")
+    rows = materialize(labelled.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(n_folds))))
+
+    def scored(fold: int) -> DataFrame:
+        rest = rows.where(F.col("fold") != fold)
+        model = ToxicityClassifier.fit(rest, rest.select("doc_id", "label"), **settings)
+        return model.score(rows.where(F.col("fold") == fold), threshold)
+
+    folds = concurrently(docs.sparkSession, *(partial(scored, fold) for fold in range(n_folds)))
+    return reduce(DataFrame.union, folds).selectExpr(
+        "count(*) AS n_documents",
+        "count_if(label = 1) AS n_toxic",
+        "count_if(label = 1 AND predicted = 1) AS n_found",
+        "count_if(label = 0 AND predicted = 1) AS n_false_alarms",
+        "-avg(ln(greatest(if(label = 1, score, 1 - score), 1e-15))) AS log_loss",
+    )
 
 
-def ngram_buckets(text: bytes) -> Iterator[np.ndarray]:
+def ngram_buckets(text: bytes, lengths: range) -> Iterator[np.ndarray]:
     """The hash buckets of a text's n-grams, one array per length, without case or punctuation."""
     plain = f" {text.translate(PUNCTUATION_TO_SPACE).decode(errors='replace').casefold()} "
     codes = np.frombuffer(plain.encode("utf-32-le"), "<u4").astype(np.uint64)
     hashes = codes * GOLDEN
-    for length in range(2, LENGTHS.stop):
-        hashes = (hashes[:-1] + codes[length - 1 :]) * GOLDEN
-        if length in LENGTHS:
+    for length in range(1, lengths.stop):
+        if length > 1:
+            hashes = (hashes[:-1] + codes[length - 1 :]) * GOLDEN
+        if length in lengths:
             yield (hashes >> (64 - BUCKET_BITS)).view(np.int64)
 
 
-def _features(texts: list[bytes], buckets: np.ndarray) -> Iterator[np.ndarray]:
+def _features(texts: list[bytes], buckets: np.ndarray, lengths: range) -> Iterator[np.ndarray]:
     """For each text, the places in the ascending `buckets` of those that it has."""
     is_feature = np.zeros(1 << BUCKET_BITS, bool)
     is_feature[buckets] = True
     for text in texts:
-        found = np.concatenate([each[is_feature[each]] for each in ngram_buckets(text)])
+        found = np.concatenate([each[is_feature[each]] for each in ngram_buckets(text, lengths)])
         yield np.searchsorted(buckets, distinct(found)).astype(np.int32)
 
 
-def _count_ngrams(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(lengths: range, examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of a task's clean and toxic examples each bucket occurs."""
     counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
     for batch in examples:
         texts = chain.from_iterable(slices(batch["text"]))
         for text, label in zip(texts, batch["label"].to_pylist()):
             # An index that repeats is still raised only once.
-            counts[label][np.concatenate(list(ngram_buckets(text)))] += 1
+            counts[label][np.concatenate(list(ngram_buckets(text, lengths)))] += 1
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
 
-def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that tell the labels apart best, ascending, and the log of their rates' ratio."""
+def _log_count_ratios(examples: DataFrame, lengths: range) -> DataFrame:
+    """Every `bucket` with the log of its rates' `ratio`, and its `evidence` about the label."""
+    count = partial(_count_ngrams, lengths)
     counts = materialize(
-        examples.mapInArrow(_count_ngrams, "bucket bigint, clean int, toxic int")
+        examples.mapInArrow(count, "bucket bigint, clean int, toxic int")
         .groupBy("bucket")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )
@@ -128,24 +183,56 @@ def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarra
     unseen = 2 * SMOOTHING / (all_clean + all_toxic)
     clean, toxic = F.col("clean") / all_clean + unseen, F.col("toxic") / all_toxic + unseen
     both = (F.col("clean") + F.col("toxic")) / (all_clean + all_toxic) + unseen
-    evidence = F.col("toxic") * F.log(toxic / both) + F.col("clean") * F.log(clean / both)
+    gain = F.col("toxic") * F.log(toxic / both) + F.col("clean") * F.log(clean / both)
     ratio = F.log(toxic / clean)
-    best = counts.orderBy(F.desc(evidence * F.abs(ratio)), "bucket").limit(max_features)
-    table = best.select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
-    return table["bucket"].to_numpy(), table["ratio"].to_numpy()
-
-
-def _feature_lists(
-    examples: DataFrame, buckets: np.ndarray, max_entries: int
-) -> tuple[pa.ListArray, np.ndarray]:
-    """The features and labels of the examples, thinned by hash to about `max_entries` features."""
-    found = map_texts(F.col("text"), lambda texts: _features(texts, buckets), pa.list_(pa.int32()))
-    key = F.xxhash64("text", "label").alias("key")
-    rows = materialize(examples.select(key, "label", found.alias("features")))
+    return counts.select("bucket", ratio.alias("ratio"), (gain * F.abs(ratio)).alias("evidence"))
+
+
+def _leading(ratios: DataFrame, by: str, count: int) -> DataFrame:
+    return ratios.orderBy(F.desc(by), "bucket").limit(count).select("bucket", "ratio")
+
+
+def _affordable(
+    examples: DataFrame, buckets: np.ndarray, lengths: range, max_entries: int
+) -> tuple[DataFrame, pa.ListArray, np.ndarray]:
+    """The examples, thinned by hash to about `max_entries` features, their features and labels."""
+    find = partial(_features, buckets=buckets, lengths=lengths)
+    found = map_texts(F.col("text"), find, pa.list_(pa.int32()))
+    rows = materialize(examples.select("key", "label", found.alias("features")))
     n_rows, n_entries = rows.selectExpr("count(*)", "sum(size(features))").first()
-    affordable = max(n_rows * max_entries // max(n_entries, 1), 1)
-    table = bounded_sample(rows, affordable, "key").toArrow().sort_by("key")
-    return table["features"].combine_chunks(), table["label"].to_numpy()
+    if n_entries > max_entries:
+        rows = materialize(bounded_sample(rows, max(n_rows * max_entries // n_entries, 1), "key"))
+        examples = attach(examples, rows.select("key"), "key", "left_semi")
+    table = rows.toArrow().sort_by("key")
+    return examples, table["features"].combine_chunks(), table["label"].to_numpy()
+
+
+def _pulling(
+    model: ToxicityClassifier, examples: DataFrame, n_rows: int, ratios: DataFrame, penalty: float
+) -> DataFrame:
+    """The `ratios` whose `pull`, the loss that a unit of weight would save, beats the penalty."""
+    steepest = ratios.agg(F.max(F.abs("ratio"))).first()[0] or 1
+    # Errors are added up in whole units, which gives the same sums in any order. All roundings
+    # together shift a pull by less than half the tolerance.
+    unit = TOLERANCE * penalty / (steepest * n_rows)
+    chances, lengths = model.chances, model.lengths
+
+    def add_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 << BUCKET_BITS, np.int64)
+        for batch in batches:
+            labels = iter(batch["label"].to_pylist())
+            for texts in slices(batch["text"]):
+                for text, chance, label in zip(texts, chances(texts), labels):
+                    held = np.concatenate(list(ngram_buckets(text, lengths)))
+                    sums[held] += round((label - chance) / unit)
+        seen = np.flatnonzero(sums)
+        yield pa.record_batch({"bucket": seen, "error": sums[seen]})
+
+    errors = examples.mapInArrow(add_errors, "bucket bigint, error bigint")
+    both = errors.unionByName(ratios.select("bucket", "ratio"), allowMissingColumns=True)
+    pull = (F.sum("error") * unit * F.max("ratio")).alias("pull")
+    pulls = both.groupBy("bucket").agg(F.max("ratio").alias("ratio"), pull)
+    return pulls.where(F.col("pull") > (1 + TOLERANCE) * penalty)
 
 
 def _fit_effects(

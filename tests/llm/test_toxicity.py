@@ -1,13 +1,14 @@
 """The classifier finds insults it has seen, in new forms and texts. The insults are made up."""
 
 import re
-from math import exp
+from collections import Counter
+from math import exp, log
 from random import Random
 
 import pytest
 
 from ratecraft.llm.batches import GOLDEN
-from ratecraft.llm.toxicity import BUCKET_BITS, ToxicityClassifier
+from ratecraft.llm.toxicity import BUCKET_BITS, ToxicityClassifier, cross_validate
 from tests.llm import made_up
 from tests.llm.made_up import DOCUMENTS, LABELS
 
@@ -18,6 +19,17 @@ def is_toxic(number):
     return int(number % 5 == 0)
 
 
+def plain_buckets(text):
+    def bucket(ngram):
+        value = 0
+        for character in ngram:
+            value = (value + ord(character)) * int(GOLDEN) % 2**64
+        return value >> 64 - BUCKET_BITS
+
+    plain = re.sub(r"[^0-9A-Za-z\x80-\uffff]", " ", f" {text or ''} ").casefold()
+    return {bucket(plain[at : at + n]) for n in (4, 5, 6) for at in range(len(plain) - n + 1)}
+
+
 @pytest.fixture(scope="module")
 def docs(frame):
     random, rows = Random(8), []
@@ -51,10 +63,32 @@ def test_held_out_documents(classifier, docs):
 
 
 def test_tight_bounds_still_learn(docs, labels):
-    bounded = ToxicityClassifier.fit(docs, labels, 250, max_features=100, max_entries=500)
+    bounded = ToxicityClassifier.fit(docs, labels, 250, max_entries=500, features_per_round=100)
     assert len(bounded.buckets) <= 100 and held_out_accuracy(bounded, docs) >= 0.95
 
 
+def test_no_useful_ngram_is_left_out_however_few_are_tried_first(docs, labels):
+    model = ToxicityClassifier.fit(docs.where("doc_id < 400"), labels, features_per_round=4)
+    assert len(model.buckets) > 4 and held_out_accuracy(model, docs) >= 0.99
+    counts, errors = [Counter(), Counter()], Counter()
+    for row in model.score(docs.where("doc_id < 400").select("doc_id", "text").distinct()).collect():
+        counts[is_toxic(row.doc_id)].update(held := plain_buckets(row.text))
+        errors.update(dict.fromkeys(held, is_toxic(row.doc_id) - row.score))
+    totals = [each.total() for each in counts]
+
+    def ratio(bucket):
+        clean, toxic = (each[bucket] / n + 2 / sum(totals) for each, n in zip(counts, totals))
+        return log(toxic / clean)
+
+    assert max(error * ratio(bucket) for bucket, error in errors.items()) <= 1.15 * 0.5
+
+
+def test_cross_validation_judges_every_labelled_row_once(docs, labels):
+    report = cross_validate(docs, labels, n_folds=2).first()
+    assert (report.n_documents, report.n_toxic, report.n_false_alarms) == (402, 81, 0)
+    assert report.n_found >= 78 and report.log_loss < 0.05
+
+
 def test_one_insult_shows_at_the_end_of_a_very_long_text(frame, classifier):
     long = made_up.prose(Random(9), 100_000)
     scored = classifier.score(frame(DOCUMENTS, [(0, long), (1, f"{long} **BLORGISH!!")]))
@@ -80,15 +114,7 @@ def test_no_rows_and_no_ngrams(frame, labels):
 
 
 def test_scores_equal_a_plain_sum_over_distinct_ngrams(classifier, docs):
-    def bucket(ngram):
-        value = 0
-        for character in ngram:
-            value = (value + ord(character)) * int(GOLDEN) % 2**64
-        return value >> 64 - BUCKET_BITS
-
     effects = dict(zip(classifier.buckets, classifier.effects))
     for row in classifier.score(docs.where("doc_id > 570")).collect():
-        plain = re.sub(r"[^0-9A-Za-z\x80-\uffff]", " ", f" {row.text or ''} ").casefold()
-        ngrams = (plain[at : at + n] for n in (4, 5, 6) for at in range(len(plain) - n + 1))
-        margin = classifier.bias + sum(effects.get(each, 0) for each in set(map(bucket, ngrams)))
+        margin = classifier.bias + sum(effects.get(each, 0) for each in plain_buckets(row.text))
         assert row.score == pytest.approx(1 / (1 + exp(-margin)))
