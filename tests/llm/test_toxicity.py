@@ -71,7 +71,8 @@ def test_no_useful_ngram_is_left_out_however_few_are_tried_first(docs, labels):
     model = ToxicityClassifier.fit(docs.where("doc_id < 400"), labels, features_per_round=4)
     assert len(model.buckets) > 4 and held_out_accuracy(model, docs) >= 0.99
     counts, errors = [Counter(), Counter()], Counter()
-    for row in model.score(docs.where("doc_id < 400").select("doc_id", "text").distinct()).collect():
+    examples = docs.where("doc_id < 400").select("doc_id", "text").distinct()
+    for row in model.score(examples).collect():
         counts[is_toxic(row.doc_id)].update(held := plain_buckets(row.text))
         errors.update(dict.fromkeys(held, is_toxic(row.doc_id) - row.score))
     totals = [each.total() for each in counts]
