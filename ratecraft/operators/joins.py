@@ -1,37 +1,52 @@
 """Joins that split their hot keys over many tasks."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from ratecraft.runtime import materialize, task_count
+from ratecraft.runtime import task_count
+from ratecraft.sources.sizes import is_small
 
 MAX_HOT_KEYS = 1000
 MIN_HOT_ROWS = 5000
 GROUP_SLICE = 512
 
 Keys = str | Sequence[str]
+HotKeys = Callable[[tuple[str, ...]], DataFrame | None]
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+def hot_keys_of(rows: DataFrame) -> HotKeys:
+    """The frequent keys of `rows`, counted when a join first needs them and then remembered."""
+    return cache(partial(_hot_keys, rows))
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Join `rows`, in which a key may be very frequent, to a `table` with few rows per key.
 
     A small table is joined as it is, and Spark broadcasts it once it has checked its size.
     Otherwise the rows of each hot key are salted, and the table's rows for those keys alone are
     repeated per salt. `how` is "inner", "left", "left_semi" or "left_anti". The columns of `rows`
     stay in front.
+
+    Finding the hot keys takes a pass over `rows`. To join a table or parts of it repeatedly, pass
+    its `hot_keys_of` each time. They decide only how the work is spread, never the result.
     """
-    return lookup_all(rows, [(table, on)], how)
+    return lookup_all(rows, [(table, on)], how, hot_keys)
 
 
 def lookup_all(
-    rows: DataFrame, tables: Iterable[tuple[DataFrame, Keys]], how: str = "inner"
+    rows: DataFrame,
+    tables: Iterable[tuple[DataFrame, Keys]],
+    how: str = "inner",
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """`lookup` in several tables. Hot keys are counted on `rows`, so no join runs twice."""
-    hot_keys = cache(partial(_hot_keys, rows))
+    hot_keys = hot_keys or hot_keys_of(rows)
     joined = rows
     for table, on in tables:
         keys, columns = [on] if isinstance(on, str) else list(on), joined.columns
@@ -133,23 +148,10 @@ def _every_slice(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count.cast("int") - 1))
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether the table, or all that it is derived from, is under the broadcast threshold."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    planning = table._jdf.queryExecution()
-    sources = planning.analyzed().collectLeaves()
-    source_bytes = sum(_estimated_bytes(sources.apply(i)) for i in range(sources.size()))
-    return source_bytes <= limit or _estimated_bytes(planning.optimizedPlan()) <= limit
-
-
-def _estimated_bytes(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))
-
-
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """At most `MAX_HOT_KEYS` frequent keys, with the number of salts for each; None if none."""
     salts = F.least(F.ceil(F.col("count") / MIN_HOT_ROWS), F.lit(4 * task_count(rows.sparkSession)))
-    hot = materialize(
+    hot = (
         rows.groupBy(*keys)
         .count()
         .where(F.col("count") > MIN_HOT_ROWS)
@@ -157,4 +159,5 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .limit(MAX_HOT_KEYS)
         .select(F.struct(*keys).alias("_key"), salts.alias("_salts"))
     )
-    return None if hot.isEmpty() else hot
+    found = hot.toArrow()
+    return rows.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None

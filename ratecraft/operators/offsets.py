@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.operators.cleaning import PAIR
-from ratecraft.operators.joins import lookup
+from ratecraft.operators.joins import HotKeys, hot_keys_of, lookup
 from ratecraft.operators.profiling import mean_rating
 from ratecraft.runtime import materialize
 
@@ -25,10 +25,10 @@ def fit_offsets(ratings: DataFrame, damping: float = 10.0, tolerance: float = 1e
     """Minimise `Σ(rating − mean − user offset − item offset)² + damping·Σoffset²`."""
     mean = mean_rating(ratings)
     centered = ratings.select(*PAIR, (F.col("rating") - F.lit(mean)).alias("value"))
-    items = _item_offsets(centered, damping, tolerance)
-    left_over = lookup(centered, items.select("item_id", "offset"), "item_id").selectExpr(
-        "user_id", "value - offset AS value"
-    )
+    hot_keys = hot_keys_of(ratings)
+    items = _item_offsets(centered, damping, tolerance, hot_keys)
+    with_items = lookup(centered, items.select("item_id", "offset"), "item_id", hot_keys=hot_keys)
+    left_over = with_items.selectExpr("user_id", "value - offset AS value")
     return Offsets(mean, _user_offsets(left_over, damping), items)
 
 
@@ -39,24 +39,27 @@ def _user_offsets(values: DataFrame, damping: float) -> DataFrame:
     )
 
 
-def _unexplained(values: DataFrame, damping: float) -> DataFrame:
+def _unexplained(values: DataFrame, damping: float, hot_keys: HotKeys) -> DataFrame:
     """Per item, the `rest` of `value` that its raters' offsets don't absorb."""
     offsets = _user_offsets(values, damping).select("user_id", "offset")
     return (
-        lookup(values, offsets, "user_id")
+        lookup(values, offsets, "user_id", hot_keys=hot_keys)
         .groupBy("item_id")
         .agg(F.count("*").alias("n_ratings"), F.expr("sum(value - offset) AS rest"))
     )
 
 
-def _item_offsets(centered: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def _item_offsets(
+    centered: DataFrame, damping: float, tolerance: float, hot_keys: HotKeys
+) -> DataFrame:
     """Solve the linear system that remains when the user offsets are eliminated.
 
     Preconditioned conjugate gradients need a fraction of the passes that alternating means do.
     This form (Chronopoulos and Gear, 1989) takes one pass and one reduction per step. Each item
     keeps its `residual`, the search `direction`, and the system's `response` to that direction.
     """
-    state = materialize(_unexplained(centered, damping).withColumnRenamed("rest", "residual"))
+    rests = _unexplained(centered, damping, hot_keys)
+    state = materialize(rests.withColumnRenamed("rest", "residual"))
     state = state.withColumns(dict.fromkeys(["offset", "direction", "response"], F.lit(0.0)))
     probe = F.col("residual") / (F.col("n_ratings") + damping)
     probe_response = F.col("rest") + damping * probe
@@ -64,7 +67,8 @@ def _item_offsets(centered: DataFrame, damping: float, tolerance: float) -> Data
 
     for _ in range(MAX_STEPS):
         probes = state.select("item_id", probe.alias("value"))
-        rests = _unexplained(lookup(centered.select(*PAIR), probes, "item_id"), damping)
+        probed = lookup(centered.select(*PAIR), probes, "item_id", hot_keys=hot_keys)
+        rests = _unexplained(probed, damping, hot_keys)
         state = materialize(state.join(rests.select("item_id", "rest"), "item_id"))
         size, curvature, largest = state.agg(
             F.sum(probe * F.col("residual")), F.sum(probe * probe_response), F.max(F.abs(probe))

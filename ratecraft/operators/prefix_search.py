@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.functions.scores import rounded
-from ratecraft.operators.joins import lookup
+from ratecraft.operators.joins import HotKeys, hot_keys_of, lookup
 from ratecraft.operators.ordering import top_k
 from ratecraft.operators.partners import ASK, Tails, best_partners
 from ratecraft.operators.similarity import Profiles, by_similarity, cosine
@@ -82,6 +82,8 @@ def search_by_prefixes(
         return Found(meet(asks), 0)
 
     probes, lists = in_pools(crowded, asks), in_pools(crowded, members)
+    # Both only lose rows as the search deepens, so one count of each serves every depth.
+    hot_probes, hot_lists = hot_keys_of(probes), hot_keys_of(lists)
     id_type = type_of(cells, "other")
     start, stop, n_read, best = 0, FIRST_DEPTH_PER_NEIGHBOR * k, 0, None
     while True:
@@ -91,7 +93,7 @@ def search_by_prefixes(
         best, bounded = concurrently(
             cells.sparkSession,
             lambda: materialize(_merged(best, meet(asks, *groups), k)),
-            lambda: materialize(_with_bounds(probes, lists, heads)),
+            lambda: materialize(_with_bounds(probes, lists, heads, hot_probes, hot_lists)),
         )
         undecided = _undecided(bounded.where(F.col("length") == stop), best, k, is_close_enough)
         probes, (n_new,) = concurrently(
@@ -103,7 +105,7 @@ def search_by_prefixes(
         if probes.isEmpty():
             log.info("Read %d entries of crowded groups, %d deep at most.", n_read, stop)
             return Found(best, n_read)
-        still_read = lookup(lists, probes.select(*LIST).distinct(), LIST, "left_semi")
+        still_read = lookup(lists, probes.select(*LIST).distinct(), LIST, "left_semi", hot_lists)
         asks, lists = materialize_all(probes.select(*ASK).distinct(), still_read)
         start, stop = stop, stop * DEEPENING
 
@@ -142,7 +144,9 @@ def _merged(earlier: DataFrame | None, later: DataFrame, k: int) -> DataFrame:
     return top_k(both, ASK, by_similarity(), k).select(later.columns)
 
 
-def _with_bounds(probes: DataFrame, lists: DataFrame, heads: DataFrame) -> DataFrame:
+def _with_bounds(
+    probes: DataFrame, lists: DataFrame, heads: DataFrame, hot_probes: HotKeys, hot_lists: HotKeys
+) -> DataFrame:
     """Add the `length` of the head that a probe has read, and what lies beyond it.
 
     A member there either has the reach of the head's end, so a similarity of `bound` at most and an
@@ -154,13 +158,14 @@ def _with_bounds(probes: DataFrame, lists: DataFrame, heads: DataFrame) -> DataF
         F.max_by("entity", "rank").alias("last_id"),
     )
     lower = F.when(F.col("reach") < F.col("end_reach"), F.col("reach"))
-    steps = lookup(lists, ends, LIST).groupBy(*ends.columns).agg(F.max(lower).alias("lower_reach"))
+    ended = lookup(lists, ends, LIST, hot_keys=hot_lists)
+    steps = ended.groupBy(*ends.columns).agg(F.max(lower).alias("lower_reach"))
 
     def at_most(reach: str) -> Column:
         return cosine(F.col("reach") * F.col(reach) + 2 * 10.0**-LEVEL_DECIMALS)
 
     bounds = {"bound": at_most("end_reach"), "below": at_most("lower_reach")}
-    return lookup(probes, steps, LIST).withColumns(bounds)
+    return lookup(probes, steps, LIST, hot_keys=hot_probes).withColumns(bounds)
 
 
 def _undecided(

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.arrays import runs
-from ratecraft.operators.joins import is_small, lookup
+from ratecraft.operators.joins import lookup
 from ratecraft.runtime import materialize, task_count
+from ratecraft.sources.sizes import is_small
 
 TILE = ["cell", "tile"]
 TILES_PER_CORE = 3

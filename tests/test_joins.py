@@ -1,5 +1,7 @@
 """Joins give the plain result, and no task gets a whole hot key."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,6 +33,25 @@ def test_lookup_spreads_a_key_with_half_of_the_rows(spark, skewed):
     assert largest_share(joins.lookup(skewed, spark.range(1000).toDF("key"), "key")) < 0.3
 
 
+def test_one_count_of_hot_keys_serves_every_part_of_a_table(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "_hot_keys", counting := Mock(wraps=joins._hot_keys))
+    hot_keys, table = joins.hot_keys_of(skewed), spark.range(1000).toDF("key")
+    assert not counting.called
+    for part in (skewed, skewed.where("id % 3 = 0")):
+        joined = joins.lookup(part, table, "key", hot_keys=hot_keys)
+        assert joined.count() == part.join(table, "key").count()
+        assert largest_share(joined) < 0.3
+    assert counting.call_count == 1
+
+
+def test_hot_keys_of_other_rows_leave_the_result_as_it_is(spark, skewed):
+    keys = ["string(key) AS name", "unhex(md5(string(key))) AS digest", "key > 3 AS flag"]
+    rows, on = spark.range(20).toDF("key").selectExpr("key", *keys), ["name", "digest", "flag"]
+    table = rows.where("key % 2 = 1").withColumnRenamed("key", "value")
+    joined = joins.lookup(rows, table, on, "left", joins.hot_keys_of(skewed.selectExpr(*keys)))
+    assert_same_rows(joined, rows.join(table, on, "left").select(joined.columns))
+
+
 def test_join_groups_cuts_a_large_group_into_squares(spark):
     left = spark.range(3000).selectExpr("id AS a", "if(id < 2900, 0, id) AS key")
     right = spark.range(3100).selectExpr("id AS b", "if(id < 2000, 0, id) AS key")
