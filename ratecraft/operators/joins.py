@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from ratecraft.runtime import task_count
+from ratecraft.runtime import materialize, task_count
 from ratecraft.sources.sizes import is_small
 
 MAX_HOT_KEYS = 1000
@@ -151,7 +151,7 @@ def _every_slice(count: Column) -> Column:
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """At most `MAX_HOT_KEYS` frequent keys, with the number of salts for each; None if none."""
     salts = F.least(F.ceil(F.col("count") / MIN_HOT_ROWS), F.lit(4 * task_count(rows.sparkSession)))
-    hot = (
+    hot = materialize(
         rows.groupBy(*keys)
         .count()
         .where(F.col("count") > MIN_HOT_ROWS)
@@ -159,5 +159,4 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .limit(MAX_HOT_KEYS)
         .select(F.struct(*keys).alias("_key"), salts.alias("_salts"))
     )
-    found = hot.toArrow()
-    return rows.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
+    return None if hot.isEmpty() else hot
