@@ -3,11 +3,16 @@
 The products of a group grow with the square of its size, and only a few of them end up in a
 list. So groups are packed into arrays and sent once to each tile of entities that touches them,
 and only the best partners leave the task. An entity too large for a tile takes salted joins.
+
+With many tiles, though, a group travels once for nearly each of its members, which is a cell per
+product. Wherever it moves fewer cells, blocks of whole vectors meet in a grid instead.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +20,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.functions.arrays import best_places, positions, stacked, unfolded
+from ratecraft.functions.arrays import ENTRIES_PER_STEP, best_of_runs, portions, positions, unfolded
 from ratecraft.functions.voting import SIMILARITY_UNITS, Cells
 from ratecraft.operators.joins import lookup
 from ratecraft.operators.ordering import top_k
 from ratecraft.operators.similarity import Profiles, as_neighbors, by_similarity, cosine, products
-from ratecraft.operators.tiles import TILE, Tile, TileSize, Tiling, block_of, packed
-from ratecraft.runtime import materialize, schema_of, task_count, type_of
+from ratecraft.operators.tiles import (
+    ROWS_PER_PACK,
+    TILE,
+    TILES_PER_CORE,
+    Tile,
+    TileSize,
+    Tiling,
+    block_of,
+    packed,
+    tile_grid,
+)
+from ratecraft.runtime import materialize, materialize_all, schema_of, task_count, type_of
 
 ASK = ["entity", "pool"]
+CELL = ["entity", "other", "weight"]
 
 
 @dataclass(frozen=True)
@@ -41,6 +57,21 @@ class Tails:
         return None if mean_length is None else cls(packs, mean_length)
 
 
+class Party(NamedTuple):
+    """One side of a tile: its `cells`, the `hub_weights` of their `owners`, and packed `tails`."""
+
+    cells: Cells
+    owners: pa.Array
+    hub_weights: pa.ListArray
+    tails: pa.StructArray | None
+
+    def hub_matrix(self, entities: pa.Array) -> np.ndarray:
+        matrix = np.zeros((len(entities), len(self.hub_weights[0])))
+        flat = self.hub_weights.flatten().to_numpy()
+        matrix[positions(self.owners, entities)] = flat.reshape(len(self.owners), matrix.shape[1])
+        return matrix
+
+
 def best_partners(
     profiles: Profiles,
     asking: DataFrame,
@@ -56,16 +87,26 @@ def best_partners(
     they agree in `pool` and `other`. With `positive_others`, the entity itself and partners
     without positive similarity are left out. Adds `rank`, `neighbor` and `similarity`.
     """
-    loads = asking.groupBy(*ASK).agg(F.sum("group_size").alias("load"))
-    asking = materialize(lookup(asking, loads, ASK))
+    measures = F.sum("group_size").alias("load"), F.count("*").alias("length")
+    asking = materialize(lookup(asking, asking.groupBy(*ASK).agg(*measures), ASK))
     fits = F.col("load") <= size.row_load
     ordinary_load = F.zeroifnull(F.sum(F.when(fits, F.col("group_size"))))
     load, n_oversized = asking.agg(ordinary_load, F.count_if(~fits)).first()
 
     n_tiles = task_count(asking.sparkSession, load * (tails.mean_length if tails else 1), size.load)
-    tiling = _tiled(asking.where(fits), offered, n_tiles, tails)
-    ranked = f"rank int, neighbor {type_of(offered, 'entity')}, similarity double"
-    best = tiling.map(partial(_in_tile, k, positive_others), f"{schema_of(asking, *ASK)}, {ranked}")
+    schema = f"{schema_of(asking, *ASK)}, neighbor array<{type_of(offered, 'entity')}>"
+    schema += ", units array<int>"
+    if grid := _grid_if_lighter(asking.where(fits), offered, load, size, tails):
+        lists = _merged(grid.map(partial(_in_grid, k, positive_others), schema), k, grid.n_tasks)
+    else:
+        tiling = _tiled(asking.where(fits), offered, n_tiles, tails)
+        lists = tiling.map(partial(_in_tile, k, positive_others), schema)
+    best = lists.select(*ASK, F.posexplode(F.arrays_zip("neighbor", "units"))).select(
+        *ASK,
+        (F.col("pos") + 1).alias("rank"),
+        "col.neighbor",
+        (F.col("col.units") / SIMILARITY_UNITS).alias("similarity"),
+    )
     if not n_oversized:
         return best
 
@@ -95,7 +136,7 @@ def _with_tail_dots(dots: DataFrame, tails: Tails) -> DataFrame:
 def _tiled(asking: DataFrame, offered: DataFrame, n_tiles: int, tails: Tails | None) -> Tiling:
     """Tiles of whole entities, each with the packed groups that its cells lie in."""
     place = {"cell": F.col("pool"), "tile": block_of("entity", n_tiles)}
-    cells = asking.withColumns(place).drop("load", "group_size")
+    cells = asking.withColumns(place).drop("load", "length", "group_size")
     tiling = Tiling({"asking": cells}, n_tiles)
     members = offered.withColumnRenamed("pool", "cell")
     groups = packed(members, ["cell", "other"], "group_size", ["entity", "weight", "hub_weights"])
@@ -107,20 +148,68 @@ def _tiled(asking: DataFrame, offered: DataFrame, n_tiles: int, tails: Tails | N
     return tiling.adding(tables)
 
 
+def _grid_if_lighter(
+    asking: DataFrame, offered: DataFrame, load: int, size: TileSize, tails: Tails | None
+) -> Tiling | None:
+    """Each block of askers with each block of their pool, if that moves under `load` cells."""
+    spark = asking.sparkSession
+    if load <= task_count(spark) * size.load:
+        return None
+    lengths = materialize(offered.groupBy(*ASK).agg(F.count("*").alias("length")))
+    n_offered, longest = lengths.agg(F.sum("length"), F.max("length")).first()
+    if not n_offered or longest > size.load:
+        return None
+    n_asking, n_columns = asking.count(), math.ceil(n_offered / size.load)
+    n_rows = math.ceil(max(n_asking / size.load, TILES_PER_CORE * task_count(spark) / n_columns))
+    n_moved = n_asking * n_columns + n_offered * n_rows
+    if n_moved >= load:
+        return None
+
+    long = materialize(lengths.where(F.col("length") > ROWS_PER_PACK))
+    offered = lookup(offered, long, ASK, "left").fillna({"length": 1})
+    vectors = materialize_all(*(_vector_packs(cells, tails) for cells in (asking, offered)))
+    n_copiers = task_count(spark, n_moved, 2 * size.load)
+    sides = (
+        packs.repartition(n_copiers, *ASK).withColumn(name, F.col("entity"))
+        for packs, name in zip(vectors, ("query_id", "candidate_id"))
+    )
+    grid = tile_grid(*sides, TileSize(size.load, size.load, size.load))
+    unused = "query_id", "candidate_id", "load"
+    return grid.adding({name: rows.drop(*unused) for name, rows in grid.tables.items()})
+
+
+def _vector_packs(cells: DataFrame, tails: Tails | None) -> DataFrame:
+    """Each entity's cells as packs, with further ones that are marked `is_tail`."""
+    hub_weights = F.first("hub_weights").alias("hub_weights")
+    packs = packed(cells, ASK, "length", ["other", "weight"], hub_weights)
+    packs = packs.withColumn("is_tail", F.lit(False))
+    if tails:
+        theirs = lookup(cells.select(*ASK).distinct(), tails.packs, "entity")
+        marks = {"hub_weights": F.array().cast("array<double>"), "is_tail": F.lit(True)}
+        packs = packs.unionByName(theirs.withColumns(marks))
+    return packs.withColumns({"cell": F.col("pool"), "load": F.size("other")})
+
+
+def _merged(lists: DataFrame, k: int, n_tasks: int) -> DataFrame:
+    """The `k` best of the lists that an ask got from the blocks of its pool."""
+    entries = F.expr("zip_with(units, neighbor, (u, n) -> named_struct('lack', -u, 'neighbor', n))")
+    best = F.slice(F.sort_array(F.flatten(F.collect_list(entries))), 1, k).alias("best")
+    merged = lists.repartition(n_tasks, *ASK).groupBy(*ASK).agg(best)
+    return merged.selectExpr(*ASK, "best.neighbor", "transform(best.lack, lack -> -lack) AS units")
+
+
 def _tail_dots(
-    tile: Tile, entities: pa.Array, partners: pa.Array
-) -> Callable[[int, np.ndarray], np.ndarray | float]:
-    """A function that gives the tails' part of one entity's dot products with some partners."""
-    if not len(tile.get("tails", ())):
-        return lambda row, met: 0.0
-    cells = Cells(*unfolded(tile["tails"], "entity", "other", "weight"))
-    axes = pc.unique(cells.other)
-    own, theirs = cells.by_entity(entities, axes), cells.by_entity(partners, axes)
+    asking: Party, offered: Party, entities: pa.Array, partners: pa.Array
+) -> tuple[np.ndarray, Callable[[int, np.ndarray], np.ndarray] | None]:
+    """Which entities have a tail, and a function for its part of their dots with some partners."""
+    if not (asking.tails and offered.tails):
+        return np.zeros(len(entities), bool), None
+    own, theirs = (Cells(*unfolded(party.tails, *CELL)) for party in (asking, offered))
+    axes = pc.unique(pa.concat_arrays([own.other, theirs.other]))
+    own, theirs = own.by_entity(entities, axes), theirs.by_entity(partners, axes)
     spread = np.zeros(len(axes))
 
-    def dots(row: int, met: np.ndarray) -> np.ndarray | float:
-        if not own.lengths[row]:
-            return 0.0
+    def dots(row: int, met: np.ndarray) -> np.ndarray:
         own_axes, weights = own.row(row)
         entries, lengths = theirs.entries(met)
         spread[own_axes] = weights
@@ -128,52 +217,67 @@ def _tail_dots(
         spread[own_axes] = 0
         return np.bincount(np.arange(len(met)).repeat(lengths), terms, len(met))
 
-    return dots
+    return own.lengths > 0, dots
 
 
 def _in_tile(k: int, positive_others: bool, tile: Tile) -> Iterator[pa.RecordBatch]:
-    asking = tile["asking"]
-    own = Cells(asking.field("entity"), asking.field("other"), asking.field("weight"))
-    *peers, peer_hubs = unfolded(tile["groups"], "entity", "other", "weight", "hub_weights")
-    peers = Cells(*peers)
-    entities, axes = pc.unique(own.entity), pc.unique(own.other)
-    # Partners stand in id order, so a tie that goes to the lower place goes to the lower id.
-    partners = pc.unique(peers.entity).sort()
-    vectors, groups = own.by_entity(entities, axes), peers.by_other(axes, partners)
+    rows, tails = tile["asking"], tile.get("tails")
+    own = Cells(*map(rows.field, CELL))
+    *peers, peer_hubs = unfolded(tile["groups"], *CELL, "hub_weights")
+    if len(peer_hubs):
+        asking = Party(own, own.entity, rows.field("hub_weights"), tails)
+        offered = Party(Cells(*peers), peers[0], peer_hubs, tails)
+        yield from _best_lists(k, positive_others, rows.field("pool")[0], asking, offered)
 
-    def hub_matrix(weights: pa.ListArray, owners: pa.Array, rows: pa.Array) -> np.ndarray:
-        matrix = np.zeros((len(rows), len(asking.field("hub_weights")[0])))
-        flat = weights.flatten().to_numpy()
-        matrix[positions(owners, rows)] = flat.reshape(len(owners), matrix.shape[1])
-        return matrix
 
-    own_hubs = hub_matrix(asking.field("hub_weights"), own.entity, entities)
-    partner_hubs = hub_matrix(peer_hubs, peers.entity, partners)
-    tail_dots = _tail_dots(tile, entities, partners)
-    slots = np.empty(len(partners), np.intp)
-    lists = []
-    for row, own_place in enumerate(positions(entities, partners)):
-        met, terms = groups.scaled(*vectors.row(row))
-        # One term of each partner becomes the slot in which all of that partner's terms add up.
-        slots[met] = term_numbers = np.arange(len(met))
-        slot_of = slots[met]
-        is_slot = slot_of == term_numbers
-        met = met[is_slot]
-        dots = np.bincount(slot_of, terms, len(terms))[is_slot] + partner_hubs[met] @ own_hubs[row]
-        similarity = np.rint((dots + tail_dots(row, met)) * SIMILARITY_UNITS) / SIMILARITY_UNITS
+def _in_grid(k: int, positive_others: bool, tile: Tile) -> Iterator[pa.RecordBatch]:
+    def party(packs: pa.StructArray) -> Party:
+        is_tail = packs.field("is_tail")
+        packs, tails = packs.filter(pc.invert(is_tail)), packs.filter(is_tail)
+        cells = Cells(*unfolded(packs, *CELL))
+        return Party(cells, packs.field("entity"), packs.field("hub_weights"), tails)
+
+    queries, candidates = tile["queries"], tile["candidates"]
+    if len(queries) and len(candidates):
+        pool = queries.field("pool")[0]
+        yield from _best_lists(k, positive_others, pool, party(queries), party(candidates))
+
+
+def _best_lists(
+    k: int, positive_others: bool, pool: pa.Scalar, asking: Party, offered: Party
+) -> Iterator[pa.RecordBatch]:
+    """A row per asker: its best partners as `neighbor`, and their similarities in `units`."""
+    entities, axes = pc.unique(asking.owners), pc.unique(asking.cells.other)
+    # Partners stand in id order, so a tie that goes to the lower place goes to the lower id.
+    partners = pc.unique(offered.owners).sort()
+    vectors, groups = asking.cells.by_entity(entities, axes), offered.cells.by_other(axes, partners)
+    own_hubs, partner_hubs = asking.hub_matrix(entities), offered.hub_matrix(partners)
+    has_tail, tail_dots = _tail_dots(asking, offered, entities, partners)
+    own_places = positions(entities, partners)
+    n_terms = np.add.reduceat(groups.lengths[vectors.columns], vectors.bounds[:-1])
+
+    for part in portions(n_terms + 1, ENTRIES_PER_STEP):
+        own, n_rows = slice(*vectors.bounds[[part.start, part.stop]]), part.stop - part.start
+        met, terms = groups.scaled(vectors.columns[own], vectors.values[own])
+        meetings = np.arange(n_rows).repeat(n_terms[part]) << 32 | met
+        meetings, slots = np.unique(meetings, return_inverse=True)
+        rows, met = meetings >> 32, meetings & 0xFFFFFFFF
+        dots = np.einsum("ij,ij->i", own_hubs[part][rows], partner_hubs[met])
+        dots += np.bincount(slots, terms, len(meetings))
+        for row in np.flatnonzero(has_tail[part]):
+            of_row = slice(*rows.searchsorted([row, row + 1]))
+            dots[of_row] += tail_dots(part.start + row, met[of_row])
+        units = np.rint(dots * SIMILARITY_UNITS)
         if positive_others:
-            wanted = (similarity > 0) & (met != own_place)
-            met, similarity = met[wanted], similarity[wanted]
-        best = best_places(similarity, met, k)
-        lists.append((row, met[best], similarity[best]))
-
-    rows, ranks, places, similarity = stacked(lists)
-    yield pa.record_batch(
-        {
-            "entity": entities.take(rows),
-            "pool": pa.repeat(asking.field("pool")[0], len(rows)),
-            "rank": ranks,
-            "neighbor": partners.take(places),
-            "similarity": similarity + 0.0,
-        }
-    )
+            wanted = np.flatnonzero((units > 0) & (met != own_places[part][rows]))
+            rows, met, units = rows[wanted], met[wanted], units[wanted]
+        rows, _, best = best_of_runs(units, np.bincount(rows, minlength=n_rows), k)
+        offsets = rows.searchsorted(np.arange(n_rows + 1)).astype(np.int32)
+        yield pa.record_batch(
+            {
+                "entity": entities[part],
+                "pool": pa.repeat(pool, n_rows),
+                "neighbor": pa.ListArray.from_arrays(offsets, partners.take(met[best])),
+                "units": pa.ListArray.from_arrays(offsets, units[best].astype(np.int32)),
+            }
+        )
