@@ -41,7 +41,7 @@ class CollaborativeModel:
 
     Attributes:
         entities: Per side, each trained id with `n_ratings`, `mean_rating` and `hub_weights`.
-        cells: One row per training rating, as `vectors.rating_cells` describes it.
+        cells: One row per training rating, from `vectors.rating_cells` and `with_weights`.
         supply: Gives the same ratings in the form that tiles are stocked from, packed on demand.
         mean_rating: Stands in for the mean of an id without training ratings.
         k: How many neighbours vote.
@@ -89,19 +89,26 @@ class CollaborativeModel:
             side: vectors.with_hub_weights(moments[side], ratings, side, shapes[other].hubs)
             for side, other in OPPOSITE.items()
         }
-        cells = materialize(vectors.rating_cells(ratings, entities))
+        cells = vectors.with_weights(materialize(vectors.rating_cells(ratings, entities)))
         supply = on_demand(partial(TileSupply.of, cells))
         return cls(entities, cells, supply, shapes, *overall, k, alpha)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CollaborativeModel":
         store = Store.holding(spark, folder, KIND)
-        by_user = store.read("user_packs")
-        supply = TileSupply(by_user, by_user, store.read("item_packs"))
+        entities = {side: store.read(f"{side}s") for side in SIDES}
+        cells, by_user = store.read("cells"), store.read("user_packs")
+        if "rating" in by_user.columns:
+            cells = vectors.with_weights(cells)
+            supply = partial(TileSupply, by_user, by_user, store.read("item_packs"))
+        else:
+            # Older saves hold weights where centres and norms are needed; their ids have those.
+            cells = vectors.with_weights(vectors.rating_cells(project_ratings(cells), entities))
+            supply = partial(TileSupply.of, cells)
         return cls(
-            entities={side: store.read(f"{side}s") for side in SIDES},
-            cells=store.read("cells"),
-            supply=lambda: supply,
+            entities=entities,
+            cells=cells,
+            supply=on_demand(supply),
             shapes={side: SideShape(**shape) for side, shape in store.facts["shapes"].items()},
             id_maps={side: store.read(f"{side}_map") for side in store.facts["id_maps"]},
             **{name: store.facts[name] for name in PARAMETERS},
@@ -113,7 +120,7 @@ class CollaborativeModel:
         if store.facts.get("n_ratings") and not (self.n_ratings or even_if_empty):
             raise ValueError(f"A model without ratings must not replace the one in {folder}.")
         tables = {
-            "cells": self.cells,
+            "cells": self.cells.drop(*vectors.WEIGHT_COLUMNS),
             "user_packs": self.supply().raters,
             "item_packs": self.supply().ballots,
             **{f"{side}s": table for side, table in self.entities.items()},

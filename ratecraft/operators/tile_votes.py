@@ -3,10 +3,14 @@
 Both sides of a prediction for user `u` and item `i` follow from two things: the ratings of `u`,
 and the ratings of everyone who rated `i`. A tile receives exactly these, once for all its pairs,
 so no table of similarities or of candidate neighbours is ever shuffled.
+
+In a large catalogue a rater travels once for nearly every item they rated. So ratings travel in a
+`RatingCode` of a few bytes, and the tile works out their weights.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,26 +19,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.arrays import unfolded
+from ratecraft.functions.pair_votes import PairPoll, Voters
 from ratecraft.functions.voting import Cells, Poll
 from ratecraft.operators.joins import lookup
-from ratecraft.operators.tiles import Tile, TileSize, Tiling, block_of, packed
+from ratecraft.operators.rating_codes import RatingCode
+from ratecraft.operators.tiles import TILE, Tile, TileSize, Tiling, block_of, packed
 from ratecraft.operators.vectors import ITEM, OPPOSITE, USER
 from ratecraft.runtime import materialize_all, schema_of, task_count, type_of
 
 # Answering this many pairs of one item takes about as long as shipping that item's raters.
 PAIRS_PER_SHIPMENT = 256
+# On each side, the weight of the rating `r` at place `n` of a user's pack.
+PACKED_WEIGHT = {
+    USER: "zeroifnull(try_divide(r - center, norm))",
+    ITEM: "zeroifnull(try_divide(r - item_center[n], item_norm[n]))",
+}
 
 
-def packs_of(cells: DataFrame, side: str, values: Sequence[str]) -> DataFrame:
+def packs_of(cells: DataFrame, side: str, values: Sequence[str], *shared: str) -> DataFrame:
     """Fold each user's or item's cells into parallel arrays. A long vector takes several rows.
 
     A pack's `load` counts the ratings that it brings into a tile: a user brings their own, and
     an item all those of its raters. Its `swing` is the most that its votes can shift a mean.
+    `shared` names the side's columns that are equal throughout a vector; a pack holds them once.
     """
     load = (F.count("*") if side == USER else F.sum("user_count")).alias("load")
     swing = F.max(F.abs(f"{OPPOSITE[side]}_residual")).alias("swing")
     columns = [f"{OPPOSITE[side]}_id", *values]
-    return packed(cells, [f"{side}_id"], f"{side}_count", columns, load, swing)
+    once = (F.max(f"{side}_{name}").alias(name) for name in shared)
+    return packed(cells, [f"{side}_id"], f"{side}_count", columns, load, swing, *once)
 
 
 def similarity_packs(similarities: DataFrame) -> DataFrame:
@@ -49,10 +62,12 @@ class TileSupply:
     """The ratings that tiles are stocked from.
 
     Attributes:
-        histories: Packs of the users that predictions are for, with `user_weight` if the user
-            side votes and `item_residual` if the item side does.
-        raters: Packs of all training users, with `user_weight` and `item_weight`.
-        ballots: Packs of each item's voters, with their `user_residual`.
+        histories: Packs of the users that predictions are for: like `raters`, or with only
+            `item_residual` if there are `similarities`.
+        raters: Packs of all training users, with `rating`, `item_center` and `item_norm`, and
+            with the user's own `center` and `norm`.
+        ballots: Packs of each item's voters, with their `user_residual`, and with the item's own
+            `center` and `norm`.
         similarities: If the item side alone votes, `similarity_packs` that replace the raters.
     """
 
@@ -64,11 +79,15 @@ class TileSupply:
     @classmethod
     def of(cls, cells: DataFrame) -> "TileSupply":
         by_user, by_item = materialize_all(
-            packs_of(cells, USER, ["user_weight", "item_weight", "item_residual"]),
-            packs_of(cells, ITEM, ["user_residual"]),
+            packs_of(cells, USER, ["rating", "item_center", "item_norm"], "center", "norm"),
+            packs_of(cells, ITEM, ["user_residual"], "center", "norm"),
         )
         return cls(by_user, by_user, by_item)
 
+    @cached_property
+    def code(self) -> RatingCode:
+        return RatingCode.of(self.raters) if self.similarities is None else RatingCode()
+
     def measures(self, side: str) -> DataFrame:
         """The `load` and `swing` of each user or item, and the `length` of its packs."""
         packs, members = (self.histories, "item_id") if side == USER else (self.ballots, "user_id")
@@ -82,17 +101,29 @@ class TileSupply:
 
     def stock(self, tiling: Tiling, users: str, items: str, sides: Sequence[str]) -> Tiling:
         """Add the ratings behind the `user_id` of table `users` and `item_id` of table `items`."""
-        own = [{USER: "user_weight", ITEM: "item_residual"}[side] for side in sides]
-        histories = self.histories.select("user_id", "item_id", *own)
-        tables = {"histories": tiling.packs_for(tiling.tables[users], histories, "user_id")}
-        return self.stock_items(tiling.adding(tables), items, sides)
+        if self.similarities is not None:
+            histories = self.histories.select("user_id", "item_id", "item_residual")
+            tables = {"histories": tiling.packs_for(tiling.tables[users], histories, "user_id")}
+            return self.stock_items(tiling.adding(tables), items, sides)
+        coded = ["user_id", "center", "norm", F.col("load").alias("length"), *self.code.columns()]
+        of_items = ["item_center", "item_norm"] if ITEM in sides else []
+        histories = self.histories.select(*coded, *of_items)
+        ballots = tiling.packs_for(tiling.tables[items], self.ballots, "item_id")
+        voters = ballots.withColumn("user_id", F.explode("user_id"))
+        tables = {
+            "histories": tiling.packs_for(tiling.tables[users], histories, "user_id"),
+            "raters": tiling.packs_for(voters, self.raters.select(coded), "user_id"),
+            "items": ballots.select(*TILE, "item_id", "center", "norm"),
+        }
+        return tiling.adding(tables)
 
     def stock_items(self, tiling: Tiling, items: str, sides: Sequence[str]) -> Tiling:
         """Add only the ratings behind the `item_id` of table `items`."""
         if self.similarities is not None:
             similarities = tiling.packs_for(tiling.tables[items], self.similarities, "item_id")
             return tiling.adding({"similarities": similarities})
-        raters = self.raters.select("user_id", "item_id", *(f"{side}_weight" for side in sides))
+        weights = (f"transform(rating, (r, n) -> {PACKED_WEIGHT[s]}) AS {s}_weight" for s in sides)
+        raters = self.raters.selectExpr("user_id", "item_id", *weights)
         ballots = tiling.packs_for(tiling.tables[items], self.ballots, "item_id")
         voters = ballots.withColumn("user_id", F.explode("user_id"))
         tables = {"raters": tiling.packs_for(voters, raters, "user_id")}
@@ -124,10 +155,17 @@ def nearest_in_tiles(
         "user_id", "item_id", F.lit(0).alias("cell"), tile.alias("tile")
     )
 
-    id_type = neighbor_type(pairs, sides)
+    id_type, code = neighbor_type(pairs, sides), supply.code
 
     def kernel(tile: Tile) -> Iterator[pa.RecordBatch]:
-        return (_nearest(tile, side, k, counts, id_type == "string") for side in sides)
+        if "similarities" in tile:
+            found = {ITEM: [_nearest_by_similarities(tile, k)]}
+        else:
+            poll = PairPoll(**tile, unfold=code.unfold)
+            found = {USER: poll.nearest_users(k), ITEM: poll.nearest_items(k)}
+        for side in sides:
+            for voters in found[side]:
+                yield _as_rows(tile["pairs"], side, voters, counts, id_type == "string")
 
     return supply.stock(Tiling({"pairs": placed}, n_blocks), "pairs", "pairs", sides).map(
         kernel,
@@ -142,42 +180,37 @@ def neighbor_type(pairs: DataFrame, sides: Sequence[str]) -> str:
     return types.pop() if len(types) == 1 else "string"
 
 
-def _nearest(tile: Tile, side: str, k: int, counts: Sequence[int], as_text: bool) -> pa.RecordBatch:
-    user_ids, item_ids = tile["pairs"].field("user_id"), tile["pairs"].field("item_id")
-    poll = _poll(tile, side, pc.unique(user_ids), pc.unique(item_ids))
-    asked = (user_ids, item_ids) if side == USER else (item_ids, user_ids)
-    rows, ranks, voters, similarity, residual = poll.nearest(*asked, k)
+def _as_rows(
+    pairs: pa.StructArray, side: str, found: Voters, counts: Sequence[int], as_text: bool
+) -> pa.RecordBatch:
+    user_ids, item_ids = pairs.field("user_id"), pairs.field("item_id")
+    rows, ranks, voters, similarity, residual = found
     if counts:
         firsts = np.flatnonzero(np.isin(ranks - 1, [0, *counts]))
         totals = np.add.reduceat(similarity * residual, firsts)
         similarity = np.add.reduceat(np.abs(similarity), firsts)
         residual = totals / np.where(similarity > 0, similarity, 1)
-        rows, ranks, voters = rows[firsts], ranks[firsts], voters[firsts]
+        rows, ranks, voters = rows[firsts], ranks[firsts], voters.take(firsts)
     return pa.record_batch(
         {
             "side": pa.repeat(side, len(rows)),
             "user_id": user_ids.take(rows),
             "item_id": item_ids.take(rows),
             "rank": ranks,
-            "neighbor_id": poll.voters.cast(pa.string() if as_text else asked[0].type).take(voters),
+            "neighbor_id": voters.cast(pa.string() if as_text else pairs.field(f"{side}_id").type),
             "similarity": similarity + 0.0,
             "residual": residual,
         }
     )
 
 
-def _poll(tile: Tile, side: str, users: pa.Array, items: pa.Array) -> Poll:
-    def cells(table: str, value: str) -> Cells:
-        return Cells(*unfolded(tile[table], f"{side}_id", f"{OPPOSITE[side]}_id", value))
-
-    if "similarities" in tile:
-        # Against unit vectors with a single entry, the dot products are the given similarities.
-        given = Cells(*unfolded(tile["similarities"], "item_id", "neighbor_id", "similarity"))
-        rated = pc.unique(given.other)
-        units = Cells(rated, rated, pa.repeat(1.0, len(rated)))
-        return Poll(items, users, given, units, cells("histories", "item_residual"))
-    peers = cells("raters", f"{side}_weight")
-    if side == USER:
-        own, ballots = cells("histories", "user_weight"), cells("ballots", "user_residual")
-        return Poll(users, items, own, peers, ballots)
-    return Poll(items, users, peers, peers, cells("histories", "item_residual"))
+def _nearest_by_similarities(tile: Tile, k: int) -> Voters:
+    # Against unit vectors with a single entry, the dot products are the given similarities.
+    given = Cells(*unfolded(tile["similarities"], "item_id", "neighbor_id", "similarity"))
+    rated = pc.unique(given.other)
+    units = Cells(rated, rated, pa.repeat(1.0, len(rated)))
+    ballots = Cells(*unfolded(tile["histories"], "item_id", "user_id", "item_residual"))
+    asked = tile["pairs"].field("item_id"), tile["pairs"].field("user_id")
+    poll = Poll(*map(pc.unique, asked), given, units, ballots)
+    rows, ranks, voters, similarity, residual = poll.nearest(*asked, k)
+    return rows, ranks, poll.voters.take(voters), similarity, residual

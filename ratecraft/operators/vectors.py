@@ -12,6 +12,8 @@ from ratecraft.runtime import concurrently
 USER, ITEM = SIDES = ("user", "item")
 OPPOSITE = {USER: ITEM, ITEM: USER}
 
+WEIGHT_COLUMNS = [f"{side}_{name}" for side in SIDES for name in ("residual", "weight")]
+
 MAX_HUBS = 8
 MIN_HUB_SIZE = 2000
 # A hub must account for this share of all products, to be worth a weight in every row.
@@ -77,16 +79,15 @@ def with_hub_weights(
 def rating_cells(ratings: DataFrame, entities: Mapping[str, DataFrame]) -> DataFrame:
     """Each rating as a cell of its user's vector and of its item's vector.
 
-    Per side it gets its `residual`, its `weight` in the unit vector, and that vector's `count`
-    of ratings and `hub_weights`.
+    Per side it gets that vector's `center`, its `norm` or else 0, its `count` of ratings and its
+    `hub_weights`.
     """
 
     def cell(side: str) -> list[Column]:
         owner = F.col(side)
-        residual = F.col("rating") - owner["mean_rating"]
         return [
-            residual.alias(f"{side}_residual"),
-            _unit_weight(residual, owner["norm"]).alias(f"{side}_weight"),
+            owner["mean_rating"].alias(f"{side}_center"),
+            F.zeroifnull(owner["norm"]).alias(f"{side}_norm"),
             owner["n_ratings"].alias(f"{side}_count"),
             owner["hub_weights"].alias(f"{side}_hub_weights"),
         ]
@@ -95,5 +96,14 @@ def rating_cells(ratings: DataFrame, entities: Mapping[str, DataFrame]) -> DataF
     return lookup_all(ratings, owners).select(*ratings.columns, *cell(USER), *cell(ITEM))
 
 
+def with_weights(cells: DataFrame) -> DataFrame:
+    """Add `WEIGHT_COLUMNS`: per side a cell's `residual`, and its `weight` in the unit vector."""
+    added = {}
+    for side in SIDES:
+        added[f"{side}_residual"] = residual = F.col("rating") - F.col(f"{side}_center")
+        added[f"{side}_weight"] = _unit_weight(residual, F.col(f"{side}_norm"))
+    return cells.withColumns(added)
+
+
 def _unit_weight(residual: Column, norm: Column) -> Column:
     return F.coalesce(F.try_divide(residual, norm), F.lit(0.0))
