@@ -18,8 +18,9 @@ def split_random(ratings: DataFrame, test_share: float = 0.2, seed: int = 42) ->
 
     Rows are shuffled by a seeded hash of their ids, without stratification.
     """
-    lottery = F.md5(F.concat_ws(":", F.lit(seed), *PAIR))
-    numbered, total = number_rows(ratings.withColumn("_lottery", lottery), ["_lottery"])
+    # The hash is longer than the row, so the sort works it out where it needs it.
+    lottery = F.unhex(F.md5(F.concat_ws(":", F.lit(seed), *PAIR)))
+    numbered, total = number_rows(ratings, [lottery])
     is_test = F.col("position") < math.ceil(_fraction(test_share) * total)
     return numbered.select(*ratings.columns, _label(is_test, "train"))
 

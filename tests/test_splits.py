@@ -56,3 +56,11 @@ def test_text_ids_survive_encoding_and_decoding(frame):
     assert_rows(encoded, "user_id user_idx", [("a", 0), ("b", 1), ("b", 1), ("é", 2)])
     decoded = ids.decode_ids(encoded.drop("user_id"), id_map, "user_id", "user_idx")
     assert_same_rows(decoded.select(encoded.columns), encoded)
+
+
+def test_a_random_split_does_not_store_its_hashes(spark):
+    ratings = spark.range(50).selectExpr("id AS user_id", "id % 7 AS item_id", "3D AS rating")
+    split = splits.split_random(ratings)
+    assert split.where("split = 'test'").count() == 10
+    stored = spark.read.parquet(*split.inputFiles())
+    assert not {"string", "binary"} & {kind for _, kind in stored.dtypes}
