@@ -5,6 +5,7 @@ import zlib
 from collections.abc import Iterator
 from itertools import islice, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from sentencepiece import SentencePieceProcessor
 
 from ratecraft.llm.batches import map_texts
 from ratecraft.llm.columns import with_fields
+from ratecraft.llm.piece_decoder import PieceDecoder
 from ratecraft.llm.piece_model import PieceModel
 from ratecraft.llm.word_encoder import WordEncoder
 from ratecraft.sources.folders import Location
@@ -74,6 +76,7 @@ class PieceTokenizer:
         is encoded on its own, repeated or not, and columns of the same name are replaced.
         """
         original = SentencePieceProcessor(model_proto=self._serialized)
+        decoder = PieceDecoder(self._decoder)
 
         def agrees(text: str, ids: list[int], decoded: str) -> bool:
             return ids == original.encode(text) and decoded == original.decode(ids)
@@ -81,10 +84,11 @@ class PieceTokenizer:
         def compute(raw: list[bytes]) -> Iterator[tuple]:
             self._size_thread_pool()
             texts = [text.decode(errors="replace") for text in raw]
-            encoded = [ids.tolist() for ids in self._encoder.encode(texts)]
-            for data, text, ids, decoded in zip(raw, texts, encoded, self._decode(encoded)):
+            encoded = self._encoder.encode(texts)
+            spelled = self._decode(decoder, encoded)
+            for data, text, ids, decoded in zip(raw, texts, encoded, spelled):
                 is_checked = zlib.crc32(data) % parity_every == 0
-                parity = agrees(text, ids, decoded) if is_checked else None
+                parity = agrees(text, ids.tolist(), decoded) if is_checked else None
                 yield ids, len(ids), decoded.encode() == data, parity
 
         return with_fields(docs, map_texts(F.col("text"), compute, ENCODED))
@@ -94,20 +98,19 @@ class PieceTokenizer:
 
         Null gives an empty text. Control pieces, null ids and ids outside the model are skipped.
         """
+        decoder = PieceDecoder(self._decoder)
 
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
                 values, bounds = batch.values.to_numpy(), pairwise(batch.offsets.to_pylist())
-                while some := [values[a:b].tolist() for a, b in islice(bounds, ROWS_PER_DECODE)]:
-                    yield pa.array(self._decode(some), pa.string())
+                while some := [values[a:b] for a, b in islice(bounds, ROWS_PER_DECODE)]:
+                    yield pa.array(self._decode(decoder, some), pa.string())
 
         ids = F.filter(F.coalesce(F.col("ids").cast("array<int>"), F.array()), lambda id: id >= 0)
         return rows.withColumn("text", F.arrow_udf(run, "string")(ids))
 
-    def _decode(self, encoded: list[list[int]]) -> list[str]:
-        self._size_thread_pool()
-        texts = self._decoder.decode_batch(encoded, skip_special_tokens=False)
-        return [text.removeprefix(self._added_prefix) for text in texts]
+    def _decode(self, decoder: PieceDecoder, encoded: list[np.ndarray]) -> list[str]:
+        return [text.removeprefix(self._added_prefix) for text in decoder.decode(encoded)]
 
     def _size_thread_pool(self) -> None:
         """The library reads both settings when a process handles its first batch."""

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
 
 from ratecraft.llm.piece_model import MARKER, PieceModel
 
@@ -14,8 +15,17 @@ TEXTS_PER_BATCH = 8192
 
 # No normaliser squeezes or trims a space between two visible characters.
 VISIBLE = r"[\w!-~]"
-LONE_SPACE = re.compile(rf" (?<={VISIBLE} )(?={VISIBLE})")
 PLAIN_WORD = re.compile(rf"{VISIBLE}+")
+ACROSS_LINES = re.compile(rf"{VISIBLE}+(?:\n+{VISIBLE}+)+")
+
+
+def joined_runs(
+    parts: pa.LargeBinaryArray, chosen: pa.Array | np.ndarray, bounds: np.ndarray
+) -> list[pa.Buffer]:
+    """The bytes of the `chosen` parts, joined from each of the `bounds` to the next."""
+    _, offsets, data = parts.take(chosen).buffers()
+    ends = np.frombuffer(offsets, np.int64, len(chosen) + 1)[bounds].tolist()
+    return [data[start:stop] for start, stop in pairwise(ends)]
 
 
 class WordEncoder:
@@ -36,17 +46,50 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if self._n_chars > self._max_chars:
             self._known, self._n_chars = {}, 0
-        cut = [LONE_SPACE.split(text) if self._may_cut else [text] for text in texts]
-        new = set().union(*cut).difference(self._known)
+        if not texts:
+            return []
+        # Occurrences stay in Arrow; only a batch's distinct words become Python objects.
+        words, bounds = self._cut(texts)
+        words = words.dictionary_encode()
+        spelled = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        packed = joined_runs(pa.array(spelled, pa.large_binary()), words.indices, bounds)
+        return [np.frombuffer(ids, np.int32) for ids in packed]
+
+    def _cut(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """All words, each with a space after it, and the bounds of each text among them."""
+        joined = " ".join([*texts, ""])
+        points, data = np.frombuffer(joined.encode("utf-32-le"), "<i4"), joined.encode()
+        spaces = np.flatnonzero(points == ord(" "))
+        beside = points.take([spaces - 1, spaces + 1], mode="wrap")
+        is_visible = np.bincount(beside.ravel()) > 0
+        for point in np.flatnonzero(is_visible):
+            is_visible[point] = PLAIN_WORD.match(chr(point)) is not None
+        is_cut = is_visible[beside].all(axis=0) & self._may_cut
+        after_texts = spaces.searchsorted(np.cumsum([len(text) + 1 for text in texts]) - 1)
+        is_cut[after_texts] = True
+        ends = np.flatnonzero(np.frombuffer(data, np.uint8) == ord(" "))[is_cut] + 1
+        buffers = pa.py_buffer(np.append(0, ends)), pa.py_buffer(data)
+        words = pa.LargeStringArray.from_buffers(len(ends), *buffers)
+        return words, np.append(0, is_cut.cumsum()[after_texts])
+
+    def _ids_of(self, spaced: list[str]) -> list[bytes]:
+        """The packed ids of distinct words as `_cut` gives them. New ones are remembered."""
+        found = list(map(self._known.get, spaced))
+        places = [place for place, ids in enumerate(found) if ids is None]
+        new, learned = [spaced[place][:-1] for place in places], {}
         self._n_chars += sum(map(len, new))
+        others = new
         if self._may_cut and self._marks_every_word:
-            self._learn_in_runs(list(filter(PLAIN_WORD.fullmatch, new)))
-        others = list(new.difference(self._known))
+            for kind in (PLAIN_WORD, ACROSS_LINES):
+                learned |= self._learn_in_runs(list(filter(kind.fullmatch, others)))
+                others = [word for word in others if word not in learned]
         for word, ids in zip(others, self._batch_ids(others)):
-            self._known[word] = np.array(ids, np.int32).tobytes()
-        return [np.frombuffer(b"".join(map(self._known.get, words)), np.int32) for words in cut]
+            learned[word] = np.array(ids, np.int32).tobytes()
+        for place, word in zip(places, new):
+            found[place] = self._known[spaced[place]] = learned[word]
+        return found
 
-    def _learn_in_runs(self, words: list[str]) -> None:
+    def _learn_in_runs(self, words: list[str]) -> dict[str, bytes]:
         """Encode many words as one text, which spares the library's cost per text.
 
         Each has a piece that starts it. If normalising has split one in two, none is learned here.
@@ -54,9 +97,10 @@ class WordEncoder:
         runs = [" ".join(words[n : n + WORDS_PER_RUN]) for n in range(0, len(words), WORDS_PER_RUN)]
         ids = np.fromiter(chain.from_iterable(self._batch_ids(runs)), np.int32)
         starts = np.flatnonzero(self._starts_word[ids]) * ids.itemsize
-        if len(starts) == len(words):
-            packed, bounds = ids.tobytes(), pairwise([*starts.tolist(), ids.nbytes])
-            self._known.update(zip(words, (packed[start:stop] for start, stop in bounds)))
+        if len(starts) != len(words):
+            return {}
+        packed, bounds = ids.tobytes(), pairwise([*starts.tolist(), ids.nbytes])
+        return dict(zip(words, [packed[start:stop] for start, stop in bounds]))
 
     def _batch_ids(self, texts: list[str]) -> Iterator[list[int]]:
         """The ids of each text; the library shares a batch among its threads."""

@@ -4,12 +4,14 @@ import os
 import struct
 from pathlib import Path
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from ratecraft.llm.inputs import PIECE_MODEL
+from ratecraft.llm.piece_decoder import PieceDecoder
 from ratecraft.llm.piece_model import BPE, UNIGRAM, Kind, PieceModel
 from ratecraft.llm.pieces import PieceTokenizer
 from ratecraft.llm.word_encoder import WordEncoder
@@ -83,6 +85,31 @@ def test_remembering_and_forgetting_words_changes_no_id(forgetful_and_original,
     assert [ids.tolist() for ids in forgetful.encode(texts)] == expected
 
 
+def test_a_word_is_looked_up_once_per_batch(model_path, original):
+    asked = []
+
+    class Memory(dict):
+        def get(self, word):
+            asked.append(word)
+            return super().get(word)
+
+    encoder = WordEncoder(PieceModel.parse(model_path.read_bytes()))
+    encoder._known = Memory()
+    texts = ["été to be.\nOr " * 500 + "été", "to été"]
+    assert [ids.tolist() for ids in encoder.encode(texts)] == original.encode(texts)
+    assert len(asked) == 3
+
+
+def test_any_ids_spell_what_the_decoder_says(model_path):
+    decoder = PieceModel.parse(model_path.read_bytes()).decoder()
+    # Made up for the test: controls, bytes that form no character, and ids outside the model.
+    random = np.random.default_rng(0)
+    encoded = [random.integers(0, top, n % 6) for top in (300, 60_000) for n in range(600)]
+    expected = decoder.decode_batch([ids.tolist() for ids in encoded], skip_special_tokens=False)
+    assert PieceDecoder(decoder).decode(encoded) == expected
+    assert PieceDecoder(decoder).decode(encoded[:1]) == [""]
+
+
 @pytest.mark.parametrize("byte_fallback", [False, True])
 @pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])
 def test_both_algorithms_are_rebuilt(algorithm, byte_fallback):
