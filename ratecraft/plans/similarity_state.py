@@ -3,14 +3,19 @@
 One new rating moves its item's mean, and with it every similarity of that item. The state
 therefore holds sums of raw ratings per pair of items, which only change where a common rater
 did, and means and norms per item. Centring happens when the similarities are read.
+
+The "sums" of the start are by far the largest table, so updates never touch them. They go to
+"shifts", which holds how far each pair's sums have moved since.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions.scores import is_rating
 from ratecraft.operators.cleaning import PAIR, ratings_of
-from ratecraft.operators.joins import join_groups, lookup_all, with_group_sizes
+from ratecraft.operators.joins import hot_keys_of, join_by_owner, lookup_all, with_group_sizes
 from ratecraft.operators.similarity import PRODUCTS_PER_TASK, cosine
 from ratecraft.operators.updates import accepted_updates, added_up, as_stored, rating_change
 from ratecraft.operators.vectors import rating_moments
@@ -18,16 +23,22 @@ from ratecraft.runtime import materialize, task_count
 from ratecraft.sources.store import Store
 
 ITEM_PAIR = ["item_a", "item_b"]
+SUMS = ["n_common", "sum_a", "sum_b", "sum_ab"]
+PAIRS_PER_TASK = 1_000_000
+# Up to this many items, broadcasting their moments beats shuffling all pairs twice more.
+MAX_BROADCAST_ITEMS = 1_000_000
 
 
-def _open(spark: SparkSession, folder: str) -> Store:
-    return Store(spark, folder, {"ratings": PAIR, "items": ["item_id"], "sums": ITEM_PAIR})
+def saved_state(spark: SparkSession, folder: str) -> Store:
+    """The state as it is now. What is read from it stays the same after later updates."""
+    keys = {"ratings": PAIR, "items": ["item_id"], "sums": ITEM_PAIR, "shifts": ITEM_PAIR}
+    return Store(spark, folder, keys)
 
 
 def start_similarity(ratings: DataFrame, folder: str) -> None:
     """Save the state of clean, stored ratings."""
     appearing = ratings.selectExpr(*PAIR, "CAST(NULL AS double) AS old", "rating AS new")
-    _open(ratings.sparkSession, folder).commit(
+    saved_state(ratings.sparkSession, folder).commit(
         {
             "ratings": as_stored(ratings),
             "items": ratings.groupBy("item_id").agg(*rating_moments()),
@@ -38,7 +49,7 @@ def start_similarity(ratings: DataFrame, folder: str) -> None:
 
 def apply_updates(updates: DataFrame, folder: str) -> None:
     """Bring the state up to date. The work grows with the histories of the users in the batch."""
-    store = _open(updates.sparkSession, folder)
+    store = saved_state(updates.sparkSession, folder)
     stored = store.read("ratings")
     accepted = materialize(accepted_updates(stored, updates, PAIR))
     changes = accepted.select(*PAIR, *rating_change())
@@ -51,24 +62,75 @@ def apply_updates(updates: DataFrame, folder: str) -> None:
 
     increments = materialize(_sum_changes(materialize(around_changes("user_id"))))
     items = around_changes("item_id").withColumnRenamed("new", "rating").groupBy("item_id")
+    if "shifts" in store:
+        increments = added_up(store.read("shifts", near=increments), increments, ITEM_PAIR)
     store.commit(
         add={
             "ratings": accepted.drop("previous"),
             "items": items.agg(*rating_moments()),
-            "sums": added_up(store.read("sums", near=increments), increments, ITEM_PAIR),
+            "shifts": increments,
         }
     )
 
 
-def stored_similarity(spark: SparkSession, folder: str) -> DataFrame:
-    """`n_common` and `similarity` of every pair `item_a < item_b` with a common rater."""
-    store = _open(spark, folder)
-    items = store.read("items").select("item_id", "mean_rating", "norm")
-    ends = ((items.toDF(f"item_{e}", f"mean_{e}", f"norm_{e}"), f"item_{e}") for e in "ab")
-    pairs = lookup_all(store.read("sums").where("n_common > 0"), ends)
-    dot = F.expr("sum_ab - mean_b * sum_a - mean_a * (sum_b - n_common * mean_b)")
-    similarity = F.coalesce(cosine(F.try_divide(dot, F.expr("norm_a * norm_b"))), F.lit(0.0))
-    return pairs.select(*ITEM_PAIR, "n_common", similarity.alias("similarity"))
+def stored_similarity(spark: SparkSession, folder: str, before: Store | None = None) -> DataFrame:
+    """`n_common` and `similarity` of every pair `item_a < item_b` with a common rater.
+
+    Given the `saved_state` from `before` some updates, it adds `old_similarity`, which is null if
+    the pair had no common rater then. The sums that both states share are shuffled only once.
+    """
+    states = {"new": saved_state(spark, folder), **({"old": before} if before else {})}
+    parts = _parts_of(states)
+    totals = (
+        F.sum(F.when(F.col(time), F.col(name))).alias(f"{time}_{name}")
+        for time in states
+        for name in SUMS
+    )
+    n_tasks = task_count(spark, parts.count(), PAIRS_PER_TASK)
+    pairs = parts.repartition(n_tasks, *ITEM_PAIR).groupBy(*ITEM_PAIR).agg(*totals)
+    pairs = pairs.where("new_n_common > 0")
+
+    items = _moments_of(states)
+    ends = [(items.toDF(f"item_{end}", end), f"item_{end}") for end in "ab"]
+    if items.count() <= MAX_BROADCAST_ITEMS:
+        for table, key in ends:
+            pairs = pairs.join(F.broadcast(table), key)
+    else:
+        pairs = lookup_all(pairs, ends, hot_keys=hot_keys_of(parts))
+    columns = [F.col("new_n_common").alias("n_common"), _similarity("new").alias("similarity")]
+    if before:
+        columns.append(_similarity("old").alias("old_similarity"))
+    return pairs.select(*ITEM_PAIR, *columns)
+
+
+def _parts_of(states: dict[str, Store]) -> DataFrame:
+    """The rows that add up to the pairs' sums, with a flag per state: whether they count there."""
+    parts = {}
+    for time, state in states.items():
+        for rows in (state.read(name) for name in ("sums", "shifts") if name in state):
+            parts.setdefault(frozenset(rows.inputFiles()), (rows, []))[1].append(time)
+    flagged = (
+        rows.withColumns({time: F.lit(time in times) for time in states})
+        for rows, times in parts.values()
+    )
+    return reduce(DataFrame.unionByName, flagged)
+
+
+def _moments_of(states: dict[str, Store]) -> DataFrame:
+    """Each `item_id`, stored, with a struct of its `mean_rating` and `norm` per state."""
+    tables = (
+        state.read("items").select("item_id", F.struct("mean_rating", "norm").alias(time))
+        for time, state in states.items()
+    )
+    joined = reduce(lambda left, right: left.join(right, "item_id", "left"), tables)
+    return materialize(joined.select("item_id", F.struct(*states).alias("moments")))
+
+
+def _similarity(time: str) -> Column:
+    n_common, sum_a, sum_b, sum_ab = (F.col(f"{time}_{name}") for name in SUMS)
+    a, b = F.col(f"a.{time}"), F.col(f"b.{time}")
+    dot = sum_ab - b.mean_rating * sum_a - a.mean_rating * (sum_b - n_common * b.mean_rating)
+    return F.when(n_common > 0, F.coalesce(cosine(F.try_divide(dot, a.norm * b.norm)), F.lit(0.0)))
 
 
 def _sum_changes(histories: DataFrame) -> DataFrame:
@@ -76,7 +138,7 @@ def _sum_changes(histories: DataFrame) -> DataFrame:
 
     def terms(time: str) -> dict[str, Column]:
         """What a user adds to each sum at that time: nothing, unless they have rated both items."""
-        a, b = F.col(f"a.{time}"), F.col(f"b.{time}")
+        a, b = F.col(f"{time}_a"), F.col(f"{time}_b")
         has_both = a.isNotNull() & b.isNotNull()
         shares = {"n_common": F.lit(1), "sum_a": a, "sum_b": b, "sum_ab": a * b}
         return {name: F.when(has_both, share).otherwise(0) for name, share in shares.items()}
@@ -84,22 +146,28 @@ def _sum_changes(histories: DataFrame) -> DataFrame:
     old, new = terms("old"), terms("new")
     return (
         _pairs_with_a_change(histories)
-        .groupBy(F.col("a.item_id").alias("item_a"), F.col("b.item_id").alias("item_b"))
-        .agg(*(F.sum(new[name] - old[name]).alias(name) for name in new))
+        .groupBy(*ITEM_PAIR, "lane")
+        .agg(*(F.sum(new[name] - old[name]).alias(name) for name in SUMS))
+        .drop("lane")
     )
 
 
 def _pairs_with_a_change(histories: DataFrame) -> DataFrame:
-    """Once each, two ratings of one user of which either has changed; `a` is the lower item's."""
-    rated = F.expr("struct(item_id, old, new, old IS DISTINCT FROM new AS changed)")
-    changes = histories.select("user_id", rated.alias("change")).where("change.changed")
-    partners = histories.select("user_id", rated.alias("partner"))
-    changes, partners = with_group_sizes(changes, partners, ["user_id"])
-    n_pairs = changes.agg(F.sum("right_size")).first()[0] or 0
+    """Once each, two ratings of one user of which either has changed; `a` is the lower item's.
+
+    A changed rating meets all of its user's ratings, and any other meets only the changed ones.
+    """
+    changed, group = F.expr("old IS DISTINCT FROM new"), ["user_id", "meets_all"]
+    offered_to = F.explode(F.when(changed, F.lit([True, False])).otherwise(F.lit([True])))
+
+    def side(end: str, meets_all: Column) -> DataFrame:
+        rows = histories.select("user_id", meets_all, "item_id", "old", "new")
+        return rows.toDF(*group, f"item_{end}", f"old_{end}", f"new_{end}")
+
+    lower, higher = with_group_sizes(side("a", changed), side("b", offered_to), group)
+    lower = materialize(lower)
+    n_pairs = lower.agg(F.sum("right_size")).first()[0] or 0
     n_tasks = task_count(histories.sparkSession, n_pairs, PRODUCTS_PER_TASK)
-    return (
-        join_groups(changes, partners, ["user_id"], ("change.item_id", "partner.item_id"), n_tasks)
-        .withColumn("in_order", F.col("change.item_id") < F.col("partner.item_id"))
-        .where("in_order OR NOT partner.changed")
-        .selectExpr("if(in_order, change, partner) AS a", "if(in_order, partner, change) AS b")
+    return join_by_owner(
+        lower, higher, group, ITEM_PAIR, n_tasks, lambda row: row["item_b"] > F.col("item_a")
     )

@@ -49,14 +49,10 @@ def update_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the saved activity similarities up to date; the result equals a rebuild."""
     folder = scratch_path(spark, "similarity")
     similarity_state.start_similarity(materialize(inputs.shop_ratings(spark, data_dir)), folder)
-    before = similarity_state.stored_similarity(spark, folder)
+    before = similarity_state.saved_state(spark, folder)
     similarity_state.apply_updates(read_table(spark, data_dir, "rating_updates"), folder)
-    old = before.selectExpr(*similarity_state.ITEM_PAIR, "similarity AS old_similarity")
-    return (
-        similarity_state.stored_similarity(spark, folder)
-        .join(old, similarity_state.ITEM_PAIR, "left")
-        .withColumnsRenamed({"item_a": "activity_a", "item_b": "activity_b"})
-    )
+    pairs = similarity_state.stored_similarity(spark, folder, before)
+    return pairs.withColumnsRenamed({"item_a": "activity_a", "item_b": "activity_b"})
 
 
 UPDATE_ITEM_SIMILARITY_SQL = f"""

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratecraft.models.collaborative import CollaborativeModel
+from ratecraft.models.recommender import Recommender
+from ratecraft.operators import rating_codes
 from ratecraft.operators.rating_codes import RatingCode
 from ratecraft.operators.tile_votes import packs_of
 from ratecraft.operators.tiles import Tiling
@@ -57,3 +59,34 @@ def test_a_model_that_was_saved_with_weights_still_predicts(spark, model, frame,
     pairs = frame("user_id bigint, item_id bigint", [(8, 3), (7, 2), (1, 30)])
     loaded = CollaborativeModel.load(spark, str(tmp_path))
     assert_same_rows(loaded.predict(pairs), model.predict(pairs))
+
+
+def test_histories_travel_without_the_moments_of_their_items(spark, model):
+    pairs = spark.range(3).selectExpr("0 AS cell", "id AS tile", "id user_id", "id + 20 item_id")
+    stocked = model.supply().stock(Tiling({"pairs": pairs}, 3), "pairs", "pairs", SIDES)
+    assert not any(kind.startswith("array") for _, kind in stocked.tables["histories"].dtypes)
+
+
+def test_a_catalogue_too_large_to_broadcast_gets_the_same_scores(model, frame, monkeypatch):
+    pairs = frame("user_id bigint, item_id bigint", [(8, 3), (7, 2), (1, 30)])
+    expected = model.predict(pairs)
+    monkeypatch.setattr(rating_codes, "MAX_SHARED_ITEMS", 39)
+    large = CollaborativeModel.fit(model.cells)
+    assert model.supply().moments and not large.supply().moments
+    assert_same_rows(large.predict(pairs), expected)
+
+
+def test_raters_reach_panels_without_weights(spark, model):
+    items = spark.range(3).selectExpr("0 AS cell", "id AS tile", "id + 20 item_id")
+    stocked = model.supply().stock_items(Tiling({"items": items}, 3), "items", SIDES)
+    assert not any(kind.startswith("array") for _, kind in stocked.tables["raters"].dtypes)
+
+
+@pytest.mark.parametrize("limit", [39, 40])
+def test_panels_score_alike_with_and_without_a_broadcast(frame, monkeypatch, limit):
+    monkeypatch.setattr(rating_codes, "MAX_SHARED_ITEMS", limit)
+    ratings = frame("user_id int, item_id int, rating double", ROWS)
+    recommender = Recommender(CollaborativeModel.fit(ratings))
+    users, items = frame("user_id int", [(5,), (8,)]), frame("item_id int", [(3,), (5,), (99,)])
+    expected = recommender.predict(users.crossJoin(items)).drop("cf_score")
+    assert_same_rows(recommender.score_all(users, items), expected)
