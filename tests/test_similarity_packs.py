@@ -9,6 +9,9 @@ from ratecraft.operators import joins
 from ratecraft.operators.similarity import both_ways, similarity_table
 from ratecraft.operators.vectors import ITEM
 from ratecraft.runtime import materialize
+from ratecraft.sources import store as store_module
+from ratecraft.sources.store import Store
+from ratecraft.streaming import serving
 from tests.comparison import assert_same_rows
 
 ROWS = [
@@ -44,3 +47,24 @@ def test_only_a_small_batch_regroups_the_stored_packs(spark, model, n_users, as_
     expected = materialize(Recommender(model).score_all(*asked))
     assert_same_rows(Recommender(voting).score_all(*asked), expected)
     assert_same_rows(Recommender(voting).predict(expected.drop("score")).drop("cf_score"), expected)
+
+
+def test_live_lists_write_their_similarities_only_once(spark, model, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 5000)
+    monkeypatch.setattr(serving, "commit_each_batch", lambda *_: None)
+    ratings = model.cells.select("user_id", "item_id", "rating")
+    serving.start_live_lists(None, ratings, model, None, str(tmp_path))
+    store = Store(spark, str(tmp_path))
+    assert store.version == 1 and not store.obsolete_paths()
+    tasks = [file.rpartition("/part-")[2][:5] for file in store.read("similarities").inputFiles()]
+    assert len(tasks) == len(set(tasks))
+    nearby = store.read("similarities", near=ratings.where("item_id = 7"))
+    assert nearby.where("item_id = 7").count() == 1 and nearby.count() < 30
+
+
+def test_buckets_without_any_similarity_can_be_read(spark, frame, tmp_path):
+    ratings = frame("user_id int, item_id int, rating double", [(1, 1, 4.0), (1, 2, 3.0)])
+    store = Store(spark, str(tmp_path), {"similarities": ["item_id", "lane"]})
+    packs = CollaborativeModel.fit(ratings).item_similarities(3)
+    store.commit({"similarities": packs}, buckets={"similarities": 3})
+    assert store.read("similarities", near=ratings).isEmpty()
