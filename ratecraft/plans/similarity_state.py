@@ -6,20 +6,32 @@ did, and means and norms per item. Centring happens when the similarities are re
 
 The "sums" of the start are by far the largest table, so updates never touch them. They go to
 "shifts", which holds how far each pair's sums have moved since.
+
+Both tables are written by item and then by sums. Most pairs have one common rater, so their sums
+then form long runs that take next to no room, in the files and as arrays in a shuffle.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions.scores import is_rating
 from ratecraft.operators.cleaning import PAIR, ratings_of
-from ratecraft.operators.joins import hot_keys_of, join_by_owner, lookup_all, with_group_sizes
+from ratecraft.operators.joins import (
+    hot_keys_of,
+    join_by_owner,
+    lane_count,
+    lookup_all,
+    with_group_sizes,
+)
 from ratecraft.operators.similarity import PRODUCTS_PER_TASK, cosine
+from ratecraft.operators.tiles import block_of
 from ratecraft.operators.updates import accepted_updates, added_up, as_stored, rating_change
 from ratecraft.operators.vectors import rating_moments
-from ratecraft.runtime import materialize, task_count
+from ratecraft.runtime import materialize, schema_of, scratch_scope, task_count, type_of
 from ratecraft.sources.store import Store
 
 ITEM_PAIR = ["item_a", "item_b"]
@@ -38,18 +50,23 @@ def saved_state(spark: SparkSession, folder: str) -> Store:
 def start_similarity(ratings: DataFrame, folder: str) -> None:
     """Save the state of clean, stored ratings."""
     appearing = ratings.selectExpr(*PAIR, "CAST(NULL AS double) AS old", "rating AS new")
-    saved_state(ratings.sparkSession, folder).commit(
-        {
-            "ratings": as_stored(ratings),
-            "items": ratings.groupBy("item_id").agg(*rating_moments()),
-            "sums": _sum_changes(appearing),
-        }
-    )
+    with scratch_scope(ratings.sparkSession):
+        saved_state(ratings.sparkSession, folder).commit(
+            {
+                "ratings": as_stored(ratings),
+                "items": ratings.groupBy("item_id").agg(*rating_moments()),
+                "sums": _in_runs(_sum_changes(appearing)),
+            }
+        )
 
 
 def apply_updates(updates: DataFrame, folder: str) -> None:
     """Bring the state up to date. The work grows with the histories of the users in the batch."""
-    store = saved_state(updates.sparkSession, folder)
+    with scratch_scope(updates.sparkSession):
+        _apply(updates, saved_state(updates.sparkSession, folder))
+
+
+def _apply(updates: DataFrame, store: Store) -> None:
     stored = store.read("ratings")
     accepted = materialize(accepted_updates(stored, updates, PAIR))
     changes = accepted.select(*PAIR, *rating_change())
@@ -60,15 +77,16 @@ def apply_updates(updates: DataFrame, folder: str) -> None:
         unchanged = others.join(changes, PAIR, "left_anti")
         return changes.unionByName(unchanged.selectExpr(*PAIR, "rating AS old", "rating AS new"))
 
-    increments = materialize(_sum_changes(materialize(around_changes("user_id"))))
+    increments = _sum_changes(materialize(around_changes("user_id")))
     items = around_changes("item_id").withColumnRenamed("new", "rating").groupBy("item_id")
     if "shifts" in store:
+        increments = materialize(increments)
         increments = added_up(store.read("shifts", near=increments), increments, ITEM_PAIR)
     store.commit(
         add={
             "ratings": accepted.drop("previous"),
             "items": items.agg(*rating_moments()),
-            "shifts": increments,
+            "shifts": _in_runs(increments),
         }
     )
 
@@ -86,9 +104,7 @@ def stored_similarity(spark: SparkSession, folder: str, before: Store | None = N
         for time in states
         for name in SUMS
     )
-    n_tasks = task_count(spark, parts.count(), PAIRS_PER_TASK)
-    pairs = parts.repartition(n_tasks, *ITEM_PAIR).groupBy(*ITEM_PAIR).agg(*totals)
-    pairs = pairs.where("new_n_common > 0")
+    pairs = _dealt_by_item(parts).groupBy(*ITEM_PAIR, "lane").agg(*totals).where("new_n_common > 0")
 
     items = _moments_of(states)
     ends = [(items.toDF(f"item_{end}", end), f"item_{end}") for end in "ab"]
@@ -103,6 +119,38 @@ def stored_similarity(spark: SparkSession, folder: str, before: Store | None = N
     return pairs.select(*ITEM_PAIR, *columns)
 
 
+def _in_runs(sums: DataFrame) -> DataFrame:
+    return sums.sortWithinPartitions("item_a", "sum_a", "sum_b")
+
+
+def _dealt_by_item(parts: DataFrame) -> DataFrame:
+    """The same rows in the task of their `item_a` and `lane`, to which they travel as arrays.
+
+    An item with very many pairs has several lanes, which divide its partners.
+    """
+    counts = materialize(parts.groupBy("item_a").count())
+    (n_pairs,) = counts.agg(F.zeroifnull(F.sum("count"))).first()
+    lanes = counts.select("item_a", lane_count(F.col("count")).alias("n_lanes"))
+    lane = F.zeroifnull(block_of("item_b", "n_lanes")).alias("lane")
+    laned = parts.join(F.broadcast(lanes.where("n_lanes > 1")), "item_a", "left")
+    laned = laned.select(*parts.columns, lane)
+    values = ["item_b", *SUMS]
+    keys = [name for name in laned.columns if name not in values]
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(keys, use_threads=False)
+            packs = groups.aggregate([(name, "list") for name in values])
+            yield from packs.rename_columns([*keys, *values]).to_batches()
+
+    arrays = (f"{name} array<{type_of(parts, name)}>" for name in values)
+    return (
+        laned.mapInArrow(fold, ", ".join([schema_of(laned, *keys), *arrays]))
+        .repartition(task_count(parts.sparkSession, n_pairs, PAIRS_PER_TASK), "item_a", "lane")
+        .select(*keys, F.inline_outer(F.arrays_zip(*values)))
+    )
+
+
 def _parts_of(states: dict[str, Store]) -> DataFrame:
     """The rows that add up to the pairs' sums, with a flag per state: whether they count there."""
     parts = {}

@@ -1,7 +1,10 @@
 """Updates leave the large table of sums alone, and a comparison of two states reads it once."""
 
+import re
+
 import pytest
 
+from ratecraft.operators import joins
 from ratecraft.plans import similarity_state
 from ratecraft.plans.similarity_state import ITEM_PAIR, stored_similarity
 from ratecraft.sources.store import Store
@@ -39,3 +42,16 @@ def test_two_states_are_compared_in_one_pass(spark, states, monkeypatch, limit):
     pairs = found.selectExpr(*ITEM_PAIR, "n_common", "isnull(old_similarity)").collect()
     kept = {(1, 2, 2, False), (1, 3, 2, False), (2, 3, 1, False)}
     assert set(pairs) == kept | {(1, 5, 1, True), (2, 5, 1, True)}
+
+
+def test_sums_cross_one_shuffle_and_not_pair_by_pair(spark, states, capsys):
+    stored_similarity(spark, states[0].folder, states[0]).explain()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\), (\w+)", capsys.readouterr().out)
+    keys, origin = shuffles[0]
+    assert (re.sub(r"#\w+", "", keys), origin) == ("item_a, lane", "REPARTITION_BY_NUM")
+
+
+def test_an_item_with_several_lanes_keeps_its_pairs(spark, states, monkeypatch):
+    expected = stored_similarity(spark, states[0].folder, states[0])
+    monkeypatch.setattr(joins, "MATCHES_PER_LANE", 1)
+    assert_same_rows(stored_similarity(spark, states[0].folder, states[0]), expected)
