@@ -204,6 +204,20 @@ def test_shortlists_grow_until_they_lose_little(recommender, users, seen, shop):
     assert lists.agg(F.avg("score")).first()[0] >= np.mean(best) - 0.05
 
 
+def test_common_items_grow_before_the_costly_own_ones(recommender, users, seen, shop, monkeypatch):
+    extents = []
+
+    def no_neighbours(_, *extent):
+        extents.append(extent)
+        return seen.select("user_id", "item_id").limit(0)
+
+    monkeypatch.setattr(shortlists, "_near_favourites", no_neighbours)
+    monkeypatch.setattr(shortlists, "least_effort", lambda *_: 4)
+    lists = shortlists.recommend_from_shortlists(recommender, users, seen.limit(0), length=3)
+    assert extents == [(shortlists.N_FAVOURITES, shortlists.ITEMS_PER_FAVOURITE)]
+    assert lists.count() == 5 * len(shop.seen)
+
+
 def test_clipping_comes_after_blending(recommender, frame):
     ratings = frame("user_id bigint, item_id bigint, rating double", [(1, 10, 4), (2, 10, 4)])
     fitted = CollaborativeModel.fit(ratings)
