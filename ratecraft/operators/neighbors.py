@@ -5,11 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecraft.functions.voting import SIMILARITY_UNITS
 from ratecraft.operators.hub_search import search_pools
 from ratecraft.operators.joins import join_groups, lookup, with_flags, with_group_sizes
 from ratecraft.operators.ordering import top_k
 from ratecraft.operators.prefix_search import search_by_prefixes
-from ratecraft.operators.similarity import Profiles, as_neighbors, by_similarity, cosine, products
+from ratecraft.operators.similarity import (
+    Profiles,
+    as_neighbors,
+    by_similarity,
+    cosine,
+    products,
+    similarity_lists,
+)
 from ratecraft.operators.tiles import TileSize
 from ratecraft.runtime import materialize
 
@@ -17,8 +25,18 @@ TARGET = ["entity", "other"]
 
 
 def most_similar(profiles: Profiles, k: int, size: TileSize = TileSize()) -> DataFrame:
-    """Each entity's `k` others of highest positive `similarity`, as `neighbor` by `rank`."""
-    return search_by_prefixes(profiles, k, size).neighbors.drop("pool")
+    """Each entity's `k` others of highest positive `similarity`, as `neighbor` by `rank`.
+
+    A search by prefixes skips most products of crowded groups, but ships a weight with every cell.
+    Items can do without those weights, so they take it only if most products lie in such groups.
+    """
+    if profiles.supply is None or _is_mostly_crowded(profiles, size):
+        return search_by_prefixes(profiles, k, size).neighbors.drop("pool")
+    entries = F.inline_outer(F.arrays_zip("neighbor", "units"))
+    found = similarity_lists(profiles, size, k=k).select("entity", entries).where("units > 0")
+    scored = found.withColumn("similarity", F.col("units") / SIMILARITY_UNITS)
+    best = top_k(scored, ["entity"], by_similarity(), k)
+    return best.select("entity", "rank", "neighbor", "similarity")
 
 
 def nearest_voters(profiles: Profiles, targets: DataFrame, k: int, size: TileSize) -> DataFrame:
@@ -74,6 +92,12 @@ def votes(
     )
 
 
+def _is_mostly_crowded(profiles: Profiles, size: TileSize) -> bool:
+    crowded = profiles.cells.where(profiles.at_hub | (F.col("group_size") > size.candidates))
+    (n_products,) = crowded.agg(F.zeroifnull(F.sum("group_size"))).first()
+    return 2 * n_products > profiles.n_products + profiles.n_hub_products
+
+
 def _nearest_of_all(profiles: Profiles, targets: DataFrame, k: int) -> DataFrame:
     return top_k(voter_candidates(profiles, targets), TARGET, by_similarity(), k)
 

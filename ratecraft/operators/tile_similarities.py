@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.functions.arrays import positions, sparse_product, unfolded
+from ratecraft.functions.arrays import best_of_runs, positions, sparse_product, unfolded
 from ratecraft.functions.voting import SIMILARITY_UNITS, Cells
 from ratecraft.operators.tile_votes import TileSupply
 from ratecraft.operators.tiles import Tile, TileSize, Tiling, block_of
@@ -23,21 +23,24 @@ from ratecraft.runtime import task_count, type_of
 
 
 def lists_in_tiles(
-    supply: TileSupply, items: DataFrame, size: TileSize, n_buckets: int
+    supply: TileSupply, items: DataFrame, size: TileSize, n_buckets: int, k: int | None
 ) -> DataFrame:
-    """A row of `similarity_lists` for each stored `item_id`, whose `load` must fit a tile."""
+    """A row of `similarity_lists` for each stored `item_id`, whose `load` must fit a tile.
+
+    With `k`, only that many of its highest positive similarities leave the tile.
+    """
     (load,) = items.agg(F.zeroifnull(F.sum("load"))).first()
     n_tiles = n_buckets * math.ceil(task_count(items.sparkSession, load, size.load / 2) / n_buckets)
     place = F.lit(0).alias("cell"), block_of("item_id", n_tiles).alias("tile")
     tiling = Tiling({"items": items.select("item_id", *place)}, n_tiles)
     id_type = type_of(items, "item_id")
     return supply.stock_items(tiling, "items", [ITEM]).map(
-        partial(_lists, supply.unpack),
+        partial(_lists, supply.unpack, k),
         f"entity {id_type}, lane int, neighbor array<{id_type}>, units array<int>",
     )
 
 
-def _lists(unpack: Callable[[Tile], Tile], tile: Tile) -> Iterator[pa.RecordBatch]:
+def _lists(unpack: Callable[[Tile], Tile], k: int | None, tile: Tile) -> Iterator[pa.RecordBatch]:
     items = tile["items"].field("item_id")
     raters = Cells(*unfolded(unpack(tile)["raters"], "user_id", "item_id", "item_weight"))
     users, partners = pc.unique(raters.entity), pc.unique(raters.other).sort().cast(items.type)
@@ -45,7 +48,9 @@ def _lists(unpack: Callable[[Tile], Tile], tile: Tile) -> Iterator[pa.RecordBatc
     own_places = positions(items, partners)
     for part, rows, met, dots in sparse_product(vectors, groups):
         units = np.where(met == own_places[part][rows], 0, np.rint(dots * SIMILARITY_UNITS))
-        kept = np.flatnonzero(units)
+        kept = np.flatnonzero(units > 0 if k else units)
+        if k:
+            kept = kept[best_of_runs(units[kept], np.bincount(rows[kept]), k)[-1]]
         listed = np.flatnonzero(np.bincount(rows[kept]))
         offsets = np.append(rows[kept].searchsorted(listed), len(kept)).astype(np.int32)
         yield pa.record_batch(

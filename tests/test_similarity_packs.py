@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.models.collaborative import CollaborativeModel
 from ratecraft.models.recommender import Recommender
-from ratecraft.operators import joins
+from ratecraft.operators import joins, neighbors
 from ratecraft.operators.similarity import both_ways, similarity_table
 from ratecraft.operators.vectors import ITEM
 from ratecraft.runtime import materialize
@@ -68,3 +68,13 @@ def test_buckets_without_any_similarity_can_be_read(spark, frame, tmp_path):
     packs = CollaborativeModel.fit(ratings).item_similarities(3)
     store.commit({"similarities": packs}, buckets={"similarities": 3})
     assert store.read("similarities", near=ratings).isEmpty()
+
+
+@pytest.mark.parametrize("matches_per_lane", [60, 1000])
+def test_nearest_items_are_found_from_coded_ratings(model, monkeypatch, matches_per_lane):
+    monkeypatch.setattr(joins, "MATCHES_PER_LANE", matches_per_lane)
+    expected = neighbors.search_by_prefixes(model.profiles(ITEM), 3).neighbors.drop("pool")
+    monkeypatch.delattr(neighbors, "search_by_prefixes")
+    found = neighbors.most_similar(model.profiles(ITEM), 3)
+    assert found.dtypes == expected.dtypes
+    assert sorted(found.collect()) == sorted(expected.collect())
