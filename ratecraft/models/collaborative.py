@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ratecraft.functions.scores import NEUTRAL_RATING, blend, rounded
 from ratecraft.operators import vectors
 from ratecraft.operators.cleaning import PAIR, project_ratings
+from ratecraft.operators.crowd_tiles import MAX_CROWD_BLOCKS, nearest_in_crowds
 from ratecraft.operators.crowd_votes import rough_voters
 from ratecraft.operators.joins import lookup, lookup_all
 from ratecraft.operators.neighbors import nearest_voters, votes
@@ -39,7 +40,8 @@ class CollaborativeModel:
 
     The model is its rating vectors. Similarities follow from them, and each job derives only
     the ones it needs, because the full table grows with the square of the data. Ordinary pairs
-    are scored in tiles; pairs whose user or item is too large for a tile take salted joins.
+    are scored in tiles. The raters of an item that is too large for a tile are searched in blocks,
+    and the remaining pairs take salted joins.
 
     Attributes:
         entities: Per side, each trained id with `n_ratings`, `mean_rating` and `hub_weights`.
@@ -212,7 +214,11 @@ class CollaborativeModel:
         if self.crowd_size is not None:
             fits &= F.col("length") <= self.crowd_size
         by_joins = partial(self._outside_tiles, k)
-        steps = [partial(self._search, by_joins, asked.where(~fits), side) for side in sides]
+        large, steps = dict.fromkeys(sides, asked.where(~fits)), []
+        if USER in sides and self.crowd_size is None and not large[USER].isEmpty():
+            in_blocks, large[USER] = self._split_by_crowds(large[USER])
+            steps.append(partial(nearest_in_crowds, supply, in_blocks, k, size, counts))
+        steps += [partial(self._search, by_joins, large[side], side) for side in sides]
         in_tiles = partial(nearest_in_tiles, supply, asked.where(fits), sides, k, size, counts)
         found = concurrently(pairs.sparkSession, in_tiles, *steps)
         neighbor_id = F.col("neighbor_id").cast(neighbor_type(asked, sides))
@@ -327,6 +333,24 @@ class CollaborativeModel:
         cf_score = F.when(known, score).otherwise(NEUTRAL_RATING)
         return voted.withColumns({"known": known, "cf_score": cf_score})
 
+    def _split_by_crowds(self, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The pairs that suit `nearest_in_crowds`, and the rest.
+
+        A user who rated a hub besides the pair's item overlaps with much of the crowd. They stay
+        with the search by bounds, which skips most of it.
+        """
+        size = self.tile_size
+        at_hubs = self.cells.where(F.col("item_id").isin(self.hubs) & (F.col("user_weight") != 0))
+        rated = at_hubs.groupBy("user_id").agg(F.collect_set("item_id").alias("hubs"))
+        suits = (
+            (F.col("user_load") <= size.row_load)
+            & (F.col("item_load") <= MAX_CROWD_BLOCKS * size.load)
+            & F.coalesce(F.forall("hubs", lambda hub: hub == F.col("item_id")), F.lit(True))
+        )
+        marked = pairs.join(rated, "user_id", "left").select(*pairs.columns, suits.alias("suits"))
+        marked = materialize(marked)
+        return marked.where("suits"), marked.where("NOT suits")
+
     def _outside_tiles(self, k: int, profiles: Profiles, targets: DataFrame) -> DataFrame:
         if self.vote_error is None:
             return nearest_voters(profiles, targets, k, self.tile_size)

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratecraft.functions.crowd_search import LEVEL_DECIMALS
 from ratecraft.functions.scores import rounded
 from ratecraft.operators.joins import lookup
 from ratecraft.operators.ordering import top_k
@@ -26,8 +27,6 @@ from ratecraft.runtime import materialize, materialize_all, type_of
 LIST = ["pool", "hub", "direction"]
 FIRST_DEPTH_PER_NEIGHBOR = 4
 DEEPENING = 8
-# Lists are sorted by rounded weights, so that weights which differ only by noise count as tied.
-LEVEL_DECIMALS = 13
 
 
 def search_pools(

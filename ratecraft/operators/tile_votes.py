@@ -113,7 +113,7 @@ class TileSupply:
             histories = self.histories.select("user_id", "item_id", "item_residual")
             tables = {"histories": tiling.packs_for(tiling.tables[users], histories, "user_id")}
             return self.stock_items(tiling.adding(tables), items, sides)
-        coded = self._coded_columns()
+        coded = self.coded_columns()
         of_items = ["item_center", "item_norm"] if ITEM in sides and not self.moments else []
         histories = self.histories.select(*coded, *of_items)
         ballots = tiling.packs_for(tiling.tables[items], self.ballots, "item_id")
@@ -136,7 +136,7 @@ class TileSupply:
             return tiling.adding({"similarities": tiling.packs_for(wanted, packs, "item_id")})
         weights = (f"transform(rating, (r, n) -> {PACKED_WEIGHT[s]}) AS {s}_weight" for s in sides)
         weighted = ["user_id", "item_id", *map(F.expr, weights)]
-        raters = self.raters.select(self._coded_columns() if self.moments else weighted)
+        raters = self.raters.select(self.coded_columns() if self.moments else weighted)
         ballots = tiling.packs_for(tiling.tables[items], self.ballots, "item_id")
         voters = ballots.withColumn("user_id", F.explode("user_id"))
         tables = {"raters": tiling.packs_for(voters, raters, "user_id")}
@@ -147,7 +147,8 @@ class TileSupply:
         """Gives the "raters" of `stock_items` their `item_id` and both weights, in the task."""
         return partial(_with_weights, self.code, self.moments) if self.moments else dict
 
-    def _coded_columns(self) -> list[Column | str]:
+    def coded_columns(self) -> list[Column | str]:
+        """What a user's pack travels as."""
         return ["user_id", "center", "norm", F.col("load").alias("length"), *self.code.columns()]
 
 
@@ -187,12 +188,17 @@ def nearest_in_tiles(
             found = {USER: poll.nearest_users(k), ITEM: poll.nearest_items(k)}
         for side in sides:
             for voters in found[side]:
-                yield _as_rows(tile["pairs"], side, voters, counts, id_type == "string")
+                yield as_voter_rows(tile["pairs"], side, voters, counts, id_type == "string")
 
-    return supply.stock(Tiling({"pairs": placed}, n_blocks), "pairs", "pairs", sides).map(
-        kernel,
+    tiling = supply.stock(Tiling({"pairs": placed}, n_blocks), "pairs", "pairs", sides)
+    return tiling.map(kernel, voter_schema(pairs, sides))
+
+
+def voter_schema(pairs: DataFrame, sides: Sequence[str]) -> str:
+    """The schema of `as_voter_rows`."""
+    return (
         f"side string, {schema_of(pairs, 'user_id', 'item_id')}, "
-        f"rank int, neighbor_id {id_type}, similarity double, residual double",
+        f"rank int, neighbor_id {neighbor_type(pairs, sides)}, similarity double, residual double"
     )
 
 
@@ -220,9 +226,10 @@ def _with_weights(code: RatingCode, moments: ItemMoments, tile: Tile) -> Tile:
     return {**tile, "raters": raters}
 
 
-def _as_rows(
+def as_voter_rows(
     pairs: pa.StructArray, side: str, found: Voters, counts: Sequence[int], as_text: bool
 ) -> pa.RecordBatch:
+    """A row per voter of the numbered `pairs`, or one for those from each count to the next."""
     user_ids, item_ids = pairs.field("user_id"), pairs.field("item_id")
     rows, ranks, voters, similarity, residual = found
     if counts:
