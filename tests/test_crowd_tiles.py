@@ -1,4 +1,4 @@
-"""User-based votes on an item whose raters fill several tiles."""
+"""Votes on an item whose raters fill several tiles."""
 
 import random
 from dataclasses import replace
@@ -9,7 +9,7 @@ from ratecraft.functions import crowd_search
 from ratecraft.models.collaborative import CollaborativeModel
 from ratecraft.operators import neighbors
 from ratecraft.operators.tiles import TileSize
-from ratecraft.operators.vectors import USER
+from ratecraft.operators.vectors import ITEM, USER
 from tests import brute_force as brute
 from tests.comparison import assert_rows, assert_same_rows
 
@@ -74,3 +74,15 @@ def test_blocks_of_a_crowd_score_like_a_single_tile(crowded):
         for each in (model, replace(model, tile_size=TileSize()))
     )
     assert_same_rows(*scores)
+
+
+def test_long_histories_vote_without_a_copy_of_the_crowd_each(crowded):
+    model, asked, _ = crowded
+    exact = brute.Neighborhood(one_popular_item(), k=K).item_side
+    expected = [
+        (user, item, rank, *voter)
+        for user, item in asked.collect()
+        for rank, voter in enumerate(exact.nearest(item, user), 1)
+    ]
+    found = replace(model, tile_size=TileSize(load=300, candidates=2)).neighbors(asked, [ITEM])
+    assert_rows(found.drop("side"), VOTERS, expected)
