@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from ratecraft.functions.arrays import map_cells, runs
+from ratecraft.functions.arrays import ENTRIES_PER_STEP, map_cells, portions, runs
 from ratecraft.functions.regression import Penalty, Sample
 
 # The columns that follow `user_id` in the two kinds of result.
@@ -22,10 +22,22 @@ class _UserSample(NamedTuple):
     sample: Sample
 
 
-def solve_ratings(ratings: pa.Table, problems: Sequence[Penalty]) -> pa.Table:
-    """`SOLUTIONS` for every user, from all their rows of `item_id`, `rating` and `features`."""
-    ratings = ratings.sort_by([("user_id", "ascending"), ("item_id", "ascending")])
-    return _solved(ratings, _samples(ratings), problems)
+def solve_ratings(
+    ratings: pa.StructArray, items: pa.StructArray, problems: Sequence[Penalty]
+) -> Iterator[pa.RecordBatch]:
+    """`SOLUTIONS` for every user, from all their `ratings` of the `items` with `features`."""
+    places = pa.table({"item_id": items.field("item_id"), "place": np.arange(len(items))})
+    rows = pa.Table.from_struct_array(ratings).join(
+        places, "item_id", join_type="inner", use_threads=False
+    )
+    if not len(rows):
+        return
+    rows = rows.sort_by([("user_id", "ascending"), ("item_id", "ascending")]).combine_chunks()
+    starts, stops = np.array([*runs(rows["user_id"].to_numpy())]).T
+    for users in portions(stops - starts, ENTRIES_PER_STEP):
+        some = rows[starts[users][0] : stops[users][-1]]
+        some = some.append_column("features", items.field("features").take(some["place"]))
+        yield from _solved(some, _samples(some), problems).to_batches()
 
 
 def moments_of(ratings: pa.Table) -> pa.Table:

@@ -3,17 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions import user_fits
 from ratecraft.functions.regression import Penalty
-from ratecraft.operators.joins import lookup_all
+from ratecraft.operators.joins import lookup
 from ratecraft.operators.score_moments import feature_moments, with_spread
-from ratecraft.operators.tiles import block_of
+from ratecraft.operators.tiles import TILE, Tiling, block_of
 from ratecraft.runtime import concurrently, materialize, schema_of, task_count
 
-RATINGS_PER_TASK = 100_000
+# A task receives the features of an item once, so the larger it is, the fewer copies travel.
+RATINGS_PER_TASK = 1_500_000
 
 
 @dataclass(frozen=True)
@@ -62,17 +63,16 @@ def solve_users(
     """Solve every problem for every eligible user; `problem` is its index in `problems`."""
     users = eligible_users(train, settings.min_ratings)
     n_ratings, longest_history = users.agg(F.sum("n_train"), F.max("n_train")).first()
-    ratings = lookup_all(
-        train.select("user_id", "item_id", "rating"),
-        [(users, "user_id"), (items.select("item_id", "features"), "item_id")],
-    )
+    ratings = lookup(train.select("user_id", "item_id", "rating"), users, "user_id")
+    vectors = items.select("item_id", "features")
 
     limit = settings.max_direct_ratings
     n_tasks = task_count(train.sparkSession, n_ratings or 0, RATINGS_PER_TASK)
-    solutions = _solve_directly(ratings.where(F.col("n_train") <= limit), problems, n_tasks)
+    short_histories = ratings.where(F.col("n_train") <= limit).drop("n_train")
+    solutions = _solve_directly(short_histories, vectors, problems, n_tasks)
     if (longest_history or 0) <= limit:
         return solutions
-    long_histories = ratings.where(F.col("n_train") > limit)
+    long_histories = lookup(ratings.where(F.col("n_train") > limit), vectors, "item_id")
     return solutions.unionByName(_solve_in_pieces(long_histories, problems, limit))
 
 
@@ -82,40 +82,43 @@ def fit_users(
     """Each eligible user's model: an elastic net, or ridge where that comes out flat.
 
     Returns `user_id`, `penalty`, `n_train`, `kind`, `intercept` and sparse `weights`, once for
-    each of `penalties`, which default to the one in `settings`.
+    each of `penalties`, which default to the one in `settings`. A ridge has a weight for every
+    feature of a history, far more than a net, so it is fitted only for the users who need it.
     """
     penalties = [float(penalty) for penalty in penalties or [settings.penalty]]
     nets = [replace(settings, penalty=penalty).elastic_net for penalty in penalties]
     solutions, moments = concurrently(
         train.sparkSession,
-        lambda: materialize(solve_users(train, items, [*nets, settings.ridge], settings)),
+        lambda: materialize(solve_users(train, items, nets, settings)),
         lambda: materialize(feature_moments(items)),
     )
+    judged = materialize(with_spread(solutions, moments, ["user_id", "problem"]))
+    is_flat = F.col("spread") < settings.flat_below
+    flat = judged.where(is_flat).select("user_id", "problem")
+    of_flat = materialize(lookup(train, flat.select("user_id").distinct(), "user_id", "left_semi"))
+    ridges = solve_users(of_flat, items, [settings.ridge], settings).drop("problem")
 
-    def model(kind: str) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), "intercept", "weights")
+    def models(rows: DataFrame, kind: str) -> DataFrame:
+        penalty = F.lit(penalties)[F.col("problem")].alias("penalty")
+        label = F.lit(kind).alias("kind")
+        return rows.select("user_id", penalty, "n_train", label, "intercept", "weights")
 
-    is_ridge = F.col("problem") == len(nets)
-    ridges = solutions.where(is_ridge).select("user_id", model("ridge").alias("ridge"))
-    is_flat = F.col("spread") < settings.flat_below
-    return (
-        with_spread(solutions.where(~is_ridge), moments, ["user_id", "problem"])
-        .join(ridges, "user_id")
-        .withColumn("penalty", F.lit(penalties)[F.col("problem")])
-        .withColumn("model", F.when(is_flat, F.col("ridge")).otherwise(model("elastic_net")))
-        .select("user_id", "penalty", "n_train", "model.*")
-    )
+    replaced = models(ridges.join(flat, "user_id"), "ridge")
+    return models(judged.where(~is_flat), "elastic_net").unionByName(replaced)
 
 
-def _solve_directly(ratings: DataFrame, problems: Sequence[Penalty], n_tasks: int) -> DataFrame:
-    """Many users share a task, because one fit takes less time than handing a group to Python."""
+def _solve_directly(
+    ratings: DataFrame, vectors: DataFrame, problems: Sequence[Penalty], n_tasks: int
+) -> DataFrame:
+    """Many users share a task, because one fit takes less time than handing a group to Python.
+
+    An item's features dwarf a rating, so they reach a task once for all its ratings there.
+    """
+    placed = ratings.withColumns({"cell": F.lit(0), "tile": block_of("user_id", n_tasks)})
+    wanted = placed.select(*TILE, "item_id").distinct().repartition(n_tasks, "item_id")
+    tiling = Tiling({"ratings": placed, "items": wanted.join(vectors, "item_id")}, n_tasks)
     solutions = f"{schema_of(ratings, 'user_id')}, {user_fits.SOLUTIONS}"
-    return (
-        ratings.withColumn("task", block_of("user_id", n_tasks).cast("int"))
-        .repartitionById(n_tasks, "task")
-        .groupBy("task")
-        .applyInArrow(lambda rows: user_fits.solve_ratings(rows, problems), solutions)
-    )
+    return tiling.map(lambda tile: user_fits.solve_ratings(**tile, problems=problems), solutions)
 
 
 def _solve_in_pieces(ratings: DataFrame, problems: Sequence[Penalty], size: int) -> DataFrame:

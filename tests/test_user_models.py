@@ -8,6 +8,8 @@ from hypothesis.extra.numpy import arrays
 
 from ratecraft.functions.arrays import best_mask
 from ratecraft.functions.regression import Penalty, Sample
+from ratecraft.operators import user_models
+from ratecraft.operators.tiles import Tiling
 from ratecraft.operators.user_models import FitSettings, fit_users
 from tests.comparison import assert_rows
 
@@ -61,6 +63,41 @@ def test_a_flat_elastic_net_gives_way_to_ridge(frame, max_direct_ratings):
     )
 
 
+def test_only_users_with_a_flat_net_get_a_ridge_fitted(frame, monkeypatch):
+    settings, solve, with_ridge = FitSettings(), user_models.solve_users, set()
+
+    def noting(train, items, problems, settings):
+        if settings.ridge in problems:
+            with_ridge.update(row.user_id for row in train.collect())
+        return solve(train, items, problems, settings)
+
+    monkeypatch.setattr(user_models, "solve_users", noting)
+    ratings = [(1, 0, 1), (1, 1, 3), (1, 2, 5), (2, 0, 3), (2, 1, 3), (2, 2, 3)]
+    models = fit_users(
+        frame("user_id bigint, item_id bigint, rating double", ratings),
+        frame("item_id bigint, features map<int, double>", enumerate([{}, {0: 0.5}, {0: 1.0}])),
+        settings,
+    )
+    assert_rows(models["user_id", "kind"], "user_id kind", [(1, "elastic_net"), (2, "ridge")])
+    assert with_ridge == {2}
+
+
+def test_features_reach_a_task_once_for_all_its_ratings(spark, frame, monkeypatch):
+    shipped, run = [], Tiling.map
+
+    def noting(tiling, kernel, schema):
+        shipped.append((tiling.tables["items"].count(), tiling.n_tasks))
+        return run(tiling, kernel, schema)
+
+    monkeypatch.setattr(Tiling, "map", noting)
+    ratings = spark.range(4000).selectExpr("id DIV 4 user_id", "id % 4 item_id", "1D + id % 5 rating")
+    items = frame("item_id int, features map<int, double>", [(n, {n: 1.0}) for n in range(3)])
+    solved = user_models.solve_users(ratings, items, [FitSettings().ridge], FitSettings())
+    assert_rows(solved.groupBy("n_train").count(), "n_train count", [(3, 1000)])
+    [(n_vectors, n_tasks)] = shipped
+    assert n_vectors <= 3 * n_tasks
+
+
 def test_settings_without_a_unique_fit_are_refused():
     with pytest.raises(ValueError, match="unique"):
         FitSettings(l1_ratio=1.0)
