@@ -19,6 +19,7 @@ from ratecraft.functions.arrays import (
     numbers,
     portions,
     positions,
+    rare_matches,
 )
 from ratecraft.functions.voting import SIMILARITY_UNITS
 
@@ -83,8 +84,13 @@ class PairPoll:
 
         lengths, item_ids, ratings = unfold(histories)
         mentioned = pa.concat_arrays([item_ids, items.field("item_id").cast(item_ids.type)])
-        of_mentioned = moments(mentioned) if moments else map(of_items, ("center", "norm"))
-        self._items, columns = Owners.of(mentioned, *of_mentioned)
+        if moments:
+            distinct = pa.array(np.unique(mentioned.to_numpy(), return_counts=True)[0])
+            center, norm = moments(distinct)
+            self._items = Owners(distinct, center, np.where(norm > 0, norm, np.inf))
+            columns = positions(mentioned, distinct)
+        else:
+            self._items, columns = Owners.of(mentioned, *map(of_items, ("center", "norm")))
         users, places = owners(histories)
         own = SparseRows(len(users.ids), places.repeat(lengths), columns[: len(ratings)], ratings)
 
@@ -98,21 +104,31 @@ class PairPoll:
         links = pa.array(self._item.repeat(self._lengths) << 32 | self._rated).dictionary_encode()
         self._links, self._n_links = links.indices.to_numpy(), len(links.dictionary)
 
-        # A seat is one rater of one of the pairs' items.
+        # A seat is one rater of one of the pairs' items. Each rater's ratings stand together.
+        raters = raters.sort(by="user_id")
         lengths, item_ids, ratings = unfold(raters)
         self._raters, places = owners(raters)
-        rows, columns = places.repeat(lengths), positions(item_ids, self._items.ids)
-        theirs = SparseRows(len(self._raters.ids), rows, columns, ratings)
-        asked = np.where(np.isin(columns, self._item), columns, -1)
-        self._seats = SparseRows(len(self._items.ids), asked, rows, ratings)
+        columns = positions(item_ids, self._items.ids)
+        known = np.flatnonzero(columns >= 0)
+        rows, columns = places.repeat(lengths)[known], columns[known]
+        is_asked = np.bincount(self._item, minlength=len(self._items.ids)) > 0
+        asked = np.flatnonzero(is_asked[columns])
+        seats = columns[asked], rows[asked], ratings[known[asked]]
+        self._seats = SparseRows(len(self._items.ids), *seats)
         self._seat_item = np.arange(len(self._items.ids)).repeat(self._seats.lengths)
 
-        entries, lengths = theirs.entries(self._seats.columns)
-        offered = self._seat_item.repeat(lengths) << 32 | theirs.columns[entries]
-        link = positions(pa.array(offered), links.dictionary)
-        matched = np.flatnonzero(link >= 0)
-        seat, entries = np.arange(len(lengths)).repeat(lengths)[matched], entries[matched]
-        self._matches = link[matched], seat, theirs.columns[entries], theirs.values[entries]
+        counts = np.bincount(rows, minlength=len(self._raters.ids))
+        lengths = counts[self._seats.columns]
+        seat = np.arange(len(lengths)).repeat(lengths)
+        entries = (counts.cumsum()[self._seats.columns] - lengths.cumsum()).repeat(lengths)
+        entries += np.arange(len(entries))
+        offered = (self._seat_item << 32).repeat(lengths) | columns[entries]
+        matched, link = rare_matches(offered, links.dictionary.to_numpy())
+        # Matches are summed by seat and item, whatever the order within a pack.
+        seat, entries = seat[matched], entries[matched]
+        order = np.argsort(seat << 32 | columns[entries])
+        entries = entries[order]
+        self._matches = link[order], seat[order], columns[entries], ratings[known[entries]]
 
     def nearest_users(self, k: int) -> Iterator[Voters]:
         """The `k` raters of each pair's item who are most like its user."""

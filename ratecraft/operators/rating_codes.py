@@ -62,10 +62,13 @@ class RatingCode:
         codes = packs.field("codes")
         lengths = pc.binary_length(codes).to_numpy() // self.width
         padded = b"".join([*codes.to_pylist(), bytes(8)])
-        words = np.ndarray(lengths.sum(), ">u8", padded, strides=self.width)
-        numbers = (words >> np.uint64(64 - 8 * self.width)).astype(np.int64)
-        offsets, levels = np.divmod(numbers, len(self.scale))
-        return lengths, pa.array(offsets + self.first_id), np.array(self.scale)[levels]
+        words = np.ndarray(lengths.sum(), ">u8", padded, strides=self.width).astype(np.uint64)
+        words >>= np.uint64(64 - 8 * self.width)
+        levels = words.view(np.int64)
+        ids = levels // len(self.scale)
+        levels -= ids * len(self.scale)
+        ids += self.first_id
+        return lengths, pa.array(ids), np.array(self.scale)[levels]
 
 
 @dataclass(frozen=True)
